@@ -1,0 +1,218 @@
+"""Models of pack buying: who will stop, what they might buy next, and what a pack changes."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from packlens.config import (
+    MIN_AON,
+    NOVEMBER,
+    OFFER_COUNT,
+    RECHARGE_MEASURES,
+    STUDY_MONTH,
+    SUBSCRIBER,
+    Study,
+)
+from packlens.feeds import Feeds
+from packlens.functions.labels import pack_set
+from packlens.functions.measures import sums
+from packlens.functions.periods import calendar_month, month_start, shift_month
+from packlens.operators.baskets import baskets
+from packlens.operators.cleaning import filter_months, filter_tenure, latest_lines, with_event_month
+from packlens.operators.cohort import bonus_buyers, keep_tenured
+from packlens.operators.kpis import (
+    SUBSCRIBER_MONTH,
+    monthly_usage,
+    stack,
+    with_recharge_measures,
+)
+from packlens.operators.offers import best_seller_candidates, hand_out_offers, taste_candidates
+from packlens.operators.patterns import distinct_baskets
+from packlens.operators.quantiles import melt
+from packlens.operators.scaling import clipping_bounds, winsorize
+from packlens.operators.scoring import Scorecard, ranking_quality
+from packlens.operators.uplift import matched_uplift
+from packlens.plans.inputs import members_of
+from packlens.session import materialize, output_folder
+from packlens.sources.landing import Source
+from packlens.sources.sinks import sink_report
+from packlens.sources.table import store
+
+LAPSE_SIGNALS = [*RECHARGE_MEASURES, "idle_days", "aon", "total_og", "sms", "data_mb"]
+UPLIFT_USAGE = ["total_og", "sms", "data_mb"]
+# Subscribers are alike if each of their earlier figures lies within the same power of this base.
+STRATUM_BASE = 4.0
+
+
+def pack_lapse_scores(
+    spark: SparkSession,
+    source: Source,
+    *,
+    month: str = STUDY_MONTH,
+    min_aon: int = MIN_AON,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Predict which of the month's pack buyers will buy no pack in the next month.
+
+    A logistic model learns from the buyers of the month before, is stored, and scores the buyers of
+    ``month``. The next month's records serve only for ``lapsed`` and for a report that sets the
+    model's quality beside that of ranking by the fewest packs bought.
+    """
+    feeds = Feeds(spark, source)
+    before, month, after = (shift_month(month, shift) for shift in (-1, 0, 1))
+    features = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in LAPSE_SIGNALS}
+    buyers = materialize(_buyer_months(feeds, before, month, min_aon).withColumns(features))
+    earlier, current = (buyers.where(F.col("event_month") == name) for name in (before, month))
+
+    folder = output_folder(spark, output_dir, "pack_lapse_scores")
+    path = f"{folder}/model.json"
+    Scorecard.fit(materialize(_with_lapsed(earlier, current)), list(features), "lapsed").save(spark, path)
+    scored = materialize(
+        _with_lapsed(current, filter_months(feeds.packs(), after)).select(
+            *SUBSCRIBER,
+            Scorecard.load(spark, path).probability().alias("score"),
+            "lapsed",
+            "bonus_rchg_cnt",
+        )
+    )
+    rankings = {"model": F.col("score"), "fewest_packs": -F.col("bonus_rchg_cnt")}
+    sink_report(ranking_quality(scored, "lapsed", rankings), f"{folder}/quality", ["ranking"])
+    return scored.drop("bonus_rchg_cnt")
+
+
+def pack_recommendations(
+    spark: SparkSession,
+    source: Source,
+    *,
+    study: Study = NOVEMBER,
+    month: str = STUDY_MONTH,
+    offers: int = OFFER_COUNT,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Recommend to each member the packs that buyers with similar purchases hold and they lack.
+
+    The model sees the purchases up to the end of ``month``. The recommendations are stored, with a
+    report of how many were bought in the next month, beside the same for the best sellers.
+    """
+    feeds = Feeds(spark, source)
+    training = feeds.packs().where(
+        (F.col("denomination") > 0) & (F.col("event_date") < month_start(month, 1))
+    )
+    histories = materialize(baskets(training).join(members_of(feeds, study), SUBSCRIBER))
+    weighted = materialize(distinct_baskets(histories, ["circle"]))
+    best_sellers = best_seller_candidates(weighted, offers)
+    folder = output_folder(spark, output_dir, "pack_recommendations")
+    recommended = store(
+        hand_out_offers(histories, taste_candidates(weighted, best_sellers), "score", offers),
+        f"{folder}/recommendations",
+        ["circle"],
+    )
+
+    baseline = hand_out_offers(histories, best_sellers, "score", offers)
+    bought_next = baskets(filter_months(feeds.packs(), shift_month(month, 1)))
+    hits = (
+        recommended.withColumn("method", F.lit("model"))
+        .unionByName(baseline.withColumn("method", F.lit("best_sellers")))
+        .join(bought_next, SUBSCRIBER, "left")
+        .groupBy("method")
+        .agg(
+            F.count("*").alias("offers"),
+            F.count_if(F.array_contains("items", F.col("denomination"))).alias("hits"),
+        )
+    )
+    sink_report(hits, f"{folder}/quality", ["method"])
+    return recommended
+
+
+def pack_usage_uplift(
+    spark: SparkSession, source: Source, *, month: str = STUDY_MONTH, min_aon: int = MIN_AON
+) -> DataFrame:
+    """Estimate how much taking up a pack changes minutes, SMS, data and net revenue.
+
+    A pack's adopters bought it in ``month`` but not the month before. Their change between the two
+    months is compared with that of tenured subscribers who bought it in neither, and who had
+    similar usage and spending in the first. One row per circle, pack and ``measure`` gives both
+    changes, their difference (``uplift``) and its ``std_error``. Changes are clipped at their 1st
+    and 99th percentile, so that a gateway doesn't decide the result. Net revenue comes from the
+    monthly revenue feed, and so only for its circle. Subscribers choose their packs themselves, so
+    the uplift is an estimate from observation, not an experiment.
+    """
+    feeds = Feeds(spark, source)
+    measures = [*UPLIFT_USAGE, "net_arpu"]
+    subscribers = materialize(
+        keep_tenured(_usage_changes(feeds, month), feeds.master(), min_aon).join(
+            _revenue_changes(feeds, month), SUBSCRIBER, "left"
+        )
+    )
+    clipped = winsorize(subscribers, clipping_bounds(subscribers, measures))
+    changes = melt(clipped, ["circle", "stratum", "packs_before", "packs_after"], measures, "measure")
+    return matched_uplift(changes.dropna(subset="value").withColumnRenamed("value", "change"))
+
+
+def _buyer_months(feeds: Feeds, first: str, last: str, min_aon: int) -> DataFrame:
+    """The signals of every tenured pack buyer in each month, from that month's records alone."""
+    recharges, voice, data = (
+        filter_months(records, first, last)
+        for records in (feeds.recharges(), feeds.voice(), feeds.data_mb())
+    )
+    to_month_end = F.datediff(F.last_day("event_date"), "event_date")
+    tenure = filter_tenure(feeds.master(), min_aon).groupBy(*SUBSCRIBER)
+    return (
+        with_event_month(with_recharge_measures(recharges))
+        .groupBy(*SUBSCRIBER_MONTH)
+        .agg(*sums(RECHARGE_MEASURES), F.min(F.when(F.col("is_bonus"), to_month_end)).alias("idle_days"))
+        .where("bonus_rchg_cnt > 0")
+        .join(monthly_usage(voice, data), SUBSCRIBER_MONTH, "left")
+        .join(tenure.agg(F.max("aon").alias("aon")), SUBSCRIBER)
+        .select(*SUBSCRIBER_MONTH, *LAPSE_SIGNALS)
+        .fillna(0)
+    )
+
+
+def _with_lapsed(buyers: DataFrame, next_purchases: DataFrame) -> DataFrame:
+    returning = bonus_buyers(next_purchases).withColumn("lapsed", F.lit(False))
+    return buyers.join(returning, SUBSCRIBER, "left").fillna({"lapsed": True})
+
+
+def _usage_changes(feeds: Feeds, month: str) -> DataFrame:
+    """Per active subscriber: the packs of both months, the change in usage, and the stratum."""
+    is_after = F.col("event_date") >= month_start(month)
+    recharges, voice, data = (
+        filter_months(records, shift_month(month, -1), month)
+        for records in (feeds.recharges(), feeds.voice(), feeds.data_mb())
+    )
+
+    def earlier_level(measure: str) -> Column:
+        total = F.greatest(F.sum(F.when(~is_after, F.col(measure))), F.lit(0))
+        return F.ceil(F.log(STRATUM_BASE, total + 1)).alias(f"{measure}_level")
+
+    def change(measure: str) -> Column:
+        return F.sum(F.when(is_after, F.col(measure)).otherwise(-F.col(measure))).alias(measure)
+
+    usage = stack(voice, data).groupBy(*SUBSCRIBER)
+    purchases = recharges.groupBy(*SUBSCRIBER).agg(
+        earlier_level("denomination"),
+        pack_set(F.col("is_bonus") & ~is_after).alias("packs_before"),
+        pack_set(F.col("is_bonus") & is_after).alias("packs_after"),
+    )
+    levels = [f"{measure}_level" for measure in [*UPLIFT_USAGE, "denomination"]]
+    return (
+        usage.agg(*map(earlier_level, UPLIFT_USAGE), *map(change, UPLIFT_USAGE))
+        .join(purchases, SUBSCRIBER, "full")
+        .fillna(0)
+        .withColumn("stratum", F.concat_ws("/", *levels))
+        .drop(*levels)
+    )
+
+
+def _revenue_changes(feeds: Feeds, month: str) -> DataFrame:
+    """The change in net revenue; a delivery reports on the month before its own."""
+    lines = feeds.monthly_arpu().withColumn("delivered", calendar_month("file_date"))
+
+    def net_arpu(delivered: str) -> Column:
+        return F.max(F.when(F.col("delivered") == delivered, F.col("net_arpu")))
+
+    return (
+        latest_lines(lines, [*SUBSCRIBER, "delivered"], ["net_arpu"])
+        .groupBy(*SUBSCRIBER)
+        .agg((net_arpu(shift_month(month, 1)) - net_arpu(shift_month(month, 0))).alias("net_arpu"))
+    )
