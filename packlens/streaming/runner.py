@@ -1,0 +1,47 @@
+"""Running a stream into stored tables, so that each batch takes effect exactly once.
+
+Records arrive weeks late and none may be dropped, so no watermark could ever clear Spark's state
+store. The state therefore lives in the stored table itself: each batch is reduced, merged into the
+months that it touches, and marked as applied in the same step. Months that no longer receive
+records cost nothing.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from packlens.session import materialize
+from packlens.sources.table import Marks, StoredTable
+
+# Applies one batch to one table, recording the given marks with the change.
+Writer = Callable[[DataFrame, Marks], None]
+
+
+def run_stream(
+    stream: DataFrame, folder: str, interval: str | None, writers: dict[StoredTable, Writer]
+) -> None:
+    """Give every batch of ``stream`` to each table's writer in turn, unless the table has it.
+
+    Without an ``interval``, this processes the files that have arrived and returns. With one, such
+    as "5 minutes", it keeps looking for new files until the application is stopped. Progress is
+    kept in ``<folder>/checkpoint``, which belongs together with the tables.
+    """
+    context = stream.sparkSession.sparkContext
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        marks = {"stream": context.getLocalProperty("sql.streaming.queryId"), "batch": batch_id}
+        if len(writers) > 1:
+            batch = materialize(batch)
+        for table, write in writers.items():
+            if table.marks.get("stream", marks["stream"]) != marks["stream"]:
+                raise RuntimeError(f"{table.root} was filled by a stream whose checkpoint is gone")
+            if table.marks.get("batch", -1) < batch_id:
+                write(batch, marks)
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    sink = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
+    query = sink.trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
