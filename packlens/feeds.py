@@ -1,6 +1,6 @@
 """The typed, valid rows of every feed in a landing zone: the starting point of all jobs."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from copy import copy
 from datetime import date
 from functools import reduce
@@ -41,6 +41,12 @@ def delivered_in(deliveries: Sequence[Delivery]) -> Column:
     return matches
 
 
+def for_each_feed(feeds: Iterable[Feed], rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
+    """Append the rows that ``rows_of`` gives for each feed, with its name in ``feed``."""
+    parts = [rows_of(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in feeds]
+    return reduce(DataFrame.unionByName, parts)
+
+
 class Feeds:
     """The feeds of the chosen circles, from a folder of Parquet tables or any other landing zone.
 
@@ -62,8 +68,8 @@ class Feeds:
 
     def deliveries(self, *feeds: Feed) -> list[Delivery]:
         """The deliveries of ``feeds`` that have landed, oldest first; a few for each day."""
-        days = [self.raw(f).select("file_date", F.lit(f.name).alias("feed"), "circle") for f in feeds]
-        counts = reduce(DataFrame.unionByName, days).groupBy("file_date", "feed", "circle").count()
+        records = for_each_feed(feeds, lambda feed: self.raw(feed).select("file_date", "circle"))
+        counts = records.groupBy("file_date", "feed", "circle").count()
         return sorted(Delivery(*row) for row in counts.collect())
 
     def only(self, deliveries: Sequence[Delivery]) -> "Feeds":

@@ -62,7 +62,8 @@ class Cell:
         axis = int(points.var(axis=0).argmax())
         values = points[:, axis]
         median = np.median(values)
-        low = values <= median if (values > median).sum() >= (values < median).sum() else values < median
+        below, above = values < median, values > median
+        low = below if below.sum() > above.sum() else ~above
         if low.all():
             return cls(number)
         halves = (

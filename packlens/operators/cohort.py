@@ -1,6 +1,7 @@
 """Who takes part in a study: tenured subscribers, pack buyers and the cohort of both."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from packlens.config import MIN_AON, SUBSCRIBER, Study
 from packlens.operators.cleaning import filter_month, filter_tenure
@@ -17,6 +18,11 @@ def bonus_buyers(bonus: DataFrame) -> DataFrame:
     return bonus.select(*SUBSCRIBER).distinct()
 
 
+def longest_tenure(master: DataFrame) -> DataFrame:
+    """Each subscriber's greatest ``aon`` among their master rows."""
+    return master.groupBy(*SUBSCRIBER).agg(F.max("aon").alias("aon"))
+
+
 def tenured_subscribers(master: DataFrame, min_aon: int = MIN_AON) -> DataFrame:
     """The distinct subscribers with a master row of at least ``min_aon`` days."""
     return filter_tenure(master, min_aon).select(*SUBSCRIBER).distinct()
@@ -38,7 +44,9 @@ def restrict_to_cohort(records: DataFrame, members: DataFrame) -> DataFrame:
     return join_per_key(records, members.select(*SUBSCRIBER), SUBSCRIBER, "left_semi")
 
 
-def subscriber_attributes(master: DataFrame, buyers: DataFrame, min_aon: int = MIN_AON) -> DataFrame:
+def subscriber_attributes(
+    master: DataFrame, buyers: DataFrame, min_aon: int = MIN_AON
+) -> DataFrame:
     """Every tenured master row of the distinct ``buyers``, followed by their other columns.
 
     A subscriber with several such master rows gets several rows.

@@ -132,7 +132,9 @@ class PointSet:
                 break
         return fitted
 
-    def _sum_over_points(self, measure, wanted: list[tuple], shapes: list[tuple]) -> list[np.ndarray]:
+    def _sum_over_points(
+        self, measure, wanted: list[tuple], shapes: list[tuple]
+    ) -> list[np.ndarray]:
         """In one pass, add up the array ``measure(points, weights, argument)`` over all blocks.
 
         ``wanted`` lists a circle and an argument for each array, and ``shapes`` its shape.

@@ -90,7 +90,7 @@ def join_voice(subscribers: DataFrame, voice_totals: DataFrame) -> DataFrame:
 
 
 def join_data(subscribers: DataFrame, data_totals: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the data volume. Subscribers without a record are dropped, or get 0 if ``how`` is left."""
+    """Add the data volume. Subscribers without a record are dropped, or get 0 in a left join."""
     return subscribers.join(data_totals, SUBSCRIBER, how).fillna(0.0, ["data"])
 
 

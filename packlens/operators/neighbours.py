@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.functions.geometry import Cell, as_matrix, nearest_points
@@ -104,8 +104,9 @@ def _search(queries: DataFrame, housed: DataFrame, wanted: int) -> DataFrame:
     def search(asking: pa.Table, living: pa.Table) -> pa.Table:
         if not len(asking) or not len(living):
             return pa.table({})
+        reach = asking["reach"].to_numpy()
         query, point, sq_distances = nearest_points(
-            as_matrix(asking["point"]), as_matrix(living["point"]), wanted, asking["reach"].to_numpy()
+            as_matrix(asking["point"]), as_matrix(living["point"]), wanted, reach
         )
         offsets = pa.array(np.searchsorted(query, np.arange(len(asking) + 1)), pa.int32())
         residents = living["residents"].combine_chunks().take(point).cast(pa.list_(pa.string()))
@@ -115,7 +116,7 @@ def _search(queries: DataFrame, housed: DataFrame, wanted: int) -> DataFrame:
             .append_column("residents", pa.ListArray.from_arrays(offsets, residents))
         )
 
-    def one_per_resident(sq_distance, residents):
+    def one_per_resident(sq_distance: Column, residents: Column) -> Column:
         return F.transform(
             residents,
             lambda msisdn: F.struct(sq_distance.alias("sq_distance"), msisdn.alias("neighbour")),

@@ -34,10 +34,10 @@ def best_seller_candidates(weighted: DataFrame, count: int) -> DataFrame:
     The ``score`` is the share of all baskets that hold the pack. A basket of n packs can rule out
     only n best sellers, so it needs to see just the first n + ``count``.
     """
-    ranking = with_position(pack_buyers(weighted, ["circle"]), ["circle"], [F.desc("buyers"), "pack"])
-    best_sellers = materialize(
-        ranking.selectExpr("circle", "position", "pack AS denomination", "buyers / baskets AS score")
+    shares = pack_buyers(weighted, ["circle"]).selectExpr(
+        "circle", "pack AS denomination", "buyers / baskets AS score"
     )
+    best_sellers = materialize(with_position(shares, ["circle"], [F.desc("score"), "denomination"]))
     places = F.sequence(F.lit(1).cast("bigint"), F.size("items") + count)
     return (
         weighted.withColumn("position", F.explode(places))

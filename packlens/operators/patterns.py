@@ -5,11 +5,11 @@ A table of patterns has its group columns, the sorted ``items``, their ``freq``
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial, reduce
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -43,16 +43,27 @@ def frequent_itemsets(
 
     Each group is mined on its own, so groups must be few, such as circles or months.
     """
-    baskets = baskets.select(*groups, "items")
+    baskets = materialize(baskets.select(*groups, "items"))
 
-    def mine(group_baskets: DataFrame, support: float) -> DataFrame:
-        miner = FPGrowth(minSupport=support)
+    def mine(group: Row) -> DataFrame:
+        total = group["count"]
+        # Half a basket below the threshold, so that the miner's own rounding lands exactly on it.
+        miner = FPGrowth(minSupport=(min_count(total, min_support) - 0.5) / total)
         if num_partitions:
             miner.setNumPartitions(num_partitions)
-        found = miner.fit(group_baskets).freqItemsets
-        return found.select(F.sort_array("items").alias("items"), "freq")
+        in_group = reduce(DataFrame.where, (F.col(name) == group[name] for name in groups), baskets)
+        return miner.fit(in_group).freqItemsets.select(
+            *(F.lit(group[name]).alias(name) for name in groups),
+            F.sort_array("items").alias("items"),
+            "freq",
+            F.lit(total).cast("bigint").alias("baskets"),
+        )
 
-    return _mine_each_group(baskets, groups, min_support, mine)
+    sizes = baskets.groupBy(*groups).count().where("count > 0").collect()
+    if not sizes:
+        return baskets.selectExpr("*", "0L AS freq", "0L AS baskets")
+    mined = run_concurrently(baskets.sparkSession, *(partial(mine, group) for group in sizes))
+    return materialize(reduce(DataFrame.unionByName, mined))
 
 
 def frequent_repeat_itemsets(counts: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
@@ -82,26 +93,6 @@ def frequent_repeat_itemsets(counts: DataFrame, min_support: float = MIN_SUPPORT
     return found.withColumn("items", F.transform(F.sort_array(as_numbers), lambda p: label(p)))
 
 
-def frequent_sequences(
-    daily_baskets: DataFrame, max_length: int, min_support: float = MIN_SUPPORT
-) -> DataFrame:
-    """Per circle, the orders in which enough subscribers bought packs on different days.
-
-    A subscriber's history has one entry per day, so it is bounded by the calendar. ``items`` holds
-    the packs in the order of purchase.
-    """
-    days = F.sort_array(F.collect_list(F.struct("event_date", "items")))
-    histories = daily_baskets.groupBy(*SUBSCRIBER).agg(days["items"].alias("items"))
-
-    def mine(circle_histories: DataFrame, support: float) -> DataFrame:
-        miner = PrefixSpan(minSupport=support, maxPatternLength=max_length, sequenceCol="items")
-        return miner.findFrequentSequentialPatterns(circle_histories).toDF("items", "freq")
-
-    found = _mine_each_group(histories.select("circle", "items"), ["circle"], min_support, mine)
-    one_pack_a_day = F.size(F.flatten("items")) == F.size("items")
-    return found.where(one_pack_a_day).withColumn("items", F.flatten("items"))
-
-
 def association_rules(
     patterns: DataFrame, groups: Sequence[str], min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
@@ -184,12 +175,13 @@ def track_patterns(
         .groupBy(*parts, F.col("subset").alias("items"))
         .agg(F.sum("holders").alias("freq"))
     )
+    flags = frequent.selectExpr(*parts, "items", "true AS is_frequent")
     return (
         tracked.withColumnRenamed("subset", "items")
         .withColumn(across, F.explode(F.lit(list(values))))
         .join(baskets.groupBy(*parts).agg(F.count("*").alias("baskets")), parts, "left")
         .join(counts, [*parts, "items"], "left")
-        .join(frequent.selectExpr(*parts, "items", "true AS is_frequent"), [*parts, "items"], "left")
+        .join(flags, [*parts, "items"], "left")
         .fillna({"baskets": 0, "freq": 0, "is_frequent": False})
         .withColumn("support", F.try_divide("freq", "baskets"))
     )
@@ -263,7 +255,7 @@ def pair_affinities(weighted: DataFrame, groups: Sequence[str]) -> DataFrame:
 def describe_patterns(
     patterns: DataFrame, groups: Sequence[str] = (), separator: str = "_"
 ) -> DataFrame:
-    """Present patterns by their label: the groups, ``pattern``, ``set_size`` and the other columns."""
+    """Present patterns by their label in ``pattern``, with their ``set_size``."""
     others = [name for name in patterns.columns if name not in {*groups, "items", "baskets"}]
     return patterns.select(
         *groups,
@@ -271,31 +263,3 @@ def describe_patterns(
         F.size("items").alias("set_size"),
         *others,
     )
-
-
-def _mine_each_group(
-    rows: DataFrame,
-    groups: Sequence[str],
-    min_support: float,
-    mine: Callable[[DataFrame, float], DataFrame],
-) -> DataFrame:
-    """Run ``mine`` on each group of ``rows`` and materialise the patterns of all."""
-    rows = materialize(rows)
-
-    def mine_group(group: Row) -> DataFrame:
-        total = group["count"]
-        members = reduce(DataFrame.where, (F.col(name) == group[name] for name in groups), rows)
-        # Half a basket below the threshold, so that the miner's own rounding lands exactly on it.
-        found = mine(members, (min_count(total, min_support) - 0.5) / total)
-        return found.select(
-            *(F.lit(group[name]).alias(name) for name in groups),
-            "items",
-            "freq",
-            F.lit(total).cast("bigint").alias("baskets"),
-        )
-
-    sizes = rows.groupBy(*groups).count().where("count > 0").collect()
-    if not sizes:
-        return rows.selectExpr(*groups, "items", "0L AS freq", "0L AS baskets")
-    mined = run_concurrently(rows.sparkSession, *(partial(mine_group, group) for group in sizes))
-    return materialize(reduce(DataFrame.unionByName, mined))

@@ -82,7 +82,8 @@ def centred_ranks(
     in which they were added up still tie.
     """
     numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-    values = melt(numbered, [*groups, "_row"], columns).withColumn("value", F.round("value", decimals))
+    rounded = F.round("value", decimals)
+    values = melt(numbered, [*groups, "_row"], columns).withColumn("value", rounded)
     keys = [*groups, "kpi"]
     ranks = value_ranks(values, keys).selectExpr(
         *keys, "value", "(smaller + copies / 2) / value_count - 0.5D AS rank"

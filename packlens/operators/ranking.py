@@ -45,12 +45,13 @@ def with_running_totals(
             F.coalesce(overall, F.sum(weight).over(whole_slice)).alias(f"all_{name}"),
         ]
 
+    slices_spanned = F.count("*").over(group)
     # Only its first and its last group can reach beyond a slice: at most two rows per slice.
     offsets = (
         sliced.groupBy(*place)
         .agg(*(F.sum(weight).alias(f"_{name}") for name, weight in weights.items()))
-        .select(F.struct(*place).alias("_place"), F.count("*").over(group).alias("_spans"), *carried)
-        .where("_spans > 1")
+        .select(F.struct(*place).alias("_place"), slices_spanned.alias("_spanned"), *carried)
+        .where("_spanned > 1")
     )
     placed = sliced.join(F.broadcast(offsets), F.struct(*place) == F.col("_place"), "left")
     return placed.select(*df.columns, *results)

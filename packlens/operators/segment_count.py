@@ -16,7 +16,7 @@ STABLE = 0.8
 
 
 def compare_segment_counts(features: DataFrame, max_k: int, restarts: int, seed: int) -> DataFrame:
-    """Cluster each circle's points for k from 1 to ``max_k``, several times each, and judge each k.
+    """Cluster each circle's points for k from 1 to ``max_k``, several times each, and rate each k.
 
     ``wss`` is the cost of the best restart, ``explained_share`` the part of the one-segment cost
     that it removes, and ``smallest_share`` the part of all points in its smallest segment.

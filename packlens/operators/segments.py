@@ -1,4 +1,4 @@
-"""Usage segments: the points that are clustered, the stored model, and how segments are described."""
+"""Usage segments: the points to cluster, the stored model, and descriptions of segments."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -146,8 +146,8 @@ def silhouettes(labelled: DataFrame, clustering: Clustering) -> DataFrame:
     A point's mean squared distance to a segment's members is its squared distance to their mean
     plus their own mean squared distance to it, so no two points are ever compared.
     """
-    sizes = clustering.members.tolist()
-    spreads = [cost / size if size else None for cost, size in zip(clustering.costs.tolist(), sizes)]
+    sizes, costs = clustering.members.tolist(), clustering.costs.tolist()
+    spreads = [cost / size if size else None for cost, size in zip(costs, sizes)]
     segment = F.col("segment")
     size = F.element_at(F.lit(sizes), segment)
     to_segments = F.zip_with("distances", F.lit(spreads), lambda gap, spread: gap + spread)

@@ -45,5 +45,5 @@ def spells_within_reach(spells: DataFrame, others: DataFrame, max_gap_days: int)
         F.date_sub("first_date", max_gap_days).alias("earliest"),
         F.date_add("last_date", max_gap_days).alias("latest"),
     )
-    touching = spells.join(reach, SUBSCRIBER).where("first_date <= latest AND last_date >= earliest")
-    return touching.select(*spells.columns)
+    candidates = spells.join(reach, SUBSCRIBER)
+    return candidates.where("first_date <= latest AND last_date >= earliest").select(spells.columns)

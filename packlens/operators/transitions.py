@@ -61,7 +61,8 @@ def project_combos(moves: DataFrame, horizons: Sequence[int]) -> DataFrame:
         if month in horizons or month % 3 == 0:
             mass = materialize(mass)
         if month in horizons:
-            spread = mass.where(F.col("state") == AS_AT_START).selectExpr("circle", "mass AS spread")
+            stand_ins = mass.where(F.col("state") == AS_AT_START)
+            spread = stand_ins.selectExpr("circle", "mass AS spread")
             expected = F.zeroifnull("mass") + F.zeroifnull("spread") * F.col("start_share")
             result = (
                 result.join(mass, STATE, "left")

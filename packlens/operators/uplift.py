@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.operators.joins import join_per_key
-from packlens.session import materialize
 
 CELL = ["circle", "stratum", "measure"]
 
@@ -18,9 +17,8 @@ def matched_uplift(changes: DataFrame) -> DataFrame:
     those with fewer than two controls in their stratum count in ``adopters`` but are not matched.
 
     A pack's controls are its stratum's total less its buyers, so no subscriber is paired with
-    another, nor with a pack that they didn't buy.
+    another, nor with a pack that they didn't buy. ``changes`` is read twice.
     """
-    changes = materialize(changes)
     everyone = changes.groupBy(*CELL).agg(*_moments("all", F.lit(True)))
     is_adopter = ~F.array_contains("packs_before", F.col("denomination"))
     buyers = (

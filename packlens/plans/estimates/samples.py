@@ -1,4 +1,4 @@
-"""Random samples drawn by a seeded hash of the subscriber, so a retried task draws the same rows."""
+"""Samples drawn by a seeded hash of the subscriber, so that a retried task draws the same rows."""
 
 import math
 
@@ -58,7 +58,8 @@ def stratified_kpi_sample(
 ) -> DataFrame:
     """Draw and export a tenth of each combo's subscribers, rounded up, with their weights."""
     measures = ["total_og", "data", "bonus_rchg_amt"]
-    subscribers = kpi_rows(Feeds(spark, source), study).select(*COMBO, "msisdn", *measures).distinct()
+    rows = kpi_rows(Feeds(spark, source), study)
+    subscribers = rows.select(*COMBO, "msisdn", *measures).distinct()
     shuffled = with_position(subscribers, COMBO, [lot(SUBSCRIBER, seed), "msisdn"])
     draws = F.ceil(F.col("group_size") / one_in)
     sample = materialize(

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, which shuffle kilobytes per task however large the feeds are."""
+"""Estimates from mergeable sketches, whose size does not grow with the feeds."""
 
 import math
 from collections.abc import Sequence
@@ -7,19 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packlens.config import KPIS, NOVEMBER, SUBSCRIBER, Study
-from packlens.feeds import Feeds
+from packlens.feeds import Feeds, for_each_feed
 from packlens.functions.labels import ALL
 from packlens.functions.periods import calendar_month
 from packlens.operators.cleaning import without_sentinel
 from packlens.operators.kpis import SUBSCRIBER_DAY, stack, totals
-from packlens.plans.inputs import each_event_feed, pooled_rows
+from packlens.plans.inputs import pooled_rows
 from packlens.session import output_folder
 from packlens.sources.landing import Source
+from packlens.sources.layouts import EVENT_FEEDS
 from packlens.sources.table import store
 
 # A quantile sketch misses a rank by at most the number of values divided by its accuracy.
-KPI_ACCURACY = 10_000
-DAILY_ACCURACY = 2_000
+KPI_ACCURACY = 4_000
+DAILY_ACCURACY = 1_000
 # HyperLogLog sketches with 2^14 buckets take 16 KB and have a standard error of 0.8%.
 HLL_BITS = 14
 # A frequent-items sketch with this many counters misses a count by under 0.03% of all records.
@@ -33,9 +34,13 @@ def approx_kpi_percentiles(
     study: Study = NOVEMBER,
     pcts: Sequence[int] = (1, 25, 50, 75, 99),
 ) -> DataFrame:
-    """Estimate clipping bounds and quartiles of all KPIs in one pass, within 0.01% in rank."""
+    """Estimate clipping bounds and quartiles of all KPIs in one pass, well within 0.1% in rank."""
     sketches = [
-        F.struct(F.lit(kpi).alias("kpi"), F.count(kpi).alias("n"), _quantiles(kpi, pcts, KPI_ACCURACY))
+        F.struct(
+            F.lit(kpi).alias("kpi"),
+            F.count(kpi).alias("value_count"),
+            _quantiles(kpi, pcts, KPI_ACCURACY),
+        )
         for kpi in KPIS
     ]
     return (
@@ -43,7 +48,7 @@ def approx_kpi_percentiles(
         .agg(F.array(*sketches).alias("sketches"))
         .select(F.inline("sketches"))
         .select("*", _one_row_per_pct(pcts))
-        .selectExpr("kpi", "pct", "n AS value_count", "estimate")
+        .select("kpi", "pct", "value_count", "estimate")
     )
 
 
@@ -72,7 +77,8 @@ def approx_pack_reach(
         .groupBy("circle", "denomination", calendar_month().alias("event_month"))
         .agg(F.count("*").alias("recharges"), F.hll_sketch_agg("msisdn", HLL_BITS).alias("sketch"))
     )
-    return reach_from_sketches(store(sketches, output_folder(spark, output_dir, "approx_pack_reach")))
+    folder = output_folder(spark, output_dir, "approx_pack_reach")
+    return reach_from_sketches(store(sketches, folder))
 
 
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:
@@ -114,7 +120,9 @@ def approx_rolling_active_subscribers(
     return days.select("circle", "event_date", *map(active_in, spans))
 
 
-def approx_heavy_keys(spark: SparkSession, source: Source, *, min_share: float = 0.005) -> DataFrame:
+def approx_heavy_keys(
+    spark: SparkSession, source: Source, *, min_share: float = 0.005
+) -> DataFrame:
     """Spot the keys, such as gateways and the sentinel, with ``min_share`` of a feed's records.
 
     The cut is made a tenth lower, so that the sketch's error can hide no such key.
@@ -123,7 +131,7 @@ def approx_heavy_keys(spark: SparkSession, source: Source, *, min_share: float =
     cut = 0.9 * min_share
     tracked = max(TRACKED_KEYS, math.ceil(50 / min_share))
     return (
-        each_event_feed(lambda feed: feeds.valid(feed).select(*SUBSCRIBER))
+        for_each_feed(EVENT_FEEDS, lambda feed: feeds.valid(feed).select(*SUBSCRIBER))
         .groupBy("feed", "circle")
         .agg(
             F.count("*").alias("feed_records"),

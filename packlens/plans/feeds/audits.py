@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.config import KEY_LENGTH, MIN_AON, SENTINEL, SUBSCRIBER
-from packlens.feeds import Feeds
+from packlens.feeds import Feeds, for_each_feed
 from packlens.functions.measures import sums
 from packlens.functions.parsing import field_count, split_fields, to_msisdn
 from packlens.functions.periods import calendar_month
 from packlens.operators.cleaning import VALID
-from packlens.plans.inputs import each_event_feed, for_every_circle
-from packlens.sources import layouts
+from packlens.plans.inputs import for_every_circle
 from packlens.sources.landing import Source
-from packlens.sources.layouts import Feed
+from packlens.sources.layouts import EVENT_FEEDS, RECHARGE, Feed
 
 # The figure whose sum serves as each feed's control total.
 CONTROL_FIGURES = {
@@ -25,10 +24,10 @@ CONTROL_FIGURES = {
 
 def recharge_line_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Keep every recharge line and mark whether and why it is invalid."""
-    fields = split_fields(F.col("record.line"), layouts.RECHARGE.separator)
+    fields = split_fields(F.col("record.line"), RECHARGE.separator)
     return (
         Feeds(spark, source)
-        .checked(layouts.RECHARGE)
+        .checked(RECHARGE)
         .select(
             "line_id",
             "circle",
@@ -45,9 +44,8 @@ def feed_quality_report(spark: SparkSession, source: Source, *, grace_days: int
     A valid record is late if it is delivered more than ``grace_days`` after its own date.
     """
     feeds = Feeds(spark, source)
-    records = each_event_feed(
-        lambda feed: feeds.checked(feed).select(*SUBSCRIBER, "file_date", "event_date", "status")
-    )
+    columns = [*SUBSCRIBER, "file_date", "event_date", "status"]
+    records = for_each_feed(EVENT_FEEDS, lambda feed: feeds.checked(feed).select(*columns))
     status = F.col("status")
     is_valid = status == VALID
     delay = F.when(is_valid, F.datediff("file_date", "event_date"))
@@ -80,10 +78,9 @@ def feed_control_totals(spark: SparkSession, source: Source) -> DataFrame:
             F.when(is_valid, F.col(CONTROL_FIGURES[feed.name]).cast("double")).alias("figure"),
         )
 
-    batch = ["feed", "circle", "file_month"]
     return (
-        each_event_feed(control_figures)
-        .groupBy(*batch)
+        for_each_feed(EVENT_FEEDS, control_figures)
+        .groupBy("feed", "circle", "file_month")
         .agg(
             F.count("*").alias("line_count"),
             F.count("msisdn").alias("valid_records"),
@@ -100,12 +97,12 @@ def key_match_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     feeds = Feeds(spark, source)
     known = feeds.master().select(*SUBSCRIBER).distinct()
+
+    def phone_numbers(feed: Feed) -> DataFrame:
+        return feeds.checked(feed).where(F.col("status") == VALID).select("circle", "raw_msisdn")
+
     spellings = (
-        each_event_feed(
-            lambda feed: feeds.checked(feed)
-            .where(F.col("status") == VALID)
-            .select("circle", "raw_msisdn")
-        )
+        for_each_feed(EVENT_FEEDS, phone_numbers)
         .groupBy("feed", "circle", "raw_msisdn")
         .agg(F.count("*").alias("records"))
     )

@@ -1,6 +1,6 @@
 """Loads of raw feeds into typed tables, with a quarantine for the records that cannot be read.
 
-Each load keeps two tables in its ``output_dir``: ``records``, partitioned by circle and by the month
+Each load keeps two tables in its ``output_dir``: ``records``, partitioned by circle and the month
 of the records' own dates, and ``quarantine``. Both remember which deliveries they hold and how long
 each was. Loading again skips those, and a delivery that has grown since replaces its former rows.
 """

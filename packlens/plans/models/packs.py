@@ -18,7 +18,7 @@ from packlens.functions.measures import sums
 from packlens.functions.periods import calendar_month, month_start, shift_month
 from packlens.operators.baskets import baskets
 from packlens.operators.cleaning import filter_months, filter_tenure, latest_lines, with_event_month
-from packlens.operators.cohort import bonus_buyers, keep_tenured
+from packlens.operators.cohort import bonus_buyers, keep_tenured, longest_tenure
 from packlens.operators.kpis import (
     SUBSCRIBER_MONTH,
     monthly_usage,
@@ -65,7 +65,8 @@ def pack_lapse_scores(
 
     folder = output_folder(spark, output_dir, "pack_lapse_scores")
     path = f"{folder}/model.json"
-    Scorecard.fit(materialize(_with_lapsed(earlier, current)), list(features), "lapsed").save(spark, path)
+    examples = materialize(_with_lapsed(earlier, current))
+    Scorecard.fit(examples, list(features), "lapsed").save(spark, path)
     scored = materialize(
         _with_lapsed(current, filter_months(feeds.packs(), after)).select(
             *SUBSCRIBER,
@@ -144,8 +145,9 @@ def pack_usage_uplift(
         )
     )
     clipped = winsorize(subscribers, clipping_bounds(subscribers, measures))
-    changes = melt(clipped, ["circle", "stratum", "packs_before", "packs_after"], measures, "measure")
-    return matched_uplift(changes.dropna(subset="value").withColumnRenamed("value", "change"))
+    traits = ["circle", "stratum", "packs_before", "packs_after"]
+    changes = melt(clipped, traits, measures, "measure").dropna(subset="value")
+    return matched_uplift(changes.withColumnRenamed("value", "change"))
 
 
 def _buyer_months(feeds: Feeds, first: str, last: str, min_aon: int) -> DataFrame:
@@ -155,14 +157,14 @@ def _buyer_months(feeds: Feeds, first: str, last: str, min_aon: int) -> DataFram
         for records in (feeds.recharges(), feeds.voice(), feeds.data_mb())
     )
     to_month_end = F.datediff(F.last_day("event_date"), "event_date")
-    tenure = filter_tenure(feeds.master(), min_aon).groupBy(*SUBSCRIBER)
+    idle_days = F.min(F.when(F.col("is_bonus"), to_month_end))
     return (
         with_event_month(with_recharge_measures(recharges))
         .groupBy(*SUBSCRIBER_MONTH)
-        .agg(*sums(RECHARGE_MEASURES), F.min(F.when(F.col("is_bonus"), to_month_end)).alias("idle_days"))
+        .agg(*sums(RECHARGE_MEASURES), idle_days.alias("idle_days"))
         .where("bonus_rchg_cnt > 0")
         .join(monthly_usage(voice, data), SUBSCRIBER_MONTH, "left")
-        .join(tenure.agg(F.max("aon").alias("aon")), SUBSCRIBER)
+        .join(filter_tenure(longest_tenure(feeds.master()), min_aon), SUBSCRIBER)
         .select(*SUBSCRIBER_MONTH, *LAPSE_SIGNALS)
         .fillna(0)
     )

@@ -60,7 +60,9 @@ def rule_based_offers(
     return hand_out_offers(members, candidates, "confidence", offers)
 
 
-def pack_pair_affinity(spark: SparkSession, source: Source, *, study: Study = NOVEMBER) -> DataFrame:
+def pack_pair_affinity(
+    spark: SparkSession, source: Source, *, study: Study = NOVEMBER
+) -> DataFrame:
     """Measure for every two packs bought together whether they complement or replace each other."""
     members = baskets_of(Feeds(spark, source), study)
     return pair_affinities(materialize(distinct_baskets(members, ["circle"])), ["circle"])

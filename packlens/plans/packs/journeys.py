@@ -9,10 +9,8 @@ from packlens.config import MIN_AON, MIN_SUPPORT, STUDY_MONTH, SUBSCRIBER
 from packlens.feeds import Feeds
 from packlens.functions.labels import label
 from packlens.functions.periods import calendar_month, month_name
-from packlens.operators.baskets import baskets
 from packlens.operators.cohort import keep_tenured, tenured_subscribers
-from packlens.operators.kpis import SUBSCRIBER_DAY
-from packlens.operators.patterns import frequent_sequences
+from packlens.operators.sequences import frequent_sequences
 from packlens.operators.transitions import combo_moves, project_combos
 from packlens.sources.landing import Source
 
@@ -29,24 +27,21 @@ def pack_sequence_patterns(
     max_length: int = 4,
 ) -> DataFrame:
     """Find the common orders in which packs are bought, such as ``14>25>14``."""
-    feeds = Feeds(spark, source)
-    days = keep_tenured(baskets(feeds.packs(), SUBSCRIBER_DAY), feeds.master(), min_aon)
-    return (
-        frequent_sequences(days, max_length, min_support)
-        .select(
-            "circle", label("items", ">").alias("pattern"), F.size("items").alias("pack_count"), "freq"
-        )
-        .where("pack_count > 1")
+    purchases = _purchase_days(Feeds(spark, source), min_aon)
+    sequences = frequent_sequences(purchases, max_length, min_support).where("size(items) > 1")
+    return sequences.select(
+        "circle", label("items", ">").alias("pattern"), F.size("items").alias("pack_count"), "freq"
     )
 
 
-def pack_repurchase_gaps(spark: SparkSession, source: Source, *, min_aon: int = MIN_AON) -> DataFrame:
+def pack_repurchase_gaps(
+    spark: SparkSession, source: Source, *, min_aon: int = MIN_AON
+) -> DataFrame:
     """Show how many days subscribers wait before they buy the same pack again.
 
     Gaps are whole days, so the exact percentiles work on a histogram no longer than the calendar.
     """
-    feeds = Feeds(spark, source)
-    days = keep_tenured(feeds.packs().select(*BUYER, "event_date").distinct(), feeds.master(), min_aon)
+    days = _purchase_days(Feeds(spark, source), min_aon)
     history = Window.partitionBy(*BUYER).orderBy("event_date")
     return (
         days.select(
@@ -66,7 +61,9 @@ def pack_repurchase_gaps(spark: SparkSession, source: Source, *, min_aon: int =
     )
 
 
-def pack_buyer_retention(spark: SparkSession, source: Source, *, min_aon: int = MIN_AON) -> DataFrame:
+def pack_buyer_retention(
+    spark: SparkSession, source: Source, *, min_aon: int = MIN_AON
+) -> DataFrame:
     """Show how many of each pack's first-time buyers of a month buy it in each later month."""
     feeds = Feeds(spark, source)
     months = F.collect_set(F.trunc("event_date", "month")).alias("months")
@@ -74,7 +71,8 @@ def pack_buyer_retention(spark: SparkSession, source: Source, *, min_aon: int =
     # Everyone buys in their own first month, so that month has the most buyers.
     starters = F.max("buyers").over(Window.partitionBy(*PACK, "first_month"))
     return (
-        histories.select(*PACK, F.array_min("months").alias("first"), F.explode("months").alias("month"))
+        histories.withColumn("first", F.array_min("months"))
+        .withColumn("month", F.explode("months"))
         .groupBy(
             *PACK,
             calendar_month("first").alias("first_month"),
@@ -112,3 +110,9 @@ def combo_share_projection(
     moves = combo_migration(spark, source, month=month, min_aon=min_aon)
     start = f"{month_name(month)}_subscribers"
     return project_combos(moves, horizons).withColumnsRenamed({"state": "rchg_p", "start": start})
+
+
+def _purchase_days(feeds: Feeds, min_aon: int) -> DataFrame:
+    """The distinct days on which each tenured subscriber bought each pack."""
+    days = feeds.packs().select(*BUYER, "event_date").distinct()
+    return keep_tenured(days, feeds.master(), min_aon)

@@ -56,7 +56,8 @@ def basket_file_patterns(
     spark: SparkSession, source: str, *, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
     """Find the frequent pack sets in the basket files that the glob ``source`` matches."""
-    return describe_patterns(frequent_itemsets(scan_baskets(spark, source), min_support=min_support))
+    stored = scan_baskets(spark, source)
+    return describe_patterns(frequent_itemsets(stored, min_support=min_support))
 
 
 def repeat_pack_patterns(
@@ -73,7 +74,11 @@ def repeat_pack_patterns(
 
 
 def closed_pack_patterns(
-    spark: SparkSession, source: Source, *, study: Study = NOVEMBER, min_support: float = MIN_SUPPORT
+    spark: SparkSession,
+    source: Source,
+    *,
+    study: Study = NOVEMBER,
+    min_support: float = MIN_SUPPORT,
 ) -> DataFrame:
     """Mark which of each circle's frequent sets are closed or maximal; the rest add no news."""
     patterns = frequent_itemsets(baskets_of(Feeds(spark, source), study), ["circle"], min_support)
@@ -81,7 +86,11 @@ def closed_pack_patterns(
 
 
 def pattern_circle_contrast(
-    spark: SparkSession, source: Source, *, study: Study = NOVEMBER, min_support: float = MIN_SUPPORT
+    spark: SparkSession,
+    source: Source,
+    *,
+    study: Study = NOVEMBER,
+    min_support: float = MIN_SUPPORT,
 ) -> DataFrame:
     """Compare the circles on every set frequent in either, counted exactly also where rare."""
     members = baskets_of(Feeds(spark, source), study)
@@ -124,7 +133,11 @@ def pattern_monthly_trend(
 
 
 def pattern_usage_profile(
-    spark: SparkSession, source: Source, *, study: Study = NOVEMBER, min_support: float = MIN_SUPPORT
+    spark: SparkSession,
+    source: Source,
+    *,
+    study: Study = NOVEMBER,
+    min_support: float = MIN_SUPPORT,
 ) -> DataFrame:
     """Give the mean usage and net revenue of everyone whose basket contains a frequent set.
 

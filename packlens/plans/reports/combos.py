@@ -77,7 +77,9 @@ def combo_kpi_summary(
     return summarise(keep_top_combos(pooled, top), COMBO, KPIS)
 
 
-def pack_buyer_contrast(spark: SparkSession, source: Source, *, study: Study = NOVEMBER) -> DataFrame:
+def pack_buyer_contrast(
+    spark: SparkSession, source: Source, *, study: Study = NOVEMBER
+) -> DataFrame:
     """Compare the mean of every KPI between each pack's buyers and the circle's other KPI rows.
 
     The others are the circle's total less the buyers, so no row meets a pack that it lacks.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from packlens.config import KPIS, NOVEMBER, SUBSCRIBER, Study
 from packlens.feeds import Feeds
 from packlens.functions.labels import ALL, packs_of
-from packlens.functions.measures import cents, means, sums
+from packlens.functions.measures import cents, sums
 from packlens.operators.cleaning import latest_lines
 from packlens.operators.combos import combo_sizes
 from packlens.operators.moments import moments
@@ -23,7 +23,9 @@ from packlens.sources.layouts import ARPU
 DAYS_PER_YEAR = 365
 
 
-def loss_making_combos(spark: SparkSession, source: Source, *, study: Study = NOVEMBER) -> DataFrame:
+def loss_making_combos(
+    spark: SparkSession, source: Source, *, study: Study = NOVEMBER
+) -> DataFrame:
     """Rank all combos by the money lost on their unprofitable rows, with the running share."""
     net = cents(F.col("net_arpu"))
     losing = combo_sizes(
@@ -42,7 +44,9 @@ def loss_making_combos(spark: SparkSession, source: Source, *, study: Study = NO
     )
 
 
-def arpu_decile_profile(spark: SparkSession, source: Source, *, study: Study = NOVEMBER) -> DataFrame:
+def arpu_decile_profile(
+    spark: SparkSession, source: Source, *, study: Study = NOVEMBER
+) -> DataFrame:
     """Profile usage and spending from the least to the most profitable tenth of each circle.
 
     Rows with equal net revenue share a decile, so a decile can be large or missing.
@@ -68,7 +72,9 @@ def arpu_decile_profile(spark: SparkSession, source: Source, *, study: Study = N
     )
 
 
-def tenure_basket_cube(spark: SparkSession, source: Source, *, study: Study = NOVEMBER) -> DataFrame:
+def tenure_basket_cube(
+    spark: SparkSession, source: Source, *, study: Study = NOVEMBER
+) -> DataFrame:
     """Break net revenue and pack spending down by circle, tenure and basket size, with subtotals.
 
     A distinct count in a cube would shuffle every subscriber eight times. Only tenure can differ
@@ -134,9 +140,9 @@ def kpi_correlations(spark: SparkSession, source: Source, *, study: Study = NOVE
 def combo_arpu_trend(spark: SparkSession, source: Source, *, study: Study = NOVEMBER) -> DataFrame:
     """Follow the gross and net revenue of each combo's members across the revenue deliveries."""
     feeds = Feeds(spark, source, ARPU.layouts)
-    lines = latest_lines(feeds.monthly_arpu(), [*SUBSCRIBER, "file_date"], ["gross_arpu", "net_arpu"])
     return (
-        lines.join(combos_of(feeds, study), SUBSCRIBER)
+        latest_lines(feeds.monthly_arpu(), [*SUBSCRIBER, "file_date"], ["gross_arpu", "net_arpu"])
+        .join(combos_of(feeds, study), SUBSCRIBER)
         .groupBy("rchg_p", "file_date")
         .agg(
             F.count("*").alias("subscribers"),

@@ -70,10 +70,11 @@ def usage_around_first_pack(
         month_start(month) - timedelta(weeks=WEEK_RADIUS),
         month_start(month, 1) + timedelta(weeks=WEEK_RADIUS + 1),
     )
-    days = totals(stack(feeds.voice(), feeds.data_mb()).where(in_reach), SUBSCRIBER_DAY, USAGE_IN_MB)
-    weeks = week_buckets(days.join(anchors, SUBSCRIBER), F.col("anchor"))
+    records = stack(feeds.voice(), feeds.data_mb()).where(in_reach)
+    days = totals(records, SUBSCRIBER_DAY, USAGE_IN_MB).join(anchors, SUBSCRIBER)
+    weekly = totals(week_buckets(days, F.col("anchor")), [*pack, "week_no"], USAGE_IN_MB)
     sizes = anchors.groupBy(*pack).agg(F.count("*").alias("buyers"))
-    return weekly_means(sizes, totals(weeks, [*pack, "week_no"], USAGE_IN_MB), "buyers", USAGE_IN_MB)
+    return weekly_means(sizes, weekly, "buyers", USAGE_IN_MB)
 
 
 def voice_by_latest_pack(
@@ -124,7 +125,8 @@ def profile_change_by_combo(
     latest = latest_lines(lines, [*SUBSCRIBER, "snapshot"], PROFILE_MEASURES)
 
     def value_in(snapshot: str, measure: str) -> Column:
-        return F.max(F.when(F.col("snapshot") == snapshot, to_number(F.col(measure)))).alias(snapshot)
+        value = F.when(F.col("snapshot") == snapshot, to_number(F.col(measure)))
+        return F.max(value).alias(snapshot)
 
     pairs = [
         F.struct(F.lit(name).alias("measure"), value_in("pre", name), value_in("post", name))

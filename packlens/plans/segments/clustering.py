@@ -50,7 +50,8 @@ def segment_elbow(
 ) -> DataFrame:
     """Give a circle's clustering cost (``wss``) and centres for 1 to ``max_k`` segments."""
     known_circles([circle])
-    pooled = materialize(pooled_from_files(spark, source, study, kpi_dir).select("circle", *USAGE_MEASURES))
+    stored = pooled_from_files(spark, source, study, kpi_dir)
+    pooled = materialize(stored.select("circle", *USAGE_MEASURES))
     bounds = clipping_bounds(pooled, USAGE_MEASURES)
     rows = [
         (k, found.members.sum(), found.costs.sum(), found.centres.tolist())

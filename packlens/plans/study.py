@@ -6,7 +6,7 @@ written, and redoes the rest in a new attempt.
 """
 
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +66,7 @@ class StudyOutputs:
         return READERS[name](self.spark, self.path(circle, name))
 
     def ensure(self, circle: str, name: str, write: Callable[[str], None]) -> None:
-        """Unless the output is finished, have ``write`` store it, and count what can be read back."""
+        """Unless the output is finished, have ``write`` store it, and count what reads back."""
         if self.receipt(circle, name):
             return
         folder = f"{self.root}/{circle}/{name}"
@@ -93,7 +93,7 @@ def monthly_study_run(
     """
     circles = known_circles(circles)
     outputs = StudyOutputs(spark, output_folder(spark, output_dir, "monthly_study_run"))
-    _claim(outputs, {"source": str(source), "circles": sorted(circles), **asdict(study)})
+    files.pin_settings(spark, outputs.root, source=source, circles=sorted(circles), study=study)
     run_concurrently(
         spark,
         *(
@@ -111,15 +111,6 @@ def monthly_study_run(
     return small_table(spark, rows, "circle string, output_name string, row_count bigint")
 
 
-def _claim(outputs: StudyOutputs, settings: dict) -> None:
-    """Tie the folder to these settings, so that no other study resumes from its outputs."""
-    path = f"{outputs.root}/settings.json"
-    if not files.is_file(outputs.spark, path):
-        files.publish_json(outputs.spark, path, settings)
-    elif (stored := files.read_json(outputs.spark, path)) != settings:
-        raise ValueError(f"{outputs.root} holds a study with other settings: {stored}")
-
-
 def _store_baskets_and_patterns(outputs: StudyOutputs, feeds: Feeds, study: Study) -> None:
     (circle,) = feeds.circles
 
@@ -166,4 +157,5 @@ def _store_segments(outputs: StudyOutputs, circles: tuple[str, ...]) -> None:
 
 
 def _pooled(outputs: StudyOutputs, circles: Iterable[str]) -> DataFrame:
-    return rescale_units(union_circles({circle: outputs.read(circle, "kpis") for circle in circles}))
+    tables = {circle: outputs.read(circle, "kpis") for circle in circles}
+    return rescale_units(union_circles(tables))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from packlens.config import NOVEMBER, POST_SNAPSHOT, PRE_SNAPSHOT, SUBSCRIBER, Study
 from packlens.feeds import Feeds
 from packlens.operators.cleaning import filter_tenure, profile_snapshots
-from packlens.operators.cohort import in_study_month, restrict_to_cohort
+from packlens.operators.cohort import in_study_month, longest_tenure, restrict_to_cohort
 from packlens.plans.inputs import for_every_circle, members_of
 from packlens.session import materialize, output_folder
 from packlens.sources.landing import Source
@@ -23,15 +23,15 @@ def cohort_members(
 ) -> DataFrame:
     """Select the tenured subscribers who bought a pack in the study month, and store them."""
     feeds = Feeds(spark, source)
-    tenure = filter_tenure(feeds.master(), study.min_aon).groupBy(*SUBSCRIBER)
-    purchases = in_study_month(feeds.packs(), study).groupBy(*SUBSCRIBER)
-    members = tenure.agg(F.max("aon").alias("aon")).join(
-        purchases.agg(
+    buyers = (
+        in_study_month(feeds.packs(), study)
+        .groupBy(*SUBSCRIBER)
+        .agg(
             F.min("event_date").alias("first_bonus_date"),
             F.max("event_date").alias("last_bonus_date"),
-        ),
-        SUBSCRIBER,
+        )
     )
+    members = filter_tenure(longest_tenure(feeds.master()), study.min_aon).join(buyers, SUBSCRIBER)
     return store(members, output_folder(spark, output_dir, "cohort_members"), ["circle"])
 
 
@@ -47,7 +47,7 @@ def cohort_funnel(spark: SparkSession, source: Source, *, study: Study = NOVEMBE
         in_study_month(feeds.recharges(), study)
         .groupBy(*SUBSCRIBER)
         .agg(F.bool_or("is_bonus").alias("bought_pack"))
-        .join(feeds.master().groupBy(*SUBSCRIBER).agg(F.max("aon").alias("aon")), SUBSCRIBER, "left")
+        .join(longest_tenure(feeds.master()), SUBSCRIBER, "left")
         .join(seen_in(feeds.data(), "has_data"), SUBSCRIBER, "left")
         .join(seen_in(feeds.voice(), "has_voice"), SUBSCRIBER, "left")
     )

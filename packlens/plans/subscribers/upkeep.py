@@ -17,6 +17,7 @@ from packlens.operators.joins import join_per_key
 from packlens.operators.kpis import kpi_table, monthly_usage, stack, sum_monthly_usage
 from packlens.session import materialize, output_folder
 from packlens.sources import layouts
+from packlens.sources.files import pin_settings
 from packlens.sources.landing import Source
 from packlens.sources.table import BY_MONTH, StoredTable
 
@@ -52,7 +53,7 @@ def monthly_usage_upsert(
     for _, month in groupby(pending, key=lambda delivery: delivery.file_date.replace(day=1)):
         batch = list(month)
         arrived = feeds.only(batch)
-        updates = monthly_usage(arrived.voice(), arrived.data_mb())
+        updates = materialize(monthly_usage(arrived.voice(), arrived.data_mb()))
         table.merge(updates, sum_monthly_usage, {d.name: d.records for d in batch})
     return table.read()
 
@@ -77,7 +78,8 @@ def master_arpu_upsert(
             rows = lines.withColumns({"as_of": F.col("file_date"), "in_master": F.lit(False)})
             table.merge(rows.to(table.schema), _current_rows, {delivery.name: delivery.records})
     action = F.when(F.isnull("as_of"), "kept").when(F.col("in_master"), "updated")
-    return table.read().withColumn("action", action.otherwise("inserted")).drop("line_id", "in_master")
+    current = table.read().withColumn("action", action.otherwise("inserted"))
+    return current.drop("line_id", "in_master")
 
 
 def late_data_restatement(
@@ -98,17 +100,15 @@ def late_data_restatement(
     is_late = F.col("file_date") > first_close
     on_time = kpi_table(*(records.where(~is_late) for records in events), master, study)
     folder = output_folder(spark, output_dir, "late_data_restatement")
+    pin_settings(spark, folder, study=study, first_close=first_close)
     table = StoredTable(spark, folder, on_time.schema, ["circle"])
-    close = f"{study} on {first_close}"
-    if "close" not in table.marks:
-        table.append(on_time, {"close": close})
-    elif table.marks["close"] != close:
-        raise ValueError(f"{folder} holds the close of {table.marks['close']}, not of {close}")
+    if not table.marks:
+        table.append(on_time, {"late_records": 0})
 
     late = in_study_month(stack(*events), study).where(is_late)
     affected = materialize(late.groupBy(*SUBSCRIBER).agg(F.count("*").alias("late_records")))
-    late_records = affected.agg(F.sum("late_records")).first()[0]
-    if table.marks.get("late_records") != late_records:
+    late_records = affected.agg(F.sum("late_records")).first()[0] or 0
+    if table.marks["late_records"] != late_records:
         restated = kpi_table(*events, restrict_to_cohort(master, affected), study)
         others = join_per_key(table.read(), affected, SUBSCRIBER, "left_anti")
         table.replace(None, others.unionByName(restated), {"late_records": late_records})

@@ -67,7 +67,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A handful of rows, such as fitted centres, as a table that needs no Python task to read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

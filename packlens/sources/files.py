@@ -54,3 +54,13 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
     if not file_system.rename(draft, target):
         raise FileExistsError(path)
+
+
+def pin_settings(spark: SparkSession, folder: str, **settings: Any) -> None:
+    """Tie a job's folder to the settings of its first run, so that no other run resumes from it."""
+    path = f"{folder}/settings.json"
+    wanted = {name: str(value) for name, value in settings.items()}
+    if not is_file(spark, path):
+        publish_json(spark, path, wanted)
+    elif (pinned := read_json(spark, path)) != wanted:
+        raise ValueError(f"{folder} was started with other settings: {pinned}")

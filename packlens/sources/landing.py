@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from packlens.functions.parsing import DateForm, to_day
 from packlens.sources import files
 from packlens.sources.layouts import Feed
 
-# The last yyyy-MM-dd, yyyyMMdd or yyyy-MM that stands in a path as a word of its own.
-DAY_IN_PATH = r".*(?<!\p{Alnum})(20\d\d(?:-?[01]\d-?[0-3]\d|-[01]\d))(?!\p{Alnum}|-\p{XDigit}{4}-)"
+# A yyyy-MM-dd, yyyyMMdd or yyyy-MM that is a word of its own, and not the start of a UUID.
+DAY_IN_PATH = r"(20(?<!\p{Alnum}20)\d\d(?:-?[01]\d-?[0-3]\d|-[01]\d))(?!\p{Alnum}|-\p{XDigit}{4}-)"
 
 
 class Landing(Protocol):
@@ -114,7 +113,7 @@ def _with_landing_columns(lines: DataFrame, circle: str) -> DataFrame:
 
 
 def _delivery_day() -> Column:
-    digits = F.replace(F.regexp_extract("_metadata.file_path", DAY_IN_PATH, 1), F.lit("-"))
-    named = F.rpad(digits, 8, "01")
+    named = F.regexp_extract_all("_metadata.file_path", F.lit(DAY_IN_PATH))
+    digits = F.rpad(F.replace(F.try_element_at(named, F.lit(-1)), F.lit("-")), 8, "01")
     modified = F.col("_metadata.file_modification_time").cast("date")
-    return F.coalesce(to_day(named, DateForm.COMPACT), modified)
+    return F.coalesce(F.try_to_date(digits, "yyyyMMdd"), modified)

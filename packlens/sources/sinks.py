@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys may hold spaces and quotes, which must survive a round trip unchanged.
+# Keys may hold spaces and quotes, which must read back unchanged.
 CSV_DIALECT = {
     "escape": '"',
     "lineSep": "\n",

@@ -12,12 +12,14 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from packlens.session import materialize, small_table
+from packlens.session import small_table
 from packlens.sources import files
 
 Marks = Mapping[str, Any]
+Reducer = Callable[[DataFrame], DataFrame]
 
 BY_MONTH = ["circle", "event_month"]
 
@@ -66,14 +68,17 @@ class StoredTable:
         """The rows as they were after change ``number``, counted from 1."""
         return self._read(Version(**files.read_json(self.spark, self._version_path(number))))
 
+    def partition_name(self) -> Column:
+        """The name of the partition to which a row belongs."""
+        parts = [F.concat(F.lit(f"{name}="), name) for name in self.partition_by]
+        return F.concat_ws("/", *parts)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which ``rows`` belong."""
         if not self.partition_by:
             return {""}
-        return {
-            "/".join(f"{name}={row[name]}" for name in self.partition_by)
-            for row in rows.select(*self.partition_by).distinct().collect()
-        }
+        names = rows.select(*self.partition_by).distinct().select(self.partition_name())
+        return {name for (name,) in names.collect()}
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -95,22 +100,18 @@ class StoredTable:
     def replace_where(self, scope: Column, rows: DataFrame, marks: Marks | None = None) -> None:
         """Swap the stored rows that meet ``scope`` for those of ``rows`` that meet it."""
         touched = self.partitions_of(self.read().where(scope))
-        self.replace(touched, self.read(touched).where(~scope).unionByName(rows.where(scope)), marks)
+        others = self.read(touched).where(~scope)
+        self.replace(touched, others.unionByName(rows.where(scope)), marks)
 
-    def merge(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        marks: Marks | None = None,
-    ) -> None:
+    def merge(self, updates: DataFrame, combine: Reducer, marks: Marks | None = None) -> None:
         """Upsert ``updates``: ``combine`` reduces them and the stored rows to one row per key.
 
-        Only the partitions that the updates fall in are read and written again.
+        Only the partitions that the updates fall in are read and written again. Finding those takes
+        a pass over the updates, so materialise them first.
         """
-        if self.partition_by:
-            updates = materialize(updates)
         touched = self.partitions_of(updates)
-        self.replace(touched, combine(self.read(touched).unionByName(updates)), marks)
+        both = self.read(touched).union(updates.select(*self.schema.names))
+        self.replace(touched, combine(both), marks)
 
     def superseded_folders(self) -> list[str]:
         """Write folders that the current version does not use, for a retention policy to remove."""

@@ -1,23 +1,23 @@
 """A join of two streams: pack purchases with the data use of the days that follow."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packlens.config import SUBSCRIBER
 from packlens.feeds import Feeds
-from packlens.functions.periods import calendar_month
-from packlens.operators.cleaning import without_sentinel
+from packlens.operators.cleaning import with_event_month, without_sentinel
 from packlens.operators.kpis import SUBSCRIBER_DAY, totals
 from packlens.session import output_folder
+from packlens.sources.files import pin_settings
 from packlens.sources.landing import Source
 from packlens.sources.table import BY_MONTH, Marks, StoredTable
-from packlens.streaming.runner import run_stream
+from packlens.streaming.runner import merging, run_stream
 
-DAY = [*SUBSCRIBER, "event_month", "purchase_date"]
-SCHEMA = """
-    circle string, msisdn string, event_month string, purchase_date date, denomination bigint,
+LEDGER_SCHEMA = """
+    circle string, msisdn string, event_month string, event_date date, denomination bigint,
     records bigint, data_mb double
 """
+MATCHES_SCHEMA = LEDGER_SCHEMA.replace("event_date", "purchase_date")
 
 
 def stream_pack_data_use(
@@ -30,36 +30,43 @@ def stream_pack_data_use(
 ) -> DataFrame:
     """Match each pack purchase with the data use of that day and the ``days_after`` it.
 
-    Either side may come first, by any delay, so both are remembered in a ledger with a row per
-    subscriber, day and pack. A row without a pack holds the data use that a purchase on that day
-    would match, which turns the range join into an equi-join within one month of the ledger.
+    Either side may come first, by any delay, so both are remembered in a ledger. It has a row per
+    subscriber, day and pack bought, and one without a pack for the day's data use. A batch works
+    the matches out anew only for the months in which it can have changed one.
     """
     feeds = Feeds(spark, source, streaming=True)
     folder = output_folder(spark, output_dir, "stream_pack_data_use")
-    ledger = StoredTable(spark, f"{folder}/ledger", SCHEMA, BY_MONTH)
-    matches = StoredTable(spark, f"{folder}/matches", SCHEMA, BY_MONTH)
+    pin_settings(spark, folder, days_after=days_after)
+    ledger = StoredTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, BY_MONTH)
+    matches = StoredTable(spark, f"{folder}/matches", MATCHES_SCHEMA, BY_MONTH)
+    measures = ["records", "data_mb"]
 
     def add_up(entries: DataFrame) -> DataFrame:
-        return totals(entries, [*DAY, "denomination"], ["records", "data_mb"])
+        return with_event_month(totals(entries, [*SUBSCRIBER_DAY, "denomination"], measures))
 
-    def entries_of(batch: DataFrame) -> DataFrame:
-        reach = F.when(F.isnull("denomination"), days_after).otherwise(0)
-        days = F.sequence(F.date_sub("event_date", reach), "event_date")
-        return batch.withColumn("purchase_date", F.explode(days)).withColumns(
-            {"event_month": calendar_month("purchase_date"), "records": F.lit(1)}
-        )
-
-    def remember(batch: DataFrame, marks: Marks) -> None:
-        ledger.merge(add_up(entries_of(batch)), add_up, marks)
+    def months_around(entries: DataFrame, before: int, after: int) -> set[str]:
+        reach = F.sequence(F.date_sub("event_date", before), F.date_add("event_date", after))
+        days = entries.select("circle", "event_date").distinct()
+        reached = days.withColumn("event_date", F.explode(reach))
+        return ledger.partitions_of(with_event_month(reached))
 
-    def match(batch: DataFrame, marks: Marks) -> None:
-        touched = ledger.partitions_of(entries_of(batch))
-        entries = ledger.read(touched)
-        purchases = entries.where("denomination IS NOT NULL").select(*DAY, "denomination")
-        use = entries.where("denomination IS NULL").drop("denomination")
-        matches.replace(touched, purchases.join(use, DAY), marks)
+    def match(arrived: DataFrame, marks: Marks) -> None:
+        changed = months_around(arrived, days_after, 0)
+        month_ends = arrived.withColumn("event_date", F.last_day("event_date"))
+        needed = changed | months_around(month_ends, 0, days_after)
+        in_order = Window.partitionBy(*SUBSCRIBER).orderBy(F.unix_date("event_date"))
+        following = in_order.rangeBetween(0, days_after)
+        matched = (
+            ledger.read(needed)
+            .withColumns({name: F.sum(name).over(following) for name in measures})
+            .where(F.isnotnull("denomination") & F.isnotnull("records"))
+            .where(matches.partition_name().isin(*changed))
+            .withColumnRenamed("event_date", "purchase_date")
+        )
+        matches.replace(changed, matched, marks)
 
-    events = feeds.packs().unionByName(feeds.data_mb(), allowMissingColumns=True)
-    stream = without_sentinel(events).select(*SUBSCRIBER_DAY, "denomination", "data_mb")
-    run_stream(stream, folder, interval, {ledger: remember, matches: match})
+    data = feeds.data_mb().withColumn("records", F.lit(1))
+    events = without_sentinel(feeds.packs().unionByName(data, allowMissingColumns=True))
+    stream = events.select(*SUBSCRIBER_DAY, "denomination", *measures)
+    run_stream(stream, add_up, {**merging(ledger, add_up), matches: match}, folder, interval)
     return matches.read().drop("event_month")

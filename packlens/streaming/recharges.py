@@ -7,14 +7,14 @@ from packlens.config import RECHARGE_MEASURES
 from packlens.feeds import Feeds
 from packlens.functions.labels import label, packs_of
 from packlens.functions.measures import sums
-from packlens.operators import cleaning
 from packlens.operators.baskets import combo_keys
+from packlens.operators.cleaning import VALID, flag_bonus, rejected, with_event_month
 from packlens.operators.kpis import SUBSCRIBER_MONTH, recharge_kpis, totals
-from packlens.session import materialize, output_folder
+from packlens.session import output_folder
 from packlens.sources.landing import Source
 from packlens.sources.layouts import RECHARGE
 from packlens.sources.table import BY_MONTH, Marks, StoredTable
-from packlens.streaming.runner import run_stream
+from packlens.streaming.runner import merging, run_stream
 
 SALES_SCHEMA = """
     circle string, event_month string, event_date date, denomination bigint, is_bonus boolean,
@@ -27,34 +27,47 @@ RECHARGE_STATE_SCHEMA = """
 
 
 def stream_daily_pack_sales(
-    spark: SparkSession, source: Source, *, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    output_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the daily sales of each denomination current, and set invalid lines aside."""
+    is_valid = F.col("status") == VALID
     lines = Feeds(spark, source, streaming=True).checked(RECHARGE)
     folder = output_folder(spark, output_dir, "stream_daily_pack_sales")
     sales = StoredTable(spark, f"{folder}/sales", SALES_SCHEMA, BY_MONTH)
-    quarantine = StoredTable(spark, f"{folder}/quarantine", cleaning.rejected(lines).schema, ["circle"])
+    quarantine = StoredTable(spark, f"{folder}/quarantine", rejected(lines).schema, ["circle"])
+
+    def count_lines(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*batch.columns).agg(F.count("*").alias("recharges"))
 
     def add_up(parts: DataFrame) -> DataFrame:
         keys = [*BY_MONTH, "event_date", "denomination", "is_bonus"]
         return totals(parts, keys, ["recharges", "amount"])
 
-    def add_sales(batch: DataFrame, marks: Marks) -> None:
-        sold = cleaning.with_event_month(cleaning.flag_bonus(cleaning.accepted(batch, RECHARGE)))
-        parts = sold.withColumns({"recharges": F.lit(1), "amount": F.col("denomination")})
-        sales.merge(add_up(parts), add_up, marks)
+    def add_sales(counts: DataFrame, marks: Marks) -> None:
+        sold = with_event_month(flag_bonus(counts.where(is_valid)))
+        sales.merge(sold.selectExpr("*", "recharges * denomination AS amount"), add_up, marks)
 
-    def set_aside(batch: DataFrame, marks: Marks) -> None:
-        quarantine.append(cleaning.rejected(batch), marks)
+    def set_aside(counts: DataFrame, marks: Marks) -> None:
+        each_copy = F.explode(F.sequence(F.lit(1), "recharges"))
+        quarantine.append(rejected(counts.where(~is_valid).select("*", each_copy)), marks)
 
-    invalid_record = F.when(F.col("status") != cleaning.VALID, F.col("record")).alias("record")
-    stream = lines.select("circle", *RECHARGE.field_names, "status", invalid_record)
-    run_stream(stream, folder, interval, {quarantine: set_aside, sales: add_sales})
+    # Only invalid lines keep their text, so one count per batch serves both tables.
+    invalid_record = F.when(~is_valid, F.col("record")).alias("record")
+    stream = lines.select("circle", "event_date", "denomination", "status", invalid_record)
+    run_stream(stream, count_lines, {quarantine: set_aside, sales: add_sales}, folder, interval)
     return sales.read().drop("event_month")
 
 
 def stream_recharge_dedup(
-    spark: SparkSession, source: Source, *, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    output_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Append each valid recharge line to a table once, however often and late it is sent again.
 
@@ -63,39 +76,42 @@ def stream_recharge_dedup(
     lines = (
         Feeds(spark, source, streaming=True)
         .checked(RECHARGE)
-        .where(F.col("status") == cleaning.VALID)
+        .where(F.col("status") == VALID)
         .select("circle", "record.line", "msisdn", "event_date", "denomination")
-        .transform(cleaning.with_event_month)
+        .transform(with_event_month)
     )
     folder = output_folder(spark, output_dir, "stream_recharge_dedup")
     seen = StoredTable(spark, f"{folder}/recharges", lines.schema, BY_MONTH)
 
-    def append_unseen(batch: DataFrame, marks: Marks) -> None:
-        arrived = materialize(batch.distinct())
+    def append_unseen(arrived: DataFrame, marks: Marks) -> None:
         known = seen.read(seen.partitions_of(arrived))
         seen.append(arrived.join(known, ["circle", "line"], "left_anti"), marks)
 
-    run_stream(lines, folder, interval, {seen: append_unseen})
+    run_stream(lines, lambda batch: batch.distinct(), {seen: append_unseen}, folder, interval)
     return seen.read().drop("event_month")
 
 
 def stream_recharge_state(
-    spark: SparkSession, source: Source, *, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    output_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each subscriber's month-to-date combo and recharge measures current."""
-    recharges = cleaning.with_event_month(Feeds(spark, source, streaming=True).recharges())
+    recharges = with_event_month(Feeds(spark, source, streaming=True).recharges())
     folder = output_folder(spark, output_dir, "stream_recharge_state")
     state = StoredTable(spark, f"{folder}/state", RECHARGE_STATE_SCHEMA, BY_MONTH)
 
+    def summarise(batch: DataFrame) -> DataFrame:
+        return combo_keys(recharge_kpis(batch, SUBSCRIBER_MONTH))
+
     def unite(stored_and_new: DataFrame) -> DataFrame:
         packs = F.sort_array(F.array_distinct(F.flatten(F.collect_list(packs_of()))))
         return stored_and_new.groupBy(*SUBSCRIBER_MONTH).agg(
             label(packs).alias("rchg_p"), *sums(RECHARGE_MEASURES)
         )
 
-    def update(batch: DataFrame, marks: Marks) -> None:
-        state.merge(combo_keys(recharge_kpis(batch, SUBSCRIBER_MONTH)), unite, marks)
-
     stream = recharges.select(*SUBSCRIBER_MONTH, "denomination", "is_bonus")
-    run_stream(stream, folder, interval, {state: update})
+    run_stream(stream, summarise, merging(state, unite), folder, interval)
     return state.read()

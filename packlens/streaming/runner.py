@@ -6,21 +6,25 @@ months that it touches, and marked as applied in the same step. Months that no l
 records cost nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from packlens.session import materialize
-from packlens.sources.table import Marks, StoredTable
+from packlens.sources.table import Marks, Reducer, StoredTable
 
-# Applies one batch to one table, recording the given marks with the change.
+# Applies one reduced batch to one table, recording the given marks with the change.
 Writer = Callable[[DataFrame, Marks], None]
 
 
 def run_stream(
-    stream: DataFrame, folder: str, interval: str | None, writers: dict[StoredTable, Writer]
+    stream: DataFrame,
+    reduce: Reducer,
+    writers: Mapping[StoredTable, Writer],
+    folder: str,
+    interval: str | None,
 ) -> None:
-    """Give every batch of ``stream`` to each table's writer in turn, unless the table has it.
+    """Reduce every batch once, and give it to each table's writer in turn, unless it has it.
 
     Without an ``interval``, this processes the files that have arrived and returns. With one, such
     as "5 minutes", it keeps looking for new files until the application is stopped. Progress is
@@ -30,18 +34,22 @@ def run_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         marks = {"stream": context.getLocalProperty("sql.streaming.queryId"), "batch": batch_id}
-        if len(writers) > 1:
-            batch = materialize(batch)
+        reduced = materialize(reduce(batch))
         for table, write in writers.items():
             if table.marks.get("stream", marks["stream"]) != marks["stream"]:
                 raise RuntimeError(f"{table.root} was filled by a stream whose checkpoint is gone")
             if table.marks.get("batch", -1) < batch_id:
-                write(batch, marks)
+                write(reduced, marks)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    sink = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
-    query = sink.trigger(**trigger).start()
+    sink = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    query = sink.start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def merging(table: StoredTable, combine: Reducer) -> dict[StoredTable, Writer]:
+    """The writer that upserts into ``table``; ``combine`` unites a key's stored and new row."""
+    return {table: lambda updates, marks: table.merge(updates, combine, marks)}

@@ -14,10 +14,11 @@ from packlens.operators.cleaning import with_event_month, without_sentinel
 from packlens.operators.kpis import SUBSCRIBER_DAY, SUBSCRIBER_MONTH
 from packlens.operators.spells import daily_spells, join_spells, spells_within_reach
 from packlens.plans.inputs import combos_of
-from packlens.session import materialize, output_folder
+from packlens.session import output_folder
+from packlens.sources.files import pin_settings
 from packlens.sources.landing import Source
 from packlens.sources.table import BY_MONTH, Marks, StoredTable
-from packlens.streaming.runner import run_stream
+from packlens.streaming.runner import merging, run_stream
 
 MONTHLY_VOICE_SCHEMA = """
     circle string, msisdn string, event_month string, records bigint,
@@ -36,10 +37,13 @@ SPELLS_SCHEMA = """
 
 
 def stream_monthly_voice(
-    spark: SparkSession, source: Source, *, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    output_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each subscriber's month-to-date voice and SMS totals current."""
-    voice = with_event_month(Feeds(spark, source, streaming=True).voice())
     folder = output_folder(spark, output_dir, "stream_monthly_voice")
     table = StoredTable(spark, f"{folder}/totals", MONTHLY_VOICE_SCHEMA, BY_MONTH)
 
@@ -48,11 +52,10 @@ def stream_monthly_voice(
             *sums(["records", *VOICE_MEASURES]), F.max("last_date").alias("last_date")
         )
 
-    def update(batch: DataFrame, marks: Marks) -> None:
-        table.merge(add_up(batch), add_up, marks)
-
-    stream = voice.selectExpr(*SUBSCRIBER_MONTH, "1 AS records", *VOICE_MEASURES, "event_date AS last_date")
-    run_stream(stream, folder, interval, {table: update})
+    stream = with_event_month(Feeds(spark, source, streaming=True).voice()).selectExpr(
+        *SUBSCRIBER_MONTH, "1 AS records", *VOICE_MEASURES, "event_date AS last_date"
+    )
+    run_stream(stream, add_up, merging(table, add_up), folder, interval)
     return table.read()
 
 
@@ -68,12 +71,13 @@ def stream_cohort_weekly_data(
     """Follow the weekly data use of each of the cohort's combos.
 
     The cohort is stored at the first start and stays as it is over restarts. A batch is summed per
-    subscriber and week before it meets the cohort, so a gateway is one row in that join.
+    subscriber and week before it meets the cohort, so a gateway is a few rows in that join.
     """
     folder = output_folder(spark, output_dir, "stream_cohort_weekly_data")
+    pin_settings(spark, folder, study=study, anchor=anchor)
     cohort = StoredTable(spark, f"{folder}/cohort", COHORT_SCHEMA)
     if not cohort.marks:
-        cohort.append(combos_of(Feeds(spark, source), study), {"study": str(study)})
+        cohort.append(combos_of(Feeds(spark, source), study), {"selected": True})
     table = StoredTable(spark, f"{folder}/totals", WEEKLY_DATA_SCHEMA, BY_MONTH)
 
     def add_up(parts: DataFrame, keys: Sequence[str] = (*BY_MONTH, "rchg_p")) -> DataFrame:
@@ -81,18 +85,16 @@ def stream_cohort_weekly_data(
             *sums(["records", "data_mb"]), F.max("max_record_mb").alias("max_record_mb")
         )
 
-    def update(batch: DataFrame, marks: Marks) -> None:
+    def per_combo(batch: DataFrame) -> DataFrame:
         members = add_up(batch, SUBSCRIBER).join(cohort.read(), SUBSCRIBER)
-        parts = members.withColumn("event_month", calendar_month("week_start"))
-        table.merge(add_up(parts), add_up, marks)
-
-    stream = (
-        Feeds(spark, source, streaming=True)
-        .data_mb()
-        .withColumn("week_start", F.date_add(F.lit(anchor), 7 * week_number(anchor)))
-        .selectExpr(*SUBSCRIBER, "week_start", "1 AS records", "data_mb", "data_mb AS max_record_mb")
+        return add_up(members.withColumn("event_month", calendar_month("week_start")))
+
+    week_start = F.date_add(F.lit(anchor), 7 * week_number(anchor))
+    records = Feeds(spark, source, streaming=True).data_mb().withColumn("week_start", week_start)
+    stream = records.selectExpr(
+        *SUBSCRIBER, "week_start", "1 AS records", "data_mb", "data_mb AS max_record_mb"
     )
-    run_stream(stream, folder, interval, {table: update})
+    run_stream(stream, per_combo, merging(table, add_up), folder, interval)
     return table.read().drop("event_month")
 
 
@@ -106,19 +108,23 @@ def stream_activity_spells(
 ) -> DataFrame:
     """Track each subscriber's spells of voice activity, which a longer silence ends.
 
-    A late record may extend a stored spell or join two. Spells are stored by the month in which they
-    end, and a batch rewrites only the months of its own days and of the spells that they touch.
+    A late record may extend a stored spell or join two. Spells are stored by the month in which
+    they end, and a batch rewrites only the months of its own days and of the spells they touch.
     """
-    voice = without_sentinel(Feeds(spark, source, streaming=True).voice())
     folder = output_folder(spark, output_dir, "stream_activity_spells")
+    pin_settings(spark, folder, max_gap_days=max_gap_days)
     table = StoredTable(spark, f"{folder}/spells", SPELLS_SCHEMA, ["circle", "last_month"])
 
-    def update(batch: DataFrame, marks: Marks) -> None:
-        arrived = materialize(join_spells(daily_spells(batch), max_gap_days))
+    def spells_of(batch: DataFrame) -> DataFrame:
+        return join_spells(daily_spells(batch), max_gap_days)
+
+    def update(arrived: DataFrame, marks: Marks) -> None:
         absorbed = spells_within_reach(table.read(), arrived, max_gap_days)
         touched = table.partitions_of(arrived.unionByName(absorbed))
         current = join_spells(table.read(touched).unionByName(arrived), max_gap_days)
         table.replace(touched, current, marks)
 
-    run_stream(voice.select(*SUBSCRIBER_DAY, "total_og"), folder, interval, {table: update})
+    voice = without_sentinel(Feeds(spark, source, streaming=True).voice())
+    stream = voice.select(*SUBSCRIBER_DAY, "total_og")
+    run_stream(stream, spells_of, {table: update}, folder, interval)
     return table.read().drop("last_month")
