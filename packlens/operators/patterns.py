@@ -41,7 +41,8 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every set that at least ``min_support`` of a group's baskets contain, by FP-growth.
 
-    Each group is mined on its own, so groups must be few, such as circles or months.
+    Each group is mined on its own, so groups must be few, such as circles or months. Mind a support
+    that a single basket reaches: every subset of every basket is then frequent.
     """
     baskets = materialize(baskets.select(*groups, "items"))
 
@@ -61,7 +62,7 @@ def frequent_itemsets(
 
     sizes = baskets.groupBy(*groups).count().where("count > 0").collect()
     if not sizes:
-        return baskets.selectExpr("*", "0L AS freq", "0L AS baskets")
+        return baskets.selectExpr("*", "bigint(NULL) AS freq", "bigint(NULL) AS baskets")
     mined = run_concurrently(baskets.sparkSession, *(partial(mine, group) for group in sizes))
     return materialize(reduce(DataFrame.unionByName, mined))
 

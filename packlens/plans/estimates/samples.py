@@ -34,7 +34,12 @@ def sampled_pack_patterns(
 
     The sample's size depends only on ``min_support``; a circle with fewer baskets is mined whole.
     """
-    baskets = materialize(baskets_of(Feeds(spark, source), study))
+    return estimate_patterns(baskets_of(Feeds(spark, source), study), min_support, seed)
+
+
+def estimate_patterns(baskets: DataFrame, min_support: float, seed: int) -> DataFrame:
+    """Mine a sample of each circle's ``baskets`` in which every basket has the same chance."""
+    baskets = materialize(baskets)
     population = per_circle(dict(baskets.groupBy("circle").count().collect())).cast("bigint")
     wanted = math.ceil(SAMPLED_AT_THRESHOLD / min_support)
     sample = baskets.where(lot(SUBSCRIBER, seed) * population <= wanted)

@@ -69,11 +69,11 @@ def loss_risk_scores(
         .agg(F.bool_or(F.col("net_arpu") <= 0).alias("is_loss"))
         .withColumn("spend", F.col("bonus_rchg_amt") + F.col("non_bonus_rchg_amt"))
     )
-    # Dealing each outcome out in random order gives all folds the same size and share of losses.
+    # Losses are dealt out forwards and the others backwards, so all folds get the same of both.
+    shuffled = with_position(subscribers, ["is_loss"], [lot(SUBSCRIBER, seed), *SUBSCRIBER])
+    seat = F.when(F.col("is_loss"), F.col("position") - 1).otherwise(-F.col("position"))
     examples = materialize(
-        with_position(subscribers, ["is_loss"], [lot(SUBSCRIBER, seed), *SUBSCRIBER]).withColumns(
-            {"fold": ((F.col("position") - 1) % folds + 1).cast("int"), **features}
-        )
+        shuffled.withColumns({"fold": (F.pmod(seat, folds) + 1).cast("int"), **features})
     )
     fold = F.col("fold")
     fits = [

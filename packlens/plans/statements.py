@@ -13,7 +13,7 @@ TERMS = Path(__file__).with_name("terms.sql")
 
 NUMBER_CALL = re.compile(r"\bnumber\(([\w\[\]]+)\)")
 NUMBER = (
-    r"IF({0} ~ ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *' "
+    r"IF({0} SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *' "
     "AND abs(try_cast({0} AS DOUBLE)) < 1e9, try_cast({0} AS DOUBLE), NULL)"
 )
 

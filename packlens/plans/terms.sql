@@ -15,7 +15,7 @@ checked_recharges AS (
            coalesce(len(fields), 0) AS field_count,
            fields[1] AS raw_msisdn,
            IF(length(raw_msisdn) >= 10, right(raw_msisdn, 10), '0000000000') AS msisdn,
-           IF(day ~ '\d{4}-\d\d?-\d\d?' AND day >= '0001', try_cast(day AS DATE), NULL) AS event_date,
+           IF(day SIMILAR TO '\d{4}-\d\d?-\d\d?' AND day >= '0001', try_cast(day AS DATE), NULL) AS event_date,
            trunc(number(fields[needed]))::BIGINT AS denomination,
            CASE WHEN field_count < needed THEN 'short'
                 WHEN event_date IS NULL THEN 'bad_date'
@@ -48,7 +48,7 @@ voice_fields AS (
 checked_voice AS (
     SELECT circle, file_date, raw_msisdn,
            IF(length(raw_msisdn) >= 10, right(raw_msisdn, 10), '0000000000') AS msisdn,
-           IF(day ~ '\d\d?-\d\d?-\d\d', try_cast('20' || right(day, 2) || '-' || left(day, -3) AS DATE), NULL)
+           IF(day SIMILAR TO '\d\d?-\d\d?-\d\d', try_cast('20' || right(day, 2) || '-' || left(day, -3) AS DATE), NULL)
                AS event_date,
            [IF(counter <> '', number(counter), 0) FOR counter IN counters] AS numbers,
            CASE WHEN event_date IS NULL THEN 'bad_date'
@@ -74,9 +74,9 @@ checked_data AS (
     SELECT circle, file_date, raw_msisdn,
            IF(length(raw_msisdn) >= 10, right(raw_msisdn, 10), '0000000000') AS msisdn,
            CASE WHEN day < '0001' THEN NULL
-                WHEN circle = 'KL' AND day ~ '\d{8}'
+                WHEN circle = 'KL' AND day SIMILAR TO '\d{8}'
                     THEN try_cast(concat_ws('-', day[1:4], day[5:6], day[7:8]) AS DATE)
-                WHEN circle = 'MP' AND day ~ '\d{4}-\d\d?-\d\d?' THEN try_cast(day AS DATE)
+                WHEN circle = 'MP' AND day SIMILAR TO '\d{4}-\d\d?-\d\d?' THEN try_cast(day AS DATE)
            END AS event_date,
            IF(volume <> '', number(volume), 0) AS data,
            CASE WHEN event_date IS NULL THEN 'bad_date'
@@ -93,7 +93,7 @@ data_use AS (
 checked_decrements AS (
     SELECT 'MP' AS circle, file_date, raw_msisdn,
            IF(length(raw_msisdn) >= 10, right(raw_msisdn, 10), '0000000000') AS msisdn,
-           IF(day ~ '\d{4}-\d\d?-\d\d?' AND day >= '0001', try_cast(day AS DATE), NULL) AS event_date,
+           IF(day SIMILAR TO '\d{4}-\d\d?-\d\d?' AND day >= '0001', try_cast(day AS DATE), NULL) AS event_date,
            IF(amount <> '', number(amount), 0) AS decrement,
            CASE WHEN event_date IS NULL THEN 'bad_date'
                 WHEN decrement IS NULL THEN 'bad_number'

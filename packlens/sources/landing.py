@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from packlens.session import small_table
 from packlens.sources import files
 from packlens.sources.layouts import Feed
 
+TEXT_SCHEMA = "circle string, file_date date, line string"
 # A yyyy-MM-dd, yyyyMMdd or yyyy-MM that is a word of its own, and not the start of a UUID.
 DAY_IN_PATH = r"(20(?<!\p{Alnum}20)\d\d(?:-?[01]\d-?[0-3]\d|-[01]\d))(?!\p{Alnum}|-\p{XDigit}{4}-)"
 
@@ -55,13 +57,16 @@ class TextLanding:
     """Headerless UTF-8 text files, chosen by a name pattern.
 
     ``pattern`` is a glob in which ``{feed}`` and ``{circle}`` stand for those names, such as
-    ``/landing/{circle}/{feed}_2014*``. A circle without matching files adds no rows.
+    ``/landing/{circle}/{feed}_2014*``. A circle without matching files adds no rows; a feed
+    without any is taken for a wrong pattern unless ``allow_missing`` is set.
+
     ``file_date`` is the last day named in a file's path, a month standing for its first day, or
     else the day on which the file was last modified.
     """
 
     pattern: str
     files_per_batch: int | None = None
+    allow_missing: bool = False
 
     def __post_init__(self) -> None:
         if "{feed}" not in self.pattern or "{circle}" not in self.pattern:
@@ -75,11 +80,10 @@ class TextLanding:
             for circle, pattern in patterns.items()
             if files.matches_anything(spark, pattern)
         ]
-        if not parts:
+        if not parts and not self.allow_missing:
             raise FileNotFoundError(f"no {feed.name} file matches {list(patterns.values())}")
-        return reduce(DataFrame.unionByName, parts).withColumn(
-            "line_id", F.monotonically_increasing_id()
-        )
+        lines = reduce(DataFrame.unionByName, parts or [small_table(spark, [], TEXT_SCHEMA)])
+        return lines.withColumn("line_id", F.monotonically_increasing_id())
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The lines of ``feed`` as their files arrive."""

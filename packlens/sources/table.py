@@ -31,6 +31,14 @@ class Version:
     number: int = 0
     partitions: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
+    schema: str = ""
+    partition_by: Sequence[str] = ()
+
+    @classmethod
+    def latest(cls, spark: SparkSession, root: str) -> "Version":
+        """The current version of the table under ``root``; number 0 if it was never written."""
+        listed = files.glob(spark, f"{root}/_versions/*.json")
+        return cls(**files.read_json(spark, listed[-1])) if listed else cls()
 
 
 class StoredTable:
@@ -52,8 +60,18 @@ class StoredTable:
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
-        listed = files.glob(spark, f"{root}/_versions/*.json")
-        self._version = Version(**files.read_json(spark, listed[-1])) if listed else Version()
+        self._version = Version.latest(spark, root)
+        self._ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema)
+        if self._version.number and self._version.schema != self._ddl:
+            raise ValueError(f"{root} holds another table: {self._version.schema}")
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "StoredTable":
+        """The table that a job has stored under ``root``."""
+        version = Version.latest(spark, root)
+        if not version.number:
+            raise FileNotFoundError(f"no table in {root}")
+        return cls(spark, root, version.schema, version.partition_by)
 
     @property
     def marks(self) -> Marks:
@@ -93,7 +111,8 @@ class StoredTable:
         write = f"write={uuid.uuid4()}"
         for name in self._write(rows, write):
             live[name] = [*live.get(name, []), write]
-        version = Version(self._version.number + 1, live, {**self.marks, **(marks or {})})
+        all_marks = {**self.marks, **(marks or {})}
+        version = Version(self._version.number + 1, live, all_marks, self._ddl, self.partition_by)
         files.publish_json(self.spark, self._version_path(version.number), asdict(version))
         self._version = version
 
