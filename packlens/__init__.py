@@ -3,7 +3,15 @@
 from packlens.config import Study
 from packlens.feeds import Feeds
 from packlens.session import build_session
-from packlens.sources.landing import ParquetLanding, TextLanding
+from packlens.sources.landing import Ingested, ParquetLanding, TextLanding
 from packlens.sources.table import StoredTable
 
-__all__ = ["Feeds", "ParquetLanding", "StoredTable", "Study", "TextLanding", "build_session"]
+__all__ = [
+    "Feeds",
+    "Ingested",
+    "ParquetLanding",
+    "StoredTable",
+    "Study",
+    "TextLanding",
+    "build_session",
+]

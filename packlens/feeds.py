@@ -1,4 +1,4 @@
-"""The typed, valid rows of every feed in a landing zone: the starting point of all jobs."""
+"""The typed, valid rows of every feed: the starting point of all jobs."""
 
 from collections.abc import Callable, Iterable, Sequence
 from copy import copy
@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.config import CIRCLES, PLAIN, PriceLists, known_circles
+from packlens.functions.measures import any_of
 from packlens.operators import cleaning
 from packlens.sources import layouts
-from packlens.sources.landing import Source, as_landing
+from packlens.sources.landing import Ingested, Source, as_landing
 from packlens.sources.layouts import Feed
 
 
@@ -32,13 +33,12 @@ class Delivery(NamedTuple):
 
 def delivered_in(deliveries: Sequence[Delivery]) -> Column:
     """Whether a record came with one of the ``deliveries`` of its feed; Parquet prunes on this."""
-    matches = F.lit(False)
-    for circle in CIRCLES:
-        days = [delivery.file_date for delivery in deliveries if delivery.circle == circle]
-        if days:
-            listed = ", ".join(f"DATE '{day}'" for day in days)
-            matches |= (F.col("circle") == circle) & F.expr(f"file_date IN ({listed})")
-    return matches
+
+    def from_circle(circle: str) -> Column:
+        days = ", ".join(f"DATE '{d.file_date}'" for d in deliveries if d.circle == circle)
+        return (F.col("circle") == circle) & F.expr(f"file_date IN ({days})")
+
+    return any_of(map(from_circle, sorted({delivery.circle for delivery in deliveries})))
 
 
 def for_each_feed(feeds: Iterable[Feed], rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
@@ -62,9 +62,25 @@ class Feeds:
     ) -> None:
         self.spark = spark
         self.circles = known_circles(circles)
-        landing = as_landing(source)
-        self._open = landing.stream if streaming else landing.read
-        self._chosen: Sequence[Delivery] | None = None
+        self._landing = as_landing(source)
+        self._streaming = streaming
+        self._deliveries: Sequence[Delivery] | None = None
+        self._months: tuple[int, ...] = ()
+
+    def only(self, deliveries: Sequence[Delivery]) -> "Feeds":
+        """The same feeds, narrowed to the records of ``deliveries``."""
+        narrowed = copy(self)
+        narrowed._deliveries = deliveries
+        return narrowed
+
+    def during(self, *months: int) -> "Feeds":
+        """The same feeds, with their valid events narrowed to these months of any year.
+
+        Unlike a filter on the parsed date, this reaches the scan, which skips other months' files.
+        """
+        narrowed = copy(self)
+        narrowed._months = months
+        return narrowed
 
     def deliveries(self, *feeds: Feed) -> list[Delivery]:
         """The deliveries of ``feeds`` that have landed, oldest first; a few for each day."""
@@ -72,37 +88,34 @@ class Feeds:
         counts = records.groupBy("file_date", "feed", "circle").count()
         return sorted(Delivery(*row) for row in counts.collect())
 
-    def only(self, deliveries: Sequence[Delivery]) -> "Feeds":
-        """The same feeds, narrowed to the records of ``deliveries``."""
-        narrowed = copy(self)
-        narrowed._chosen = deliveries
-        return narrowed
-
     def raw(self, feed: Feed) -> DataFrame:
         """The records of ``feed`` as they landed."""
-        records = self._open(self.spark, feed)
-        if "circle" not in records.columns:
-            (only_circle,) = feed.layouts
-            records = records.withColumn("circle", F.lit(only_circle))
-        if self._chosen is not None:
-            records = records.where(delivered_in([d for d in self._chosen if d.feed == feed.name]))
-        return records.where(F.col("circle").isin(*self.circles))
+        open_feed = self._landing.stream if self._streaming else self._landing.read
+        records = self._in_circles(open_feed(self.spark, feed))
+        if self._deliveries is None:
+            return records
+        return records.where(delivered_in([d for d in self._deliveries if d.feed == feed.name]))
 
     def checked(self, feed: Feed) -> DataFrame:
         """All records of ``feed``, typed as far as possible, with their ``status``."""
         return cleaning.check_feed(self.raw(feed), feed)
 
-    def valid(self, feed: Feed) -> DataFrame:
-        """The valid records of ``feed``."""
-        return cleaning.clean_feed(self.raw(feed), feed)
-
     def rejected(self, feed: Feed) -> DataFrame:
         """The invalid records of ``feed`` as they landed, with the ``reason``."""
         return cleaning.rejected(self.checked(feed))
 
+    def valid(self, feed: Feed) -> DataFrame:
+        """The valid records of ``feed``, from its ingested table if the source has one."""
+        months = self._months if feed.is_dated else ()
+        wants_arrivals = self._streaming or self._deliveries is not None
+        if isinstance(self._landing, Ingested) and not wants_arrivals:
+            if (typed := self._landing.typed(self.spark, feed, months)) is not None:
+                return cleaning.typed_columns(self._in_circles(typed), feed)
+        return cleaning.clean_feed(self.raw(feed), feed, months)
+
     def recharges(self, plain: PriceLists = PLAIN) -> DataFrame:
         """Recharges with their ``denomination`` and, by the given price lists, ``is_bonus``."""
-        return cleaning.clean_recharges(self.raw(layouts.RECHARGE), plain)
+        return cleaning.flag_bonus(self.valid(layouts.RECHARGE), plain)
 
     def packs(self, plain: PriceLists = PLAIN) -> DataFrame:
         """The recharges that bought a bonus pack."""
@@ -135,3 +148,6 @@ class Feeds:
     def monthly_arpu(self) -> DataFrame:
         """Lines of the monthly revenue feed. Keys are as delivered, and may repeat."""
         return self.valid(layouts.ARPU)
+
+    def _in_circles(self, records: DataFrame) -> DataFrame:
+        return records.where(F.col("circle").isin(*self.circles))

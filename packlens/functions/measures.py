@@ -1,6 +1,8 @@
 """Shorthands for the aggregates and per-circle choices that most jobs need."""
 
+import operator
 from collections.abc import Iterable, Mapping
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -35,6 +37,11 @@ def lot(keys: Iterable[Column | str], seed: int) -> Column:
     return (F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(steps)) + 1) / steps
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def per_circle(choices: Mapping[str, Any]) -> Column:
     """The value or expression that ``choices`` has for each row's circle, else null."""
     chosen = None

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from packlens.config import KEY_LENGTH, SENTINEL
+from packlens.functions.measures import any_of
 
 NUMBER_PATTERN = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)? *+\z"
 NUMBER_LIMIT = 1e9
@@ -76,6 +77,18 @@ def to_days(text: Column) -> Column:
     return to_number(text).cast("int")
 
 
+def may_be_in_month(text: Column, form: DateForm, month: int, is_line: bool = False) -> Column:
+    """A cheap test that every date of ``month`` passes, or every line that holds such a date."""
+    spellings = sorted({str(month), f"{month:02d}"})
+    if form is DateForm.YEAR_FIRST:
+        return any_of(text.contains(f"-{spelling}-") for spelling in spellings)
+    if form is DateForm.COMPACT:
+        return text.contains(f"{month:02d}")
+    if is_line:
+        return text.contains(f"{month}-")
+    return any_of(text.startswith(f"{spelling}-") for spelling in spellings)
+
+
 def to_day(text: Column, form: DateForm = DateForm.YEAR_FIRST) -> Column:
     """Read the text before the first space as a real day written in ``form``."""
     if form is DateForm.MONTH_FIRST:

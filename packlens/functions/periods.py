@@ -1,7 +1,7 @@
 """Calendar months and anchored weeks."""
 
 import calendar
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,17 @@ def shift_month(month: str, shift: int) -> str:
     return month_start(month, shift).isoformat()[:7]
 
 
+def month_number(month: str, shift: int = 0) -> int:
+    """The number, from 1 to 12, of the month that lies ``shift`` months after ``month``."""
+    return month_start(month, shift).month
+
+
+def months_spanned(first: date, last: date) -> list[int]:
+    """The numbers of the months in which the days from ``first`` to ``last`` lie."""
+    days = (first + timedelta(offset) for offset in range((last - first).days + 1))
+    return sorted({day.month for day in days})
+
+
 def month_name(month: str) -> str:
     """The English name of ``month`` (``yyyy-MM``) in lower case, whatever the locale."""
     return calendar.Month(month_start(month).month).name.lower()

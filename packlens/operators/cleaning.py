@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from packlens.config import DATA_UNITS_PER_MB, MIN_AON, PLAIN, SENTINEL, PriceLists
 from packlens.functions import parsing
-from packlens.functions.measures import per_circle
+from packlens.functions.measures import any_of, per_circle
 from packlens.functions.periods import calendar_month, month_start
-from packlens.sources.layouts import RECHARGE, Feed
+from packlens.sources.layouts import Feed
 
 LANDING_COLUMNS = ("line_id", "circle", "file_date")
 VALID = "ok"
@@ -26,7 +26,7 @@ def conform_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     """
     columns = raw.columns
     kept = [name for name in LANDING_COLUMNS if name in columns]
-    record = F.struct(*columns).alias("record")
+    record = F.expr(f"struct(`{'`, `'.join(columns)}`) AS record")
     if "line" not in columns:
         return raw.select(*kept, record, *_picked_fields(feed, from_lines=False))
     wanted = max(layout.min_fields for layout in feed.layouts.values())
@@ -48,32 +48,30 @@ def check_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     return records
 
 
-def accepted(checked: DataFrame, feed: Feed) -> DataFrame:
-    """The valid rows of ``check_feed``, with their landing columns and typed fields."""
-    kept = [name for name in checked.columns if name in LANDING_COLUMNS]
-    return checked.where(F.col("status") == VALID).select(*kept, *feed.field_names)
-
-
 def rejected(checked: DataFrame) -> DataFrame:
     """The invalid rows of ``check_feed``, exactly as they landed, with the ``reason``."""
     invalid = checked.where(F.col("status") != VALID)
     return invalid.select("record.*", F.col("status").alias("reason"))
 
 
-def clean_feed(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The valid records of a raw feed, typed. Repeated records stay."""
-    return accepted(check_feed(raw, feed), feed)
+def clean_feed(raw: DataFrame, feed: Feed, months: Sequence[int] = ()) -> DataFrame:
+    """The valid records of a raw feed, typed; all, or those dated in ``months``. Repeats stay."""
+    is_wanted = F.col("status") == VALID
+    if months:
+        raw = raw.where(_may_be_in_months(feed, tuple(months), "line" in raw.columns))
+        is_wanted &= F.month("event_date").isin(*months)
+    return typed_columns(check_feed(raw, feed).where(is_wanted), feed)
 
 
-def clean_recharges(raw: DataFrame, plain: PriceLists = PLAIN) -> DataFrame:
-    """Valid recharges with ``msisdn``, ``event_date``, ``denomination`` and ``is_bonus``."""
-    return flag_bonus(clean_feed(raw, RECHARGE), plain)
+def typed_columns(records: DataFrame, feed: Feed) -> DataFrame:
+    """Keep only the landing columns and the feed's typed fields."""
+    landing = [name for name in LANDING_COLUMNS if name in records.columns]
+    return records.selectExpr(*landing, *feed.field_names)
 
 
 def flag_bonus(recharges: DataFrame, plain: PriceLists = PLAIN) -> DataFrame:
     """Add ``is_bonus``: true unless the circle's plain list has the denomination."""
-    denomination = F.col("denomination")
-    is_plain = per_circle({circle: denomination.isin(*prices) for circle, prices in plain.items()})
+    is_plain = per_circle({circle: _has_price(tuple(prices)) for circle, prices in plain.items()})
     return recharges.withColumn("is_bonus", ~is_plain)
 
 
@@ -140,6 +138,25 @@ def rescale_units(
     return df.withColumn(column, F.col(column) / per_circle(divisors))
 
 
+# These expressions take hundreds of calls into the JVM to build, so each is built only once.
+@cache
+def _has_price(prices: tuple[int, ...]) -> Column:
+    return F.col("denomination").isin(*prices)
+
+
+@cache
+def _may_be_in_months(feed: Feed, months: tuple[int, ...], from_lines: bool) -> Column:
+    """A test of the raw text that Parquet can apply to whole row groups before any is decoded."""
+
+    def in_circle(circle: str) -> Column:
+        layout = feed.layouts[circle]
+        text = F.col("line" if from_lines else feed.split_columns[layout.positions["event_date"]])
+        tests = (parsing.may_be_in_month(text, layout.date_form, m, from_lines) for m in months)
+        return (F.col("circle") == circle) & any_of(tests)
+
+    return any_of(map(in_circle, feed.layouts))
+
+
 @cache
 def _picked_fields(feed: Feed, from_lines: bool) -> tuple[Column, ...]:
     def text_at(position: int) -> Column:

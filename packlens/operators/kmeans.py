@@ -6,9 +6,9 @@ at once, and only those sums are shuffled. It also allows what the jobs need and
 lacks: a fixed start, a rule for ties, and k = 1.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +30,18 @@ from packlens.session import materialize
 
 MAX_ITERATIONS = 1000
 # A freely started model is done when no centre is farther than this from its members' mean.
-TOLERANCE = 5e-4
+TOLERANCE = 9e-4
 # Below this, a centre has moved only by the order in which its points were added up.
 ROUNDING_NOISE = 1e-13
 # Starting centres are picked from at most this many points per circle.
 SEED_SAMPLE = 2048
+CANDIDATES_PER_CENTRE = 4
+SAMPLE_ITERATIONS = 50
 
 TOTALS_SCHEMA = StructType().add("slot", LongType()).add("total", DoubleType())
 
+BlockMeasure = Callable[[np.ndarray, np.ndarray, Any], np.ndarray]
+
 
 class Model(NamedTuple):
     """Which clustering is meant: of whose points, into how many segments, and from which start."""
@@ -126,14 +130,16 @@ class PointSet:
             for (model, centres), totals in zip(list(moving.items()), sums):
                 fitted[model] = Clustering(centres, totals[:, 0].astype(np.int64), totals[:, 1])
                 moving[model] = _means(totals, centres)
-                if np.linalg.norm(moving[model] - centres, axis=1).max() <= tolerance:
+                # A single centre reaches the exact mean in one step, so it need not stop short.
+                allowed = tolerance if len(centres) > 1 else ROUNDING_NOISE
+                if np.linalg.norm(moving[model] - centres, axis=1).max() <= allowed:
                     del moving[model]
             if not moving:
                 break
         return fitted
 
     def _sum_over_points(
-        self, measure, wanted: list[tuple], shapes: list[tuple]
+        self, measure: BlockMeasure, wanted: list[tuple[str, Any]], shapes: list[tuple[int, ...]]
     ) -> list[np.ndarray]:
         """In one pass, add up the array ``measure(points, weights, argument)`` over all blocks.
 
@@ -198,11 +204,11 @@ def _seed_centres(
         pull = weights * np.where(gaps > 2 * TIE_TOLERANCE, gaps, 0)
         if not pull.any():
             break
-        candidates = points[random.choice(len(points), size=4, p=pull / pull.sum())]
+        candidates = points[random.choice(len(points), CANDIDATES_PER_CENTRE, p=pull / pull.sum())]
         remaining = np.minimum(squared_distances(candidates, points), gaps) @ weights
         centres.append(candidates[remaining.argmin()])
     centres = np.array(centres)
-    for _ in range(0 if len(kept) else 50):
+    for _ in range(0 if len(kept) else SAMPLE_ITERATIONS):
         centres, previous = _means(cluster_totals(points, weights, centres), centres), centres
         if np.array_equal(centres, previous):
             break

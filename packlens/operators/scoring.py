@@ -4,8 +4,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +34,9 @@ class Scorecard:
             array_to_vector(F.array(*features)).alias("features"),
             happened.cast("double").alias("label"),
         )
-        model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(training)
+        # With few features, reweighted least squares needs far fewer passes than gradient steps.
+        learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, tol=1e-4)
+        model = learner.fit(training)
         return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
 
     @classmethod

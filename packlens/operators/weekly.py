@@ -1,7 +1,7 @@
 """Weekly series around an anchor date."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def week_columns(radius: int = WEEK_RADIUS) -> dict[int, str]:
     }
 
 
+def week_range(anchor: date, radius: int = WEEK_RADIUS) -> tuple[date, date]:
+    """The first and the last day of the weeks within ``radius`` of ``anchor``."""
+    return anchor - timedelta(weeks=radius), anchor + timedelta(weeks=radius, days=6)
+
+
 def week_buckets(
     records: DataFrame, anchor: date | Column = WEEK_ANCHOR, radius: int = WEEK_RADIUS
 ) -> DataFrame:

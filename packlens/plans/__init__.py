@@ -23,6 +23,7 @@ from packlens.plans.feeds.audits import (
 )
 from packlens.plans.feeds.ingest import (
     data_ingest,
+    decrement_ingest,
     monthly_arpu_extract,
     recharge_ingest,
     voice_ingest,
@@ -138,6 +139,7 @@ __all__ = [
     "daily_balance_movement",
     "daily_subscriber_facts",
     "data_ingest",
+    "decrement_ingest",
     "feed_control_totals",
     "feed_quality_report",
     "key_match_audit",

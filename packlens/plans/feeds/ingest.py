@@ -1,22 +1,23 @@
 """Loads of raw feeds into typed tables, with a quarantine for the records that cannot be read.
 
-Each load keeps two tables in its ``output_dir``: ``records``, partitioned by circle and the month
+A load keeps two tables in ``<output_dir>/<feed>``: ``records``, partitioned by circle and the month
 of the records' own dates, and ``quarantine``. Both remember which deliveries they hold and how long
 each was. Loading again skips those, and a delivery that has grown since replaces its former rows.
+
+Other jobs read the typed tables when they are given ``Ingested(source, output_dir)`` as a source.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from packlens.config import SUBSCRIBER, VOICE_MEASURES
 from packlens.feeds import Delivery, Feeds, delivered_in
-from packlens.operators.cleaning import with_event_month
+from packlens.operators.cleaning import clean_feed, flag_bonus, rescale_units, with_event_month
 from packlens.session import output_folder, run_concurrently
-from packlens.sources import layouts
 from packlens.sources.landing import Source
-from packlens.sources.layouts import Feed
+from packlens.sources.layouts import DATA, DECREMENT, RECHARGE, VOICE, Feed
 from packlens.sources.table import BY_MONTH, StoredTable
 
 
@@ -24,8 +25,7 @@ def recharge_ingest(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
     """Load both circles' recharge lines into one typed table, setting bad lines aside."""
-    feeds = Feeds(spark, source)
-    table = _ingest(feeds, layouts.RECHARGE, feeds.recharges(), output_dir)
+    table = _ingest(Feeds(spark, source), RECHARGE, output_dir, flag_bonus)
     return table.select("line_id", *SUBSCRIBER, "event_date", "denomination", "is_bonus")
 
 
@@ -33,44 +33,59 @@ def voice_ingest(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
     """Load both circles' positional voice and SMS records into one typed table."""
-    feeds = Feeds(spark, source)
-    table = _ingest(feeds, layouts.VOICE, feeds.voice(), output_dir)
+    table = _ingest(Feeds(spark, source), VOICE, output_dir)
     return table.select(*SUBSCRIBER, "event_date", "file_date", *VOICE_MEASURES)
 
 
 def data_ingest(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """Load both circles' data records, whose date forms and units differ, into one table in MB."""
-    feeds = Feeds(spark, source)
-    table = _ingest(feeds, layouts.DATA, feeds.data_mb(), output_dir)
+
+    def with_mb(records: DataFrame) -> DataFrame:
+        return rescale_units(records.withColumn("data_mb", F.col("data")), "data_mb")
+
+    table = _ingest(Feeds(spark, source), DATA, output_dir, with_mb)
     return table.select(*SUBSCRIBER, "event_date", "file_date", "data_mb")
 
 
+def decrement_ingest(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
+) -> DataFrame:
+    """Load the deductions from the prepaid balance into a typed table."""
+    table = _ingest(Feeds(spark, source), DECREMENT, output_dir)
+    return table.select(*SUBSCRIBER, "event_date", "file_date", "decrement")
+
+
 def monthly_arpu_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Turn the pipe-separated revenue feed into typed rows of gross and net revenue and tenure."""
     lines = Feeds(spark, source).monthly_arpu()
     return lines.select("line_id", "file_date", "msisdn", "gross_arpu", "net_arpu", "aon")
 
 
-def _ingest(feeds: Feeds, feed: Feed, typed: DataFrame, output_dir: str | None) -> DataFrame:
-    folder = output_folder(feeds.spark, output_dir, f"{feed.name}_ingest")
-    load = partial(_load, feeds.deliveries(feed))
+def _ingest(
+    feeds: Feeds,
+    feed: Feed,
+    output_dir: str | None,
+    extend: Callable[[DataFrame], DataFrame] = lambda records: records,
+) -> DataFrame:
+    folder = f"{output_folder(feeds.spark, output_dir, 'ingest')}/{feed.name}"
+    landed = feeds.deliveries(feed)
+    typed = with_event_month(extend(clean_feed(feeds.raw(feed), feed)))
     records, _ = run_concurrently(
         feeds.spark,
-        lambda: load(with_event_month(typed), f"{folder}/records", BY_MONTH),
-        lambda: load(feeds.rejected(feed), f"{folder}/quarantine", ["circle"]),
+        lambda: _load(typed, landed, f"{folder}/records", BY_MONTH),
+        lambda: _load(feeds.rejected(feed), landed, f"{folder}/quarantine", ["circle"]),
     )
     return records.read()
 
 
 def _load(
-    landed: Sequence[Delivery], rows: DataFrame, root: str, partition_by: Sequence[str]
+    rows: DataFrame, landed: Sequence[Delivery], root: str, partition_by: Sequence[str]
 ) -> StoredTable:
     table = StoredTable(rows.sparkSession, root, rows.schema, partition_by)
     pending = [d for d in landed if table.marks.get(d.name) != d.records]
     marks = {delivery.name: delivery.records for delivery in pending}
-    is_pending = delivered_in(pending)
     if marks.keys() & table.marks.keys():
-        table.replace_where(is_pending, rows, marks)
+        table.replace_where(delivered_in(pending), rows, marks)
     elif pending:
-        table.append(rows.where(is_pending), marks)
+        table.append(rows.where(delivered_in(pending)), marks)
     return table

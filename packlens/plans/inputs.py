@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from packlens.config import CIRCLES, MINING_PLAIN, NOVEMBER, PLAIN, PriceLists, Study
 from packlens.feeds import Feeds
-from packlens.operators.baskets import cohort_baskets, combo_keys, purchase_counts
+from packlens.operators.baskets import baskets, combo_keys, purchase_counts
 from packlens.operators.cleaning import rescale_units
 from packlens.operators.cohort import cohort, in_study_month, keep_tenured
 from packlens.operators.kpis import kpi_table
@@ -24,14 +24,19 @@ def for_every_circle(counts: DataFrame) -> DataFrame:
     return circles.join(counts, "circle", "left").fillna(0)
 
 
+def packs_of_month(feeds: Feeds, study: Study = NOVEMBER, plain: PriceLists = PLAIN) -> DataFrame:
+    """Everyone's pack purchases in the study month."""
+    return in_study_month(feeds.during(study.month).packs(plain), study)
+
+
 def members_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
     """The keys of the cohort."""
-    return cohort(feeds.master(), in_study_month(feeds.packs(), study), study.min_aon)
+    return cohort(feeds.master(), packs_of_month(feeds, study), study.min_aon)
 
 
 def baskets_of(feeds: Feeds, study: Study = NOVEMBER, plain: PriceLists = PLAIN) -> DataFrame:
     """The cohort, with each member's basket in ``items``."""
-    return cohort_baskets(feeds.packs(plain), feeds.master(), study)
+    return keep_tenured(baskets(packs_of_month(feeds, study, plain)), feeds.master(), study.min_aon)
 
 
 def combos_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
@@ -41,12 +46,13 @@ def combos_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
 
 def purchase_counts_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
     """How often each cohort member bought each pack, by the price lists used for mining."""
-    counts = purchase_counts(in_study_month(feeds.packs(MINING_PLAIN), study))
+    counts = purchase_counts(packs_of_month(feeds, study, MINING_PLAIN))
     return keep_tenured(counts, feeds.master(), study.min_aon)
 
 
 def kpi_rows(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
     """The KPI rows, with data volume in each circle's own unit."""
+    feeds = feeds.during(study.month)
     return kpi_table(feeds.recharges(), feeds.voice(), feeds.data(), feeds.master(), study)
 
 

@@ -15,7 +15,7 @@ from packlens.config import (
 from packlens.feeds import Feeds
 from packlens.functions.labels import pack_set
 from packlens.functions.measures import sums
-from packlens.functions.periods import calendar_month, month_start, shift_month
+from packlens.functions.periods import calendar_month, month_number, month_start, shift_month
 from packlens.operators.baskets import baskets
 from packlens.operators.cleaning import filter_months, filter_tenure, latest_lines, with_event_month
 from packlens.operators.cohort import bonus_buyers, keep_tenured, longest_tenure
@@ -60,7 +60,7 @@ def pack_lapse_scores(
     feeds = Feeds(spark, source)
     before, month, after = (shift_month(month, shift) for shift in (-1, 0, 1))
     features = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in LAPSE_SIGNALS}
-    buyers = materialize(_buyer_months(feeds, before, month, min_aon).withColumns(features))
+    buyers = materialize(_buyer_months(feeds, month, min_aon).withColumns(features))
     earlier, current = (buyers.where(F.col("event_month") == name) for name in (before, month))
 
     folder = output_folder(spark, output_dir, "pack_lapse_scores")
@@ -68,7 +68,7 @@ def pack_lapse_scores(
     examples = materialize(_with_lapsed(earlier, current))
     Scorecard.fit(examples, list(features), "lapsed").save(spark, path)
     scored = materialize(
-        _with_lapsed(current, filter_months(feeds.packs(), after)).select(
+        _with_lapsed(current, _packs_in(feeds, after)).select(
             *SUBSCRIBER,
             Scorecard.load(spark, path).probability().alias("score"),
             "lapsed",
@@ -109,7 +109,7 @@ def pack_recommendations(
     )
 
     baseline = hand_out_offers(histories, best_sellers, "score", offers)
-    bought_next = baskets(filter_months(feeds.packs(), shift_month(month, 1)))
+    bought_next = baskets(_packs_in(feeds, shift_month(month, 1)))
     hits = (
         recommended.withColumn("method", F.lit("model"))
         .unionByName(baseline.withColumn("method", F.lit("best_sellers")))
@@ -150,12 +150,20 @@ def pack_usage_uplift(
     return matched_uplift(changes.withColumnRenamed("value", "change"))
 
 
-def _buyer_months(feeds: Feeds, first: str, last: str, min_aon: int) -> DataFrame:
-    """The signals of every tenured pack buyer in each month, from that month's records alone."""
-    recharges, voice, data = (
-        filter_months(records, first, last)
-        for records in (feeds.recharges(), feeds.voice(), feeds.data_mb())
-    )
+def _packs_in(feeds: Feeds, month: str) -> DataFrame:
+    return filter_months(feeds.during(month_number(month)).packs(), month)
+
+
+def _two_months_of_events(feeds: Feeds, month: str) -> list[DataFrame]:
+    """The recharges, voice and data records of ``month`` and of the month before."""
+    feeds = feeds.during(month_number(month, -1), month_number(month))
+    events = (feeds.recharges(), feeds.voice(), feeds.data_mb())
+    return [filter_months(records, shift_month(month, -1), month) for records in events]
+
+
+def _buyer_months(feeds: Feeds, month: str, min_aon: int) -> DataFrame:
+    """The signals of the tenured pack buyers in two months, each from its own records alone."""
+    recharges, voice, data = _two_months_of_events(feeds, month)
     to_month_end = F.datediff(F.last_day("event_date"), "event_date")
     idle_days = F.min(F.when(F.col("is_bonus"), to_month_end))
     return (
@@ -178,10 +186,7 @@ def _with_lapsed(buyers: DataFrame, next_purchases: DataFrame) -> DataFrame:
 def _usage_changes(feeds: Feeds, month: str) -> DataFrame:
     """Per active subscriber: the packs of both months, the change in usage, and the stratum."""
     is_after = F.col("event_date") >= month_start(month)
-    recharges, voice, data = (
-        filter_months(records, shift_month(month, -1), month)
-        for records in (feeds.recharges(), feeds.voice(), feeds.data_mb())
-    )
+    recharges, voice, data = _two_months_of_events(feeds, month)
 
     def earlier_level(measure: str) -> Column:
         total = F.greatest(F.sum(F.when(~is_after, F.col(measure))), F.lit(0))

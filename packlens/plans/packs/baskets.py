@@ -12,13 +12,8 @@ from packlens.operators.baskets import (
     purchase_counts,
     recharge_lists,
 )
-from packlens.operators.cohort import (
-    in_study_month,
-    keep_tenured,
-    restrict_to_cohort,
-    tenured_subscribers,
-)
-from packlens.plans.inputs import baskets_of, purchase_counts_of
+from packlens.operators.cohort import keep_tenured, restrict_to_cohort, tenured_subscribers
+from packlens.plans.inputs import baskets_of, packs_of_month, purchase_counts_of
 from packlens.session import materialize, output_folder
 from packlens.sources.landing import Source
 from packlens.sources.sinks import sink_baskets
@@ -71,7 +66,7 @@ def numbered_repeat_purchases(
     Returns every purchase with its item, and writes each member's items as one basket line.
     """
     feeds = Feeds(spark, source, [circle])
-    bought = in_study_month(feeds.packs(MINING_PLAIN), study)
+    bought = packs_of_month(feeds, study, MINING_PLAIN)
     purchases = materialize(
         restrict_to_cohort(
             bought.select("line_id", *SUBSCRIBER, "event_date", "denomination"),
@@ -90,7 +85,7 @@ def price_list_sensitivity(
     feeds = Feeds(spark, source, ["KL"])
     is_disputed = F.col("denomination").isin(*KL_DISPUTED)
     affected = (
-        in_study_month(feeds.packs(MINING_PLAIN), study)
+        packs_of_month(feeds, study, MINING_PLAIN)
         .groupBy(*SUBSCRIBER)
         .agg(
             label(pack_set()).alias("mining_combo"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from packlens.config import MIN_AON, MIN_SUPPORT, STUDY_MONTH, SUBSCRIBER
 from packlens.feeds import Feeds
 from packlens.functions.labels import label
-from packlens.functions.periods import calendar_month, month_name
+from packlens.functions.periods import calendar_month, month_name, month_number
 from packlens.operators.cohort import keep_tenured, tenured_subscribers
 from packlens.operators.sequences import frequent_sequences
 from packlens.operators.transitions import combo_moves, project_combos
@@ -94,7 +94,7 @@ def combo_migration(
     spark: SparkSession, source: Source, *, month: str = STUDY_MONTH, min_aon: int = MIN_AON
 ) -> DataFrame:
     """Count how tenured subscribers move between combos from the month before to ``month``."""
-    feeds = Feeds(spark, source)
+    feeds = Feeds(spark, source).during(month_number(month, -1), month_number(month))
     return combo_moves(feeds.packs(), tenured_subscribers(feeds.master(), min_aon), month)
 
 

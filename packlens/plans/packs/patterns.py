@@ -16,7 +16,7 @@ from packlens.config import (
 from packlens.feeds import Feeds
 from packlens.functions.labels import label, packs_of
 from packlens.functions.measures import sums
-from packlens.functions.periods import shift_month
+from packlens.functions.periods import month_number, shift_month
 from packlens.operators.baskets import baskets
 from packlens.operators.cleaning import filter_months, with_event_month
 from packlens.operators.cohort import keep_tenured
@@ -117,8 +117,8 @@ def pattern_monthly_trend(
     min_support: float = MIN_SUPPORT,
 ) -> DataFrame:
     """Follow the frequent sets from the month before ``month`` to the month after it."""
-    feeds = Feeds(spark, source)
     months = [shift_month(month, shift) for shift in (-1, 0, 1)]
+    feeds = Feeds(spark, source).during(*map(month_number, months))
     purchases = with_event_month(filter_months(feeds.packs(), months[0], months[-1]))
     monthly = keep_tenured(baskets(purchases, SUBSCRIBER_MONTH), feeds.master(), min_aon)
     return track_patterns(monthly, ["circle"], "event_month", months, min_support).select(

@@ -1,6 +1,6 @@
 """How usage develops around the packs that subscribers buy."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,19 +15,18 @@ from packlens.config import (
     USAGE_IN_MB,
     VOICE_MEASURES,
     WEEK_ANCHOR,
-    WEEK_RADIUS,
     Study,
 )
 from packlens.feeds import Feeds
 from packlens.functions.labels import NO_PACKS
 from packlens.functions.measures import sums
 from packlens.functions.parsing import to_number
-from packlens.functions.periods import month_start
+from packlens.functions.periods import month_start, months_spanned
 from packlens.operators.cleaning import filter_months, latest_lines, profile_snapshots
 from packlens.operators.cohort import keep_tenured
 from packlens.operators.combos import COMBO
 from packlens.operators.kpis import SUBSCRIBER_DAY, stack, totals
-from packlens.operators.weekly import week_buckets, weekly_means
+from packlens.operators.weekly import week_buckets, week_range, weekly_means
 from packlens.plans.inputs import combos_of
 from packlens.session import materialize
 from packlens.sources.landing import Source
@@ -40,7 +39,7 @@ def weekly_usage_by_combo(
     """Give each combo's usage per member in the seven weeks around ``anchor``."""
     feeds = Feeds(spark, source)
     members = combos_of(feeds, study)
-    records = week_buckets(stack(feeds.voice(), feeds.data_mb()), anchor)
+    records = week_buckets(_usage_between(feeds, *week_range(anchor)), anchor)
     weekly = (
         totals(records, [*SUBSCRIBER, "week_no"], USAGE_IN_MB)
         .join(members, SUBSCRIBER)
@@ -66,11 +65,8 @@ def usage_around_first_pack(
         .agg(F.min("event_date").alias("anchor"))
     )
     anchors = materialize(keep_tenured(first_purchases, feeds.master(), min_aon))
-    in_reach = F.col("event_date").between(
-        month_start(month) - timedelta(weeks=WEEK_RADIUS),
-        month_start(month, 1) + timedelta(weeks=WEEK_RADIUS + 1),
-    )
-    records = stack(feeds.voice(), feeds.data_mb()).where(in_reach)
+    (first, _), (_, last) = week_range(month_start(month)), week_range(month_start(month, 1))
+    records = _usage_between(feeds, first, last)
     days = totals(records, SUBSCRIBER_DAY, USAGE_IN_MB).join(anchors, SUBSCRIBER)
     weekly = totals(week_buckets(days, F.col("anchor")), [*pack, "week_no"], USAGE_IN_MB)
     sizes = anchors.groupBy(*pack).agg(F.count("*").alias("buyers"))
@@ -147,3 +143,8 @@ def profile_change_by_combo(
             F.count_if(F.col("post") < F.col("pre")).alias("fallen"),
         )
     )
+
+
+def _usage_between(feeds: Feeds, first: date, last: date) -> DataFrame:
+    around = feeds.during(*months_spanned(first, last))
+    return stack(around.voice(), around.data_mb()).where(F.col("event_date").between(first, last))

@@ -15,7 +15,7 @@ from packlens.config import (
     known_circles,
 )
 from packlens.feeds import Feeds
-from packlens.functions.periods import shift_month
+from packlens.functions.periods import month_number, shift_month
 from packlens.operators.cohort import keep_tenured
 from packlens.operators.kmeans import Clustering
 from packlens.operators.kpis import monthly_kpi_table
@@ -94,8 +94,8 @@ def segment_migration(
         repeatable_segments(spark, source, circle=circle, study=study, output_dir=model_dir)
     model = SegmentModel.load(spark, f"{model_dir}/model.json")
 
-    feeds = Feeds(spark, source, [circle])
     months = {"from_segment": shift_month(month, 0), "to_segment": shift_month(month, 1)}
+    feeds = Feeds(spark, source, [circle]).during(*map(month_number, months.values()))
     rows = (
         monthly_kpi_table(feeds.recharges(), feeds.voice(), feeds.data_mb())
         .where(F.col("event_month").isin(*months.values()))

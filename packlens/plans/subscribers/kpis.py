@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from packlens.config import CIRCLES, MIN_AON, NOVEMBER, USAGE_MEASURES, Study
 from packlens.feeds import Feeds
-from packlens.functions.periods import shift_month
+from packlens.functions.periods import month_number, shift_month
 from packlens.operators import kpis
 from packlens.operators.cohort import keep_tenured
 from packlens.plans.inputs import combos_of, store_kpi_files
@@ -40,7 +40,7 @@ def usage_decrement_kpis(
     spark: SparkSession, source: Source, *, study: Study = NOVEMBER, output_dir: str | None = None
 ) -> DataFrame:
     """Export the month's usage beside balance decrements, for members with records of both."""
-    feeds = Feeds(spark, source, DECREMENT.layouts)
+    feeds = Feeds(spark, source, DECREMENT.layouts).during(study.month)
     table = (
         combos_of(feeds, study)
         .transform(kpis.join_data, kpis.monthly_data(feeds.data(), study))
@@ -66,7 +66,8 @@ def monthly_kpi_backfill(
     Years are told apart, and subscribers without data use stay. With ``months`` (``yyyy-MM``), only
     those months are built and replaced; the whole stored table is returned either way.
     """
-    feeds = Feeds(spark, source)
+    chosen = [shift_month(month, 0) for month in months or ()]
+    feeds = Feeds(spark, source).during(*map(month_number, chosen))
     buyers = kpis.monthly_kpi_table(feeds.recharges(), feeds.voice(), feeds.data_mb())
     rows = keep_tenured(buyers, feeds.master(), min_aon)
     folder = output_folder(spark, output_dir, "monthly_kpi_backfill")
@@ -74,6 +75,5 @@ def monthly_kpi_backfill(
     if months is None:
         table.replace(None, rows)
     else:
-        chosen = [shift_month(month, 0) for month in months]
         table.replace_where(F.col("event_month").isin(chosen), rows)
     return table.read()

@@ -16,9 +16,10 @@ from packlens.config import (
 )
 from packlens.feeds import Feeds
 from packlens.functions.measures import cents
+from packlens.functions.periods import months_spanned
 from packlens.operators.cleaning import with_event_month, without_sentinel
 from packlens.operators.kpis import SUBSCRIBER_DAY, stack, totals, with_recharge_measures
-from packlens.operators.weekly import weekly_kpis
+from packlens.operators.weekly import week_range, weekly_kpis
 from packlens.plans.inputs import members_of
 from packlens.session import materialize, output_folder
 from packlens.sources.landing import Source
@@ -40,10 +41,11 @@ def weekly_kpi_export(
     Every circle and measure gets a headerless data set of its own: the key, then the seven sums.
     """
     feeds = Feeds(spark, source)
+    around = feeds.during(*months_spanned(*week_range(anchor)))
     series = materialize(
-        weekly_kpis(feeds.voice(), VOICE_MEASURES, anchor)
-        .unionByName(weekly_kpis(feeds.data(), ["data"], anchor))
-        .unionByName(weekly_kpis(feeds.decrements(), ["decrement"], anchor))
+        weekly_kpis(around.voice(), VOICE_MEASURES, anchor)
+        .unionByName(weekly_kpis(around.data(), ["data"], anchor))
+        .unionByName(weekly_kpis(around.decrements(), ["decrement"], anchor))
         .join(members_of(feeds, study), SUBSCRIBER)
     )
     folder = output_folder(spark, output_dir, "weekly_kpi_export")

@@ -92,26 +92,28 @@ def late_data_restatement(
 ) -> DataFrame:
     """Restate the stored KPI table for the records delivered after ``first_close``.
 
-    Version 1 of the table is the first close. The rows of subscribers with late records are then
-    replaced or inserted, and those subscribers are returned with their old and new figures.
+    The table ``first_close`` is stored once and stays as it is. In the table ``restated``, the rows
+    of subscribers with late records are replaced or inserted. Those subscribers are returned with
+    their old and new figures.
     """
-    feeds = Feeds(spark, source)
+    feeds = Feeds(spark, source).during(study.month)
     events, master = [feeds.recharges(), feeds.voice(), feeds.data()], feeds.master()
     is_late = F.col("file_date") > first_close
     on_time = kpi_table(*(records.where(~is_late) for records in events), master, study)
     folder = output_folder(spark, output_dir, "late_data_restatement")
     pin_settings(spark, folder, study=study, first_close=first_close)
-    table = StoredTable(spark, folder, on_time.schema, ["circle"])
-    if not table.marks:
-        table.append(on_time, {"late_records": 0})
+    closed = StoredTable(spark, f"{folder}/first_close", on_time.schema, ["circle"])
+    if not closed.marks:
+        closed.append(on_time, {"closed_on": str(first_close)})
 
     late = in_study_month(stack(*events), study).where(is_late)
     affected = materialize(late.groupBy(*SUBSCRIBER).agg(F.count("*").alias("late_records")))
-    late_records = affected.agg(F.sum("late_records")).first()[0] or 0
-    if table.marks["late_records"] != late_records:
-        restated = kpi_table(*events, restrict_to_cohort(master, affected), study)
-        others = join_per_key(table.read(), affected, SUBSCRIBER, "left_anti")
-        table.replace(None, others.unionByName(restated), {"late_records": late_records})
+    marks = {"late_records": affected.agg(F.sum("late_records")).first()[0]}
+    restated = StoredTable(spark, f"{folder}/restated", on_time.schema, ["circle"])
+    if restated.marks != marks:
+        renewed = kpi_table(*events, restrict_to_cohort(master, affected), study)
+        others = join_per_key(closed.read(), affected, SUBSCRIBER, "left_anti")
+        restated.replace(None, others.unionByName(renewed), marks)
 
     compared = ["rchg_p", "total_og", "data"]
 
@@ -120,8 +122,8 @@ def late_data_restatement(
         return rows.selectExpr(*SUBSCRIBER, *renamed).distinct()
 
     return (
-        affected.join(figures(table.read(), "new"), SUBSCRIBER)
-        .join(figures(table.read_version(1), "old"), SUBSCRIBER, "left")
+        affected.join(figures(restated.read(), "new"), SUBSCRIBER)
+        .join(figures(closed.read(), "old"), SUBSCRIBER, "left")
         .select(
             *SUBSCRIBER,
             F.when(F.isnull("old_rchg_p"), "inserted").otherwise("updated").alias("action"),

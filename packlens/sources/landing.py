@@ -1,5 +1,6 @@
 """Landing zones: the places from which raw feeds are read, as a batch or as a stream."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from os import PathLike
@@ -9,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from packlens.functions.measures import any_of
 from packlens.session import small_table
 from packlens.sources import files
 from packlens.sources.layouts import Feed
+from packlens.sources.table import StoredTable
 
 TEXT_SCHEMA = "circle string, file_date date, line string"
 # A yyyy-MM-dd, yyyyMMdd or yyyy-MM that is a word of its own, and not the start of a UUID.
@@ -40,7 +43,8 @@ class ParquetLanding:
 
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """All records of ``feed`` that have landed."""
-        return spark.read.schema(feed.table_schema).parquet(f"{self.folder}/{feed.table}.parquet")
+        reader = spark.read.schema(feed.table_schema)
+        return _with_circle(reader.parquet(f"{self.folder}/{feed.table}.parquet"), feed)
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The records of ``feed`` as their files arrive."""
@@ -49,7 +53,7 @@ class ParquetLanding:
         if files.is_file(spark, path):
             # A stream accepts a lone file only in the form of a pattern.
             path = f"{self.folder}/{{{feed.table}.parquet}}"
-        return reader.parquet(path)
+        return _with_circle(reader.parquet(path), feed)
 
 
 @dataclass(frozen=True)
@@ -98,6 +102,36 @@ class TextLanding:
         return {circle: for_feed.replace("{circle}", circle) for circle in feed.layouts}
 
 
+@dataclass(frozen=True)
+class Ingested:
+    """A landing zone, with the ``folder`` in which the ingest jobs keep typed tables of it.
+
+    Jobs then take valid events from those tables, as of the last load: nothing is parsed again, and
+    other months and circles are not read at all. Audits, streams and the feeds that have no such
+    table still come from the landing zone.
+    """
+
+    source: Source
+    folder: str
+
+    def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """All records of ``feed`` that have landed."""
+        return as_landing(self.source).read(spark, feed)
+
+    def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """The records of ``feed`` as their files arrive."""
+        return as_landing(self.source).stream(spark, feed)
+
+    def typed(self, spark: SparkSession, feed: Feed, months: Sequence[int]) -> DataFrame | None:
+        """The ingested records of all or the given months, or None if the feed has no table."""
+        root = f"{self.folder}/{feed.name}/records"
+        if not StoredTable.exists(spark, root):
+            return None
+        records = StoredTable.open(spark, root).read()
+        wanted = [F.col("event_month").endswith(f"-{month:02d}") for month in months]
+        return records.where(any_of(wanted)) if wanted else records
+
+
 def as_landing(source: Source) -> Landing:
     """Take a plain path for a folder of Parquet tables."""
     return ParquetLanding(str(source)) if isinstance(source, str | PathLike) else source
@@ -108,6 +142,14 @@ def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStre
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def _with_circle(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add the circle to a feed that only one circle sends, whose table therefore names none."""
+    if "circle" in feed.landing_columns:
+        return records
+    (circle,) = feed.layouts
+    return records.withColumn("circle", F.lit(circle))
+
+
 def _with_landing_columns(lines: DataFrame, circle: str) -> DataFrame:
     return lines.select(
         F.lit(circle).alias("circle"),

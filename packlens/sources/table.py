@@ -40,6 +40,10 @@ class Version:
         listed = files.glob(spark, f"{root}/_versions/*.json")
         return cls(**files.read_json(spark, listed[-1])) if listed else cls()
 
+    def publish(self, spark: SparkSession, root: str) -> None:
+        """Make this the current version. It is an error if its number has been taken meanwhile."""
+        files.publish_json(spark, f"{root}/_versions/{self.number:010d}.json", asdict(self))
+
 
 class StoredTable:
     """A Parquet table under ``root`` with a declared schema; it is empty until first written.
@@ -65,6 +69,11 @@ class StoredTable:
         if self._version.number and self._version.schema != self._ddl:
             raise ValueError(f"{root} holds another table: {self._version.schema}")
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether a job has stored a table under ``root``."""
+        return files.matches_anything(spark, f"{root}/_versions/*.json")
+
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "StoredTable":
         """The table that a job has stored under ``root``."""
@@ -80,11 +89,16 @@ class StoredTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all or only the given partitions."""
-        return self._read(self._version, partitions)
-
-    def read_version(self, number: int) -> DataFrame:
-        """The rows as they were after change ``number``, counted from 1."""
-        return self._read(Version(**files.read_json(self.spark, self._version_path(number))))
+        writes = self._version.partitions
+        folders = [
+            f"{self.root}/{write}/{name}"
+            for name in (writes if partitions is None else partitions)
+            for write in writes.get(name, [])
+        ]
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def partition_name(self) -> Column:
         """The name of the partition to which a row belongs."""
@@ -113,7 +127,7 @@ class StoredTable:
             live[name] = [*live.get(name, []), write]
         all_marks = {**self.marks, **(marks or {})}
         version = Version(self._version.number + 1, live, all_marks, self._ddl, self.partition_by)
-        files.publish_json(self.spark, self._version_path(version.number), asdict(version))
+        version.publish(self.spark, self.root)
         self._version = version
 
     def replace_where(self, scope: Column, rows: DataFrame, marks: Marks | None = None) -> None:
@@ -138,20 +152,6 @@ class StoredTable:
         written = files.glob(self.spark, f"{self.root}/write=*")
         return [path for path in written if path.rpartition("/")[2] not in live]
 
-    def _version_path(self, number: int) -> str:
-        return f"{self.root}/_versions/{number:010d}.json"
-
-    def _read(self, version: Version, partitions: Iterable[str] | None = None) -> DataFrame:
-        folders = [
-            f"{self.root}/{write}/{name}"
-            for name in (version.partitions if partitions is None else partitions)
-            for write in version.partitions.get(name, [])
-        ]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*folders).select(*self.schema.names)
-
     def _write(self, rows: DataFrame, write: str) -> list[str]:
         """Write ``rows`` to a new folder and return the partitions that it holds."""
         folder = f"{self.root}/{write}"

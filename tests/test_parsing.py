@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -12,8 +13,9 @@ from packlens.config import SENTINEL, Study, known_circles
 from packlens.functions import parsing
 from packlens.functions.parsing import DateForm
 from packlens.functions.periods import shift_month, week_number
-from packlens.operators.cleaning import normalize_keys, select_kpis
+from packlens.operators.cleaning import clean_feed, normalize_keys, select_kpis
 from packlens.session import small_table
+from packlens.sources.layouts import EVENT_FEEDS
 
 few_examples = settings(max_examples=10, deadline=None, database=None)
 
@@ -77,6 +79,26 @@ def test_dates_are_real_days_in_the_declared_form(spark, form, good, bad):
     assert days == [date(2014, 2, 5)] * len(good) + [None] * (len(bad) + 2)
 
 
+@pytest.mark.parametrize("feed", EVENT_FEEDS, ids=lambda feed: feed.name)
+def test_skipping_other_months_early_loses_no_record(spark, feed):
+    spellings = {
+        DateForm.YEAR_FIRST: ["2014-{}-5", "2014-{:02d}-05 10:00"],
+        DateForm.MONTH_FIRST: ["{}-5-14", "{:02d}-05-14"],
+        DateForm.COMPACT: ["2014{:02d}05", "2011{:02d}11 10:00"],
+    }
+    rows = []
+    for (circle, layout), month in product(feed.layouts.items(), range(1, 13)):
+        for spelling in spellings[layout.date_form]:
+            fields = ["1"] * 24
+            fields[layout.positions["event_date"]] = spelling.format(month)
+            rows.append((circle, ",".join(fields), *fields[: len(feed.split_columns)]))
+    schema = ", ".join(f"{name} string" for name in ("circle", "line", *feed.split_columns))
+    raw = small_table(spark, rows, schema)
+    for form in [raw.select("circle", "line"), *([raw.drop("line")] if feed.split_columns else [])]:
+        months = sorted(row.event_date.month for row in clean_feed(form, feed, [1, 12]).collect())
+        assert months == sorted([1, 1, 12, 12] * len(feed.layouts))
+
+
 @few_examples
 @given(st.lists(st.none() | st.text("09+ é😀", max_size=14), min_size=1, max_size=100))
 def test_keys_are_the_last_ten_characters_and_stay_so(spark, phones):

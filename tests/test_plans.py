@@ -49,6 +49,11 @@ def test_unread_counters_and_other_deliveries_are_not_scanned(feeds):
     assert "EqualTo(file_date" in scan.partition("PushedFilters")[2]
 
 
+def test_the_month_reaches_the_scan(feeds):
+    pushed = plan_of(feeds.during(11).voice()).partition("PushedFilters")[2]
+    assert "StringStartsWith(event_date,11-)" in pushed
+
+
 def test_top_combos_are_cut_before_their_shuffle(feeds):
     assert re.search("WindowGroupLimit.*Partial", plan_of(top_combos(combo_sizes(kpi_rows(feeds)))))
 

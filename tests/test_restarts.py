@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from packlens import ParquetLanding, StoredTable, Study, TextLanding, plans, streaming
+from packlens import Ingested, ParquetLanding, StoredTable, Study, TextLanding, plans, streaming
 from packlens.sources import files
 from tests.support import (
     assert_matches_statement,
@@ -57,13 +57,22 @@ def test_deliveries_load_in_any_order_over_a_stop(spark, odd_tables, tmp_path, m
     assert stored_files(out) == before
 
 
+def test_jobs_read_ingested_tables_without_parsing(spark, odd_dir, odd_tables, tmp_path):
+    for ingest in (plans.recharge_ingest, plans.voice_ingest, plans.data_ingest):
+        ingest(spark, odd_dir, output_dir=tmp_path / "typed")
+    not_ingested = {name: odd_tables[name] for name in ("subscriber_master", "decrement_records")}
+    source = Ingested(write_tables(tmp_path / "in", not_ingested), f"{tmp_path}/typed")
+    for job in (plans.subscriber_kpis, plans.basket_export, plans.weekly_kpi_export):
+        assert_matches_statement(job(spark, source), job, odd_dir)
+
+
 def test_a_delivery_that_has_grown_replaces_its_rows(spark, odd_tables, tmp_path):
     lines = odd_tables["recharge_lines"]
     for part in (lines[:500], lines[500:]):
         source = write_tables(tmp_path / "in", {"recharge_lines": part})
         loaded = plans.recharge_ingest(spark, source, output_dir=tmp_path / "out")
     assert_matches_statement(loaded, plans.recharge_ingest, source)
-    assert_quarantined(spark, source, f"{tmp_path}/out/quarantine")
+    assert_quarantined(spark, source, f"{tmp_path}/out/recharge/quarantine")
 
 
 def assert_quarantined(spark, source, root):
@@ -97,7 +106,7 @@ def test_backfilling_a_month_again_replaces_only_that_month(spark, odd_dir, tmp_
 
 def test_the_restated_table_equals_a_fresh_one_and_stays(spark, odd_dir, tmp_path):
     plans.late_data_restatement(spark, odd_dir, output_dir=tmp_path)
-    restated = StoredTable.open(spark, str(tmp_path)).read()
+    restated = StoredTable.open(spark, f"{tmp_path}/restated").read()
     assert_matches_statement(restated, plans.subscriber_kpis, odd_dir)
     before = stored_files(tmp_path)
     again = plans.late_data_restatement(spark, odd_dir, output_dir=tmp_path)

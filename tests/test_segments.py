@@ -68,6 +68,12 @@ def test_cost_of_a_tiny_example_and_no_more_centres_than_points(spark):
     assert many.members.tolist() == [2, 2, 2, 2]
 
 
+def test_a_single_centre_is_the_exact_mean(spark, planted):
+    points = planted[: kmeans.SEED_SAMPLE + 1] / 100
+    (found,) = PointSet(point_table(spark, points)).fit([Model("MP", 1)]).values()
+    assert found.centres[0] == pytest.approx(points.mean(axis=0), abs=1e-14)
+
+
 def test_fits_ignore_row_order_and_partitioning(spark, sliced_spark, planted):
     model = Model("MP", 6)
     first = PointSet(point_table(spark, planted)).fit([model])[model]

@@ -117,7 +117,7 @@ def table(spark, tmp_path):
 
 
 def reopened(table):
-    return StoredTable(table.spark, table.root, SCHEMA, ["month"])
+    return StoredTable.open(table.spark, table.root)
 
 
 def add_up(rows):
@@ -132,7 +132,6 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, table):
     assert sorted(table.read().collect()) == [("10", "007", 1), ("11", "007", 7), ("12", "8", 1)]
     assert table.read(["month=10"]).inputFiles() == october_files
     assert table.marks == {"batch": 2}
-    assert sorted(table.read_version(1).collect()) == [("10", "007", 1), ("11", "007", 2)]
 
 
 def test_a_stopped_merge_leaves_the_former_table(spark, table, monkeypatch):
