@@ -21,6 +21,11 @@ def means(columns: Iterable[str]) -> list[Column]:
     return [F.expr(f"avg(`{name}`) AS `{name}`") for name in columns]
 
 
+def maxima(columns: Iterable[str]) -> list[Column]:
+    """The greatest value of each column, under the column's own name."""
+    return [F.expr(f"max(`{name}`) AS `{name}`") for name in columns]
+
+
 def share_where(condition: Column) -> Column:
     """The share of a group's rows that meet ``condition``; null counts as not met."""
     return F.try_divide(F.count_if(condition), F.count("*"))

@@ -2,6 +2,9 @@
 
 Percentile p of n sorted values lies at position (n - 1) * p / 100, counted from 0. Spark's own
 ``percentile`` gives the same numbers, but holds all distinct values of a group in one task.
+
+Rows are shuffled by their value, so materialise floating-point sums first: recomputed after the
+loss of an executor, they can differ in the last digit and would then go elsewhere.
 """
 
 from collections.abc import Sequence

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from packlens.config import MIN_SUPPORT, NOVEMBER, SEED, SUBSCRIBER, Study
 from packlens.feeds import Feeds
 from packlens.functions.labels import label
-from packlens.functions.measures import lot, per_circle
+from packlens.functions.measures import lot, maxima, per_circle
 from packlens.operators.combos import COMBO
 from packlens.operators.patterns import frequent_itemsets
 from packlens.operators.ranking import with_position
@@ -64,7 +64,7 @@ def stratified_kpi_sample(
     """Draw and export a tenth of each combo's subscribers, rounded up, with their weights."""
     measures = ["total_og", "data", "bonus_rchg_amt"]
     rows = kpi_rows(Feeds(spark, source), study)
-    subscribers = rows.select(*COMBO, "msisdn", *measures).distinct()
+    subscribers = rows.groupBy(*COMBO, "msisdn").agg(*maxima(measures))
     shuffled = with_position(subscribers, COMBO, [lot(SUBSCRIBER, seed), "msisdn"])
     draws = F.ceil(F.col("group_size") / one_in)
     sample = materialize(

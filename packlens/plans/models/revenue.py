@@ -15,7 +15,7 @@ from packlens.config import (
     Study,
 )
 from packlens.feeds import Feeds
-from packlens.functions.measures import lot
+from packlens.functions.measures import lot, maxima
 from packlens.operators.moments import moments
 from packlens.operators.ranking import with_position
 from packlens.operators.scaling import clip_and_scale
@@ -65,8 +65,8 @@ def loss_risk_scores(
     subscribers = (
         pooled_rows(Feeds(spark, source), study)
         .dropna(subset="net_arpu")
-        .groupBy(*SUBSCRIBER, *measures)
-        .agg(F.bool_or(F.col("net_arpu") <= 0).alias("is_loss"))
+        .groupBy(*SUBSCRIBER)
+        .agg(*maxima(measures), F.bool_or(F.col("net_arpu") <= 0).alias("is_loss"))
         .withColumn("spend", F.col("bonus_rchg_amt") + F.col("non_bonus_rchg_amt"))
     )
     # Losses are dealt out forwards and the others backwards, so all folds get the same of both.

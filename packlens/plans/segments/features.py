@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packlens.config import CIRCLES, KPIS, NOVEMBER, SUBSCRIBER, USAGE_MEASURES, Study
 from packlens.feeds import Feeds
+from packlens.functions.measures import maxima
 from packlens.operators.moments import moments
 from packlens.operators.neighbours import nearest_neighbours
 from packlens.operators.quantiles import percentile_table
 from packlens.operators.scaling import clip_and_scale, winsorize
 from packlens.operators.segments import segment_features
 from packlens.plans.inputs import pooled_rows, pooled_with_bounds
-from packlens.session import output_folder, small_table
+from packlens.session import materialize, output_folder, small_table
 from packlens.sources import files
 from packlens.sources.landing import Source
 from packlens.sources.table import store
@@ -18,7 +19,8 @@ from packlens.sources.table import store
 
 def kpi_percentiles(spark: SparkSession, source: Source, *, study: Study = NOVEMBER) -> DataFrame:
     """Compute every whole percentile of all 13 KPIs over both circles, exactly."""
-    return percentile_table(pooled_rows(Feeds(spark, source), study), KPIS, range(101))
+    pooled = materialize(pooled_rows(Feeds(spark, source), study).select(*KPIS))
+    return percentile_table(pooled, KPIS, range(101))
 
 
 def clipped_kpis(spark: SparkSession, source: Source, *, study: Study = NOVEMBER) -> DataFrame:
@@ -63,5 +65,5 @@ def usage_lookalikes(
 ) -> DataFrame:
     """Find, exactly, the subscribers of the same circle whose scaled usage is nearest to each."""
     pooled, bounds = pooled_with_bounds(Feeds(spark, source), study, USAGE_MEASURES)
-    subscribers = pooled.select(*SUBSCRIBER, *USAGE_MEASURES).dropDuplicates(SUBSCRIBER)
+    subscribers = pooled.groupBy(*SUBSCRIBER).agg(*maxima(USAGE_MEASURES))
     return nearest_neighbours(segment_features(subscribers, bounds, CIRCLES), neighbours)

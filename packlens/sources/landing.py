@@ -77,7 +77,7 @@ class TextLanding:
             raise ValueError(f"pattern {self.pattern!r} must contain {{feed}} and {{circle}}")
 
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """All lines of ``feed``, numbered in ``line_id``."""
+        """All lines of ``feed``, with a unique ``line_id`` that rises within each file."""
         patterns = self._patterns(feed)
         parts = [
             _with_landing_columns(spark.read.text(pattern), circle)
@@ -138,7 +138,8 @@ def as_landing(source: Source) -> Landing:
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default a stream ignores a file that was last modified a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

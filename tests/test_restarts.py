@@ -1,6 +1,8 @@
 """Jobs that keep tables can be repeated, stopped and resumed without losing or doubling a row."""
 
+import os
 import shutil
+import time
 from datetime import date
 
 import pytest
@@ -180,11 +182,13 @@ def test_a_late_record_joins_two_spells_across_months(spark, tmp_path):
     assert spells.collect() == [("KL", "0555000001", date(2014, 10, 27), date(2014, 11, 10), 3, 6)]
 
 
-def test_text_streams_match_across_the_end_of_a_month(spark, tmp_path):
+def test_text_files_of_any_age_match_across_the_end_of_a_month(spark, tmp_path):
     landing = TextLanding(f"{tmp_path}/{{circle}}_{{feed}}_*")
 
     def arrive(name, line):
         (tmp_path / name).write_text(line)
+        if name.endswith("2"):
+            os.utime(tmp_path / name, (0, time.time() - 90 * 86_400))
         matches = streaming.stream_pack_data_use(spark, landing, output_dir=tmp_path / "out")
         return sorted(matches.select("denomination", "records", "data_mb").collect())
 
