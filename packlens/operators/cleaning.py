@@ -81,7 +81,7 @@ def bonus_recharges(recharges: DataFrame) -> DataFrame:
 
 
 def normalize_keys(df: DataFrame, column: str = "msisdn") -> DataFrame:
-    """Make a column of phone numbers from any other source joinable with the feeds' keys."""
+    """Turn a column of raw phone numbers into keys, as reading an event feed does."""
     return df.withColumn(column, parsing.to_msisdn(F.col(column)))
 
 

@@ -74,6 +74,7 @@ class PointSet:
     def __init__(self, rows: DataFrame) -> None:
         weighted = rows.groupBy("circle", "point").agg(F.count("*").cast("double").alias("weight"))
         self.points = materialize(weighted)
+        self.sizes = dict(self.points.groupBy("circle").count().collect())
 
     def fit_from(
         self, circle: str, centres: np.ndarray, max_iterations: int = MAX_ITERATIONS
@@ -89,7 +90,7 @@ class PointSet:
 
         No segment is empty, and there are fewer than k only if there are fewer distinct points.
         """
-        models = list(models)
+        models = [model for model in models if model.circle in self.sizes]
         samples = {circle: self._sample(circle, seed) for circle in {m.circle for m in models}}
 
         def start(model: Model, kept: Sequence[np.ndarray] = ()) -> np.ndarray:
@@ -97,7 +98,7 @@ class PointSet:
             return _seed_centres(*samples[model.circle], model.k, random, kept)
 
         fitted: dict[Model, Clustering] = {}
-        starts = {model: start(model) for model in models if len(samples[model.circle][0])}
+        starts = {model: start(model) for model in models}
         while starts:
             fitted |= self._iterate(starts, TOLERANCE, max_iterations)
             # A centre that lost all its points is seeded anew, which always lowers the cost.
@@ -174,6 +175,8 @@ class PointSet:
         rows = (
             self.points.where(F.col("circle") == circle)
             .select("point", "weight", (F.col("weight") / chance).alias("priority"))
+            # Every weight is at least 1, so this leaves twice the points needed, or more.
+            .where(F.col("priority") >= self.sizes[circle] / (2 * SEED_SAMPLE))
             .orderBy(F.desc("priority"))
             .take(SEED_SAMPLE + 1)
         )

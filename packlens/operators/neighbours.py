@@ -21,9 +21,9 @@ from packlens.operators.joins import join_per_key
 from packlens.operators.ranking import top_per_group
 from packlens.session import materialize
 
-CELL_SIZE = 16_384
+CELL_SIZE = 4_096
 SAMPLE_PER_CELL = 32
-# Past half a billion distinct points in a circle, the cells grow rather than the sample.
+# Past 130 million distinct points in a circle, the cells grow rather than the sample.
 MAX_CELLS = 32_768
 
 PLACE = ["circle", "point"]

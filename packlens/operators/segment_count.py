@@ -21,7 +21,8 @@ def compare_segment_counts(features: DataFrame, max_k: int, restarts: int, seed:
     ``wss`` is the cost of the best restart, ``explained_share`` the part of the one-segment cost
     that it removes, and ``smallest_share`` the part of all points in its smallest segment.
     ``stability`` is the mean adjusted Rand index between restarts, over all points. ``knee`` is how
-    far the cost lies below the straight line between the curve's ends, with both axes scaled to 1.
+    far the logarithm of the cost lies below the straight line between the curve's ends, with both
+    axes scaled to 1; it peaks where one more segment stops removing much of the remaining cost.
     """
     if restarts < 2:
         raise ValueError("stability needs at least two restarts")
@@ -61,13 +62,15 @@ def adjusted_rand_index(overlap: np.ndarray) -> float:
 
 def _recommend(curves: DataFrame) -> DataFrame:
     curve = Window.partitionBy("circle")
-    highest, lowest = F.max("wss").over(curve), F.min("wss").over(curve)
-    gained = F.try_divide(highest - F.col("wss"), highest - lowest)
+    remaining = F.try_divide("wss", F.max("wss").over(curve))
+    # The floor keeps the logarithm finite where every point has a segment of its own.
+    descent = -F.log(F.greatest(1 - F.col("explained_share"), F.lit(1e-3)))
+    gained = F.try_divide(descent, F.max(descent).over(curve))
     spent = F.try_divide(F.col("k") - 1, F.max("k").over(curve) - 1)
     is_candidate = (F.col("knee") > 0) & (F.col("stability") >= STABLE)
     preference = curve.orderBy(is_candidate.desc(), F.desc("knee"), "k")
     return (
-        curves.withColumn("explained_share", 1 - F.try_divide("wss", highest))
+        curves.withColumn("explained_share", 1 - remaining)
         .withColumn("knee", F.zeroifnull(gained - spent))
         .withColumn("is_recommended", F.row_number().over(preference) == 1)
     )

@@ -21,6 +21,7 @@ from packlens.plans.feeds.audits import (
     recharge_line_flags,
     zero_recharge_subscribers,
 )
+from packlens.plans.feeds.deliveries import delivery_completeness, repeated_record_impact
 from packlens.plans.feeds.ingest import (
     data_ingest,
     decrement_ingest,
@@ -34,7 +35,6 @@ from packlens.plans.packs.baskets import (
     basket_export,
     keyed_recharge_lists,
     numbered_repeat_purchases,
-    price_list_sensitivity,
 )
 from packlens.plans.packs.cross_sell import (
     pack_association_rules,
@@ -57,11 +57,13 @@ from packlens.plans.packs.patterns import (
     pattern_usage_profile,
     repeat_pack_patterns,
 )
+from packlens.plans.packs.price_lists import denomination_audit, price_list_sensitivity
 from packlens.plans.reports.combos import (
     combo_circle_comparison,
     combo_kpi_summary,
     combo_report,
     pack_buyer_contrast,
+    top_combo_subscribers,
 )
 from packlens.plans.reports.revenue import (
     arpu_decile_profile,
@@ -93,6 +95,7 @@ from packlens.plans.segments.repeatable import (
     repeatable_segments,
     segment_combo_levels,
     segment_migration,
+    segment_pack_affinity,
     segment_silhouette,
 )
 from packlens.plans.study import monthly_study_run
@@ -140,6 +143,8 @@ __all__ = [
     "daily_subscriber_facts",
     "data_ingest",
     "decrement_ingest",
+    "delivery_completeness",
+    "denomination_audit",
     "feed_control_totals",
     "feed_quality_report",
     "key_match_audit",
@@ -177,6 +182,7 @@ __all__ = [
     "recharge_line_flags",
     "repeat_pack_patterns",
     "repeatable_segments",
+    "repeated_record_impact",
     "rule_based_offers",
     "sampled_pack_patterns",
     "scaled_kpis",
@@ -185,11 +191,13 @@ __all__ = [
     "segment_count_choice",
     "segment_elbow",
     "segment_migration",
+    "segment_pack_affinity",
     "segment_profiles",
     "segment_silhouette",
     "stratified_kpi_sample",
     "subscriber_kpis",
     "tenure_basket_cube",
+    "top_combo_subscribers",
     "usage_around_first_pack",
     "usage_decrement_kpis",
     "usage_lookalikes",

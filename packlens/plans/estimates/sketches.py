@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,18 +14,20 @@ from packlens.functions.periods import calendar_month
 from packlens.operators.cleaning import without_sentinel
 from packlens.operators.kpis import SUBSCRIBER_DAY, stack, totals
 from packlens.plans.inputs import pooled_rows
-from packlens.session import output_folder
+from packlens.session import materialize, output_folder, small_table
 from packlens.sources.landing import Source
 from packlens.sources.layouts import EVENT_FEEDS
 from packlens.sources.table import store
 
-# A quantile sketch misses a rank by at most the number of values divided by its accuracy.
-KPI_ACCURACY = 4_000
+# The share of all values by which an estimated KPI percentile can miss its rank.
+KPI_RANK_ERROR = 0.00025
+# A daily quantile misses its rank by at most the number of subscribers divided by this.
 DAILY_ACCURACY = 1_000
 # HyperLogLog sketches with 2^14 buckets take 16 KB and have a standard error of 0.8%.
 HLL_BITS = 14
-# A frequent-items sketch with this many counters misses a count by under 0.03% of all records.
-TRACKED_KEYS = 10_000
+# With this many counters per possible heavy key, a count is off by under 6% of the threshold.
+TRACKED_PER_HEAVY_KEY = 50
+MERGE_TASKS = 512
 
 
 def approx_kpi_percentiles(
@@ -34,22 +37,17 @@ def approx_kpi_percentiles(
     study: Study = NOVEMBER,
     pcts: Sequence[int] = (1, 25, 50, 75, 99),
 ) -> DataFrame:
-    """Estimate clipping bounds and quartiles of all KPIs in one pass, well within 0.1% in rank."""
-    sketches = [
-        F.struct(
-            F.lit(kpi).alias("kpi"),
-            F.count(kpi).alias("value_count"),
-            _quantiles(kpi, pcts, KPI_ACCURACY),
-        )
-        for kpi in KPIS
+    """Estimate clipping bounds and quartiles of all KPIs without a sort, within 0.1% in rank."""
+    pooled = materialize(pooled_rows(Feeds(spark, source), study).select(*KPIS))
+    counts = pooled.agg(*map(F.count, KPIS)).first()
+    # Unlike an aggregate over all rows, this merges the sketches in a tree and not in one task.
+    estimates = pooled.approxQuantile(KPIS, [pct / 100 for pct in pcts], KPI_RANK_ERROR)
+    rows = [
+        (kpi, pct, count, estimate)
+        for kpi, count, found in zip(KPIS, counts, estimates)
+        for pct, estimate in zip_longest(pcts, found)
     ]
-    return (
-        pooled_rows(Feeds(spark, source), study)
-        .agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
-        .select("*", _one_row_per_pct(pcts))
-        .select("kpi", "pct", "value_count", "estimate")
-    )
+    return small_table(spark, rows, "kpi string, pct int, value_count bigint, estimate double")
 
 
 def approx_daily_usage_quantiles(
@@ -57,11 +55,13 @@ def approx_daily_usage_quantiles(
 ) -> DataFrame:
     """Estimate for each day how much data the typical and the heaviest subscribers use."""
     daily = totals(without_sentinel(Feeds(spark, source).data_mb()), SUBSCRIBER_DAY, ["data_mb"])
+    estimates = F.percentile_approx("data_mb", [pct / 100 for pct in pcts], DAILY_ACCURACY)
+    one_row_per_pct = F.inline(F.arrays_zip(F.lit(list(pcts)), "estimates"))
     return (
         daily.groupBy("circle", "event_date")
-        .agg(F.count("*").alias("subscribers"), _quantiles("data_mb", pcts, DAILY_ACCURACY))
-        .select("*", _one_row_per_pct(pcts))
-        .selectExpr("circle", "event_date", "pct", "subscribers", "estimate AS estimate_mb")
+        .agg(F.count("*").alias("subscribers"), estimates.alias("estimates"))
+        .select("*", one_row_per_pct.alias("pct", "estimate_mb"))
+        .select("circle", "event_date", "pct", "subscribers", "estimate_mb")
     )
 
 
@@ -125,32 +125,26 @@ def approx_heavy_keys(
 ) -> DataFrame:
     """Spot the keys, such as gateways and the sentinel, with ``min_share`` of a feed's records.
 
-    The cut is made a tenth lower, so that the sketch's error can hide no such key.
+    The cut is made a tenth lower, so that the sketch's error can hide no such key. The sketches of
+    the scan tasks are merged in two steps, so that no task has to read them all.
     """
     feeds = Feeds(spark, source)
     cut = 0.9 * min_share
-    tracked = max(TRACKED_KEYS, math.ceil(50 / min_share))
+    tracked = math.ceil(TRACKED_PER_HEAVY_KEY / min_share)
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
         for_each_feed(EVENT_FEEDS, lambda feed: feeds.valid(feed).select(*SUBSCRIBER))
+        .groupBy("feed", "circle", F.spark_partition_id() % MERGE_TASKS)
+        .agg(
+            F.count("*").alias("records"),
+            F.expr(f"approx_top_k_accumulate(msisdn, {tracked})").alias("sketch"),
+        )
         .groupBy("feed", "circle")
         .agg(
-            F.count("*").alias("feed_records"),
-            F.expr(f"approx_top_k(msisdn, {math.ceil(2 / cut)}, {tracked})").alias("leaders"),
+            F.sum("records").alias("feed_records"),
+            F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / cut)})").alias("leaders"),
         )
         .select("*", F.inline("leaders"))
         .where(F.col("count") >= cut * F.col("feed_records"))
         .selectExpr("feed", "circle", "item AS msisdn", "feed_records", "count AS records")
     )
-
-
-def _quantiles(column: str, pcts: Sequence[int], accuracy: int) -> Column:
-    shares = [pct / 100 for pct in pcts]
-    return F.percentile_approx(F.col(column).cast("double"), shares, accuracy).alias("quantiles")
-
-
-def _one_row_per_pct(pcts: Sequence[int]) -> Column:
-    rows = [
-        F.struct(F.lit(pct).alias("pct"), F.get("quantiles", index).alias("estimate"))
-        for index, pct in enumerate(pcts)
-    ]
-    return F.inline(F.array(*rows))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from packlens.config import KEY_LENGTH, MIN_AON, SENTINEL, SUBSCRIBER
 from packlens.feeds import Feeds, for_each_feed
 from packlens.functions.measures import sums
-from packlens.functions.parsing import field_count, split_fields, to_msisdn
+from packlens.functions.parsing import field_count, split_fields
 from packlens.functions.periods import calendar_month
-from packlens.operators.cleaning import VALID
+from packlens.operators.cleaning import VALID, normalize_keys
 from packlens.plans.inputs import for_every_circle
 from packlens.sources.landing import Source
 from packlens.sources.layouts import EVENT_FEEDS, RECHARGE, Feed
@@ -119,10 +119,11 @@ def key_match_audit(spark: SparkSession, source: Source) -> DataFrame:
             "feed",
             "circle",
             key_form.otherwise("short").alias("key_form"),
-            to_msisdn(F.col("raw_msisdn")).alias("msisdn"),
+            F.col("raw_msisdn").alias("msisdn"),
             records,
             F.when(F.col("is_known"), records).otherwise(0).alias("matched_raw"),
         )
+        .transform(normalize_keys)
         .groupBy("feed", "key_form", *SUBSCRIBER)
         .agg(*sums(["records", "matched_raw"]))
     )

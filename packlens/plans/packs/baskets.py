@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.config import KL_DISPUTED, MINING_PLAIN, NOVEMBER, SUBSCRIBER, Study
+from packlens.config import MINING_PLAIN, NOVEMBER, SUBSCRIBER, Study
 from packlens.feeds import Feeds
-from packlens.functions.labels import label, pack_set
+from packlens.functions.labels import label
 from packlens.operators.baskets import (
     number_repeats,
     numbered_baskets,
     purchase_counts,
     recharge_lists,
 )
-from packlens.operators.cohort import keep_tenured, restrict_to_cohort, tenured_subscribers
+from packlens.operators.cohort import restrict_to_cohort, tenured_subscribers
 from packlens.plans.inputs import baskets_of, packs_of_month, purchase_counts_of
 from packlens.session import materialize, output_folder
 from packlens.sources.landing import Source
@@ -76,24 +76,3 @@ def numbered_repeat_purchases(
     folder = output_folder(spark, output_dir, "numbered_repeat_purchases")
     sink_baskets(numbered_baskets(purchase_counts(purchases)), folder)
     return number_repeats(purchases).drop("circle")
-
-
-def price_list_sensitivity(
-    spark: SparkSession, source: Source, *, study: Study = NOVEMBER
-) -> DataFrame:
-    """Show whose combo, or place in the cohort, depends on which KL price list is used."""
-    feeds = Feeds(spark, source, ["KL"])
-    is_disputed = F.col("denomination").isin(*KL_DISPUTED)
-    affected = (
-        packs_of_month(feeds, study, MINING_PLAIN)
-        .groupBy(*SUBSCRIBER)
-        .agg(
-            label(pack_set()).alias("mining_combo"),
-            label(pack_set(~is_disputed)).alias("kpi_combo"),
-            F.bool_and(is_disputed).alias("leaves_cohort"),
-            F.count_if(is_disputed).alias("disputed_count"),
-            F.sum(F.when(is_disputed, F.col("denomination"))).alias("disputed_amount"),
-        )
-        .where("disputed_count > 0")
-    )
-    return keep_tenured(affected, feeds.master(), study.min_aon).drop("circle")

@@ -17,7 +17,7 @@ from packlens.operators.combos import (
 )
 from packlens.operators.quantiles import summarise
 from packlens.operators.ranking import with_position
-from packlens.plans.inputs import pooled_from_files, pooled_rows
+from packlens.plans.inputs import kpi_rows, pooled_from_files, pooled_rows
 from packlens.session import materialize, output_folder
 from packlens.sources.landing import Source
 from packlens.sources.sinks import sink_report
@@ -69,6 +69,13 @@ def combo_circle_comparison(
     )
 
 
+def top_combo_subscribers(
+    spark: SparkSession, source: Source, *, study: Study = NOVEMBER, top: int = TOP_COMBOS
+) -> DataFrame:
+    """List the KPI rows behind the combo report: those of each circle's most common combos."""
+    return keep_top_combos(materialize(kpi_rows(Feeds(spark, source), study)), top)
+
+
 def combo_kpi_summary(
     spark: SparkSession, source: Source, *, study: Study = NOVEMBER, top: int = TOP_COMBOS
 ) -> DataFrame:

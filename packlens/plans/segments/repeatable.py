@@ -3,18 +3,12 @@
 Segment 1 grows from no usage at all, and segments 2 to 8 from heavy use of one measure each.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from packlens.config import (
-    NOVEMBER,
-    STUDY_MONTH,
-    SUBSCRIBER,
-    USAGE_MEASURES,
-    Study,
-    known_circles,
-)
+from packlens.config import NOVEMBER, STUDY_MONTH, SUBSCRIBER, USAGE_MEASURES, Study, known_circles
 from packlens.feeds import Feeds
+from packlens.functions.labels import packs_of
 from packlens.functions.periods import month_number, shift_month
 from packlens.operators.cohort import keep_tenured
 from packlens.operators.kmeans import Clustering
@@ -59,6 +53,28 @@ def segment_combo_levels(
     return segment_levels(attach_segments(pooled, model))
 
 
+def segment_pack_affinity(
+    spark: SparkSession, source: Source, *, circle: str = "MP", study: Study = NOVEMBER
+) -> DataFrame:
+    """Show which packs each fixed-start segment buys more than the circle does as a whole.
+
+    ``share`` is the part of the segment's rows whose basket has the pack, and ``lift`` that share
+    divided by the same for all rows. A pack with a high lift serves that segment's need.
+    """
+    pooled, clustering, model = _fit(spark, source, circle, study)
+    sizes = clustering.members.tolist()
+    members = F.element_at(F.lit(sizes), F.col("segment")).cast("bigint")
+    share_of_all = F.sum("buyers").over(Window.partitionBy("denomination")) / sum(sizes)
+    return (
+        attach_segments(pooled, model)
+        .select("segment", F.explode(packs_of()).alias("denomination"))
+        .groupBy("segment", "denomination", members.alias("members"))
+        .agg(F.count("*").alias("buyers"))
+        .withColumn("share", F.col("buyers") / F.col("members"))
+        .withColumn("lift", F.col("share") / share_of_all)
+    )
+
+
 def segment_silhouette(
     spark: SparkSession, source: Source, *, circle: str = "MP", study: Study = NOVEMBER
 ) -> DataFrame:

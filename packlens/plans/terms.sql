@@ -15,7 +15,8 @@ checked_recharges AS (
            coalesce(len(fields), 0) AS field_count,
            fields[1] AS raw_msisdn,
            IF(length(raw_msisdn) >= 10, right(raw_msisdn, 10), '0000000000') AS msisdn,
-           IF(day SIMILAR TO '\d{4}-\d\d?-\d\d?' AND day >= '0001', try_cast(day AS DATE), NULL) AS event_date,
+           IF(day SIMILAR TO '\d{4}-\d\d?-\d\d?' AND day >= '0001', try_cast(day AS DATE), NULL)
+               AS event_date,
            trunc(number(fields[needed]))::BIGINT AS denomination,
            CASE WHEN field_count < needed THEN 'short'
                 WHEN event_date IS NULL THEN 'bad_date'
@@ -33,7 +34,8 @@ recharges AS (
                    5, 6, 7, 10, 20, 21, 30, 42, 47, 50, 60, 67, 70, 80, 81, 87, 100, 111, 200, 222,
                    225, 250, 270, 333, 400, 500, 750, 1000, 2000, 3000)
            END AS is_mined,
-           is_mined AND NOT (circle = 'KL' AND denomination IN (60, 90, 110, 120, 130, 160)) AS is_bonus,
+           is_mined AND NOT (circle = 'KL' AND denomination IN (60, 90, 110, 120, 130, 160))
+               AS is_bonus,
            strftime(event_date, '%Y-%m') AS event_month
     FROM checked_recharges
     WHERE status = 'ok'
@@ -41,15 +43,16 @@ recharges AS (
 voice_fields AS (
     SELECT circle, file_date, raw_msisdn,
            split_part(event_date, ' ', 1) AS day,
-           IF(circle = 'KL', [f13, f3, f5, f9, f6, f2], [f23, f4, f3, f19, f13, f2]) AS counters
+           IF(circle = 'KL', [f13, f3, f5, f9, f6, f2], [f23, f4, f3, f19, f13, f2]) AS counters,
+           [coalesce(field, '') FOR field IN [*COLUMNS(* EXCLUDE (circle, file_date))]] AS fields
     FROM voice_records
     WHERE circle IN ('KL', 'MP')
 ),
 checked_voice AS (
-    SELECT circle, file_date, raw_msisdn,
+    SELECT circle, file_date, raw_msisdn, array_to_string(fields, ',') AS line,
            IF(length(raw_msisdn) >= 10, right(raw_msisdn, 10), '0000000000') AS msisdn,
-           IF(day SIMILAR TO '\d\d?-\d\d?-\d\d', try_cast('20' || right(day, 2) || '-' || left(day, -3) AS DATE), NULL)
-               AS event_date,
+           IF(day SIMILAR TO '\d\d?-\d\d?-\d\d',
+              try_cast('20' || right(day, 2) || '-' || left(day, -3) AS DATE), NULL) AS event_date,
            [IF(counter <> '', number(counter), 0) FOR counter IN counters] AS numbers,
            CASE WHEN event_date IS NULL THEN 'bad_date'
                 WHEN list_count(numbers) < 6 THEN 'bad_number'
@@ -64,14 +67,14 @@ voice AS (
     WHERE status = 'ok'
 ),
 data_fields AS (
-    SELECT circle, file_date, raw_msisdn,
+    SELECT circle, file_date, raw_msisdn, concat(raw_msisdn, ',', f1, ',', f2, ',', f3) AS line,
            split_part(IF(circle = 'KL', f1, f2), ' ', 1) AS day,
            IF(circle = 'KL', f2, f3) AS volume
     FROM data_records
     WHERE circle IN ('KL', 'MP')
 ),
 checked_data AS (
-    SELECT circle, file_date, raw_msisdn,
+    SELECT circle, file_date, raw_msisdn, line,
            IF(length(raw_msisdn) >= 10, right(raw_msisdn, 10), '0000000000') AS msisdn,
            CASE WHEN day < '0001' THEN NULL
                 WHEN circle = 'KL' AND day SIMILAR TO '\d{8}'
@@ -91,31 +94,33 @@ data_use AS (
     WHERE status = 'ok'
 ),
 checked_decrements AS (
-    SELECT 'MP' AS circle, file_date, raw_msisdn,
+    SELECT 'MP' AS circle, file_date, raw_msisdn, line,
            IF(length(raw_msisdn) >= 10, right(raw_msisdn, 10), '0000000000') AS msisdn,
-           IF(day SIMILAR TO '\d{4}-\d\d?-\d\d?' AND day >= '0001', try_cast(day AS DATE), NULL) AS event_date,
+           IF(day SIMILAR TO '\d{4}-\d\d?-\d\d?' AND day >= '0001', try_cast(day AS DATE), NULL)
+               AS event_date,
            IF(amount <> '', number(amount), 0) AS decrement,
            CASE WHEN event_date IS NULL THEN 'bad_date'
                 WHEN decrement IS NULL THEN 'bad_number'
                 ELSE 'ok' END AS status
     FROM (
-        SELECT file_date, raw_msisdn, split_part(event_date, ' ', 1) AS day, decrement AS amount
+        SELECT file_date, raw_msisdn, split_part(event_date, ' ', 1) AS day, decrement AS amount,
+               concat(raw_msisdn, ',', event_date, ',', decrement) AS line
         FROM decrement_records
     )
 ),
 decrements AS (SELECT * FROM checked_decrements WHERE status = 'ok'),
 checked_events AS (
-    SELECT 'recharge' AS feed, circle, file_date, raw_msisdn, msisdn, event_date, status,
+    SELECT 'recharge' AS feed, circle, file_date, line, raw_msisdn, msisdn, event_date, status,
            denomination::DOUBLE AS figure
     FROM checked_recharges
     UNION ALL
-    SELECT 'voice', circle, file_date, raw_msisdn, msisdn, event_date, status, numbers[5]
+    SELECT 'voice', circle, file_date, line, raw_msisdn, msisdn, event_date, status, numbers[5]
     FROM checked_voice
     UNION ALL
-    SELECT 'data', circle, file_date, raw_msisdn, msisdn, event_date, status, data
+    SELECT 'data', circle, file_date, line, raw_msisdn, msisdn, event_date, status, data
     FROM checked_data
     UNION ALL
-    SELECT 'decrement', circle, file_date, raw_msisdn, msisdn, event_date, status, decrement
+    SELECT 'decrement', circle, file_date, line, raw_msisdn, msisdn, event_date, status, decrement
     FROM checked_decrements
 ),
 usage_records AS (

@@ -22,6 +22,7 @@ Marks = Mapping[str, Any]
 Reducer = Callable[[DataFrame], DataFrame]
 
 BY_MONTH = ["circle", "event_month"]
+MAX_WRITES_PER_PARTITION = 64
 
 
 @dataclass(frozen=True)
@@ -113,8 +114,10 @@ class StoredTable:
         return {name for (name,) in names.collect()}
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self.replace((), rows, marks)
+        """Add ``rows`` to the table, compacting any partition that many appends have scattered."""
+        writes = self._version.partitions
+        scattered = {name for name in writes if len(writes[name]) >= MAX_WRITES_PER_PARTITION}
+        self.replace(scattered, self._beside_stored(scattered, rows), marks)
 
     def replace(
         self, partitions: Iterable[str] | None, rows: DataFrame, marks: Marks | None = None
@@ -143,8 +146,7 @@ class StoredTable:
         a pass over the updates, so materialise them first.
         """
         touched = self.partitions_of(updates)
-        both = self.read(touched).union(updates.select(*self.schema.names))
-        self.replace(touched, combine(both), marks)
+        self.replace(touched, combine(self._beside_stored(touched, updates)), marks)
 
     def superseded_folders(self) -> list[str]:
         """Write folders that the current version does not use, for a retention policy to remove."""
@@ -152,10 +154,15 @@ class StoredTable:
         written = files.glob(self.spark, f"{self.root}/write=*")
         return [path for path in written if path.rpartition("/")[2] not in live]
 
+    def _beside_stored(self, partitions: set[str], rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self.schema.names)
+        return self.read(partitions).union(rows) if partitions else rows
+
     def _write(self, rows: DataFrame, write: str) -> list[str]:
         """Write ``rows`` to a new folder and return the partitions that it holds."""
         folder = f"{self.root}/{write}"
-        rows.to(self.schema.toNullable()).write.partitionBy(*self.partition_by).parquet(folder)
+        conformed = rows.select(*self.schema.names).to(self.schema.toNullable())
+        conformed.write.partitionBy(*self.partition_by).parquet(folder)
         pattern = "/".join([folder, *(f"{name}=*" for name in self.partition_by)])
         return [path.partition(write)[2].strip("/") for path in files.glob(self.spark, pattern)]
 

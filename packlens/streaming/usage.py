@@ -119,7 +119,10 @@ def stream_activity_spells(
         return join_spells(daily_spells(batch), max_gap_days)
 
     def update(arrived: DataFrame, marks: Marks) -> None:
-        absorbed = spells_within_reach(table.read(), arrived, max_gap_days)
+        earliest = arrived.agg(F.date_sub(F.min("first_date"), max_gap_days).alias("day"))
+        (first_month,) = earliest.select(calendar_month("day")).first()
+        recent = table.read().where(F.col("last_month") >= first_month)
+        absorbed = spells_within_reach(recent, arrived, max_gap_days)
         touched = table.partitions_of(arrived.unionByName(absorbed))
         current = join_spells(table.read(touched).unionByName(arrived), max_gap_days)
         table.replace(touched, current, marks)

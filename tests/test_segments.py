@@ -187,6 +187,17 @@ def test_levels_beyond_seven_are_folded_into_other(spark, odd_dir, mp, fixed_sta
     assert_same_rows(plans.segment_combo_levels(spark, odd_dir).collect(), expected)
 
 
+def test_pack_affinities_compare_each_segment_with_all_rows(spark, odd_dir, mp, fixed_start):
+    holds = mp[0].rchg_p.str.get_dummies("_")
+    expected = [
+        (segment, int(pack), len(rows), int(rows[pack].sum()), share, share / holds[pack].mean())
+        for segment, rows in holds.groupby(fixed_start[1] + 1)
+        for pack, share in rows.mean().items()
+        if share
+    ]
+    assert_same_rows(plans.segment_pack_affinity(spark, odd_dir).collect(), expected)
+
+
 def test_silhouettes_equal_those_from_all_pairs(spark, odd_dir, mp, fixed_start):
     labels = fixed_start[1]
     scores = []

@@ -149,6 +149,20 @@ def test_a_replaced_partition_can_become_empty(spark, table):
     assert reopened(table).read().collect() == [("10", "007", 1)]
 
 
+def test_many_appends_are_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr("packlens.sources.table.MAX_WRITES_PER_PARTITION", 2)
+    for amount in (3, 4):
+        table.append(small_table(spark, [("11", "8", amount)], SCHEMA))
+    november = reopened(table).read(["month=11"])
+    assert sorted(row.amount for row in november.collect()) == [2, 3, 4]
+    assert len({path.partition("/month=")[0] for path in november.inputFiles()}) == 1
+
+
+def test_a_folder_with_another_table_is_refused(spark, table):
+    with pytest.raises(ValueError, match="another table"):
+        StoredTable(spark, table.root, "month string, other int", ["month"])
+
+
 def test_a_writer_that_missed_a_change_is_refused(spark, table):
     rows = small_table(spark, [("12", "8", 1)], SCHEMA)
     reopened(table).append(rows)
