@@ -8,7 +8,7 @@ from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from packlens import plans, streaming
-from packlens.config import NOVEMBER, Study
+from packlens.config import CIRCLES, NOVEMBER, Study
 from packlens.session import build_session
 from packlens.sources.landing import Ingested, TextLanding
 
@@ -72,6 +72,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
         f"--{name.replace('_', '-')}",
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if is_list else None,
+        choices=CIRCLES if name in ("circle", "circles") else None,
         default=default,
         help="default: %(default)s",
     )

@@ -26,7 +26,7 @@ def conform_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     """
     columns = raw.columns
     kept = [name for name in LANDING_COLUMNS if name in columns]
-    record = F.expr(f"struct(`{'`, `'.join(columns)}`) AS record")
+    record = F.expr(f"struct({', '.join(columns)}) AS record")
     if "line" not in columns:
         return raw.select(*kept, record, *_picked_fields(feed, from_lines=False))
     wanted = max(layout.min_fields for layout in feed.layouts.values())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
-from packlens.config import CIRCLES, SEED
+from packlens.config import SEED
 from packlens.functions.geometry import (
     TIE_TOLERANCE,
     as_matrix,
@@ -65,6 +65,43 @@ class Clustering:
         return Clustering(self.centres[order], self.members[order], self.costs[order])
 
 
+@dataclass(frozen=True)
+class Sample:
+    """A few weighted points that stand for a circle, from which starting centres are picked."""
+
+    points: np.ndarray
+    weights: np.ndarray
+
+    def best_start(self, k: int, tries: int, random: np.random.Generator) -> np.ndarray:
+        """Centres that already fit the sample, which spares most passes over all points."""
+        firsts = random.choice(self.points, tries, p=self.weights / self.weights.sum())
+        starts = [self._settle(self.add_centres(first[None], k, random)) for first in firsts]
+        return min(starts, key=lambda centres: self._gaps(centres) @ self.weights)
+
+    def add_centres(self, centres: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+        """Extend ``centres`` to ``k`` by greedy k-means++, or until every point is a centre."""
+        while len(centres) < k:
+            gaps = self._gaps(centres)
+            pull = self.weights * np.where(gaps > 2 * TIE_TOLERANCE, gaps, 0)
+            if not pull.any():
+                break
+            candidates = random.choice(self.points, CANDIDATES_PER_CENTRE, p=pull / pull.sum())
+            costs = np.minimum(squared_distances(candidates, self.points), gaps) @ self.weights
+            centres = np.vstack([centres, candidates[costs.argmin()]])
+        return centres
+
+    def _gaps(self, centres: np.ndarray) -> np.ndarray:
+        return nearest_centres(self.points, centres)[1]
+
+    def _settle(self, centres: np.ndarray) -> np.ndarray:
+        for _ in range(SAMPLE_ITERATIONS):
+            moved = _means(cluster_totals(self.points, self.weights, centres), centres)
+            if np.array_equal(moved, centres):
+                break
+            centres = moved
+        return centres
+
+
 class PointSet:
     """The ``point`` arrays of each ``circle``, materialised once for many passes.
 
@@ -84,27 +121,28 @@ class PointSet:
         return self._iterate({model: centres}, ROUNDING_NOISE, max_iterations)[model]
 
     def fit(
-        self, models: Iterable[Model], seed: int = SEED, max_iterations: int = MAX_ITERATIONS
+        self,
+        models: Iterable[Model],
+        seed: int = SEED,
+        tries: int = 4,
+        max_iterations: int = MAX_ITERATIONS,
     ) -> dict[Model, Clustering]:
-        """Fit all models from seeded k-means++ starts. A circle without points gets none.
+        """Fit all models, each from the best of some k-means++ ``tries`` on a small sample.
 
-        No segment is empty, and there are fewer than k only if there are fewer distinct points.
+        No segment is empty, and there are fewer than k only if there are fewer distinct points. A
+        circle without points gets no model.
         """
         models = [model for model in models if model.circle in self.sizes]
         samples = {circle: self._sample(circle, seed) for circle in {m.circle for m in models}}
-
-        def start(model: Model, kept: Sequence[np.ndarray] = ()) -> np.ndarray:
-            random = np.random.default_rng([seed, CIRCLES.index(model.circle), *model[1:]])
-            return _seed_centres(*samples[model.circle], model.k, random, kept)
-
+        random = {model: np.random.default_rng([seed, model.k, model.restart]) for model in models}
+        starts = {m: samples[m.circle].best_start(m.k, tries, random[m]) for m in models}
         fitted: dict[Model, Clustering] = {}
-        starts = {model: start(model) for model in models}
         while starts:
             fitted |= self._iterate(starts, TOLERANCE, max_iterations)
             # A centre that lost all its points is seeded anew, which always lowers the cost.
             starts = {
-                model: start(model, found.centres[found.members > 0])
-                for model, found in fitted.items()
+                m: samples[m.circle].add_centres(found.centres[found.members > 0], m.k, random[m])
+                for m, found in fitted.items()
                 if not found.members.all()
             }
         return {model: found.in_canonical_order() for model, found in fitted.items()}
@@ -166,7 +204,7 @@ class PointSet:
             totals[slot] = total
         return [part.reshape(shape) for part, shape in zip(np.split(totals, edges[1:]), shapes)]
 
-    def _sample(self, circle: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    def _sample(self, circle: str, seed: int) -> Sample:
         """A priority sample of distinct points, with weights that stand for all points.
 
         It is drawn by a hash of each point, so row order and partitioning don't matter.
@@ -182,37 +220,9 @@ class PointSet:
         )
         floor = rows.pop().priority if len(rows) > SEED_SAMPLE else 0.0
         weights = np.maximum([row.weight for row in rows], floor)
-        return np.array([row.point for row in rows]), weights
+        return Sample(np.array([row.point for row in rows]), weights)
 
 
 def _means(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
     members = totals[:, :1]
     return np.divide(totals[:, 2:], members, out=centres.astype(float), where=members > 0)
-
-
-def _seed_centres(
-    points: np.ndarray,
-    weights: np.ndarray,
-    k: int,
-    random: np.random.Generator,
-    kept: Sequence[np.ndarray],
-) -> np.ndarray:
-    """Extend ``kept`` to ``k`` centres by greedy k-means++ on the sample.
-
-    A fresh start is also settled on the sample, which spares most passes over all points.
-    """
-    centres = list(kept) or [points[random.choice(len(points), p=weights / weights.sum())]]
-    while len(centres) < k:
-        gaps = nearest_centres(points, np.array(centres))[1]
-        pull = weights * np.where(gaps > 2 * TIE_TOLERANCE, gaps, 0)
-        if not pull.any():
-            break
-        candidates = points[random.choice(len(points), CANDIDATES_PER_CENTRE, p=pull / pull.sum())]
-        remaining = np.minimum(squared_distances(candidates, points), gaps) @ weights
-        centres.append(candidates[remaining.argmin()])
-    centres = np.array(centres)
-    for _ in range(0 if len(kept) else SAMPLE_ITERATIONS):
-        centres, previous = _means(cluster_totals(points, weights, centres), centres), centres
-        if np.array_equal(centres, previous):
-            break
-    return centres

@@ -29,7 +29,7 @@ def compare_segment_counts(features: DataFrame, max_k: int, restarts: int, seed:
     points = PointSet(features)
     models = product(CIRCLES, range(1, max_k + 1), range(restarts))
     runs = defaultdict(list)
-    for model, found in points.fit(map(Model._make, models), seed).items():
+    for model, found in points.fit(map(Model._make, models), seed, tries=1).items():
         if len(found.centres) == model.k:
             runs[model.circle, model.k].append(found)
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from packlens.config import CIRCLES, MINING_PLAIN, NOVEMBER, PLAIN, PriceLists, Study
 from packlens.feeds import Feeds
+from packlens.functions.periods import month_number
 from packlens.operators.baskets import baskets, combo_keys, purchase_counts
-from packlens.operators.cleaning import rescale_units
+from packlens.operators.cleaning import filter_months, rescale_units
 from packlens.operators.cohort import cohort, in_study_month, keep_tenured
 from packlens.operators.kpis import kpi_table
 from packlens.operators.scaling import Bounds, clipping_bounds
@@ -24,19 +25,24 @@ def for_every_circle(counts: DataFrame) -> DataFrame:
     return circles.join(counts, "circle", "left").fillna(0)
 
 
-def packs_of_month(feeds: Feeds, study: Study = NOVEMBER, plain: PriceLists = PLAIN) -> DataFrame:
+def packs_in(feeds: Feeds, month: str) -> DataFrame:
+    """Everyone's pack purchases in one calendar month (``yyyy-MM``)."""
+    return filter_months(feeds.during(month_number(month)).packs(), month)
+
+
+def study_packs(feeds: Feeds, study: Study = NOVEMBER, plain: PriceLists = PLAIN) -> DataFrame:
     """Everyone's pack purchases in the study month."""
     return in_study_month(feeds.during(study.month).packs(plain), study)
 
 
 def members_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
     """The keys of the cohort."""
-    return cohort(feeds.master(), packs_of_month(feeds, study), study.min_aon)
+    return cohort(feeds.master(), study_packs(feeds, study), study.min_aon)
 
 
 def baskets_of(feeds: Feeds, study: Study = NOVEMBER, plain: PriceLists = PLAIN) -> DataFrame:
     """The cohort, with each member's basket in ``items``."""
-    return keep_tenured(baskets(packs_of_month(feeds, study, plain)), feeds.master(), study.min_aon)
+    return keep_tenured(baskets(study_packs(feeds, study, plain)), feeds.master(), study.min_aon)
 
 
 def combos_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
@@ -46,7 +52,7 @@ def combos_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
 
 def purchase_counts_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
     """How often each cohort member bought each pack, by the price lists used for mining."""
-    counts = purchase_counts(packs_of_month(feeds, study, MINING_PLAIN))
+    counts = purchase_counts(study_packs(feeds, study, MINING_PLAIN))
     return keep_tenured(counts, feeds.master(), study.min_aon)
 
 

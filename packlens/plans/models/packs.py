@@ -31,7 +31,7 @@ from packlens.operators.quantiles import melt
 from packlens.operators.scaling import clipping_bounds, winsorize
 from packlens.operators.scoring import Scorecard, ranking_quality
 from packlens.operators.uplift import matched_uplift
-from packlens.plans.inputs import members_of
+from packlens.plans.inputs import members_of, packs_in
 from packlens.session import materialize, output_folder
 from packlens.sources.landing import Source
 from packlens.sources.sinks import sink_report
@@ -68,7 +68,7 @@ def pack_lapse_scores(
     examples = materialize(_with_lapsed(earlier, current))
     Scorecard.fit(examples, list(features), "lapsed").save(spark, path)
     scored = materialize(
-        _with_lapsed(current, _packs_in(feeds, after)).select(
+        _with_lapsed(current, packs_in(feeds, after)).select(
             *SUBSCRIBER,
             Scorecard.load(spark, path).probability().alias("score"),
             "lapsed",
@@ -109,7 +109,7 @@ def pack_recommendations(
     )
 
     baseline = hand_out_offers(histories, best_sellers, "score", offers)
-    bought_next = baskets(_packs_in(feeds, shift_month(month, 1)))
+    bought_next = baskets(packs_in(feeds, shift_month(month, 1)))
     hits = (
         recommended.withColumn("method", F.lit("model"))
         .unionByName(baseline.withColumn("method", F.lit("best_sellers")))
@@ -150,10 +150,6 @@ def pack_usage_uplift(
     return matched_uplift(changes.withColumnRenamed("value", "change"))
 
 
-def _packs_in(feeds: Feeds, month: str) -> DataFrame:
-    return filter_months(feeds.during(month_number(month)).packs(), month)
-
-
 def _two_months_of_events(feeds: Feeds, month: str) -> list[DataFrame]:
     """The recharges, voice and data records of ``month`` and of the month before."""
     feeds = feeds.during(month_number(month, -1), month_number(month))

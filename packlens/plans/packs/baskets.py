@@ -13,7 +13,7 @@ from packlens.operators.baskets import (
     recharge_lists,
 )
 from packlens.operators.cohort import restrict_to_cohort, tenured_subscribers
-from packlens.plans.inputs import baskets_of, packs_of_month, purchase_counts_of
+from packlens.plans.inputs import baskets_of, study_packs, purchase_counts_of
 from packlens.session import materialize, output_folder
 from packlens.sources.landing import Source
 from packlens.sources.sinks import sink_baskets
@@ -66,7 +66,7 @@ def numbered_repeat_purchases(
     Returns every purchase with its item, and writes each member's items as one basket line.
     """
     feeds = Feeds(spark, source, [circle])
-    bought = packs_of_month(feeds, study, MINING_PLAIN)
+    bought = study_packs(feeds, study, MINING_PLAIN)
     purchases = materialize(
         restrict_to_cohort(
             bought.select("line_id", *SUBSCRIBER, "event_date", "denomination"),

@@ -7,7 +7,7 @@ from packlens.config import KL_DISPUTED, MINING_PLAIN, NOVEMBER, SUBSCRIBER, Stu
 from packlens.feeds import Feeds
 from packlens.functions.labels import label, pack_set
 from packlens.operators.cohort import keep_tenured
-from packlens.plans.inputs import packs_of_month
+from packlens.plans.inputs import study_packs
 from packlens.session import materialize
 from packlens.sources.landing import Source
 
@@ -50,7 +50,7 @@ def price_list_sensitivity(
     feeds = Feeds(spark, source, ["KL"])
     is_disputed = F.col("denomination").isin(*KL_DISPUTED)
     affected = (
-        packs_of_month(feeds, study, MINING_PLAIN)
+        study_packs(feeds, study, MINING_PLAIN)
         .groupBy(*SUBSCRIBER)
         .agg(
             label(pack_set()).alias("mining_combo"),

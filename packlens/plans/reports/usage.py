@@ -22,12 +22,12 @@ from packlens.functions.labels import NO_PACKS
 from packlens.functions.measures import sums
 from packlens.functions.parsing import to_number
 from packlens.functions.periods import month_start, months_spanned
-from packlens.operators.cleaning import filter_months, latest_lines, profile_snapshots
+from packlens.operators.cleaning import latest_lines, profile_snapshots
 from packlens.operators.cohort import keep_tenured
 from packlens.operators.combos import COMBO
 from packlens.operators.kpis import SUBSCRIBER_DAY, stack, totals
 from packlens.operators.weekly import week_buckets, week_range, weekly_means
-from packlens.plans.inputs import combos_of
+from packlens.plans.inputs import combos_of, packs_in
 from packlens.session import materialize
 from packlens.sources.landing import Source
 from packlens.sources.layouts import PROFILE, PROFILE_MEASURES
@@ -60,7 +60,7 @@ def usage_around_first_pack(
     feeds = Feeds(spark, source)
     pack = ["circle", "denomination"]
     first_purchases = (
-        filter_months(feeds.packs(), month)
+        packs_in(feeds, month)
         .groupBy(*SUBSCRIBER, "denomination")
         .agg(F.min("event_date").alias("anchor"))
     )

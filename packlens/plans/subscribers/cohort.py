@@ -10,7 +10,7 @@ from packlens.config import NOVEMBER, POST_SNAPSHOT, PRE_SNAPSHOT, SUBSCRIBER, S
 from packlens.feeds import Feeds
 from packlens.operators.cleaning import filter_tenure, profile_snapshots
 from packlens.operators.cohort import in_study_month, longest_tenure, restrict_to_cohort
-from packlens.plans.inputs import for_every_circle, members_of, packs_of_month
+from packlens.plans.inputs import for_every_circle, members_of, study_packs
 from packlens.session import materialize, output_folder
 from packlens.sources.landing import Source
 from packlens.sources.layouts import PROFILE, PROFILE_MEASURES
@@ -24,7 +24,7 @@ def cohort_members(
     """Select the tenured subscribers who bought a pack in the study month, and store them."""
     feeds = Feeds(spark, source)
     buyers = (
-        packs_of_month(feeds, study)
+        study_packs(feeds, study)
         .groupBy(*SUBSCRIBER)
         .agg(
             F.min("event_date").alias("first_bonus_date"),

@@ -83,13 +83,8 @@ def test_fits_ignore_row_order_and_partitioning(spark, sliced_spark, planted):
 
 
 def test_a_centre_without_points_is_seeded_anew(spark, planted, monkeypatch):
-    seed_centres = kmeans._seed_centres
-
-    def one_far_away(points, weights, k, random, kept):
-        centres = seed_centres(points, weights, k, random, kept)
-        return centres if len(kept) else np.vstack([centres[1:], np.full(4, 9.0)])
-
-    monkeypatch.setattr(kmeans, "_seed_centres", one_far_away)
+    one_far_away = np.vstack([np.eye(4)[:3], np.full(4, 9.0)])
+    monkeypatch.setattr(kmeans.Sample, "best_start", lambda *_: one_far_away)
     (found,) = PointSet(point_table(spark, planted)).fit([Model("MP", 4)]).values()
     assert found.members.tolist() == [1500] * 4
 

@@ -3,6 +3,7 @@
 import csv
 import os
 from datetime import UTC, date, datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -109,6 +110,12 @@ def test_work_goes_to_the_configured_shared_folder(spark):
     assert configured.removeprefix("file:") in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "a table"), SCHEMA, ["month"])
