@@ -58,10 +58,7 @@ class Moments:
 
 
 def moments(df: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> dict[tuple, Moments]:
-    """The moments of non-null ``columns`` in each of a few groups, by the group's values.
-
-    They come from plain sums of products, which is precise for columns scaled to about 0 to 1.
-    """
+    """The moments of non-null ``columns`` in each of a few groups, by the group's values."""
 
     def array_of(aggregates: Sequence[str], name: str) -> Column:
         return F.expr(f"array({', '.join(aggregates)}) AS {name}")
@@ -69,16 +66,15 @@ def moments(df: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> dic
     pairs = combinations_with_replacement(columns, 2)
     summary = df.groupBy(*groups).agg(
         F.count("*").alias("rows"),
-        array_of([f"sum(`{name}`)" for name in columns], "sums"),
+        array_of([f"avg(`{name}`)" for name in columns], "means"),
         array_of([f"min(`{name}`) < max(`{name}`)" for name in columns], "varies"),
-        array_of([f"sum(`{first}` * `{second}`)" for first, second in pairs], "products"),
+        array_of([f"covar_pop(`{first}`, `{second}`)" for first, second in pairs], "covariances"),
     )
     upper = np.triu_indices(len(columns))
     found = {}
     for row in summary.collect():
-        mean = np.array(row.sums) / row.rows
-        products = np.zeros((len(columns), len(columns)))
-        products[upper] = products.T[upper] = row.products
-        covariance = (products / row.rows - np.outer(mean, mean)) * np.outer(row.varies, row.varies)
-        found[tuple(row[: len(groups)])] = Moments(list(columns), row.rows, mean, covariance)
+        covariance = np.zeros((len(columns), len(columns)))
+        covariance[upper] = covariance.T[upper] = row.covariances
+        covariance *= np.outer(row.varies, row.varies)
+        found[row[: len(groups)]] = Moments([*columns], row.rows, np.array(row.means), covariance)
     return found

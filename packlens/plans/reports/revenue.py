@@ -14,7 +14,7 @@ from packlens.operators.combos import combo_sizes
 from packlens.operators.moments import moments
 from packlens.operators.quantiles import centred_ranks
 from packlens.operators.ranking import with_running_totals
-from packlens.operators.scaling import clip_and_scale, clipping_bounds
+from packlens.operators.scaling import clipping_bounds, winsorize
 from packlens.plans.inputs import combos_of, kpi_rows, pooled_rows
 from packlens.session import materialize, run_concurrently, small_table
 from packlens.sources.landing import Source
@@ -121,7 +121,7 @@ def kpi_correlations(spark: SparkSession, source: Source, *, study: Study = NOVE
     complete = pooled.dropna(subset="net_arpu")
     of_values, of_ranks = run_concurrently(
         spark,
-        lambda: moments(clip_and_scale(complete, clipping_bounds(pooled)), ["circle"], KPIS),
+        lambda: moments(winsorize(complete, clipping_bounds(pooled)), ["circle"], KPIS),
         lambda: moments(centred_ranks(complete, ["circle"], KPIS), ["circle"], KPIS),
     )
     rows = [

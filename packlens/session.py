@@ -30,6 +30,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.checkpoint.compress": "true",
+        # Jobs share their parsing code, which the default of 100 entries would compile anew.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         # Recording a Python call site for every column expression doubles the planning time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from packlens.operators.moments import moments
 from packlens.operators.quantiles import centred_ranks, percentile_table, summarise
 from packlens.operators.ranking import top_per_group, with_running_totals
 from packlens.operators.scaling import clip_and_scale, clipping_bounds, winsorize
@@ -88,6 +89,13 @@ def test_a_constant_scales_to_zero_and_null_stays_null(spark, values, scaled):
     assert [row.x for row in clip_and_scale(rows, clipping_bounds(rows, ["x"])).collect()] == scaled
 
 
+def test_correlations_survive_a_large_offset_and_know_a_constant(sliced_spark, skewed):
+    rows = sliced_spark.createDataFrame(skewed.assign(far=skewed.x + 9e8, constant=0.1))
+    hot = moments(rows, ["group"], ["x", "far", "constant"])["hot",]
+    assert hot.correlation("x", "far") == pytest.approx(1)
+    assert hot.correlation("x", "constant") is None
+
+
 def test_summary_keeps_a_group_without_values(spark):
     rows = [("a", value) for value in (1, 2, 3, 4, 100, None)] + [("b", None)]
     summary = summarise(small_table(spark, rows, "g string, x double"), ["g"], ["x"])
