@@ -15,6 +15,7 @@ from packlens.operators import cleaning
 from packlens.sources import layouts
 from packlens.sources.landing import Ingested, Source, as_landing
 from packlens.sources.layouts import Feed
+from packlens.sources.table import Marks
 
 
 class Delivery(NamedTuple):
@@ -30,6 +31,15 @@ class Delivery(NamedTuple):
         """The name under which stored tables mark the delivery as applied."""
         return f"{self.feed}/{self.circle}/{self.file_date}"
 
+    def adds_to(self, marks: Marks) -> bool:
+        """Whether it has records that a table with these marks lacks: it is new or has grown."""
+        return self.records > marks.get(self.name, 0)
+
+
+def marks_of(deliveries: Iterable[Delivery]) -> Marks:
+    """The marks with which a stored table records that it holds ``deliveries``."""
+    return {delivery.name: delivery.records for delivery in deliveries}
+
 
 def delivered_in(deliveries: Sequence[Delivery]) -> Column:
     """Whether a record came with one of the ``deliveries`` of its feed; Parquet prunes on this."""
@@ -51,6 +61,7 @@ class Feeds:
     """The feeds of the chosen circles, from a folder of Parquet tables or any other landing zone.
 
     Every feed comes as a lazy DataFrame with a ``circle`` column, or as a stream if ``streaming``.
+    A feed's files are listed once, so all steps of a job see the same records while more land.
     """
 
     def __init__(
@@ -64,6 +75,7 @@ class Feeds:
         self.circles = known_circles(circles)
         self._landing = as_landing(source)
         self._streaming = streaming
+        self._opened: dict[Feed, DataFrame] = {}
         self._deliveries: Sequence[Delivery] | None = None
         self._months: tuple[int, ...] = ()
 
@@ -90,8 +102,10 @@ class Feeds:
 
     def raw(self, feed: Feed) -> DataFrame:
         """The records of ``feed`` as they landed."""
-        open_feed = self._landing.stream if self._streaming else self._landing.read
-        records = self._in_circles(open_feed(self.spark, feed))
+        if feed not in self._opened:
+            open_feed = self._landing.stream if self._streaming else self._landing.read
+            self._opened[feed] = self._in_circles(open_feed(self.spark, feed))
+        records = self._opened[feed]
         if self._deliveries is None:
             return records
         return records.where(delivered_in([d for d in self._deliveries if d.feed == feed.name]))

@@ -1,10 +1,13 @@
-"""Joins that hold up when one key owns a large share of the rows."""
+"""Joins that several jobs share, made to hold up when one key owns a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packlens.config import CIRCLES
+from packlens.session import small_table
+
 # Narrow rows of about 100 bytes, so some 20 MB at the most.
 BROADCAST_ROWS = 200_000
 
@@ -27,3 +30,9 @@ def join_per_key(
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a materialised table for broadcast if a count shows it to be small; else it shuffles."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def for_every_circle(counts: DataFrame) -> DataFrame:
+    """Complete a table of counts per circle with zeros for the circles that it lacks."""
+    circles = small_table(counts.sparkSession, [(circle,) for circle in CIRCLES], "circle string")
+    return circles.join(counts, "circle", "left").fillna(0)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.config import SUBSCRIBER
+from packlens.operators.affinity import pack_buyers, pair_affinities
 from packlens.operators.joins import broadcast_if_small, join_per_key
-from packlens.operators.patterns import pack_buyers, pair_affinities
 from packlens.operators.ranking import top_per_group, with_position
 from packlens.session import materialize
 

@@ -15,6 +15,7 @@ from packlens.session import materialize
 # A stand-in state for subscribers who are spread over all states in the starting proportions.
 AS_AT_START = "*"
 STATE = ["circle", "state"]
+MONTHS_PER_CHECKPOINT = 3
 
 
 def combo_moves(bonus: DataFrame, subscribers: DataFrame, month: str) -> DataFrame:
@@ -58,7 +59,7 @@ def project_combos(moves: DataFrame, horizons: Sequence[int]) -> DataFrame:
     result = states.select(*STATE, "start", "start_share")
     for month in range(1, max(horizons) + 1):
         mass = _advance(mass, edges)
-        if month in horizons or month % 3 == 0:
+        if month in horizons or month % MONTHS_PER_CHECKPOINT == 0:
             mass = materialize(mass)
         if month in horizons:
             stand_ins = mass.where(F.col("state") == AS_AT_START)
@@ -73,19 +74,21 @@ def project_combos(moves: DataFrame, horizons: Sequence[int]) -> DataFrame:
 
 
 def _states(moves: DataFrame) -> DataFrame:
-    arrivals = moves.selectExpr("circle", "to_combo AS state", "subscribers", "false AS left")
+    """Every combo of either month, with its subscribers now and whether anyone set out from it."""
+    arrivals = moves.selectExpr("circle", "to_combo AS state", "subscribers", "false AS origin")
     departures = moves.selectExpr("circle", "from_combo AS state", "0L", "true")
     per_circle = moves.groupBy("circle").agg(F.sum("subscribers").alias("everyone"))
     return (
         arrivals.union(departures)
         .groupBy(*STATE)
-        .agg(F.sum("subscribers").alias("start"), F.bool_or("left").alias("has_moves"))
+        .agg(F.sum("subscribers").alias("start"), F.bool_or("origin").alias("has_moves"))
         .join(F.broadcast(per_circle), "circle")
         .selectExpr(*STATE, "start", "has_moves", "start / everyone AS start_share")
     )
 
 
 def _edges(moves: DataFrame, states: DataFrame) -> DataFrame:
+    """The ``share`` that each state passes to each ``target``, to and from the stand-in too."""
     stand_in = F.lit(AS_AT_START)
     observed = moves.selectExpr("circle", "from_combo AS state", "to_combo AS target", "share")
     edges = observed.union(states.where("NOT has_moves").select(*STATE, stand_in, F.lit(1.0)))
@@ -94,6 +97,7 @@ def _edges(moves: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def _advance(mass: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``mass`` of every state one month later."""
     return (
         join_per_key(edges, mass, STATE)
         .groupBy("circle", F.col("target").alias("state"))

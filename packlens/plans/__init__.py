@@ -29,8 +29,10 @@ from packlens.plans.feeds.ingest import (
     recharge_ingest,
     voice_ingest,
 )
-from packlens.plans.models.packs import pack_lapse_scores, pack_recommendations, pack_usage_uplift
+from packlens.plans.models.lapse import pack_lapse_scores
+from packlens.plans.models.recommendations import pack_recommendations
 from packlens.plans.models.revenue import loss_risk_scores, net_arpu_drivers
+from packlens.plans.models.uplift import pack_usage_uplift
 from packlens.plans.packs.baskets import (
     basket_export,
     keyed_recharge_lists,

@@ -9,7 +9,7 @@ from packlens.functions.measures import sums
 from packlens.functions.parsing import field_count, split_fields
 from packlens.functions.periods import calendar_month
 from packlens.operators.cleaning import VALID, normalize_keys
-from packlens.plans.inputs import for_every_circle
+from packlens.operators.joins import for_every_circle
 from packlens.sources.landing import Source
 from packlens.sources.layouts import EVENT_FEEDS, RECHARGE, Feed
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.config import SUBSCRIBER, VOICE_MEASURES
-from packlens.feeds import Delivery, Feeds, delivered_in
+from packlens.feeds import Delivery, Feeds, delivered_in, marks_of
 from packlens.operators.cleaning import clean_feed, flag_bonus, rescale_units, with_event_month
 from packlens.session import output_folder, run_concurrently
 from packlens.sources.landing import Source
@@ -82,8 +82,8 @@ def _load(
     rows: DataFrame, landed: Sequence[Delivery], root: str, partition_by: Sequence[str]
 ) -> StoredTable:
     table = StoredTable(rows.sparkSession, root, rows.schema, partition_by)
-    pending = [d for d in landed if table.marks.get(d.name) != d.records]
-    marks = {delivery.name: delivery.records for delivery in pending}
+    pending = [delivery for delivery in landed if delivery.adds_to(table.marks)]
+    marks = marks_of(pending)
     if marks.keys() & table.marks.keys():
         table.replace_where(delivered_in(pending), rows, marks)
     elif pending:

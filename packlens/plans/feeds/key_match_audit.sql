@@ -9,8 +9,10 @@ SELECT feed, circle,
        count(DISTINCT msisdn) FILTER (NOT key_matches) AS unmatched_keys
 FROM (
     SELECT *,
-           EXISTS (FROM master m WHERE m.circle = e.circle AND m.msisdn = e.raw_msisdn) AS raw_matches,
-           EXISTS (FROM master m WHERE m.circle = e.circle AND m.msisdn = e.msisdn) AS key_matches
+           EXISTS (FROM master m WHERE m.circle = e.circle AND m.msisdn = e.raw_msisdn)
+               AS raw_matches,
+           EXISTS (FROM master m WHERE m.circle = e.circle AND m.msisdn = e.msisdn)
+               AS key_matches
     FROM checked_events e
     WHERE status = 'ok'
 )

@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 
 from packlens.config import CIRCLES, MINING_PLAIN, NOVEMBER, PLAIN, PriceLists, Study
 from packlens.feeds import Feeds
-from packlens.functions.periods import month_number
+from packlens.functions.periods import month_number, shift_month
 from packlens.operators.baskets import baskets, combo_keys, purchase_counts
 from packlens.operators.cleaning import filter_months, rescale_units
 from packlens.operators.cohort import cohort, in_study_month, keep_tenured
 from packlens.operators.kpis import kpi_table
 from packlens.operators.scaling import Bounds, clipping_bounds
-from packlens.session import materialize, output_folder, small_table
+from packlens.session import materialize, output_folder
 from packlens.sources.delimited import scan_kpi_folders
 from packlens.sources.landing import Source
 from packlens.sources.sinks import sink_delimited
 
 
-def for_every_circle(counts: DataFrame) -> DataFrame:
-    """Complete a table of counts per circle with zeros for the circles that it lacks."""
-    circles = small_table(counts.sparkSession, [(circle,) for circle in CIRCLES], "circle string")
-    return circles.join(counts, "circle", "left").fillna(0)
+def two_months_of_events(feeds: Feeds, month: str) -> list[DataFrame]:
+    """The recharges, voice and data records of ``month`` and of the month before."""
+    feeds = feeds.during(month_number(month, -1), month_number(month))
+    events = (feeds.recharges(), feeds.voice(), feeds.data_mb())
+    return [filter_months(records, shift_month(month, -1), month) for records in events]
 
 
 def packs_in(feeds: Feeds, month: str) -> DataFrame:

@@ -20,7 +20,8 @@ stored AS (
 )
 SELECT circle, output_name, count(stored.circle) AS row_count
 FROM (
-    SELECT circle, unnest(['baskets', 'patterns', 'kpis', 'combo_report', 'segments']) AS output_name
+    SELECT circle,
+           unnest(['baskets', 'patterns', 'kpis', 'combo_report', 'segments']) AS output_name
     FROM (VALUES ('KL'), ('MP')) circles(circle)
 )
 LEFT JOIN stored USING (circle, output_name)

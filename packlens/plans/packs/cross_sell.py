@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from packlens.config import MIN_CONFIDENCE, MIN_SUPPORT, NOVEMBER, OFFER_COUNT, Study
 from packlens.feeds import Feeds
 from packlens.functions.labels import label
+from packlens.operators.affinity import pair_affinities
 from packlens.operators.offers import hand_out_offers
 from packlens.operators.patterns import (
     association_rules,
     distinct_baskets,
     frequent_itemsets,
     join_contained,
-    pair_affinities,
 )
 from packlens.plans.inputs import baskets_of
 from packlens.session import materialize

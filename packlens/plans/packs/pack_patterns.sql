@@ -1,4 +1,6 @@
-WITH RECURSIVE bought AS (SELECT DISTINCT msisdn, denomination FROM mined_packs WHERE circle = 'KL'),
+WITH RECURSIVE bought AS (
+    SELECT DISTINCT msisdn, denomination FROM mined_packs WHERE circle = 'KL'
+),
 held(msisdn, items) AS (
     SELECT DISTINCT msisdn, []::BIGINT[] FROM bought
     UNION ALL

@@ -1,4 +1,6 @@
-WITH RECURSIVE bought AS (SELECT DISTINCT circle, msisdn, event_date, denomination FROM tenured_packs),
+WITH RECURSIVE bought AS (
+    SELECT DISTINCT circle, msisdn, event_date, denomination FROM tenured_packs
+),
 -- Each frequent sequence with the histories that contain it, and the day on which it is complete.
 held(circle, msisdn, total, items, completed) AS (
     SELECT circle, msisdn, count(*) OVER (PARTITION BY circle), []::BIGINT[], min(event_date) - 1
@@ -11,7 +13,8 @@ held(circle, msisdn, total, items, completed) AS (
     GROUP BY circle, msisdn, total, items, denomination
     QUALIFY 100 * count(*) OVER (PARTITION BY circle, items, denomination) >= total
 )
-SELECT circle, array_to_string(items, '>') AS pattern, len(items)::INT AS pack_count, count(*) AS freq
+SELECT circle, array_to_string(items, '>') AS pattern, len(items)::INT AS pack_count,
+       count(*) AS freq
 FROM held
 WHERE len(items) > 1
 GROUP BY circle, items

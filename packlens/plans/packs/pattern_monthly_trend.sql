@@ -7,7 +7,8 @@ monthly AS (
     SELECT circle, event_month, msisdn, list(denomination) AS basket FROM bought GROUP BY ALL
 ),
 held(circle, event_month, msisdn, total, items) AS (
-    SELECT circle, event_month, msisdn, count(*) OVER (PARTITION BY circle, event_month), []::BIGINT[]
+    SELECT circle, event_month, msisdn, count(*) OVER (PARTITION BY circle, event_month),
+           []::BIGINT[]
     FROM monthly
     UNION ALL
     SELECT circle, event_month, msisdn, total, list_append(items, denomination)

@@ -1,4 +1,6 @@
-WITH member_weeks AS (SELECT circle, msisdn, rchg_p, unnest(range(-3, 4))::INT AS week_no FROM cohort)
+WITH member_weeks AS (
+    SELECT circle, msisdn, rchg_p, unnest(range(-3, 4))::INT AS week_no FROM cohort
+)
 SELECT circle, rchg_p, week_no,
        count(DISTINCT msisdn) AS members,
        count(DISTINCT msisdn) FILTER (event_date IS NOT NULL) AS active_members,

@@ -109,6 +109,8 @@ def segment_migration(
         model_dir = output_folder(spark, None, "repeatable_segments")
         repeatable_segments(spark, source, circle=circle, study=study, output_dir=model_dir)
     model = SegmentModel.load(spark, f"{model_dir}/model.json")
+    if circle not in model.centres:
+        raise ValueError(f"the model in {model_dir} has no segments of {circle}")
 
     months = {"from_segment": shift_month(month, 0), "to_segment": shift_month(month, 1)}
     feeds = Feeds(spark, source, [circle]).during(*map(month_number, months.values()))

@@ -10,7 +10,8 @@ from packlens.config import NOVEMBER, POST_SNAPSHOT, PRE_SNAPSHOT, SUBSCRIBER, S
 from packlens.feeds import Feeds
 from packlens.operators.cleaning import filter_tenure, profile_snapshots
 from packlens.operators.cohort import in_study_month, longest_tenure, restrict_to_cohort
-from packlens.plans.inputs import for_every_circle, members_of, study_packs
+from packlens.operators.joins import for_every_circle
+from packlens.plans.inputs import members_of, study_packs
 from packlens.session import materialize, output_folder
 from packlens.sources.landing import Source
 from packlens.sources.layouts import PROFILE, PROFILE_MEASURES

@@ -12,7 +12,8 @@ by_arrival AS (
     GROUP BY ALL
 ),
 early_combos AS (
-    SELECT circle, msisdn, string_agg(DISTINCT denomination, '_' ORDER BY denomination) AS early_combo
+    SELECT circle, msisdn,
+           string_agg(DISTINCT denomination, '_' ORDER BY denomination) AS early_combo
     FROM tenured_packs
     WHERE month(event_date) = 11 AND file_date <= DATE '2014-12-01'
     GROUP BY ALL

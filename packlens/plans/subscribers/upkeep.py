@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.config import NOVEMBER, SUBSCRIBER, Study
-from packlens.feeds import Feeds
+from packlens.feeds import Feeds, marks_of
 from packlens.operators.cohort import in_study_month, restrict_to_cohort
 from packlens.operators.joins import join_per_key
 from packlens.operators.kpis import kpi_table, monthly_usage, stack, sum_monthly_usage
@@ -47,14 +47,14 @@ def monthly_usage_upsert(
     folder = output_folder(spark, output_dir, "monthly_usage_upsert")
     table = StoredTable(spark, folder, MONTHLY_USAGE_SCHEMA, BY_MONTH)
     landed = feeds.deliveries(layouts.VOICE, layouts.DATA)
-    if changed := [d.name for d in landed if table.marks.get(d.name, d.records) != d.records]:
-        raise ValueError(f"deliveries changed after they were merged: {changed}")
-    pending = [delivery for delivery in landed if delivery.name not in table.marks]
+    pending = [delivery for delivery in landed if delivery.adds_to(table.marks)]
+    if grown := sorted(marks_of(pending).keys() & table.marks.keys()):
+        raise ValueError(f"{grown} changed after being merged; build the table in a new folder")
     for _, month in groupby(pending, key=lambda delivery: delivery.file_date.replace(day=1)):
         batch = list(month)
         arrived = feeds.only(batch)
         updates = materialize(monthly_usage(arrived.voice(), arrived.data_mb()))
-        table.merge(updates, sum_monthly_usage, {d.name: d.records for d in batch})
+        table.merge(updates, sum_monthly_usage, marks_of(batch))
     return table.read()
 
 
@@ -73,10 +73,10 @@ def master_arpu_upsert(
         rows = feeds.master().withColumn("in_master", F.lit(True))
         table.merge(rows.to(table.schema), _current_rows, {"master": True})
     for delivery in feeds.deliveries(layouts.ARPU):
-        if table.marks.get(delivery.name) != delivery.records:
+        if delivery.adds_to(table.marks):
             lines = feeds.only([delivery]).monthly_arpu()
             rows = lines.withColumns({"as_of": F.col("file_date"), "in_master": F.lit(False)})
-            table.merge(rows.to(table.schema), _current_rows, {delivery.name: delivery.records})
+            table.merge(rows.to(table.schema), _current_rows, marks_of([delivery]))
     action = F.when(F.isnull("as_of"), "kept").when(F.col("in_master"), "updated")
     current = table.read().withColumn("action", action.otherwise("inserted"))
     return current.drop("line_id", "in_master")
@@ -114,7 +114,11 @@ def late_data_restatement(
         renewed = kpi_table(*events, restrict_to_cohort(master, affected), study)
         others = join_per_key(closed.read(), affected, SUBSCRIBER, "left_anti")
         restated.replace(None, others.unionByName(renewed), marks)
+    return _changes(affected, closed.read(), restated.read())
 
+
+def _changes(affected: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The affected subscribers who have KPI rows now, with their old and new figures."""
     compared = ["rchg_p", "total_og", "data"]
 
     def figures(rows: DataFrame, prefix: str) -> DataFrame:
@@ -122,8 +126,8 @@ def late_data_restatement(
         return rows.selectExpr(*SUBSCRIBER, *renamed).distinct()
 
     return (
-        affected.join(figures(restated.read(), "new"), SUBSCRIBER)
-        .join(figures(closed.read(), "old"), SUBSCRIBER, "left")
+        affected.join(figures(after, "new"), SUBSCRIBER)
+        .join(figures(before, "old"), SUBSCRIBER, "left")
         .select(
             *SUBSCRIBER,
             F.when(F.isnull("old_rchg_p"), "inserted").otherwise("updated").alias("action"),

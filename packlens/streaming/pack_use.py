@@ -18,6 +18,7 @@ LEDGER_SCHEMA = """
     records bigint, data_mb double
 """
 MATCHES_SCHEMA = LEDGER_SCHEMA.replace("event_date", "purchase_date")
+USE = ["records", "data_mb"]
 
 
 def stream_pack_data_use(
@@ -39,34 +40,38 @@ def stream_pack_data_use(
     pin_settings(spark, folder, days_after=days_after)
     ledger = StoredTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, BY_MONTH)
     matches = StoredTable(spark, f"{folder}/matches", MATCHES_SCHEMA, BY_MONTH)
-    measures = ["records", "data_mb"]
-
-    def add_up(entries: DataFrame) -> DataFrame:
-        return with_event_month(totals(entries, [*SUBSCRIBER_DAY, "denomination"], measures))
-
-    def months_around(entries: DataFrame, before: int, after: int) -> set[str]:
-        reach = F.sequence(F.date_sub("event_date", before), F.date_add("event_date", after))
-        days = entries.select("circle", "event_date").distinct()
-        reached = days.withColumn("event_date", F.explode(reach))
-        return ledger.partitions_of(with_event_month(reached))
 
     def match(arrived: DataFrame, marks: Marks) -> None:
-        changed = months_around(arrived, days_after, 0)
+        changed = matches.partitions_of(_days_around(arrived, -days_after, 0))
         month_ends = arrived.withColumn("event_date", F.last_day("event_date"))
-        needed = changed | months_around(month_ends, 0, days_after)
-        in_order = Window.partitionBy(*SUBSCRIBER).orderBy(F.unix_date("event_date"))
-        following = in_order.rangeBetween(0, days_after)
-        matched = (
-            ledger.read(needed)
-            .withColumns({name: F.sum(name).over(following) for name in measures})
-            .where(F.isnotnull("denomination") & F.isnotnull("records"))
-            .where(matches.partition_name().isin(*changed))
-            .withColumnRenamed("event_date", "purchase_date")
-        )
-        matches.replace(changed, matched, marks)
+        needed = changed | ledger.partitions_of(_days_around(month_ends, 0, days_after))
+        matched = _purchases_with_use(ledger.read(needed), days_after)
+        matches.replace(changed, matched.where(matches.partition_name().isin(*changed)), marks)
 
     data = feeds.data_mb().withColumn("records", F.lit(1))
     events = without_sentinel(feeds.packs().unionByName(data, allowMissingColumns=True))
-    stream = events.select(*SUBSCRIBER_DAY, "denomination", *measures)
-    run_stream(stream, add_up, {**merging(ledger, add_up), matches: match}, folder, interval)
+    stream = events.select(*SUBSCRIBER_DAY, "denomination", *USE)
+    run_stream(stream, _add_up, {**merging(ledger, _add_up), matches: match}, folder, interval)
     return matches.read().drop("event_month")
+
+
+def _add_up(entries: DataFrame) -> DataFrame:
+    return with_event_month(totals(entries, [*SUBSCRIBER_DAY, "denomination"], USE))
+
+
+def _days_around(entries: DataFrame, first: int, last: int) -> DataFrame:
+    """Each circle's days that lie ``first`` to ``last`` days after an entry, with their month."""
+    reach = F.sequence(F.date_add("event_date", first), F.date_add("event_date", last))
+    days = entries.select("circle", "event_date").distinct()
+    return with_event_month(days.withColumn("event_date", F.explode(reach)))
+
+
+def _purchases_with_use(ledger: DataFrame, days_after: int) -> DataFrame:
+    """The range join, as a window over each subscriber's few ledger rows per day."""
+    in_order = Window.partitionBy(*SUBSCRIBER).orderBy(F.unix_date("event_date"))
+    following = in_order.rangeBetween(0, days_after)
+    return (
+        ledger.withColumns({name: F.sum(name).over(following) for name in USE})
+        .dropna(subset=["denomination", "records"])
+        .withColumnRenamed("event_date", "purchase_date")
+    )

@@ -9,12 +9,8 @@ import numpy as np
 import pytest
 
 from packlens import plans
-from packlens.operators.patterns import (
-    frequent_itemsets,
-    frequent_repeat_itemsets,
-    min_count,
-    pair_counts,
-)
+from packlens.operators.affinity import pair_counts
+from packlens.operators.patterns import frequent_itemsets, frequent_repeat_itemsets, min_count
 from packlens.operators.sequences import frequent_sequences
 from packlens.session import small_table
 from tests.support import assert_same_rows, frame

@@ -77,6 +77,14 @@ def test_a_delivery_that_has_grown_replaces_its_rows(spark, odd_tables, tmp_path
     assert_quarantined(spark, source, f"{tmp_path}/out/recharge/quarantine")
 
 
+def test_purging_the_landing_zone_loses_no_loaded_row(spark, odd_dir, odd_tables, tmp_path):
+    purged = write_tables(tmp_path / "in", {"data_records": odd_tables["data_records"][:100]})
+    for job in (plans.data_ingest, plans.monthly_usage_upsert):
+        job(spark, odd_dir, output_dir=tmp_path / job.__name__)
+        kept = job(spark, purged, output_dir=tmp_path / job.__name__)
+        assert_matches_statement(kept, job, odd_dir)
+
+
 def assert_quarantined(spark, source, root):
     """The table holds exactly the invalid recharge lines, unchanged, with their reason."""
     invalid = frame(source, "FROM checked_recharges WHERE status <> 'ok'")
