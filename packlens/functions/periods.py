@@ -12,6 +12,12 @@ def calendar_month(day: str = "event_date") -> Column:
     return F.substring(F.col(day).cast("string"), 1, 7)
 
 
+def is_in_month(month: int, year: int | None = None, day: str = "event_date") -> Column:
+    """Whether a date column lies in ``month``, of any year unless one is given."""
+    in_month = F.month(day) == month
+    return in_month if year is None else in_month & (F.year(day) == year)
+
+
 def week_number(anchor: date | Column, day: str = "event_date") -> Column:
     """Whole weeks from ``anchor`` to a date column, rounded down: the day before is in week -1."""
     return F.floor(F.datediff(day, F.lit(anchor)) / 7).cast("int")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from packlens.config import DATA_UNITS_PER_MB, MIN_AON, PLAIN, SENTINEL, PriceLists
 from packlens.functions import parsing
 from packlens.functions.measures import any_of, per_circle
-from packlens.functions.periods import calendar_month, month_start
+from packlens.functions.periods import calendar_month, is_in_month, month_start
 from packlens.sources.layouts import Feed
 
 LANDING_COLUMNS = ("line_id", "circle", "file_date")
@@ -98,8 +98,7 @@ def without_sentinel(records: DataFrame) -> DataFrame:
 
 def filter_month(records: DataFrame, month: int, year: int | None = None) -> DataFrame:
     """Keep the records dated in ``month``, of any year unless one is given."""
-    in_month = records.where(F.month("event_date") == month)
-    return in_month if year is None else in_month.where(F.year("event_date") == year)
+    return records.where(is_in_month(month, year))
 
 
 def filter_months(records: DataFrame, first: str, last: str | None = None) -> DataFrame:

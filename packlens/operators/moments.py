@@ -4,12 +4,12 @@ Correlations, ridge regression and principal components all depend on the rows o
 moments, so each costs a single pass and a matrix as large as the number of columns.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -58,23 +58,25 @@ class Moments:
 
 
 def moments(df: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> dict[tuple, Moments]:
-    """The moments of non-null ``columns`` in each of a few groups, by the group's values."""
+    """The moments of non-null ``columns`` in each of a few groups, by the group's values.
 
-    def array_of(aggregates: Sequence[str], name: str) -> Column:
-        return F.expr(f"array({', '.join(aggregates)}) AS {name}")
-
-    pairs = combinations_with_replacement(columns, 2)
-    summary = df.groupBy(*groups).agg(
+    Each line of the matrix is a group of its own; as one wide aggregate it would be too large for
+    Spark to compile.
+    """
+    line = F.struct(
         F.count("*").alias("rows"),
-        array_of([f"avg(`{name}`)" for name in columns], "means"),
-        array_of([f"min(`{name}`) < max(`{name}`)" for name in columns], "varies"),
-        array_of([f"covar_pop(`{first}`, `{second}`)" for first, second in pairs], "covariances"),
+        F.avg("value").alias("mean"),
+        (F.min("value") < F.max("value")).alias("varies"),
+        F.array(*(F.covar_pop("value", name) for name in columns)).alias("covariances"),
     )
-    upper = np.triu_indices(len(columns))
-    found = {}
-    for row in summary.collect():
-        covariance = np.zeros((len(columns), len(columns)))
-        covariance[upper] = covariance.T[upper] = row.covariances
-        covariance *= np.outer(row.varies, row.varies)
-        found[row[: len(groups)]] = Moments([*columns], row.rows, np.array(row.means), covariance)
-    return found
+    values = df.select("*", F.posexplode(F.array(*columns)).alias("index", "value"))
+    matrices = defaultdict(list)
+    for *group, _, found in sorted(values.groupBy(*groups, "index").agg(line).collect()):
+        matrices[tuple(group)].append(found)
+    return {group: _from_lines(columns, lines) for group, lines in matrices.items()}
+
+
+def _from_lines(columns: Sequence[str], lines: list[Row]) -> Moments:
+    varies = [line.varies for line in lines]
+    covariance = np.array([line.covariances for line in lines]) * np.outer(varies, varies)
+    return Moments([*columns], lines[0].rows, np.array([line.mean for line in lines]), covariance)

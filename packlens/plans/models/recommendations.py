@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from packlens.config import NOVEMBER, OFFER_COUNT, STUDY_MONTH, SUBSCRIBER, Study
 from packlens.feeds import Feeds
-from packlens.functions.periods import month_start, shift_month
-from packlens.operators.baskets import baskets
+from packlens.functions.labels import pack_set
+from packlens.functions.periods import is_in_month, month_start
+from packlens.operators.cohort import keep_tenured
 from packlens.operators.offers import best_seller_candidates, hand_out_offers, taste_candidates
 from packlens.operators.patterns import distinct_baskets
-from packlens.plans.inputs import members_of, packs_in
 from packlens.session import materialize, output_folder
 from packlens.sources.landing import Source
 from packlens.sources.sinks import sink_report
@@ -30,11 +30,7 @@ def pack_recommendations(
     The model sees the purchases up to the end of ``month``. The recommendations are stored, with a
     report of how many were bought in the next month, beside the same for the best sellers.
     """
-    feeds = Feeds(spark, source)
-    training = feeds.packs().where(
-        (F.col("denomination") > 0) & (F.col("event_date") < month_start(month, 1))
-    )
-    histories = materialize(baskets(training).join(members_of(feeds, study), SUBSCRIBER))
+    histories = materialize(_histories(Feeds(spark, source), study, month))
     weighted = materialize(distinct_baskets(histories, ["circle"]))
     best_sellers = best_seller_candidates(weighted, offers)
     folder = output_folder(spark, output_dir, "pack_recommendations")
@@ -45,16 +41,31 @@ def pack_recommendations(
     )
 
     baseline = hand_out_offers(histories, best_sellers, "score", offers)
-    bought_next = baskets(packs_in(feeds, shift_month(month, 1)))
     hits = (
         recommended.withColumn("method", F.lit("model"))
         .unionByName(baseline.withColumn("method", F.lit("best_sellers")))
-        .join(bought_next, SUBSCRIBER, "left")
+        .join(histories, SUBSCRIBER)
         .groupBy("method")
         .agg(
             F.count("*").alias("offers"),
-            F.count_if(F.array_contains("items", F.col("denomination"))).alias("hits"),
+            F.count_if(F.array_contains("bought_next", F.col("denomination"))).alias("hits"),
         )
     )
     sink_report(hits, f"{folder}/quality", ["method"])
     return recommended
+
+
+def _histories(feeds: Feeds, study: Study, month: str) -> DataFrame:
+    """In one pass: each member's paid packs up to ``month`` (``items``), and ``bought_next``."""
+    day, following = F.col("event_date"), month_start(month, 1)
+    buyers = (
+        feeds.packs()
+        .groupBy(*SUBSCRIBER)
+        .agg(
+            F.bool_or(is_in_month(study.month, study.year)).alias("in_study"),
+            pack_set((F.col("denomination") > 0) & (day < following)).alias("items"),
+            pack_set(is_in_month(following.month, following.year)).alias("bought_next"),
+        )
+        .where("in_study AND size(items) > 0")
+    )
+    return keep_tenured(buyers, feeds.master(), study.min_aon)
