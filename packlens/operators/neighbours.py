@@ -122,6 +122,7 @@ def _search(queries: DataFrame, housed: DataFrame, wanted: int) -> DataFrame:
             lambda msisdn: F.struct(sq_distance.alias("sq_distance"), msisdn.alias("neighbour")),
         )
 
+    # The queries may stem from the same table as the residents, so their columns are named anew.
     found = (
         queries.selectExpr("circle AS circle", "cell AS cell", "point AS point", "reach")
         .groupBy("circle", "cell")

@@ -61,7 +61,11 @@ def stratified_kpi_sample(
     seed: int = SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Draw and export a tenth of each combo's subscribers, rounded up, with their weights."""
+    """Draw and export a tenth of each combo's subscribers, rounded up, with their weights.
+
+    No combo is lost, however rare, and a combo's weights add up to its subscribers. The same
+    ``seed`` draws the same subscribers.
+    """
     measures = ["total_og", "data", "bonus_rchg_amt"]
     rows = kpi_rows(Feeds(spark, source), study)
     subscribers = rows.groupBy(*COMBO, "msisdn").agg(*maxima(measures))

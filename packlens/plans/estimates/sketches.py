@@ -53,7 +53,11 @@ def approx_kpi_percentiles(
 def approx_daily_usage_quantiles(
     spark: SparkSession, source: Source, *, pcts: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Estimate for each day how much data the typical and the heaviest subscribers use."""
+    """Estimate for each day how much data the typical and the heaviest subscribers use.
+
+    The percentiles are of each subscriber's total for the day, in MB, and lie within 0.1% in rank.
+    The sentinel is left out, since it stands for many subscribers.
+    """
     daily = totals(without_sentinel(Feeds(spark, source).data_mb()), SUBSCRIBER_DAY, ["data_mb"])
     estimates = F.percentile_approx("data_mb", [pct / 100 for pct in pcts], DAILY_ACCURACY)
     one_row_per_pct = F.inline(F.arrays_zip(F.lit(list(pcts)), "estimates"))

@@ -23,7 +23,11 @@ CONTROL_FIGURES = {
 
 
 def recharge_line_flags(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep every recharge line and mark whether and why it is invalid."""
+    """Keep every recharge line and mark whether and why it is invalid.
+
+    ``status`` is the first fault found, in the order ``short``, ``bad_date``, ``bad_number``, or
+    else ``ok``. A missing phone number is no fault: such a line gets the sentinel key.
+    """
     fields = split_fields(F.col("record.line"), RECHARGE.separator)
     return (
         Feeds(spark, source)
@@ -143,7 +147,11 @@ def key_match_audit(spark: SparkSession, source: Source) -> DataFrame:
 def master_duplicate_keys(
     spark: SparkSession, source: Source, *, min_aon: int = MIN_AON
 ) -> DataFrame:
-    """List the subscribers with several master rows, which multiply their KPI rows."""
+    """List the subscribers with several master rows, which multiply their KPI rows.
+
+    ``versions`` counts their different pairs of net revenue and tenure: 1 is a plain repeat, and
+    more is a conflict that the master's owner has to settle.
+    """
     copies = F.col("count")
     return (
         Feeds(spark, source)
@@ -165,7 +173,11 @@ def master_duplicate_keys(
 
 
 def zero_recharge_subscribers(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the subscribers with a zero-value recharge, which the price lists take for a pack."""
+    """Count the subscribers with a zero-value recharge, which the price lists take for a pack.
+
+    Amounts between -1 and 1 are truncated to zero too. Each circle has a row, with all of its
+    recharging ``subscribers`` for comparison.
+    """
     counts = (
         Feeds(spark, source)
         .recharges()

@@ -56,7 +56,10 @@ def decrement_ingest(
 
 
 def monthly_arpu_extract(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn the pipe-separated revenue feed into typed rows of gross and net revenue and tenure."""
+    """Turn the pipe-separated revenue feed into typed rows of gross and net revenue and tenure.
+
+    Every valid line gives a row, also where a key repeats. Keys stay exactly as delivered.
+    """
     lines = Feeds(spark, source).monthly_arpu()
     return lines.select("line_id", "file_date", "msisdn", "gross_arpu", "net_arpu", "aon")
 

@@ -29,7 +29,11 @@ from packlens.sources.sinks import sink_report
 def net_arpu_drivers(
     spark: SparkSession, source: Source, *, study: Study = NOVEMBER, penalty: float = 0.001
 ) -> DataFrame:
-    """Estimate what each scaled KPI adds to scaled net revenue, by ridge regression per circle."""
+    """Estimate what each scaled KPI adds to scaled net revenue, by ridge regression per circle.
+
+    One row per circle and ``term``, a KPI or "intercept". The small ``penalty`` keeps the weights
+    steady although ``total_og`` is nearly the sum of other measures.
+    """
     scaled = clip_and_scale(*pooled_with_bounds(Feeds(spark, source), study, KPIS))
     rows = []
     for (circle,), found in moments(scaled.dropna(subset="net_arpu"), ["circle"], KPIS).items():

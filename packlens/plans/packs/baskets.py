@@ -27,7 +27,10 @@ def basket_export(
     study: Study = NOVEMBER,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write each member's distinct packs as one line of the basket files, without the key."""
+    """Write each member's distinct packs as one line of the basket files, without the key.
+
+    The packs are in ascending order, and equal baskets repeat. The returned rows do have the key.
+    """
     baskets = materialize(baskets_of(Feeds(spark, source, [circle]), study, MINING_PLAIN))
     sink_baskets(baskets, output_folder(spark, output_dir, "basket_export"))
     return baskets.select(
@@ -43,7 +46,10 @@ def keyed_recharge_lists(
     study: Study = NOVEMBER,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write each member's key and every pack that they bought, repeats kept, as one line."""
+    """Write each member's key and every pack that they bought, repeats kept, as one line.
+
+    The returned rows hold the same list in ``denominations``, and its length in ``purchases``.
+    """
     lists = materialize(recharge_lists(purchase_counts_of(Feeds(spark, source, [circle]), study)))
     sink_baskets(lists, output_folder(spark, output_dir, "keyed_recharge_lists"), with_key=True)
     return lists.select(

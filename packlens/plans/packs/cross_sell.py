@@ -27,7 +27,11 @@ def pack_association_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Derive each circle's cross-sell rules: who buys these packs also buys that one."""
+    """Derive each circle's cross-sell rules: who buys these packs also buys that one.
+
+    ``confidence`` is the share of the ``antecedent``'s buyers who also bought the ``consequent``,
+    and ``lift`` compares that with its share of all baskets.
+    """
     patterns = frequent_itemsets(baskets_of(Feeds(spark, source), study), ["circle"], min_support)
     rules = association_rules(patterns, ["circle"], min_confidence)
     return rules.withColumn("antecedent", label("antecedent"))
@@ -63,6 +67,10 @@ def rule_based_offers(
 def pack_pair_affinity(
     spark: SparkSession, source: Source, *, study: Study = NOVEMBER
 ) -> DataFrame:
-    """Measure for every two packs bought together whether they complement or replace each other."""
+    """Measure for every two packs bought together whether they complement or replace each other.
+
+    There is no minimum support. A ``lift`` above 1 means that they share more baskets than chance
+    would give, and ``jaccard`` is the share of the buyers of either who bought both.
+    """
     members = baskets_of(Feeds(spark, source), study)
     return pair_affinities(materialize(distinct_baskets(members, ["circle"])), ["circle"])

@@ -26,7 +26,11 @@ def pack_sequence_patterns(
     min_support: float = MIN_SUPPORT,
     max_length: int = 4,
 ) -> DataFrame:
-    """Find the common orders in which packs are bought, such as ``14>25>14``."""
+    """Find the common orders in which packs are bought, such as ``14>25>14``.
+
+    A history contains a sequence if its packs were bought on ever later days, whatever came
+    between. Purchases of one day have no order, and each history counts once in ``freq``.
+    """
     purchases = _purchase_days(Feeds(spark, source), min_aon)
     sequences = frequent_sequences(purchases, max_length, min_support).where("size(items) > 1")
     return sequences.select(
@@ -64,7 +68,11 @@ def pack_repurchase_gaps(
 def pack_buyer_retention(
     spark: SparkSession, source: Source, *, min_aon: int = MIN_AON
 ) -> DataFrame:
-    """Show how many of each pack's first-time buyers of a month buy it in each later month."""
+    """Show how many of each pack's first-time buyers of a month buy it in each later month.
+
+    The ``starters`` of a ``first_month`` count as ``buyers`` of a later month whether or not they
+    bought the pack in between.
+    """
     feeds = Feeds(spark, source)
     months = F.collect_set(F.trunc("event_date", "month")).alias("months")
     histories = keep_tenured(feeds.packs().groupBy(*BUYER).agg(months), feeds.master(), min_aon)
@@ -93,7 +101,11 @@ def pack_buyer_retention(
 def combo_migration(
     spark: SparkSession, source: Source, *, month: str = STUDY_MONTH, min_aon: int = MIN_AON
 ) -> DataFrame:
-    """Count how tenured subscribers move between combos from the month before to ``month``."""
+    """Count how tenured subscribers move between combos from the month before to ``month``.
+
+    A month without packs is the combo "none", so every tenured subscriber counts once. ``share`` is
+    a move's part of all who had its ``from_combo``.
+    """
     feeds = Feeds(spark, source).during(month_number(month, -1), month_number(month))
     return combo_moves(feeds.packs(), tenured_subscribers(feeds.master(), min_aon), month)
 
@@ -106,7 +118,11 @@ def combo_share_projection(
     min_aon: int = MIN_AON,
     horizons: Sequence[int] = (3, 12),
 ) -> DataFrame:
-    """Project each combo's subscribers if the moves into ``month`` go on month after month."""
+    """Project each combo's subscribers if the moves into ``month`` go on month after month.
+
+    Each of the ``horizons`` gives a column of expected subscribers, which adds up to the circle's
+    tenured subscribers. No combo is cut, however rare.
+    """
     moves = combo_migration(spark, source, month=month, min_aon=min_aon)
     start = f"{month_name(month)}_subscribers"
     return project_combos(moves, horizons).withColumnsRenamed({"state": "rchg_p", "start": start})

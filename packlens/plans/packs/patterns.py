@@ -46,7 +46,11 @@ def pack_patterns(
     min_support: float = MIN_SUPPORT,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Find a circle's frequent pack sets, from raw recharges by way of stored basket files."""
+    """Find a circle's frequent pack sets, from raw recharges by way of stored basket files.
+
+    One row per set that ``min_support`` of the baskets or more contain, with its label in
+    ``pattern`` and the exact number of those baskets in ``freq``.
+    """
     folder = output_folder(spark, output_dir, "pack_patterns")
     sink_baskets(baskets_of(Feeds(spark, source, [circle]), study, MINING_PLAIN), folder)
     return basket_file_patterns(spark, folder, min_support=min_support)
@@ -68,7 +72,10 @@ def repeat_pack_patterns(
     study: Study = NOVEMBER,
     min_support: float = MIN_SUPPORT,
 ) -> DataFrame:
-    """Find frequent sets of numbered purchases, in which buying a pack twice is a pattern."""
+    """Find frequent sets of numbered purchases, in which buying a pack twice is a pattern.
+
+    The pattern ``14_1,14_2,149_1`` stands for pack 14 at least twice together with pack 149.
+    """
     counts = purchase_counts_of(Feeds(spark, source, [circle]), study)
     return describe_patterns(frequent_repeat_itemsets(counts, min_support), separator=",")
 
@@ -80,7 +87,11 @@ def closed_pack_patterns(
     study: Study = NOVEMBER,
     min_support: float = MIN_SUPPORT,
 ) -> DataFrame:
-    """Mark which of each circle's frequent sets are closed or maximal; the rest add no news."""
+    """Mark which of each circle's frequent sets are closed or maximal; the rest add no news.
+
+    A set is closed if no larger set is in just as many baskets, and maximal if no larger set is
+    frequent at all.
+    """
     patterns = frequent_itemsets(baskets_of(Feeds(spark, source), study), ["circle"], min_support)
     return describe_patterns(mark_closed_and_maximal(patterns, ["circle"]), ["circle"])
 
@@ -92,7 +103,10 @@ def pattern_circle_contrast(
     study: Study = NOVEMBER,
     min_support: float = MIN_SUPPORT,
 ) -> DataFrame:
-    """Compare the circles on every set frequent in either, counted exactly also where rare."""
+    """Compare the circles on every set frequent in either, counted exactly also where rare.
+
+    Packs are matched by denomination. ``frequent_in`` names the circle, or is "both".
+    """
     members = baskets_of(Feeds(spark, source), study)
     tracked = track_patterns(members, [], "circle", CIRCLES, min_support)
     circle = F.col("circle")
@@ -116,7 +130,11 @@ def pattern_monthly_trend(
     min_aon: int = MIN_AON,
     min_support: float = MIN_SUPPORT,
 ) -> DataFrame:
-    """Follow the frequent sets from the month before ``month`` to the month after it."""
+    """Follow the frequent sets from the month before ``month`` to the month after it.
+
+    A set that is frequent in one of the three months has a row for each, with its exact count also
+    where it is rare, so that emerging and fading sets show.
+    """
     months = [shift_month(month, shift) for shift in (-1, 0, 1)]
     feeds = Feeds(spark, source).during(*map(month_number, months))
     purchases = with_event_month(filter_months(feeds.packs(), months[0], months[-1]))

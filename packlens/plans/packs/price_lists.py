@@ -46,7 +46,11 @@ def denomination_audit(spark: SparkSession, source: Source) -> DataFrame:
 def price_list_sensitivity(
     spark: SparkSession, source: Source, *, study: Study = NOVEMBER
 ) -> DataFrame:
-    """Show whose combo, or place in the cohort, depends on which KL price list is used."""
+    """Show whose combo, or place in the cohort, depends on which KL price list is used.
+
+    One row per tenured buyer of a disputed denomination, with their combo under each list. Those
+    who bought no other pack have no ``kpi_combo`` and leave the cohort.
+    """
     feeds = Feeds(spark, source, ["KL"])
     is_disputed = F.col("denomination").isin(*KL_DISPUTED)
     affected = (

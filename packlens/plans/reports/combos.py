@@ -50,7 +50,11 @@ def combo_report(
 def combo_circle_comparison(
     spark: SparkSession, source: Source, *, study: Study = NOVEMBER, top: int = TOP_COMBOS
 ) -> DataFrame:
-    """Set the circles side by side on every combo that leads in either, with its rank in both."""
+    """Set the circles side by side on every combo that leads in either, with its rank in both.
+
+    Each circle has the combo's size and its mean minutes, data in MB and net revenue. Where a
+    circle lacks the combo, the size is 0 and the rest null.
+    """
     measures = ["total_og", "data", "net_arpu"]
     sizes = combo_sizes(pooled_rows(Feeds(spark, source), study), *means(measures))
     ranked = with_position(sizes, ["circle"], size_order())
@@ -79,7 +83,10 @@ def top_combo_subscribers(
 def combo_kpi_summary(
     spark: SparkSession, source: Source, *, study: Study = NOVEMBER, top: int = TOP_COMBOS
 ) -> DataFrame:
-    """Give the spread of every KPI within each leading combo, as heavy users distort the means."""
+    """Give the spread of every KPI within each leading combo, as heavy users distort the means.
+
+    One row per circle, combo and KPI, with the exact extremes, quartiles and mean; data is in MB.
+    """
     pooled = materialize(pooled_rows(Feeds(spark, source), study))
     return summarise(keep_top_combos(pooled, top), COMBO, KPIS)
 

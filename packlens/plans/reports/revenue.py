@@ -26,7 +26,11 @@ DAYS_PER_YEAR = 365
 def loss_making_combos(
     spark: SparkSession, source: Source, *, study: Study = NOVEMBER
 ) -> DataFrame:
-    """Rank all combos by the money lost on their unprofitable rows, with the running share."""
+    """Rank all combos by the money lost on their unprofitable rows, with the running share.
+
+    Revenue is counted in whole cents. ``loss`` sums the rows below zero, and ``net_total`` all
+    rows, so it shows whether a combo's other buyers make up for them.
+    """
     net = cents(F.col("net_arpu"))
     losing = combo_sizes(
         kpi_rows(Feeds(spark, source), study),
@@ -138,7 +142,11 @@ def kpi_correlations(spark: SparkSession, source: Source, *, study: Study = NOVE
 
 
 def combo_arpu_trend(spark: SparkSession, source: Source, *, study: Study = NOVEMBER) -> DataFrame:
-    """Follow the gross and net revenue of each combo's members across the revenue deliveries."""
+    """Follow the gross and net revenue of each combo's members across the revenue deliveries.
+
+    Members keep their combo of the study month throughout. Of several lines for a member in one
+    delivery, the last counts.
+    """
     feeds = Feeds(spark, source, ARPU.layouts)
     return (
         latest_lines(feeds.monthly_arpu(), [*SUBSCRIBER, "file_date"], ["gross_arpu", "net_arpu"])

@@ -36,7 +36,11 @@ from packlens.sources.layouts import PROFILE, PROFILE_MEASURES
 def weekly_usage_by_combo(
     spark: SparkSession, source: Source, *, study: Study = NOVEMBER, anchor: date = WEEK_ANCHOR
 ) -> DataFrame:
-    """Give each combo's usage per member in the seven weeks around ``anchor``."""
+    """Give each combo's usage per member in the seven weeks around ``anchor``.
+
+    Every combo has all seven weeks. Sums are divided by all its ``members``, not only by the week's
+    ``active_members``.
+    """
     feeds = Feeds(spark, source)
     members = combos_of(feeds, study)
     records = week_buckets(_usage_between(feeds, *week_range(anchor)), anchor)
@@ -115,7 +119,11 @@ def profile_change_by_combo(
     pre: date = PRE_SNAPSHOT,
     post: date = POST_SNAPSHOT,
 ) -> DataFrame:
-    """Compare each combo's profile measures between two snapshots, over members seen in both."""
+    """Compare each combo's profile measures between two snapshots, over members seen in both.
+
+    A member counts for a measure if their last line in each snapshot has a number there; unlike a
+    usage counter, a blank is not 0.
+    """
     feeds = Feeds(spark, source, PROFILE.layouts)
     lines = profile_snapshots(feeds.profiles(), pre, post)
     latest = latest_lines(lines, [*SUBSCRIBER, "snapshot"], PROFILE_MEASURES)

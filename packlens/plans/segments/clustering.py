@@ -48,7 +48,12 @@ def segment_elbow(
     seed: int = SEED,
     kpi_dir: str | None = None,
 ) -> DataFrame:
-    """Give a circle's clustering cost (``wss``) and centres for 1 to ``max_k`` segments."""
+    """Give a circle's clustering cost (``wss``) and centres for 1 to ``max_k`` segments.
+
+    The cost is the summed squared distance of the scaled usage to the nearest centre; a good number
+    of segments is where it stops falling steeply. Reads the KPI files in ``kpi_dir``, or builds
+    them from ``source`` first.
+    """
     known_circles([circle])
     stored = pooled_from_files(spark, source, study, kpi_dir)
     pooled = materialize(stored.select("circle", *USAGE_MEASURES))
@@ -111,7 +116,11 @@ def segment_assignments(
     seed: int = SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fit ``k`` usage segments in each circle, and store the model and the labelled KPI rows."""
+    """Fit ``k`` usage segments in each circle, and store the model and the labelled KPI rows.
+
+    ``output_dir`` gets ``model.json``, with the centres and scaling bounds, and the table ``rows``,
+    with the unscaled KPIs and each row's nearest ``segment``.
+    """
     circles = known_circles(circles)
     pooled, bounds = pooled_with_bounds(Feeds(spark, source), study, USAGE_MEASURES)
     model = kmeans_segments(pooled, bounds, circles, k, seed)

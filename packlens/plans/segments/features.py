@@ -18,20 +18,29 @@ from packlens.sources.table import store
 
 
 def kpi_percentiles(spark: SparkSession, source: Source, *, study: Study = NOVEMBER) -> DataFrame:
-    """Compute every whole percentile of all 13 KPIs over both circles, exactly."""
+    """Compute every whole percentile of all 13 KPIs over both circles, exactly.
+
+    The rows for 1 and 99 are the clipping bounds. Nulls are left out, and data is in MB.
+    """
     pooled = materialize(pooled_rows(Feeds(spark, source), study).select(*KPIS))
     return percentile_table(pooled, KPIS, range(101))
 
 
 def clipped_kpis(spark: SparkSession, source: Source, *, study: Study = NOVEMBER) -> DataFrame:
-    """Pool both circles' KPI rows and hold each KPI between its 1st and 99th percentile."""
+    """Pool both circles' KPI rows and hold each KPI between its 1st and 99th percentile.
+
+    This keeps gateways and absurd figures from deciding a mean or a distance. Null stays null.
+    """
     return winsorize(*pooled_with_bounds(Feeds(spark, source), study, KPIS))
 
 
 def scaled_kpis(
     spark: SparkSession, source: Source, *, study: Study = NOVEMBER, output_dir: str | None = None
 ) -> DataFrame:
-    """Store all KPIs clipped and scaled to the range 0 to 1, and the bounds for other months."""
+    """Store all KPIs clipped and scaled to the range 0 to 1, and the bounds for other months.
+
+    ``output_dir`` gets the table ``features`` and the file ``bounds.json``.
+    """
     pooled, bounds = pooled_with_bounds(Feeds(spark, source), study, KPIS)
     folder = output_folder(spark, output_dir, "scaled_kpis")
     files.publish_json(spark, f"{folder}/bounds.json", bounds)
@@ -41,7 +50,11 @@ def scaled_kpis(
 def usage_principal_components(
     spark: SparkSession, source: Source, *, study: Study = NOVEMBER
 ) -> DataFrame:
-    """Find the main directions in which each circle's scaled usage differs between subscribers."""
+    """Find the main directions in which each circle's scaled usage differs between subscribers.
+
+    One row per circle, component and usage measure gives the ``loading``, with the component's
+    variance and its share of all variance.
+    """
     scaled = clip_and_scale(*pooled_with_bounds(Feeds(spark, source), study, USAGE_MEASURES))
     rows = []
     for (circle,), found in moments(scaled, ["circle"], USAGE_MEASURES).items():
@@ -63,7 +76,11 @@ def usage_principal_components(
 def usage_lookalikes(
     spark: SparkSession, source: Source, *, study: Study = NOVEMBER, neighbours: int = 5
 ) -> DataFrame:
-    """Find, exactly, the subscribers of the same circle whose scaled usage is nearest to each."""
+    """Find, exactly, the subscribers of the same circle whose scaled usage is nearest to each.
+
+    They serve as peers for offers and comparisons. Each subscriber has a row per neighbour, the
+    nearest first, with the Euclidean ``distance``.
+    """
     pooled, bounds = pooled_with_bounds(Feeds(spark, source), study, USAGE_MEASURES)
     subscribers = pooled.groupBy(*SUBSCRIBER).agg(*maxima(USAGE_MEASURES))
     return nearest_neighbours(segment_features(subscribers, bounds, CIRCLES), neighbours)

@@ -33,7 +33,11 @@ def repeatable_segments(
     study: Study = NOVEMBER,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fit a circle's eight fixed-start segments, and store them with the bounds as model.json."""
+    """Fit a circle's eight fixed-start segments, and store them with the bounds as model.json.
+
+    One row per segment, also an empty one, with its ``members``, its scaled centre and their summed
+    squared distances to it (``wss``).
+    """
     _, clustering, model = _fit(spark, source, circle, study)
     model.save(spark, f"{output_folder(spark, output_dir, 'repeatable_segments')}/model.json")
     segments = zip(clustering.members, clustering.centres, clustering.costs)
@@ -48,7 +52,11 @@ def repeatable_segments(
 def segment_combo_levels(
     spark: SparkSession, source: Source, *, circle: str = "MP", study: Study = NOVEMBER
 ) -> DataFrame:
-    """Show which combos dominate each fixed-start segment."""
+    """Show which combos dominate each fixed-start segment.
+
+    This is the text half of a segment's summary: its most common combos, and circles, with their
+    rows. Beyond seven, the last place holds all others.
+    """
     pooled, _, model = _fit(spark, source, circle, study)
     return segment_levels(attach_segments(pooled, model))
 
@@ -78,7 +86,11 @@ def segment_pack_affinity(
 def segment_silhouette(
     spark: SparkSession, source: Source, *, circle: str = "MP", study: Study = NOVEMBER
 ) -> DataFrame:
-    """Measure how well separated each fixed-start segment is, over all of its members."""
+    """Measure how well separated each fixed-start segment is, over all of its members.
+
+    A silhouette near 1 means that a member is far closer to its own segment than to the next one,
+    and below 0 that it would fit the other better.
+    """
     pooled, clustering, model = _fit(spark, source, circle, study)
     return (
         silhouettes(attach_segments(pooled, model), clustering)

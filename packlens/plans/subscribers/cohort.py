@@ -22,7 +22,10 @@ from packlens.sources.table import store
 def cohort_members(
     spark: SparkSession, source: Source, *, study: Study = NOVEMBER, output_dir: str | None = None
 ) -> DataFrame:
-    """Select the tenured subscribers who bought a pack in the study month, and store them."""
+    """Select the tenured subscribers who bought a pack in the study month, and store them.
+
+    Each member has one row, with their greatest ``aon`` and the days of their first and last pack.
+    """
     feeds = Feeds(spark, source)
     buyers = (
         study_packs(feeds, study)
@@ -37,7 +40,11 @@ def cohort_members(
 
 
 def cohort_funnel(spark: SparkSession, source: Source, *, study: Study = NOVEMBER) -> DataFrame:
-    """Count the subscribers left after each filter and join between recharges and KPI rows."""
+    """Count the subscribers left after each filter and join between recharges and KPI rows.
+
+    Each count is a part of the one before. ``tenured`` is the cohort, ``with_data`` are those who
+    get KPI rows, and ``with_voice`` those among them whose voice figures are not mere zero fill.
+    """
     feeds = Feeds(spark, source).during(study.month)
 
     def seen_in(records: DataFrame, flag: str) -> DataFrame:

@@ -39,7 +39,11 @@ def subscriber_kpis(
 def usage_decrement_kpis(
     spark: SparkSession, source: Source, *, study: Study = NOVEMBER, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the month's usage beside balance decrements, for members with records of both."""
+    """Export the month's usage beside balance decrements, for members with records of both.
+
+    A member needs a data record and a decrement record, and has one row however often the master
+    lists them. Only MP sends decrements, so data volume is in KB.
+    """
     feeds = Feeds(spark, source, DECREMENT.layouts).during(study.month)
     table = (
         combos_of(feeds, study)

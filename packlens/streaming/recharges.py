@@ -33,7 +33,11 @@ def stream_daily_pack_sales(
     output_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the daily sales of each denomination current, and set invalid lines aside."""
+    """Keep the daily sales of each denomination current, and set invalid lines aside.
+
+    A recharge counts on its own date, whenever it arrives. ``output_dir`` gets the tables ``sales``
+    and ``quarantine``.
+    """
     is_valid = F.col("status") == VALID
     lines = Feeds(spark, source, streaming=True).checked(RECHARGE)
     folder = output_folder(spark, output_dir, "stream_daily_pack_sales")
@@ -98,7 +102,10 @@ def stream_recharge_state(
     output_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep each subscriber's month-to-date combo and recharge measures current."""
+    """Keep each subscriber's month-to-date combo and recharge measures current.
+
+    A subscriber whose recharges of a month were all plain has no combo for it.
+    """
     recharges = with_event_month(Feeds(spark, source, streaming=True).recharges())
     folder = output_folder(spark, output_dir, "stream_recharge_state")
     state = StoredTable(spark, f"{folder}/state", RECHARGE_STATE_SCHEMA, BY_MONTH)

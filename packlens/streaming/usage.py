@@ -43,7 +43,10 @@ def stream_monthly_voice(
     output_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep each subscriber's month-to-date voice and SMS totals current."""
+    """Keep each subscriber's month-to-date voice and SMS totals current.
+
+    A late record adds to the month of its own date. ``last_date`` is the month's latest such date.
+    """
     folder = output_folder(spark, output_dir, "stream_monthly_voice")
     table = StoredTable(spark, f"{folder}/totals", MONTHLY_VOICE_SCHEMA, BY_MONTH)
 
