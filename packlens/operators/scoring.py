@@ -14,14 +14,18 @@ from packlens.operators.ranking import with_running_totals
 from packlens.sources import files
 
 REGULARISATION = 1e-3
+# Features are held between these quantiles, or a single gateway could decide their weights.
+LIMIT_QUANTILES = [0.005, 0.995]
+LIMIT_RANK_ERROR = 1e-4
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A fitted logistic model in readable form: a weight for each named feature column."""
+    """A fitted logistic model in readable form: each feature column's weight and two limits."""
 
     intercept: float
     weights: Mapping[str, float]
+    limits: Mapping[str, Sequence[float]]
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], outcome: str) -> "Scorecard":
@@ -29,15 +33,18 @@ class Scorecard:
         happened = F.col(outcome)
         yes, no = examples.agg(F.count_if(happened), F.count_if(~happened)).first()
         if not yes or not no:
-            return cls(math.log((yes + 1) / (no + 1)), {})
+            return cls(math.log((yes + 1) / (no + 1)), {}, {})
+        quantiles = examples.approxQuantile([*features], LIMIT_QUANTILES, LIMIT_RANK_ERROR)
+        limits = dict(zip(features, quantiles))
         training = examples.select(
-            array_to_vector(F.array(*features)).alias("features"),
+            array_to_vector(F.array(*_limited(limits).values())).alias("features"),
             happened.cast("double").alias("label"),
         )
         # With few features, reweighted least squares needs far fewer passes than gradient steps.
         learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, tol=1e-4)
         model = learner.fit(training)
-        return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
+        weights = dict(zip(features, model.coefficients.toArray().tolist()))
+        return cls(model.intercept, weights, limits)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorecard":
@@ -50,8 +57,8 @@ class Scorecard:
 
     def probability(self) -> Column:
         """The predicted chance of the outcome, from a row's feature columns."""
-        terms = [f"{weight!r}D * `{name}`" for name, weight in self.weights.items()]
-        return 1 / (1 + F.exp(-F.expr(" + ".join([f"{self.intercept!r}D", *terms]))))
+        terms = (value * self.weights[name] for name, value in _limited(self.limits).items())
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
 def ranking_quality(scored: DataFrame, outcome: str, rankings: Mapping[str, Column]) -> DataFrame:
@@ -77,3 +84,10 @@ def ranking_quality(scored: DataFrame, outcome: str, rankings: Mapping[str, Colu
             F.try_divide(F.sum(positives * outranked), F.sum(positives)).alias("auc"),
         )
     )
+
+
+def _limited(limits: Mapping[str, Sequence[float]]) -> dict[str, Column]:
+    return {
+        name: F.expr(f"least(greatest(`{name}`, {low!r}D), {high!r}D)")
+        for name, (low, high) in limits.items()
+    }

@@ -58,8 +58,8 @@ def loss_risk_scores(
     """Predict from usage and recharges alone which pack buyers have no positive net revenue.
 
     Every ``risk`` comes from a logistic model that never saw the subscriber's fold. The features
-    are square roots, which tame heavy users without any bounds to learn. A report sets the
-    held-out quality beside that of ranking by the lowest spend.
+    are square roots, which suit the long tails of usage. A report sets the held-out quality beside
+    that of ranking by the lowest spend.
     """
     measures = [*USAGE_MEASURES, *RECHARGE_MEASURES]
     features = {

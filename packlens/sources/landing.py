@@ -77,7 +77,7 @@ class TextLanding:
             raise ValueError(f"pattern {self.pattern!r} must contain {{feed}} and {{circle}}")
 
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """All lines of ``feed``, numbered for this read by a ``line_id`` that rises in each file."""
+        """All lines of ``feed``, with a ``line_id`` for this read that rises in each file."""
         patterns = self._patterns(feed)
         parts = [
             _with_landing_columns(spark.read.text(pattern), circle)

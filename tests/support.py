@@ -25,7 +25,10 @@ def write_tables(folder, tables):
         schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in columns)
         path = Path(folder) / f"{feed.table}.parquet" / f"{uuid.uuid4()}.parquet"
         path.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(tables.get(feed.table, []), schema), path)
+        # A running stream must never see a half-written file.
+        draft = path.with_name("_draft")
+        pq.write_table(pa.Table.from_pylist(tables.get(feed.table, []), schema), draft)
+        draft.rename(path)
     return str(folder)
 
 

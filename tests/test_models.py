@@ -81,6 +81,12 @@ def test_degenerate_examples_still_give_a_scorecard(spark, examples):
         assert (chance > 0.5) == happened
 
 
+def test_one_gateway_does_not_turn_a_scorecard_around(spark):
+    examples = [(x / 100, x < 300) for x in range(1000)] + [(1e8, True)]
+    table = small_table(spark, examples, "spend double, is_loss boolean")
+    assert Scorecard.fit(table, ["spend"], "is_loss").weights["spend"] < -1
+
+
 def test_lapse_scores_hold_up_in_the_next_month(spark, sample_dir, tmp_path):
     scores = plans.pack_lapse_scores(spark, sample_dir, output_dir=tmp_path).toPandas()
     truth = frame(

@@ -3,6 +3,7 @@
 import os
 import shutil
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -206,6 +207,25 @@ def test_text_files_of_any_age_match_across_the_end_of_a_month(spark, tmp_path):
     assert arrive("KL_recharge_2", "0555000001,2014-10-15,25") == [(14, 2, 7)]
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    record = {"circle": "KL", "raw_msisdn": "0555000001", "event_date": "11-03-14", "f2": "2"}
+    source, out = write_tables(tmp_path / "in", {"voice_records": [record]}), tmp_path / "out"
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            streaming.stream_monthly_voice, spark, source, output_dir=out, interval="1 second"
+        )
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_tables(source, {"voice_records": [record]})
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert job.result().select("records", "sms").collect() == [(2, 4)]
+
+
 def test_a_stream_refuses_a_table_that_another_checkpoint_filled(spark, odd_dir, tmp_path):
     streaming.stream_recharge_dedup(spark, odd_dir, output_dir=tmp_path / "first")
     shutil.copytree(tmp_path / "first" / "recharges", tmp_path / "second" / "recharges")
