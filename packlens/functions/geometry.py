@@ -8,9 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# Squared distances this close count as equal, so that rounding never decides a segment.
-TIE_TOLERANCE = 1e-9
-
 # Tasks get this module with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,16 +27,21 @@ def squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return np.maximum(distances, 0, out=distances)
 
 
-def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def nearest_centres(
+    points: np.ndarray, centres: np.ndarray, tie_tolerance: float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
     """The index of each point's nearest centre, the lowest among ties, and its squared distance."""
     distances = squared_distances(centres, points)
-    least = distances.min(axis=0)
-    return (distances <= least + TIE_TOLERANCE).argmax(axis=0), least
+    nearest = (distances <= distances.min(axis=0) + tie_tolerance).argmax(axis=0)
+    offsets = points - centres[nearest]
+    return nearest, np.einsum("ij,ij->i", offsets, offsets)
 
 
-def cluster_totals(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def cluster_totals(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, tie_tolerance: float = 0.0
+) -> np.ndarray:
     """A row per centre: its points' weight, weighted squared distances and weighted coordinates."""
-    nearest, distances = nearest_centres(points, centres)
+    nearest, distances = nearest_centres(points, centres, tie_tolerance)
     membership = np.zeros((len(centres), len(points)))
     membership[nearest, np.arange(len(points))] = weights
     return np.column_stack([membership.sum(axis=1), membership @ distances, membership @ points])

@@ -8,6 +8,7 @@ lacks: a fixed start, a rule for ties, and k = 1.
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -19,7 +20,6 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from packlens.config import SEED
 from packlens.functions.geometry import (
-    TIE_TOLERANCE,
     as_matrix,
     cluster_totals,
     nearest_centres,
@@ -29,9 +29,11 @@ from packlens.functions.measures import lot
 from packlens.session import materialize
 
 MAX_ITERATIONS = 1000
-# A freely started model is done when no centre is farther than this from its members' mean.
+# A freely started model is done when no centre is farther from its members' mean than this, nor
+# than this share of a typical point's distance to its centre.
 TOLERANCE = 9e-4
-# Below this, a centre has moved only by the order in which its points were added up.
+RELATIVE_TOLERANCE = 0.01
+# Differences below this come only from the order in which numbers were added up.
 ROUNDING_NOISE = 1e-13
 # Starting centres are picked from at most this many points per circle.
 SEED_SAMPLE = 2048
@@ -59,6 +61,12 @@ class Clustering:
     members: np.ndarray
     costs: np.ndarray
 
+    def tolerance(self) -> float:
+        """How far a centre may be from its members' mean; a single one reaches it in one step."""
+        if len(self.centres) == 1:
+            return 0.0
+        return min(TOLERANCE, RELATIVE_TOLERANCE * np.sqrt(self.costs.sum() / self.members.sum()))
+
     def in_canonical_order(self) -> "Clustering":
         """Order the segments from light to heavy usage, whatever the start was."""
         order = np.lexsort([*self.centres.T, self.centres.sum(axis=1)])
@@ -80,9 +88,10 @@ class Sample:
 
     def add_centres(self, centres: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
         """Extend ``centres`` to ``k`` by greedy k-means++, or until every point is a centre."""
+        resolution = ROUNDING_NOISE * (self.points**2).sum(axis=1)
         while len(centres) < k:
             gaps = self._gaps(centres)
-            pull = self.weights * np.where(gaps > 2 * TIE_TOLERANCE, gaps, 0)
+            pull = self.weights * np.where(gaps > resolution, gaps, 0)
             if not pull.any():
                 break
             candidates = random.choice(self.points, CANDIDATES_PER_CENTRE, p=pull / pull.sum())
@@ -114,11 +123,19 @@ class PointSet:
         self.sizes = dict(self.points.groupBy("circle").count().collect())
 
     def fit_from(
-        self, circle: str, centres: np.ndarray, max_iterations: int = MAX_ITERATIONS
+        self,
+        circle: str,
+        centres: np.ndarray,
+        tie_tolerance: float,
+        max_iterations: int = MAX_ITERATIONS,
     ) -> Clustering:
-        """Iterate from the given centres until no point changes segment; empty ones stay put."""
+        """Iterate from the given centres until no point changes segment; empty ones stay put.
+
+        Squared distances within ``tie_tolerance`` count as equal, and the lowest segment wins.
+        """
         model = Model(circle, len(centres))
-        return self._iterate({model: centres}, ROUNDING_NOISE, max_iterations)[model]
+        totals_of = partial(cluster_totals, tie_tolerance=tie_tolerance)
+        return self._iterate({model: centres}, totals_of, lambda _: 0.0, max_iterations)[model]
 
     def fit(
         self,
@@ -138,7 +155,7 @@ class PointSet:
         starts = {m: samples[m.circle].best_start(m.k, tries, random[m]) for m in models}
         fitted: dict[Model, Clustering] = {}
         while starts:
-            fitted |= self._iterate(starts, TOLERANCE, max_iterations)
+            fitted |= self._iterate(starts, cluster_totals, Clustering.tolerance, max_iterations)
             # A centre that lost all its points is seeded anew, which always lowers the cost.
             starts = {
                 m: samples[m.circle].add_centres(found.centres[found.members > 0], m.k, random[m])
@@ -159,19 +176,23 @@ class PointSet:
         return self._sum_over_points(shared, wanted, [tuple(map(len, both)) for _, both in wanted])
 
     def _iterate(
-        self, starts: Mapping[Model, np.ndarray], tolerance: float, max_iterations: int
+        self,
+        starts: Mapping[Model, np.ndarray],
+        totals_of: BlockMeasure,
+        tolerance_of: Callable[[Clustering], float],
+        max_iterations: int,
     ) -> dict[Model, Clustering]:
+        """Move the centres to their members' means, pass after pass, until each model is done."""
         moving, fitted = dict(starts), {}
         for _ in range(max_iterations):
             wanted = [(model.circle, centres) for model, centres in moving.items()]
             shapes = [(len(centres), 2 + centres.shape[1]) for centres in moving.values()]
-            sums = self._sum_over_points(cluster_totals, wanted, shapes)
+            sums = self._sum_over_points(totals_of, wanted, shapes)
             for (model, centres), totals in zip(list(moving.items()), sums):
                 fitted[model] = Clustering(centres, totals[:, 0].astype(np.int64), totals[:, 1])
                 moving[model] = _means(totals, centres)
-                # A single centre reaches the exact mean in one step, so it need not stop short.
-                allowed = tolerance if len(centres) > 1 else ROUNDING_NOISE
-                if np.linalg.norm(moving[model] - centres, axis=1).max() <= allowed:
+                longest_move = np.linalg.norm(moving[model] - centres, axis=1).max()
+                if longest_move <= tolerance_of(fitted[model]) + ROUNDING_NOISE:
                     del moving[model]
             if not moving:
                 break

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packlens.config import KPIS, SEED, SEGMENT_COUNT, USAGE_MEASURES
-from packlens.functions.geometry import TIE_TOLERANCE
 from packlens.functions.measures import per_circle
 from packlens.operators.kmeans import Clustering, Model, PointSet
 from packlens.operators.quantiles import summarise
@@ -16,6 +15,9 @@ from packlens.operators.ranking import top_per_group
 from packlens.operators.scaling import Bounds, clip_and_scale
 from packlens.sources import files
 
+# Many points are exactly as far from two of the fixed starting centres. Squared distances this
+# close count as equal there, so that rounding never decides a segment.
+FIXED_START_TIES = 1e-9
 MAX_LEVELS = 7
 OTHER_LEVELS = "(Other)"
 
@@ -26,6 +28,7 @@ class SegmentModel:
 
     bounds: Bounds
     centres: Mapping[str, list[list[float]]]
+    tie_tolerance: float = 0.0
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as one JSON file."""
@@ -72,7 +75,8 @@ def kmeans_from_axes(pooled: DataFrame, bounds: Bounds, circle: str) -> Clusteri
     """Cluster without any randomness: from the origin and the unit vector of each measure."""
     dimensions = len(USAGE_MEASURES)
     start = np.vstack([np.zeros(dimensions), np.eye(dimensions)])
-    return PointSet(segment_features(pooled, bounds, [circle])).fit_from(circle, start)
+    points = PointSet(segment_features(pooled, bounds, [circle]))
+    return points.fit_from(circle, start, FIXED_START_TIES)
 
 
 def attach_segments(rows: DataFrame, model: SegmentModel) -> DataFrame:
@@ -87,13 +91,13 @@ def attach_segments(rows: DataFrame, model: SegmentModel) -> DataFrame:
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
     centres = per_circle({circle: F.lit(found) for circle, found in model.centres.items()})
-    ties = F.transform("distances", lambda distance: distance <= F.col("least") + TIE_TOLERANCE)
+    ties = F.transform("distances", lambda distance: distance <= F.col("near_enough"))
     segment = F.col("segment")
     return (
         segment_features(rows, model.bounds, list(model.centres))
         .withColumn("centres", centres.cast("array<array<double>>"))
         .withColumn("distances", F.transform("centres", distance_to))
-        .withColumn("least", F.array_min("distances"))
+        .withColumn("near_enough", F.array_min("distances") + model.tie_tolerance)
         .withColumn("segment", F.array_position(ties, True).cast("int"))
         .select(
             *rows.columns,

@@ -14,6 +14,7 @@ from packlens.operators.cohort import keep_tenured
 from packlens.operators.kmeans import Clustering
 from packlens.operators.kpis import monthly_kpi_table
 from packlens.operators.segments import (
+    FIXED_START_TIES,
     SegmentModel,
     attach_segments,
     kmeans_from_axes,
@@ -150,4 +151,5 @@ def _fit(
     known_circles([circle])
     pooled, bounds = pooled_with_bounds(Feeds(spark, source), study, USAGE_MEASURES)
     clustering = kmeans_from_axes(pooled, bounds, circle)
-    return pooled, clustering, SegmentModel(bounds, {circle: clustering.centres.tolist()})
+    model = SegmentModel(bounds, {circle: clustering.centres.tolist()}, FIXED_START_TIES)
+    return pooled, clustering, model

@@ -12,8 +12,9 @@ from packlens.config import CIRCLES, KPIS, USAGE_MEASURES
 from packlens.operators import kmeans
 from packlens.operators.kmeans import Model, PointSet
 from packlens.operators.neighbours import nearest_neighbours
+from packlens.operators.scaling import clipping_bounds
 from packlens.operators.segment_count import adjusted_rand_index, compare_segment_counts
-from packlens.operators.segments import SegmentModel
+from packlens.operators.segments import SegmentModel, attach_segments, kmeans_segments
 from packlens.plans.statements import statement_path
 from packlens.session import small_table
 from tests.support import all_distances, assert_same_rows, frame, lines_in, scaled_usage
@@ -82,6 +83,14 @@ def test_fits_ignore_row_order_and_partitioning(spark, sliced_spark, planted):
     assert_converged(planted, first.centres)
 
 
+def test_points_dwarfed_by_a_repeated_gateway_are_still_told_apart(spark, planted):
+    usage = np.vstack([np.pad(planted + 1, [(0, 0), (0, 3)]), np.full((3000, 7), 1e7)])
+    pooled = spark.createDataFrame(pd.DataFrame(usage, columns=USAGE_MEASURES).assign(circle="MP"))
+    model = kmeans_segments(pooled, clipping_bounds(pooled, USAGE_MEASURES), ["MP"], k=5)
+    sizes = attach_segments(pooled, model).groupBy("segment").count().collect()
+    assert sorted(sizes) == [(1, 1500), (2, 1500), (3, 1500), (4, 1500), (5, 3000)]
+
+
 def test_a_centre_without_points_is_seeded_anew(spark, planted, monkeypatch):
     one_far_away = np.vstack([np.eye(4)[:3], np.full(4, 9.0)])
     monkeypatch.setattr(kmeans.Sample, "best_start", lambda *_: one_far_away)
