@@ -1,16 +1,19 @@
 """Choosing packs to offer. Offers are worked out once per different basket, then handed out."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlens.config import SUBSCRIBER
-from packlens.operators.affinity import pack_buyers, pair_affinities
+from packlens.operators.affinity import pack_buyers, pair_counts
 from packlens.operators.joins import broadcast_if_small, join_per_key
 from packlens.operators.ranking import top_per_group, with_position
 from packlens.session import materialize
 
 BASKET = ["circle", "items"]
 
+# Tastes are learnt from the packs in this share of all baskets. Rarer values are mostly stray
+# amounts, and at most a thousand times the mean basket size can pass, however large the feeds are.
+ESTABLISHED_SHARE = 0.001
 # Added to a pack's buyers, so that a handful of purchases makes no strong association.
 DAMPING = 5
 # Weaker associations say no more about a subscriber's taste than the best-seller list does.
@@ -28,54 +31,69 @@ def hand_out_offers(members: DataFrame, candidates: DataFrame, score: str, count
     return matched.select(*SUBSCRIBER, F.inline("offers"))
 
 
-def best_seller_candidates(weighted: DataFrame, count: int) -> DataFrame:
+def sales_ranking(weighted: DataFrame) -> DataFrame:
+    """From ``distinct_baskets``: the ``buyers``, ``share`` and ``position`` of each ``pack``."""
+    packs = pack_buyers(weighted, ["circle"]).withColumn("share", F.expr("buyers / baskets"))
+    ranked = with_position(packs, ["circle"], [F.desc("buyers"), "pack"])
+    return broadcast_if_small(materialize(ranked))
+
+
+def best_seller_candidates(weighted: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
     """For each of the ``distinct_baskets``, at least the ``count`` best sellers that it lacks.
 
-    The ``score`` is the share of all baskets that hold the pack. A basket of n packs can rule out
-    only n best sellers, so it needs to see just the first n + ``count``.
+    The ``score`` is the pack's share of all baskets. A basket of n packs can rule out only n best
+    sellers, so it needs to see just the first n + ``count`` of the ``sales_ranking``.
     """
-    shares = pack_buyers(weighted, ["circle"]).selectExpr(
-        "circle", "pack AS denomination", "buyers / baskets AS score"
-    )
-    best_sellers = materialize(with_position(shares, ["circle"], [F.desc("score"), "denomination"]))
     places = F.sequence(F.lit(1).cast("bigint"), F.size("items") + count)
     return (
         weighted.withColumn("position", F.explode(places))
-        .join(broadcast_if_small(best_sellers), ["circle", "position"])
+        .join(ranking, ["circle", "position"])
+        .withColumnsRenamed({"pack": "denomination", "share": "score"})
         .transform(_not_yet_bought)
     )
 
 
-def taste_candidates(weighted: DataFrame, best_sellers: DataFrame) -> DataFrame:
-    """Score the packs that each of the ``distinct_baskets`` lacks by what similar buyers hold.
+def taste_candidates(weighted: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
+    """For each of the ``distinct_baskets``, at least the ``count`` packs that suit it best.
 
-    Every pack in the basket adds the share of its buyers who also bought the candidate. Packs that
-    nothing in the basket points to follow all others, in the order of ``best_seller_candidates``.
+    Every pack in the basket adds the share of its buyers who also bought the candidate to the
+    ``score``. The packs that nothing in the basket points to all follow, in the order of sales.
     """
-
-    def link(source: str, target: str) -> Column:
-        return F.struct(
-            F.col(f"pack_{source}").alias("pack"),
-            F.col(f"pack_{target}").alias("denomination"),
-            (F.col("buyers_both") / (F.col(f"buyers_{source}") + DAMPING)).alias("score"),
-        )
-
-    links = materialize(
-        pair_affinities(weighted, ["circle"])
-        .select("circle", F.inline(F.array(link("a", "b"), link("b", "a"))))
-        .where(F.col("score") >= MIN_ASSOCIATION)
-    )
     associated = (
         weighted.withColumn("pack", F.explode("items"))
-        .join(broadcast_if_small(links), ["circle", "pack"])
+        .join(_associations(weighted, ranking), ["circle", "pack"])
         .transform(_not_yet_bought)
     )
-    fallback = F.max("share") * MIN_ASSOCIATION
+    best_sellers = best_seller_candidates(weighted, ranking, count)
     return (
-        associated.unionByName(best_sellers.withColumnRenamed("score", "share"), True)
+        associated.unionByName(
+            best_sellers.withColumnRenamed("score", "share"), allowMissingColumns=True
+        )
         .groupBy(*BASKET, "denomination")
-        .agg(F.coalesce(F.sum("score"), fallback).alias("score"))
+        .agg(F.coalesce(F.sum("score"), F.max("share") * MIN_ASSOCIATION).alias("score"))
+    )
+
+
+def _associations(weighted: DataFrame, ranking: DataFrame) -> DataFrame:
+    """The ``score`` with which each established ``pack`` points to another ``denomination``."""
+    established = (
+        ranking.where((F.col("share") >= ESTABLISHED_SHARE) & (F.col("buyers") > 1))
+        .groupBy("circle")
+        .agg(F.collect_list("pack").alias("established"))
+    )
+    tastes = weighted.join(F.broadcast(established), "circle").select(
+        "circle", F.array_intersect("items", "established").alias("items"), "holders"
+    )
+    both_ways = F.expr("stack(2, pack_a, pack_b, pack_b, pack_a) AS (pack, denomination)")
+    score = F.col("buyers_both") / (F.col("buyers") + DAMPING)
+    links = (
+        pair_counts(tastes, ["circle"])
+        .select("circle", "buyers_both", both_ways)
+        .join(ranking, ["circle", "pack"])
+        .select("circle", "pack", "denomination", score.alias("score"))
+        .where(F.col("score") >= MIN_ASSOCIATION)
     )
+    return broadcast_if_small(materialize(links))
 
 
 def _not_yet_bought(candidates: DataFrame) -> DataFrame:

@@ -8,7 +8,12 @@ from packlens.feeds import Feeds
 from packlens.functions.labels import pack_set
 from packlens.functions.periods import is_in_month, month_start
 from packlens.operators.cohort import keep_tenured
-from packlens.operators.offers import best_seller_candidates, hand_out_offers, taste_candidates
+from packlens.operators.offers import (
+    best_seller_candidates,
+    hand_out_offers,
+    sales_ranking,
+    taste_candidates,
+)
 from packlens.operators.patterns import distinct_baskets
 from packlens.session import materialize, output_folder
 from packlens.sources.landing import Source
@@ -32,14 +37,15 @@ def pack_recommendations(
     """
     histories = materialize(_histories(Feeds(spark, source), study, month))
     weighted = materialize(distinct_baskets(histories, ["circle"]))
-    best_sellers = best_seller_candidates(weighted, offers)
+    ranking = sales_ranking(weighted)
     folder = output_folder(spark, output_dir, "pack_recommendations")
     recommended = store(
-        hand_out_offers(histories, taste_candidates(weighted, best_sellers), "score", offers),
+        hand_out_offers(histories, taste_candidates(weighted, ranking, offers), "score", offers),
         f"{folder}/recommendations",
         ["circle"],
     )
 
+    best_sellers = best_seller_candidates(weighted, ranking, offers)
     baseline = hand_out_offers(histories, best_sellers, "score", offers)
     hits = (
         recommended.withColumn("method", F.lit("model"))
