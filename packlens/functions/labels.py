@@ -25,3 +25,12 @@ def label(items: Column | str, separator: str = "_") -> Column:
 def packs_of(combo: str = "rchg_p") -> Column:
     """The denominations in a column of labels."""
     return F.split(combo, "_").cast("array<bigint>")
+
+
+def in_natural_order(items: str = "items") -> Column:
+    """Sort text items by the numbers in them, so that 9 precedes 14, and 14_2 precedes 14_10."""
+
+    def keyed(item: Column) -> Column:
+        return F.struct(F.split(item, "_").try_cast("array<bigint>"), item.alias("item"))
+
+    return F.sort_array(F.transform(items, keyed))["item"]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from packlens.config import MIN_CONFIDENCE, MIN_SUPPORT, SUBSCRIBER
-from packlens.functions.labels import label
+from packlens.functions.labels import in_natural_order, label
 from packlens.operators.baskets import numbered_baskets
 from packlens.operators.joins import broadcast_if_small
 from packlens.session import materialize, run_concurrently
@@ -87,8 +87,7 @@ def frequent_repeat_itemsets(counts: DataFrame, min_support: float = MIN_SUPPORT
         "purchases", F.least("purchases", F.coalesce("depth", F.lit(1)))
     )
     found = frequent_itemsets(numbered_baskets(reachable), min_support=min_support)
-    as_numbers = F.transform("items", lambda item: F.split(item, "_").cast("array<bigint>"))
-    return found.withColumn("items", F.transform(F.sort_array(as_numbers), lambda p: label(p)))
+    return found.withColumn("items", in_natural_order())
 
 
 def association_rules(

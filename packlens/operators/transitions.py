@@ -63,11 +63,11 @@ def project_combos(moves: DataFrame, horizons: Sequence[int]) -> DataFrame:
             mass = materialize(mass)
         if month in horizons:
             stand_ins = mass.where(F.col("state") == AS_AT_START)
-            spread = stand_ins.selectExpr("circle", "mass AS spread")
+            per_circle = stand_ins.selectExpr("circle", "mass AS spread")
             expected = F.zeroifnull("mass") + F.zeroifnull("spread") * F.col("start_share")
             result = (
                 result.join(mass, STATE, "left")
-                .join(F.broadcast(spread), "circle", "left")
+                .join(F.broadcast(per_circle), "circle", "left")
                 .select(*result.columns, expected.alias(f"after_{month}_months"))
             )
     return result.drop("start_share")

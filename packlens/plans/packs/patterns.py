@@ -14,7 +14,7 @@ from packlens.config import (
     Study,
 )
 from packlens.feeds import Feeds
-from packlens.functions.labels import label, packs_of
+from packlens.functions.labels import in_natural_order, label, packs_of
 from packlens.functions.measures import sums
 from packlens.functions.periods import month_number, shift_month
 from packlens.operators.baskets import baskets
@@ -57,11 +57,15 @@ def pack_patterns(
 
 
 def basket_file_patterns(
-    spark: SparkSession, source: str, *, min_support: float = MIN_SUPPORT
+    spark: SparkSession, source: str, *, min_support: float = MIN_SUPPORT, separator: str = "_"
 ) -> DataFrame:
-    """Find the frequent pack sets in the basket files that the glob ``source`` matches."""
-    stored = scan_baskets(spark, source)
-    return describe_patterns(frequent_itemsets(stored, min_support=min_support))
+    """Find the frequent sets in the basket files that the glob ``source`` matches.
+
+    Items are any text. For the files of ``numbered_repeat_purchases``, whose items hold an
+    underscore themselves, choose another ``separator`` for the labels.
+    """
+    found = frequent_itemsets(scan_baskets(spark, source), min_support=min_support)
+    return describe_patterns(found.withColumn("items", in_natural_order()), separator=separator)
 
 
 def repeat_pack_patterns(

@@ -108,17 +108,20 @@ def pack_buyer_contrast(
     ]
     combos = materialize(
         combo_sizes(pooled_rows(Feeds(spark, source), study), F.array(*per_kpi).alias("kpis"))
-    ).select(*COMBO, F.inline("kpis"))
-    everyone = combos.groupBy("circle", "kpi").agg(
-        F.sum("values").alias("all_values"), F.sum("total").alias("all_total")
+    )
+    per_circle_and_kpi = (
+        combos.select("circle", F.inline("kpis"))
+        .groupBy("circle", "kpi")
+        .agg(F.sum("values").alias("all_values"), F.sum("total").alias("all_total"))
     )
     other_count = F.col("all_values") - F.col("values")
     other_total = F.col("all_total") - F.col("total")
     return (
         combos.withColumn("denomination", F.explode(packs_of()))
+        .select("circle", "denomination", F.inline("kpis"))
         .groupBy("circle", "denomination", "kpi")
         .agg(*sums(["values", "total"]))
-        .join(F.broadcast(everyone), ["circle", "kpi"])
+        .join(F.broadcast(per_circle_and_kpi), ["circle", "kpi"])
         .select(
             "circle",
             "denomination",

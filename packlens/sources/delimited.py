@@ -71,11 +71,10 @@ def scan_typed(
     return typed.dropna(subset=required) if required else typed
 
 
-def scan_baskets(spark: SparkSession, pattern: str, item_type: str = "bigint") -> DataFrame:
-    """One row per non-empty line of basket files, with its distinct ``items`` in order."""
-    items = F.array_remove("fields", "").cast(f"array<{item_type}>")
+def scan_baskets(spark: SparkSession, pattern: str) -> DataFrame:
+    """One row per non-empty line of basket files, with its distinct ``items`` as text."""
     lines = scan_delimited(spark, pattern).where(F.col("line") != "")
-    return lines.select(F.sort_array(F.array_distinct(items)).alias("items"))
+    return lines.select(F.array_distinct(F.array_remove("fields", "")).alias("items"))
 
 
 def scan_kpi_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -56,9 +56,10 @@ def test_typed_scan_drops_unreadable_lines(spark, text_files):
 
 
 def test_basket_lines_have_any_length(spark, tmp_path):
-    (tmp_path / "baskets").write_text("149,14,14\n\n25\n" + ",".join(map(str, range(5000))))
+    many = [str(item) for item in range(5000)]
+    (tmp_path / "baskets").write_text("149,14,14\n\n25,\n" + ",".join(many))
     baskets = delimited.scan_baskets(spark, str(tmp_path)).collect()
-    assert sorted(row["items"] for row in baskets) == [list(range(5000)), [14, 149], [25]]
+    assert sorted(row["items"] for row in baskets) == [many, ["149", "14"], ["25"]]
 
 
 @pytest.mark.parametrize(

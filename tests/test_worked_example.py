@@ -97,6 +97,8 @@ def test_purchase_lists_keep_repeats_and_the_key(spark, landing, out):
 def test_repeats_are_numbered_also_for_denomination_zero(spark, landing, out):
     plans.numbered_repeat_purchases(spark, landing, output_dir=out)
     assert sorted(lines_in(out)) == ["0_1", "110_1", "14_1,149_1", "14_1,14_2,149_1", "25_1"]
+    patterns = plans.basket_file_patterns(spark, str(out), min_support=0.4, separator=",")
+    assert sorted(row.pattern for row in patterns.collect()) == ["149_1", "14_1", "14_1,149_1"]
 
 
 def test_kpi_files_feed_the_combo_report(spark, landing, tmp_path):
