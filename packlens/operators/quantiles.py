@@ -50,6 +50,7 @@ def percentile_table(df: DataFrame, columns: Sequence[str], pcts: Sequence[int])
     last = F.least(F.ceil((F.col("smaller") + F.col("copies")) * step), F.lit(100))
     found = (
         ranks.withColumn("pct", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+        .where(f"pct IN ({', '.join(map(str, pcts))})")
         .groupBy("kpi", "pct", "value_count")
         .agg(percentile_of_ranks(F.col("pct")).alias("kpi_value"))
     )

@@ -13,6 +13,9 @@ from packlens.operators.quantiles import percentile_table
 Bounds = Mapping[str, Sequence[float | None]]
 
 CLIP_PERCENTILES = (1, 99)
+# From this many values on, only the tails of a column are sorted to find its bounds.
+SORT_TAILS_FROM = 200_000
+TAIL_MARGIN = 0.005
 
 
 def union_circles(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -24,8 +27,8 @@ def union_circles(tables: Mapping[str, DataFrame]) -> DataFrame:
 def clipping_bounds(
     pooled: DataFrame, columns: Sequence[str] = KPIS, pcts: tuple[int, int] = CLIP_PERCENTILES
 ) -> Bounds:
-    """The two exact percentiles of each column, over all rows together."""
-    table = percentile_table(pooled, columns, pcts).collect()
+    """The two exact percentiles of each column, over all rows of a materialised table."""
+    table = percentile_table(_flatten_middle(pooled, columns, pcts), columns, pcts).collect()
     found = {(row.kpi, row.pct): row.kpi_value for row in table}
     return {column: [found[column, pct] for pct in pcts] for column in columns}
 
@@ -55,3 +58,21 @@ def minmax_scale(df: DataFrame, bounds: Bounds) -> DataFrame:
 def clip_and_scale(df: DataFrame, bounds: Bounds) -> DataFrame:
     """Clip each bounded column and scale it to the range 0 to 1."""
     return minmax_scale(winsorize(df, bounds), bounds)
+
+
+def _flatten_middle(df: DataFrame, columns: Sequence[str], pcts: tuple[int, int]) -> DataFrame:
+    """Make the values that lie safely between two percentiles equal, which changes neither.
+
+    A sketch with a guaranteed rank error finds them. They then shuffle as one row per task.
+    """
+    counts = df.agg(*map(F.count, columns)).first()
+    long_columns = [name for name, count in zip(columns, counts) if count >= SORT_TAILS_FROM]
+    if not long_columns:
+        return df
+    shares = [pcts[0] / 100 + TAIL_MARGIN, pcts[1] / 100 - TAIL_MARGIN]
+    edges = df.approxQuantile(long_columns, shares, TAIL_MARGIN / 5)
+
+    def flatten(value: Column, low: float, high: float) -> Column:
+        return F.when((value > low) & (value < high), low).otherwise(value)
+
+    return df.withColumns({n: flatten(F.col(n), *edge) for n, edge in zip(long_columns, edges)})

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from packlens.operators.moments import moments
 from packlens.operators.quantiles import centred_ranks, percentile_table, summarise
 from packlens.operators.ranking import top_per_group, with_running_totals
-from packlens.operators.scaling import clip_and_scale, clipping_bounds, winsorize
-from packlens.session import small_table
+from packlens.operators.scaling import SORT_TAILS_FROM, clip_and_scale, clipping_bounds, winsorize
+from packlens.session import materialize, small_table
 from tests.support import assert_same_rows
 
 
@@ -83,6 +84,21 @@ def test_clipping_and_scaling(spark):
     assert scaled == pytest.approx([0, 0.010093, 0.020606, 0.031119, 1], abs=1e-6)
 
 
+def test_bounds_of_long_columns_are_exact_from_their_tails(spark):
+    random, rows = np.random.default_rng(8), SORT_TAILS_FROM + 7
+    table = pd.DataFrame(
+        {
+            "spread": random.lognormal(size=rows),
+            "tied": random.integers(0, 3, rows),
+            "mostly_zero": np.where(random.random(rows) < 0.988, 0, random.random(rows)),
+        }
+    )
+    columns = spark.createDataFrame(pa.Table.from_pandas(table))
+    bounds = clipping_bounds(materialize(columns), list(table))
+    for name in table:
+        assert bounds[name] == pytest.approx(np.percentile(table[name], [1, 99]), rel=1e-12)
+
+
 @pytest.mark.parametrize("values, scaled", [([5, 5, None], [0, 0, None]), ([None], [None])])
 def test_a_constant_scales_to_zero_and_null_stays_null(spark, values, scaled):
     rows = column(spark, values)

@@ -1,4 +1,7 @@
-"""Jobs that keep tables can be repeated, stopped and resumed without losing or doubling a row."""
+"""Jobs that keep tables can be repeated, stopped and resumed without losing or doubling a row.
+
+All phone numbers and records are made up for the tests.
+"""
 
 import os
 import shutil
