@@ -31,7 +31,8 @@ def pack_lapse_scores(
 
     A logistic model learns from the buyers of the month before, is stored, and scores the buyers of
     ``month``. The next month's records serve only for ``lapsed`` and for a report that sets the
-    model's quality beside that of ranking by the fewest packs bought.
+    model's quality beside that of ranking by the fewest packs bought; both mean something only once
+    that month has been delivered.
     """
     feeds = Feeds(spark, source)
     before, month, after = (shift_month(month, shift) for shift in (-1, 0, 1))

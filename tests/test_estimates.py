@@ -6,8 +6,9 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from packlens import plans
+from packlens import ParquetLanding, plans
 from packlens.plans.estimates import samples
+from packlens.sources.layouts import RECHARGE
 from tests.support import assert_same_rows, frame, lines_in, write_tables
 
 
@@ -87,6 +88,38 @@ def test_heavy_keys(spark, folder):
         assert abs(row.records - counts[key]) <= 0.001 * sizes[key]
 
 
+class CrowdedLanding:
+    """A million made-up recharges over ten days, nearly all from different numbers.
+
+    Three numbers hold a third, exactly 0.5% and just under 0.4% of them.
+    """
+
+    def __init__(self, empty_dir):
+        self.empty = ParquetLanding(empty_dir)
+
+    def read(self, spark, feed):
+        if feed is not RECHARGE:
+            return self.empty.read(spark, feed)
+        key = """CASE WHEN id % 200 = 0 THEN 2 WHEN id % 250 = 1 AND id > 1 THEN 3
+                      WHEN id % 3 = 0 THEN 1 ELSE 10 + id END"""
+        return spark.range(1_000_000, numPartitions=8).selectExpr(
+            "'KL' AS circle", f"format_string('%010d,2014-11-%d,14', {key}, id DIV 100000 + 1) line"
+        )
+
+
+def test_sketches_hold_when_there_are_far_more_keys_than_they_keep(spark, empty_dir):
+    source = CrowdedLanding(empty_dir)
+    rows = plans.approx_heavy_keys(spark, source).collect()
+    heavy = {int(row.msisdn): row.records for row in rows}
+    assert heavy == pytest.approx({1: 330_334, 2: 5_000}, abs=1_000)
+    buyers = 1_000_000 - 330_334 - 5_000 - 3_999 + 3
+    for row in plans.approx_pack_reach(spark, source).collect():
+        assert_near_count(row.buyers, buyers)
+    last_day = max(plans.approx_rolling_active_subscribers(spark, source).collect())
+    for estimate, share in zip(last_day[2:], (0.1, 0.7, 1), strict=True):
+        assert_near_count(estimate, share * buyers)
+
+
 def test_few_baskets_are_mined_whole(spark, odd_dir):
     exact = frame(
         odd_dir,
