@@ -3,13 +3,13 @@
 from packlens.config import Study
 from packlens.feeds import Feeds
 from packlens.session import build_session
-from packlens.sources.landing import Ingested, ParquetLanding, TextLanding
+from packlens.sources.landing import ParquetLanding, Prepared, TextLanding
 from packlens.sources.table import StoredTable
 
 __all__ = [
     "Feeds",
-    "Ingested",
     "ParquetLanding",
+    "Prepared",
     "StoredTable",
     "Study",
     "TextLanding",

@@ -10,7 +10,7 @@ from typing import Any, get_args, get_origin
 from packlens import plans, streaming
 from packlens.config import CIRCLES, NOVEMBER, Study
 from packlens.session import build_session
-from packlens.sources.landing import Ingested, TextLanding
+from packlens.sources.landing import Prepared, TextLanding
 
 JOBS: Mapping[str, Callable] = {
     name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
@@ -30,8 +30,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             source = TextLanding(source)
     except ValueError as error:
         parser.error(str(error))
-    if ingested_dir := options.pop("ingested"):
-        source = Ingested(source, ingested_dir)
+    stored = {name: options.pop(name) for name in ("ingest_dir", "kpi_dir")}
+    if any(stored.values()):
+        source = Prepared(source, **stored)
     result = job(build_session(), source, **options)
     if result_dir:
         result.write.parquet(result_dir)
@@ -50,7 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "source", help="folder of Parquet tables, or a glob of text files with {feed}, {circle}"
         )
-        command.add_argument("--ingested", help="output folder of the ingest jobs, to read from")
+        command.add_argument("--ingest-dir", help="output of the ingest jobs, to read events from")
+        command.add_argument("--kpi-dir", help="output of subscriber_kpis, to read KPI rows from")
         command.add_argument("--result", help="new folder for the returned rows, as Parquet")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

@@ -13,7 +13,7 @@ from packlens.config import CIRCLES, PLAIN, PriceLists, known_circles
 from packlens.functions.measures import any_of
 from packlens.operators import cleaning
 from packlens.sources import layouts
-from packlens.sources.landing import Ingested, Source, as_landing
+from packlens.sources.landing import Prepared, Source
 from packlens.sources.layouts import Feed
 from packlens.sources.table import Marks
 
@@ -73,7 +73,7 @@ class Feeds:
     ) -> None:
         self.spark = spark
         self.circles = known_circles(circles)
-        self._landing = as_landing(source)
+        self.source = source if isinstance(source, Prepared) else Prepared(source)
         self._streaming = streaming
         self._opened: dict[Feed, DataFrame] = {}
         self._deliveries: Sequence[Delivery] | None = None
@@ -103,7 +103,7 @@ class Feeds:
     def raw(self, feed: Feed) -> DataFrame:
         """The records of ``feed`` as they landed."""
         if feed not in self._opened:
-            open_feed = self._landing.stream if self._streaming else self._landing.read
+            open_feed = self.source.stream if self._streaming else self.source.read
             self._opened[feed] = self._in_circles(open_feed(self.spark, feed))
         records = self._opened[feed]
         if self._deliveries is None:
@@ -121,9 +121,8 @@ class Feeds:
     def valid(self, feed: Feed) -> DataFrame:
         """The valid records of ``feed``, from its ingested table if the source has one."""
         months = self._months if feed.is_dated else ()
-        wants_arrivals = self._streaming or self._deliveries is not None
-        if isinstance(self._landing, Ingested) and not wants_arrivals:
-            if (typed := self._landing.typed(self.spark, feed, months)) is not None:
+        if not self._streaming and self._deliveries is None:
+            if (typed := self.source.typed(self.spark, feed, months)) is not None:
                 return cleaning.typed_columns(self._in_circles(typed), feed)
         return cleaning.clean_feed(self.raw(feed), feed, months)
 

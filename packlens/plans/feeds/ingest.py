@@ -4,7 +4,7 @@ A load keeps two tables in ``<output_dir>/<feed>``: ``records``, partitioned by
 of the records' own dates, and ``quarantine``. Both remember which deliveries they hold and how long
 each was. Loading again skips those, and a delivery that has grown since replaces its former rows.
 
-Other jobs read the typed tables when they are given ``Ingested(source, output_dir)`` as a source.
+Other jobs read the typed tables when that folder is the ``ingest_dir`` of a ``Prepared`` source.
 """
 
 from collections.abc import Callable, Sequence

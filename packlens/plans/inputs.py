@@ -1,11 +1,11 @@
 """The derived tables from which many jobs start."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packlens.config import CIRCLES, MINING_PLAIN, NOVEMBER, PLAIN, PriceLists, Study
+from packlens.config import MINING_PLAIN, NOVEMBER, PLAIN, PriceLists, Study
 from packlens.feeds import Feeds
 from packlens.functions.periods import month_number, shift_month
 from packlens.operators.baskets import baskets, combo_keys, purchase_counts
@@ -15,7 +15,7 @@ from packlens.operators.kpis import kpi_table
 from packlens.operators.scaling import Bounds, clipping_bounds
 from packlens.session import materialize, output_folder
 from packlens.sources.delimited import scan_kpi_folders
-from packlens.sources.landing import Source
+from packlens.sources.files import check_settings, pin_settings
 from packlens.sources.sinks import sink_delimited
 
 
@@ -58,9 +58,10 @@ def purchase_counts_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
 
 
 def kpi_rows(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
-    """The KPI rows, with data volume in each circle's own unit."""
-    feeds = feeds.during(study.month)
-    return kpi_table(feeds.recharges(), feeds.voice(), feeds.data(), feeds.master(), study)
+    """The KPI rows, with data in each circle's own unit; from the source's KPI files, if any."""
+    if feeds.source.kpi_dir:
+        return _read_kpi_files(feeds, study, str(feeds.source.kpi_dir))
+    return _build_kpi_rows(feeds, study)
 
 
 def pooled_rows(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
@@ -76,23 +77,25 @@ def pooled_with_bounds(
     return pooled, clipping_bounds(pooled, columns)
 
 
-def store_kpi_files(feeds: Feeds, study: Study, path: str) -> DataFrame:
-    """Write the KPI rows as one folder of headerless files per circle, and read them back."""
-    sink_delimited(kpi_rows(feeds, study), path, partition_by=["circle"])
-    return scan_kpi_folders(feeds.spark, path)
-
-
-def pooled_from_files(
-    spark: SparkSession,
-    source: Source,
-    study: Study,
-    kpi_dir: str | None,
-    circles: Iterable[str] = CIRCLES,
-) -> DataFrame:
-    """Pooled rows from the KPI files in ``kpi_dir``; without one, the files are built first."""
-    feeds = Feeds(spark, source, circles)
-    if kpi_dir is None:
-        stored = store_kpi_files(feeds, study, output_folder(spark, None, "subscriber_kpis"))
-    else:
-        stored = scan_kpi_folders(spark, str(kpi_dir))
-    return rescale_units(stored.where(F.col("circle").isin(*feeds.circles)))
+def store_kpi_files(feeds: Feeds, study: Study, output_dir: str | None = None) -> DataFrame:
+    """Build the KPI rows, write one folder of headerless files per circle, and read them back."""
+    folder = output_folder(feeds.spark, output_dir, "subscriber_kpis")
+    sink_delimited(_build_kpi_rows(feeds, study), folder, partition_by=["circle"])
+    pin_settings(feeds.spark, folder, study=study)
+    return _read_kpi_files(feeds, study, folder)
+
+
+def pooled_from_files(feeds: Feeds, study: Study) -> DataFrame:
+    """Pooled rows from the source's KPI files; if it has none, they are stored first."""
+    stored = kpi_rows(feeds, study) if feeds.source.kpi_dir else store_kpi_files(feeds, study)
+    return rescale_units(stored)
+
+
+def _build_kpi_rows(feeds: Feeds, study: Study) -> DataFrame:
+    feeds = feeds.during(study.month)
+    return kpi_table(feeds.recharges(), feeds.voice(), feeds.data(), feeds.master(), study)
+
+
+def _read_kpi_files(feeds: Feeds, study: Study, folder: str) -> DataFrame:
+    check_settings(feeds.spark, folder, study=study)
+    return scan_kpi_folders(feeds.spark, folder).where(F.col("circle").isin(*feeds.circles))

@@ -33,15 +33,14 @@ def combo_report(
     circle: str = "KL",
     study: Study = NOVEMBER,
     top: int = TOP_COMBOS,
-    kpi_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Report mean usage, recharges and net revenue for a circle's most common combos.
 
-    Reads the KPI files in ``kpi_dir``, or builds them from ``source`` first, and writes the report
-    as one file with a header, the largest combo first.
+    Reads the KPI files of a ``Prepared`` source, or stores them first, and writes the report as one
+    file with a header, the largest combo first.
     """
-    rows = pooled_from_files(spark, source, study, kpi_dir, [circle])
+    rows = pooled_from_files(Feeds(spark, source, [circle]), study)
     report = materialize(leading_combo_report(rows, top).drop("circle"))
     sink_report(report, output_folder(spark, output_dir, "combo_report"), size_order())
     return order_report(report)

@@ -46,16 +46,15 @@ def segment_elbow(
     study: Study = NOVEMBER,
     max_k: int = 15,
     seed: int = SEED,
-    kpi_dir: str | None = None,
 ) -> DataFrame:
     """Give a circle's clustering cost (``wss``) and centres for 1 to ``max_k`` segments.
 
     The cost is the summed squared distance of the scaled usage to the nearest centre; a good number
-    of segments is where it stops falling steeply. Reads the KPI files in ``kpi_dir``, or builds
-    them from ``source`` first.
+    of segments is where it stops falling steeply. Reads the KPI files of a ``Prepared`` source, or
+    stores them first.
     """
     known_circles([circle])
-    stored = pooled_from_files(spark, source, study, kpi_dir)
+    stored = pooled_from_files(Feeds(spark, source), study)
     pooled = materialize(stored.select("circle", *USAGE_MEASURES))
     bounds = clipping_bounds(pooled, USAGE_MEASURES)
     rows = [
@@ -75,15 +74,15 @@ def segment_profiles(
     study: Study = NOVEMBER,
     k: int = SEGMENT_COUNT,
     seed: int = SEED,
-    kpi_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Split a circle into ``k`` usage segments and describe every KPI of each in its own unit.
 
-    Each segment gets a summary file with a header: a row per KPI, then its leading combos.
+    Reads the KPI files of a ``Prepared`` source, or stores them first. Each segment gets a summary
+    file with a header: a row per KPI, then its leading combos.
     """
     circles = known_circles([circle])
-    pooled = materialize(pooled_from_files(spark, source, study, kpi_dir))
+    pooled = materialize(pooled_from_files(Feeds(spark, source), study))
     model = kmeans_segments(pooled, clipping_bounds(pooled, USAGE_MEASURES), circles, k, seed)
     labelled = materialize(attach_segments(pooled, model).select("segment", "rchg_p", *KPIS))
     coordinates = [

@@ -29,11 +29,10 @@ def subscriber_kpis(
     """Build the month's KPI rows from four raw feeds: combo, usage, recharges, revenue, tenure.
 
     There is a row for every tenured master row of a subscriber who bought a pack and has a data
-    record. They are exported as one folder of headerless files per circle, which the report and
-    segment jobs accept as their ``kpi_dir``.
+    record. They are exported as one folder of headerless files per circle. As the ``kpi_dir`` of a
+    ``Prepared`` source, that output spares all report and segment jobs the feeds.
     """
-    folder = output_folder(spark, output_dir, "subscriber_kpis")
-    return store_kpi_files(Feeds(spark, source, circles), study, folder)
+    return store_kpi_files(Feeds(spark, source, circles), study, output_dir)
 
 
 def usage_decrement_kpis(

@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+SETTINGS_FILE = "_settings.json"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -56,11 +58,21 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(path)
 
 
-def pin_settings(spark: SparkSession, folder: str, **settings: Any) -> None:
-    """Tie a job's folder to the settings of its first run, so that no other run resumes from it."""
-    path = f"{folder}/settings.json"
-    wanted = {name: str(value) for name, value in settings.items()}
+def check_settings(spark: SparkSession, folder: str, **settings: Any) -> bool:
+    """Whether ``folder`` is pinned to these settings. It is an error if it is pinned to others."""
+    path = f"{folder}/{SETTINGS_FILE}"
     if not is_file(spark, path):
-        publish_json(spark, path, wanted)
-    elif (pinned := read_json(spark, path)) != wanted:
-        raise ValueError(f"{folder} was started with other settings: {pinned}")
+        return False
+    if (pinned := read_json(spark, path)) != _as_text(settings):
+        raise ValueError(f"{folder} was made with other settings: {pinned}")
+    return True
+
+
+def pin_settings(spark: SparkSession, folder: str, **settings: Any) -> None:
+    """Tie a job's folder to the settings of its first run, so that no other run builds on it."""
+    if not check_settings(spark, folder, **settings):
+        publish_json(spark, f"{folder}/{SETTINGS_FILE}", _as_text(settings))
+
+
+def _as_text(settings: dict[str, Any]) -> dict[str, str]:
+    return {name: str(value) for name, value in settings.items()}

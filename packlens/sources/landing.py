@@ -103,16 +103,18 @@ class TextLanding:
 
 
 @dataclass(frozen=True)
-class Ingested:
-    """A landing zone, with the ``folder`` in which the ingest jobs keep typed tables of it.
+class Prepared:
+    """A landing zone, with what earlier jobs have stored of it, so that it isn't worked out again.
 
-    Jobs then take valid events from those tables, as of the last load: nothing is parsed again, and
-    other months and circles are not read at all. Audits, streams and the feeds that have no such
-    table still come from the landing zone.
+    With ``ingest_dir``, the output of the ingest jobs, valid events come from the typed tables as
+    of their last load: nothing is parsed, and other months and circles are not read at all. With
+    ``kpi_dir``, the output of ``subscriber_kpis``, the KPI rows come from those files. All else,
+    such as audits and streams, still reads the landing zone.
     """
 
     source: Source
-    folder: str
+    ingest_dir: str | None = None
+    kpi_dir: str | None = None
 
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """All records of ``feed`` that have landed."""
@@ -124,8 +126,8 @@ class Ingested:
 
     def typed(self, spark: SparkSession, feed: Feed, months: Sequence[int]) -> DataFrame | None:
         """The ingested records of all or the given months, or None if the feed has no table."""
-        root = f"{self.folder}/{feed.name}/records"
-        if not StoredTable.exists(spark, root):
+        root = f"{self.ingest_dir}/{feed.name}/records"
+        if not self.ingest_dir or not StoredTable.exists(spark, root):
             return None
         records = StoredTable.open(spark, root).read()
         wanted = [F.col("event_month").endswith(f"-{month:02d}") for month in months]

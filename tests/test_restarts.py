@@ -12,7 +12,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from packlens import Ingested, ParquetLanding, StoredTable, Study, TextLanding, plans, streaming
+from packlens import ParquetLanding, Prepared, StoredTable, Study, TextLanding, plans, streaming
 from packlens.sources import files
 from tests.support import (
     assert_matches_statement,
@@ -67,11 +67,21 @@ def test_jobs_read_ingested_tables_without_parsing(spark, odd_dir, odd_tables, t
     for ingest in (plans.recharge_ingest, plans.voice_ingest, plans.data_ingest):
         ingest(spark, odd_dir, output_dir=tmp_path / "typed")
     not_ingested = {name: odd_tables[name] for name in ("subscriber_master", "decrement_records")}
-    source = Ingested(write_tables(tmp_path / "in", not_ingested), f"{tmp_path}/typed")
+    source = Prepared(write_tables(tmp_path / "in", not_ingested), ingest_dir=tmp_path / "typed")
     for job in (plans.subscriber_kpis, plans.basket_export, plans.weekly_kpi_export):
         assert_matches_statement(job(spark, source), job, odd_dir)
 
 
+def test_reports_read_stored_kpi_rows_of_the_same_study(spark, odd_dir, tmp_path):
+    plans.subscriber_kpis(spark, odd_dir, output_dir=tmp_path / "kpis")
+    source = Prepared("not read", kpi_dir=tmp_path / "kpis")
+    for job in (plans.loss_making_combos, plans.clipped_kpis):
+        assert_matches_statement(job(spark, source), job, odd_dir)
+    assert plans.segment_elbow(spark, source, max_k=2).count() == 2
+    with pytest.raises(ValueError, match="other settings"):
+        plans.combo_report(spark, source, study=Study(month=10))
+
+
 def test_a_delivery_that_has_grown_replaces_its_rows(spark, odd_tables, tmp_path):
     lines = odd_tables["recharge_lines"]
     for part in (lines[:500], lines[500:]):

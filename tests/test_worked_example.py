@@ -2,7 +2,7 @@
 
 import pytest
 
-from packlens import Feeds, Study, TextLanding, plans
+from packlens import Feeds, Prepared, Study, TextLanding, plans
 from packlens.operators.kpis import join_data, monthly_data
 from packlens.plans.inputs import members_of
 from tests.support import lines_in
@@ -108,9 +108,8 @@ def test_kpi_files_feed_the_combo_report(spark, landing, tmp_path):
         "9000000002,14_149,0.0,0.0,0.0,0.0,0.0,0.0,0.0,0.0,163.0,0,2,0.0,120",
         "9000000007,0,0.0,0.0,0.0,0.0,0.0,0.0,8.0,0.0,0.0,0,1,-4.0,300",
     ]
-    report = plans.combo_report(
-        spark, "not read", kpi_dir=tmp_path / "kpis", output_dir=tmp_path / "report"
-    )
+    stored = Prepared("not read", kpi_dir=tmp_path / "kpis")
+    report = plans.combo_report(spark, stored, output_dir=tmp_path / "report")
     assert len(list((tmp_path / "report").glob("part-*"))) == 1
     assert lines_in(tmp_path / "report") == [
         ",".join(report.columns),
