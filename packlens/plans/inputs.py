@@ -14,8 +14,8 @@ from packlens.operators.cohort import cohort, in_study_month, keep_tenured
 from packlens.operators.kpis import kpi_table
 from packlens.operators.scaling import Bounds, clipping_bounds
 from packlens.session import materialize, output_folder
+from packlens.sources import files
 from packlens.sources.delimited import scan_kpi_folders
-from packlens.sources.files import check_settings, pin_settings
 from packlens.sources.sinks import sink_delimited
 
 
@@ -81,7 +81,8 @@ def store_kpi_files(feeds: Feeds, study: Study, output_dir: str | None = None) -
     """Build the KPI rows, write one folder of headerless files per circle, and read them back."""
     folder = output_folder(feeds.spark, output_dir, "subscriber_kpis")
     sink_delimited(_build_kpi_rows(feeds, study), folder, partition_by=["circle"])
-    pin_settings(feeds.spark, folder, study=study)
+    for circle in feeds.circles:
+        files.pin_settings(feeds.spark, f"{folder}/circle={circle}", study=study)
     return _read_kpi_files(feeds, study, folder)
 
 
@@ -97,5 +98,9 @@ def _build_kpi_rows(feeds: Feeds, study: Study) -> DataFrame:
 
 
 def _read_kpi_files(feeds: Feeds, study: Study, folder: str) -> DataFrame:
-    check_settings(feeds.spark, folder, study=study)
+    """Read the KPI files, refusing those of another study and a folder that lacks a circle."""
+    for circle in feeds.circles:
+        if not files.matches_anything(feeds.spark, f"{folder}/circle={circle}"):
+            raise FileNotFoundError(f"{folder} has no KPI files of {circle}")
+        files.check_settings(feeds.spark, f"{folder}/circle={circle}", study=study)
     return scan_kpi_folders(feeds.spark, folder).where(F.col("circle").isin(*feeds.circles))

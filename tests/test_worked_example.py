@@ -116,6 +116,8 @@ def test_kpi_files_feed_the_combo_report(spark, landing, tmp_path):
         "14_149,2,7.5,1.5,2.0,0.5,9.5,1.5,60.25,25.0,170.0,2.5,80.5,0.0,0.5,40.25,260.0,1",
         "0,1,0.0,0.0,0.0,0.0,0.0,0.0,8.0,0.0,0.0,1.0,,-4.0,0.0,-4.0,300.0,2",
     ]
+    with pytest.raises(FileNotFoundError, match="no KPI files of MP"):
+        plans.clipped_kpis(spark, stored)
 
 
 def test_a_left_join_keeps_members_without_a_data_record(spark, landing):
