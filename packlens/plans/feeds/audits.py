@@ -97,48 +97,26 @@ def feed_control_totals(spark: SparkSession, source: Source) -> DataFrame:
 def key_match_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how well each feed's phone numbers match the master, raw and normalised.
 
-    Records are counted per spelling first, so the two joins see every key only a few times.
+    ``key_form`` tells whether the raw number is short, exact or long. The gap from ``matched_raw``
+    to ``matched_records`` is what normalising gains. Records are counted per spelling first, so the
+    two joins see every key only a few times.
     """
     feeds = Feeds(spark, source)
-    known = feeds.master().select(*SUBSCRIBER).distinct()
-
-    def phone_numbers(feed: Feed) -> DataFrame:
-        return feeds.checked(feed).where(F.col("status") == VALID).select("circle", "raw_msisdn")
-
-    spellings = (
-        for_each_feed(EVENT_FEEDS, phone_numbers)
-        .groupBy("feed", "circle", "raw_msisdn")
-        .agg(F.count("*").alias("records"))
-    )
-    length = F.length("raw_msisdn")
-    key_form = F.when(length > KEY_LENGTH, "long").when(length == KEY_LENGTH, "exact")
-    records = F.col("records")
-    keys = (
-        spellings.join(
-            known.selectExpr("circle", "msisdn AS raw_msisdn", "true AS is_known"),
-            ["circle", "raw_msisdn"],
-            "left",
-        )
-        .select(
-            "feed",
-            "circle",
-            key_form.otherwise("short").alias("key_form"),
-            F.col("raw_msisdn").alias("msisdn"),
-            records,
-            F.when(F.col("is_known"), records).otherwise(0).alias("matched_raw"),
-        )
+    known = feeds.master().select(*SUBSCRIBER).distinct().withColumn("is_known", F.lit(True))
+    matched = F.sum(F.when(F.col("is_known"), F.col("records")).otherwise(0))
+    return (
+        _spellings(feeds)
+        .join(known, SUBSCRIBER, "left")
         .transform(normalize_keys)
         .groupBy("feed", "key_form", *SUBSCRIBER)
-        .agg(*sums(["records", "matched_raw"]))
-    )
-    return (
-        keys.join(known.withColumn("is_known", F.lit(True)), SUBSCRIBER, "left")
+        .agg(*sums(["records"]), matched.alias("matched_raw"))
+        .join(known, SUBSCRIBER, "left")
         .groupBy("feed", "circle", "key_form")
         .agg(
-            F.sum(records).alias("records"),
+            F.sum("records").alias("records"),
             F.count("*").alias("distinct_keys"),
             F.sum("matched_raw").alias("matched_raw"),
-            F.sum(F.when(F.col("is_known"), records).otherwise(0)).alias("matched_records"),
+            matched.alias("matched_records"),
             F.count_if(F.isnull("is_known")).alias("unmatched_keys"),
         )
     )
@@ -191,3 +169,20 @@ def zero_recharge_subscribers(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return for_every_circle(counts)
+
+
+def _spellings(feeds: Feeds) -> DataFrame:
+    """The valid ``records`` of each feed per raw phone number (``msisdn``), with its form."""
+
+    def phone_numbers(feed: Feed) -> DataFrame:
+        valid = feeds.checked(feed).where(F.col("status") == VALID)
+        return valid.selectExpr("circle", "raw_msisdn AS msisdn")
+
+    length = F.length("msisdn")
+    key_form = F.when(length > KEY_LENGTH, "long").when(length == KEY_LENGTH, "exact")
+    return (
+        for_each_feed(EVENT_FEEDS, phone_numbers)
+        .groupBy("feed", *SUBSCRIBER)
+        .agg(F.count("*").alias("records"))
+        .withColumn("key_form", key_form.otherwise("short"))
+    )

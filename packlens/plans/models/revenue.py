@@ -73,7 +73,7 @@ def loss_risk_scores(
         .agg(*maxima(measures), F.bool_or(F.col("net_arpu") <= 0).alias("is_loss"))
         .withColumn("spend", F.col("bonus_rchg_amt") + F.col("non_bonus_rchg_amt"))
     )
-    # Losses are dealt out forwards and the others backwards, so all folds get the same of both.
+    # Dealing losses out forwards and the others backwards evens out both the sizes and the shares.
     shuffled = with_position(subscribers, ["is_loss"], [lot(SUBSCRIBER, seed), *SUBSCRIBER])
     seat = F.when(F.col("is_loss"), F.col("position") - 1).otherwise(-F.col("position"))
     examples = materialize(

@@ -13,7 +13,7 @@ from packlens.operators.baskets import (
     recharge_lists,
 )
 from packlens.operators.cohort import restrict_to_cohort, tenured_subscribers
-from packlens.plans.inputs import baskets_of, study_packs, purchase_counts_of
+from packlens.plans.inputs import baskets_of, purchase_counts_of, study_packs
 from packlens.session import materialize, output_folder
 from packlens.sources.landing import Source
 from packlens.sources.sinks import sink_baskets

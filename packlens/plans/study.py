@@ -11,14 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packlens.config import (
-    CIRCLES,
-    MINING_PLAIN,
-    NOVEMBER,
-    USAGE_MEASURES,
-    Study,
-    known_circles,
-)
+from packlens.config import CIRCLES, MINING_PLAIN, NOVEMBER, USAGE_MEASURES, Study, known_circles
 from packlens.feeds import Feeds
 from packlens.operators.cleaning import rescale_units
 from packlens.operators.combos import leading_combo_report, size_order

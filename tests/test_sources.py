@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from packlens import StoredTable, TextLanding, plans
+from packlens import StoredTable, TextLanding, plans, streaming
 from packlens.session import shared_folder, small_table
 from packlens.sources import delimited, files, layouts
 from packlens.sources.sinks import sink_delimited
-from tests.support import assert_same_rows, fail_on_call, lines_in
+from tests.support import assert_matches_statement, assert_same_rows, fail_on_call, lines_in
 
 SCHEMA = "month string, key string, amount bigint"
 
@@ -85,6 +85,13 @@ def test_a_feed_without_any_file_is_an_error(spark, tmp_path):
         plans.monthly_arpu_extract(spark, TextLanding(f"{tmp_path}/{{feed}}_{{circle}}*"))
 
 
+def test_landed_tables_may_be_partitioned(spark, odd_dir, tmp_path):
+    records = spark.read.parquet(f"{odd_dir}/voice_records.parquet")
+    records.write.partitionBy("circle", "file_date").parquet(f"{tmp_path}/voice_records.parquet")
+    for job in (plans.voice_ingest, streaming.stream_monthly_voice):
+        assert_matches_statement(job(spark, tmp_path), job, odd_dir)
+
+
 def test_exports_never_overwrite(spark, tmp_path):
     (tmp_path / "precious").write_text("kept")
     with pytest.raises(AnalysisException, match="already exists"):
