@@ -70,7 +70,7 @@ def master_arpu_upsert(
     folder = output_folder(spark, output_dir, "master_arpu_upsert")
     table = StoredTable(spark, folder, CURRENT_MASTER_SCHEMA)
     if "master" not in table.marks:
-        rows = feeds.master().withColumn("in_master", F.lit(True))
+        rows = feeds.master().selectExpr("msisdn", "net_arpu", "aon", "true AS in_master")
         table.merge(rows.to(table.schema), _current_rows, {"master": True})
     for delivery in feeds.deliveries(layouts.ARPU):
         if delivery.adds_to(table.marks):

@@ -13,7 +13,7 @@ from packlens import StoredTable, TextLanding, plans, streaming
 from packlens.session import shared_folder, small_table
 from packlens.sources import delimited, files, layouts
 from packlens.sources.sinks import sink_delimited
-from tests.support import assert_matches_statement, assert_same_rows, fail_on_call, lines_in
+from tests.support import FEEDS, assert_matches_statement, assert_same_rows, fail_on_call, lines_in
 
 SCHEMA = "month string, key string, amount bigint"
 
@@ -85,6 +85,32 @@ def test_a_feed_without_any_file_is_an_error(spark, tmp_path):
         plans.monthly_arpu_extract(spark, TextLanding(f"{tmp_path}/{{feed}}_{{circle}}*"))
 
 
+@pytest.fixture(scope="module")
+def odd_text(tmp_path_factory, odd_tables):
+    """The dirty feeds as one text file per delivery."""
+    folder = tmp_path_factory.mktemp("text")
+    for feed in FEEDS:
+        for row in odd_tables[feed.table]:
+            line = row.get("line") or ",".join(row.get(name) or "" for name in feed.split_columns)
+            circle = row.get("circle") or next(iter(feed.layouts))
+            with (folder / f"{circle}_{feed.name}_{row.get('file_date')}").open("a") as file:
+                print(line, file=file)
+    return TextLanding(f"{folder}/{{circle}}_{{feed}}_*")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        plans.late_data_restatement,
+        plans.master_arpu_upsert,
+        plans.profile_change_by_combo,
+        plans.usage_decrement_kpis,
+    ],
+)
+def test_text_files_give_the_same_results_as_tables(spark, odd_dir, odd_text, job):
+    assert_matches_statement(job(spark, odd_text), job, odd_dir)
+
+
 def test_landed_tables_may_be_partitioned(spark, odd_dir, tmp_path):
     records = spark.read.parquet(f"{odd_dir}/voice_records.parquet")
     records.write.partitionBy("circle", "file_date").parquet(f"{tmp_path}/voice_records.parquet")
