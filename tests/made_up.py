@@ -1,7 +1,9 @@
 """Small feeds with every kind of dirt. All numbers and damaged text are made up for the tests."""
 
 import random
-from datetime import date, timedelta
+from datetime import timedelta
+
+from packlens.functions.periods import month_start
 
 PLAIN = [10, 20, 50, 100, 60, 110, 47]
 PACKS = [14, 25, 29, 49, 149, 0, -25]
@@ -20,7 +22,7 @@ ODD_KEYS = ['55"5000001', " 55500002 ", "#555000003", "५५५0000004", "😀5
 ODD_LINES = [None, "", "END OF FILE", "NUMBER,SOLD_AT,VALUE", "a;b;c;d", ",,,", "||||||||", '"']
 
 
-def made_up_tables(subscribers=210, seed=7):
+def made_up_tables(subscribers=210, seed=7, first_month="2014-10"):
     """The rows of all seven tables. In each circle, one gateway has far more records than others.
 
     Each cohort must have over 100 members. Otherwise one basket is 1% of all, and every subset of
@@ -48,9 +50,12 @@ def made_up_tables(subscribers=210, seed=7):
     def line(separator, *fields):
         return separator.join(field or "" for field in fields + rng.choice([(), (), ("extra", "")]))
 
+    def day_of(month, day):
+        return month_start(first_month, month).replace(day=day)
+
     def events(count, form):
         for _ in range(count):
-            day = date(2014, 10, 1) + timedelta(rng.randrange(92))
+            day = month_start(first_month) + timedelta(rng.randrange(92))
             delay = timedelta(rng.choice([1, 1, 1, 2, 20]))
             yield dirty(day.strftime(form), ODD_DATES), day + delay
 
@@ -82,12 +87,12 @@ def made_up_tables(subscribers=210, seed=7):
                 for day, delivered in events(5 * activity, "%Y-%m-%d %H:%M"):
                     fields = {"raw_msisdn": phone(key), "event_date": day, "decrement": number(9)}
                     add("decrement_records", file_date=delivered, **fields)
-                for month in rng.choices([10, 11, 11, 12, 12], k=4):
+                for month in rng.choices([0, 1, 1, 2, 2], k=4):
                     measures = (number(90), number(9), "x", "y", "z", number(30))
                     text = line("|", "U", "Z", phone(key), *measures)
-                    add("profile_lines", file_date=date(2014, month, 6), line=text)
+                    add("profile_lines", file_date=day_of(month, 6), line=text)
             if circle == "KL":
-                for month in rng.choices([10, 11, 12], k=rng.randrange(5)):
+                for month in rng.choices([0, 1, 2], k=rng.randrange(5)):
                     text = line("|", dirty(key, ODD_PHONES), number(200), number(90), number(900))
-                    add("arpu_lines", file_date=date(2014, month, 5), line=text)
+                    add("arpu_lines", file_date=day_of(month, 5), line=text)
     return tables
