@@ -14,6 +14,7 @@ from packlens.llm.suffixes import as_strings, common_prefixes, leading, sizes, s
 FrontCoded = Iterator[tuple[int, bytes]]
 
 EXHAUSTED = (-1, b"")
+COMPRESSION_LEVEL = 4
 
 
 def sort_run(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,7 +31,8 @@ def encode_run(run: np.ndarray) -> bytes:
     before = run["behind"][:, ::-1][leading(behind, run["behind"].shape[1])[:, ::-1]]
     tails = run["ahead"][leading(ahead, window) & ~leading(shared, window)]
     # Numbers and text have unlike statistics, and so are compressed as two frames.
-    return zstandard.compress(numbers) + zstandard.compress(before.tobytes() + tails.tobytes())
+    frames = numbers, before.tobytes() + tails.tobytes()
+    return b"".join(zstandard.compress(frame, COMPRESSION_LEVEL) for frame in frames)
 
 
 def merge_runs(encoded: Sequence[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:

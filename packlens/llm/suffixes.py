@@ -156,3 +156,12 @@ def repeated_windows(suffixes: np.ndarray, shared: np.ndarray) -> np.ndarray:
         _, earliest = np.unique(same_ahead * (len(rivals) + 1) + same_behind, return_index=True)
         repeats[rivals[np.delete(owners, earliest)], distance] = True
     return repeats
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` consecutive values, by doubling the width."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values

@@ -1,5 +1,6 @@
 """Token ids of whole texts, with a memory of the words that a worker has already encoded."""
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -9,11 +10,16 @@ from tokenizers import Tokenizer
 
 from packlens.llm.texts import BLOCK_BYTES, Words, slices_by_size
 
-MAX_REMEMBERED_BYTES = 48 << 20
-WORDS_PER_CALL = 64
+MAX_REMEMBERED_BYTES = 64 << 20
+WORDS_PER_CALL = 256
 
-# Words in many settings, to tell whether a tokenizer treats each word on its own.
-PROBE = "One two,\tthree's\n\n4 5 . 's  e ́\r\nNew York\v\fof the end "
+ID_LISTS = pa.large_list(pa.uint32())
+
+# Most words are of this form, for which many tokenizers do no more than lower and split them.
+PLAIN_WORD = r"^(?P<letters>[A-Za-z]+)(?P<stop>[.,]?)$"
+
+# Words in many settings, to find out which shortcuts give a tokenizer's own results.
+PROBE = "One two,\tthree's\n\n4 5 . 's  e ́\r\nNew York.\v\fUSA, of the McKayxzq end. "
 
 
 class TextEncoder:
@@ -27,14 +33,19 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *apart = self._encode_each([PROBE, *PROBE.split()]).to_pylist()
-        self._by_word = whole == [token for word in apart for token in word]
-        self._words, self._ids = pa.array([], pa.large_string()), self._encode_each([])
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
+
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = PROBE + " ".join(token.content for token in added)
+        words = pa.array(probe.split())
+        plain = words.filter(pc.match_substring_regex(words, PLAIN_WORD))
+        self._by_word = self._encode_texts([probe]).values == self._encode_words(words).values
+        self._by_model = self._encode_plain(plain) == self._encode_words(plain)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         if not self._by_word:
-            return [ids.values.to_numpy() for ids in self._encode_each(texts.to_pylist())]
+            return [ids.values.to_numpy() for ids in self._encode_texts(texts.to_pylist())]
         strings, bounds = [], []
         for rows in slices_by_size(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
             words = Words(texts[rows])
@@ -53,23 +64,38 @@ class TextEncoder:
             kept = len(self._words) * 3 // 4
             self._words, self._ids = self._words[:kept], self._ids[:kept]
         known = len(self._words)
-        numbered = pa.chunked_array([self._words, *blocks]).dictionary_encode().combine_chunks()
-        words = numbered.dictionary
-        starts = range(known, len(words), WORDS_PER_CALL)
-        learnt = [self._encode_words(words[at : at + WORDS_PER_CALL]) for at in starts]
-        self._words, self._ids = words, pa.concat_arrays([self._ids, *learnt])
+        numbered = pa.concat_arrays([self._words, *blocks]).dictionary_encode()
+        learnt = self._encode_new(numbered.dictionary[known:])
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, learnt])
         return np.split(numbered.indices.to_numpy()[known:], np.cumsum(list(map(len, blocks)))[:-1])
 
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = is_plain & self._by_model
+        parts = [pa.array([], ID_LISTS)]
+        for chosen, encode in (~is_plain, self._encode_words), (is_plain, self._encode_plain):
+            some = words.filter(chosen)
+            starts = range(0, len(some), WORDS_PER_CALL)
+            parts += [encode(some[at : at + WORDS_PER_CALL]) for at in starts]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Hand plain words straight to the tokenizer's model, past its costly preparation."""
+        tokenize = self._tokenizer.model.tokenize
+        letters, stops = pc.extract_regex(pc.ascii_lower(words), PLAIN_WORD).flatten()
+        pairs = zip(letters.to_numpy(zero_copy_only=False), stops.to_numpy(zero_copy_only=False))
+        tokens = (tokenize(word) + tokenize(stop) if stop else tokenize(word) for word, stop in pairs)
+        return pa.array([[token.id for token in own] for own in tokens], ID_LISTS)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         listed = words.to_numpy(zero_copy_only=False).tolist()
         encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return pa.LargeListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
 
-    def _encode_each(self, texts: list[str]) -> pa.Array:
+    def _encode_texts(self, texts: Iterable[str]) -> pa.Array:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
-        return pa.array(ids, pa.large_list(pa.uint32()))
+        return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], ID_LISTS)
 
 
 @lru_cache(maxsize=1)
