@@ -38,16 +38,20 @@ MAX_BROADCAST_BYTES = 16 << 20
 class Threshold:
     """How many words' worth of alignment score make a copy.
 
-    It is the ``share`` of the item's words, held between ``least`` and ``enough`` words. An item
-    shorter than ``least`` must occur whole.
+    It is the ``share`` of the item's words, but ``least`` words at the least; a shorter item must
+    occur whole. An ``excerpt`` of a long item counts too if it holds ``excerpt_seeds`` seeds, which
+    a stock phrase that many items share does not.
     """
 
     share: float = 0.5
     least: int = 8
-    enough: int = 13
+    excerpt: int = 13
+    excerpt_seeds: int = 4
 
-    def score(self, item_words: int) -> float:
-        return MATCH * min(max(self.share * item_words, self.least), self.enough, item_words)
+    def score(self, item_words: int, seeds: int) -> float:
+        """The score that a passage with so many seeds must reach."""
+        words = min(max(self.share * item_words, self.least), item_words)
+        return MATCH * (min(words, self.excerpt) if seeds >= self.excerpt_seeds else words)
 
 
 def benchmark_matches(
@@ -184,7 +188,7 @@ def _aligned(candidates: DataFrame, threshold: Threshold) -> DataFrame:
         for doc_id, items, text, origin in rows:
             for item in items:
                 wanted = np.frombuffer(item["words"], np.uint64)
-                if best := _best_around(wanted, text, item["places"], threshold.score(len(wanted))):
+                if best := _best_around(wanted, text, item["places"], threshold):
                     span = words.character_span(origin + best.first, origin + best.last)
                     similarity = best.score / (MATCH * len(wanted))
                     yield doc_id, item["item_id"], best.score, similarity, *span
@@ -198,13 +202,13 @@ def _aligned(candidates: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def _best_around(
-    item: np.ndarray, text: np.ndarray, seeds: list[int], min_score: float
+    item: np.ndarray, text: np.ndarray, seeds: list[int], threshold: Threshold
 ) -> Alignment | None:
     """The best alignment in the passages that an alignment through one of the seeds could reach."""
     reach, best = (MATCH + 1) * len(item), None
     for near in np.split(seeds, np.flatnonzero(np.diff(seeds) > 2 * reach) + 1):
         start = max(0, near[0] - reach)
+        min_score = best.score + 1 if best else threshold.score(len(item), len(near))
         if found := align(item, text[start : near[-1] + reach], min_score):
             best = Alignment(found.score, start + found.first, start + found.last)
-            min_score = found.score + 1
     return best

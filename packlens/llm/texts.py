@@ -63,7 +63,8 @@ def map_texts(
     computed = StructType.fromDDL(columns)
     types = to_arrow_schema(computed).types
     kept = documents.drop(*(set(documents.columns) - set(keep)), *computed.names)
-    carried = [kept[index].alias(f"_{index}") for index in range(len(kept.columns))]
+    quoted = (name.replace("`", "``") for name in kept.columns)
+    carried = [F.col(f"`{name}`").alias(f"_{index}") for index, name in enumerate(quoted)]
     schema = StructType(kept.schema.fields + computed.fields)
     names = schema.names
 
