@@ -9,6 +9,7 @@ lacks: a fixed start, a rule for ties, and k = 1.
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -19,13 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from packlens.config import SEED
-from packlens.functions.geometry import (
-    as_matrix,
-    cluster_totals,
-    nearest_centres,
-    squared_distances,
-)
-from packlens.functions.measures import lot
+from packlens.functions.geometry import as_matrix, cluster_totals, nearest_centres
+from packlens.operators.seeding import Draw, extend_centres
 from packlens.session import materialize
 
 MAX_ITERATIONS = 1000
@@ -35,10 +31,11 @@ TOLERANCE = 9e-4
 RELATIVE_TOLERANCE = 0.01
 # Differences below this come only from the order in which numbers were added up.
 ROUNDING_NOISE = 1e-13
-# Starting centres are picked from at most this many points per circle.
-SEED_SAMPLE = 2048
-CANDIDATES_PER_CENTRE = 4
-SAMPLE_ITERATIONS = 50
+# After this many passes, only the try with the least cost over all points goes on.
+TRIAL_PASSES = 5
+# A centre that keeps its direction steps this many times as far. Below 2, the cost still falls.
+STRIDE = 1.9
+POINTS_PER_TASK = 50_000
 
 TOTALS_SCHEMA = StructType().add("slot", LongType()).add("total", DoubleType())
 
@@ -73,44 +70,6 @@ class Clustering:
         return Clustering(self.centres[order], self.members[order], self.costs[order])
 
 
-@dataclass(frozen=True)
-class Sample:
-    """A few weighted points that stand for a circle, from which starting centres are picked."""
-
-    points: np.ndarray
-    weights: np.ndarray
-
-    def best_start(self, k: int, tries: int, random: np.random.Generator) -> np.ndarray:
-        """Centres that already fit the sample, which spares most passes over all points."""
-        firsts = random.choice(self.points, tries, p=self.weights / self.weights.sum())
-        starts = [self._settle(self.add_centres(first[None], k, random)) for first in firsts]
-        return min(starts, key=lambda centres: self._gaps(centres) @ self.weights)
-
-    def add_centres(self, centres: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-        """Extend ``centres`` to ``k`` by greedy k-means++, or until every point is a centre."""
-        resolution = ROUNDING_NOISE * (self.points**2).sum(axis=1)
-        while len(centres) < k:
-            gaps = self._gaps(centres)
-            pull = self.weights * np.where(gaps > resolution, gaps, 0)
-            if not pull.any():
-                break
-            candidates = random.choice(self.points, CANDIDATES_PER_CENTRE, p=pull / pull.sum())
-            costs = np.minimum(squared_distances(candidates, self.points), gaps) @ self.weights
-            centres = np.vstack([centres, candidates[costs.argmin()]])
-        return centres
-
-    def _gaps(self, centres: np.ndarray) -> np.ndarray:
-        return nearest_centres(self.points, centres)[1]
-
-    def _settle(self, centres: np.ndarray) -> np.ndarray:
-        for _ in range(SAMPLE_ITERATIONS):
-            moved = _means(cluster_totals(self.points, self.weights, centres), centres)
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
-
-
 class PointSet:
     """The ``point`` arrays of each ``circle``, materialised once for many passes.
 
@@ -119,8 +78,9 @@ class PointSet:
 
     def __init__(self, rows: DataFrame) -> None:
         weighted = rows.groupBy("circle", "point").agg(F.count("*").cast("double").alias("weight"))
-        self.points = materialize(weighted)
-        self.sizes = dict(self.points.groupBy("circle").count().collect())
+        stored = materialize(weighted)
+        self.sizes = dict(stored.groupBy("circle").count().collect())
+        self.points = stored.coalesce(1 + sum(self.sizes.values()) // POINTS_PER_TASK)
 
     def fit_from(
         self,
@@ -135,7 +95,7 @@ class PointSet:
         """
         model = Model(circle, len(centres))
         totals_of = partial(cluster_totals, tie_tolerance=tie_tolerance)
-        return self._iterate({model: centres}, totals_of, lambda _: 0.0, max_iterations)[model]
+        return self._iterate({model: centres}, max_iterations, totals_of, exact=True)[model]
 
     def fit(
         self,
@@ -144,24 +104,20 @@ class PointSet:
         tries: int = 4,
         max_iterations: int = MAX_ITERATIONS,
     ) -> dict[Model, Clustering]:
-        """Fit all models, each from the best of some k-means++ ``tries`` on a small sample.
+        """Fit all models, each from the best of some ``tries`` with starts drawn by distance.
 
         No segment is empty, and there are fewer than k only if there are fewer distinct points. A
         circle without points gets no model.
         """
-        models = [model for model in models if model.circle in self.sizes]
-        samples = {circle: self._sample(circle, seed) for circle in {m.circle for m in models}}
-        random = {model: np.random.default_rng([seed, model.k, model.restart]) for model in models}
-        starts = {m: samples[m.circle].best_start(m.k, tries, random[m]) for m in models}
+        starts = self._best_starts([m for m in models if m.circle in self.sizes], tries, seed)
         fitted: dict[Model, Clustering] = {}
         while starts:
-            fitted |= self._iterate(starts, cluster_totals, Clustering.tolerance, max_iterations)
-            # A centre that lost all its points is seeded anew, which always lowers the cost.
-            starts = {
-                m: samples[m.circle].add_centres(found.centres[found.members > 0], m.k, random[m])
-                for m, found in fitted.items()
-                if not found.members.all()
-            }
+            fitted |= self._iterate(starts, max_iterations)
+            # A centre that lost all its points is drawn anew, which always lowers the cost.
+            draws = {m: Draw(m.circle, n) for n, m in enumerate(fitted) if 0 in fitted[m].members}
+            kept = {m: fitted[m].centres[fitted[m].members > 0].tolist() for m in draws}
+            drawn = extend_centres(self.points, {draws[m]: (kept[m], m.k) for m in draws}, seed)
+            starts = {model: drawn[draw] for model, draw in draws.items()}
         return {model: found.in_canonical_order() for model, found in fitted.items()}
 
     def overlaps(self, pairs: Sequence[tuple[str, Clustering, Clustering]]) -> list[np.ndarray]:
@@ -175,27 +131,53 @@ class PointSet:
 
         return self._sum_over_points(shared, wanted, [tuple(map(len, both)) for _, both in wanted])
 
+    def _best_starts(self, models: list[Model], tries: int, seed: int) -> dict[Model, np.ndarray]:
+        """Draw starts for every try; models that differ only in k take more or less of one draw."""
+        trials = {
+            model: [model._replace(restart=model.restart * tries + n) for n in range(tries)]
+            for model in models
+        }
+        draws = {trial: Draw(trial.circle, trial.restart) for trial in chain(*trials.values())}
+        most = max((model.k for model in models), default=0)
+        drawn = extend_centres(self.points, {draw: ([], most) for draw in draws.values()}, seed)
+        starts = {trial: drawn[draw][: trial.k] for trial, draw in draws.items()}
+        if tries == 1:
+            return starts
+        tried = self._iterate(starts, TRIAL_PASSES)
+        return {
+            model: min((tried[trial] for trial in own), key=lambda found: found.costs.sum()).centres
+            for model, own in trials.items()
+        }
+
     def _iterate(
         self,
         starts: Mapping[Model, np.ndarray],
-        totals_of: BlockMeasure,
-        tolerance_of: Callable[[Clustering], float],
         max_iterations: int,
+        totals_of: BlockMeasure = cluster_totals,
+        exact: bool = False,
     ) -> dict[Model, Clustering]:
-        """Move the centres to their members' means, pass after pass, until each model is done."""
-        moving, fitted = dict(starts), {}
+        """Move the centres toward their members' means, pass after pass, until each model is done.
+
+        An ``exact`` model steps right onto the means, and is done only when they stay.
+        """
+        moving, fitted, last_steps = dict(starts), {}, dict.fromkeys(starts, 0.0)
         for _ in range(max_iterations):
+            if not moving:
+                break
             wanted = [(model.circle, centres) for model, centres in moving.items()]
             shapes = [(len(centres), 2 + centres.shape[1]) for centres in moving.values()]
             sums = self._sum_over_points(totals_of, wanted, shapes)
             for (model, centres), totals in zip(list(moving.items()), sums):
                 fitted[model] = Clustering(centres, totals[:, 0].astype(np.int64), totals[:, 1])
                 moving[model] = _means(totals, centres)
-                longest_move = np.linalg.norm(moving[model] - centres, axis=1).max()
-                if longest_move <= tolerance_of(fitted[model]) + ROUNDING_NOISE:
+                steps = moving[model] - centres
+                tolerance = 0.0 if exact else fitted[model].tolerance()
+                if np.linalg.norm(steps, axis=1).max() <= tolerance + ROUNDING_NOISE:
                     del moving[model]
-            if not moving:
-                break
+                elif not exact:
+                    keeps_direction = (steps * last_steps[model]).sum(axis=1, keepdims=True) > 0
+                    moving[model] += (STRIDE - 1) * keeps_direction * steps
+                    last_steps[model] = steps
         return fitted
 
     def _sum_over_points(
@@ -225,24 +207,6 @@ class PointSet:
             totals[slot] = total
         return [part.reshape(shape) for part, shape in zip(np.split(totals, edges[1:]), shapes)]
 
-    def _sample(self, circle: str, seed: int) -> Sample:
-        """A priority sample of distinct points, with weights that stand for all points.
-
-        It is drawn by a hash of each point, so row order and partitioning don't matter.
-        """
-        chance = lot([F.col("point").cast("array<float>")], seed)
-        rows = (
-            self.points.where(F.col("circle") == circle)
-            .select("point", "weight", (F.col("weight") / chance).alias("priority"))
-            # Every weight is at least 1, so this leaves twice the points needed, or more.
-            .where(F.col("priority") >= self.sizes[circle] / (2 * SEED_SAMPLE))
-            .orderBy(F.desc("priority"))
-            .take(SEED_SAMPLE + 1)
-        )
-        floor = rows.pop().priority if len(rows) > SEED_SAMPLE else 0.0
-        weights = np.maximum([row.weight for row in rows], floor)
-        return Sample(np.array([row.point for row in rows]), weights)
-
 
 def _means(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
     members = totals[:, :1]

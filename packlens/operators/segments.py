@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packlens.config import KPIS, SEED, SEGMENT_COUNT, USAGE_MEASURES
@@ -13,6 +13,7 @@ from packlens.operators.kmeans import Clustering, Model, PointSet
 from packlens.operators.quantiles import summarise
 from packlens.operators.ranking import top_per_group
 from packlens.operators.scaling import Bounds, clip_and_scale
+from packlens.operators.seeding import squared_distance
 from packlens.sources import files
 
 # Many points are exactly as far from two of the fixed starting centres. Squared distances this
@@ -85,18 +86,13 @@ def attach_segments(rows: DataFrame, model: SegmentModel) -> DataFrame:
     Also adds that segment's ``centre``, the ``sq_distance`` to it, and the squared ``distances``
     to all centres. Among equally near centres the lowest segment wins.
     """
-
-    def distance_to(centre: Column) -> Column:
-        squares = F.zip_with("point", centre, lambda x, c: (x - c) * (x - c))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
     centres = per_circle({circle: F.lit(found) for circle, found in model.centres.items()})
     ties = F.transform("distances", lambda distance: distance <= F.col("near_enough"))
     segment = F.col("segment")
     return (
         segment_features(rows, model.bounds, list(model.centres))
         .withColumn("centres", centres.cast("array<array<double>>"))
-        .withColumn("distances", F.transform("centres", distance_to))
+        .withColumn("distances", F.transform("centres", lambda c: squared_distance("point", c)))
         .withColumn("near_enough", F.array_min("distances") + model.tie_tolerance)
         .withColumn("segment", F.array_position(ties, True).cast("int"))
         .select(

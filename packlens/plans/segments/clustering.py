@@ -82,7 +82,7 @@ def segment_profiles(
     file with a header: a row per KPI, then its leading combos.
     """
     circles = known_circles([circle])
-    pooled = materialize(pooled_from_files(Feeds(spark, source), study))
+    pooled = materialize(pooled_from_files(Feeds(spark, source), study).drop("msisdn"))
     model = kmeans_segments(pooled, clipping_bounds(pooled, USAGE_MEASURES), circles, k, seed)
     labelled = materialize(attach_segments(pooled, model).select("segment", "rchg_p", *KPIS))
     coordinates = [

@@ -9,7 +9,7 @@ import pytest
 
 from packlens import plans
 from packlens.config import CIRCLES, KPIS, USAGE_MEASURES
-from packlens.operators import kmeans
+from packlens.operators import seeding
 from packlens.operators.kmeans import Model, PointSet
 from packlens.operators.neighbours import nearest_neighbours
 from packlens.operators.scaling import clipping_bounds
@@ -57,7 +57,7 @@ def fixed_start(mp):
 
 @pytest.fixture(scope="module")
 def planted():
-    """More points than the seeding sample holds, in four well separated groups."""
+    """Points in four well separated groups."""
     random = np.random.default_rng(5)
     return np.repeat(np.eye(4), 1500, axis=0) + random.normal(0, 0.05, (6000, 4))
 
@@ -70,7 +70,7 @@ def test_cost_of_a_tiny_example_and_no_more_centres_than_points(spark):
 
 
 def test_a_single_centre_is_the_exact_mean(spark, planted):
-    points = planted[: kmeans.SEED_SAMPLE + 1] / 100
+    points = planted[:2049] / 100
     (found,) = PointSet(point_table(spark, points)).fit([Model("MP", 1)]).values()
     assert found.centres[0] == pytest.approx(points.mean(axis=0), abs=1e-14)
 
@@ -91,9 +91,26 @@ def test_points_dwarfed_by_a_repeated_gateway_are_still_told_apart(spark, plante
     assert sorted(sizes) == [(1, 1500), (2, 1500), (3, 1500), (4, 1500), (5, 3000)]
 
 
+def test_a_group_of_20_among_200_000_points_gets_its_own_segment(spark):
+    spread = "rand(1) / 50 + IF(id < 20, 0.5, id % 2), rand(2) / 50 + IF(id < 20, 3, 0)"
+    rows = spark.range(200_020).selectExpr("'MP' AS circle", f"array({spread}) AS point")
+    points = PointSet(rows)
+    (found,) = points.fit([Model("MP", 3)]).values()
+    assert points.sizes == {"MP": 200_020}
+    assert sorted(found.members) == [20, 100_000, 100_000]
+
+
+def test_starts_do_not_depend_on_how_many_points_a_pass_returns(spark, planted, monkeypatch):
+    points, draw = PointSet(point_table(spark, planted)).points, seeding.Draw("MP", 0)
+    at_once = seeding.extend_centres(points, {draw: ([], 7)}, seed=3)
+    monkeypatch.setattr(seeding, "LEADERS_PER_PASS", 1)
+    one_by_one = seeding.extend_centres(points, {draw: ([], 7)}, seed=3)
+    assert at_once[draw].tolist() == one_by_one[draw].tolist()
+
+
 def test_a_centre_without_points_is_seeded_anew(spark, planted, monkeypatch):
     one_far_away = np.vstack([np.eye(4)[:3], np.full(4, 9.0)])
-    monkeypatch.setattr(kmeans.Sample, "best_start", lambda *_: one_far_away)
+    monkeypatch.setattr(PointSet, "_best_starts", lambda *_: {Model("MP", 4): one_far_away})
     (found,) = PointSet(point_table(spark, planted)).fit([Model("MP", 4)]).values()
     assert found.members.tolist() == [1500] * 4
 
