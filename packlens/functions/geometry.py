@@ -1,7 +1,7 @@
 """Distance arithmetic on the blocks of points that a task holds."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,7 +61,7 @@ class Cell:
         """Halve space at the median of the widest axis until no leaf has over ``leaf_size``."""
         if len(points) <= leaf_size or number >= 1 << 62:
             return cls(number)
-        axis = int(points.var(axis=0).argmax())
+        axis = int(np.where(np.ptp(points, axis=0) > 0, points.var(axis=0), -1).argmax())
         values = points[:, axis]
         median = np.median(values)
         below, above = values < median, values > median
@@ -72,7 +72,17 @@ class Cell:
             cls.partition(points[low], leaf_size, 2 * number),
             cls.partition(points[~low], leaf_size, 2 * number + 1),
         )
-        return cls(number, axis, (values[low].max() + values[~low].min()) / 2, halves)
+        return cls(number, axis, float(values[low].max()), halves)
+
+    @classmethod
+    def from_fields(cls, fields: Sequence) -> "Cell":
+        """Rebuild a partition from what ``to_fields`` gave."""
+        *own, halves = fields
+        return cls(*own, tuple(map(cls.from_fields, halves)))
+
+    def to_fields(self) -> list:
+        """The partition as nested lists of numbers."""
+        return [self.number, self.axis, self.cut, [half.to_fields() for half in self.halves]]
 
     def homes(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf's number, with the indices of the points that lie in it."""

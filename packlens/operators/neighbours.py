@@ -1,32 +1,37 @@
 """Exact nearest neighbours without comparing all pairs.
 
 1. Subscribers with equal usage become one point, so no pile of copies lands in one task.
-2. A k-d partition, drawn from a sample of bounded size, cuts each circle into cells of about equal
-   population. Every point first searches its own cell.
+2. Each circle starts as one cell. Tasks cut every cell that is too full by a k-d partition of its
+   own, level by level, until none is. Every point first searches its own cell.
 3. The distance of its last match there bounds the search. The point is sent on to just those other
    cells that lie nearer than that, so nothing is missed.
 """
 
+import json
 import math
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.functions.geometry import Cell, as_matrix, nearest_points
-from packlens.operators.joins import join_per_key
+from packlens.functions.measures import lot
+from packlens.operators.joins import broadcast_if_small, join_per_key
 from packlens.operators.ranking import top_per_group
 from packlens.session import materialize
 
 CELL_SIZE = 4_096
-SAMPLE_PER_CELL = 32
-# Past 130 million distinct points in a circle, the cells grow rather than the sample.
-MAX_CELLS = 32_768
+# A level cuts a cell into this many parts at the most, going by so many points for each.
+PARTS_PER_LEVEL = 512
+POINTS_PER_PART = 64
+ROUTED_PER_TASK = 100_000
 
 PLACE = ["circle", "point"]
+CELL = ["circle", "cell"]
+# A part of a cell is named by that cell, a slash and its own number.
+WHOLE_CIRCLE = ""
 
 
 def nearest_neighbours(subscribers: DataFrame, k: int, cell_size: int = CELL_SIZE) -> DataFrame:
@@ -41,17 +46,13 @@ def nearest_neighbours(subscribers: DataFrame, k: int, cell_size: int = CELL_SIZ
         .groupBy(*PLACE)
         .agg(F.collect_list("msisdn").alias("residents"))
     )
-    partitions = {
-        circle: _partition(places.where(F.col("circle") == circle), count, cell_size)
-        for circle, count in places.groupBy("circle").count().collect()
-    }
-    housed = materialize(_route(places, partitions))
+    housed, levels = _house(places, cell_size)
     at_home = materialize(_search(housed.withColumn("reach", F.lit(math.inf)), housed, k + 1))
     last_match = F.try_element_at("matches", F.lit(k + 1))["sq_distance"]
     unsettled = at_home.select(
         *PLACE, F.col("cell").alias("home"), F.coalesce(last_match, F.lit(math.inf)).alias("reach")
-    )
-    elsewhere = _search(_route(unsettled, partitions).where("cell != home"), housed, k + 1)
+    ).withColumn("cell", F.lit(WHOLE_CIRCLE))
+    elsewhere = _search(reduce(_route, levels, unsettled).where("cell != home"), housed, k + 1)
 
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, k + 1)
     per_place = at_home.unionByName(elsewhere).groupBy(*PLACE).agg(nearest.alias("matches"))
@@ -69,33 +70,62 @@ def nearest_neighbours(subscribers: DataFrame, k: int, cell_size: int = CELL_SIZ
     )
 
 
-def _partition(places: DataFrame, count: int, cell_size: int) -> Cell:
-    cells = min(math.ceil(count / cell_size), MAX_CELLS)
-    if cells == 1:
-        return Cell()
-    sample = places.select("point").sample(min(cells * SAMPLE_PER_CELL / count, 1.0), seed=0)
-    points = as_matrix(sample.toArrow()["point"])
-    return Cell.partition(points, math.ceil(len(points) / cells))
-
-
-def _route(rows: DataFrame, partitions: dict[str, Cell]) -> DataFrame:
-    """Add each row's own ``cell``, or if it has a ``reach``, repeat it for every cell in reach."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for circle in batch["circle"].unique().to_pylist():
-                block = batch.filter(pc.equal(batch["circle"], circle))
-                points = as_matrix(block["point"])
-                if "reach" in block.schema.names:
-                    visits = dict(partitions[circle].within(points, block["reach"].to_numpy()))
-                else:
-                    visits = dict(partitions[circle].homes(points))
-                if visits:
-                    cells = np.repeat(list(visits), [len(found) for found in visits.values()])
-                    routed = block.take(np.concatenate(list(visits.values())))
-                    yield routed.append_column("cell", pa.array(cells, pa.int64()))
-
-    return rows.mapInArrow(route, rows.withColumn("cell", F.lit(None).cast("bigint")).schema)
+def _house(places: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Give every place a ``cell`` of ``cell_size`` or fewer; also return the cuts by level."""
+
+    def cut(sample: pa.Table) -> pa.Table:
+        leaf_size = len(sample) // sample["parts"][0].as_py()
+        partition = Cell.partition(as_matrix(sample["point"]), max(leaf_size, 1))
+        cell = sample.slice(0, 1).select([*CELL, "slices"])
+        return cell.append_column("partition", pa.array([json.dumps(partition.to_fields())]))
+
+    housed, levels, count = places.withColumn("cell", F.lit(WHOLE_CIRCLE)), [], F.col("count")
+    # Parts are planned half full, so that chance rarely leaves one for a further level.
+    parts = F.least(F.ceil(2 * count / cell_size), F.lit(PARTS_PER_LEVEL))
+    while True:
+        full = materialize(housed.groupBy(*CELL).count().where(count > cell_size))
+        if full.isEmpty():
+            return housed, levels
+        partitions = (
+            housed.join(broadcast_if_small(full), CELL)
+            .withColumns({"parts": parts, "slices": F.ceil(count / ROUTED_PER_TASK)})
+            .where(lot(["point"], len(levels)) * count <= F.col("parts") * POINTS_PER_PART)
+            .select(*CELL, "slices", "parts", "point")
+            .groupBy(*CELL)
+            .applyInArrow(cut, "circle string, cell string, slices bigint, partition string")
+        )
+        levels.append(materialize(partitions))
+        housed = materialize(_route(housed, levels[-1]))
+
+
+def _route(rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Move each row of a cut ``cell`` to its own part, or with a ``reach`` to all in reach."""
+
+    def route(block: pa.Table, cut: pa.Table) -> pa.Table:
+        block = block.drop_columns("slice")
+        if not len(block) or not len(cut):
+            return block
+        partition = Cell.from_fields(json.loads(cut["partition"][0].as_py()))
+        if "reach" in block.schema.names:
+            visits = dict(partition.within(as_matrix(block["point"]), block["reach"].to_numpy()))
+        else:
+            visits = dict(partition.homes(as_matrix(block["point"])))
+        if not visits:
+            return block.slice(0, 0)
+        names = [f"{cut['cell'][0]}/{part}" for part in visits]
+        cells = pa.array(np.repeat(names, [len(found) for found in visits.values()]))
+        routed = block.take(np.concatenate(list(visits.values())))
+        return routed.set_column(block.schema.get_field_index("cell"), "cell", cells)
+
+    slices = F.coalesce("slices", F.lit(1))
+    sliced = rows.join(broadcast_if_small(partitions.drop("partition")), CELL, "left").select(
+        *rows.columns, F.pmod(F.xxhash64("point"), slices).alias("slice")
+    )
+    copies = partitions.selectExpr(
+        "circle AS circle", "cell AS cell", "partition", "explode(sequence(0, slices - 1)) AS slice"
+    )
+    paired = sliced.groupBy(*CELL, "slice").cogroup(copies.groupBy(*CELL, "slice"))
+    return paired.applyInArrow(route, rows.schema)
 
 
 def _search(queries: DataFrame, housed: DataFrame, wanted: int) -> DataFrame:
@@ -129,7 +159,7 @@ def _search(queries: DataFrame, housed: DataFrame, wanted: int) -> DataFrame:
         .cogroup(housed.groupBy("circle", "cell"))
         .applyInArrow(
             search,
-            "circle string, cell bigint, point array<double>, "
+            "circle string, cell string, point array<double>, "
             "sq_distances array<double>, residents array<array<string>>",
         )
     )

@@ -11,13 +11,8 @@ from packlens.session import materialize
 
 BASKET = ["circle", "items"]
 
-# Tastes are learnt from the packs in this share of all baskets. Rarer values are mostly stray
-# amounts, and at most a thousand times the mean basket size can pass, however large the feeds are.
-ESTABLISHED_SHARE = 0.001
 # Added to a pack's buyers, so that a handful of purchases makes no strong association.
 DAMPING = 5
-# Weaker associations say no more about a subscriber's taste than the best-seller list does.
-MIN_ASSOCIATION = 0.05
 
 
 def hand_out_offers(members: DataFrame, candidates: DataFrame, score: str, count: int) -> DataFrame:
@@ -57,7 +52,8 @@ def taste_candidates(weighted: DataFrame, ranking: DataFrame, count: int) -> Dat
     """For each of the ``distinct_baskets``, at least the ``count`` packs that suit it best.
 
     Every pack in the basket adds the share of its buyers who also bought the candidate to the
-    ``score``. The packs that nothing in the basket points to all follow, in the order of sales.
+    ``score``. The packs that nothing in the basket points to all follow, in the order of sales,
+    with their share of all baskets less 1 as the score.
     """
     associated = (
         weighted.withColumn("pack", F.explode("items"))
@@ -70,28 +66,19 @@ def taste_candidates(weighted: DataFrame, ranking: DataFrame, count: int) -> Dat
             best_sellers.withColumnRenamed("score", "share"), allowMissingColumns=True
         )
         .groupBy(*BASKET, "denomination")
-        .agg(F.coalesce(F.sum("score"), F.max("share") * MIN_ASSOCIATION).alias("score"))
+        .agg(F.coalesce(F.sum("score"), F.max("share") - 1).alias("score"))
     )
 
 
 def _associations(weighted: DataFrame, ranking: DataFrame) -> DataFrame:
-    """The ``score`` with which each established ``pack`` points to another ``denomination``."""
-    established = (
-        ranking.where((F.col("share") >= ESTABLISHED_SHARE) & (F.col("buyers") > 1))
-        .groupBy("circle")
-        .agg(F.collect_list("pack").alias("established"))
-    )
-    tastes = weighted.join(F.broadcast(established), "circle").select(
-        "circle", F.array_intersect("items", "established").alias("items"), "holders"
-    )
+    """The ``score`` with which each ``pack`` points to every ``denomination`` bought with it."""
     both_ways = F.expr("stack(2, pack_a, pack_b, pack_b, pack_a) AS (pack, denomination)")
     score = F.col("buyers_both") / (F.col("buyers") + DAMPING)
     links = (
-        pair_counts(tastes, ["circle"])
+        pair_counts(weighted, ["circle"])
         .select("circle", "buyers_both", both_ways)
         .join(ranking, ["circle", "pack"])
         .select("circle", "pack", "denomination", score.alias("score"))
-        .where(F.col("score") >= MIN_ASSOCIATION)
     )
     return broadcast_if_small(materialize(links))
 

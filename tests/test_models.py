@@ -149,6 +149,20 @@ def test_recommendations_are_new_packs_and_beat_the_best_sellers(request, spark,
         assert hits["model"] > 1.5 * hits["best_sellers"]
 
 
+def test_a_rare_pair_of_packs_is_recommended(spark, tmp_path):
+    # Made-up baskets: only two of 4,003 subscribers show that pack 778 goes with pack 777.
+    baskets = [(777,), (777, 778), (777, 778), *[(14, 25, 29, 49)] * 4000]
+    tables = {"recharge_lines": [], "subscriber_master": []}
+    for index, basket in enumerate(baskets):
+        key = f"0555{index:06d}"
+        tables["subscriber_master"].append({"circle": "KL", "msisdn": key, "aon": "500"})
+        for pack in basket:
+            tables["recharge_lines"].append({"circle": "KL", "line": f"{key},2014-11-03,{pack}"})
+    offers = plans.pack_recommendations(spark, write_tables(tmp_path, tables))
+    first = offers.where("msisdn = '0555000000'").orderBy("offer_rank").collect()
+    assert [row.denomination for row in first] == [778, 14, 25]
+
+
 def test_uplift_finds_a_planted_effect_that_a_plain_comparison_misses(spark, tmp_path):
     # Made-up subscribers: heavy callers grow by 200 minutes anyway and mostly take pack 14, which
     # itself adds 30 minutes and takes 5 from net revenue.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from packlens.operators.moments import moments
 from packlens.operators.quantiles import centred_ranks, percentile_table, summarise
 from packlens.operators.ranking import top_per_group, with_running_totals
-from packlens.operators.scaling import SORT_TAILS_FROM, clip_and_scale, clipping_bounds, winsorize
+from packlens.operators.scaling import clip_and_scale, clipping_bounds, winsorize
 from packlens.session import materialize, small_table
 from tests.support import assert_same_rows
 
@@ -84,8 +84,8 @@ def test_clipping_and_scaling(spark):
     assert scaled == pytest.approx([0, 0.010093, 0.020606, 0.031119, 1], abs=1e-6)
 
 
-def test_bounds_of_long_columns_are_exact_from_their_tails(spark):
-    random, rows = np.random.default_rng(8), SORT_TAILS_FROM + 7
+def test_bounds_of_long_columns_are_exact(spark):
+    random, rows = np.random.default_rng(8), 200_007
     table = pd.DataFrame(
         {
             "spread": random.lognormal(size=rows),
