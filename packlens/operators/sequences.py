@@ -1,14 +1,14 @@
 """Frequent orders of purchase, grown one pack at a time.
 
-Each subscriber's history is one row. A pass extends the sequences that a history contains by
-exploding that row again, keeps those that earlier passes found frequent, and counts them. Only the
-counts are shuffled, so the histories that start with a best-selling pack never meet in one task, as
-they would in a miner that splits its work by prefix.
+A row holds a frequent sequence and what some subscribers bought after it: each pack with its days.
+A level counts those packs, keeps the sequences that they extend often enough, and cuts the rest of
+each history down to the days after the new pack. Rows are spread by their whole content, so
+neither a best seller's histories nor a shop's many sequences meet in one task.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.config import MIN_SUPPORT, SUBSCRIBER
@@ -17,7 +17,7 @@ from packlens.operators.joins import broadcast_if_small
 from packlens.operators.patterns import min_count
 from packlens.session import materialize
 
-BEFORE_ANY_DAY = -(1 << 30)
+SEQUENCE = ["circle", "items"]
 
 
 def frequent_sequences(
@@ -28,39 +28,47 @@ def frequent_sequences(
     ``purchases`` are distinct per subscriber, ``denomination`` and ``event_date``. The result has
     the packs in order in ``items``, and in ``freq`` the number of histories that contain them.
     """
-    histories = materialize(_histories(purchases))
-    sizes = histories.groupBy("circle").count().collect()
+    bought = materialize(
+        purchases.groupBy(*SUBSCRIBER, F.col("denomination").alias("pack"))
+        .agg(F.sort_array(F.collect_list("event_date")).alias("days"))
+        .withColumn("items", F.array("pack"))
+    )
+    sizes = bought.groupBy("circle").agg(F.count_distinct("msisdn")).collect()
     needed = per_circle({circle: min_count(size, min_support) for circle, size in sizes})
 
-    contained = histories.withColumn("day", F.lit(BEFORE_ANY_DAY))
-    packs, found = [], []
-    for length in range(1, max_length + 1):
-        contained = _extend(contained, packs, f"pack_{length}")
-        packs = [*packs, f"pack_{length}"]
-        counts = contained.groupBy("circle", *packs).agg(F.count("*").alias("freq"))
-        frequent = materialize(counts.where(F.col("freq") >= needed))
-        found.append(frequent.select("circle", F.array(*packs).alias("items"), "freq"))
-        contained = contained.join(broadcast_if_small(frequent), ["circle", *packs], "left_semi")
+    def frequent_among(candidates: DataFrame) -> DataFrame:
+        counts = candidates.groupBy(*SEQUENCE).agg(F.sum("holders").alias("freq"))
+        return materialize(counts.where(F.col("freq") >= needed))
+
+    # A pack that is rare by itself is in no frequent sequence, so no history needs to carry it.
+    found = [frequent_among(bought.withColumn("holders", F.lit(1)))]
+    candidates = (
+        bought.join(broadcast_if_small(found[0]), SEQUENCE, "left_semi")
+        .groupBy(*SUBSCRIBER)
+        .agg(F.sort_array(F.collect_list(F.struct("pack", "days"))).alias("rest"))
+        .selectExpr("circle", "array() AS items", "rest", "1 AS holders")
+        .transform(_extended)
+    )
+    for _ in range(1, max_length):
+        remainders = materialize(
+            candidates.join(broadcast_if_small(found[-1]), SEQUENCE, "left_semi")
+            .groupBy(*SEQUENCE, _bought_after(F.col("day")).alias("rest"))
+            .agg(F.sum("holders").alias("holders"))
+        )
+        candidates = _extended(remainders)
+        found.append(frequent_among(candidates))
     return reduce(DataFrame.unionByName, found)
 
 
-def _histories(purchases: DataFrame) -> DataFrame:
-    """Each subscriber's ``steps``, at most one per day and pack, with the pack's previous day."""
-    day = F.unix_date("event_date")
-    same_pack = Window.partitionBy(*SUBSCRIBER, "denomination").orderBy("event_date")
-    step = F.struct(
-        F.col("denomination").alias("pack"),
-        day.alias("day"),
-        F.lag(day, default=BEFORE_ANY_DAY).over(same_pack).alias("previous_day"),
+def _extended(remainders: DataFrame) -> DataFrame:
+    """Append to each sequence every pack in its ``rest``, with the first ``day`` of that pack."""
+    return remainders.select("*", F.inline("rest")).selectExpr(
+        "circle", "concat(items, array(pack)) AS items", "days[0] AS day", "rest", "holders"
     )
-    steps = purchases.select(*SUBSCRIBER, step.alias("step")).groupBy(*SUBSCRIBER)
-    return steps.agg(F.collect_list("step").alias("steps")).drop("msisdn")
 
 
-def _extend(contained: DataFrame, packs: list[str], next_pack: str) -> DataFrame:
-    """Append each pack bought after ``day``. Only its first such purchase passes the filter."""
-    return (
-        contained.withColumn("step", F.explode("steps"))
-        .where("step.previous_day <= day AND day < step.day")
-        .select("circle", "steps", *packs, F.col("step.pack").alias(next_pack), "step.day")
-    )
+def _bought_after(day: Column) -> Column:
+    def later_days(step: Column) -> Column:
+        return step.withField("days", F.filter(step.days, lambda bought: bought > day))
+
+    return F.transform(F.filter("rest", lambda step: F.element_at(step.days, -1) > day), later_days)

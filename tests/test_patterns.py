@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from datetime import date
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -77,6 +77,28 @@ def test_purchases_of_one_day_have_no_order(spark):
     assert sorted(found) == [(items, 1) for items in sequences]
 
 
+def test_sequences_equal_a_plain_search_beside_a_shop_that_buys_everything(sliced_spark):
+    source, month = random.Random(3), range(1, 31)
+    histories = [{(source.choice(month), source.randrange(5)) for _ in range(5)} for _ in range(99)]
+    histories.append(set(product(month, range(60))))
+
+    def contains(history, items):
+        reached = 0
+        for item in items:
+            reached = min((d for d, pack in history if pack == item and d > reached), default=99)
+        return reached < 99
+
+    candidates = [items for length in (1, 2, 3, 4) for items in product(range(6), repeat=length)]
+    counts = [(list(items), sum(contains(h, items) for h in histories)) for items in candidates]
+    purchases = small_table(
+        sliced_spark,
+        [("KL", str(n), date(2014, 11, d), pack) for n, h in enumerate(histories) for d, pack in h],
+        "circle string, msisdn string, event_date date, denomination bigint",
+    )
+    found = frequent_sequences(purchases, 4, min_support=0.03).select("items", "freq").collect()
+    assert sorted(found) == sorted(row for row in counts if row[1] >= 3)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_projection_equals_powers_of_the_full_matrix(request, spark, tables):
     folder = request.getfixturevalue(tables)
