@@ -32,11 +32,16 @@ def week_buckets(
 
 
 def weekly_kpis(
-    records: DataFrame, kpis: Sequence[str], anchor: date = WEEK_ANCHOR, radius: int = WEEK_RADIUS
+    records: DataFrame,
+    members: DataFrame,
+    kpis: Sequence[str],
+    anchor: date = WEEK_ANCHOR,
+    radius: int = WEEK_RADIUS,
 ) -> DataFrame:
-    """Zero-filled weekly sums per ``kpi`` and subscriber with any record in range.
+    """Zero-filled weekly sums per ``kpi`` for the distinct ``members`` with any record in range.
 
-    All weeks of all measures are summed in one aggregation, and only then turned into rows.
+    All weeks of all measures are summed in one aggregation, whose shuffle also serves the join
+    with the members. Only then are the sums turned into rows.
     """
     weeks = week_columns(radius)
 
@@ -51,6 +56,7 @@ def weekly_kpis(
         week_buckets(records, anchor, radius)
         .groupBy(*SUBSCRIBER)
         .agg(F.array(*map(series, kpis)).alias("series"))
+        .join(members, SUBSCRIBER)
         .select(*SUBSCRIBER, F.inline("series"))
     )
 

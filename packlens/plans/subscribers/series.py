@@ -40,19 +40,22 @@ def weekly_kpi_export(
 
     Every circle and measure gets a headerless data set of its own: the key, then the seven sums.
     """
-    feeds = Feeds(spark, source)
-    around = feeds.during(*months_spanned(*week_range(anchor)))
-    series = materialize(
-        weekly_kpis(around.voice(), VOICE_MEASURES, anchor)
-        .unionByName(weekly_kpis(around.data(), ["data"], anchor))
-        .unionByName(weekly_kpis(around.decrements(), ["decrement"], anchor))
-        .join(members_of(feeds, study), SUBSCRIBER)
-    )
+    series = materialize(weekly_series(Feeds(spark, source), study, anchor))
     folder = output_folder(spark, output_dir, "weekly_kpi_export")
     sink_delimited(series, folder, partition_by=["circle", "kpi"])
     return series
 
 
+def weekly_series(feeds: Feeds, study: Study = NOVEMBER, anchor: date = WEEK_ANCHOR) -> DataFrame:
+    """The cohort's weekly sums of all eight measures."""
+    around, members = feeds.during(*months_spanned(*week_range(anchor))), members_of(feeds, study)
+    return (
+        weekly_kpis(around.voice(), members, VOICE_MEASURES, anchor)
+        .unionByName(weekly_kpis(around.data(), members, ["data"], anchor))
+        .unionByName(weekly_kpis(around.decrements(), members, ["decrement"], anchor))
+    )
+
+
 def daily_subscriber_facts(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
