@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from pathlib import Path
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
@@ -22,17 +24,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     job, source, result_dir = JOBS[options.pop("job")], options.pop("source"), options.pop("result")
+    prepared = {name: options.pop(name) for name in ("ingest_dir", "kpi_dir")}
+    prepared["plain"] = dict(options.pop("plain")) or None
     try:
         if "study_month" in options:
             settings = [options.pop(f"study_{name}") for name in ("month", "year", "min_aon")]
             options["study"] = Study(*settings)
-        if "{feed}" in source:
+        if source.endswith(".json"):
+            source = TextLanding(json.loads(Path(source).read_text(encoding="utf-8")))
+        elif "{feed}" in source:
             source = TextLanding(source)
-    except ValueError as error:
+        if any(prepared.values()):
+            source = Prepared(source, **prepared)
+    except (OSError, ValueError) as error:
         parser.error(str(error))
-    stored = {name: options.pop(name) for name in ("ingest_dir", "kpi_dir")}
-    if any(stored.values()):
-        source = Prepared(source, **stored)
     result = job(build_session(), source, **options)
     if result_dir:
         result.write.parquet(result_dir)
@@ -49,7 +54,17 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument(
-            "source", help="folder of Parquet tables, or a glob of text files with {feed}, {circle}"
+            "source",
+            help="folder of Parquet tables, a glob of text files with {feed} and {circle}, "
+            "or a .json file that gives each feed and circle its own glob",
+        )
+        command.add_argument(
+            "--plain",
+            action="append",
+            type=price_list,
+            default=[],
+            metavar="CIRCLE=PRICES",
+            help="a circle's own plain talk-time prices, such as KL=10,20,50",
         )
         command.add_argument("--ingest-dir", help="output of the ingest jobs, to read events from")
         command.add_argument("--kpi-dir", help="output of subscriber_kpis, to read KPI rows from")
@@ -60,6 +75,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def price_list(text: str) -> tuple[str, list[int]]:
+    """Read a circle and its prices from the form ``KL=10,20,50``."""
+    circle, prices = text.split("=")
+    return circle, [int(price) for price in prices.split(",") if price]
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     if kind is Study:
         for field, value in vars(NOVEMBER).items():

@@ -41,6 +41,7 @@ POST_SNAPSHOT = date(2014, 12, 6)
 
 MIN_AON = 120
 MIN_SUPPORT = 0.01
+MINING_PARTITIONS = 10
 MIN_CONFIDENCE = 0.25
 TOP_COMBOS = 200
 OFFER_COUNT = 3

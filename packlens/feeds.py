@@ -1,54 +1,17 @@
 """The typed, valid rows of every feed: the starting point of all jobs."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from copy import copy
-from datetime import date
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.config import CIRCLES, PLAIN, PriceLists, known_circles
-from packlens.functions.measures import any_of
+from packlens.config import CIRCLES, MINING_PLAIN, PLAIN, PriceLists, known_circles
 from packlens.operators import cleaning
 from packlens.sources import layouts
-from packlens.sources.landing import Prepared, Source
+from packlens.sources.landing import FileNumbers, Prepared, Source
 from packlens.sources.layouts import Feed
-from packlens.sources.table import Marks
-
-
-class Delivery(NamedTuple):
-    """The records that one circle sent of one feed on one day: the unit of incremental loading."""
-
-    file_date: date
-    feed: str
-    circle: str
-    records: int
-
-    @property
-    def name(self) -> str:
-        """The name under which stored tables mark the delivery as applied."""
-        return f"{self.feed}/{self.circle}/{self.file_date}"
-
-    def adds_to(self, marks: Marks) -> bool:
-        """Whether it has records that a table with these marks lacks: it is new or has grown."""
-        return self.records > marks.get(self.name, 0)
-
-
-def marks_of(deliveries: Iterable[Delivery]) -> Marks:
-    """The marks with which a stored table records that it holds ``deliveries``."""
-    return {delivery.name: delivery.records for delivery in deliveries}
-
-
-def delivered_in(deliveries: Sequence[Delivery]) -> Column:
-    """Whether a record came with one of the ``deliveries`` of its feed; Parquet prunes on this."""
-
-    def from_circle(circle: str) -> Column:
-        days = ", ".join(f"DATE '{d.file_date}'" for d in deliveries if d.circle == circle)
-        return (F.col("circle") == circle) & F.expr(f"file_date IN ({days})")
-
-    return any_of(map(from_circle, sorted({delivery.circle for delivery in deliveries})))
 
 
 def for_each_feed(feeds: Iterable[Feed], rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
@@ -76,13 +39,26 @@ class Feeds:
         self.source = source if isinstance(source, Prepared) else Prepared(source)
         self._streaming = streaming
         self._opened: dict[Feed, DataFrame] = {}
-        self._deliveries: Sequence[Delivery] | None = None
+        self._files: FileNumbers | None = None
         self._months: tuple[int, ...] = ()
+        self._standard_prices = PLAIN
 
-    def only(self, deliveries: Sequence[Delivery]) -> "Feeds":
-        """The same feeds, narrowed to the records of ``deliveries``."""
+    @property
+    def plain(self) -> PriceLists:
+        """Each circle's plain talk-time prices: the source's own list, or else the standard one."""
+        chosen = {**self._standard_prices, **(self.source.plain or {})}
+        return {circle: sorted(set(prices)) for circle, prices in chosen.items()}
+
+    def for_mining(self) -> "Feeds":
+        """The same feeds, with the standard price lists that basket mining goes by."""
+        changed = copy(self)
+        changed._standard_prices = MINING_PLAIN
+        return changed
+
+    def only(self, files: FileNumbers) -> "Feeds":
+        """The same feeds, narrowed to the records in ``files``."""
         narrowed = copy(self)
-        narrowed._deliveries = deliveries
+        narrowed._files, narrowed._opened = files, {}
         return narrowed
 
     def during(self, *months: int) -> "Feeds":
@@ -94,21 +70,15 @@ class Feeds:
         narrowed._months = months
         return narrowed
 
-    def deliveries(self, *feeds: Feed) -> list[Delivery]:
-        """The deliveries of ``feeds`` that have landed, oldest first; a few for each day."""
-        records = for_each_feed(feeds, lambda feed: self.raw(feed).select("file_date", "circle"))
-        counts = records.groupBy("file_date", "feed", "circle").count()
-        return sorted(Delivery(*row) for row in counts.collect())
-
     def raw(self, feed: Feed) -> DataFrame:
         """The records of ``feed`` as they landed."""
         if feed not in self._opened:
-            open_feed = self.source.stream if self._streaming else self.source.read
-            self._opened[feed] = self._in_circles(open_feed(self.spark, feed))
-        records = self._opened[feed]
-        if self._deliveries is None:
-            return records
-        return records.where(delivered_in([d for d in self._deliveries if d.feed == feed.name]))
+            if self._streaming:
+                records = self.source.stream(self.spark, feed)
+            else:
+                records = self.source.read(self.spark, feed, self._files)
+            self._opened[feed] = self._in_circles(records)
+        return self._opened[feed]
 
     def checked(self, feed: Feed) -> DataFrame:
         """All records of ``feed``, typed as far as possible, with their ``status``."""
@@ -121,18 +91,18 @@ class Feeds:
     def valid(self, feed: Feed) -> DataFrame:
         """The valid records of ``feed``, from its ingested table if the source has one."""
         months = self._months if feed.is_dated else ()
-        if not self._streaming and self._deliveries is None:
+        if not self._streaming and self._files is None:
             if (typed := self.source.typed(self.spark, feed, months)) is not None:
                 return cleaning.typed_columns(self._in_circles(typed), feed)
         return cleaning.clean_feed(self.raw(feed), feed, months)
 
-    def recharges(self, plain: PriceLists = PLAIN) -> DataFrame:
-        """Recharges with their ``denomination`` and, by the given price lists, ``is_bonus``."""
-        return cleaning.flag_bonus(self.valid(layouts.RECHARGE), plain)
+    def recharges(self) -> DataFrame:
+        """Recharges with their ``denomination`` and, by the ``plain`` lists, ``is_bonus``."""
+        return cleaning.flag_bonus(self.valid(layouts.RECHARGE), self.plain)
 
-    def packs(self, plain: PriceLists = PLAIN) -> DataFrame:
+    def packs(self) -> DataFrame:
         """The recharges that bought a bonus pack."""
-        return cleaning.bonus_recharges(self.recharges(plain))
+        return cleaning.bonus_recharges(self.recharges())
 
     def voice(self) -> DataFrame:
         """Outgoing voice minutes and SMS."""
@@ -159,8 +129,12 @@ class Feeds:
         return self.valid(layouts.PROFILE)
 
     def monthly_arpu(self) -> DataFrame:
-        """Lines of the monthly revenue feed. Keys are as delivered, and may repeat."""
+        """Lines of KL's monthly revenue feed. Keys are as delivered, and may repeat."""
         return self.valid(layouts.ARPU)
 
+    def revenue_lines(self) -> DataFrame:
+        """Lines of both circles' monthly revenue feeds, with ``net_arpu`` and ``aon``."""
+        return self.monthly_arpu().drop("gross_arpu").unionByName(self.valid(layouts.REVENUE))
+
     def _in_circles(self, records: DataFrame) -> DataFrame:
         return records.where(F.col("circle").isin(*self.circles))

@@ -1,0 +1,49 @@
+"""Incremental loading: which landed files a job has yet to take in.
+
+The files that are new at a run form one numbered load, whose list is written to ``_loads`` before
+any of them is read. A table records the number of its last finished load together with its rows.
+So a stopped load is taken up again with the same files, a finished one is never read again, and
+its files may be purged from the landing zone.
+
+A file is known by its path and must be complete when it lands.
+"""
+
+from collections.abc import Iterator, Sequence
+
+from packlens.feeds import Feeds
+from packlens.sources import files
+from packlens.sources.layouts import Feed
+from packlens.sources.table import StoredTable
+
+LOAD_MARK = "load"
+
+
+def last_load(table: StoredTable) -> int:
+    """The number of the last load that ``table`` holds in full; 0 if it holds none."""
+    return table.marks.get(LOAD_MARK, 0)
+
+
+def pending_loads(
+    feeds: Feeds, wanted: Sequence[Feed], folder: str, finished: int
+) -> Iterator[tuple[int, Feeds]]:
+    """The loads after number ``finished``, each with the feeds narrowed to its files.
+
+    If a known file has changed its size, it is unclear which of its records are new. That is
+    raised as an error, but only after all other files have been handed out.
+    """
+    spark = feeds.spark
+    loads = [files.read_json(spark, path) for path in files.glob(spark, f"{folder}/_loads/*.json")]
+    known = {path: size for load in loads for path, size in load.items()}
+    listings = (feeds.source.file_sizes(spark, feed) for feed in wanted)
+    landed = dict(sorted(entry for listing in listings for entry in listing.items()))
+    if new := {path: size for path, size in landed.items() if path not in known}:
+        loads.append(new)
+        files.publish_json(spark, f"{folder}/_loads/{len(loads):010d}.json", new)
+
+    numbers = {path: n for n, path in enumerate(path for load in loads for path in load)}
+    for number, load in enumerate(loads[finished:], start=finished + 1):
+        if gone := sorted(load.keys() - landed.keys()):
+            raise FileNotFoundError(f"{gone} were purged before their load had finished")
+        yield number, feeds.only({path: numbers[path] for path in load})
+    if changed := [path for path, size in known.items() if landed.get(path, size) != size]:
+        raise ValueError(f"{changed} changed after landing; deliver new records in new files")

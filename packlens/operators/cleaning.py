@@ -85,12 +85,6 @@ def normalize_keys(df: DataFrame, column: str = "msisdn") -> DataFrame:
     return df.withColumn(column, parsing.to_msisdn(F.col(column)))
 
 
-def select_kpis(df: DataFrame, keys: Sequence[str], counters: Sequence[str]) -> DataFrame:
-    """Pick text counters from any other source as doubles; blank is 0 and junk drops the row."""
-    typed = [parsing.to_counter(F.col(name)).alias(name) for name in counters]
-    return df.select(*keys, _evaluated_once(typed)).dropna(subset=list(counters))
-
-
 def without_sentinel(records: DataFrame) -> DataFrame:
     """Drop the records that have no usable phone number."""
     return records.where(F.col("msisdn") != SENTINEL)
@@ -140,7 +134,7 @@ def rescale_units(
 # These expressions take hundreds of calls into the JVM to build, so each is built only once.
 @cache
 def _has_price(prices: tuple[int, ...]) -> Column:
-    return F.col("denomination").isin(*prices)
+    return F.col("denomination").isin(list(prices))
 
 
 @cache

@@ -130,6 +130,16 @@ def sum_monthly_usage(parts: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revenue(lines: DataFrame) -> DataFrame:
+    """Each subscriber's ``net_arpu`` per calendar month, from the lines delivered in the next.
+
+    Of several lines, the latest delivery wins, and then the greatest ``line_id``.
+    """
+    latest = F.max(F.struct("file_date", "line_id", "net_arpu"))["net_arpu"]
+    reported = with_event_month(lines.withColumn("event_date", F.add_months("file_date", -1)))
+    return reported.groupBy(*SUBSCRIBER_MONTH).agg(latest.alias("net_arpu"))
+
+
 def monthly_kpi_table(recharges: DataFrame, voice: DataFrame, data_mb: DataFrame) -> DataFrame:
     """Combo, usage and recharges per pack buyer and calendar month, with or without data use."""
     buyers = buyer_kpis(with_event_month(recharges), SUBSCRIBER_MONTH)

@@ -41,9 +41,10 @@ def join_spells(spells: DataFrame, max_gap_days: int) -> DataFrame:
 def spells_within_reach(spells: DataFrame, others: DataFrame, max_gap_days: int) -> DataFrame:
     """The ``spells`` that ``join_spells`` would unite with one of the ``others``."""
     reach = others.select(
-        *SUBSCRIBER,
+        *(F.col(name).alias(f"other_{name}") for name in SUBSCRIBER),
         F.date_sub("first_date", max_gap_days).alias("earliest"),
         F.date_add("last_date", max_gap_days).alias("latest"),
     )
-    candidates = spells.join(reach, SUBSCRIBER)
-    return candidates.where("first_date <= latest AND last_date >= earliest").select(spells.columns)
+    same_subscriber = [F.col(name) == F.col(f"other_{name}") for name in SUBSCRIBER]
+    overlap = F.expr("first_date <= latest AND last_date >= earliest")
+    return spells.join(reach, [*same_subscriber, overlap], "left_semi")

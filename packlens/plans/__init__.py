@@ -50,6 +50,7 @@ from packlens.plans.packs.journeys import (
     pack_repurchase_gaps,
     pack_sequence_patterns,
 )
+from packlens.plans.packs.lifecycles import pack_buyer_survival, pack_sales_shifts
 from packlens.plans.packs.patterns import (
     basket_file_patterns,
     closed_pack_patterns,
@@ -67,6 +68,7 @@ from packlens.plans.reports.combos import (
     pack_buyer_contrast,
     top_combo_subscribers,
 )
+from packlens.plans.reports.margins import pack_margin_statement
 from packlens.plans.reports.revenue import (
     arpu_decile_profile,
     combo_arpu_trend,
@@ -100,7 +102,7 @@ from packlens.plans.segments.repeatable import (
     segment_pack_affinity,
     segment_silhouette,
 )
-from packlens.plans.study import monthly_study_run
+from packlens.plans.study import monthly_study_run, study_pack_sets
 from packlens.plans.subscribers.cohort import (
     cohort_funnel,
     cohort_members,
@@ -167,11 +169,14 @@ __all__ = [
     "pack_association_rules",
     "pack_buyer_contrast",
     "pack_buyer_retention",
+    "pack_buyer_survival",
     "pack_lapse_scores",
+    "pack_margin_statement",
     "pack_pair_affinity",
     "pack_patterns",
     "pack_recommendations",
     "pack_repurchase_gaps",
+    "pack_sales_shifts",
     "pack_sequence_patterns",
     "pack_usage_uplift",
     "pattern_circle_contrast",
@@ -197,6 +202,7 @@ __all__ = [
     "segment_profiles",
     "segment_silhouette",
     "stratified_kpi_sample",
+    "study_pack_sets",
     "subscriber_kpis",
     "tenure_basket_cube",
     "top_combo_subscribers",

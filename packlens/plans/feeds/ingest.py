@@ -1,21 +1,24 @@
 """Loads of raw feeds into typed tables, with a quarantine for the records that cannot be read.
 
 A load keeps two tables in ``<output_dir>/<feed>``: ``records``, partitioned by circle and the month
-of the records' own dates, and ``quarantine``. Both remember which deliveries they hold and how long
-each was. Loading again skips those, and a delivery that has grown since replaces its former rows.
+of the records' own dates, and ``quarantine``. Loading again adds the records of the files that have
+landed since, and opens no other file.
 
 Other jobs read the typed tables when that folder is the ``ingest_dir`` of a ``Prepared`` source.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.config import SUBSCRIBER, VOICE_MEASURES
-from packlens.feeds import Delivery, Feeds, delivered_in, marks_of
+from packlens.feeds import Feeds
+from packlens.loads import LOAD_MARK, last_load, pending_loads
 from packlens.operators.cleaning import clean_feed, flag_bonus, rescale_units, with_event_month
 from packlens.session import output_folder, run_concurrently
+from packlens.sources.files import pin_settings
 from packlens.sources.landing import Source
 from packlens.sources.layouts import DATA, DECREMENT, RECHARGE, VOICE, Feed
 from packlens.sources.table import BY_MONTH, StoredTable
@@ -25,7 +28,9 @@ def recharge_ingest(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
     """Load both circles' recharge lines into one typed table, setting bad lines aside."""
-    table = _ingest(Feeds(spark, source), RECHARGE, output_dir, flag_bonus)
+    feeds, output_dir = Feeds(spark, source), output_folder(spark, output_dir, "ingest")
+    pin_settings(spark, f"{output_dir}/{RECHARGE.name}", plain=feeds.plain)
+    table = _ingest(feeds, RECHARGE, output_dir, partial(flag_bonus, plain=feeds.plain))
     return table.select("line_id", *SUBSCRIBER, "event_date", "denomination", "is_bonus")
 
 
@@ -70,25 +75,22 @@ def _ingest(
     output_dir: str | None,
     extend: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> DataFrame:
-    folder = f"{output_folder(feeds.spark, output_dir, 'ingest')}/{feed.name}"
-    landed = feeds.deliveries(feed)
-    typed = with_event_month(extend(clean_feed(feeds.raw(feed), feed)))
-    records, _ = run_concurrently(
-        feeds.spark,
-        lambda: _load(typed, landed, f"{folder}/records", BY_MONTH),
-        lambda: _load(feeds.rejected(feed), landed, f"{folder}/quarantine", ["circle"]),
-    )
+    def typed(some: Feeds) -> DataFrame:
+        return with_event_month(extend(clean_feed(some.raw(feed), feed)))
+
+    def add(table: StoredTable, rows: DataFrame, load: int) -> None:
+        if last_load(table) < load:
+            table.append(rows, {LOAD_MARK: load})
+
+    spark = feeds.spark
+    folder = f"{output_folder(spark, output_dir, 'ingest')}/{feed.name}"
+    records = StoredTable(spark, f"{folder}/records", typed(feeds).schema, BY_MONTH)
+    quarantine = StoredTable(spark, f"{folder}/quarantine", feeds.rejected(feed).schema, ["circle"])
+    finished = min(last_load(records), last_load(quarantine))
+    for load, arrived in pending_loads(feeds, [feed], folder, finished):
+        run_concurrently(
+            spark,
+            partial(add, records, typed(arrived), load),
+            partial(add, quarantine, arrived.rejected(feed), load),
+        )
     return records.read()
-
-
-def _load(
-    rows: DataFrame, landed: Sequence[Delivery], root: str, partition_by: Sequence[str]
-) -> StoredTable:
-    table = StoredTable(rows.sparkSession, root, rows.schema, partition_by)
-    pending = [delivery for delivery in landed if delivery.adds_to(table.marks)]
-    marks = marks_of(pending)
-    if marks.keys() & table.marks.keys():
-        table.replace_where(delivered_in(pending), rows, marks)
-    elif pending:
-        table.append(rows.where(delivered_in(pending)), marks)
-    return table

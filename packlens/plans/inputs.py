@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packlens.config import MINING_PLAIN, NOVEMBER, PLAIN, PriceLists, Study
+from packlens.config import NOVEMBER, Study
 from packlens.feeds import Feeds
 from packlens.functions.periods import month_number, shift_month
 from packlens.operators.baskets import baskets, combo_keys, purchase_counts
@@ -31,9 +31,9 @@ def packs_in(feeds: Feeds, month: str) -> DataFrame:
     return filter_months(feeds.during(month_number(month)).packs(), month)
 
 
-def study_packs(feeds: Feeds, study: Study = NOVEMBER, plain: PriceLists = PLAIN) -> DataFrame:
+def study_packs(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
     """Everyone's pack purchases in the study month."""
-    return in_study_month(feeds.during(study.month).packs(plain), study)
+    return in_study_month(feeds.during(study.month).packs(), study)
 
 
 def members_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
@@ -41,9 +41,9 @@ def members_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
     return cohort(feeds.master(), study_packs(feeds, study), study.min_aon)
 
 
-def baskets_of(feeds: Feeds, study: Study = NOVEMBER, plain: PriceLists = PLAIN) -> DataFrame:
+def baskets_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
     """The cohort, with each member's basket in ``items``."""
-    return keep_tenured(baskets(study_packs(feeds, study, plain)), feeds.master(), study.min_aon)
+    return keep_tenured(baskets(study_packs(feeds, study)), feeds.master(), study.min_aon)
 
 
 def combos_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
@@ -53,7 +53,7 @@ def combos_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
 
 def purchase_counts_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
     """How often each cohort member bought each pack, by the price lists used for mining."""
-    counts = purchase_counts(study_packs(feeds, study, MINING_PLAIN))
+    counts = purchase_counts(study_packs(feeds.for_mining(), study))
     return keep_tenured(counts, feeds.master(), study.min_aon)
 
 
@@ -82,7 +82,8 @@ def store_kpi_files(feeds: Feeds, study: Study, output_dir: str | None = None) -
     folder = output_folder(feeds.spark, output_dir, "subscriber_kpis")
     sink_delimited(_build_kpi_rows(feeds, study), folder, partition_by=["circle"])
     for circle in feeds.circles:
-        files.pin_settings(feeds.spark, f"{folder}/circle={circle}", study=study)
+        own_folder = f"{folder}/circle={circle}"
+        files.pin_settings(feeds.spark, own_folder, study=study, plain=feeds.plain[circle])
     return _read_kpi_files(feeds, study, folder)
 
 
@@ -98,9 +99,10 @@ def _build_kpi_rows(feeds: Feeds, study: Study) -> DataFrame:
 
 
 def _read_kpi_files(feeds: Feeds, study: Study, folder: str) -> DataFrame:
-    """Read the KPI files, refusing those of another study and a folder that lacks a circle."""
+    """Read the KPI files, refusing those of other settings and a folder that lacks a circle."""
     for circle in feeds.circles:
-        if not files.matches_anything(feeds.spark, f"{folder}/circle={circle}"):
+        own_folder = f"{folder}/circle={circle}"
+        if not files.matches_anything(feeds.spark, own_folder):
             raise FileNotFoundError(f"{folder} has no KPI files of {circle}")
-        files.check_settings(feeds.spark, f"{folder}/circle={circle}", study=study)
+        files.check_settings(feeds.spark, own_folder, study=study, plain=feeds.plain[circle])
     return scan_kpi_folders(feeds.spark, folder).where(F.col("circle").isin(*feeds.circles))

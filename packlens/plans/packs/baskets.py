@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.config import MINING_PLAIN, NOVEMBER, SUBSCRIBER, Study
+from packlens.config import NOVEMBER, SUBSCRIBER, Study
 from packlens.feeds import Feeds
 from packlens.functions.labels import label
 from packlens.operators.baskets import (
@@ -31,7 +31,7 @@ def basket_export(
 
     The packs are in ascending order, and equal baskets repeat. The returned rows do have the key.
     """
-    baskets = materialize(baskets_of(Feeds(spark, source, [circle]), study, MINING_PLAIN))
+    baskets = materialize(baskets_of(Feeds(spark, source, [circle]).for_mining(), study))
     sink_baskets(baskets, output_folder(spark, output_dir, "basket_export"))
     return baskets.select(
         "msisdn", label("items", ",").alias("basket"), F.size("items").alias("pack_count")
@@ -72,7 +72,7 @@ def numbered_repeat_purchases(
     Returns every purchase with its item, and writes each member's items as one basket line.
     """
     feeds = Feeds(spark, source, [circle])
-    bought = study_packs(feeds, study, MINING_PLAIN)
+    bought = study_packs(feeds.for_mining(), study)
     purchases = materialize(
         restrict_to_cohort(
             bought.select("line_id", *SUBSCRIBER, "event_date", "denomination"),

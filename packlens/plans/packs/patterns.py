@@ -7,7 +7,6 @@ from packlens.config import (
     CIRCLES,
     MIN_AON,
     MIN_SUPPORT,
-    MINING_PLAIN,
     NOVEMBER,
     STUDY_MONTH,
     USAGE_MEASURES,
@@ -44,27 +43,36 @@ def pack_patterns(
     circle: str = "KL",
     study: Study = NOVEMBER,
     min_support: float = MIN_SUPPORT,
+    mining_partitions: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Find a circle's frequent pack sets, from raw recharges by way of stored basket files.
 
     One row per set that ``min_support`` of the baskets or more contain, with its label in
-    ``pattern`` and the exact number of those baskets in ``freq``.
+    ``pattern`` and the exact number of those baskets in ``freq``. The mining is spread over
+    ``mining_partitions`` tasks, by default as many as read the baskets.
     """
     folder = output_folder(spark, output_dir, "pack_patterns")
-    sink_baskets(baskets_of(Feeds(spark, source, [circle]), study, MINING_PLAIN), folder)
-    return basket_file_patterns(spark, folder, min_support=min_support)
+    sink_baskets(baskets_of(Feeds(spark, source, [circle]).for_mining(), study), folder)
+    return basket_file_patterns(
+        spark, folder, min_support=min_support, mining_partitions=mining_partitions
+    )
 
 
 def basket_file_patterns(
-    spark: SparkSession, source: str, *, min_support: float = MIN_SUPPORT, separator: str = "_"
+    spark: SparkSession,
+    source: str,
+    *,
+    min_support: float = MIN_SUPPORT,
+    mining_partitions: int | None = None,
+    separator: str = "_",
 ) -> DataFrame:
     """Find the frequent sets in the basket files that the glob ``source`` matches.
 
     Items are any text. For the files of ``numbered_repeat_purchases``, whose items hold an
     underscore themselves, choose another ``separator`` for the labels.
     """
-    found = frequent_itemsets(scan_baskets(spark, source), min_support=min_support)
+    found = frequent_itemsets(scan_baskets(spark, source), [], min_support, mining_partitions)
     return describe_patterns(found.withColumn("items", in_natural_order()), separator=separator)
 
 

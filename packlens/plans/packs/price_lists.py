@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.config import KL_DISPUTED, MINING_PLAIN, NOVEMBER, SUBSCRIBER, Study
+from packlens.config import KL_DISPUTED, NOVEMBER, SUBSCRIBER, Study
 from packlens.feeds import Feeds
 from packlens.functions.labels import label, pack_set
 from packlens.operators.cohort import keep_tenured
@@ -54,7 +54,7 @@ def price_list_sensitivity(
     feeds = Feeds(spark, source, ["KL"])
     is_disputed = F.col("denomination").isin(*KL_DISPUTED)
     affected = (
-        study_packs(feeds, study, MINING_PLAIN)
+        study_packs(feeds.for_mining(), study)
         .groupBy(*SUBSCRIBER)
         .agg(
             label(pack_set()).alias("mining_combo"),

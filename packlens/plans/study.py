@@ -11,7 +11,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packlens.config import CIRCLES, MINING_PLAIN, NOVEMBER, USAGE_MEASURES, Study, known_circles
+from packlens.config import (
+    CIRCLES,
+    MINING_PARTITIONS,
+    NOVEMBER,
+    USAGE_MEASURES,
+    Study,
+    known_circles,
+)
 from packlens.feeds import Feeds
 from packlens.operators.cleaning import rescale_units
 from packlens.operators.combos import leading_combo_report, size_order
@@ -77,6 +84,7 @@ def monthly_study_run(
     *,
     circles: Iterable[str] = CIRCLES,
     study: Study = NOVEMBER,
+    mining_partitions: int = MINING_PARTITIONS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store baskets, patterns, KPIs, the combo report and segments per circle, and list them.
@@ -86,32 +94,81 @@ def monthly_study_run(
     """
     circles = known_circles(circles)
     outputs = StudyOutputs(spark, output_folder(spark, output_dir, "monthly_study_run"))
+    _store_circles(outputs, source, circles, study, mining_partitions)
+    _store_segments(outputs, circles)
+    rows = [
+        (circle, name, outputs.receipt(circle, name)["row_count"])
+        for circle in circles
+        for name in READERS
+    ]
+    return small_table(spark, rows, "circle string, output_name string, row_count bigint")
+
+
+def study_pack_sets(
+    spark: SparkSession,
+    source: Source,
+    *,
+    circles: Iterable[str] = CIRCLES,
+    study: Study = NOVEMBER,
+    mining_partitions: int = MINING_PARTITIONS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run the study up to the combo reports, and list the pack sets that it finds.
+
+    One row per circle and set (``pattern``) that is frequent, a leading combo, or both. A frequent
+    set has ``freq``, the baskets that contain it. A leading combo has ``size``, the KPI rows with
+    exactly that combo, and four of their means. The outputs are stored as ``monthly_study_run``
+    stores them, and either job continues from what the other has finished.
+    """
+    circles = known_circles(circles)
+    outputs = StudyOutputs(spark, output_folder(spark, output_dir, "study_pack_sets"))
+    _store_circles(outputs, source, circles, study, mining_partitions)
+    patterns, reports = (
+        union_circles({circle: outputs.read(circle, name) for circle in circles})
+        for name in ("patterns", "combo_report")
+    )
+    leading = reports.withColumnRenamed("rchg_p", "pattern")
+    return patterns.join(leading, ["circle", "pattern"], "full").selectExpr(
+        "circle",
+        "pattern",
+        "freq",
+        "bigint(size) AS size",
+        "double(total_og) AS total_og",
+        "double(data_in_mb) AS data",
+        "double(bonus_rchg_cnt) AS bonus_rchg_cnt",
+        "double(net_arpu) AS net_arpu",
+    )
+
+
+def _store_circles(
+    outputs: StudyOutputs, source: Source, circles: tuple[str, ...], study: Study, partitions: int
+) -> None:
+    """Store the outputs that each circle makes on its own, side by side."""
+    spark = outputs.spark
     files.pin_settings(spark, outputs.root, source=source, circles=sorted(circles), study=study)
+    mining = partial(_store_baskets_and_patterns, partitions=partitions)
     run_concurrently(
         spark,
         *(
             partial(stages, outputs, Feeds(spark, source, [circle]), study)
-            for stages in (_store_kpis_and_report, _store_baskets_and_patterns)
+            for stages in (_store_kpis_and_report, mining)
             for circle in circles
         ),
     )
-    _store_segments(outputs, circles)
-    rows = [
-        (circle, name, outputs.receipt(circle, name)["row_count"])
-        for circle in circles
-        for name in READERS
-    ]
-    return small_table(spark, rows, "circle string, output_name string, row_count bigint")
 
 
-def _store_baskets_and_patterns(outputs: StudyOutputs, feeds: Feeds, study: Study) -> None:
+def _store_baskets_and_patterns(
+    outputs: StudyOutputs, feeds: Feeds, study: Study, partitions: int
+) -> None:
     (circle,) = feeds.circles
 
     def write_baskets(path: str) -> None:
-        sink_baskets(baskets_of(feeds, study, MINING_PLAIN), path)
+        sink_baskets(baskets_of(feeds.for_mining(), study), path)
 
     def write_patterns(path: str) -> None:
-        basket_file_patterns(outputs.spark, outputs.path(circle, "baskets")).write.parquet(path)
+        baskets = outputs.path(circle, "baskets")
+        patterns = basket_file_patterns(outputs.spark, baskets, mining_partitions=partitions)
+        patterns.write.parquet(path)
 
     outputs.ensure(circle, "baskets", write_baskets)
     outputs.ensure(circle, "patterns", write_patterns)

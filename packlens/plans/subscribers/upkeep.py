@@ -4,22 +4,23 @@ Run a job again with the same ``output_dir`` to apply what has landed since. Eve
 effect whole or not at all, together with a mark that keeps it from being applied twice.
 """
 
+from collections.abc import Iterator, Sequence
 from datetime import date
-from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.config import NOVEMBER, SUBSCRIBER, Study
-from packlens.feeds import Feeds, marks_of
+from packlens.feeds import Feeds, for_each_feed
+from packlens.loads import LOAD_MARK, last_load, pending_loads
 from packlens.operators.cohort import in_study_month, restrict_to_cohort
-from packlens.operators.joins import join_per_key
+from packlens.operators.joins import broadcast_if_small, join_per_key
 from packlens.operators.kpis import kpi_table, monthly_usage, stack, sum_monthly_usage
 from packlens.session import materialize, output_folder
 from packlens.sources import layouts
 from packlens.sources.files import pin_settings
 from packlens.sources.landing import Source
-from packlens.sources.table import BY_MONTH, StoredTable
+from packlens.sources.table import BY_MONTH, Marks, StoredTable
 
 FIRST_CLOSE = date(2014, 12, 1)
 
@@ -39,22 +40,16 @@ def monthly_usage_upsert(
 ) -> DataFrame:
     """Merge new voice and data deliveries into a stored table of monthly usage per subscriber.
 
-    Deliveries that the table doesn't hold yet are applied in one batch per delivery month, oldest
-    first. A batch reads only its own records and the months that they fall in. A delivery must be
-    complete when it lands: its sums cannot be taken out again.
+    The files that the table doesn't hold yet are applied in one batch per delivery month, oldest
+    first. A batch reads only its own records and the months that they fall in.
     """
     feeds = Feeds(spark, source)
     folder = output_folder(spark, output_dir, "monthly_usage_upsert")
     table = StoredTable(spark, folder, MONTHLY_USAGE_SCHEMA, BY_MONTH)
-    landed = feeds.deliveries(layouts.VOICE, layouts.DATA)
-    pending = [delivery for delivery in landed if delivery.adds_to(table.marks)]
-    if grown := sorted(marks_of(pending).keys() & table.marks.keys()):
-        raise ValueError(f"{grown} changed after being merged; build the table in a new folder")
-    for _, month in groupby(pending, key=lambda delivery: delivery.file_date.replace(day=1)):
-        batch = list(month)
-        arrived = feeds.only(batch)
-        updates = materialize(monthly_usage(arrived.voice(), arrived.data_mb()))
-        table.merge(updates, sum_monthly_usage, marks_of(batch))
+    wanted, month = [layouts.VOICE, layouts.DATA], F.trunc("file_date", "month")
+    for arrived, in_batch, marks in _pending_batches(table, feeds, wanted, month):
+        updates = monthly_usage(arrived.voice().where(in_batch), arrived.data_mb().where(in_batch))
+        table.merge(materialize(updates), sum_monthly_usage, marks)
     return table.read()
 
 
@@ -63,7 +58,8 @@ def master_arpu_upsert(
 ) -> DataFrame:
     """Merge the monthly revenue deliveries into a stored master with one current row per key.
 
-    The latest line of the latest delivery wins, in whatever order the deliveries are merged.
+    The latest line of the latest delivery wins, in whatever order the deliveries are merged. Text
+    files of one day rank in the order in which they were loaded, and within a load by path.
     ``action`` tells whether a key was updated, inserted, or kept as the master had it.
     """
     feeds = Feeds(spark, source, layouts.ARPU.layouts)
@@ -72,11 +68,11 @@ def master_arpu_upsert(
     if "master" not in table.marks:
         rows = feeds.master().selectExpr("msisdn", "net_arpu", "aon", "true AS in_master")
         table.merge(rows.to(table.schema), _current_rows, {"master": True})
-    for delivery in feeds.deliveries(layouts.ARPU):
-        if delivery.adds_to(table.marks):
-            lines = feeds.only([delivery]).monthly_arpu()
-            rows = lines.withColumns({"as_of": F.col("file_date"), "in_master": F.lit(False)})
-            table.merge(rows.to(table.schema), _current_rows, marks_of([delivery]))
+    day = F.col("file_date")
+    for arrived, in_batch, marks in _pending_batches(table, feeds, [layouts.ARPU], day):
+        lines = arrived.monthly_arpu().where(in_batch)
+        rows = lines.withColumns({"as_of": day, "in_master": F.lit(False)})
+        table.merge(rows.to(table.schema), _current_rows, marks)
     action = F.when(F.isnull("as_of"), "kept").when(F.col("in_master"), "updated")
     current = table.read().withColumn("action", action.otherwise("inserted"))
     return current.drop("line_id", "in_master")
@@ -111,12 +107,37 @@ def late_data_restatement(
     marks = {"late_records": affected.agg(F.sum("late_records")).first()[0]}
     restated = StoredTable(spark, f"{folder}/restated", on_time.schema, ["circle"])
     if restated.marks != marks:
-        renewed = kpi_table(*events, restrict_to_cohort(master, affected), study)
+        affected = broadcast_if_small(affected)
+        renewed = kpi_rows_among(affected, feeds, study)
         others = join_per_key(closed.read(), affected, SUBSCRIBER, "left_anti")
         restated.replace(None, others.unionByName(renewed), marks)
     return _changes(affected, closed.read(), restated.read())
 
 
+def kpi_rows_among(subscribers: DataFrame, feeds: Feeds, study: Study) -> DataFrame:
+    """The KPI rows of some distinct subscribers; nobody else's records are aggregated."""
+    inputs = feeds.recharges(), feeds.voice(), feeds.data(), feeds.master()
+    return kpi_table(*(restrict_to_cohort(rows, subscribers) for rows in inputs), study)
+
+
+def _pending_batches(
+    table: StoredTable, feeds: Feeds, wanted: Sequence[layouts.Feed], period: Column
+) -> Iterator[tuple[Feeds, Column, Marks]]:
+    """Split the loads that ``table`` lacks by ``period``, oldest first, past the finished batches.
+
+    Each batch comes as its load's feeds, the filter for its records, and the marks to merge with.
+    """
+    day = F.col("file_date")
+    for load, arrived in pending_loads(feeds, wanted, table.root, last_load(table)):
+        days = for_each_feed(wanted, lambda feed: arrived.raw(feed).select("file_date"))
+        spans = days.groupBy(period).agg(F.min(day), F.max(day)).collect()
+        for step, (_, first, last) in enumerate(sorted(spans, key=lambda span: str(span[0]))):
+            if [load, step] > table.marks.get("batch", []):
+                in_batch = day.between(first, last) if first else day.isNull()
+                yield arrived, in_batch, {"batch": [load, step]}
+        table.mark({LOAD_MARK: load})
+
+
 def _changes(affected: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """The affected subscribers who have KPI rows now, with their old and new figures."""
     compared = ["rchg_p", "total_og", "data"]

@@ -149,6 +149,18 @@ arpu AS (
     FROM (SELECT *, string_split(line, '|') AS fields FROM arpu_lines)
     WHERE msisdn <> '' AND gross_arpu + net_arpu + aon IS NOT NULL
 ),
+monthly_revenue AS (
+    SELECT circle, msisdn, strftime(file_date - INTERVAL 1 MONTH, '%Y-%m') AS event_month, net_arpu
+    FROM (
+        SELECT line_id, file_date, circle, msisdn, net_arpu FROM arpu
+        UNION ALL
+        SELECT line_id, file_date, 'MP', fields[1], number(fields[2])
+        FROM (SELECT *, string_split(line, ',') AS fields FROM mp_revenue_lines)
+        WHERE fields[1] <> '' AND number(fields[2]) + number(fields[3]) IS NOT NULL
+    )
+    QUALIFY row_number() OVER (
+        PARTITION BY circle, msisdn, event_month ORDER BY file_date DESC, line_id DESC) = 1
+),
 tenured AS (SELECT DISTINCT circle, msisdn FROM master WHERE aon >= 120),
 tenured_recharges AS (SELECT * FROM recharges SEMI JOIN tenured USING (circle, msisdn)),
 tenured_packs AS (SELECT * FROM tenured_recharges WHERE is_bonus),

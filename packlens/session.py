@@ -5,8 +5,10 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from io import BytesIO
 from pathlib import Path
 from typing import TypeVar
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from packlens.sources import files
+
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
 
-_checkpoint_setup = threading.Lock()
+_setup = threading.RLock()
+_shipped_to: set[str] = set()
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -46,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     It is the one named in ``spark.checkpoint.dir``. Only a local session may leave that unset.
     """
     context = spark.sparkContext
-    with _checkpoint_setup:
+    with _setup:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
             if context.master.partition("[")[0] != "local":
@@ -57,6 +62,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this package where it is not installed, by sending it along once."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _setup:
+        # A package that is not a folder was itself handed to Spark as an archive.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = BytesIO()
+        with ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{output_folder(spark, None, 'library')}.zip"
+        files.publish(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context.applicationId)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Return ``output_dir``, or without one a new folder for ``job`` in the shared folder."""
     if output_dir is not None:

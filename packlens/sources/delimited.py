@@ -1,12 +1,9 @@
 """Scans of headerless delimited text files, and of the basket and KPI files that jobs store."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.functions.parsing import field_count, split_fields
-from packlens.sources.layouts import FieldType
+from packlens.functions.parsing import split_fields
 from packlens.sources.sinks import CSV_DIALECT
 
 KPI_FILE_SCHEMA = """
@@ -27,50 +24,6 @@ def scan_delimited(spark: SparkSession, pattern: str, separator: str = ",") -> D
     )
 
 
-def scan_flag_invalid(
-    spark: SparkSession, pattern: str, separator: str, min_fields: int
-) -> DataFrame:
-    """Every line, with ``is_valid`` telling whether it has at least ``min_fields`` fields."""
-    return scan_delimited(spark, pattern, separator).withColumn(
-        "is_valid", field_count(F.col("fields")) >= min_fields
-    )
-
-
-def scan_validated(
-    spark: SparkSession,
-    pattern: str,
-    separator: str,
-    min_fields: int = 1,
-    positions: Sequence[int] | None = None,
-) -> DataFrame:
-    """The ``fields`` of the lines that are long enough; longer lines are accepted.
-
-    With ``positions``, a line must also reach the highest of them, and only those fields are kept.
-    Pass ``range(n)`` for the first n.
-    """
-    fields = F.col("fields")
-    if positions:
-        min_fields = max(min_fields, max(positions) + 1)
-        fields = F.array(*(F.get("fields", position) for position in positions))
-    lines = scan_flag_invalid(spark, pattern, separator, min_fields)
-    return lines.where("is_valid").select(fields.alias("fields"))
-
-
-def scan_typed(
-    spark: SparkSession, pattern: str, separator: str, columns: Mapping[str, tuple[int, FieldType]]
-) -> DataFrame:
-    """Named, typed columns from their ``(position, type)``; short and unreadable lines are dropped.
-
-    This serves one-off files. A feed that jobs share is declared in ``layouts`` instead.
-    """
-    min_fields = max(position for position, _ in columns.values()) + 1
-    typed = scan_validated(spark, pattern, separator, min_fields).select(
-        *(kind.parse(F.get("fields", at)).alias(name) for name, (at, kind) in columns.items())
-    )
-    required = [name for name, (_, kind) in columns.items() if kind.rejection]
-    return typed.dropna(subset=required) if required else typed
-
-
 def scan_baskets(spark: SparkSession, pattern: str) -> DataFrame:
     """One row per non-empty line of basket files, with its distinct ``items`` as text."""
     lines = scan_delimited(spark, pattern).where(F.col("line") != "")

@@ -21,6 +21,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def sizes(spark: SparkSession, patterns: list[str]) -> dict[str, int]:
+    """The size of every non-empty file that a scan of ``patterns`` would read, by its path."""
+    if not patterns:
+        return {}
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
+    return dict(listing.select("_metadata.file_path", "length").collect())
+
+
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches ``pattern``."""
     file_system, path = _resolve(spark, pattern)
@@ -45,13 +53,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is an error."""
+    publish(spark, path, json.dumps(content, indent=1).encode())
+
+
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is an error."""
     file_system, target = _resolve(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
     _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, target):

@@ -1,6 +1,6 @@
 """Landing zones: the places from which raw feeds are read, as a batch or as a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from os import PathLike
@@ -10,22 +10,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from packlens.config import PriceLists, known_circles
 from packlens.functions.measures import any_of
+from packlens.operators.joins import broadcast_if_small
 from packlens.session import small_table
 from packlens.sources import files
-from packlens.sources.layouts import Feed
+from packlens.sources.layouts import FEEDS, Feed
 from packlens.sources.table import StoredTable
 
-TEXT_SCHEMA = "circle string, file_date date, line string"
+TEXT_SCHEMA = "circle string, file_date date, line string, file_path string, block_start bigint"
 # A yyyy-MM-dd, yyyyMMdd or yyyy-MM that is a word of its own, and not the start of a UUID.
 DAY_IN_PATH = r"(20(?<!\p{Alnum}20)\d\d(?:-?[01]\d-?[0-3]\d|-[01]\d))(?!\p{Alnum}|-\p{XDigit}{4}-)"
+# The ids of a text file's lines start at its number times this, which allows files of 256 GB.
+LINE_IDS_PER_FILE = 1 << 38
+
+# Paths of landed files, each with a number that orders it among the others.
+FileNumbers = Mapping[str, int]
 
 
 class Landing(Protocol):
     """A source of raw records, as whole lines or split fields, with their landing columns."""
 
-    def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """All records of ``feed`` that have landed."""
+    def file_sizes(self, spark: SparkSession, feed: Feed) -> dict[str, int]:
+        """The path and size of every file of ``feed`` that has landed. None of them is opened."""
+
+    def read(self, spark: SparkSession, feed: Feed, only: FileNumbers | None = None) -> DataFrame:
+        """The records of ``feed`` that have landed, or ``only`` those in the given files."""
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The records of ``feed`` as their files arrive."""
@@ -41,53 +51,76 @@ class ParquetLanding:
     folder: str
     files_per_batch: int | None = None
 
-    def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """All records of ``feed`` that have landed."""
-        reader = spark.read.schema(feed.table_schema)
-        return _with_circle(reader.parquet(f"{self.folder}/{feed.table}.parquet"), feed)
+    def file_sizes(self, spark: SparkSession, feed: Feed) -> dict[str, int]:
+        """The path and size of every file of ``feed`` that has landed."""
+        return files.sizes(spark, [self._path(feed)])
+
+    def read(self, spark: SparkSession, feed: Feed, only: FileNumbers | None = None) -> DataFrame:
+        """The records of ``feed`` that have landed, or ``only`` those in the given files."""
+        records = spark.read.schema(feed.table_schema).parquet(self._path(feed))
+        return _with_circle(_from_files(records, only), feed)
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The records of ``feed`` as their files arrive."""
         reader = _stream_reader(spark, self.files_per_batch).schema(feed.table_schema)
-        path = f"{self.folder}/{feed.table}.parquet"
+        path = self._path(feed)
         if files.is_file(spark, path):
             # A stream accepts a lone file only in the form of a pattern.
             path = f"{self.folder}/{{{feed.table}.parquet}}"
         return _with_circle(reader.parquet(path), feed)
 
+    def _path(self, feed: Feed) -> str:
+        return f"{self.folder}/{feed.table}.parquet"
+
 
 @dataclass(frozen=True)
 class TextLanding:
-    """Headerless UTF-8 text files, chosen by a name pattern.
+    """Headerless UTF-8 text files, chosen by name patterns.
 
     ``pattern`` is a glob in which ``{feed}`` and ``{circle}`` stand for those names, such as
-    ``/landing/{circle}/{feed}_2014*``. A circle without matching files adds no rows; a feed
-    without any is taken for a wrong pattern unless ``allow_missing`` is set.
+    ``/landing/{circle}/{feed}_2014*``. For files that are named in any other way, it gives each
+    feed and circle its own glob: ``{"recharge": {"KL": "/in/topups_*", "MP": ...}, ...}``. A
+    circle without matching files adds no rows; a feed without any is taken for a wrong pattern
+    unless ``allow_missing`` is set.
 
     ``file_date`` is the last day named in a file's path, a month standing for its first day, or
     else the day on which the file was last modified.
     """
 
-    pattern: str
+    pattern: str | Mapping[str, Mapping[str, str]]
     files_per_batch: int | None = None
     allow_missing: bool = False
 
     def __post_init__(self) -> None:
-        if "{feed}" not in self.pattern or "{circle}" not in self.pattern:
-            raise ValueError(f"pattern {self.pattern!r} must contain {{feed}} and {{circle}}")
-
-    def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """All lines of ``feed``, with a ``line_id`` for this read that rises in each file."""
-        patterns = self._patterns(feed)
+        if isinstance(self.pattern, str):
+            if "{feed}" not in self.pattern or "{circle}" not in self.pattern:
+                raise ValueError(f"pattern {self.pattern!r} must contain {{feed}} and {{circle}}")
+            return
+        sent = {(feed.name, circle) for feed in FEEDS for circle in feed.layouts}
+        named = {(feed, circle) for feed, globs in self.pattern.items() for circle in globs}
+        if named - sent:
+            raise ValueError(f"unknown feeds {sorted(named - sent)}; there are {sorted(sent)}")
+
+    def file_sizes(self, spark: SparkSession, feed: Feed) -> dict[str, int]:
+        """The path and size of every file of ``feed`` that has landed."""
+        return files.sizes(spark, list(self._matching_patterns(spark, feed).values()))
+
+    def read(self, spark: SparkSession, feed: Feed, only: FileNumbers | None = None) -> DataFrame:
+        """The lines of ``feed`` that have landed, or ``only`` those in the given files.
+
+        A ``line_id`` rises from file to file, by their numbers or else their paths, and within
+        each file from line to line.
+        """
         parts = [
-            _with_landing_columns(spark.read.text(pattern), circle)
-            for circle, pattern in patterns.items()
-            if files.matches_anything(spark, pattern)
+            _with_landing_columns(_from_files(spark.read.text(pattern), only), circle)
+            for circle, pattern in self._matching_patterns(spark, feed).items()
         ]
-        if not parts and not self.allow_missing:
-            raise FileNotFoundError(f"no {feed.name} file matches {list(patterns.values())}")
         lines = reduce(DataFrame.unionByName, parts or [small_table(spark, [], TEXT_SCHEMA)])
-        return lines.withColumn("line_id", F.monotonically_increasing_id())
+        if "line_id" in feed.landing_columns:
+            if only is None:
+                only = {path: n for n, path in enumerate(sorted(self.file_sizes(spark, feed)))}
+            lines = _with_line_ids(lines, only)
+        return lines.drop("file_path", "block_start")
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The lines of ``feed`` as their files arrive."""
@@ -95,16 +128,30 @@ class TextLanding:
             _with_landing_columns(_stream_reader(spark, self.files_per_batch).text(pattern), circle)
             for circle, pattern in self._patterns(feed).items()
         ]
-        return reduce(DataFrame.unionByName, parts)
+        if not parts:
+            raise FileNotFoundError(f"no pattern is given for the {feed.name} files")
+        return reduce(DataFrame.unionByName, parts).drop("file_path", "block_start")
 
-    def _patterns(self, feed: Feed) -> dict[str, str]:
+    def _patterns(self, feed: Feed) -> Mapping[str, str]:
+        if not isinstance(self.pattern, str):
+            return self.pattern.get(feed.name, {})
         for_feed = self.pattern.replace("{feed}", feed.name)
         return {circle: for_feed.replace("{circle}", circle) for circle in feed.layouts}
 
+    def _matching_patterns(self, spark: SparkSession, feed: Feed) -> dict[str, str]:
+        patterns = self._patterns(feed)
+        found = {c: glob for c, glob in patterns.items() if files.matches_anything(spark, glob)}
+        if not found and not self.allow_missing:
+            raise FileNotFoundError(f"no {feed.name} file matches {list(patterns.values())}")
+        return found
+
 
 @dataclass(frozen=True)
 class Prepared:
-    """A landing zone, with what earlier jobs have stored of it, so that it isn't worked out again.
+    """A landing zone, with a run's own price lists and what earlier jobs have stored of it.
+
+    ``plain`` gives some or all circles another list of plain talk-time prices, which then holds
+    for every job, basket mining included.
 
     With ``ingest_dir``, the output of the ingest jobs, valid events come from the typed tables as
     of their last load: nothing is parsed, and other months and circles are not read at all. With
@@ -115,10 +162,19 @@ class Prepared:
     source: Source
     ingest_dir: str | None = None
     kpi_dir: str | None = None
+    plain: PriceLists | None = None
 
-    def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """All records of ``feed`` that have landed."""
-        return as_landing(self.source).read(spark, feed)
+    def __post_init__(self) -> None:
+        if self.plain:
+            known_circles(self.plain)
+
+    def file_sizes(self, spark: SparkSession, feed: Feed) -> dict[str, int]:
+        """The path and size of every file of ``feed`` that has landed."""
+        return as_landing(self.source).file_sizes(spark, feed)
+
+    def read(self, spark: SparkSession, feed: Feed, only: FileNumbers | None = None) -> DataFrame:
+        """The records of ``feed`` that have landed, or ``only`` those in the given files."""
+        return as_landing(self.source).read(spark, feed, only)
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The records of ``feed`` as their files arrive."""
@@ -145,6 +201,11 @@ def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStre
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def _from_files(scan: DataFrame, only: FileNumbers | None) -> DataFrame:
+    """Narrow a scan to some files. Spark applies this to the listing, and opens no other."""
+    return scan if only is None else scan.where(F.col("_metadata.file_path").isin(list(only)))
+
+
 def _with_circle(records: DataFrame, feed: Feed) -> DataFrame:
     """Add the circle to a feed that only one circle sends, whose table therefore names none."""
     if "circle" in feed.landing_columns:
@@ -158,6 +219,23 @@ def _with_landing_columns(lines: DataFrame, circle: str) -> DataFrame:
         F.lit(circle).alias("circle"),
         _delivery_day().alias("file_date"),
         F.col("value").alias("line"),
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block_start"),
+    )
+
+
+def _with_line_ids(lines: DataFrame, numbers: FileNumbers) -> DataFrame:
+    """Count the lines of each block of a file from the block's first byte.
+
+    A block has more bytes than lines, so the counts of one block never reach those of the next.
+    """
+    listing = small_table(lines.sparkSession, numbers.items(), "file_path string, file bigint")
+    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return (
+        lines.withColumn("line_id", F.col("block_start") + row_in_task)
+        .join(broadcast_if_small(listing), "file_path")
+        .withColumn("line_id", F.col("file") * LINE_IDS_PER_FILE + F.col("line_id"))
+        .drop("file")
     )
 
 

@@ -156,4 +156,14 @@ ARPU = Feed(
     layouts={"KL": Layout({"msisdn": 0, "gross_arpu": 1, "net_arpu": 2, "aon": 3})},
 )
 
+REVENUE = Feed(
+    name="revenue",
+    table="mp_revenue_lines",
+    landing_columns="line_id bigint, file_date date",
+    separator=",",
+    fields={"msisdn": KEY, "net_arpu": NUMBER, "aon": DAYS},
+    layouts={"MP": Layout({"msisdn": 0, "net_arpu": 1, "aon": 2})},
+)
+
 EVENT_FEEDS = (RECHARGE, VOICE, DATA, DECREMENT)
+FEEDS = (*EVENT_FEEDS, MASTER, PROFILE, ARPU, REVENUE)

@@ -9,6 +9,7 @@ mixture, and nothing is deleted. A table has one writer at a time.
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +21,35 @@ from packlens.sources import files
 
 Marks = Mapping[str, Any]
 Reducer = Callable[[DataFrame], DataFrame]
+# For each partition, some of the write folders that hold rows of it.
+Writes = Mapping[str, Sequence[str]]
 
 BY_MONTH = ["circle", "event_month"]
-MAX_WRITES_PER_PARTITION = 64
+# For tables of subscribers, of which a batch needs only a few days.
+BY_DAY = ["circle", "event_date"]
+WRITES_PER_COMPACTION = 16
+
+
+@dataclass(frozen=True)
+class Fold:
+    """How the changes that were appended for one key become its current row.
+
+    ``aggregates`` gives some columns an SQL aggregate that may be applied in any grouping and
+    order, such as a sum; the other columns are the key. A row that fails ``keep`` is cancelled out.
+    """
+
+    aggregates: Mapping[str, str]
+    keep: str = "true"
+
+    @classmethod
+    def of_sums(cls, columns: Iterable[str], keep: str = "true", **others: str) -> "Fold":
+        """Sum ``columns``, and give ``others`` their own aggregates."""
+        return cls({name: f"sum({name})" for name in columns} | others, keep)
+
+    def __call__(self, changes: DataFrame) -> DataFrame:
+        keys = [name for name in changes.columns if name not in self.aggregates]
+        values = [F.expr(sql).alias(name) for name, sql in self.aggregates.items()]
+        return changes.groupBy(*keys).agg(*values).where(self.keep).select(*changes.columns)
 
 
 @dataclass(frozen=True)
@@ -34,6 +61,7 @@ class Version:
     marks: dict[str, Any] = field(default_factory=dict)
     schema: str = ""
     partition_by: Sequence[str] = ()
+    fold: dict[str, Any] | None = None
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> "Version":
@@ -52,6 +80,9 @@ class StoredTable:
     Partition columns must have few, plain values, such as circle and month. A partition is named
     by its folder: ``circle=KL/event_month=2014-11``. Every change can record ``marks``, such as the
     batch that it applies, which become visible together with its rows.
+
+    A table with a ``fold`` is updated by appending changes, at most one per key at a time, which
+    costs what they contain however large the table is. Readers get them folded.
     """
 
     def __init__(
@@ -60,15 +91,18 @@ class StoredTable:
         root: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
+        fold: Fold | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self.fold = fold
         self._version = Version.latest(spark, root)
         self._ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema)
-        if self._version.number and self._version.schema != self._ddl:
-            raise ValueError(f"{root} holds another table: {self._version.schema}")
+        stored = self._version.schema, self._version.partition_by
+        if self._version.number and stored != (self._ddl, self.partition_by):
+            raise ValueError(f"{root} holds another table: {stored}")
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
@@ -81,57 +115,53 @@ class StoredTable:
         version = Version.latest(spark, root)
         if not version.number:
             raise FileNotFoundError(f"no table in {root}")
-        return cls(spark, root, version.schema, version.partition_by)
+        fold = version.fold and Fold(**version.fold)
+        return cls(spark, root, version.schema, version.partition_by, fold)
 
     @property
     def marks(self) -> Marks:
         """The marks of all finished changes; the latest value of each."""
         return self._version.marks
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all or only the given partitions."""
-        writes = self._version.partitions
-        folders = [
-            f"{self.root}/{write}/{name}"
-            for name in (writes if partitions is None else partitions)
-            for write in writes.get(name, [])
-        ]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*folders).select(*self.schema.names)
+    def read(
+        self, partitions: Iterable[str] | None = None, narrow: Reducer = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows, of all or only the given partitions.
 
-    def partition_name(self) -> Column:
-        """The name of the partition to which a row belongs."""
-        parts = [F.concat(F.lit(f"{name}="), name) for name in self.partition_by]
-        return F.concat_ws("/", *parts)
+        ``narrow`` may choose some keys, before any changes are folded.
+        """
+        return self._scan(self._writes_of(partitions), narrow)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which ``rows`` belong."""
         if not self.partition_by:
             return {""}
-        names = rows.select(*self.partition_by).distinct().select(self.partition_name())
+        parts = [F.concat(F.lit(f"{name}="), name) for name in self.partition_by]
+        names = rows.select(*self.partition_by).distinct().select(F.concat_ws("/", *parts))
         return {name for (name,) in names.collect()}
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add ``rows`` to the table, compacting any partition that many appends have scattered."""
-        writes = self._version.partitions
-        scattered = {name for name in writes if len(writes[name]) >= MAX_WRITES_PER_PARTITION}
-        self.replace(scattered, self._beside_stored(scattered, rows), marks)
+        """Add ``rows`` to the table.
+
+        Once a partition has many appends they are compacted into one write, many of those into
+        one again, and so on. A row is thus rewritten a few times at the most.
+        """
+        self._commit({}, self._write(rows), marks)
+        for level in count():
+            peers = {
+                name: [write for write in writes if write.startswith(f"write={level}-")]
+                for name, writes in self._version.partitions.items()
+            }
+            crowded = {name: w for name, w in peers.items() if len(w) >= WRITES_PER_COMPACTION}
+            if not crowded:
+                return
+            self._commit(crowded, self._write(self._scan(crowded), level + 1))
 
     def replace(
         self, partitions: Iterable[str] | None, rows: DataFrame, marks: Marks | None = None
     ) -> None:
         """In one step, drop ``partitions`` (None stands for all) and add ``rows``."""
-        dropped = set(self._version.partitions if partitions is None else partitions)
-        live = {name: w for name, w in self._version.partitions.items() if name not in dropped}
-        write = f"write={uuid.uuid4()}"
-        for name in self._write(rows, write):
-            live[name] = [*live.get(name, []), write]
-        all_marks = {**self.marks, **(marks or {})}
-        version = Version(self._version.number + 1, live, all_marks, self._ddl, self.partition_by)
-        version.publish(self.spark, self.root)
-        self._version = version
+        self._commit(self._writes_of(partitions), self._write(rows), marks)
 
     def replace_where(self, scope: Column, rows: DataFrame, marks: Marks | None = None) -> None:
         """Swap the stored rows that meet ``scope`` for those of ``rows`` that meet it."""
@@ -142,11 +172,15 @@ class StoredTable:
     def merge(self, updates: DataFrame, combine: Reducer, marks: Marks | None = None) -> None:
         """Upsert ``updates``: ``combine`` reduces them and the stored rows to one row per key.
 
-        Only the partitions that the updates fall in are read and written again. Finding those takes
-        a pass over the updates, so materialise them first.
+        The partitions that the updates fall in are written anew, which suits large batches. Finding
+        those takes a pass over the updates, so materialise them first.
         """
-        touched = self.partitions_of(updates)
-        self.replace(touched, combine(self._beside_stored(touched, updates)), marks)
+        touched, updates = self.partitions_of(updates), updates.select(*self.schema.names)
+        self.replace(touched, combine(self.read(touched).union(updates)), marks)
+
+    def mark(self, marks: Marks) -> None:
+        """Record ``marks`` without changing any row."""
+        self._commit({}, {}, marks)
 
     def superseded_folders(self) -> list[str]:
         """Write folders that the current version does not use, for a retention policy to remove."""
@@ -154,17 +188,41 @@ class StoredTable:
         written = files.glob(self.spark, f"{self.root}/write=*")
         return [path for path in written if path.rpartition("/")[2] not in live]
 
-    def _beside_stored(self, partitions: set[str], rows: DataFrame) -> DataFrame:
-        rows = rows.select(*self.schema.names)
-        return self.read(partitions).union(rows) if partitions else rows
+    def _writes_of(self, partitions: Iterable[str] | None) -> Writes:
+        live = self._version.partitions
+        return live if partitions is None else {name: live.get(name, []) for name in partitions}
 
-    def _write(self, rows: DataFrame, write: str) -> list[str]:
-        """Write ``rows`` to a new folder and return the partitions that it holds."""
+    def _scan(self, writes: Writes, narrow: Reducer = lambda rows: rows) -> DataFrame:
+        folders = [f"{self.root}/{write}/{name}" for name, own in writes.items() for write in own]
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
+        rows = narrow(reader.parquet(*folders)).select(*self.schema.names)
+        return self.fold(rows) if self.fold and max(map(len, writes.values())) > 1 else rows
+
+    def _write(self, rows: DataFrame, level: int = 0) -> Writes:
+        """Write ``rows``, which have been compacted ``level`` times, to a new folder."""
+        write = f"write={level}-{uuid.uuid4()}"
         folder = f"{self.root}/{write}"
         conformed = rows.select(*self.schema.names).to(self.schema.toNullable())
+        if self.partition_by == BY_DAY:
+            # Otherwise every task would leave a small file in every day's folder.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            conformed = conformed.repartitionByRange(tasks, *BY_DAY, "msisdn")
         conformed.write.partitionBy(*self.partition_by).parquet(folder)
         pattern = "/".join([folder, *(f"{name}=*" for name in self.partition_by)])
-        return [path.partition(write)[2].strip("/") for path in files.glob(self.spark, pattern)]
+        written = files.glob(self.spark, pattern)
+        return {path.partition(write)[2].strip("/"): [write] for path in written}
+
+    def _commit(self, dropped: Writes, added: Writes, marks: Marks | None = None) -> None:
+        live = {name: list(writes) for name, writes in added.items()}
+        for name, writes in self._version.partitions.items():
+            if kept := [write for write in writes if write not in dropped.get(name, ())]:
+                live[name] = kept + live.get(name, [])
+        layout = self._ddl, self.partition_by, self.fold and asdict(self.fold)
+        version = Version(self._version.number + 1, live, {**self.marks, **(marks or {})}, *layout)
+        version.publish(self.spark, self.root)
+        self._version = version
 
 
 def store(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from packlens.config import SUBSCRIBER
 from packlens.feeds import Feeds
 from packlens.operators.cleaning import with_event_month, without_sentinel
-from packlens.operators.kpis import SUBSCRIBER_DAY, totals
+from packlens.operators.kpis import SUBSCRIBER_DAY
 from packlens.session import output_folder
 from packlens.sources.files import pin_settings
 from packlens.sources.landing import Source
-from packlens.sources.table import BY_MONTH, Marks, StoredTable
-from packlens.streaming.runner import merging, run_stream
+from packlens.sources.table import BY_DAY, BY_MONTH, Fold, Marks, StoredTable
+from packlens.streaming.runner import of_subscribers_in, run_stream
 
 LEDGER_SCHEMA = """
-    circle string, msisdn string, event_month string, event_date date, denomination bigint,
-    records bigint, data_mb double
+    circle string, msisdn string, event_date date, denomination bigint, records bigint,
+    data_mb double
 """
-MATCHES_SCHEMA = LEDGER_SCHEMA.replace("event_date", "purchase_date")
+MATCHES_SCHEMA = LEDGER_SCHEMA.replace("event_date", "event_month string, purchase_date")
 USE = ["records", "data_mb"]
 
 
@@ -32,46 +32,55 @@ def stream_pack_data_use(
     """Match each pack purchase with the data use of that day and the ``days_after`` it.
 
     Either side may come first, by any delay, so both are remembered in a ledger. It has a row per
-    subscriber, day and pack bought, and one without a pack for the day's data use. A batch works
-    the matches out anew only for the months in which it can have changed one.
+    subscriber, day and pack bought, and one without a pack for the day's data use. A batch looks
+    up its own subscribers in the days around its own, and appends only the matches that are new.
     """
-    feeds = Feeds(spark, source, streaming=True)
+    feeds, add_up = Feeds(spark, source, streaming=True), Fold.of_sums(USE)
     folder = output_folder(spark, output_dir, "stream_pack_data_use")
-    pin_settings(spark, folder, days_after=days_after)
-    ledger = StoredTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, BY_MONTH)
-    matches = StoredTable(spark, f"{folder}/matches", MATCHES_SCHEMA, BY_MONTH)
+    pin_settings(spark, folder, days_after=days_after, plain=feeds.plain)
+    ledger = StoredTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, BY_DAY, add_up)
+    matches = StoredTable(spark, f"{folder}/matches", MATCHES_SCHEMA, BY_MONTH, add_up)
 
     def match(arrived: DataFrame, marks: Marks) -> None:
-        changed = matches.partitions_of(_days_around(arrived, -days_after, 0))
-        month_ends = arrived.withColumn("event_date", F.last_day("event_date"))
-        needed = changed | ledger.partitions_of(_days_around(month_ends, 0, days_after))
-        matched = _purchases_with_use(ledger.read(needed), days_after)
-        matches.replace(changed, matched.where(matches.partition_name().isin(*changed)), marks)
+        days = ledger.partitions_of(_days_around(arrived, days_after))
+        known = ledger.read(days, of_subscribers_in(arrived))
+        matches.append(_new_matches(known, arrived, days_after), marks)
 
     data = feeds.data_mb().withColumn("records", F.lit(1))
     events = without_sentinel(feeds.packs().unionByName(data, allowMissingColumns=True))
     stream = events.select(*SUBSCRIBER_DAY, "denomination", *USE)
-    run_stream(stream, _add_up, {**merging(ledger, _add_up), matches: match}, folder, interval)
+    # The matches come first, because they need the ledger as it was before the batch.
+    run_stream(stream, add_up, {matches: match, ledger: ledger.append}, folder, interval)
     return matches.read().drop("event_month")
 
 
-def _add_up(entries: DataFrame) -> DataFrame:
-    return with_event_month(totals(entries, [*SUBSCRIBER_DAY, "denomination"], USE))
+def _days_around(entries: DataFrame, reach: int) -> DataFrame:
+    """Each circle's days that lie within ``reach`` days of an entry."""
+    around = F.sequence(F.date_sub("event_date", reach), F.date_add("event_date", reach))
+    return entries.select(*BY_DAY).distinct().withColumn("event_date", F.explode(around))
 
 
-def _days_around(entries: DataFrame, first: int, last: int) -> DataFrame:
-    """Each circle's days that lie ``first`` to ``last`` days after an entry, with their month."""
-    reach = F.sequence(F.date_add("event_date", first), F.date_add("event_date", last))
-    days = entries.select("circle", "event_date").distinct()
-    return with_event_month(days.withColumn("event_date", F.explode(reach)))
+def _new_matches(known: DataFrame, arrived: DataFrame, days_after: int) -> DataFrame:
+    """A known purchase gains the use that has arrived, and a new one all use.
 
-
-def _purchases_with_use(ledger: DataFrame, days_after: int) -> DataFrame:
-    """The range join, as a window over each subscriber's few ledger rows per day."""
+    The range join is a window over each subscriber's few entries per day.
+    """
+    entries = known.withColumn("is_new", F.lit(False)).unionByName(
+        arrived.withColumn("is_new", F.lit(True))
+    )
     in_order = Window.partitionBy(*SUBSCRIBER).orderBy(F.unix_date("event_date"))
-    following = in_order.rangeBetween(0, days_after)
+    following, is_new = in_order.rangeBetween(0, days_after), F.col("is_new")
+    gains = {
+        name: F.when(is_new, F.sum(name).over(following)).otherwise(
+            F.sum(F.when(is_new, F.col(name))).over(following)
+        )
+        for name in USE
+    }
+    same_purchase = Window.partitionBy(*SUBSCRIBER_DAY, "denomination").orderBy("is_new")
     return (
-        ledger.withColumns({name: F.sum(name).over(following) for name in USE})
+        entries.withColumns({**gains, "copy": F.row_number().over(same_purchase)})
+        .where("copy = 1")
         .dropna(subset=["denomination", "records"])
+        .transform(with_event_month)
         .withColumnRenamed("event_date", "purchase_date")
     )

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from packlens.config import RECHARGE_MEASURES
 from packlens.feeds import Feeds
-from packlens.functions.labels import label, packs_of
-from packlens.functions.measures import sums
 from packlens.operators.baskets import combo_keys
 from packlens.operators.cleaning import VALID, flag_bonus, rejected, with_event_month
-from packlens.operators.kpis import SUBSCRIBER_MONTH, recharge_kpis, totals
+from packlens.operators.kpis import SUBSCRIBER_MONTH, recharge_kpis
 from packlens.session import output_folder
+from packlens.sources.files import pin_settings
 from packlens.sources.landing import Source
 from packlens.sources.layouts import RECHARGE
-from packlens.sources.table import BY_MONTH, Marks, StoredTable
-from packlens.streaming.runner import merging, run_stream
+from packlens.sources.table import BY_DAY, BY_MONTH, Fold, Marks, StoredTable
+from packlens.streaming.runner import of_subscribers_in, run_stream
 
 SALES_SCHEMA = """
     circle string, event_month string, event_date date, denomination bigint, is_bonus boolean,
@@ -24,6 +23,12 @@ RECHARGE_STATE_SCHEMA = """
     circle string, msisdn string, event_month string, rchg_p string,
     non_bonus_rchg_amt double, bonus_rchg_amt double, n_bonus_rchg_cnt bigint, bonus_rchg_cnt bigint
 """
+# The label of all packs that any of a group's labels names.
+UNITED_COMBOS = """
+    nullif(array_join(CAST(sort_array(array_distinct(flatten(
+        collect_set(CAST(split(rchg_p, '_') AS array<bigint>))
+    ))) AS array<string>), '_'), '')
+"""
 
 
 def stream_daily_pack_sales(
@@ -38,31 +43,26 @@ def stream_daily_pack_sales(
     A recharge counts on its own date, whenever it arrives. ``output_dir`` gets the tables ``sales``
     and ``quarantine``.
     """
-    is_valid = F.col("status") == VALID
-    lines = Feeds(spark, source, streaming=True).checked(RECHARGE)
+    feeds, add_up = Feeds(spark, source, streaming=True), Fold.of_sums(["recharges", "amount"])
+    lines, is_valid = feeds.checked(RECHARGE), F.col("status") == VALID
     folder = output_folder(spark, output_dir, "stream_daily_pack_sales")
-    sales = StoredTable(spark, f"{folder}/sales", SALES_SCHEMA, BY_MONTH)
+    pin_settings(spark, folder, plain=feeds.plain)
+    sales = StoredTable(spark, f"{folder}/sales", SALES_SCHEMA, BY_MONTH, add_up)
     quarantine = StoredTable(spark, f"{folder}/quarantine", rejected(lines).schema, ["circle"])
 
-    def count_lines(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*batch.columns).agg(F.count("*").alias("recharges"))
-
-    def add_up(parts: DataFrame) -> DataFrame:
-        keys = [*BY_MONTH, "event_date", "denomination", "is_bonus"]
-        return totals(parts, keys, ["recharges", "amount"])
+    def add_sales(batch: DataFrame, marks: Marks) -> None:
+        sold = with_event_month(flag_bonus(batch.where(is_valid), feeds.plain))
+        each = sold.selectExpr("*", "1 AS recharges", "denomination AS amount")
+        sales.append(add_up(each.select(*sales.schema.names)), marks)
 
-    def add_sales(counts: DataFrame, marks: Marks) -> None:
-        sold = with_event_month(flag_bonus(counts.where(is_valid)))
-        sales.merge(sold.selectExpr("*", "recharges * denomination AS amount"), add_up, marks)
+    def set_aside(batch: DataFrame, marks: Marks) -> None:
+        quarantine.append(rejected(batch), marks)
 
-    def set_aside(counts: DataFrame, marks: Marks) -> None:
-        each_copy = F.explode(F.sequence(F.lit(1), "recharges"))
-        quarantine.append(rejected(counts.where(~is_valid).select("*", each_copy)), marks)
-
-    # Only invalid lines keep their text, so one count per batch serves both tables.
+    # Only invalid lines keep their text, so the batch that both tables read is narrow.
     invalid_record = F.when(~is_valid, F.col("record")).alias("record")
     stream = lines.select("circle", "event_date", "denomination", "status", invalid_record)
-    run_stream(stream, count_lines, {quarantine: set_aside, sales: add_sales}, folder, interval)
+    writers = {quarantine: set_aside, sales: add_sales}
+    run_stream(stream, lambda batch: batch, writers, folder, interval)
     return sales.read().drop("event_month")
 
 
@@ -75,24 +75,23 @@ def stream_recharge_dedup(
 ) -> DataFrame:
     """Append each valid recharge line to a table once, however often and late it is sent again.
 
-    Equal lines have equal dates, so a batch is checked only against the months of its own lines.
+    Equal lines have equal fields, so a batch is held only against its own days and subscribers.
     """
     lines = (
         Feeds(spark, source, streaming=True)
         .checked(RECHARGE)
         .where(F.col("status") == VALID)
         .select("circle", "record.line", "msisdn", "event_date", "denomination")
-        .transform(with_event_month)
     )
     folder = output_folder(spark, output_dir, "stream_recharge_dedup")
-    seen = StoredTable(spark, f"{folder}/recharges", lines.schema, BY_MONTH)
+    seen = StoredTable(spark, f"{folder}/recharges", lines.schema, BY_DAY)
 
     def append_unseen(arrived: DataFrame, marks: Marks) -> None:
-        known = seen.read(seen.partitions_of(arrived))
+        known = seen.read(seen.partitions_of(arrived), of_subscribers_in(arrived))
         seen.append(arrived.join(known, ["circle", "line"], "left_anti"), marks)
 
     run_stream(lines, lambda batch: batch.distinct(), {seen: append_unseen}, folder, interval)
-    return seen.read().drop("event_month")
+    return seen.read()
 
 
 def stream_recharge_state(
@@ -106,19 +105,16 @@ def stream_recharge_state(
 
     A subscriber whose recharges of a month were all plain has no combo for it.
     """
-    recharges = with_event_month(Feeds(spark, source, streaming=True).recharges())
+    feeds = Feeds(spark, source, streaming=True)
+    recharges = with_event_month(feeds.recharges())
     folder = output_folder(spark, output_dir, "stream_recharge_state")
-    state = StoredTable(spark, f"{folder}/state", RECHARGE_STATE_SCHEMA, BY_MONTH)
+    pin_settings(spark, folder, plain=feeds.plain)
+    unite = Fold.of_sums(RECHARGE_MEASURES, rchg_p=UNITED_COMBOS)
+    state = StoredTable(spark, f"{folder}/state", RECHARGE_STATE_SCHEMA, BY_MONTH, unite)
 
     def summarise(batch: DataFrame) -> DataFrame:
         return combo_keys(recharge_kpis(batch, SUBSCRIBER_MONTH))
 
-    def unite(stored_and_new: DataFrame) -> DataFrame:
-        packs = F.sort_array(F.array_distinct(F.flatten(F.collect_list(packs_of()))))
-        return stored_and_new.groupBy(*SUBSCRIBER_MONTH).agg(
-            label(packs).alias("rchg_p"), *sums(RECHARGE_MEASURES)
-        )
-
     stream = recharges.select(*SUBSCRIBER_MONTH, "denomination", "is_bonus")
-    run_stream(stream, summarise, merging(state, unite), folder, interval)
+    run_stream(stream, summarise, {state: state.append}, folder, interval)
     return state.read()

@@ -1,15 +1,18 @@
 """Running a stream into stored tables, so that each batch takes effect exactly once.
 
 Records arrive weeks late and none may be dropped, so no watermark could ever clear Spark's state
-store. The state therefore lives in the stored table itself: each batch is reduced, merged into the
-months that it touches, and marked as applied in the same step. Months that no longer receive
-records cost nothing.
+store. The state therefore lives in the stored table itself: each batch is reduced to its changes,
+which are appended and marked as applied in one step. So what a batch writes follows its own
+size, not that of the table.
 """
 
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from packlens.config import SUBSCRIBER
+from packlens.operators.cohort import restrict_to_cohort
+from packlens.operators.joins import broadcast_if_small
 from packlens.session import materialize
 from packlens.sources.table import Marks, Reducer, StoredTable
 
@@ -50,6 +53,10 @@ def run_stream(
         query.stop()
 
 
-def merging(table: StoredTable, combine: Reducer) -> dict[StoredTable, Writer]:
-    """The writer that upserts into ``table``; ``combine`` unites a key's stored and new row."""
-    return {table: lambda updates, marks: table.merge(updates, combine, marks)}
+def of_subscribers_in(batch: DataFrame) -> Reducer:
+    """Narrows stored rows to a batch's subscribers; if those are few, without a shuffle."""
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        return restrict_to_cohort(stored, broadcast_if_small(batch.select(*SUBSCRIBER).distinct()))
+
+    return narrow

@@ -1,6 +1,5 @@
 """Tables that are kept current while voice and data files arrive."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +7,16 @@ from pyspark.sql import functions as F
 
 from packlens.config import NOVEMBER, SUBSCRIBER, VOICE_MEASURES, WEEK_ANCHOR, Study
 from packlens.feeds import Feeds
-from packlens.functions.measures import sums
 from packlens.functions.periods import calendar_month, week_number
 from packlens.operators.cleaning import with_event_month, without_sentinel
 from packlens.operators.kpis import SUBSCRIBER_DAY, SUBSCRIBER_MONTH
 from packlens.operators.spells import daily_spells, join_spells, spells_within_reach
 from packlens.plans.inputs import combos_of
-from packlens.session import output_folder
+from packlens.session import materialize, output_folder
 from packlens.sources.files import pin_settings
 from packlens.sources.landing import Source
-from packlens.sources.table import BY_MONTH, Marks, StoredTable
-from packlens.streaming.runner import merging, run_stream
+from packlens.sources.table import BY_MONTH, Fold, Marks, StoredTable
+from packlens.streaming.runner import of_subscribers_in, run_stream
 
 MONTHLY_VOICE_SCHEMA = """
     circle string, msisdn string, event_month string, records bigint,
@@ -48,17 +46,12 @@ def stream_monthly_voice(
     A late record adds to the month of its own date. ``last_date`` is the month's latest such date.
     """
     folder = output_folder(spark, output_dir, "stream_monthly_voice")
-    table = StoredTable(spark, f"{folder}/totals", MONTHLY_VOICE_SCHEMA, BY_MONTH)
-
-    def add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*SUBSCRIBER_MONTH).agg(
-            *sums(["records", *VOICE_MEASURES]), F.max("last_date").alias("last_date")
-        )
-
+    add_up = Fold.of_sums(["records", *VOICE_MEASURES], last_date="max(last_date)")
+    table = StoredTable(spark, f"{folder}/totals", MONTHLY_VOICE_SCHEMA, BY_MONTH, add_up)
     stream = with_event_month(Feeds(spark, source, streaming=True).voice()).selectExpr(
         *SUBSCRIBER_MONTH, "1 AS records", *VOICE_MEASURES, "event_date AS last_date"
     )
-    run_stream(stream, add_up, merging(table, add_up), folder, interval)
+    run_stream(stream, add_up, {table: table.append}, folder, interval)
     return table.read()
 
 
@@ -77,19 +70,16 @@ def stream_cohort_weekly_data(
     subscriber and week before it meets the cohort, so a gateway is a few rows in that join.
     """
     folder = output_folder(spark, output_dir, "stream_cohort_weekly_data")
-    pin_settings(spark, folder, study=study, anchor=anchor)
+    landed = Feeds(spark, source)
+    pin_settings(spark, folder, study=study, anchor=anchor, plain=landed.plain)
     cohort = StoredTable(spark, f"{folder}/cohort", COHORT_SCHEMA)
     if not cohort.marks:
-        cohort.append(combos_of(Feeds(spark, source), study), {"selected": True})
-    table = StoredTable(spark, f"{folder}/totals", WEEKLY_DATA_SCHEMA, BY_MONTH)
-
-    def add_up(parts: DataFrame, keys: Sequence[str] = (*BY_MONTH, "rchg_p")) -> DataFrame:
-        return parts.groupBy(*keys, "week_start").agg(
-            *sums(["records", "data_mb"]), F.max("max_record_mb").alias("max_record_mb")
-        )
+        cohort.append(combos_of(landed, study), {"selected": True})
+    add_up = Fold.of_sums(["records", "data_mb"], max_record_mb="max(max_record_mb)")
+    table = StoredTable(spark, f"{folder}/totals", WEEKLY_DATA_SCHEMA, BY_MONTH, add_up)
 
     def per_combo(batch: DataFrame) -> DataFrame:
-        members = add_up(batch, SUBSCRIBER).join(cohort.read(), SUBSCRIBER)
+        members = add_up(batch).join(cohort.read(), SUBSCRIBER).drop("msisdn")
         return add_up(members.withColumn("event_month", calendar_month("week_start")))
 
     week_start = F.date_add(F.lit(anchor), 7 * week_number(anchor))
@@ -97,7 +87,7 @@ def stream_cohort_weekly_data(
     stream = records.selectExpr(
         *SUBSCRIBER, "week_start", "1 AS records", "data_mb", "data_mb AS max_record_mb"
     )
-    run_stream(stream, per_combo, merging(table, add_up), folder, interval)
+    run_stream(stream, per_combo, {table: table.append}, folder, interval)
     return table.read().drop("event_month")
 
 
@@ -111,24 +101,25 @@ def stream_activity_spells(
 ) -> DataFrame:
     """Track each subscriber's spells of voice activity, which a longer silence ends.
 
-    A late record may extend a stored spell or join two. Spells are stored by the month in which
-    they end, and a batch rewrites only the months of its own days and of the spells they touch.
+    A late record may extend a stored spell or join two. A batch appends the spells that result,
+    and cancels the stored ones that they absorb; it leaves all other spells alone.
     """
     folder = output_folder(spark, output_dir, "stream_activity_spells")
     pin_settings(spark, folder, max_gap_days=max_gap_days)
-    table = StoredTable(spark, f"{folder}/spells", SPELLS_SCHEMA, ["circle", "last_month"])
+    add_up = Fold.of_sums(["records", "total_og"], keep="records <> 0")
+    table = StoredTable(spark, f"{folder}/spells", SPELLS_SCHEMA, ["circle", "last_month"], add_up)
 
     def spells_of(batch: DataFrame) -> DataFrame:
         return join_spells(daily_spells(batch), max_gap_days)
 
     def update(arrived: DataFrame, marks: Marks) -> None:
-        earliest = arrived.agg(F.date_sub(F.min("first_date"), max_gap_days).alias("day"))
-        (first_month,) = earliest.select(calendar_month("day")).first()
-        recent = table.read().where(F.col("last_month") >= first_month)
-        absorbed = spells_within_reach(recent, arrived, max_gap_days)
-        touched = table.partitions_of(arrived.unionByName(absorbed))
-        current = join_spells(table.read(touched).unionByName(arrived), max_gap_days)
-        table.replace(touched, current, marks)
+        (earliest,) = arrived.agg(F.date_sub(F.min("first_date"), max_gap_days)).first()
+        is_recent = (F.col("last_month") >= str(earliest)[:7]) & (F.col("last_date") >= earliest)
+        recent = table.read(narrow=of_subscribers_in(arrived)).where(is_recent)
+        absorbed = materialize(spells_within_reach(recent, arrived, max_gap_days))
+        united = join_spells(absorbed.unionByName(arrived), max_gap_days)
+        cancelled = absorbed.withColumns({name: -F.col(name) for name in add_up.aggregates})
+        table.append(add_up(united.unionByName(cancelled)), marks)
 
     voice = without_sentinel(Feeds(spark, source, streaming=True).voice())
     stream = voice.select(*SUBSCRIBER_DAY, "total_og")

@@ -23,7 +23,7 @@ ODD_LINES = [None, "", "END OF FILE", "NUMBER,SOLD_AT,VALUE", "a;b;c;d", ",,,",
 
 
 def made_up_tables(subscribers=210, seed=7, first_month="2014-10"):
-    """The rows of all seven tables. In each circle, one gateway has far more records than others.
+    """The rows of all eight tables. In each circle, one gateway has far more records than others.
 
     Each cohort must have over 100 members. Otherwise one basket is 1% of all, and every subset of
     the gateway's dozens of numbered purchases is a frequent pattern.
@@ -95,4 +95,9 @@ def made_up_tables(subscribers=210, seed=7, first_month="2014-10"):
                 for month in rng.choices([0, 1, 2], k=rng.randrange(5)):
                     text = line("|", dirty(key, ODD_PHONES), number(200), number(90), number(900))
                     add("arpu_lines", file_date=day_of(month, 5), line=text)
+    for key in [f"0555{n:06d}" for n in range(subscribers + 5)] + ODD_KEYS:
+        for month in rng.choices([0, 1, 2, 3], k=rng.randrange(6)):
+            net_arpu = f"{rng.choice('+-')}{number(90)}"
+            text = line(",", dirty(key, ODD_PHONES), net_arpu, number(900))
+            add("mp_revenue_lines", file_date=day_of(month, rng.choice([5, 5, 28])), line=text)
     return tables

@@ -11,9 +11,8 @@ import pyarrow.parquet as pq
 
 from packlens.config import USAGE_MEASURES
 from packlens.plans.statements import statement_of, with_terms
-from packlens.sources import layouts
+from packlens.sources.layouts import FEEDS
 
-FEEDS = (*layouts.EVENT_FEEDS, layouts.MASTER, layouts.PROFILE, layouts.ARPU)
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "date": pa.date32()}
 SPARK_TYPES = {"varchar": "string", "integer": "int", "bigint[]": "array<bigint>"}
 

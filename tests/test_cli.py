@@ -1,10 +1,11 @@
 """The command line passes its options on to the jobs."""
 
+import json
 from datetime import date
 
 import pytest
 
-from packlens import Study, plans
+from packlens import Prepared, Study, TextLanding, plans
 from packlens.cli import JOBS, build_parser, main
 from tests.support import assert_same_rows
 
@@ -29,6 +30,29 @@ def test_a_job_runs_with_the_given_study(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result").collect(), expected.collect())
 
 
+def test_a_job_runs_on_freely_named_files_with_its_own_price_list(spark, tmp_path):
+    # A made-up subscriber. By the standard list, 50 would be plain and 14 a pack.
+    lines = {
+        "recharge": "0555000001,2014-11-01,14\n0555000001,2014-11-02,50",
+        "voice": "0555000001,11-01-14" + ",2" * 12,
+        "data": "0555000001,20141101,7",
+        "master": "0555000001,30,400",
+    }
+    patterns = {feed: {"KL": f"{tmp_path}/{number}-*"} for number, feed in enumerate(lines)}
+    for number, text in enumerate(lines.values()):
+        (tmp_path / f"{number}-export.dat").write_text(text)
+    expected = [("KL", "0555000001", "50", 2, 2, 2, 2, 2, 2, 7, 14, 50, 1, 1, 30, 400)]
+
+    source = Prepared(TextLanding(patterns), plain={"KL": [10, 14]})
+    assert plans.subscriber_kpis(spark, source).collect() == expected
+    assert plans.pack_patterns(spark, source, mining_partitions=3).collect() == [("50", 1, 1)]
+
+    (tmp_path / "files.json").write_text(json.dumps(patterns))
+    options = ["--plain", "KL=10,14", "--result", f"{tmp_path}/result"]
+    main(["subscriber_kpis", f"{tmp_path}/files.json", *options])
+    assert spark.read.parquet(f"{tmp_path}/result").collect() == expected
+
+
 def test_an_unknown_month_is_refused_before_anything_is_written(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["monthly_study_run", "in", "--study-month", "13", "--output-dir", str(tmp_path)])

@@ -13,9 +13,9 @@ from packlens.config import SENTINEL, Study, known_circles
 from packlens.functions import parsing
 from packlens.functions.parsing import DateForm
 from packlens.functions.periods import shift_month, week_number
-from packlens.operators.cleaning import clean_feed, normalize_keys, select_kpis
+from packlens.operators.cleaning import clean_feed, normalize_keys
 from packlens.session import small_table
-from packlens.sources.layouts import EVENT_FEEDS
+from packlens.sources.layouts import DATA, EVENT_FEEDS
 
 few_examples = settings(max_examples=10, deadline=None, database=None)
 
@@ -118,8 +118,9 @@ def test_fields_are_split_at_every_separator(spark):
 
 
 def test_picked_counters_take_blank_for_zero_and_drop_junk(spark):
-    raw = small_table(spark, [("a", "", "x"), ("b", "?", "1")], "key string, sms string, f string")
-    assert select_kpis(raw, ["key"], ["sms"]).collect() == [("a", 0.0)]
+    lines = [("KL", "0555000001,20141101,,x"), ("KL", "0555000002,20141101,?,1")]
+    raw = small_table(spark, lines, "circle string, line string")
+    assert clean_feed(raw, DATA).select("msisdn", "data").collect() == [("0555000001", 0.0)]
 
 
 def test_weeks_are_rounded_down(spark):

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from packlens import Feeds
+from packlens import Feeds, Study
 from packlens.operators.combos import combo_sizes, top_combos
 from packlens.operators.joins import broadcast_if_small, join_per_key
 from packlens.operators.ranking import with_position
 from packlens.plans.inputs import kpi_rows
+from packlens.plans.subscribers.series import weekly_series
+from packlens.plans.subscribers.upkeep import kpi_rows_among
 from packlens.session import materialize
 from packlens.sources.layouts import VOICE
 
@@ -18,6 +20,18 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_above(df, name):
+    """For each step of the plan that mentions ``name``, the steps that its rows go on through."""
+    path, found = {}, []
+    for line in plan_of(df).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        path = {above: step for above, step in path.items() if above < depth}
+        if name in line:
+            found.append(list(path.values()))
+        path[depth] = line
+    return found
+
+
 @pytest.fixture
 def feeds(sliced_spark, sample_dir):
     sliced_spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
@@ -44,11 +58,27 @@ def test_each_field_is_parsed_once(feeds):
 
 
 def test_unread_counters_and_other_deliveries_are_not_scanned(feeds):
-    scan = plan_of(feeds.only(feeds.deliveries(VOICE)[:1]).voice()).partition("FileScan")[2]
+    arrived = feeds.only(dict.fromkeys(feeds.source.file_sizes(feeds.spark, VOICE), 0))
+    scan = plan_of(arrived.voice().where("file_date = '2014-11-02'")).partition("FileScan")[2]
     assert "f13:string" in scan and "f7:string" not in scan
     assert "EqualTo(file_date" in scan.partition("PushedFilters")[2]
 
 
+def test_weekly_sums_are_not_shuffled_once_they_are_rows(feeds):
+    expansions = steps_above(weekly_series(feeds), "Generate inline(series")
+    assert len(expansions) == 3
+    assert not any("Exchange" in step for steps in expansions for step in steps)
+
+
+def test_a_restatement_aggregates_only_the_affected_and_can_split_a_gateway(feeds):
+    affected = materialize(feeds.master().select("circle", "msisdn").distinct())
+    rows = kpi_rows_among(affected, feeds, Study())
+    joins = steps_above(rows, "LeftSemi")
+    assert sum(any("partial_sum" in step for step in steps) for steps in joins) == 3
+    # Adaptive execution splits a hot key only if a shuffle of its own follows the join.
+    assert all(any("Exchange" in step for step in steps) for steps in joins if "sum" in str(steps))
+
+
 def test_the_month_reaches_the_scan(feeds):
     pushed = plan_of(feeds.during(11).voice()).partition("PushedFilters")[2]
     assert "StringStartsWith(event_date,11-)" in pushed

@@ -7,6 +7,7 @@ import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -80,9 +81,11 @@ def test_reports_read_stored_kpi_rows_of_the_same_study(spark, odd_dir, tmp_path
     assert plans.segment_elbow(spark, source, max_k=2).count() == 2
     with pytest.raises(ValueError, match="other settings"):
         plans.combo_report(spark, source, study=Study(month=10))
+    with pytest.raises(ValueError, match="other settings"):
+        plans.combo_report(spark, replace(source, plain={"KL": [10]}))
 
 
-def test_a_delivery_that_has_grown_replaces_its_rows(spark, odd_tables, tmp_path):
+def test_a_delivery_may_land_in_two_files(spark, odd_tables, tmp_path):
     lines = odd_tables["recharge_lines"]
     for part in (lines[:500], lines[500:]):
         source = write_tables(tmp_path / "in", {"recharge_lines": part})
@@ -91,14 +94,6 @@ def test_a_delivery_that_has_grown_replaces_its_rows(spark, odd_tables, tmp_path
     assert_quarantined(spark, source, f"{tmp_path}/out/recharge/quarantine")
 
 
-def test_purging_the_landing_zone_loses_no_loaded_row(spark, odd_dir, odd_tables, tmp_path):
-    purged = write_tables(tmp_path / "in", {"data_records": odd_tables["data_records"][:100]})
-    for job in (plans.data_ingest, plans.monthly_usage_upsert):
-        job(spark, odd_dir, output_dir=tmp_path / job.__name__)
-        kept = job(spark, purged, output_dir=tmp_path / job.__name__)
-        assert_matches_statement(kept, job, odd_dir)
-
-
 def assert_quarantined(spark, source, root):
     """The table holds exactly the invalid recharge lines, unchanged, with their reason."""
     invalid = frame(source, "FROM checked_recharges WHERE status <> 'ok'")
@@ -107,15 +102,6 @@ def assert_quarantined(spark, source, root):
     assert_same_rows(quarantine.collect(), expected.itertuples(index=False))
 
 
-def test_sums_refuse_a_delivery_that_has_grown(spark, odd_tables, tmp_path):
-    first_record = {"voice_records": odd_tables["voice_records"][:1]}
-    source = write_tables(tmp_path / "in", first_record)
-    plans.monthly_usage_upsert(spark, source, output_dir=tmp_path / "out")
-    write_tables(source, first_record)
-    with pytest.raises(ValueError, match="changed after"):
-        plans.monthly_usage_upsert(spark, source, output_dir=tmp_path / "out")
-
-
 def test_backfilling_a_month_again_replaces_only_that_month(spark, odd_dir, tmp_path):
     def by_month(**options):
         rows = plans.monthly_kpi_backfill(spark, odd_dir, output_dir=tmp_path, **options)

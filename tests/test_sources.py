@@ -2,6 +2,7 @@
 
 import csv
 import os
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
@@ -9,10 +10,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from packlens import StoredTable, TextLanding, plans, streaming
+from packlens import Feeds, StoredTable, TextLanding, plans, streaming
 from packlens.session import shared_folder, small_table
 from packlens.sources import delimited, files, layouts
 from packlens.sources.sinks import sink_delimited
+from packlens.sources.table import Fold
 from tests.support import FEEDS, assert_matches_statement, assert_same_rows, fail_on_call, lines_in
 
 SCHEMA = "month string, key string, amount bigint"
@@ -42,17 +44,24 @@ def test_an_empty_separator_leaves_lines_whole(spark, text_files):
     assert len(lines) == 5 and all(row.fields == [row.line] for row in lines)
 
 
-def test_short_lines_are_flagged_or_dropped(spark, text_files):
-    flagged = delimited.scan_flag_invalid(spark, text_files, "|", 3).collect()
-    assert sorted(row.line for row in flagged if not row.is_valid) == ["", "short|3"]
-    picked = delimited.scan_validated(spark, text_files, "|", positions=[2, 0]).collect()
-    assert sorted(row.fields for row in picked) == [["", '"b'], ["x", "a"], ["z", "c"]]
+def test_lines_of_a_declared_feed_are_flagged_or_typed(spark, text_files):
+    feed = replace(
+        layouts.ARPU,
+        fields={"note": layouts.TEXT, "amount": layouts.NUMBER},
+        layouts={"KL": layouts.Layout({"note": 2, "amount": 1})},
+    )
+    feeds = Feeds(spark, TextLanding({feed.name: {"KL": text_files}}))
+    assert sorted(feeds.rejected(feed).select("line", "reason").collect()) == [
+        ("", "short"),
+        ("c|junk|z|more", "bad_number"),
+        ("short|3", "short"),
+    ]
+    assert sorted(feeds.valid(feed).select("amount", "note").collect()) == [(1.5, "x"), (2.0, "")]
 
 
-def test_typed_scan_drops_unreadable_lines(spark, text_files):
-    columns = {"amount": (1, layouts.NUMBER), "note": (2, layouts.TEXT)}
-    typed = delimited.scan_typed(spark, text_files, "|", columns)
-    assert sorted(typed.collect()) == [(1.5, "x"), (2.0, "")]
+def test_a_pattern_for_an_unknown_feed_is_refused():
+    with pytest.raises(ValueError, match="unknown feeds"):
+        TextLanding({"decrement": {"KL": "/in/*"}})
 
 
 def test_basket_lines_have_any_length(spark, tmp_path):
@@ -191,7 +200,7 @@ def test_a_replaced_partition_can_become_empty(spark, table):
 
 
 def test_many_appends_are_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr("packlens.sources.table.MAX_WRITES_PER_PARTITION", 2)
+    monkeypatch.setattr("packlens.sources.table.WRITES_PER_COMPACTION", 3)
     for amount in (3, 4):
         table.append(small_table(spark, [("11", "8", amount)], SCHEMA))
     november = reopened(table).read(["month=11"])
@@ -199,6 +208,14 @@ def test_many_appends_are_compacted(spark, table, monkeypatch):
     assert len({path.partition("/month=")[0] for path in november.inputFiles()}) == 1
 
 
+def test_appended_changes_are_folded_for_every_reader(spark, tmp_path):
+    fold = Fold.of_sums(["amount"], keep="amount <> 0")
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["month"], fold)
+    for changes in ([("11", "a", 1), ("11", "b", 2)], [("11", "a", 4), ("11", "b", -2)]):
+        table.append(small_table(spark, changes, SCHEMA))
+    assert reopened(table).read().collect() == [("11", "a", 5)]
+
+
 def test_a_folder_with_another_table_is_refused(spark, table):
     with pytest.raises(ValueError, match="another table"):
         StoredTable(spark, table.root, "month string, other int", ["month"])
