@@ -28,11 +28,12 @@ def align(item: np.ndarray, passage: np.ndarray, min_score: float) -> Alignment
 
 
 def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The highest score, and how many words of each sequence lie before the end of its alignment."""
+    """The highest score, and where its alignment ends in the item and in the passage."""
     columns = np.arange(len(passage))
     row, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
     for done, word in enumerate(item, 1):
-        entering = np.maximum(row[:-1] + (MATCH + 1) * (passage == word), np.maximum(row[1:], 1)) - 1
+        diagonal = row[:-1] + np.where(passage == word, MATCH, -1)
+        entering = np.maximum(np.maximum(diagonal, row[1:] - 1), 0)
         # Gaps within the row cost 1 per column, which a running maximum settles at once.
         row[1:] = np.maximum.accumulate(entering + columns) - columns
         end = int(row.argmax())

@@ -8,12 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packlens.llm.tasks import map_groups
 from packlens.llm.texts import scramble
 from packlens.session import materialize
 
 
 def unite(leaders: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
-    """Join the sets of ``ones`` and ``others``; each index then points to the smallest in its set."""
+    """Join the sets of ``ones`` and ``others``; every index then points to its set's smallest."""
     while len(ones):
         ones, others = leaders[ones], leaders[others]
         ones, others = ones[ones != others], others[ones != others]
@@ -59,10 +60,6 @@ def _leaders(links: DataFrame, shares: int, step: int) -> DataFrame:
         unite(leaders, *np.split(indices, 2))
         return pa.table({"node": nodes, "leader": nodes[leaders], "rank": ranks[leaders]})
 
-    return (
-        links.withColumn("share", F.pmod(F.xxhash64("one", "other"), F.lit(shares)))
-        .groupBy("share")
-        .applyInArrow(lead_share, "node long, leader long, rank long")
-        .groupBy("node")
-        .agg(F.min_by("leader", "rank").alias("leader"))
-    )
+    dealt = links.withColumn("group", F.pmod(F.xxhash64("one", "other"), F.lit(shares)))
+    offered = map_groups(dealt, lead_share, "node long, leader long, rank long")
+    return offered.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))

@@ -14,15 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlens.llm.alignment import MATCH, Alignment, align
-from packlens.llm.texts import (
-    Words,
-    arrow_schema,
-    identified_texts,
-    map_texts,
-    scramble,
-    text_blocks,
-    whole_text,
-)
+from packlens.llm.tasks import arrow_schema, map_batches
+from packlens.llm.texts import Words, identified_texts, map_texts, scramble, text_blocks, whole_text
 from packlens.operators.joins import broadcast_if_small
 from packlens.session import materialize
 
@@ -148,14 +141,15 @@ def _ngrams(texts: DataFrame, key: str, length: int, only: Broadcast | None = No
                     wanted &= cells >> (grams >> shift & 63) & 1 != 0
             found = np.flatnonzero(wanted)
             owners = words.owners[found]
-            columns = block[key].take(owners), grams[found].view(np.int64), found - words.bounds[owners]
-            yield pa.record_batch(list(columns), names=[key, "gram", "place"])
+            places = found - words.bounds[owners]
+            columns = [block[key].take(owners), grams[found].view(np.int64), places]
+            yield pa.record_batch(columns, names=[key, "gram", "place"])
 
-    return texts.select(key, "text").mapInArrow(list_grams, f"{key} long, gram long, place long")
+    return map_batches(texts.select(key, "text"), list_grams, f"{key} long, gram long, place long")
 
 
 def _bloom_filter(grams: DataFrame) -> Broadcast:
-    """A filter of at most 32 MB that passes all of ``grams``; the join drops what else it passes."""
+    """A filter of at most 32 MB that passes all ``grams``; the join drops what else it passes."""
     size = min(MAX_FILTER_CELLS, 4 << grams.count().bit_length())
     bits = " | ".join(f"shiftleft(1L, int((gram >>> {shift}) & 63))" for shift in FILTER_BIT_SHIFTS)
     cell = F.shiftrightunsigned("gram", FILTER_CELL_SHIFT).bitwiseAND(size - 1)
@@ -198,7 +192,7 @@ def _aligned(candidates: DataFrame, threshold: Threshold) -> DataFrame:
             records = [dict(zip(schema.names, match)) for match in matches_in(block)]
             yield pa.RecordBatch.from_pylist(records, schema)
 
-    return candidates.mapInArrow(align_all, MATCHES)
+    return map_batches(candidates, align_all, MATCHES)
 
 
 def _best_around(

@@ -141,7 +141,7 @@ def identify_languages(
 
 @dataclass(frozen=True)
 class _Landmarks:
-    """The ``presence`` matrix of the landmark texts, cut to the ``columns`` that any of them has."""
+    """The ``presence`` matrix of the landmark texts, cut to the ``columns`` that they use."""
 
     columns: np.ndarray
     presence: np.ndarray

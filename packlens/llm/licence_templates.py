@@ -77,10 +77,14 @@ NOTICES = (
         ("GNU General Public License", "version 3"),
     ),
     LicenceTemplate(
-        "lgpl", "under the terms of the GNU Lesser General Public License", ("Lesser General Public",)
+        "lgpl",
+        "under the terms of the GNU Lesser General Public License",
+        ("Lesser General Public",),
     ),
     LicenceTemplate(
-        "agpl", "under the terms of the GNU Affero General Public License", ("Affero General Public",)
+        "agpl",
+        "under the terms of the GNU Affero General Public License",
+        ("Affero General Public",),
     ),
     LicenceTemplate(
         "mit",

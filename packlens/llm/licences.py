@@ -51,6 +51,7 @@ def scan_licences(
         own, min_postings = _postings(template, idf)
         shape = {"template": number, "slack": len(template.words) // 4 * bool(template.key_phrases)}
         postings += [shape | posting for posting in own]
+        weight = sum(idf[word] for word in template.words)
         details.append(
             shape
             | {
@@ -58,7 +59,7 @@ def scan_licences(
                 "is_base": number < len(base),
                 "min_postings": min_postings,
                 "wording": template.words,
-                "weights": [idf[word] / sum(map(idf.get, template.words)) for word in template.words],
+                "weights": [idf[word] / weight for word in template.words],
                 "phrases": [f" {' '.join(phrase)} " for phrase in template.phrases],
             }
         )

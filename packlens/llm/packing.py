@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packlens.llm.texts import arrow_schema, whole_text
+from packlens.llm.tasks import arrow_schema, map_groups
+from packlens.llm.texts import whole_text
 from packlens.llm.tokens import worker_encoder
 
 ID_TYPE = np.dtype("<u4")
@@ -98,7 +99,7 @@ def pack_documents(
 
     def pack_pool(pool):
         pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        doc_ids, number = pool["doc_id"].to_pylist(), pool["pool"][0].as_py()
+        doc_ids, number = pool["doc_id"].to_pylist(), pool["group"][0].as_py()
         encoded = worker_encoder(definition.value).encode(pool["text"].combine_chunks())
         tokens = [np.append(ids, ID_TYPE.type(end_id)) for ids in encoded]
         sequences = []
@@ -122,9 +123,9 @@ def pack_documents(
     rows = documents.select(
         F.col("doc_id").cast("long"),
         whole_text(),
-        F.pmod(F.xxhash64(documents["doc_id"], documents["text"]), F.lit(pools)).alias("pool"),
+        F.pmod(F.xxhash64(documents["doc_id"], documents["text"]), F.lit(pools)).alias("group"),
     )
-    return rows.groupBy("pool").applyInArrow(pack_pool, SEQUENCES)
+    return map_groups(rows, pack_pool, SEQUENCES)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from packlens.llm.personal_patterns import PATTERNS, is_valid, pattern_spans
 from packlens.llm.texts import Words, map_texts, whole_text
 from packlens.llm.word_shapes import WRAPPING, ShapedWords
 
-FOUND = "spans array<struct<kind: string, start: long, end: long, tagged: boolean>>, redacted string"
+FOUND = """
+    spans array<struct<kind: string, start: long, end: long, tagged: boolean>>, redacted string
+"""
 
 KIND_ORDER = {kind: place for place, kind in enumerate(PATTERNS)}
 

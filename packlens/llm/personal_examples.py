@@ -38,7 +38,11 @@ FORMS = (
     ("ip", ("",), ("999.999.9.99", "99.9.999.9", "9.99.99.999", "999.99.999.999")),
     ("card", ("",), ("9" * 16, "9999 9999 9999 9999", "9999-9999-9999-9999")),
     ("phone", ("",), ("+9 (999) 999-9999", "+99 99 9999 9999", "+99999999999")),
-    ("phone", ("", "call ", "phone is ", "call me at "), ("(999) 999-9999", "999-999-9999", "999.999.9999")),
+    (
+        "phone",
+        ("", "call ", "phone is ", "call me at "),
+        ("(999) 999-9999", "999-999-9999", "999.999.9999"),
+    ),
     ("phone", ("Tel. ", "phone: ", "mobile ", "Fax: "), ("9999 999999", "999/99999999", "9" * 10)),
     ("national_id", ("", "SSN ", "ssn: ", "SSN is "), ("999-99-9999",)),
     ("bank_account", ("", "IBAN ", "IBAN is "), ("UU" + "9" * 20, "UU99 9999 9999 9999 9999 99")),
@@ -47,7 +51,11 @@ FORMS = (
     ("secret", ("",), ("AKIA" + "V" * 16, "ghp_" + "Z" * 36, "sk-" + "Z" * 32)),
     ("name", ("Mr. ", "Mrs. ", "Ms ", "Prof. ", "name: ", "my name is "), ("W", "W W")),
     ("name", ("Herr ", "Frau ", "Mme ", "señor ", "señora "), ("W", "W W")),
-    ("address", ("",), ("99 W Street", "9 W Avenue", "999 W Road", "99 W Lane", "9999 W Boulevard")),
+    (
+        "address",
+        ("",),
+        ("99 W Street", "9 W Avenue", "999 W Road", "99 W Lane", "9999 W Boulevard"),
+    ),
     (None, ("", "version ", "Version "), ("9", "9.9", "9.99.9", "v9.9")),
     (None, ("", "ISBN ", "order "), ("999-9-99-999999-9", "9" * 8, "9" * 10, "#99999")),
     (None, ("", "commit ", "sha256 "), ("H" * 7, "H" * 40, "H" * 64)),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from packlens.llm.texts import Words, map_texts, whole_text
 from packlens.llm.training import descend, labelled_sample, sum_over_texts
 
-# The entries of an index vector that are not 0. Each takes its place from 8 bits of the word's hash.
+# The entries of an index vector that are not 0. Each is placed by 8 bits of the word's hash.
 INDEX_ENTRIES = (1.0, -1.0, 1.0, -1.0)
 
 WORDS_PER_STEP = 4096
@@ -28,7 +28,7 @@ WEIGHT_DECAY = 3e-3
 def learn_word_vectors(
     documents: DataFrame, *, slots: int = 1 << 15, width: int = 64, reach: int = 2
 ) -> np.ndarray:
-    """Learn vectors of ``width`` numbers from the words within ``reach`` of each other in all texts.
+    """Learn vectors of ``width`` numbers from each word's neighbours within ``reach`` in all texts.
 
     Words are runs of letters and digits, or of other visible characters, with their case. They
     are hashed into ``slots`` rows, so the table has the same size for any corpus.
@@ -48,7 +48,8 @@ def learn_word_vectors(
                 np.add.at(contexts.ravel(), rows[distance:] + columns[:-distance], amounts)
                 np.add.at(contexts.ravel(), rows[:-distance] + columns[distance:], amounts)
 
-    vectors = _unit_rows(sum_over_texts(documents.select(whole_text()), add_contexts, (slots, width)))
+    texts = documents.select(whole_text())
+    vectors = _unit_rows(sum_over_texts(texts, add_contexts, (slots, width)))
     # All words stand beside the commonest words; what tells them apart is the rest.
     seen = vectors.any(axis=1, keepdims=True)
     return _unit_rows(vectors - seen * vectors.sum(axis=0) / max(seen.sum(), 1)).astype(np.float32)

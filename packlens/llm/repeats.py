@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from packlens.llm.suffix_runs import encode_run, merge_runs, sort_run
 from packlens.llm.suffixes import ANCHOR_BYTES, repeated_windows, stretches
-from packlens.llm.texts import arrow_schema, scramble, text_blocks
+from packlens.llm.tasks import arrow_schema, map_batches, map_groups
+from packlens.llm.texts import scramble, text_blocks
 from packlens.session import materialize
 
 RUNS = "group long, run binary"
@@ -70,10 +71,10 @@ def remove_repeated_passages(
 
     # Sorted input makes a task that is run again deal out the very same runs.
     texts = rows.repartition("doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
-    runs = texts.sortWithinPartitions("doc_id").mapInArrow(sort_and_deal, RUNS)
+    runs = map_batches(texts.sortWithinPartitions("doc_id"), sort_and_deal, RUNS)
     for _ in range(exchange.levels - 1):
-        runs = runs.groupBy("group").applyInArrow(merge_and_deal, RUNS)
-    spans = runs.groupBy("group").applyInArrow(merge_and_report, "doc_id long, span long")
+        runs = map_groups(runs, merge_and_deal, RUNS)
+    spans = map_groups(runs, merge_and_report, "doc_id long, span long")
     per_text = spans.repartition("doc_id").groupBy("doc_id").agg(F.array_agg("span").alias("spans"))
     return _cut_out(texts.join(per_text, "doc_id", "left"))
 
@@ -118,7 +119,7 @@ def _census(rows: DataFrame, window: int, crowd: int) -> tuple[int, np.ndarray]:
             passed += len(stretch.routes)
             yield pa.record_batch({"route": routes.astype(np.int64)})
 
-    routes = rows.mapInArrow(some_routes, "route long")
+    routes = map_batches(rows, some_routes, "route long")
     loads = materialize(routes.groupBy("route").agg((F.count("*") * CENSUS_STEP).alias("load")))
     total = loads.agg(F.zeroifnull(F.sum("load"))).first()[0]
     crowded = loads.where(F.col("load") > max(crowd, total / MAX_CROWDED_ROUTES)).toArrow()
@@ -177,4 +178,4 @@ def _cut_out(marked: DataFrame) -> DataFrame:
             columns = (column.to_numpy(zero_copy_only=False) for column in block.columns)
             yield pa.RecordBatch.from_pylist(list(map(cut, *columns)), schema)
 
-    return marked.select("doc_id", "text", "spans").mapInArrow(cut_all, RESULT)
+    return map_batches(marked.select("doc_id", "text", "spans"), cut_all, RESULT)

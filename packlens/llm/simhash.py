@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 
 from packlens.llm.bit_planes import close_pairs
 from packlens.llm.components import connected_components, unite
+from packlens.llm.tasks import map_groups
 from packlens.llm.texts import Words, expand_ranges, map_texts
 from packlens.operators.joins import broadcast_if_small, join_per_key
 from packlens.session import materialize
@@ -60,7 +61,8 @@ def near_duplicate_groups(
     members = distinct.join(leaders.toDF("fingerprint", "leader"), "fingerprint")
     firsts = members.groupBy("leader").agg(F.min("first_id").alias("first_id"))
     linked = join_per_key(leaders, firsts, ["leader"]).select("node", "first_id")
-    groups = distinct.union(linked).groupBy("fingerprint").agg(F.min("first_id").alias("component_id"))
+    smallest = F.min("first_id").alias("component_id")
+    groups = distinct.union(linked).groupBy("fingerprint").agg(smallest)
     return join_per_key(rows, groups, ["fingerprint"])
 
 
@@ -105,7 +107,8 @@ def _table_masks(radius: int, count: int) -> list[int]:
         if count >> cuts[agreeing] <= CHANCE_BUCKET_SIZE:
             break
     bands = [(1 << end) - (1 << start) for start, end in pairwise(cuts)]
-    return np.array(list(map(sum, combinations(bands, agreeing))), np.uint64).view(np.int64).tolist()
+    masks = [sum(chosen) for chosen in combinations(bands, agreeing)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
 def _spanning_links(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
@@ -132,11 +135,8 @@ def _spanning_links(distinct: DataFrame, radius: int, tile_size: int) -> DataFra
     partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     repeats = crowded.agg(F.sum(F.col("slices") ** 2)).first()[0] or 0
     tasks = max(partitions, math.ceil((count * len(masks) + repeats * tile_size) / ROWS_PER_TASK))
-    return (
-        tiled.withColumn("task", F.pmod("tile", F.lit(tasks)))
-        .groupBy("task")
-        .applyInArrow(lambda tiles: _link_tiles(tiles, radius), "one long, other long")
-    )
+    dealt = tiled.withColumn("group", F.pmod("tile", F.lit(tasks)))
+    return map_groups(dealt, lambda tiles: _link_tiles(tiles, radius), "one long, other long")
 
 
 def _link_tiles(tiles: pa.Table, radius: int) -> pa.Table:

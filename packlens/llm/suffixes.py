@@ -41,7 +41,7 @@ def suffix_type(window: int) -> np.dtype:
 
 
 class Stretch:
-    """Some pieces of texts side by side, with the anchors of all windows that lie within a piece."""
+    """Pieces of texts side by side, with the anchors of all windows that lie within a piece."""
 
     def __init__(self, pieces: list[tuple[int, int, memoryview]], window: int):
         doc_ids, offsets, texts = zip(*pieces)
@@ -133,7 +133,7 @@ def common_prefixes(rows: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(suffixes: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """Mark in row ``i`` and column ``d`` whether the window ``d`` bytes before suffix ``i`` repeats.
+    """Mark at ``[i, d]`` whether the window that starts ``d`` bytes before suffix ``i`` repeats.
 
     The suffixes are sorted, and ``shared`` is each one's common prefix with its predecessor. A
     window repeats if an equal one among these starts earlier in the corpus.

@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
+from packlens.llm.tasks import map_batches
+
 # A task's working arrays are a small multiple of this, or of its longest text.
 BLOCK_BYTES = 1 << 20
 
@@ -31,11 +33,6 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text())
 
 
-def arrow_schema(columns: str) -> pa.Schema:
-    """The Arrow form of a column list such as ``"doc_id long, score double"``."""
-    return to_arrow_schema(StructType.fromDDL(columns))
-
-
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut consecutive items into slices that exceed ``limit`` by one item at the most."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1))
@@ -74,7 +71,7 @@ def map_texts(
             made = [pa.array(column, kind) for column, kind in values]
             yield pa.record_batch([*block.columns[1:], *made], names=names)
 
-    return documents.select(whole_text(), *carried).mapInArrow(run, schema)
+    return map_batches(documents.select(whole_text(), *carried), run, schema)
 
 
 def code_points(text: str) -> np.ndarray:
@@ -180,5 +177,6 @@ def _byte_classes(data: bytes, rule: CharacterRule) -> np.ndarray:
     raw = np.frombuffer(data, np.uint8)
     wide = np.flatnonzero(raw >= 0x80)
     points = code_points(raw[wide].tobytes().decode())
-    classes[wide] = np.repeat(map_characters(points, rule), 2 + (points > 0x7FF) + (points > 0xFFFF))
+    widths = 2 + (points > 0x7FF) + (points > 0xFFFF)
+    classes[wide] = np.repeat(map_characters(points, rule), widths)
     return classes

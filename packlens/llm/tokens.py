@@ -84,7 +84,7 @@ class TextEncoder:
         tokenize = self._tokenizer.model.tokenize
         letters, stops = pc.extract_regex(pc.ascii_lower(words), PLAIN_WORD).flatten()
         pairs = zip(letters.to_numpy(zero_copy_only=False), stops.to_numpy(zero_copy_only=False))
-        tokens = (tokenize(word) + tokenize(stop) if stop else tokenize(word) for word, stop in pairs)
+        tokens = (tokenize(word) + (tokenize(stop) if stop else []) for word, stop in pairs)
         return pa.array([[token.id for token in own] for own in tokens], ID_LISTS)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:

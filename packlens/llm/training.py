@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packlens.llm.tasks import map_batches
 from packlens.llm.texts import identified_texts, text_blocks
 from packlens.session import materialize
 
@@ -67,9 +68,9 @@ def sum_over_texts(
                 strips[row["strip"]] += np.frombuffer(row["cells"])
         yield as_batch(strips.items())
 
-    summed = rows.mapInArrow(sum_task, columns).repartition("strip").mapInArrow(sum_strips, columns)
+    partial_sums = map_batches(rows, sum_task, columns).repartition("strip")
     matrix = np.zeros(shape)
-    for at, cells in summed.collect():
+    for at, cells in map_batches(partial_sums, sum_strips, columns).collect():
         matrix.ravel()[at : at + CELLS_PER_STRIP] = np.frombuffer(cells)
     return matrix
 
