@@ -45,11 +45,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind. Rows without any, or null, stay as they are."""
+    """Replace personal data by the name of its kind. Rows without any stay as they are."""
     found = find_personal_data(_boxed(docs), fit_tagger(starter_examples(spark)), keep=["row"])
     row, length = F.col("row"), F.length("redacted").cast("long")
     redacted = row.withField("text", F.col("redacted")).withField("n_chars", length)
-    return found.withColumn("row", F.when(F.size("spans") > 0, redacted).otherwise(row)).select("row.*")
+    chosen = F.when(F.size("spans") > 0, redacted).otherwise(row)
+    return found.withColumn("row", chosen).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
