@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from packlens.llm.tasks import map_batches
 from packlens.llm.texts import identified_texts, text_blocks
+from packlens.operators.joins import broadcast_if_small
 from packlens.session import materialize
 
 CELLS_PER_STRIP = 1024
@@ -25,12 +26,14 @@ def labelled_sample(
     ``place`` are a sample in turn. A ``balanced`` draw takes each label equally often while it
     lasts. Of several texts under one id, the greatest is taken.
     """
-    stratum = F.col("label") if balanced else F.lit("all")
-    known = labels.select("doc_id", "label", stratum.alias("stratum")).dropna()
+    known = labels.select("doc_id", "label").dropna()
+    if balanced:
+        known = known.join(broadcast_if_small(materialize(known.groupBy("label").count())), "label")
+    else:
+        known = known.withColumn("count", F.lit(known.count()))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
     chosen = (
-        known.join(known.groupBy("stratum").count(), "stratum")
-        .select("doc_id", "label", (draw * F.col("count")).alias("place"))
+        known.select("doc_id", "label", (draw * F.col("count")).alias("place"))
         .where(F.col("place") < limit)
         .orderBy("place", "doc_id", "label")
         .limit(limit)
