@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from packlens.config import MIN_AON, STUDY_MONTH, SUBSCRIBER
 from packlens.feeds import Feeds
 from packlens.functions.labels import pack_set
-from packlens.functions.periods import calendar_month, month_start, shift_month
-from packlens.operators.cleaning import latest_lines
+from packlens.functions.periods import month_start, shift_month
 from packlens.operators.cohort import keep_tenured
-from packlens.operators.kpis import stack
+from packlens.operators.kpis import monthly_revenue, stack
 from packlens.operators.quantiles import melt
 from packlens.operators.scaling import clipping_bounds, winsorize
 from packlens.operators.uplift import matched_uplift
@@ -32,8 +31,8 @@ def pack_usage_uplift(
     similar usage and spending in the first. One row per circle, pack and ``measure`` gives both
     changes, their difference (``uplift``) and its ``std_error``. Changes are clipped at their 1st
     and 99th percentile, so that a gateway doesn't decide the result. Net revenue comes from the
-    monthly revenue feed, and so only for its circle. Subscribers choose their packs themselves, so
-    the uplift is an estimate from observation, not an experiment.
+    monthly revenue feeds. Subscribers choose their packs themselves, so the uplift is an estimate
+    from observation, not an experiment.
     """
     feeds = Feeds(spark, source)
     measures = [*UPLIFT_USAGE, "net_arpu"]
@@ -77,14 +76,10 @@ def _usage_changes(feeds: Feeds, month: str) -> DataFrame:
 
 
 def _revenue_changes(feeds: Feeds, month: str) -> DataFrame:
-    """The change in net revenue; a delivery reports on the month before its own."""
-    lines = feeds.monthly_arpu().withColumn("delivered", calendar_month("file_date"))
+    """The change in net revenue from the month before."""
 
-    def net_arpu(delivered: str) -> Column:
-        return F.max(F.when(F.col("delivered") == delivered, F.col("net_arpu")))
+    def net_arpu(reported: str) -> Column:
+        return F.max(F.when(F.col("event_month") == reported, F.col("net_arpu")))
 
-    return (
-        latest_lines(lines, [*SUBSCRIBER, "delivered"], ["net_arpu"])
-        .groupBy(*SUBSCRIBER)
-        .agg((net_arpu(shift_month(month, 1)) - net_arpu(shift_month(month, 0))).alias("net_arpu"))
-    )
+    change = net_arpu(shift_month(month, 0)) - net_arpu(shift_month(month, -1))
+    return monthly_revenue(feeds.revenue_lines()).groupBy(*SUBSCRIBER).agg(change.alias("net_arpu"))
