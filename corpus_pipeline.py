@@ -15,7 +15,8 @@ from packlens.llm.personal_data import find_personal_data, fit_tagger
 from packlens.llm.personal_examples import starter_examples
 from packlens.llm.queries import default_tokenizer, read_table
 from packlens.llm.simhash import keep_one_per_group, near_duplicate_groups
-from packlens.session import output_folder
+from packlens.operators.joins import broadcast_if_small
+from packlens.session import materialize, output_folder
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -40,7 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of a benchmark item, and rows that have no id."""
     matches = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    clean = _boxed(docs).where("doc_id IS NOT NULL").join(matches, "doc_id", "left_anti")
+    contaminated = broadcast_if_small(materialize(matches.select("doc_id")))
+    clean = _boxed(docs).where("doc_id IS NOT NULL").join(contaminated, "doc_id", "left_anti")
     return clean.select("row.*")
 
 
