@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from packlens.llm.suffix_runs import encode_run, merge_runs, sort_run
 from packlens.llm.suffixes import ANCHOR_BYTES, repeated_windows, stretches
-from packlens.llm.tasks import arrow_schema, map_batches, map_groups
+from packlens.llm.tasks import arrow_schema, map_batches, map_groups, shuffle_tasks
 from packlens.llm.texts import scramble, text_blocks
 from packlens.session import materialize
 
@@ -53,8 +53,7 @@ def remove_repeated_passages(
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
     rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text)
     total, crowded = _census(rows, window, suffixes_per_merge)
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    exchange = _Exchange.over(max(tasks, total / suffixes_per_merge), max_fan_out)
+    exchange = _Exchange.over(max(shuffle_tasks(rows), total / suffixes_per_merge), max_fan_out)
     shared_crowded = documents.sparkSession.sparkContext.broadcast(crowded)
 
     def sort_and_deal(batches):

@@ -17,13 +17,13 @@ from xxhash import xxh64_intdigest
 
 from packlens.llm.bit_planes import close_pairs
 from packlens.llm.components import connected_components, unite
-from packlens.llm.tasks import map_groups
+from packlens.llm.tasks import map_groups, shuffle_tasks
 from packlens.llm.texts import Words, expand_ranges, map_texts
 from packlens.operators.joins import broadcast_if_small, join_per_key
 from packlens.session import materialize
 
 HASH_SEED = 42
-ROWS_PER_TASK = 100_000
+ROWS_PER_GROUP = 100_000
 
 # More bands are taken while a bucket would hold more fingerprints than this by chance alone.
 CHANCE_BUCKET_SIZE = 1024
@@ -132,10 +132,9 @@ def _spanning_links(distinct: DataFrame, radius: int, tile_size: int) -> DataFra
             "fingerprint",
         )
     )
-    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     repeats = crowded.agg(F.sum(F.col("slices") ** 2)).first()[0] or 0
-    tasks = max(partitions, math.ceil((count * len(masks) + repeats * tile_size) / ROWS_PER_TASK))
-    dealt = tiled.withColumn("group", F.pmod("tile", F.lit(tasks)))
+    needed = math.ceil((count * len(masks) + repeats * tile_size) / ROWS_PER_GROUP)
+    dealt = tiled.withColumn("group", F.pmod("tile", F.lit(max(needed, shuffle_tasks(tiled)))))
     return map_groups(dealt, lambda tiles: _link_tiles(tiles, radius), "one long, other long")
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,7 +31,16 @@ def map_groups(
 ) -> DataFrame:
     """Turn the rows of each ``group`` into a table of ``columns``.
 
-    The groups are numbered from 0, and each must fit in a task's memory.
+    The groups are numbered from 0, and each must fit in a task's memory. They are dealt to the
+    tasks in turn, because a hash would give some tasks several times their share.
     """
     ship_library(rows.sparkSession)
-    return rows.groupBy("group").applyInArrow(function, columns)
+    tasks = shuffle_tasks(rows)
+    dealt = rows.withColumn("task", (F.col("group") % tasks).cast("int"))
+    groups = dealt.repartitionById(tasks, "task").groupBy("task", "group")
+    return groups.applyInArrow(function, columns)
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session asks for after a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from packlens.llm.texts import BLOCK_BYTES, Words, slices_by_size
 
-MAX_REMEMBERED_BYTES = 64 << 20
+MAX_REMEMBERED_BYTES = 32 << 20
 WORDS_PER_CALL = 256
 
 ID_LISTS = pa.large_list(pa.uint32())
@@ -55,6 +55,8 @@ class TextEncoder:
         for indices, word_bounds in zip(self._remember(strings), bounds):
             ids = self._ids.take(indices)
             encoded += np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[word_bounds[1:-1]])
+        # The worker lives on after the task, so its large lookup table must not stay reserved.
+        pa.default_memory_pool().release_unused()
         return encoded
 
     def _remember(self, blocks: list[pa.Array]) -> list[np.ndarray]:
