@@ -8,6 +8,7 @@ suffixes are needed, and ``suffix_runs`` holds the coding and the merge.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlens.llm.suffix_runs import encode_run, merge_runs, sort_run
-from packlens.llm.suffixes import ANCHOR_BYTES, repeated_windows, stretches
+from packlens.llm.suffixes import (
+    ANCHOR_BYTES,
+    repeated_parts,
+    repeated_windows,
+    spread_out,
+    stretches,
+)
 from packlens.llm.tasks import arrow_schema, map_batches, map_groups, shuffle_tasks
 from packlens.llm.texts import scramble, text_blocks
 from packlens.session import materialize
@@ -23,7 +30,7 @@ from packlens.session import materialize
 RUNS = "group long, run binary"
 RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
-# Every so many anchors are counted to size the exchange. The result does not depend on it.
+# One distinct suffix in so many is counted to find crowded routes. No result depends on it.
 CENSUS_STEP = 251
 MAX_CROWDED_ROUTES = 1_000_000
 
@@ -57,9 +64,12 @@ def remove_repeated_passages(
     shared_crowded = documents.sparkSession.sparkContext.broadcast(crowded)
 
     def sort_and_deal(batches):
-        found = (stretch.suffixes(shared_crowded.value) for stretch in stretches(batches, window))
+        found = (stretch.suffixes() for stretch in stretches(batches, window))
         for suffixes in _gathered(found, suffixes_per_merge):
-            yield exchange.deal(*sort_run(suffixes), origin=int(_own_routes(suffixes[:1])[0]))
+            is_crowded = np.isin(suffixes["route"], shared_crowded.value)
+            pieces = chain([suffixes[~is_crowded]], spread_out(*sort_run(suffixes[is_crowded])))
+            for run in _gathered(pieces, suffixes_per_merge):
+                yield exchange.deal(*sort_run(run), origin=int(_own_routes(run[:1])[0]))
 
     def merge_and_deal(runs):
         merged = merge_runs(runs["run"].to_pylist(), window)
@@ -109,20 +119,31 @@ class _Exchange:
 
 
 def _census(rows: DataFrame, window: int, crowd: int) -> tuple[int, np.ndarray]:
-    """Estimate the number of suffixes, and find the routes that more than ``crowd`` would take."""
+    """Estimate how many suffixes will be exchanged, and which routes over ``crowd`` would take.
 
-    def some_routes(batches):
-        passed = 0
-        for stretch in stretches(batches, window):
-            routes = stretch.routes[-passed % CENSUS_STEP :: CENSUS_STEP]
-            passed += len(stretch.routes)
-            yield pa.record_batch({"route": routes.astype(np.int64)})
+    Equal suffixes count once toward a route, as all but one are settled wherever they meet.
+    """
 
-    routes = map_batches(rows, some_routes, "route long")
-    loads = materialize(routes.groupBy("route").agg((F.count("*") * CENSUS_STEP).alias("load")))
-    total = loads.agg(F.zeroifnull(F.sum("load"))).first()[0]
-    crowded = loads.where(F.col("load") > max(crowd, total / MAX_CROWDED_ROUTES)).toArrow()
-    return total, np.sort(crowded["route"].to_numpy().astype(np.uint64))
+    def count_some(batches):
+        for stretch in stretches(batches, window):
+            signatures = stretch.signatures()
+            counted = signatures % CENSUS_STEP == 0
+            pairs = np.column_stack([stretch.routes, signatures])[counted].view(np.int64)
+            yield pa.record_batch([[len(signatures)], [pairs.tolist()]], schema)
+
+    columns = "suffixes long, counted array<array<long>>"
+    schema = arrow_schema(columns)
+    found = materialize(map_batches(rows, count_some, columns))
+    total = found.agg(F.zeroifnull(F.sum("suffixes"))).first()[0]
+    crowded = (
+        found.select(F.explode("counted").alias("pair"))
+        .groupBy(F.get("pair", 0).alias("route"))
+        .agg((F.count_distinct(F.get("pair", 1)) * CENSUS_STEP).alias("load"))
+        .where(F.col("load") > max(crowd, total / MAX_CROWDED_ROUTES))
+        .toArrow()
+    )
+    spread = crowded["load"].to_numpy().sum() * (window - ANCHOR_BYTES)
+    return total + spread, crowded["route"].to_numpy().astype(np.uint64)
 
 
 def _gathered(pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
@@ -144,16 +165,11 @@ def _own_routes(suffixes: np.ndarray, salt: int = 0) -> np.ndarray:
 
 
 def _repeated_spans(suffixes: np.ndarray, shared: np.ndarray) -> pa.Table:
-    """What each suffix's repeated windows cover, with start and end in the halves of ``span``.
-
-    They all contain the anchor, so they cover one range.
-    """
-    repeats = repeated_windows(suffixes, shared)
-    found = np.flatnonzero(repeats.any(axis=1))
-    repeats, anchors = repeats[found], suffixes["start"][found].astype(np.int64)
-    starts = anchors - (repeats.shape[1] - 1 - repeats[:, ::-1].argmax(axis=1))
-    ends = anchors - repeats.argmax(axis=1) + suffixes["ahead"].shape[1]
-    return pa.table({"doc_id": suffixes["doc_id"][found], "span": starts << 32 | ends})
+    """What the suffixes' repeated windows cover, with start and end in the halves of ``span``."""
+    parts = repeated_parts(suffixes, repeated_windows(suffixes, shared))
+    anchors, window = parts["start"].astype(np.int64), parts["ahead"].shape[1]
+    starts, ends = anchors - parts["farthest"], anchors - parts["nearest"] + window
+    return pa.table({"doc_id": parts["doc_id"].copy(), "span": starts << 32 | ends})
 
 
 def _cut_out(marked: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from packlens.llm.texts import expand_ranges, scramble, slices_by_size
+from packlens.llm.texts import scramble, slices_by_size
 
 ANCHOR_BYTES = 16
 STRETCH_BYTES = 1 << 17
+SPREAD_PER_STEP = 1 << 14
 
 
 def suffix_type(window: int) -> np.dtype:
@@ -65,29 +66,21 @@ class Stretch:
         self.anchors = picks[self.first_windows].astype(np.int64)
         self.routes = scramble(self.hashes[self.anchors])
 
-    def suffixes(self, crowded_routes: np.ndarray) -> np.ndarray:
-        """The anchors' suffixes, routed by their first bytes.
-
-        The windows of an anchor on one of the sorted ``crowded_routes`` each become a suffix of
-        their own, routed by all of their bytes, which spreads a common phrase over all tasks.
-        """
-        below, through = (crowded_routes.searchsorted(self.routes, s) for s in ("left", "right"))
-        calm = below == through
-        counts = self.last_windows - self.first_windows + 1
-        _, single = expand_ranges(self.first_windows[~calm], counts[~calm])
-        reach = self.window - ANCHOR_BYTES
-        single_routes = np.zeros(len(single), np.uint64)
-        for step in [*range(0, reach, ANCHOR_BYTES), reach]:
-            single_routes = scramble(single_routes + self.hashes[single + step])
-
-        starts = np.concatenate([self.anchors[calm], single])
+    def signatures(self) -> np.ndarray:
+        """For each anchor, a hash of all the bytes in its windows."""
+        sums = np.cumsum(self.hashes * (self.hashes >> 32))
+        ends = self.last_windows + self.window - ANCHOR_BYTES
+        return scramble(sums[ends] - sums[self.first_windows - 1])
+
+    def suffixes(self) -> np.ndarray:
+        """The anchors' suffixes, routed by their first bytes."""
+        starts, reach = self.anchors, self.window - ANCHOR_BYTES
         pieces = self.bounds.searchsorted(starts, "right") - 1
         found = np.zeros(len(starts), suffix_type(self.window))
-        found["doc_id"] = self.doc_ids[pieces]
-        found["route"] = np.concatenate([self.routes[calm], single_routes])
+        found["doc_id"], found["route"] = self.doc_ids[pieces], self.routes
         found["start"] = starts - self.bounds[pieces] + self.offsets[pieces]
-        found["nearest"] = starts - np.concatenate([self.last_windows[calm], single])
-        found["farthest"] = starts - np.concatenate([self.first_windows[calm], single])
+        found["nearest"] = starts - self.last_windows
+        found["farthest"] = starts - self.first_windows
         ahead, behind = sizes(found)
         found["ahead"] = sliding_window_view(self.data, self.window)[starts]
         found["ahead"] *= leading(ahead, self.window)
@@ -139,7 +132,7 @@ def repeated_windows(suffixes: np.ndarray, shared: np.ndarray) -> np.ndarray:
     window repeats if an equal one among these starts earlier in the corpus.
     """
     window, reach = suffixes["ahead"].shape[1], suffixes["behind"].shape[1]
-    owned = leading(suffixes["farthest"] + 1, reach + 1) & ~leading(suffixes["nearest"], reach + 1)
+    owned = _owned_windows(suffixes)
     repeats = owned & suffixes["settled"][:, None]
 
     joins_previous = shared >= ANCHOR_BYTES
@@ -158,6 +151,44 @@ def repeated_windows(suffixes: np.ndarray, shared: np.ndarray) -> np.ndarray:
     return repeats
 
 
+def repeated_parts(suffixes: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """For each suffix with repeated windows, a settled one that covers the same bytes as those.
+
+    They all contain the anchor, so they cover one range.
+    """
+    found = np.flatnonzero(repeats.any(axis=1))
+    parts, repeats = suffixes.take(found), repeats[found]
+    parts["settled"], parts["nearest"] = True, repeats.argmax(axis=1)
+    parts["farthest"] = repeats.shape[1] - 1 - repeats[:, ::-1].argmax(axis=1)
+    parts["ahead"] = parts["behind"] = 0
+    return parts
+
+
+def spread_out(suffixes: np.ndarray, shared: np.ndarray) -> Iterator[np.ndarray]:
+    """Replace sorted suffixes whose first bytes are too common to be routed by, in portions.
+
+    What repeats among them is settled. Every other window becomes a suffix of its own, routed by
+    all of its bytes, so the surroundings of a common phrase spread over all tasks.
+    """
+    repeats, window = repeated_windows(suffixes, shared), suffixes["ahead"].shape[1]
+    yield repeated_parts(suffixes, repeats)
+    novel = _owned_windows(suffixes) & ~repeats
+    for some in slices_by_size(novel.sum(axis=1), SPREAD_PER_STEP):
+        owners, (rows, distances) = suffixes[some], np.nonzero(novel[some])
+        around = np.hstack([owners["behind"][:, ::-1], owners["ahead"]])
+        single = np.zeros(len(rows), suffixes.dtype)
+        single["doc_id"] = owners["doc_id"][rows]
+        single["start"] = owners["start"][rows] - distances
+        single["ahead"] = sliding_window_view(around, window, axis=1)[rows, -1 - distances]
+        single["route"] = scramble(single["ahead"] @ scramble(np.arange(1, window + 1)))
+        yield single
+
+
+def _owned_windows(suffixes: np.ndarray) -> np.ndarray:
+    width = suffixes["behind"].shape[1] + 1
+    return leading(suffixes["farthest"] + 1, width) & ~leading(suffixes["nearest"], width)
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every ``width`` consecutive values, by doubling the width."""
     covered = 1

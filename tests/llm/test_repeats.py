@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from packlens.llm.repeats import remove_repeated_passages
 from packlens.llm.suffix_runs import encode_run, merge_front_coded, merge_runs, sort_run
-from packlens.llm.suffixes import stretches
+from packlens.llm.suffixes import spread_out, stretches
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 
 
@@ -57,17 +57,24 @@ def test_the_loser_tree_sorts_and_knows_every_common_prefix(runs):
 
 def test_runs_survive_their_encoding():
     texts = [prose(seed % 3, 90).encode() + bytes(seed * 40) for seed in range(6)]
-    run, shared = sort_run(stretch_of(texts).suffixes(np.array([], np.uint64)))
+    run, shared = sort_run(stretch_of(texts).suffixes())
     merged, merged_shared = merge_runs([encode_run(run)], 100)
     assert merged.tobytes() == run.tobytes() and merged_shared.tolist() == shared.tolist()
 
 
 def test_a_phrase_in_every_text_is_spread_over_many_routes():
     stretch = stretch_of([f"{prose(n, 20)} {prose(-1, 16)} {prose(-n, 20)}" for n in range(2, 202)])
-    routes, loads = np.unique(stretch.routes, return_counts=True)
-    spread = stretch.suffixes(routes[loads > 50])
-    assert loads.max() > 150
-    assert len(np.unique(spread["route"])) > 5000
+    spread = np.concatenate(list(spread_out(*sort_run(stretch.suffixes()))))
+    assert np.unique_counts(stretch.routes).counts.max() > 150
+    assert np.unique_counts(spread["route"][~spread["settled"]]).counts.max() == 1
+
+
+def test_copies_are_settled_before_anything_is_spread():
+    text = prose(1, 100)
+    stretch = stretch_of([text] * 100)
+    spread = np.concatenate(list(spread_out(*sort_run(stretch.suffixes()))))
+    assert len(set(stretch.signatures())) == len(stretch.anchors) // 100
+    assert len(spread) == len(stretch.anchors) * 99 // 100 + len(text.encode()) - 99
 
 
 def test_sample_documents_lose_exactly_their_repeats(spark, sample_dir):
@@ -75,14 +82,15 @@ def test_sample_documents_lose_exactly_their_repeats(spark, sample_dir):
 
 
 @pytest.mark.parametrize("window", [17, 30, 100])
-def test_periodic_texts_and_common_phrases_through_several_levels(spark, window):
+def test_periodic_texts_and_common_phrases_through_several_levels(spark, monkeypatch, window):
+    monkeypatch.setattr("packlens.llm.repeats.CENSUS_STEP", 1)
     source = random.Random(window)
     blocks = [prose(n, n) for n in range(1, 30)] + ["a" * 130, "ab" * 70, "\0" * 110, "é", "è"]
     texts = ["".join(source.choices(blocks, k=source.randrange(8))) for _ in range(150)]
     texts += [prose(n, 9) + prose(-1, 15) + prose(-n, 9) for n in range(100, 300)]
     texts += [prose(7, 60)] * 100 + ODD_TEXTS
     ids = source.sample(range(-(10**12), 10**12), len(texts))
-    assert_exact(spark, dict(zip(ids, texts)), window, suffixes_per_merge=200, max_fan_out=4)
+    assert_exact(spark, dict(zip(ids, texts)), window, suffixes_per_merge=150, max_fan_out=6)
 
 
 def test_a_repeat_needs_the_whole_window_within_one_document(spark):
