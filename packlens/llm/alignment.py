@@ -17,26 +17,27 @@ class Alignment(NamedTuple):
 
 
 def align(item: np.ndarray, passage: np.ndarray, min_score: float) -> Alignment | None:
-    """The best local alignment, or None if it scores less than ``min_score``."""
-    score, item_end, end = _best_end(item, passage)
+    """The best local alignment, or None if it scores less than ``min_score``.
+
+    Of equally good ones it is the one that ends first in the passage, and then the shortest.
+    """
+    score, end = _best_end(item, passage)
     if score < max(min_score, 1):
         return None
     # An alignment with a positive score spans fewer words than its matches can pay for.
-    reach = passage[max(0, end - (MATCH + 1) * item_end) : end]
-    _, _, length = _best_end(item[:item_end][::-1], reach[::-1])
+    reach = passage[max(0, end - (MATCH + 1) * len(item)) : end]
+    _, length = _best_end(item[::-1], reach[::-1])
     return Alignment(score, end - length, end - 1)
 
 
-def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The highest score, and where its alignment ends in the item and in the passage."""
+def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
+    """The highest score, and the fewest leading words of the passage that reach it."""
     columns = np.arange(len(passage))
-    row, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
-    for done, word in enumerate(item, 1):
+    row, best = np.zeros((2, len(passage) + 1), np.int64)
+    for word in item:
         diagonal = row[:-1] + np.where(passage == word, MATCH, -1)
         entering = np.maximum(np.maximum(diagonal, row[1:] - 1), 0)
         # Gaps within the row cost 1 per column, which a running maximum settles at once.
         row[1:] = np.maximum.accumulate(entering + columns) - columns
-        end = int(row.argmax())
-        if row[end] > best[0]:
-            best = (int(row[end]), done, end)
-    return best
+        np.maximum(best, row, out=best)
+    return int(best.max()), int(best.argmax())
