@@ -97,7 +97,7 @@ def late_data_restatement(
     is_late = F.col("file_date") > first_close
     on_time = kpi_table(*(records.where(~is_late) for records in events), master, study)
     folder = output_folder(spark, output_dir, "late_data_restatement")
-    pin_settings(spark, folder, study=study, first_close=first_close)
+    pin_settings(spark, folder, study=study, first_close=first_close, plain=feeds.plain)
     closed = StoredTable(spark, f"{folder}/first_close", on_time.schema, ["circle"])
     if not closed.marks:
         closed.append(on_time, {"closed_on": str(first_close)})
