@@ -3,7 +3,6 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +58,7 @@ class ShapedWords:
 
     def matrix(self, columns: dict[str, int]) -> np.ndarray:
         """One row of feature values per kind; features without a column are ignored."""
-        matrix = np.zeros((len(self.features), len(columns)))
+        matrix = np.zeros((len(self.features), len(columns)), np.float32)
         for row, values in zip(matrix, self.features):
             for name in values.keys() & columns.keys():
                 row[columns[name]] = values[name]
@@ -79,7 +78,6 @@ def _shape_symbol(character: str) -> int:
     return ord("d" if character.isdigit() else character if character.isascii() else "u")
 
 
-@lru_cache(maxsize=1 << 14)
 def _shape_features(shape: str) -> tuple[str, ...]:
     core = shape.strip(WRAPPING)
     outline = re.sub(r"(.)\1+", r"\1", core)
