@@ -6,12 +6,13 @@ suffixes are needed, and ``suffix_runs`` holds the coding and the merge.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ from packlens.llm.suffixes import (
     spread_out,
     stretches,
 )
-from packlens.llm.tasks import arrow_schema, map_batches, map_groups, shuffle_tasks
-from packlens.llm.texts import scramble, text_blocks
+from packlens.llm.tasks import Batches, arrow_schema, map_batches, map_groups, shuffle_tasks
+from packlens.llm.texts import BLOCK_BYTES, scramble
 from packlens.session import materialize
 
 RUNS = "group long, run binary"
@@ -50,7 +51,7 @@ def remove_repeated_passages(
     which may end or begin inside a character.
 
     A null text is empty, and a text shorter than the window stays whole. Rows without an id are
-    left out, and rows that share an id are one document with the greatest of their texts.
+    left out. Rows that share an id are one document, whose text is the largest once compressed.
 
     ``suffixes_per_merge`` bounds a task's memory, and ``max_fan_out`` the number of pieces into
     which a run is dealt; a larger corpus is merged in several levels. Neither changes the result.
@@ -64,7 +65,7 @@ def remove_repeated_passages(
     shared_crowded = documents.sparkSession.sparkContext.broadcast(crowded)
 
     def sort_and_deal(batches):
-        found = (stretch.suffixes() for stretch in stretches(batches, window))
+        found = (stretch.suffixes() for stretch in stretches(_decompressed(batches), window))
         for suffixes in _gathered(found, suffixes_per_merge):
             is_crowded = np.isin(suffixes["route"], shared_crowded.value)
             pieces = chain([suffixes[~is_crowded]], spread_out(*sort_run(suffixes[is_crowded])))
@@ -78,8 +79,11 @@ def remove_repeated_passages(
     def merge_and_report(runs):
         return _repeated_spans(*merge_runs(runs["run"].to_pylist(), window))
 
+    # One shuffle of the texts serves both the sorting and the cutting.
+    compressed = map_batches(rows, _compressed, rows.schema).repartition("doc_id")
+    largest = F.max(F.struct(F.octet_length("text"), "text"))["text"]
+    texts = compressed.groupBy("doc_id").agg(largest.alias("text"))
     # Sorted input makes a task that is run again deal out the very same runs.
-    texts = rows.repartition("doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
     runs = map_batches(texts.sortWithinPartitions("doc_id"), sort_and_deal, RUNS)
     for _ in range(exchange.levels - 1):
         runs = map_groups(runs, merge_and_deal, RUNS)
@@ -146,6 +150,26 @@ def _census(rows: DataFrame, window: int, crowd: int) -> tuple[int, np.ndarray]:
     return total + spread, crowded["route"].to_numpy().astype(np.uint64)
 
 
+def _compressed(batches: Batches) -> Batches:
+    return _recoded(batches, zstandard.ZstdCompressor().compress)
+
+
+def _decompressed(batches: Batches) -> Batches:
+    return _recoded(batches, zstandard.ZstdDecompressor().decompress)
+
+
+def _recoded(batches: Batches, recode: Callable[[bytes], bytes]) -> Batches:
+    """Blocks of the same rows with ``text`` recoded, of bounded size however much that grows."""
+    for batch in batches:
+        texts, size = [], 0
+        for done, text in enumerate(batch["text"], 1):
+            texts.append(recode(text.as_py()))
+            size += len(texts[-1])
+            if size >= BLOCK_BYTES or done == len(batch):
+                yield batch[done - len(texts) : done].set_column(1, "text", pa.array(texts))
+                texts, size = [], 0
+
+
 def _gathered(pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
     """Join arrays until they hold ``size`` records."""
     waiting, count = [], 0
@@ -189,7 +213,7 @@ def _cut_out(marked: DataFrame) -> DataFrame:
         return {"doc_id": doc_id, "n_bytes": len(text), "removed": removed, "kept": remainder}
 
     def cut_all(batches):
-        for block in text_blocks(batches):
+        for block in _decompressed(batches):
             columns = (column.to_numpy(zero_copy_only=False) for column in block.columns)
             yield pa.RecordBatch.from_pylist(list(map(cut, *columns)), schema)
 
