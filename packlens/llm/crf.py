@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field over words that are described by binary features.
+"""A linear-chain conditional random field over words that are described by sparse features.
 
 Words come as kinds: ``features`` has one row per kind, and row ``k`` of ``context`` gives for each
 word the kind at the k-th place around it. Label 0 means "nothing", and every chain is taken to
@@ -6,18 +6,35 @@ begin after and end before a word with that label.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from packlens.llm.texts import expand_ranges
-from packlens.llm.training import descend
+from packlens.llm.training import minimise
 
 IMPOSSIBLE = -1e9
 
 
+class SparseMatrix(NamedTuple):
+    """A matrix as the rows, columns and values of its entries."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    height: int
+    width: int
+
+    def transposed(self) -> "SparseMatrix":
+        return SparseMatrix(self.columns, self.rows, self.values, self.width, self.height)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.height)
+
+
 @dataclass(frozen=True)
 class ChainModel:
-    """``weights`` by place, feature and label, and ``transitions`` from one label to the next."""
+    """``weights`` by place, label and feature, and ``transitions`` from one label to the next."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -25,7 +42,7 @@ class ChainModel:
     @classmethod
     def fit(
         cls,
-        features: np.ndarray,
+        features: SparseMatrix,
         context: np.ndarray,
         labels: np.ndarray,
         lengths: np.ndarray,
@@ -33,33 +50,36 @@ class ChainModel:
     ) -> "ChainModel":
         """Maximise the penalised likelihood of the ``labels`` of chains with the given lengths."""
         count = labels.max(initial=0) + 1
-        model = cls(np.zeros((len(context), features.shape[1], count)), np.zeros((count, count)))
+        shape = (len(context), count, features.width)
         chains, steps = expand_ranges(np.ones_like(lengths), lengths)
         truth = np.zeros((lengths.max(initial=0) + 2, len(lengths)), int)
         truth[steps, chains] = labels
-        true_moves = np.zeros((count, count))
+        true_labels, true_moves = np.eye(count)[labels], np.zeros((count, count))
         np.add.at(true_moves, (truth[:-1], truth[1:]), 1)
 
-        def gradients() -> list[np.ndarray]:
-            scores = _padded(model.emissions(features, context), lengths)
-            marginals, moves = _forward_backward(scores, model.transitions)
-            errors = marginals[steps, chains] - np.eye(count)[labels]
-            per_kind = [
-                np.column_stack([np.bincount(kinds, error, len(features)) for error in errors.T])
-                for kinds in context
-            ]
-            return [
-                features.T @ np.array(per_kind) + penalty * model.weights,
-                # Small transitions let decoding settle most words without their neighbours.
-                moves - true_moves + 100 * penalty * model.transitions,
-            ]
-
-        descend([model.weights, model.transitions], gradients, steps=60, rate=0.4)
-        return model
-
-    def emissions(self, features: np.ndarray, context: np.ndarray) -> np.ndarray:
+        def unpack(values: np.ndarray) -> "ChainModel":
+            return cls(values[count**2 :].reshape(shape), values[: count**2].reshape(count, count))
+
+        # Small transitions let decoding settle most words without their neighbours.
+        penalties = np.repeat([30 * penalty, penalty], [count**2, np.prod(shape)])
+
+        def objective(values: np.ndarray) -> tuple[float, np.ndarray]:
+            model = unpack(values)
+            scores = model.emissions(features, context)
+            total, marginals, moves = _forward_backward(_padded(scores, lengths), model.transitions)
+            true_score = (scores * true_labels).sum() + (model.transitions * true_moves).sum()
+            errors = (marginals[steps, chains] - true_labels).T.copy()
+            per_kind = (np.bincount(kinds, e, features.height) for kinds in context for e in errors)
+            slopes = np.append(moves - true_moves, list(map(features.transposed().times, per_kind)))
+            pull = penalties * values
+            return total - true_score + (pull * values).sum() / 2, slopes + pull
+
+        return unpack(minimise(objective, np.zeros(len(penalties))))
+
+    def emissions(self, features: SparseMatrix, context: np.ndarray) -> np.ndarray:
         """The score of every label for every word."""
-        per_kind = (features @ self.weights).astype(np.float32)
+        products = [[features.times(weights) for weights in place] for place in self.weights]
+        per_kind = np.array(products, np.float32).transpose(0, 2, 1).copy()
         return sum(scores.take(kinds, axis=0) for scores, kinds in zip(per_kind, context))
 
     def decode(self, emissions: np.ndarray, chains: np.ndarray) -> np.ndarray:
@@ -108,18 +128,22 @@ def _padded(emissions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _forward_backward(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each label at each step, and the expected number of each transition."""
-    local, moves = np.exp(scores - scores.max(axis=2, keepdims=True)), np.exp(transitions)
+def _forward_backward(
+    scores: np.ndarray, transitions: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The log of all paths' weight, each label's chance at each step, and expected transitions."""
+    highest = scores.max(axis=2, keepdims=True)
+    total, local, moves = highest.sum(), np.exp(scores - highest), np.exp(transitions)
     forward, backward = local.copy(), np.ones_like(local)
     for step in range(1, len(local)):
         forward[step] *= forward[step - 1] @ moves
         scale = forward[step].sum(axis=1, keepdims=True)
         forward[step] /= scale
         local[step] /= scale
+        total += np.log(scale).sum()
     expected = np.zeros_like(moves)
     for step in range(len(local) - 1, 0, -1):
         onward = local[step] * backward[step]
         backward[step - 1] = onward @ moves.T
         expected += forward[step - 1].T @ onward
-    return forward * backward, expected * moves
+    return total, forward * backward, expected * moves

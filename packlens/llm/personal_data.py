@@ -79,7 +79,7 @@ def fit_tagger(
             if span["start"] < end and start < span["end"]:
                 labels[word] = kinds.index(span["kind"]) + 1
     shaped = ShapedWords.of(words, cues)
-    columns = {name: column for column, name in enumerate(sorted(set().union(*shaped.features)))}
+    columns = shaped.common_features(min_words=3)
     chain = ChainModel.fit(shaped.matrix(columns), shaped.context, labels, words.counts)
     return Tagger(kinds, cues, columns, chain)
 

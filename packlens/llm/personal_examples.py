@@ -6,6 +6,7 @@ letters serve as prose and as names. A team adds rows from its own corpus to tea
 
 import random
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ EXAMPLES = "text string, spans array<struct<kind: string, start: int, end: int>>
 
 # Words that announce personal data, or that show a number to be harmless.
 CUES = (
-    *("mr", "mrs", "ms", "prof", "herr", "frau", "mme", "señor", "señora", "name"),
+    *("mr", "mrs", "ms", "prof", "herr", "frau", "mme", "señor", "señora", "name", "name:"),
     *("phone", "tel", "mobile", "fax", "call", "ssn", "iban"),
     *("token", "secret", "password", "api_key", "bearer"),
     *("street", "avenue", "road", "lane", "boulevard"),
@@ -30,6 +31,7 @@ PLACEHOLDERS = {
     "U": string.ascii_uppercase,
     "V": string.ascii_uppercase + string.digits,
     "Z": string.ascii_letters + string.digits,
+    "~": "()[]{}._-:/*+=<>'\",",
 }
 
 # Per entry: the kind (None for harmless look-alikes), what may stand before a value, and its forms.
@@ -62,16 +64,27 @@ FORMS = (
     (None, ("",), ("9999-99-99", "99.99.9999", "99/99/9999", "99:99", "9999-9999", "(9999)")),
     (None, ("",), ("9", "99", "999", "9999", "99%", "$99.99", "9,999,999", "999 999", "99 W 9999")),
     (None, ("",), ("W W", "W W W W", "UUU W W W", "UU UU-UU 9.9", "99 W W", "w = w", "w-w")),
-    (None, ("",), ("UUUU!! UU!!", "w### w$$$ w%%%", "w&&& w***", "w | w |", "wwww", "U" * 20)),
     (None, ("",), ("W Street", "W Avenue", "W Road", "W Lane", "W Boulevard", "w street")),
-    (None, tuple(f"{cue} " for cue in CUES), ("w", "w w")),
+)
+
+# The forms of the words in harmless text: prose, headings, source code, junk, and rows of figures.
+HARMLESS_WORDS = (
+    ("w", "w", "w", "w", "w,", "w.", "W", "W."),
+    ("W", "W", "W,", "W:", "w", "UUUU", "U" * 12, "U" * 20 + "!!", "9."),
+    ("=", "=", "w", "w_w", "w.w", "w.w(w)", "w.w.w_w()", '"w"', "W", "9", "99", "w9", "w(w9)"),
+    ("=", "~~", "w", "w~w~w", "~w~9~", "w~w9~w~w~w~w", "~w~", "U9", "9~", "w~w~w~w~w~99~"),
+    ("w", "WW", "w.WW", "W.w", "W~w~", "UUUU9.UUUU9", "UUU-99", "99-W-9999", "w://w.w/w/W-9.9"),
+    ("UUUU!!", "UU.!!", "w###", "W.$$$", "w,%%%", "W&&&", "w.***", "|", "U", "wwww", '"W".'),
+    ("9", "99", "999", "9999", "99999", "999999"),
+    ("9,", "99,", "999,", "9", "-9", "9.99", "w", "[9,", "99)"),
 )
 
 
 def starter_examples(spark: SparkSession, per_entry: int = 40, seed: int = 0) -> DataFrame:
     """Sentences (``text``) with the ``spans`` of their personal data.
 
-    There are ``per_entry`` for every entry of ``FORMS``, and ten times that of plain prose.
+    There are ``per_entry`` for every entry of ``FORMS``, some with two values side by side, and
+    many harmless ones, also with cues in their ordinary sense.
     """
     return small_table(spark, _sentences(per_entry, random.Random(seed)), EXAMPLES)
 
@@ -80,26 +93,33 @@ def _sentences(per_entry: int, source: random.Random) -> list[tuple[str, list]]:
     def word() -> str:
         return "".join(source.choices(string.ascii_lowercase, k=int(source.triangular(1, 18, 2))))
 
-    def prose(count: int = 4, capitals: float = 0.25) -> list[str]:
-        cased = [word().title() if source.random() < capitals else word() for _ in range(count)]
-        return [text + source.choice(["", "", "", "", ",", "."]) for text in cased]
+    def words(forms: Sequence[str], count: int) -> list[str]:
+        return ["".join(map(fill, form)) for form in source.choices(forms, k=count)]
+
+    def prose(most: int) -> list[str]:
+        return words(HARMLESS_WORDS[0], source.randint(0, most))
 
     def fill(symbol: str) -> str:
         if symbol in "wW":
             return word() if symbol == "w" else word().title() + "a"
         return source.choice(PLACEHOLDERS.get(symbol, symbol))
 
-    def example(kind: str | None, lead: str, form: str) -> tuple[str, list]:
-        before = " ".join([*prose()[source.randint(0, 4) :], lead])
-        value = "".join(map(fill, form))
-        closing = lead[-1] if lead.endswith(("'", '"')) else ""
-        after = [closing + source.choice(["", "", ",", "."]), word(), *prose()]
-        spans = [(kind, len(before), len(before) + len(value))] if kind else []
-        return before + value + " ".join(after[: source.randint(1, 5)]), spans
-
-    plain = [prose(source.randint(1, 12), source.random()) for _ in range(10 * per_entry)]
-    return [(" ".join(words), []) for words in plain] + [
-        example(kind, leads[turn % len(leads)], source.choice(forms))
-        for kind, leads, forms in FORMS
-        for turn in range(per_entry)
+    def example(*entries: tuple) -> tuple[str, list]:
+        parts, spans = prose(3), []
+        for kind, leads, forms in entries:
+            lead, (value,) = source.choice(leads), words(forms, 1)
+            start = len(" ".join([*parts, lead]))
+            spans += [(kind, start, start + len(value))] if kind else []
+            closing = lead[-1] if lead.endswith(("'", '"')) else ""
+            parts.append(lead + value + closing + source.choice(["", "", "", ",", ".", "*", "#"]))
+        return " ".join(parts + [word(), *prose(2)][: source.randint(0, 3)]), spans
+
+    styles = [forms + mixed_in for forms in HARMLESS_WORDS for mixed_in in ((), ("w", "W") * 5)]
+    harmless = [words(forms, source.randint(1, 10)) for forms in styles * 2 * per_entry]
+    for cue in CUES * (per_entry // 2):
+        harmless.append([*prose(2), cue + source.choice(["", "", ",", "."]), word(), *prose(3)])
+    return [
+        *(example(entry) for entry in FORMS * per_entry),
+        *(example(*source.sample(FORMS, 2)) for _ in range(8 * per_entry)),
+        *((" ".join(sentence), []) for sentence in harmless),
     ]

@@ -28,16 +28,26 @@ def pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def is_valid(kind: str, value: str) -> bool:
-    """Whether the numbers in ``value`` are possible for its kind; other kinds have no check."""
+    """Whether ``value`` is possible for its kind; names, addresses and secrets have no check."""
     numbers = regex.findall("[0-9]+", value)
     digits = "".join(numbers)
     if kind == "ip":
         return len(numbers) == 4 and all(float(number) <= 255 for number in numbers)
     if kind == "card":
         return 16 <= len(digits) <= 19 and luhn_sum(digits) % 10 == 0
+    if kind == "email":
+        return "@" in value[1:] or "[at]" in value[1:]
+    if kind == "bank_account":
+        return _is_iban(value.replace(" ", ""))
     return kind != "phone" or 8 <= len(digits) <= 15
 
 
 def luhn_sum(digits: str) -> int:
     """The sum behind a card number's check digit, a multiple of 10 for a valid number."""
     return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(digits[::-1]))
+
+
+def _is_iban(value: str) -> bool:
+    if not regex.fullmatch("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}", value):
+        return False
+    return int("".join(str(int(symbol, 36)) for symbol in value[4:] + value[:4])) % 97 == 1

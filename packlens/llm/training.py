@@ -1,6 +1,6 @@
-"""What the learned operators share: bounded samples, sums over all tasks and gradient descent."""
+"""What the learned operators share: bounded samples, sums over all tasks and two optimisers."""
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
@@ -93,3 +93,36 @@ def descend(
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             values -= size * mean / (np.sqrt(square) + 1e-8)
+
+
+def minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int = 80
+) -> np.ndarray:
+    """Approach the minimum of a convex function, given with its gradient, by L-BFGS."""
+    point, (value, slope), history = start, objective(start), deque(maxlen=15)
+    scale = 1 / (1 + np.sqrt(_dot(slope, slope)))
+    for _ in range(steps):
+        direction, shares = -slope, []
+        for move, change, curvature in reversed(history):
+            shares.append(_dot(move, direction) / curvature)
+            direction -= shares[-1] * change
+        direction *= scale
+        for (move, change, curvature), share in zip(history, reversed(shares)):
+            direction += (share - _dot(change, direction) / curvature) * move
+        while (promised := -_dot(slope, direction)) > 1e-5 * (1 + abs(value)):
+            new_value, new_slope = objective(point + direction)
+            if new_value <= value - 1e-4 * promised:
+                break
+            direction /= 2
+        else:
+            return point
+        change = new_slope - slope
+        history.append((direction, change, _dot(direction, change)))
+        scale = _dot(direction, change) / _dot(change, change)
+        point, value, slope = point + direction, new_value, new_slope
+    return point
+
+
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """A dot product on one thread; waking others for each would take longer on a busy machine."""
+    return np.einsum("i,i", one, other)

@@ -1,6 +1,7 @@
 """Features of words by their shape, such as ``Xxxx,`` or ``ddd-dddd``, for tagging."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,19 +9,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from packlens.llm.crf import SparseMatrix
 from packlens.llm.texts import Words, code_points, map_characters
 
 # The places, relative to a word, of the words whose features it is tagged by.
 CONTEXT = (0, -1, -2, 1, 2)
 
-# What a sentence puts around a word, as opposed to what belongs to it.
-WRAPPING = "\"'`.,;:!?<>[]{}"
+# What a sentence or markup puts around a word, as opposed to what belongs to it.
+WRAPPING = "\"'`.,;:!?<>[]{}*#$%&"
 
 LENGTH_STEPS = (2, 3, 4, 5, 7, 10, 13, 16, 20, 28, 40)
 
-# A cue is one feature against a shape's many. Without more weight, training would rather learn the
-# chance shapes of a name's neighbours than the title before it.
-CUE_WEIGHT = 5.0
+# A cue is one feature against a shape's many, so it counts several times.
+CUE_WEIGHT = 6
+BIAS = {"any word": 3}
 
 
 @dataclass(frozen=True)
@@ -31,22 +33,22 @@ class ShapedWords:
     the places beyond a text's ends.
     """
 
-    features: list[dict[str, float]]
+    features: list[dict[str, int]]
     context: np.ndarray
 
     @classmethod
     def of(cls, words: Words, cues: Sequence[str]) -> "ShapedWords":
         distinct, indices = words.numbered()
-        bare = pc.utf8_trim(pc.utf8_lower(distinct), WRAPPING + "()")
-        cue_names = ["", *cues]
-        cue = pc.index_in(bare, pa.array(cue_names, bare.type)).fill_null(0).to_numpy()
+        lowered, cue_names = pc.utf8_lower(distinct), ["", *cues]
+        spellings = lowered, pc.ascii_trim(lowered, WRAPPING + "()")
+        found = (pc.index_in(spelling, pa.array(cue_names, lowered.type)) for spelling in spellings)
+        cue = pc.coalesce(*found).fill_null(0).to_numpy()
         shapes = _shapes(distinct).dictionary_encode()
         keys = shapes.indices.to_numpy().astype(np.int64) * len(cue_names) + cue
         present, kinds = np.unique(keys, return_inverse=True)
         shape_names = shapes.dictionary.to_pylist()
         features = [
-            dict.fromkeys(_shape_features(shape_names[shape]), 1.0)
-            | {f"cue {cue_names[word]}": CUE_WEIGHT}
+            _features(shape_names[shape], cue_names[word])
             for shape, word in zip(*np.divmod(present, len(cue_names)))
         ]
         gap = max(map(abs, CONTEXT))
@@ -54,15 +56,30 @@ class ShapedWords:
         spaced = np.full(len(words) + gap * (len(words.counts) + 1), len(features))
         spaced[places] = kinds[indices]
         context = np.array([spaced.take(places + step) for step in CONTEXT])
-        return cls([*features, {"edge": 1.0, "cue ": CUE_WEIGHT}], context)
+        return cls([BIAS | own for own in [*features, {"edge": 1}]], context)
+
+    def common_features(self, min_words: int) -> dict[str, int]:
+        """A column for each feature of about ``min_words`` words, and one for a family's rest."""
+        uses = Counter()
+        for values, count in zip(self.features, np.bincount(self.context.ravel())):
+            uses.update(dict.fromkeys(values, count / len(CONTEXT)))
+        names = {name if count >= min_words else _family(name) for name, count in uses.items()}
+        return {name: column for column, name in enumerate(sorted(names))}
+
+    def matrix(self, columns: dict[str, int]) -> SparseMatrix:
+        """One row of feature values per kind. A rare feature only tells that it is unusual."""
+        entries = [
+            (kind, column, value)
+            for kind, values in enumerate(self.features)
+            for name, value in values.items()
+            if (column := columns.get(name, columns.get(_family(name)))) is not None
+        ]
+        shape = len(self.features), len(columns)
+        return SparseMatrix(*np.array(entries, int).reshape(-1, 3).T, *shape)
+
 
-    def matrix(self, columns: dict[str, int]) -> np.ndarray:
-        """One row of feature values per kind; features without a column are ignored."""
-        matrix = np.zeros((len(self.features), len(columns)), np.float32)
-        for row, values in zip(matrix, self.features):
-            for name in values.keys() & columns.keys():
-                row[columns[name]] = values[name]
-        return matrix
+def _family(feature: str) -> str:
+    return feature.partition(" ")[0]
 
 
 def _shapes(words: pa.Array) -> pa.Array:
@@ -78,6 +95,13 @@ def _shape_symbol(character: str) -> int:
     return ord("d" if character.isdigit() else character if character.isascii() else "u")
 
 
+def _features(shape: str, cue: str) -> dict[str, int]:
+    """A cue is known by itself, or a title would teach that names follow any word of its shape."""
+    if cue:
+        return {f"cue {cue}": CUE_WEIGHT, f"ending {cue} {shape[-1]}": 1}
+    return dict.fromkeys(_shape_features(shape), 1)
+
+
 def _shape_features(shape: str) -> tuple[str, ...]:
     core = shape.strip(WRAPPING)
     outline = re.sub(r"(.)\1+", r"\1", core)

@@ -9,9 +9,10 @@ from hashlib import sha256
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from packlens.llm.crf import ChainModel
+from packlens.llm.crf import ChainModel, SparseMatrix
 from packlens.llm.personal_data import Span, find_personal_data, fit_tagger, redact
 from packlens.llm.personal_examples import EXAMPLES, starter_examples
 from packlens.llm.personal_patterns import pattern_spans
@@ -80,8 +81,9 @@ def test_decoding_finds_the_best_of_all_paths():
 def test_training_learns_what_only_the_previous_label_tells():
     kinds = np.array([[1, 0, 0, 3, 2, 0, 0, 3] * 20])
     labels = np.array([1, 1, 1, 0, 2, 2, 2, 0] * 20)
-    model = ChainModel.fit(np.eye(4), kinds, labels, np.full(40, 4))
-    decoded = model.decode(model.emissions(np.eye(4), kinds), np.repeat(range(40), 4))
+    identity = SparseMatrix(np.arange(4), np.arange(4), np.ones(4), 4, 4)
+    model = ChainModel.fit(identity, kinds, labels, np.full(40, 4))
+    decoded = model.decode(model.emissions(identity, kinds), np.repeat(range(40), 4))
     assert decoded.tolist() == labels.tolist()
 
 
@@ -91,7 +93,7 @@ def test_the_tagger_adds_what_no_pattern_finds(spark, tagger):
         "😀 at 221 Baker Street since 1999": "😀 at [ADDRESS] since 1999",
         "My SSN is 000-12-3456 now": "My SSN is [NATIONAL_ID] now",
         'set token = "0b96a8c8d79c4a5085c919698889f59b" ok': 'set token = "[SECRET]" ok',
-        "IBAN XX00123456780123456789 of Herr Müller": "IBAN [BANK_ACCOUNT] of Herr [NAME]",
+        "IBAN XX15123456780123456789 of Herr Müller": "IBAN [BANK_ACCOUNT] of Herr [NAME]",
         "ann@example.com, 192.0.2.1, 4111 1111 1111 1111": "[EMAIL], [IP], [CARD]",
     }
     assert redacted(spark, tagger, list(expected)) == list(expected.values())
@@ -109,12 +111,23 @@ def test_harmless_and_odd_texts_stay_as_they_are(spark, tagger):
         *ODD_TEXTS,
         "Fixed in commit 9fceb02d0ae598e95dc970b74767f19372d61af8 on 2020-01-05, version 2.1.3",
         "The Street was empty. Name three rivers of New York.",
+        "The name of the file is bound to a name. The search ends there.",
+        "seconds = clock.split(total) and rows = [0, 31, 28, 31] or x == 4",
+        "4511 75 53984 981082 9238 3327 47 287616 205038",
+        "Not an account: XX00123456780123456789",
         "Not a card: 4111111111111112, not an address: 300.1.2.3",
         "1" * 500_000 + " " + "a" * 500_000 + " @",
     ]
     assert redacted(spark, tagger, texts) == [text or "" for text in texts]
 
 
+def test_no_sequence_of_ordinary_words_is_tagged(tagger):
+    words = "word word, word. Word Word, Word. A WORD WORD!! Word### | 2.0.".split()
+    texts = [" ".join(some) for count in (1, 2, 3, 4) for some in product(words, repeat=count)]
+    texts += [f"{word} " * 300 for word in words]
+    assert [text for text, spans in zip(texts, tagger.spans(pa.array(texts))) if spans] == []
+
+
 def test_the_end_of_a_very_long_text_is_searched_in_each_repeated_row(spark, tagger):
     text = prose(1, 300_000) + " Mr. Lindqvist"
     rows = find_personal_data(documents(spark, [text] * 2, ids=[None] * 2), tagger).collect()
