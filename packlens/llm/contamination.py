@@ -81,7 +81,7 @@ def benchmark_matches(
 
     item_words = map_texts(items, _word_hashes, "words binary", keep=["item", "item_id"])
     item_bytes = items.agg(F.sum(4 * F.octet_length("text") + 64)).first()[0] or 0
-    candidates = (
+    candidates = materialize(
         shared.join(broadcast_if_small(seeds), "gram")
         .repartition("doc_id")
         .groupBy("doc_id", "item")
@@ -90,7 +90,8 @@ def benchmark_matches(
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("item_id", "words", "places")).alias("items"))
     )
-    return _aligned(texts.join(candidates.hint("shuffle_hash"), "doc_id"), threshold)
+    suspects = texts.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
+    return _aligned(suspects.join(candidates, "doc_id"), threshold)
 
 
 def flag_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:
