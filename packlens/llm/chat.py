@@ -8,6 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packlens.functions.measures import sums
 from packlens.llm.texts import whole_text
 from packlens.operators.joins import broadcast_if_small
 from packlens.operators.ranking import with_position
@@ -77,16 +78,16 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one text per conversation.
 
-    Returns ``conv_id``, ``part``, ``n_messages``, ``text`` and ``loss_spans``, the places of the
-    trained roles' texts in code points, end exclusive. Adjacent turns of one role become a single
-    message. A conversation with more than ``turns_per_part`` turns continues in parts 1, 2 and so
-    on, so that no task gathers more than that into a row.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``n_messages``, ``text`` and ``loss_spans``, the
+    places of the trained roles' texts in code points, end exclusive. Adjacent turns of one role
+    become a single message. A conversation with more than ``turns_per_part`` turns continues in
+    parts 1, 2 and so on, so that no task gathers more than that into a row.
 
     A null text or role is empty, turns without a number come last, and rows without a ``conv_id``
     form one conversation. Ties go by role and then text, and a repeated row is a turn each time.
     """
     turn = F.struct("unnumbered", "turn", "role", "text")
-    gathered = _in_parts(turns, turns_per_part).groupBy("conv_id", "part")
+    gathered = _in_parts(turns, turns_per_part).groupBy("conv_id", "part", "n_parts")
     messages = _merge_same_role(F.sort_array(F.collect_list(turn)), template)
     segments = F.transform("messages", lambda message: _segments(message, template, trained_roles))
     return (
@@ -95,6 +96,7 @@ def format_conversations(
         .select(
             "conv_id",
             "part",
+            "n_parts",
             F.size("messages").cast("long").alias("n_messages"),
             F.concat(F.lit(template.begin), F.array_join("segments.text", "")).alias("text"),
             _trained_spans(F.col("segments"), len(template.begin)).alias("loss_spans"),
@@ -142,27 +144,31 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     trained = masked_texts(F.col("text"), F.col("loss_spans"))
-    part = F.struct(
-        "part", F.array_join(lines, "").alias("said"), F.array_join(trained, "").alias("trained")
+    parts = formatted.withColumn("turns", parse_turns(F.col("text"), template)).select(
+        "conv_id",
+        "part",
+        "n_parts",
+        F.array_join(lines, "").alias("said"),
+        F.array_join(trained, "").alias("trained"),
+        F.size("turns").alias("n_turns"),
+        F.length("text").alias("formatted_chars"),
+        "n_messages",
     )
-    return (
-        formatted.withColumn("turns", parse_turns(F.col("text"), template))
-        .groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(part)).alias("parts"),
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-            F.sum("n_messages").alias("n_messages"),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.array_join("parts.said", ""), 256).alias("turns_sha256"),
-            F.length(F.array_join("parts.trained", "")).cast("long").alias("loss_chars"),
-            F.sha2(F.array_join("parts.trained", ""), 256).alias("loss_sha256"),
-            "formatted_chars",
-            "n_messages",
-        )
+
+    def in_order(name: str) -> Column:
+        return F.array_join(F.sort_array(F.array_agg(F.struct("part", name)))[name], "").alias(name)
+
+    totals = sums(["n_turns", "formatted_chars", "n_messages"])
+    split = parts.where("n_parts > 1").groupBy("conv_id")
+    rejoined = split.agg(in_order("said"), in_order("trained"), *totals)
+    return rejoined.union(parts.where("n_parts = 1").select(*rejoined.columns)).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_messages",
     )
 
 
@@ -177,14 +183,17 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
     overlong = materialize(sizes.where(F.col("count") > turns_per_part))
+    whole = rows.withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
     if overlong.isEmpty():
-        return rows.withColumn("part", F.lit(0))
+        return whole
     overlong, is_listed = broadcast_if_small(overlong), F.expr("conv_id <=> long_id")
     order = ["unnumbered", "turn", "role", "text"]
-    ranked = with_position(rows.join(overlong, is_listed, "left_semi"), ["conv_id"], order)
-    part = F.floor((F.col("position") - 1) / turns_per_part).cast("int")
-    whole = rows.join(overlong, is_listed, "left_anti").withColumn("part", F.lit(0))
-    return whole.unionByName(ranked.select(*rows.columns, part.alias("part")))
+    split = with_position(rows.join(overlong, is_listed, "left_semi"), ["conv_id"], order).select(
+        *rows.columns,
+        F.floor((F.col("position") - 1) / turns_per_part).cast("int").alias("part"),
+        F.ceil(F.col("group_size") / turns_per_part).cast("int").alias("n_parts"),
+    )
+    return whole.join(overlong, is_listed, "left_anti").unionByName(split)
 
 
 def _merge_same_role(turns: Column, template: ChatTemplate) -> Column:
