@@ -75,8 +75,10 @@ class Feeds:
         if feed not in self._opened:
             if self._streaming:
                 records = self.source.stream(self.spark, feed)
+            elif self._files is None:
+                records = self.source.read(self.spark, feed)
             else:
-                records = self.source.read(self.spark, feed, self._files)
+                records = self.source.read_files(self.spark, feed, self._files)
             self._opened[feed] = self._in_circles(records)
         return self._opened[feed]
 

@@ -19,6 +19,7 @@ from packlens.sources.layouts import FEEDS, Feed
 from packlens.sources.table import StoredTable
 
 TEXT_SCHEMA = "circle string, file_date date, line string, file_path string, block_start bigint"
+PLACE_IN_FILES = ("file_path", "block_start")
 # A yyyy-MM-dd, yyyyMMdd or yyyy-MM that is a word of its own, and not the start of a UUID.
 DAY_IN_PATH = r"(20(?<!\p{Alnum}20)\d\d(?:-?[01]\d-?[0-3]\d|-[01]\d))(?!\p{Alnum}|-\p{XDigit}{4}-)"
 # The ids of a text file's lines start at its number times this, which allows files of 256 GB.
@@ -34,8 +35,11 @@ class Landing(Protocol):
     def file_sizes(self, spark: SparkSession, feed: Feed) -> dict[str, int]:
         """The path and size of every file of ``feed`` that has landed. None of them is opened."""
 
-    def read(self, spark: SparkSession, feed: Feed, only: FileNumbers | None = None) -> DataFrame:
-        """The records of ``feed`` that have landed, or ``only`` those in the given files."""
+    def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """All records of ``feed`` that have landed."""
+
+    def read_files(self, spark: SparkSession, feed: Feed, chosen: FileNumbers) -> DataFrame:
+        """The records of ``feed`` in the ``chosen`` files. No other file is opened."""
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The records of ``feed`` as their files arrive."""
@@ -55,10 +59,13 @@ class ParquetLanding:
         """The path and size of every file of ``feed`` that has landed."""
         return files.sizes(spark, [self._path(feed)])
 
-    def read(self, spark: SparkSession, feed: Feed, only: FileNumbers | None = None) -> DataFrame:
-        """The records of ``feed`` that have landed, or ``only`` those in the given files."""
-        records = spark.read.schema(feed.table_schema).parquet(self._path(feed))
-        return _with_circle(_from_files(records, only), feed)
+    def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """All records of ``feed`` that have landed."""
+        return _with_circle(spark.read.schema(feed.table_schema).parquet(self._path(feed)), feed)
+
+    def read_files(self, spark: SparkSession, feed: Feed, chosen: FileNumbers) -> DataFrame:
+        """The records of ``feed`` in the ``chosen`` files."""
+        return self.read(spark, feed).where(F.col("_metadata.file_path").isin(list(chosen)))
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The records of ``feed`` as their files arrive."""
@@ -105,22 +112,20 @@ class TextLanding:
         """The path and size of every file of ``feed`` that has landed."""
         return files.sizes(spark, list(self._matching_patterns(spark, feed).values()))
 
-    def read(self, spark: SparkSession, feed: Feed, only: FileNumbers | None = None) -> DataFrame:
-        """The lines of ``feed`` that have landed, or ``only`` those in the given files.
-
-        A ``line_id`` rises from file to file, by their numbers or else their paths, and within
-        each file from line to line.
-        """
-        parts = [
-            _with_landing_columns(_from_files(spark.read.text(pattern), only), circle)
-            for circle, pattern in self._matching_patterns(spark, feed).items()
-        ]
-        lines = reduce(DataFrame.unionByName, parts or [small_table(spark, [], TEXT_SCHEMA)])
-        if "line_id" in feed.landing_columns:
-            if only is None:
-                only = {path: n for n, path in enumerate(sorted(self.file_sizes(spark, feed)))}
-            lines = _with_line_ids(lines, only)
-        return lines.drop("file_path", "block_start")
+    def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """All lines of ``feed``. A ``line_id`` rises with the path and then within each file."""
+        lines = self._lines(spark, feed)
+        if "line_id" not in feed.landing_columns:
+            return lines.drop(*PLACE_IN_FILES)
+        paths = sorted(self.file_sizes(spark, feed))
+        return _with_line_ids(lines, {path: number for number, path in enumerate(paths)})
+
+    def read_files(self, spark: SparkSession, feed: Feed, chosen: FileNumbers) -> DataFrame:
+        """The lines of ``feed`` in the ``chosen`` files; a ``line_id`` rises with their numbers."""
+        lines = self._lines(spark, feed).where(F.col("file_path").isin(list(chosen)))
+        if "line_id" not in feed.landing_columns:
+            return lines.drop(*PLACE_IN_FILES)
+        return _with_line_ids(lines, chosen)
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The lines of ``feed`` as their files arrive."""
@@ -130,7 +135,14 @@ class TextLanding:
         ]
         if not parts:
             raise FileNotFoundError(f"no pattern is given for the {feed.name} files")
-        return reduce(DataFrame.unionByName, parts).drop("file_path", "block_start")
+        return reduce(DataFrame.unionByName, parts).drop(*PLACE_IN_FILES)
+
+    def _lines(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        parts = [
+            _with_landing_columns(spark.read.text(pattern), circle)
+            for circle, pattern in self._matching_patterns(spark, feed).items()
+        ]
+        return reduce(DataFrame.unionByName, parts or [small_table(spark, [], TEXT_SCHEMA)])
 
     def _patterns(self, feed: Feed) -> Mapping[str, str]:
         if not isinstance(self.pattern, str):
@@ -172,9 +184,13 @@ class Prepared:
         """The path and size of every file of ``feed`` that has landed."""
         return as_landing(self.source).file_sizes(spark, feed)
 
-    def read(self, spark: SparkSession, feed: Feed, only: FileNumbers | None = None) -> DataFrame:
-        """The records of ``feed`` that have landed, or ``only`` those in the given files."""
-        return as_landing(self.source).read(spark, feed, only)
+    def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """All records of ``feed`` that have landed."""
+        return as_landing(self.source).read(spark, feed)
+
+    def read_files(self, spark: SparkSession, feed: Feed, chosen: FileNumbers) -> DataFrame:
+        """The records of ``feed`` in the ``chosen`` files."""
+        return as_landing(self.source).read_files(spark, feed, chosen)
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The records of ``feed`` as their files arrive."""
@@ -201,11 +217,6 @@ def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStre
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _from_files(scan: DataFrame, only: FileNumbers | None) -> DataFrame:
-    """Narrow a scan to some files. Spark applies this to the listing, and opens no other."""
-    return scan if only is None else scan.where(F.col("_metadata.file_path").isin(list(only)))
-
-
 def _with_circle(records: DataFrame, feed: Feed) -> DataFrame:
     """Add the circle to a feed that only one circle sends, whose table therefore names none."""
     if "circle" in feed.landing_columns:
@@ -235,7 +246,7 @@ def _with_line_ids(lines: DataFrame, numbers: FileNumbers) -> DataFrame:
         lines.withColumn("line_id", F.col("block_start") + row_in_task)
         .join(broadcast_if_small(listing), "file_path")
         .withColumn("line_id", F.col("file") * LINE_IDS_PER_FILE + F.col("line_id"))
-        .drop("file")
+        .drop("file", *PLACE_IN_FILES)
     )
 
 
