@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from packlens.llm.suffix_runs import encode_run, merge_runs, sort_run
 from packlens.llm.suffixes import (
     ANCHOR_BYTES,
+    needless,
     repeated_parts,
     repeated_windows,
     spread_out,
@@ -116,6 +117,7 @@ class _Exchange:
         suffixes["settled"] = settled
         suffixes["route"], digits = np.divmod(routes, self.fan_out)
         order = np.lexsort((~settled, digits))
+        order = order[~np.isin(order, needless(suffixes))]
         present, starts = np.unique(digits[order], return_index=True)
         targets = [(origin * self.fan_out + digit) % groups for digit in present.tolist()]
         runs = [encode_run(suffixes.take(rows)) for rows in np.split(order, starts[1:])]

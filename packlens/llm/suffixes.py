@@ -164,6 +164,23 @@ def repeated_parts(suffixes: np.ndarray, repeats: np.ndarray) -> np.ndarray:
     return parts
 
 
+def needless(suffixes: np.ndarray) -> np.ndarray:
+    """The indices of settled suffixes that others make up for, as in a long run of one letter.
+
+    Ranges that start within one window's length all overlap, so the first to start and the last to
+    end cover what they all do.
+    """
+    settled, window = np.flatnonzero(suffixes["settled"]), suffixes["ahead"].shape[1]
+    doc_ids, starts = suffixes["doc_id"][settled], suffixes["start"][settled]
+    firsts, lasts = starts - suffixes["farthest"][settled], starts - suffixes["nearest"][settled]
+    cells, needed = firsts // window, []
+    for preference in (firsts, -lasts):
+        order = np.lexsort((preference, cells, doc_ids))
+        is_new_cell = (np.diff(cells[order]) != 0) | (np.diff(doc_ids[order]) != 0)
+        needed += [order[:1], order[1:][is_new_cell]]
+    return np.delete(settled, np.concatenate(needed))
+
+
 def spread_out(suffixes: np.ndarray, shared: np.ndarray) -> Iterator[np.ndarray]:
     """Replace sorted suffixes whose first bytes are too common to be routed by, in portions.
 

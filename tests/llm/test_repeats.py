@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from packlens.llm.repeats import remove_repeated_passages
 from packlens.llm.suffix_runs import encode_run, merge_front_coded, merge_runs, sort_run
-from packlens.llm.suffixes import spread_out, stretches
+from packlens.llm.suffixes import needless, spread_out, stretches
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 
 
@@ -77,6 +77,12 @@ def test_copies_are_settled_before_anything_is_spread():
     assert len(spread) == len(stretch.anchors) * 99 // 100 + len(text.encode()) - 99
 
 
+def test_a_run_of_one_letter_leaves_two_settled_suffixes_per_window():
+    suffixes = stretch_of(["a" * 5099]).suffixes()
+    suffixes["settled"][1:] = True
+    assert (len(suffixes), len(suffixes) - len(needless(suffixes))) == (5000, 101)
+
+
 def test_sample_documents_lose_exactly_their_repeats(spark, sample_dir):
     assert_exact(spark, {row["doc_id"]: row["text"] for row in sample_rows(sample_dir)[:300]})
 
