@@ -8,7 +8,6 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packlens.functions.measures import sums
 from packlens.llm.texts import whole_text
 from packlens.operators.joins import broadcast_if_small
 from packlens.operators.ranking import with_position
@@ -135,43 +134,6 @@ def masked_texts(text: Column, loss_spans: Column) -> Column:
     )
 
 
-def conversation_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """Read formatted conversations back into counts and digests, to hold against their source.
-
-    ``turns_sha256`` covers role, line break, text and line break of every turn, and
-    ``loss_sha256`` the text under the loss mask. A digest is sequential, so here, unlike in
-    formatting, the parts of one conversation do meet in one row.
-    """
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    trained = masked_texts(F.col("text"), F.col("loss_spans"))
-    parts = formatted.withColumn("turns", parse_turns(F.col("text"), template)).select(
-        "conv_id",
-        "part",
-        "n_parts",
-        F.array_join(lines, "").alias("said"),
-        F.array_join(trained, "").alias("trained"),
-        F.size("turns").alias("n_turns"),
-        F.length("text").alias("formatted_chars"),
-        "n_messages",
-    )
-
-    def in_order(name: str) -> Column:
-        return F.array_join(F.sort_array(F.array_agg(F.struct("part", name)))[name], "").alias(name)
-
-    totals = sums(["n_turns", "formatted_chars", "n_messages"])
-    split = parts.where("n_parts > 1").groupBy("conv_id")
-    rejoined = split.agg(in_order("said"), in_order("trained"), *totals)
-    return rejoined.union(parts.where("n_parts = 1").select(*rejoined.columns)).select(
-        "conv_id",
-        "n_turns",
-        F.sha2("said", 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_messages",
-    )
-
-
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Number the part of every turn. Only the turns of overlong conversations are ranked."""
     rows = turns.select(

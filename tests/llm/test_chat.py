@@ -7,14 +7,9 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from packlens.llm.chat import (
-    INSTRUCT,
-    ChatTemplate,
-    conversation_digests,
-    format_conversations,
-    parse_turns,
-)
-from packlens.session import small_table
+from packlens.llm.chat import INSTRUCT, ChatTemplate, format_conversations, parse_turns
+from packlens.llm.chat_digests import conversation_digests
+from packlens.session import materialize, small_table
 from tests.llm.support import ODD_TEXTS, plan_of, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -83,6 +78,25 @@ def test_a_runaway_conversation_is_formatted_in_bounded_parts(sliced_spark):
     assert sorted(parts.collect()) == [(0, 1024), (1, 1024), (2, 952)]
 
 
+def test_runaway_conversations_are_digested_without_uniting_their_parts(sliced_spark):
+    sliced_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    turns = sliced_spark.range(6000).selectExpr(
+        "nullif(id % 3, 0) conv_id",
+        "id turn",
+        "IF(id % 4 = 0, 'user', 'assistant') role",
+        "concat('é</s>', id) text",
+    )
+    formatted = materialize(format_conversations(turns, turns_per_part=50))
+    read = conversation_digests(formatted)
+    said = [("assistant" if n % 4 else "user", f"é</s>{n}") for n in range(6000)]
+    expected = {key or None: digests(said[key::3]) for key in range(3)}
+    rows = read.collect()
+    assert {row.conv_id: row[1:5] for row in rows} == expected
+    lengths = formatted.groupBy("conv_id").agg(F.sum(F.length("text")))
+    assert {row.conv_id: row.formatted_chars for row in rows} == dict(lengths.collect())
+    assert "collect_list" not in plan_of(read)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(format_conversations(small_table(spark, [], TURNS))).isEmpty()
 
