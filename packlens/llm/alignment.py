@@ -21,6 +21,8 @@ def align(item: np.ndarray, passage: np.ndarray, min_score: float) -> Alignment
 
     Of equally good ones it is the one that ends first in the passage, and then the shortest.
     """
+    if score_ceiling(item, passage) < min_score:
+        return None
     score, end = _best_end(item, passage)
     if score < max(min_score, 1):
         return None
@@ -30,6 +32,16 @@ def align(item: np.ndarray, passage: np.ndarray, min_score: float) -> Alignment
     return Alignment(score, end - length, end - 1)
 
 
+def score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
+    """What the best stretch of the passage would score if the order of its words did not matter.
+
+    No alignment scores more. Most passages share a seed with an item only by chance, and this
+    rules them out in one sweep instead of one for each word of the item.
+    """
+    totals = np.cumsum(np.where(np.isin(passage, item), MATCH, -1))
+    return int((totals - np.minimum.accumulate(np.minimum(totals, 0))).max(initial=0))
+
+
 def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """The highest score, and the fewest leading words of the passage that reach it."""
     columns = np.arange(len(passage))

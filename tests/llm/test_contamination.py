@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from packlens.llm.alignment import align
+from packlens.llm.alignment import align, score_ceiling
 from packlens.llm.contamination import benchmark_matches, flag_contaminated
 from packlens.llm.queries import contamination_report
 from packlens.session import small_table
@@ -41,6 +41,18 @@ def test_alignment_equals_the_full_table(item, passage):
         assert textbook_score(item, passage[found.first + 1 : found.last + 1]) < found.score
 
 
+@settings(deadline=None, max_examples=300)
+@given(SEQUENCES, st.lists(st.integers(0, 8), max_size=20), st.integers(1, 12))
+def test_the_ceiling_rules_out_no_passage_that_reaches_the_score(item, passage, min_score):
+    best, words = textbook_score(item, passage), (np.array(item), np.array(passage))
+    assert score_ceiling(*words) >= best
+    assert (align(*words, min_score) is not None) == (best >= min_score)
+
+
+def test_the_ceiling_is_low_where_an_items_words_lie_far_apart():
+    assert score_ceiling(np.arange(0, 200, 4), np.arange(200)) == 2
+
+
 def test_edited_copies_get_the_score_of_aligning_everything_with_everything(sliced_spark):
     source, items = random.Random(4), [prose(100 + n, 16 + 4 * n).split() for n in range(6)]
 
