@@ -94,6 +94,23 @@ def test_an_item_in_a_third_of_all_texts_is_found_and_a_shared_phrase_is_not(sli
     assert sorted((row.doc_id, row.n_items, row.item_id) for row in found) == expected
 
 
+def test_a_leak_is_not_hidden_by_its_own_copies_and_boilerplate_is_no_leak(sliced_spark):
+    items = [prose(2000 + n, 60).split() for n in range(5)]
+    edited = " ".join("x" if at % 4 == 3 else word for at, word in enumerate(items[0]))
+    copied, nearly_copied, quoted, boilerplate = (" ".join(item[20:40]) for item in items[1:])
+    groups = {
+        0: [f"{prose(n, 40)} {edited}" for n in range(300)],
+        1: [f"{prose(300, 80)} {copied}"] * 300,
+        2: [f"{prose(301, 80)} {nearly_copied} page {n}" for n in range(300)],
+        3: [f"{prose(n, 80)} {quoted}" for n in range(310, 330)],
+        None: [f"{prose(n, 80)} {boilerplate}" for n in range(400, 700)],
+    }
+    texts = [text for group in groups.values() for text in group]
+    found = by_id(flagged(sliced_spark, texts, enumerate(map(" ".join, items))))
+    expected = [item_id for item_id, group in groups.items() for _ in group]
+    assert [found[doc_id].item_id for doc_id in range(len(texts))] == expected
+
+
 def test_odd_items_and_rows_have_defined_results(spark):
     item = prose(7, 20)
     items = [(9, item), (4, item), (5, item + "!"), (1, None), (2, "Two words"), (None, "a b c d")]
