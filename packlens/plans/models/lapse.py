@@ -9,14 +9,15 @@ from packlens.functions.measures import sums
 from packlens.functions.periods import shift_month
 from packlens.operators.cleaning import filter_tenure, with_event_month
 from packlens.operators.cohort import bonus_buyers, longest_tenure
-from packlens.operators.kpis import SUBSCRIBER_MONTH, monthly_usage, with_recharge_measures
+from packlens.operators.kpis import SUBSCRIBER_MONTH, stack, with_recharge_measures
 from packlens.operators.scoring import Scorecard, ranking_quality
 from packlens.plans.inputs import packs_in, two_months_of_events
 from packlens.session import materialize, output_folder
 from packlens.sources.landing import Source
 from packlens.sources.sinks import sink_report
 
-LAPSE_SIGNALS = [*RECHARGE_MEASURES, "idle_days", "aon", "total_og", "sms", "data_mb"]
+MONTHLY_SUMS = [*RECHARGE_MEASURES, "total_og", "sms", "data_mb"]
+LAPSE_SIGNALS = [*MONTHLY_SUMS, "idle_days", "silent_days", "aon"]
 
 
 def pack_lapse_scores(
@@ -58,16 +59,19 @@ def pack_lapse_scores(
 
 
 def _buyer_months(feeds: Feeds, month: str, min_aon: int) -> DataFrame:
-    """The signals of the tenured pack buyers in two months, each from its own records alone."""
+    """The signals of the tenured pack buyers in two months, each from its own records alone.
+
+    ``idle_days`` run from the last pack to the month's end, and ``silent_days`` from the last
+    record of any kind, which tells those who have left from those who only pause.
+    """
     recharges, voice, data = two_months_of_events(feeds, month)
     to_month_end = F.datediff(F.last_day("event_date"), "event_date")
-    idle_days = F.min(F.when(F.col("is_bonus"), to_month_end))
+    idle_days = F.min(F.when(F.col("is_bonus"), to_month_end)).alias("idle_days")
     return (
-        with_event_month(with_recharge_measures(recharges))
+        with_event_month(stack(with_recharge_measures(recharges), voice, data))
         .groupBy(*SUBSCRIBER_MONTH)
-        .agg(*sums(RECHARGE_MEASURES), idle_days.alias("idle_days"))
+        .agg(*sums(MONTHLY_SUMS), idle_days, F.min(to_month_end).alias("silent_days"))
         .where("bonus_rchg_cnt > 0")
-        .join(monthly_usage(voice, data), SUBSCRIBER_MONTH, "left")
         .join(filter_tenure(longest_tenure(feeds.master()), min_aon), SUBSCRIBER)
         .select(*SUBSCRIBER_MONTH, *LAPSE_SIGNALS)
         .fillna(0)
