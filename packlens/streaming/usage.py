@@ -67,7 +67,8 @@ def stream_cohort_weekly_data(
     """Follow the weekly data use of each of the cohort's combos.
 
     The cohort is stored at the first start and stays as it is over restarts. A batch is summed per
-    subscriber and week before it meets the cohort, so a gateway is a few rows in that join.
+    subscriber and week before it meets the cohort, so a gateway is a few rows in that join, and
+    only the batch's own members take part in it.
     """
     folder = output_folder(spark, output_dir, "stream_cohort_weekly_data")
     landed = Feeds(spark, source)
@@ -79,7 +80,9 @@ def stream_cohort_weekly_data(
     table = StoredTable(spark, f"{folder}/totals", WEEKLY_DATA_SCHEMA, BY_MONTH, add_up)
 
     def per_combo(batch: DataFrame) -> DataFrame:
-        members = add_up(batch).join(cohort.read(), SUBSCRIBER).drop("msisdn")
+        arrived = materialize(add_up(batch))
+        combos = cohort.read(narrow=of_subscribers_in(arrived))
+        members = arrived.join(combos, SUBSCRIBER).drop("msisdn")
         return add_up(members.withColumn("event_month", calendar_month("week_start")))
 
     week_start = F.date_add(F.lit(anchor), 7 * week_number(anchor))
