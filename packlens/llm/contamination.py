@@ -1,17 +1,16 @@
 """Benchmark decontamination: finding copies of test items, also edited ones, in training texts.
 
-Rare word n-grams that a text shares with an item are seeds. Only the passages around seeds are
-aligned with the item, word by word. Words are runs of letters and digits, in any case.
+Word n-grams that are rare among the items are seeds. Only the passages around an item's seeds are
+aligned with it, word by word. Words are runs of letters and digits, in any case.
 """
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlens.llm.alignment import MATCH, Alignment, align
@@ -33,8 +32,8 @@ class Threshold:
     """How many words' worth of alignment score make a copy.
 
     It is the ``share`` of the item's words, but ``least`` words at the least; a shorter item must
-    occur whole. An ``excerpt`` of a long item counts too if it holds ``excerpt_seeds`` rare seeds,
-    which neither a stock phrase of the benchmark nor boilerplate of the corpus does.
+    occur whole. An ``excerpt`` of a long item counts too if it holds ``excerpt_seeds`` seeds,
+    which a stock phrase of the benchmark does not.
     """
 
     share: float = 0.5
@@ -43,27 +42,20 @@ class Threshold:
     excerpt_seeds: int = 4
 
     def score(self, item_words: int, seeds: int) -> float:
-        """The score that a passage with so many rare seeds must reach."""
+        """The score that a passage with so many seeds must reach."""
         words = min(max(self.share * item_words, self.least), item_words)
         return MATCH * (min(words, self.excerpt) if seeds >= self.excerpt_seeds else words)
 
 
 @dataclass(frozen=True)
 class Rarity:
-    """Which of an item's n-grams are seeds, and how many a document needs to be aligned with it.
+    """Which of an item's n-grams are seeds, and which are stock phrases of the benchmark.
 
-    A seed stands in at most ``items`` items. It is rare if it also stands in at most ``texts``
-    different texts, or in that ``share`` of the documents if that is more. Both limits rise to
-    twice the count of the item's median n-gram, so no item is left without seeds.
-
-    One rare seed makes a candidate, and so do any ``common_seeds`` seeds, since the n-grams of an
-    edited copy stop being rare once it has spread.
+    A seed stands in at most ``items`` items. That limit rises to twice the count of the item's
+    median n-gram, so no item is left without seeds.
     """
 
     items: int = 4
-    texts: int = 100
-    share: float = 1e-4
-    common_seeds: int = 3
 
 
 def benchmark_matches(
@@ -80,8 +72,8 @@ def benchmark_matches(
     highest possible score (``similarity``), and its ``start`` and ``end`` in the document, in code
     points. Of equally good places the first is given.
 
-    N-grams are counted over all documents and items. Texts with the same MinHash count as one, so
-    that copies and near copies of a leak do not make it look like boilerplate.
+    One seed is enough to have a document aligned with an item. Its result does not depend on the
+    other documents, so a leak is found however far it has spread.
 
     Null texts and those with fewer than ``seed_words`` words match nothing. Items with equal text
     are one item with the smallest id. Documents without an id are left out, and rows that share
@@ -94,8 +86,8 @@ def benchmark_matches(
         .withColumn("item", F.xxhash64("text"))
     )
     item_grams = materialize(_ngrams(items, "item", seed_words).select("item", "gram").distinct())
-    shared = materialize(_ngrams(texts, "doc_id", seed_words, _bloom_filter(item_grams)))
-    seeds = materialize(_seeds(item_grams, shared, rarity, texts.count()))
+    seeds = materialize(_seeds(item_grams, rarity))
+    shared = _ngrams(texts, "doc_id", seed_words, _bloom_filter(seeds))
 
     item_words = map_texts(items, _word_hashes, "words binary", keep=["item", "item_id"])
     item_bytes = items.agg(F.sum(4 * F.octet_length("text") + 64)).first()[0] or 0
@@ -103,15 +95,10 @@ def benchmark_matches(
         shared.join(broadcast_if_small(seeds), "gram")
         .repartition("doc_id")
         .groupBy("doc_id", "item")
-        .agg(
-            F.sort_array(F.collect_set("place")).alias("places"),
-            F.sort_array(F.collect_set(F.when(F.col("is_rare"), F.col("place")))).alias("rare"),
-            F.count_distinct("gram").alias("grams"),
-        )
-        .where((F.size("rare") > 0) | (F.col("grams") >= rarity.common_seeds))
+        .agg(F.sort_array(F.collect_set("place")).alias("places"))
         .join(F.broadcast(item_words) if item_bytes <= MAX_BROADCAST_BYTES else item_words, "item")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_id", "words", "places", "rare")).alias("items"))
+        .agg(F.collect_list(F.struct("item_id", "words", "places")).alias("items"))
     )
     suspects = texts.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
     return _aligned(suspects.join(candidates, "doc_id"), threshold)
@@ -150,11 +137,8 @@ def _word_hashes(texts: pa.Array) -> list[list[bytes]]:
 
 
 def _ngrams(texts: DataFrame, key: str, length: int, only: Broadcast | None = None) -> DataFrame:
-    """The hash (``gram``) and ``place`` of every n-gram, or ``only`` of those in a Bloom filter.
-
-    ``minhash`` is the smallest hash of all n-grams in its text.
-    """
-    names = [key, "minhash", "gram", "place"]
+    """The hash (``gram``) and ``place`` of each n-gram, or ``only`` of those in a Bloom filter."""
+    names = [key, "gram", "place"]
 
     def list_grams(batches):
         for block in text_blocks(batches):
@@ -164,8 +148,6 @@ def _ngrams(texts: DataFrame, key: str, length: int, only: Broadcast | None = No
                 grams = scramble(grams[:-1]) + hashes[step:]
             signed = grams.view(np.int64)
             wanted = words.owners[: len(grams)] == words.owners[length - 1 :]
-            minhashes = np.full(len(block), np.iinfo(np.int64).max)
-            np.minimum.at(minhashes, words.owners[: len(grams)][wanted], signed[wanted])
             if only is not None:
                 cells = only.value[(grams >> FILTER_CELL_SHIFT) & (len(only.value) - 1)]
                 for shift in FILTER_BIT_SHIFTS:
@@ -173,7 +155,7 @@ def _ngrams(texts: DataFrame, key: str, length: int, only: Broadcast | None = No
             found = np.flatnonzero(wanted)
             owners = words.owners[found]
             places = found - words.bounds[owners]
-            columns = [block[key].take(owners), minhashes[owners], signed[found], places]
+            columns = [block[key].take(owners), signed[found], places]
             yield pa.record_batch(columns, names=names)
 
     schema = ", ".join(f"{name} long" for name in names)
@@ -191,22 +173,15 @@ def _bloom_filter(grams: DataFrame) -> Broadcast:
     return grams.sparkSession.sparkContext.broadcast(cells)
 
 
-def _seeds(item_grams: DataFrame, shared: DataFrame, rarity: Rarity, documents: int) -> DataFrame:
-    """Each ``item`` with every ``gram`` that is a seed of it, and whether that ``is_rare``."""
-
-    def at_most(count: str, limit: float) -> Column:
-        usual = F.median(count).over(Window.partitionBy("item"))
-        return F.col(count) <= F.greatest(2 * usual, F.lit(limit))
-
-    in_texts = shared.groupBy("gram").agg(F.count_distinct("minhash").alias("texts"))
+def _seeds(item_grams: DataFrame, rarity: Rarity) -> DataFrame:
+    """Each ``item`` with every ``gram`` that is a seed of it."""
     in_items = item_grams.groupBy("gram").agg(F.count("*").alias("items"))
-    counts = in_items.join(in_texts, "gram", "left").fillna({"texts": 0})
+    usual = F.median("items").over(Window.partitionBy("item"))
     return (
-        join_per_key(item_grams, counts, ["gram"])
-        .withColumn("is_seed", at_most("items", rarity.items))
+        join_per_key(item_grams, in_items, ["gram"])
+        .withColumn("is_seed", F.col("items") <= F.greatest(2 * usual, F.lit(rarity.items)))
         .where("is_seed")
-        .withColumn("is_rare", at_most("texts", max(rarity.texts, rarity.share * documents)))
-        .select("gram", "item", "is_rare")
+        .select("gram", "item")
     )
 
 
@@ -220,7 +195,7 @@ def _aligned(candidates: DataFrame, threshold: Threshold) -> DataFrame:
         for doc_id, items, text, origin in rows:
             for item in items:
                 wanted = np.frombuffer(item["words"], np.uint64)
-                if best := _best_around(wanted, text, item["places"], item["rare"], threshold):
+                if best := _best_around(wanted, text, item["places"], threshold):
                     span = words.character_span(origin + best.first, origin + best.last)
                     similarity = best.score / (MATCH * len(wanted))
                     yield doc_id, item["item_id"], best.score, similarity, *span
@@ -234,14 +209,13 @@ def _aligned(candidates: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def _best_around(
-    item: np.ndarray, text: np.ndarray, seeds: list[int], rare: list[int], threshold: Threshold
+    item: np.ndarray, text: np.ndarray, seeds: list[int], threshold: Threshold
 ) -> Alignment | None:
     """The best alignment in the passages that an alignment through one of the seeds could reach."""
     reach, best = (MATCH + 1) * len(item), None
     for near in np.split(seeds, np.flatnonzero(np.diff(seeds) > 2 * reach) + 1):
         start = max(0, near[0] - reach)
-        rare_here = bisect_right(rare, near[-1]) - bisect_left(rare, near[0])
-        min_score = best.score + 1 if best else threshold.score(len(item), rare_here)
+        min_score = best.score + 1 if best else threshold.score(len(item), len(near))
         if found := align(item, text[start : near[-1] + reach], min_score):
             best = Alignment(found.score, start + found.first, start + found.last)
     return best

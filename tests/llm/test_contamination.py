@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -94,16 +95,16 @@ def test_an_item_in_a_third_of_all_texts_is_found_and_a_shared_phrase_is_not(sli
     assert sorted((row.doc_id, row.n_items, row.item_id) for row in found) == expected
 
 
-def test_a_leak_is_not_hidden_by_its_own_copies_and_boilerplate_is_no_leak(sliced_spark):
+def test_a_leak_is_not_hidden_by_its_own_copies_or_by_being_widely_quoted(sliced_spark):
     items = [prose(2000 + n, 60).split() for n in range(5)]
     edited = " ".join("x" if at % 4 == 3 else word for at, word in enumerate(items[0]))
-    copied, nearly_copied, quoted, boilerplate = (" ".join(item[20:40]) for item in items[1:])
+    copied, nearly_copied, quoted, widespread = (" ".join(item[20:40]) for item in items[1:])
     groups = {
         0: [f"{prose(n, 40)} {edited}" for n in range(300)],
         1: [f"{prose(300, 80)} {copied}"] * 300,
         2: [f"{prose(301, 80)} {nearly_copied} page {n}" for n in range(300)],
         3: [f"{prose(n, 80)} {quoted}" for n in range(310, 330)],
-        None: [f"{prose(n, 80)} {boilerplate}" for n in range(400, 700)],
+        4: [f"{prose(n, 80)} {widespread}" for n in range(400, 700)],
     }
     texts = [text for group in groups.values() for text in group]
     found = by_id(flagged(sliced_spark, texts, enumerate(map(" ".join, items))))
@@ -111,6 +112,25 @@ def test_a_leak_is_not_hidden_by_its_own_copies_and_boilerplate_is_no_leak(slice
     assert [found[doc_id].item_id for doc_id in range(len(texts))] == expected
 
 
+@pytest.mark.parametrize(
+    "kept",
+    [
+        pytest.param(range(20, 33), id="shortest excerpt"),
+        pytest.param([at for at in range(32) if at % 4 != 3], id="paraphrase"),
+        pytest.param([at for at in range(60) if at == 0 or at % 3], id="paraphrase with one seed"),
+    ],
+)
+def test_a_partial_leak_is_found_in_300_different_texts(sliced_spark, kept):
+    item = prose(3000, 60).split()
+    # A made-up leak, in which all other words of the item are replaced.
+    leak = [word if at in kept else "x" for at, word in enumerate(item)]
+    texts = [" ".join([prose(n, 900, "bdfghjpqw"), *leak]) for n in range(300)]
+    benchmark = small_table(sliced_spark, [(7, " ".join(item))], ITEMS)
+    found = benchmark_matches(documents(sliced_spark, texts), benchmark).collect()
+    score = textbook_score(item, leak)
+    assert sorted(row[:3] for row in found) == [(doc_id, 7, score) for doc_id in range(300)]
+
+
 def test_odd_items_and_rows_have_defined_results(spark):
     item = prose(7, 20)
     items = [(9, item), (4, item), (5, item + "!"), (1, None), (2, "Two words"), (None, "a b c d")]
