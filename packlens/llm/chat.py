@@ -77,35 +77,59 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one text per conversation.
 
-    Returns ``conv_id``, ``part``, ``n_parts``, ``n_messages``, ``text`` and ``loss_spans``, the
-    places of the trained roles' texts in code points, end exclusive. Adjacent turns of one role
-    become a single message. A conversation with more than ``turns_per_part`` turns continues in
-    parts 1, 2 and so on, so that no task gathers more than that into a row.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``n_messages``, ``text``, ``loss_spans`` and
+    ``continued_role``. The spans are the places of the trained roles' texts in code points, end
+    exclusive. Adjacent turns of one role become a single message.
+
+    A conversation with more than ``turns_per_part`` turns continues in parts 1, 2 and so on, so
+    that no task gathers more than that into a row. Their texts, put together, are the conversation
+    formatted whole. A message counts in the part where it opens; a part that starts inside one has
+    its role as ``continued_role``, which is null otherwise.
 
     A null text or role is empty, turns without a number come last, and rows without a ``conv_id``
     form one conversation. Ties go by role and then text, and a repeated row is a turn each time.
     """
-    turn = F.struct("unnumbered", "turn", "role", "text")
-    gathered = _in_parts(turns, turns_per_part).groupBy("conv_id", "part", "n_parts")
-    messages = _merge_same_role(F.sort_array(F.collect_list(turn)), template)
-    segments = F.transform("messages", lambda message: _segments(message, template, trained_roles))
-    return (
-        gathered.agg(messages.alias("messages"))
-        .withColumn("segments", F.flatten(segments))
-        .select(
-            "conv_id",
-            "part",
-            "n_parts",
-            F.size("messages").cast("long").alias("n_messages"),
-            F.concat(F.lit(template.begin), F.array_join("segments.text", "")).alias("text"),
-            _trained_spans(F.col("segments"), len(template.begin)).alias("loss_spans"),
+    turn, side = F.struct("unnumbered", "turn", "role", "text"), F.col("side")
+    own_turns = F.sort_array(F.collect_list(F.when(side == 0, turn)))
+    gathered = (
+        _in_parts(turns, turns_per_part)
+        .groupBy("conv_id", "part", "n_parts")
+        .agg(
+            _merge_same_role(own_turns, template).alias("messages"),
+            F.max(F.when(side < 0, F.col("role"))).alias("role_before"),
+            F.max(F.when(side > 0, F.col("role"))).alias("role_after"),
         )
     )
+    starts_inside = F.element_at("messages", 1).role.eqNullSafe(F.col("role_before"))
+    ends_inside = F.element_at("messages", -1).role.eqNullSafe(F.col("role_after"))
+    begin = F.when(F.col("part") == 0, template.begin).otherwise("")
 
+    def segments(message: Column, index: Column) -> Column:
+        continued = starts_inside & (index == 0)
+        goes_on = ends_inside & (index == F.size("messages") - 1)
+        return _segments(message, template, trained_roles, continued, goes_on)
 
-def parse_turns(text: Column, template: ChatTemplate = INSTRUCT) -> Column:
-    """Recover from a formatted text the ``role`` and ``text`` of the turns that it was made of."""
+    return gathered.withColumn("segments", F.flatten(F.transform("messages", segments))).select(
+        "conv_id",
+        "part",
+        "n_parts",
+        (F.size("messages") - starts_inside.cast("long")).alias("n_messages"),
+        F.concat(begin, F.array_join("segments.text", "")).alias("text"),
+        _trained_spans(F.col("segments"), F.length(begin)).alias("loss_spans"),
+        F.when(starts_inside, F.col("role_before")).alias("continued_role"),
+    )
+
+
+def parse_turns(
+    text: Column, template: ChatTemplate = INSTRUCT, continued_role: Column | None = None
+) -> Column:
+    """Recover from a formatted text the ``role`` and ``text`` of the turns that it was made of.
+
+    A part that starts inside a message needs its ``continued_role``, or those turns' role is null.
+    """
     before, after, end = template.other_role
+    openers = [(opens, name) for name, (opens, _) in template.roles.items()]
+    openers.append((template.joiner, continued_role))
     closers = "|".join(re.escape(s) for s in [end, *(pair[1] for pair in template.roles.values())])
 
     def behind(value: Column, prefix: str) -> Column:
@@ -114,7 +138,7 @@ def parse_turns(text: Column, template: ChatTemplate = INSTRUCT) -> Column:
     def turns_of(message: Column) -> Column:
         role = template.unescape(F.substring_index(behind(message, before), after, 1))
         body = F.substring_index(message, after, -1)
-        for name, (opens, _) in template.roles.items():
+        for opens, name in openers:
             role = F.when(message.startswith(opens), name).otherwise(role)
             body = F.when(message.startswith(opens), behind(message, opens)).otherwise(body)
         return F.transform(
@@ -122,7 +146,8 @@ def parse_turns(text: Column, template: ChatTemplate = INSTRUCT) -> Column:
             lambda said: F.struct(role.alias("role"), template.unescape(said).alias("text")),
         )
 
-    messages = F.array_remove(F.split(behind(text, template.begin), closers), "")
+    content = F.when(text.startswith(template.begin), behind(text, template.begin)).otherwise(text)
+    messages = F.array_remove(F.split(content, closers), "")
     return F.flatten(F.transform(messages, turns_of))
 
 
@@ -135,7 +160,10 @@ def masked_texts(text: Column, loss_spans: Column) -> Column:
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Number the part of every turn. Only the turns of overlong conversations are ranked."""
+    """Number the part of every turn. Only the turns of overlong conversations are ranked.
+
+    A part gets its own turns with ``side`` 0, the turn before it with -1 and the one after with 1.
+    """
     rows = turns.select(
         "conv_id",
         F.isnull("turn").alias("unnumbered"),
@@ -145,15 +173,24 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
     overlong = materialize(sizes.where(F.col("count") > turns_per_part))
-    whole = rows.withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
+    whole = rows.withColumns({"part": F.lit(0), "n_parts": F.lit(1), "side": F.lit(0)})
     if overlong.isEmpty():
         return whole
     overlong, is_listed = broadcast_if_small(overlong), F.expr("conv_id <=> long_id")
     order = ["unnumbered", "turn", "role", "text"]
-    split = with_position(rows.join(overlong, is_listed, "left_semi"), ["conv_id"], order).select(
-        *rows.columns,
-        F.floor((F.col("position") - 1) / turns_per_part).cast("int").alias("part"),
-        F.ceil(F.col("group_size") / turns_per_part).cast("int").alias("n_parts"),
+    ranked = with_position(rows.join(overlong, is_listed, "left_semi"), ["conv_id"], order)
+    earlier, own, later = (
+        F.floor((F.col("position") - 1 + step) / turns_per_part).cast("int") for step in (-1, 0, 1)
+    )
+    split = (
+        ranked.withColumn("part", F.explode(F.array_distinct(F.array(earlier, own, later))))
+        .select(
+            *rows.columns,
+            "part",
+            F.ceil(F.col("group_size") / turns_per_part).cast("int").alias("n_parts"),
+            (own - F.col("part")).alias("side"),
+        )
+        .where("part >= 0 AND part < n_parts")
     )
     return whole.join(overlong, is_listed, "left_anti").unionByName(split)
 
@@ -172,21 +209,31 @@ def _merge_same_role(turns: Column, template: ChatTemplate) -> Column:
     return F.aggregate(turns, none, add_turn)
 
 
-def _segments(message: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
-    """A message as markers and texts in their order, each with whether it is ``trained`` on."""
+def _segments(
+    message: Column,
+    template: ChatTemplate,
+    trained_roles: Sequence[str],
+    continued: Column,
+    goes_on: Column,
+) -> Column:
+    """A message as markers and texts in their order, each with whether it is ``trained`` on.
+
+    It is not opened if ``continued`` from the part before, nor closed if it ``goes_on`` after.
+    """
     opening, closing = template.markers(message.role)
+    closing = F.when(goes_on, "").otherwise(closing)
 
     def segment(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
 
     def with_marker(text: Column, index: Column) -> Column:
-        marker = F.when(index == 0, opening).otherwise(template.joiner)
+        marker = F.when((index == 0) & ~continued, opening).otherwise(template.joiner)
         return F.array(segment(marker), segment(text, message.role.isin(*trained_roles)))
 
     return F.concat(F.flatten(F.transform(message.texts, with_marker)), F.array(segment(closing)))
 
 
-def _trained_spans(segments: Column, offset: int) -> Column:
+def _trained_spans(segments: Column, offset: Column) -> Column:
     def advance(state: Column, segment: Column) -> Column:
         end = state.at + F.length(segment.text)
         span = F.array(F.struct(state.at.alias("start"), end.alias("end")))
@@ -194,5 +241,5 @@ def _trained_spans(segments: Column, offset: int) -> Column:
         return F.struct(end.alias("at"), spans.alias("spans"))
 
     none = F.array().cast("array<struct<start: int, end: int>>")
-    start = F.struct(F.lit(offset).alias("at"), none.alias("spans"))
+    start = F.struct(offset.alias("at"), none.alias("spans"))
     return F.aggregate(segments, start, advance, lambda state: state.spans)

@@ -26,7 +26,7 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     trained = masked_texts(F.col("text"), F.col("loss_spans"))
     parts = (
-        formatted.withColumn("turns", parse_turns(F.col("text"), template))
+        formatted.withColumn("turns", parse_turns(F.col("text"), template, F.col("continued_role")))
         .select(
             "conv_id",
             "part",

@@ -78,6 +78,32 @@ def test_a_runaway_conversation_is_formatted_in_bounded_parts(sliced_spark):
     assert sorted(parts.collect()) == [(0, 1024), (1, 1024), (2, 952)]
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 3])
+def test_parts_add_up_to_the_conversation_formatted_whole(sliced_spark, turns_per_part):
+    source, roles = random.Random(2), ["user", "assistant", "assistant", "to[END]ol", None]
+    # Made-up turns, with runs of one role that end at a cut, cross it, or span several parts.
+    rows = [
+        (key or None, n, source.choice(roles), source.choice(["", "é😀", "<s>", "[MORE]"]))
+        for key in range(30)
+        for n in range(12 - key % 12)
+    ]
+    rows += [(-1 - key, n, role, "a") for key, role in enumerate(roles) for n in range(10)]
+    table = small_table(sliced_spark, rows, TURNS)
+    whole = materialize(format_conversations(table))
+    parts = materialize(format_conversations(table, turns_per_part=turns_per_part))
+
+    def united(formatted):
+        found = {}
+        for row in sorted(formatted.collect(), key=lambda row: row.part):
+            text, spans, messages = found.get(row.conv_id, ("", [], 0))
+            spans += [(len(text) + start, len(text) + end) for start, end in row.loss_spans]
+            found[row.conv_id] = text + row.text, spans, messages + row.n_messages
+        return found
+
+    assert united(parts) == united(whole)
+    assert set(conversation_digests(parts).collect()) == set(conversation_digests(whole).collect())
+
+
 def test_runaway_conversations_are_digested_without_uniting_their_parts(sliced_spark):
     sliced_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     turns = sliced_spark.range(6000).selectExpr(
