@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from packlens.llm.contamination import benchmark_matches, flag_contaminated
 from packlens.llm.language import fit_language_model, identify_languages
 from packlens.llm.licences import scan_licences
+from packlens.llm.manifest import build_manifest
 from packlens.llm.packing import pack_documents, sequence_pieces
 from packlens.llm.personal_data import find_personal_data, fit_tagger
 from packlens.llm.personal_examples import starter_examples
@@ -22,6 +23,8 @@ from packlens.llm.quality_model import fit_quality_model, score_quality
 from packlens.llm.quality_rules import BASE, apply_policy, build_ledger, rule_ablations
 from packlens.llm.repeats import remove_repeated_passages
 from packlens.llm.simhash import near_duplicate_groups
+from packlens.llm.token_files import read_token_files, write_token_files
+from packlens.session import output_folder
 
 GOOD_QUALITY_SCORE = 0.7
 
@@ -31,9 +34,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def default_tokenizer() -> Path:
-    """The vocabulary to pack with, in the folder that ``TOKENIZER_DIR`` names."""
-    return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def default_tokenizer(name: str = "word_bpe_49k") -> Path:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names; by default the one to pack with."""
+    return Path(os.environ["TOKENIZER_DIR"], f"{name}.json")
 
 
 def held_out() -> Column:
@@ -134,3 +137,19 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its SimHash in hexadecimal and the id of its group of near copies."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_file_report(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as binary token files, and say from those where each one lies."""
+    written = output_folder(spark, output_dir, "token_files")
+    documents = read_table(spark, folder, "documents")
+    write_token_files(documents, default_tokenizer("byte_bpe_50k"), written)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return read_token_files(spark, written).select("doc_id", "start", "n_tokens", checksum)
+
+
+def document_manifest(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Store the Merkle manifest of all documents, with a witness for each, and read it back."""
+    written = output_folder(spark, output_dir, "manifest")
+    build_manifest(read_table(spark, folder, "documents")).write.parquet(written)
+    return spark.read.parquet(written)

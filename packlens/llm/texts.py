@@ -74,6 +74,13 @@ def map_texts(
     return map_batches(documents.select(whole_text(), *carried), run, schema)
 
 
+def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and where each begins and the last one ends."""
+    texts = texts.cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    return bytes((texts.buffers()[2] or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0]
+
+
 def code_points(text: str) -> np.ndarray:
     """The characters of ``text`` as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -114,10 +121,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, rule: CharacterRule = is_not_space):
-        texts = texts.cast(pa.large_string())
-        offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
-        self._data = bytes((texts.buffers()[2] or b"")[offsets[0] : offsets[-1]])
-        self._text_starts = offsets - offsets[0]
+        self._data, self._text_starts = text_bytes(texts)
         classes = _byte_classes(self._data, rule)
         is_cut = np.ones(len(classes) + 1, bool)
         is_cut[1:-1] = classes[1:] != classes[:-1]

@@ -29,6 +29,8 @@ class TextEncoder:
     is then encoded once and looked up afterwards, which is several times faster.
     """
 
+    plain_word = PLAIN_WORD
+
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
@@ -48,9 +50,9 @@ class TextEncoder:
             return [ids.values.to_numpy() for ids in self._encode_texts(texts.to_pylist())]
         strings, bounds = [], []
         for rows in slices_by_size(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
-            words = Words(texts[rows])
-            strings.append(words.strings)
-            bounds.append(words.bounds)
+            words, word_bounds = self._split(texts[rows])
+            strings.append(words)
+            bounds.append(word_bounds)
         encoded = []
         for indices, word_bounds in zip(self._remember(strings), bounds):
             ids = self._ids.take(indices)
@@ -59,6 +61,11 @@ class TextEncoder:
         pa.default_memory_pool().release_unused()
         return encoded
 
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and where those of each text begin and end among them."""
+        words = Words(texts)
+        return words.strings, words.bounds
+
     def _remember(self, blocks: list[pa.Array]) -> list[np.ndarray]:
         """Encode the words not met before, and return where all words are in the memory."""
         while self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
@@ -72,7 +79,7 @@ class TextEncoder:
         return np.split(numbered.indices.to_numpy()[known:], np.cumsum(list(map(len, blocks)))[:-1])
 
     def _encode_new(self, words: pa.Array) -> pa.Array:
-        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = pc.match_substring_regex(words, self.plain_word).to_numpy(zero_copy_only=False)
         is_plain = is_plain & self._by_model
         parts = [pa.array([], ID_LISTS)]
         for chosen, encode in (~is_plain, self._encode_words), (is_plain, self._encode_plain):
