@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from packlens.config import CIRCLES, MINING_PLAIN, PLAIN, PriceLists, known_circles
 from packlens.operators import cleaning
 from packlens.sources import layouts
-from packlens.sources.landing import FileNumbers, Prepared, Source
+from packlens.sources.landing import Prepared, Source
 from packlens.sources.layouts import Feed
 
 
@@ -39,7 +39,6 @@ class Feeds:
         self.source = source if isinstance(source, Prepared) else Prepared(source)
         self._streaming = streaming
         self._opened: dict[Feed, DataFrame] = {}
-        self._files: FileNumbers | None = None
         self._months: tuple[int, ...] = ()
         self._standard_prices = PLAIN
 
@@ -55,12 +54,6 @@ class Feeds:
         changed._standard_prices = MINING_PLAIN
         return changed
 
-    def only(self, files: FileNumbers) -> "Feeds":
-        """The same feeds, narrowed to the records in ``files``."""
-        narrowed = copy(self)
-        narrowed._files, narrowed._opened = files, {}
-        return narrowed
-
     def during(self, *months: int) -> "Feeds":
         """The same feeds, with their valid events narrowed to these months of any year.
 
@@ -73,13 +66,8 @@ class Feeds:
     def raw(self, feed: Feed) -> DataFrame:
         """The records of ``feed`` as they landed."""
         if feed not in self._opened:
-            if self._streaming:
-                records = self.source.stream(self.spark, feed)
-            elif self._files is None:
-                records = self.source.read(self.spark, feed)
-            else:
-                records = self.source.read_files(self.spark, feed, self._files)
-            self._opened[feed] = self._in_circles(records)
+            read = self.source.stream if self._streaming else self.source.read
+            self._opened[feed] = self._in_circles(read(self.spark, feed))
         return self._opened[feed]
 
     def checked(self, feed: Feed) -> DataFrame:
@@ -93,7 +81,7 @@ class Feeds:
     def valid(self, feed: Feed) -> DataFrame:
         """The valid records of ``feed``, from its ingested table if the source has one."""
         months = self._months if feed.is_dated else ()
-        if not self._streaming and self._files is None:
+        if not self._streaming:
             if (typed := self.source.typed(self.spark, feed, months)) is not None:
                 return cleaning.typed_columns(self._in_circles(typed), feed)
         return cleaning.clean_feed(self.raw(feed), feed, months)

@@ -7,7 +7,7 @@ all records thus costs one partial row per task, and all joins share one partiti
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.config import (
@@ -114,17 +114,20 @@ def kpi_table(
 
 def monthly_usage(voice: DataFrame, data_mb: DataFrame) -> DataFrame:
     """Usage, record counts and the latest delivery day per subscriber and calendar month."""
+    return sum_monthly_usage(usage_parts(voice, data_mb))
+
+
+def usage_parts(voice: DataFrame, data_mb: DataFrame) -> DataFrame:
+    """Each record as a partial row of ``monthly_usage``."""
     records = stack(
         voice.withColumn("voice_count", F.lit(1)), data_mb.withColumn("data_count", F.lit(1))
     )
-    return sum_monthly_usage(
-        with_event_month(records).withColumnRenamed("file_date", "last_file_date")
-    )
+    return with_event_month(records).withColumnRenamed("file_date", "last_file_date")
 
 
-def sum_monthly_usage(parts: DataFrame) -> DataFrame:
+def sum_monthly_usage(parts: DataFrame, *further_keys: Column) -> DataFrame:
     """Add up partial rows of ``monthly_usage``."""
-    return parts.groupBy(*SUBSCRIBER_MONTH).agg(
+    return parts.groupBy(*SUBSCRIBER_MONTH, *further_keys).agg(
         *sums([*USAGE_IN_MB, "voice_count", "data_count"]),
         F.max("last_file_date").alias("last_file_date"),
     )

@@ -1,8 +1,8 @@
 """Loads of raw feeds into typed tables, with a quarantine for the records that cannot be read.
 
-A load keeps two tables in ``<output_dir>/<feed>``: ``records``, partitioned by circle and the month
-of the records' own dates, and ``quarantine``. Loading again adds the records of the files that have
-landed since, and opens no other file.
+A load keeps two plain Parquet tables in ``<output_dir>/<feed>``: ``records``, partitioned by batch,
+circle and the month of the records' own dates, and ``quarantine``. Loading again adds the records
+of the files that have landed since, and opens no other file.
 
 Other jobs read the typed tables when that folder is the ``ingest_dir`` of a ``Prepared`` source.
 """
@@ -13,15 +13,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packlens.arrivals import process_arrivals
 from packlens.config import SUBSCRIBER, VOICE_MEASURES
 from packlens.feeds import Feeds
-from packlens.loads import LOAD_MARK, last_load, pending_loads
-from packlens.operators.cleaning import clean_feed, flag_bonus, rescale_units, with_event_month
+from packlens.operators.cleaning import (
+    check_feed,
+    clean_feed,
+    flag_bonus,
+    rejected,
+    rescale_units,
+    with_event_month,
+)
 from packlens.session import output_folder, run_concurrently
+from packlens.sources.batches import BatchTable
 from packlens.sources.files import pin_settings
 from packlens.sources.landing import Source
 from packlens.sources.layouts import DATA, DECREMENT, RECHARGE, VOICE, Feed
-from packlens.sources.table import BY_MONTH, StoredTable
+from packlens.sources.line_ids import PLACE_IN_FILES, number_batch
+from packlens.sources.table import BY_MONTH
 
 
 def recharge_ingest(
@@ -75,22 +84,29 @@ def _ingest(
     output_dir: str | None,
     extend: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> DataFrame:
-    def typed(some: Feeds) -> DataFrame:
-        return with_event_month(extend(clean_feed(some.raw(feed), feed)))
+    def typed(raw: DataFrame) -> DataFrame:
+        return with_event_month(extend(clean_feed(raw, feed)))
 
-    def add(table: StoredTable, rows: DataFrame, load: int) -> None:
-        if last_load(table) < load:
-            table.append(rows, {LOAD_MARK: load})
+    def invalid(raw: DataFrame) -> DataFrame:
+        return rejected(check_feed(raw, feed))
 
     spark = feeds.spark
     folder = f"{output_folder(spark, output_dir, 'ingest')}/{feed.name}"
-    records = StoredTable(spark, f"{folder}/records", typed(feeds).schema, BY_MONTH)
-    quarantine = StoredTable(spark, f"{folder}/quarantine", feeds.rejected(feed).schema, ["circle"])
-    finished = min(last_load(records), last_load(quarantine))
-    for load, arrived in pending_loads(feeds, [feed], folder, finished):
+    arriving = Feeds(spark, feeds.source, streaming=True).raw(feed)
+    numbered = arriving.drop(*PLACE_IN_FILES)
+    records = BatchTable(spark, f"{folder}/records", typed(numbered).schema, BY_MONTH)
+    quarantine = BatchTable(spark, f"{folder}/quarantine", invalid(numbered).schema)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        raw = number_batch(batch, batch_id)
         run_concurrently(
             spark,
-            partial(add, records, typed(arrived), load),
-            partial(add, quarantine, arrived.rejected(feed), load),
+            partial(records.append, typed(raw), batch_id),
+            partial(quarantine.append, invalid(raw), batch_id),
         )
+
+    process_arrivals(arriving, load, folder, [records.root, quarantine.root])
+    if records.last_batch() < 0:
+        # Nothing has ever arrived. A plain read tells whether that is for a wrong pattern.
+        feeds.raw(feed)
     return records.read()

@@ -4,23 +4,24 @@ Run a job again with the same ``output_dir`` to apply what has landed since. Eve
 effect whole or not at all, together with a mark that keeps it from being applied twice.
 """
 
-from collections.abc import Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packlens.arrivals import process_arrivals
 from packlens.config import NOVEMBER, SUBSCRIBER, Study
-from packlens.feeds import Feeds, for_each_feed
-from packlens.loads import LOAD_MARK, last_load, pending_loads
+from packlens.feeds import Feeds
+from packlens.operators.cleaning import clean_feed
 from packlens.operators.cohort import in_study_month, restrict_to_cohort
 from packlens.operators.joins import broadcast_if_small, join_per_key
-from packlens.operators.kpis import kpi_table, monthly_usage, stack, sum_monthly_usage
+from packlens.operators.kpis import kpi_table, stack, sum_monthly_usage, usage_parts
 from packlens.session import materialize, output_folder
 from packlens.sources import layouts
 from packlens.sources.files import pin_settings
 from packlens.sources.landing import Source
-from packlens.sources.table import BY_MONTH, Marks, StoredTable
+from packlens.sources.line_ids import number_batch
+from packlens.sources.table import BY_MONTH, Reducer, StoredTable
 
 FIRST_CLOSE = date(2014, 12, 1)
 
@@ -40,16 +41,18 @@ def monthly_usage_upsert(
 ) -> DataFrame:
     """Merge new voice and data deliveries into a stored table of monthly usage per subscriber.
 
-    The files that the table doesn't hold yet are applied in one batch per delivery month, oldest
-    first. A batch reads only its own records and the months that they fall in.
+    The files that have landed since the last run are read once, and merged one delivery month at a
+    time, oldest first. A merge rewrites only the months that its records fall in.
     """
-    feeds = Feeds(spark, source)
+    feeds = Feeds(spark, source, streaming=True)
     folder = output_folder(spark, output_dir, "monthly_usage_upsert")
     table = StoredTable(spark, folder, MONTHLY_USAGE_SCHEMA, BY_MONTH)
-    wanted, month = [layouts.VOICE, layouts.DATA], F.trunc("file_date", "month")
-    for arrived, in_batch, marks in _pending_batches(table, feeds, wanted, month):
-        updates = monthly_usage(arrived.voice().where(in_batch), arrived.data_mb().where(in_batch))
-        table.merge(materialize(updates), sum_monthly_usage, marks)
+
+    def merge(parts: DataFrame, batch_id: int) -> None:
+        updates = sum_monthly_usage(parts, F.trunc("last_file_date", "month").alias("delivery"))
+        _merge_deliveries(table, updates, sum_monthly_usage, batch_id)
+
+    process_arrivals(usage_parts(feeds.voice(), feeds.data_mb()), merge, folder, [table.root])
     return table.read()
 
 
@@ -68,11 +71,14 @@ def master_arpu_upsert(
     if "master" not in table.marks:
         rows = feeds.master().selectExpr("msisdn", "net_arpu", "aon", "true AS in_master")
         table.merge(rows.to(table.schema), _current_rows, {"master": True})
-    day = F.col("file_date")
-    for arrived, in_batch, marks in _pending_batches(table, feeds, [layouts.ARPU], day):
-        lines = arrived.monthly_arpu().where(in_batch)
-        rows = lines.withColumns({"as_of": day, "in_master": F.lit(False)})
-        table.merge(rows.to(table.schema), _current_rows, marks)
+
+    def merge(lines: DataFrame, batch_id: int) -> None:
+        valid = clean_feed(number_batch(lines, batch_id), layouts.ARPU)
+        added = "file_date AS as_of", "false AS in_master", "file_date AS delivery"
+        _merge_deliveries(table, valid.selectExpr("*", *added), _current_rows, batch_id)
+
+    arriving = Feeds(spark, source, feeds.circles, streaming=True).raw(layouts.ARPU)
+    process_arrivals(arriving, merge, folder, [table.root])
     action = F.when(F.isnull("as_of"), "kept").when(F.col("in_master"), "updated")
     current = table.read().withColumn("action", action.otherwise("inserted"))
     return current.drop("line_id", "in_master")
@@ -100,7 +106,7 @@ def late_data_restatement(
     pin_settings(spark, folder, study=study, first_close=first_close, plain=feeds.plain)
     closed = StoredTable(spark, f"{folder}/first_close", on_time.schema, ["circle"])
     if not closed.marks:
-        closed.append(on_time, {"closed_on": str(first_close)})
+        closed.replace(None, on_time, {"closed_on": str(first_close)})
 
     late = in_study_month(stack(*events), study).where(is_late)
     affected = materialize(late.groupBy(*SUBSCRIBER).agg(F.count("*").alias("late_records")))
@@ -120,22 +126,15 @@ def kpi_rows_among(subscribers: DataFrame, feeds: Feeds, study: Study) -> DataFr
     return kpi_table(*(restrict_to_cohort(rows, subscribers) for rows in inputs), study)
 
 
-def _pending_batches(
-    table: StoredTable, feeds: Feeds, wanted: Sequence[layouts.Feed], period: Column
-) -> Iterator[tuple[Feeds, Column, Marks]]:
-    """Split the loads that ``table`` lacks by ``period``, oldest first, past the finished batches.
-
-    Each batch comes as its load's feeds, the filter for its records, and the marks to merge with.
-    """
-    day = F.col("file_date")
-    for load, arrived in pending_loads(feeds, wanted, table.root, last_load(table)):
-        days = for_each_feed(wanted, lambda feed: arrived.raw(feed).select("file_date"))
-        spans = days.groupBy(period).agg(F.min(day), F.max(day)).collect()
-        for step, (_, first, last) in enumerate(sorted(spans, key=lambda span: str(span[0]))):
-            if [load, step] > table.marks.get("batch", []):
-                in_batch = day.between(first, last) if first else day.isNull()
-                yield arrived, in_batch, {"batch": [load, step]}
-        table.mark({LOAD_MARK: load})
+def _merge_deliveries(
+    table: StoredTable, updates: DataFrame, combine: Reducer, batch_id: int
+) -> None:
+    """Merge a batch's ``updates`` by their ``delivery``, oldest first, past the finished ones."""
+    updates, delivery = materialize(updates), F.col("delivery")
+    for step, (day,) in enumerate(updates.select(delivery).distinct().sort(delivery).collect()):
+        if [batch_id, step] > table.marks.get("batch", []):
+            delivered = updates.where(delivery.eqNullSafe(day))
+            table.merge(delivered, combine, {"batch": [batch_id, step]})
 
 
 def _changes(affected: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

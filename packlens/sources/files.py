@@ -21,12 +21,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def sizes(spark: SparkSession, patterns: list[str]) -> dict[str, int]:
-    """The size of every non-empty file that a scan of ``patterns`` would read, by its path."""
-    if not patterns:
-        return {}
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
-    return dict(listing.select("_metadata.file_path", "length").collect())
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the paths that match ``pattern`` in the order of their names, if there is any."""
+    file_system, path = _resolve(spark, pattern)
+    matches = file_system.globStatus(path)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
@@ -58,16 +57,20 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
-    file_system, target = _resolve(spark, path)
-    if file_system.exists(target):
-        raise FileExistsError(path)
-    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    file_system, written = _resolve(spark, draft)
+    stream = file_system.create(written, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if not file_system.rename(draft, target):
+    publish_draft(spark, draft, path)
+
+
+def publish_draft(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that was just written its final name. A name in use is an error."""
+    file_system, target = _resolve(spark, path)
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, draft)[1], target):
         raise FileExistsError(path)
 
 

@@ -12,35 +12,24 @@ from pyspark.sql.streaming import DataStreamReader
 
 from packlens.config import PriceLists, known_circles
 from packlens.functions.measures import any_of
-from packlens.operators.joins import broadcast_if_small
 from packlens.session import small_table
 from packlens.sources import files
 from packlens.sources.layouts import FEEDS, Feed
-from packlens.sources.table import StoredTable
+from packlens.sources.line_ids import PLACE_IN_FILES, number_lines
 
 TEXT_SCHEMA = "circle string, file_date date, line string, file_path string, block_start bigint"
-PLACE_IN_FILES = ("file_path", "block_start")
 # A yyyy-MM-dd, yyyyMMdd or yyyy-MM that is a word of its own, and not the start of a UUID.
 DAY_IN_PATH = r"(20(?<!\p{Alnum}20)\d\d(?:-?[01]\d-?[0-3]\d|-[01]\d))(?!\p{Alnum}|-\p{XDigit}{4}-)"
-# The ids of a text file's lines start at its number times this, which allows files of 256 GB.
-LINE_IDS_PER_FILE = 1 << 38
-
-# Paths of landed files, each with a number that orders it among the others.
-FileNumbers = Mapping[str, int]
+# A backlog is taken in steps of this size, so that a stop costs no more than one of them.
+BYTES_PER_BATCH = 1 << 40
 
 
 class Landing(Protocol):
     """A source of raw records, as whole lines or split fields, with their landing columns."""
 
-    def file_sizes(self, spark: SparkSession, feed: Feed) -> dict[str, int]:
-        """The path and size of every file of ``feed`` that has landed. None of them is opened."""
-
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """All records of ``feed`` that have landed."""
 
-    def read_files(self, spark: SparkSession, feed: Feed, chosen: FileNumbers) -> DataFrame:
-        """The records of ``feed`` in the ``chosen`` files. No other file is opened."""
-
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The records of ``feed`` as their files arrive."""
 
@@ -55,18 +44,10 @@ class ParquetLanding:
     folder: str
     files_per_batch: int | None = None
 
-    def file_sizes(self, spark: SparkSession, feed: Feed) -> dict[str, int]:
-        """The path and size of every file of ``feed`` that has landed."""
-        return files.sizes(spark, [self._path(feed)])
-
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """All records of ``feed`` that have landed."""
         return _with_circle(spark.read.schema(feed.table_schema).parquet(self._path(feed)), feed)
 
-    def read_files(self, spark: SparkSession, feed: Feed, chosen: FileNumbers) -> DataFrame:
-        """The records of ``feed`` in the ``chosen`` files."""
-        return self.read(spark, feed).where(F.col("_metadata.file_path").isin(list(chosen)))
-
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The records of ``feed`` as their files arrive."""
         reader = _stream_reader(spark, self.files_per_batch).schema(feed.table_schema)
@@ -108,41 +89,27 @@ class TextLanding:
         if named - sent:
             raise ValueError(f"unknown feeds {sorted(named - sent)}; there are {sorted(sent)}")
 
-    def file_sizes(self, spark: SparkSession, feed: Feed) -> dict[str, int]:
-        """The path and size of every file of ``feed`` that has landed."""
-        return files.sizes(spark, list(self._matching_patterns(spark, feed).values()))
-
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """All lines of ``feed``. A ``line_id`` rises with the path and then within each file."""
-        lines = self._lines(spark, feed)
+        patterns = self._matching_patterns(spark, feed)
+        parts = [_with_landing_columns(spark.read.text(glob), c) for c, glob in patterns.items()]
+        lines = reduce(DataFrame.unionByName, parts or [small_table(spark, [], TEXT_SCHEMA)])
         if "line_id" not in feed.landing_columns:
             return lines.drop(*PLACE_IN_FILES)
-        paths = sorted(self.file_sizes(spark, feed))
-        return _with_line_ids(lines, {path: number for number, path in enumerate(paths)})
-
-    def read_files(self, spark: SparkSession, feed: Feed, chosen: FileNumbers) -> DataFrame:
-        """The lines of ``feed`` in the ``chosen`` files; a ``line_id`` rises with their numbers."""
-        lines = self._lines(spark, feed).where(F.col("file_path").isin(list(chosen)))
-        if "line_id" not in feed.landing_columns:
-            return lines.drop(*PLACE_IN_FILES)
-        return _with_line_ids(lines, chosen)
+        return number_lines(lines, list(patterns.values()))
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """The lines of ``feed`` as their files arrive."""
+        """The lines of ``feed`` as their files arrive. ``number_batch`` fills in a ``line_id``."""
         parts = [
             _with_landing_columns(_stream_reader(spark, self.files_per_batch).text(pattern), circle)
             for circle, pattern in self._patterns(feed).items()
         ]
         if not parts:
             raise FileNotFoundError(f"no pattern is given for the {feed.name} files")
-        return reduce(DataFrame.unionByName, parts).drop(*PLACE_IN_FILES)
-
-    def _lines(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        parts = [
-            _with_landing_columns(spark.read.text(pattern), circle)
-            for circle, pattern in self._matching_patterns(spark, feed).items()
-        ]
-        return reduce(DataFrame.unionByName, parts or [small_table(spark, [], TEXT_SCHEMA)])
+        lines = reduce(DataFrame.unionByName, parts)
+        if "line_id" not in feed.landing_columns:
+            return lines.drop(*PLACE_IN_FILES)
+        return lines.withColumn("line_id", F.lit(None).cast("bigint"))
 
     def _patterns(self, feed: Feed) -> Mapping[str, str]:
         if not isinstance(self.pattern, str):
@@ -180,28 +147,20 @@ class Prepared:
         if self.plain:
             known_circles(self.plain)
 
-    def file_sizes(self, spark: SparkSession, feed: Feed) -> dict[str, int]:
-        """The path and size of every file of ``feed`` that has landed."""
-        return as_landing(self.source).file_sizes(spark, feed)
-
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """All records of ``feed`` that have landed."""
         return as_landing(self.source).read(spark, feed)
 
-    def read_files(self, spark: SparkSession, feed: Feed, chosen: FileNumbers) -> DataFrame:
-        """The records of ``feed`` in the ``chosen`` files."""
-        return as_landing(self.source).read_files(spark, feed, chosen)
-
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The records of ``feed`` as their files arrive."""
         return as_landing(self.source).stream(spark, feed)
 
     def typed(self, spark: SparkSession, feed: Feed, months: Sequence[int]) -> DataFrame | None:
-        """The ingested records of all or the given months, or None if the feed has no table."""
+        """The ingested records of all or the given months, or None if the feed has none."""
         root = f"{self.ingest_dir}/{feed.name}/records"
-        if not self.ingest_dir or not StoredTable.exists(spark, root):
+        if not self.ingest_dir or not files.matches_anything(spark, f"{root}/batch=*/circle=*"):
             return None
-        records = StoredTable.open(spark, root).read()
+        records = spark.read.parquet(root)
         wanted = [F.col("event_month").endswith(f"-{month:02d}") for month in months]
         return records.where(any_of(wanted)) if wanted else records
 
@@ -214,7 +173,9 @@ def as_landing(source: Source) -> Landing:
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default a stream ignores a file that was last modified a week before the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def _with_circle(records: DataFrame, feed: Feed) -> DataFrame:
@@ -235,21 +196,6 @@ def _with_landing_columns(lines: DataFrame, circle: str) -> DataFrame:
     )
 
 
-def _with_line_ids(lines: DataFrame, numbers: FileNumbers) -> DataFrame:
-    """Count the lines of each block of a file from the block's first byte.
-
-    A block has more bytes than lines, so the counts of one block never reach those of the next.
-    """
-    listing = small_table(lines.sparkSession, numbers.items(), "file_path string, file bigint")
-    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return (
-        lines.withColumn("line_id", F.col("block_start") + row_in_task)
-        .join(broadcast_if_small(listing), "file_path")
-        .withColumn("line_id", F.col("file") * LINE_IDS_PER_FILE + F.col("line_id"))
-        .drop("file", *PLACE_IN_FILES)
-    )
-
-
 def _delivery_day() -> Column:
     named = F.regexp_extract_all("_metadata.file_path", F.lit(DAY_IN_PATH))
     digits = F.rpad(F.replace(F.try_element_at(named, F.lit(-1)), F.lit("-")), 8, "01")

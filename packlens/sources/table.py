@@ -1,15 +1,14 @@
-"""Partitioned Parquet tables that jobs can update safely and repeatedly.
+"""Parquet tables whose partitions a job can replace in one step.
 
-Overwriting Parquet in place loses the table if the job stops halfway, and cannot tell whether a
-batch has been applied. So each change goes to a new ``write=<id>`` folder and takes effect when a
-small numbered file in ``_versions`` lists it. Readers see the old table or the new one, never a
-mixture, and nothing is deleted. A table has one writer at a time.
+Overwriting Parquet in place loses the table if the job stops halfway. So new content goes to a new
+``write=<id>`` folder, and takes effect when a small numbered pointer in ``_versions`` names it.
+Each partition is one folder that holds just its current rows. Nothing is deleted, and a table has
+one writer at a time.
 """
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,56 +20,28 @@ from packlens.sources import files
 
 Marks = Mapping[str, Any]
 Reducer = Callable[[DataFrame], DataFrame]
-# For each partition, some of the write folders that hold rows of it.
-Writes = Mapping[str, Sequence[str]]
 
 BY_MONTH = ["circle", "event_month"]
-# For tables of subscribers, of which a batch needs only a few days.
-BY_DAY = ["circle", "event_date"]
-WRITES_PER_COMPACTION = 16
 
 
 @dataclass(frozen=True)
-class Fold:
-    """How the changes that were appended for one key become its current row.
-
-    ``aggregates`` gives some columns an SQL aggregate that may be applied in any grouping and
-    order, such as a sum; the other columns are the key. A row that fails ``keep`` is cancelled out.
-    """
-
-    aggregates: Mapping[str, str]
-    keep: str = "true"
-
-    @classmethod
-    def of_sums(cls, columns: Iterable[str], keep: str = "true", **others: str) -> "Fold":
-        """Sum ``columns``, and give ``others`` their own aggregates."""
-        return cls({name: f"sum({name})" for name in columns} | others, keep)
-
-    def __call__(self, changes: DataFrame) -> DataFrame:
-        keys = [name for name in changes.columns if name not in self.aggregates]
-        values = [F.expr(sql).alias(name) for name, sql in self.aggregates.items()]
-        return changes.groupBy(*keys).agg(*values).where(self.keep).select(*changes.columns)
-
-
-@dataclass(frozen=True)
-class Version:
-    """The write folders that make up each partition, and the marks of the input they contain."""
+class Pointer:
+    """The write folder of each partition, and the marks of the input that they contain."""
 
     number: int = 0
-    partitions: dict[str, list[str]] = field(default_factory=dict)
+    writes: dict[str, str] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
     schema: str = ""
     partition_by: Sequence[str] = ()
-    fold: dict[str, Any] | None = None
 
     @classmethod
-    def latest(cls, spark: SparkSession, root: str) -> "Version":
-        """The current version of the table under ``root``; number 0 if it was never written."""
-        listed = files.glob(spark, f"{root}/_versions/*.json")
-        return cls(**files.read_json(spark, listed[-1])) if listed else cls()
+    def latest(cls, spark: SparkSession, root: str) -> "Pointer":
+        """The current pointer of the table under ``root``; number 0 if it was never written."""
+        path = files.last_match(spark, f"{root}/_versions/*.json")
+        return cls(**files.read_json(spark, path)) if path else cls()
 
     def publish(self, spark: SparkSession, root: str) -> None:
-        """Make this the current version. It is an error if its number has been taken meanwhile."""
+        """Make this the current pointer. It is an error if its number has been taken meanwhile."""
         files.publish_json(spark, f"{root}/_versions/{self.number:010d}.json", asdict(self))
 
 
@@ -80,9 +51,6 @@ class StoredTable:
     Partition columns must have few, plain values, such as circle and month. A partition is named
     by its folder: ``circle=KL/event_month=2014-11``. Every change can record ``marks``, such as the
     batch that it applies, which become visible together with its rows.
-
-    A table with a ``fold`` is updated by appending changes, at most one per key at a time, which
-    costs what they contain however large the table is. Readers get them folded.
     """
 
     def __init__(
@@ -91,46 +59,42 @@ class StoredTable:
         root: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
-        fold: Fold | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
-        self.fold = fold
-        self._version = Version.latest(spark, root)
+        self._pointer = Pointer.latest(spark, root)
         self._ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema)
-        stored = self._version.schema, self._version.partition_by
-        if self._version.number and stored != (self._ddl, self.partition_by):
+        stored = self._pointer.schema, self._pointer.partition_by
+        if self._pointer.number and stored != (self._ddl, self.partition_by):
             raise ValueError(f"{root} holds another table: {stored}")
 
-    @staticmethod
-    def exists(spark: SparkSession, root: str) -> bool:
-        """Whether a job has stored a table under ``root``."""
-        return files.matches_anything(spark, f"{root}/_versions/*.json")
-
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "StoredTable":
         """The table that a job has stored under ``root``."""
-        version = Version.latest(spark, root)
-        if not version.number:
+        pointer = Pointer.latest(spark, root)
+        if not pointer.number:
             raise FileNotFoundError(f"no table in {root}")
-        fold = version.fold and Fold(**version.fold)
-        return cls(spark, root, version.schema, version.partition_by, fold)
+        return cls(spark, root, pointer.schema, pointer.partition_by)
 
     @property
     def marks(self) -> Marks:
         """The marks of all finished changes; the latest value of each."""
-        return self._version.marks
+        return self._pointer.marks
 
-    def read(
-        self, partitions: Iterable[str] | None = None, narrow: Reducer = lambda rows: rows
-    ) -> DataFrame:
-        """The current rows, of all or only the given partitions.
+    def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
+        """Where the current rows of all or the given partitions lie, for any reader of Parquet."""
+        writes = self._pointer.writes
+        names = writes if partitions is None else writes.keys() & set(partitions)
+        return [f"{self.root}/{writes[name]}/{name}" for name in sorted(names)]
 
-        ``narrow`` may choose some keys, before any changes are folded.
-        """
-        return self._scan(self._writes_of(partitions), narrow)
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, of all or only the given partitions."""
+        if not (folders := self.folders(partitions)):
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which ``rows`` belong."""
@@ -140,34 +104,31 @@ class StoredTable:
         names = rows.select(*self.partition_by).distinct().select(F.concat_ws("/", *parts))
         return {name for (name,) in names.collect()}
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add ``rows`` to the table.
-
-        Once a partition has many appends they are compacted into one write, many of those into
-        one again, and so on. A row is thus rewritten a few times at the most.
-        """
-        self._commit({}, self._write(rows), marks)
-        for level in count():
-            peers = {
-                name: [write for write in writes if write.startswith(f"write={level}-")]
-                for name, writes in self._version.partitions.items()
-            }
-            crowded = {name: w for name, w in peers.items() if len(w) >= WRITES_PER_COMPACTION}
-            if not crowded:
-                return
-            self._commit(crowded, self._write(self._scan(crowded), level + 1))
-
     def replace(
         self, partitions: Iterable[str] | None, rows: DataFrame, marks: Marks | None = None
     ) -> None:
-        """In one step, drop ``partitions`` (None stands for all) and add ``rows``."""
-        self._commit(self._writes_of(partitions), self._write(rows), marks)
+        """In one step, swap ``partitions`` (None stands for all) for ``rows``, which lie in them."""
+        write = f"write={uuid.uuid4()}"
+        conformed = rows.select(*self.schema.names).to(self.schema.toNullable())
+        conformed.write.partitionBy(*self.partition_by).parquet(f"{self.root}/{write}")
+        pattern = "/".join([self.root, write, *(f"{name}=*" for name in self.partition_by)])
+        written = {path.partition(write)[2].strip("/") for path in files.glob(self.spark, pattern)}
+
+        old = self._pointer.writes
+        kept = set() if partitions is None else old.keys() - set(partitions)
+        if kept & written:
+            raise ValueError(f"some rows lie in {sorted(kept & written)}, which are not replaced")
+        writes = {name: old[name] for name in kept} | dict.fromkeys(written, write)
+        marks = {**self.marks, **(marks or {})}
+        pointer = Pointer(self._pointer.number + 1, writes, marks, self._ddl, self.partition_by)
+        pointer.publish(self.spark, self.root)
+        self._pointer = pointer
 
     def replace_where(self, scope: Column, rows: DataFrame, marks: Marks | None = None) -> None:
         """Swap the stored rows that meet ``scope`` for those of ``rows`` that meet it."""
+        new = rows.where(scope)
         touched = self.partitions_of(self.read().where(scope))
-        others = self.read(touched).where(~scope)
-        self.replace(touched, others.unionByName(rows.where(scope)), marks)
+        self.replace(touched, self.read(touched).where(~scope).unionByName(new), marks)
 
     def merge(self, updates: DataFrame, combine: Reducer, marks: Marks | None = None) -> None:
         """Upsert ``updates``: ``combine`` reduces them and the stored rows to one row per key.
@@ -178,52 +139,12 @@ class StoredTable:
         touched, updates = self.partitions_of(updates), updates.select(*self.schema.names)
         self.replace(touched, combine(self.read(touched).union(updates)), marks)
 
-    def mark(self, marks: Marks) -> None:
-        """Record ``marks`` without changing any row."""
-        self._commit({}, {}, marks)
-
     def superseded_folders(self) -> list[str]:
-        """Write folders that the current version does not use, for a retention policy to remove."""
-        live = {write for writes in self._version.partitions.values() for write in writes}
+        """Write folders that the current pointer does not use, for a retention policy to remove."""
+        live = set(self._pointer.writes.values())
         written = files.glob(self.spark, f"{self.root}/write=*")
         return [path for path in written if path.rpartition("/")[2] not in live]
 
-    def _writes_of(self, partitions: Iterable[str] | None) -> Writes:
-        live = self._version.partitions
-        return live if partitions is None else {name: live.get(name, []) for name in partitions}
-
-    def _scan(self, writes: Writes, narrow: Reducer = lambda rows: rows) -> DataFrame:
-        folders = [f"{self.root}/{write}/{name}" for name, own in writes.items() for write in own]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        rows = narrow(reader.parquet(*folders)).select(*self.schema.names)
-        return self.fold(rows) if self.fold and max(map(len, writes.values())) > 1 else rows
-
-    def _write(self, rows: DataFrame, level: int = 0) -> Writes:
-        """Write ``rows``, which have been compacted ``level`` times, to a new folder."""
-        write = f"write={level}-{uuid.uuid4()}"
-        folder = f"{self.root}/{write}"
-        conformed = rows.select(*self.schema.names).to(self.schema.toNullable())
-        if self.partition_by == BY_DAY:
-            # Otherwise every task would leave a small file in every day's folder.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            conformed = conformed.repartitionByRange(tasks, *BY_DAY, "msisdn")
-        conformed.write.partitionBy(*self.partition_by).parquet(folder)
-        pattern = "/".join([folder, *(f"{name}=*" for name in self.partition_by)])
-        written = files.glob(self.spark, pattern)
-        return {path.partition(write)[2].strip("/"): [write] for path in written}
-
-    def _commit(self, dropped: Writes, added: Writes, marks: Marks | None = None) -> None:
-        live = {name: list(writes) for name, writes in added.items()}
-        for name, writes in self._version.partitions.items():
-            if kept := [write for write in writes if write not in dropped.get(name, ())]:
-                live[name] = kept + live.get(name, [])
-        layout = self._ddl, self.partition_by, self.fold and asdict(self.fold)
-        version = Version(self._version.number + 1, live, {**self.marks, **(marks or {})}, *layout)
-        version.publish(self.spark, self.root)
-        self._version = version
-
 
 def store(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the table under ``root``, and read them back."""

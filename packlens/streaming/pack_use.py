@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from packlens.arrivals import process_arrivals
 from packlens.config import SUBSCRIBER
 from packlens.feeds import Feeds
 from packlens.operators.cleaning import with_event_month, without_sentinel
-from packlens.operators.kpis import SUBSCRIBER_DAY
-from packlens.session import output_folder
+from packlens.operators.kpis import SUBSCRIBER_DAY, SUBSCRIBER_MONTH, totals
+from packlens.session import materialize, output_folder
 from packlens.sources.files import pin_settings
 from packlens.sources.landing import Source
-from packlens.sources.table import BY_DAY, BY_MONTH, Fold, Marks, StoredTable
-from packlens.streaming.runner import of_subscribers_in, run_stream
+from packlens.sources.table import BY_MONTH
+from packlens.streaming.state import BY_DAY, Totals, around_days_of, in_day_order, of_subscribers_in
 
 LEDGER_SCHEMA = """
     circle string, msisdn string, event_date date, denomination bigint, records bigint,
@@ -35,29 +36,32 @@ def stream_pack_data_use(
     subscriber, day and pack bought, and one without a pack for the day's data use. A batch looks
     up its own subscribers in the days around its own, and appends only the matches that are new.
     """
-    feeds, add_up = Feeds(spark, source, streaming=True), Fold.of_sums(USE)
+    feeds = Feeds(spark, source, streaming=True)
     folder = output_folder(spark, output_dir, "stream_pack_data_use")
     pin_settings(spark, folder, days_after=days_after, plain=feeds.plain)
-    ledger = StoredTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, BY_DAY, add_up)
-    matches = StoredTable(spark, f"{folder}/matches", MATCHES_SCHEMA, BY_MONTH, add_up)
+    ledger = Totals(spark, f"{folder}/ledger", LEDGER_SCHEMA, BY_DAY, _daily_entries)
+    matches = Totals(spark, f"{folder}/matches", MATCHES_SCHEMA, BY_MONTH, _use_per_purchase)
 
-    def match(arrived: DataFrame, marks: Marks) -> None:
-        days = ledger.partitions_of(_days_around(arrived, days_after))
-        known = ledger.read(days, of_subscribers_in(arrived))
-        matches.append(_new_matches(known, arrived, days_after), marks)
+    def match(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(_daily_entries(batch))
+        known = of_subscribers_in(around_days_of(ledger.parts(), arrived, days_after), arrived)
+        # The matches come first, because they need the ledger as it was before the batch.
+        matches.add(_new_matches(known, arrived, days_after), batch_id)
+        ledger.add(arrived, batch_id)
 
     data = feeds.data_mb().withColumn("records", F.lit(1))
     events = without_sentinel(feeds.packs().unionByName(data, allowMissingColumns=True))
     stream = events.select(*SUBSCRIBER_DAY, "denomination", *USE)
-    # The matches come first, because they need the ledger as it was before the batch.
-    run_stream(stream, add_up, {matches: match, ledger: ledger.append}, folder, interval)
-    return matches.read().drop("event_month")
+    process_arrivals(stream, match, folder, [matches.root, ledger.root], interval)
+    return matches.current().drop("event_month")
 
 
-def _days_around(entries: DataFrame, reach: int) -> DataFrame:
-    """Each circle's days that lie within ``reach`` days of an entry."""
-    around = F.sequence(F.date_sub("event_date", reach), F.date_add("event_date", reach))
-    return entries.select(*BY_DAY).distinct().withColumn("event_date", F.explode(around))
+def _daily_entries(events: DataFrame) -> DataFrame:
+    return in_day_order(totals(events, [*SUBSCRIBER_DAY, "denomination"], USE))
+
+
+def _use_per_purchase(matches: DataFrame) -> DataFrame:
+    return totals(matches, [*SUBSCRIBER_MONTH, "purchase_date", "denomination"], USE)
 
 
 def _new_matches(known: DataFrame, arrived: DataFrame, days_after: int) -> DataFrame:

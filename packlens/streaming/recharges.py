@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packlens.arrivals import process_arrivals
 from packlens.config import RECHARGE_MEASURES
 from packlens.feeds import Feeds
+from packlens.functions.labels import packs_of
+from packlens.functions.measures import sums
 from packlens.operators.baskets import combo_keys
 from packlens.operators.cleaning import VALID, flag_bonus, rejected, with_event_month
-from packlens.operators.kpis import SUBSCRIBER_MONTH, recharge_kpis
-from packlens.session import output_folder
+from packlens.operators.kpis import SUBSCRIBER_MONTH, recharge_kpis, totals
+from packlens.session import materialize, output_folder
+from packlens.sources.batches import BatchTable
 from packlens.sources.files import pin_settings
 from packlens.sources.landing import Source
 from packlens.sources.layouts import RECHARGE
-from packlens.sources.table import BY_DAY, BY_MONTH, Fold, Marks, StoredTable
-from packlens.streaming.runner import of_subscribers_in, run_stream
+from packlens.sources.table import BY_MONTH
+from packlens.streaming.state import BY_DAY, Totals, around_days_of, in_day_order, of_subscribers_in
 
 SALES_SCHEMA = """
     circle string, event_month string, event_date date, denomination bigint, is_bonus boolean,
@@ -23,12 +27,6 @@ RECHARGE_STATE_SCHEMA = """
     circle string, msisdn string, event_month string, rchg_p string,
     non_bonus_rchg_amt double, bonus_rchg_amt double, n_bonus_rchg_cnt bigint, bonus_rchg_cnt bigint
 """
-# The label of all packs that any of a group's labels names.
-UNITED_COMBOS = """
-    nullif(array_join(CAST(sort_array(array_distinct(flatten(
-        collect_set(CAST(split(rchg_p, '_') AS array<bigint>))
-    ))) AS array<string>), '_'), '')
-"""
 
 
 def stream_daily_pack_sales(
@@ -43,27 +41,25 @@ def stream_daily_pack_sales(
     A recharge counts on its own date, whenever it arrives. ``output_dir`` gets the tables ``sales``
     and ``quarantine``.
     """
-    feeds, add_up = Feeds(spark, source, streaming=True), Fold.of_sums(["recharges", "amount"])
+    feeds = Feeds(spark, source, streaming=True)
     lines, is_valid = feeds.checked(RECHARGE), F.col("status") == VALID
     folder = output_folder(spark, output_dir, "stream_daily_pack_sales")
     pin_settings(spark, folder, plain=feeds.plain)
-    sales = StoredTable(spark, f"{folder}/sales", SALES_SCHEMA, BY_MONTH, add_up)
-    quarantine = StoredTable(spark, f"{folder}/quarantine", rejected(lines).schema, ["circle"])
+    sales = Totals(spark, f"{folder}/sales", SALES_SCHEMA, BY_MONTH, _daily_sales)
+    quarantine = BatchTable(spark, f"{folder}/quarantine", rejected(lines).schema)
 
-    def add_sales(batch: DataFrame, marks: Marks) -> None:
-        sold = with_event_month(flag_bonus(batch.where(is_valid), feeds.plain))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        checked = materialize(batch)
+        quarantine.append(rejected(checked), batch_id)
+        sold = with_event_month(flag_bonus(checked.where(is_valid), feeds.plain))
         each = sold.selectExpr("*", "1 AS recharges", "denomination AS amount")
-        sales.append(add_up(each.select(*sales.schema.names)), marks)
-
-    def set_aside(batch: DataFrame, marks: Marks) -> None:
-        quarantine.append(rejected(batch), marks)
+        sales.add(_daily_sales(each), batch_id)
 
     # Only invalid lines keep their text, so the batch that both tables read is narrow.
     invalid_record = F.when(~is_valid, F.col("record")).alias("record")
     stream = lines.select("circle", "event_date", "denomination", "status", invalid_record)
-    writers = {quarantine: set_aside, sales: add_sales}
-    run_stream(stream, lambda batch: batch, writers, folder, interval)
-    return sales.read().drop("event_month")
+    process_arrivals(stream, add, folder, [sales.root, quarantine.root], interval)
+    return sales.current().drop("event_month")
 
 
 def stream_recharge_dedup(
@@ -84,13 +80,14 @@ def stream_recharge_dedup(
         .select("circle", "record.line", "msisdn", "event_date", "denomination")
     )
     folder = output_folder(spark, output_dir, "stream_recharge_dedup")
-    seen = StoredTable(spark, f"{folder}/recharges", lines.schema, BY_DAY)
+    seen = BatchTable(spark, f"{folder}/recharges", lines.schema, BY_DAY)
 
-    def append_unseen(arrived: DataFrame, marks: Marks) -> None:
-        known = seen.read(seen.partitions_of(arrived), of_subscribers_in(arrived))
-        seen.append(arrived.join(known, ["circle", "line"], "left_anti"), marks)
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(batch.distinct())
+        known = of_subscribers_in(around_days_of(seen.read(), arrived), arrived)
+        seen.append(in_day_order(arrived.join(known, ["circle", "line"], "left_anti")), batch_id)
 
-    run_stream(lines, lambda batch: batch.distinct(), {seen: append_unseen}, folder, interval)
+    process_arrivals(lines, append_unseen, folder, [seen.root], interval)
     return seen.read()
 
 
@@ -109,12 +106,22 @@ def stream_recharge_state(
     recharges = with_event_month(feeds.recharges())
     folder = output_folder(spark, output_dir, "stream_recharge_state")
     pin_settings(spark, folder, plain=feeds.plain)
-    unite = Fold.of_sums(RECHARGE_MEASURES, rchg_p=UNITED_COMBOS)
-    state = StoredTable(spark, f"{folder}/state", RECHARGE_STATE_SCHEMA, BY_MONTH, unite)
+    state = Totals(spark, f"{folder}/state", RECHARGE_STATE_SCHEMA, BY_MONTH, _united_states)
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        return combo_keys(recharge_kpis(batch, SUBSCRIBER_MONTH))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        state.add(combo_keys(recharge_kpis(batch, SUBSCRIBER_MONTH)), batch_id)
 
     stream = recharges.select(*SUBSCRIBER_MONTH, "denomination", "is_bonus")
-    run_stream(stream, summarise, {state: state.append}, folder, interval)
-    return state.read()
+    process_arrivals(stream, add, folder, [state.root], interval)
+    return state.current()
+
+
+def _daily_sales(sales: DataFrame) -> DataFrame:
+    product_and_day = [*BY_MONTH, "event_date", "denomination", "is_bonus"]
+    return totals(sales, product_and_day, ["recharges", "amount"])
+
+
+def _united_states(states: DataFrame) -> DataFrame:
+    """Sum the measures of each subscriber's month, and label all packs that any combo names."""
+    packs = F.sort_array(F.array_distinct(F.flatten(F.collect_set(packs_of())))).alias("items")
+    return combo_keys(states.groupBy(*SUBSCRIBER_MONTH).agg(packs, *sums(RECHARGE_MEASURES)))

@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packlens.arrivals import process_arrivals
 from packlens.config import NOVEMBER, SUBSCRIBER, VOICE_MEASURES, WEEK_ANCHOR, Study
 from packlens.feeds import Feeds
+from packlens.functions.measures import maxima, sums
 from packlens.functions.periods import calendar_month, week_number
 from packlens.operators.cleaning import with_event_month, without_sentinel
 from packlens.operators.kpis import SUBSCRIBER_DAY, SUBSCRIBER_MONTH
@@ -15,8 +17,8 @@ from packlens.plans.inputs import combos_of
 from packlens.session import materialize, output_folder
 from packlens.sources.files import pin_settings
 from packlens.sources.landing import Source
-from packlens.sources.table import BY_MONTH, Fold, Marks, StoredTable
-from packlens.streaming.runner import of_subscribers_in, run_stream
+from packlens.sources.table import BY_MONTH, StoredTable
+from packlens.streaming.state import Totals, of_subscribers_in
 
 MONTHLY_VOICE_SCHEMA = """
     circle string, msisdn string, event_month string, records bigint,
@@ -30,8 +32,9 @@ WEEKLY_DATA_SCHEMA = """
 """
 SPELLS_SCHEMA = """
     circle string, msisdn string, first_date date, last_date date, records bigint, total_og double,
-    last_month string
+    last_month string, bucket int
 """
+SPELL_FOLDERS = ["last_month", "bucket"]
 
 
 def stream_monthly_voice(
@@ -46,13 +49,16 @@ def stream_monthly_voice(
     A late record adds to the month of its own date. ``last_date`` is the month's latest such date.
     """
     folder = output_folder(spark, output_dir, "stream_monthly_voice")
-    add_up = Fold.of_sums(["records", *VOICE_MEASURES], last_date="max(last_date)")
-    table = StoredTable(spark, f"{folder}/totals", MONTHLY_VOICE_SCHEMA, BY_MONTH, add_up)
+    table = Totals(spark, f"{folder}/totals", MONTHLY_VOICE_SCHEMA, BY_MONTH, _monthly_voice)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.add(_monthly_voice(batch), batch_id)
+
     stream = with_event_month(Feeds(spark, source, streaming=True).voice()).selectExpr(
         *SUBSCRIBER_MONTH, "1 AS records", *VOICE_MEASURES, "event_date AS last_date"
     )
-    run_stream(stream, add_up, {table: table.append}, folder, interval)
-    return table.read()
+    process_arrivals(stream, add, folder, [table.root], interval)
+    return table.current()
 
 
 def stream_cohort_weekly_data(
@@ -75,23 +81,21 @@ def stream_cohort_weekly_data(
     pin_settings(spark, folder, study=study, anchor=anchor, plain=landed.plain)
     cohort = StoredTable(spark, f"{folder}/cohort", COHORT_SCHEMA)
     if not cohort.marks:
-        cohort.append(combos_of(landed, study), {"selected": True})
-    add_up = Fold.of_sums(["records", "data_mb"], max_record_mb="max(max_record_mb)")
-    table = StoredTable(spark, f"{folder}/totals", WEEKLY_DATA_SCHEMA, BY_MONTH, add_up)
+        cohort.replace(None, combos_of(landed, study), {"selected": True})
+    table = Totals(spark, f"{folder}/totals", WEEKLY_DATA_SCHEMA, BY_MONTH, _weekly_data)
 
-    def per_combo(batch: DataFrame) -> DataFrame:
-        arrived = materialize(add_up(batch))
-        combos = cohort.read(narrow=of_subscribers_in(arrived))
-        members = arrived.join(combos, SUBSCRIBER).drop("msisdn")
-        return add_up(members.withColumn("event_month", calendar_month("week_start")))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(_weekly_data(batch, per="msisdn"))
+        members = arrived.join(of_subscribers_in(cohort.read(), arrived), SUBSCRIBER)
+        table.add(_weekly_data(members), batch_id)
 
     week_start = F.date_add(F.lit(anchor), 7 * week_number(anchor))
     records = Feeds(spark, source, streaming=True).data_mb().withColumn("week_start", week_start)
     stream = records.selectExpr(
         *SUBSCRIBER, "week_start", "1 AS records", "data_mb", "data_mb AS max_record_mb"
     )
-    run_stream(stream, per_combo, {table: table.append}, folder, interval)
-    return table.read().drop("event_month")
+    process_arrivals(stream, add, folder, [table.root], interval)
+    return table.current().drop("event_month")
 
 
 def stream_activity_spells(
@@ -99,32 +103,51 @@ def stream_activity_spells(
     source: Source,
     *,
     max_gap_days: int = 7,
+    buckets: int = 16,
     output_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Track each subscriber's spells of voice activity, which a longer silence ends.
 
-    A late record may extend a stored spell or join two. A batch appends the spells that result,
-    and cancels the stored ones that they absorb; it leaves all other spells alone.
+    A late record may extend a stored spell or join two. The table ``spells`` holds only current
+    ones, by the month in which they end and in ``buckets`` of subscribers. A batch rewrites the
+    buckets of those months in which it changes a spell, and leaves all others alone.
     """
     folder = output_folder(spark, output_dir, "stream_activity_spells")
-    pin_settings(spark, folder, max_gap_days=max_gap_days)
-    add_up = Fold.of_sums(["records", "total_og"], keep="records <> 0")
-    table = StoredTable(spark, f"{folder}/spells", SPELLS_SCHEMA, ["circle", "last_month"], add_up)
-
-    def spells_of(batch: DataFrame) -> DataFrame:
-        return join_spells(daily_spells(batch), max_gap_days)
-
-    def update(arrived: DataFrame, marks: Marks) -> None:
-        (earliest,) = arrived.agg(F.date_sub(F.min("first_date"), max_gap_days)).first()
-        is_recent = (F.col("last_month") >= str(earliest)[:7]) & (F.col("last_date") >= earliest)
-        recent = table.read(narrow=of_subscribers_in(arrived)).where(is_recent)
-        absorbed = materialize(spells_within_reach(recent, arrived, max_gap_days))
-        united = join_spells(absorbed.unionByName(arrived), max_gap_days)
-        cancelled = absorbed.withColumns({name: -F.col(name) for name in add_up.aggregates})
-        table.append(add_up(united.unionByName(cancelled)), marks)
+    pin_settings(spark, folder, max_gap_days=max_gap_days, buckets=buckets)
+    table = StoredTable(spark, f"{folder}/spells", SPELLS_SCHEMA, SPELL_FOLDERS)
+
+    def joined(spells: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*SUBSCRIBER), F.lit(buckets)).cast("int")
+        return materialize(join_spells(spells, max_gap_days).withColumn("bucket", bucket))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= table.marks.get("batch", -1):
+            return
+        arrived = joined(daily_spells(batch))
+        reach = F.date_sub(F.min("first_date"), max_gap_days), F.collect_set("bucket")
+        earliest, in_batch = arrived.agg(*reach).first()
+        is_near = (F.col("last_month") >= str(earliest)[:7]) & F.col("bucket").isin(in_batch)
+        near = of_subscribers_in(table.read().where(is_near), arrived)
+        absorbed = materialize(spells_within_reach(near, arrived, max_gap_days))
+        united = joined(absorbed.unionByName(arrived))
+        touched = table.partitions_of(absorbed.unionByName(united))
+        others = table.read(touched).join(absorbed, [*SUBSCRIBER, "first_date"], "left_anti")
+        current = others.unionByName(united).hint("rebalance", *SPELL_FOLDERS)
+        table.replace(touched, current, {"batch": batch_id})
 
     voice = without_sentinel(Feeds(spark, source, streaming=True).voice())
     stream = voice.select(*SUBSCRIBER_DAY, "total_og")
-    run_stream(stream, spells_of, {table: update}, folder, interval)
-    return table.read().drop("last_month")
+    process_arrivals(stream, update, folder, [table.root], interval)
+    return table.read().drop(*SPELL_FOLDERS)
+
+
+def _monthly_voice(parts: DataFrame) -> DataFrame:
+    measures = *sums(["records", *VOICE_MEASURES]), *maxima(["last_date"])
+    return parts.groupBy(*SUBSCRIBER_MONTH).agg(*measures)
+
+
+def _weekly_data(parts: DataFrame, per: str = "rchg_p") -> DataFrame:
+    measures = *sums(["records", "data_mb"]), *maxima(["max_record_mb"])
+    weeks = parts.groupBy("circle", per, "week_start").agg(*measures)
+    return weeks.withColumn("event_month", calendar_month("week_start"))

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from packlens import StoredTable, TextLanding, plans
 from packlens.sources import files, layouts
@@ -64,7 +65,10 @@ def test_files_of_one_day_add_up_and_old_ones_are_not_read(spark, zone, out, job
     stored = sorted(out.rglob("*"))
     assert job(spark, source, output_dir=out).select("msisdn").distinct().count() == 15
     assert sorted(out.rglob("*")) == stored
-    assert not list(out.glob("*/quarantine/write=*/circle=*"))
+    assert all(spark.read.parquet(str(path)).isEmpty() for path in out.glob("*/quarantine"))
+    # Only Spark's own checkpoint knows the files.
+    naming = [p for p in stored if p.is_file() and b"landing%20zone" in p.read_bytes()]
+    assert naming and all("checkpoint" in path.parts for path in naming)
 
 
 def test_a_second_file_of_a_merged_day_adds_to_the_sums(spark, zone, out):
@@ -77,7 +81,7 @@ def test_a_second_file_of_a_merged_day_adds_to_the_sums(spark, zone, out):
 def test_a_restart_continues_after_the_last_finished_month(spark, zone, out, monkeypatch):
     for day in ("20141102", "20141202"):
         (zone / f"KL_data_{day}").write_text("0555000001,20141101,5")
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         fail_on_call(patch, files, "publish_json", lambda _, path, __: path.endswith("02.json"))
         plans.monthly_usage_upsert(spark, text_landing(zone), output_dir=out)
     assert StoredTable.open(spark, str(out)).read().first().data_mb == 5
@@ -85,13 +89,22 @@ def test_a_restart_continues_after_the_last_finished_month(spark, zone, out, mon
     assert resumed.first().data_mb == 10
 
 
-def test_a_file_that_changed_is_reported_after_the_others_are_loaded(spark, zone, out):
+def test_a_file_is_known_by_its_path_and_never_loaded_twice(spark, zone, out):
     job = plans.data_ingest
     job(spark, deliver(zone, job, range(2), as_text=True), output_dir=out)
     deliver(zone, job, range(4), as_text=True)
-    with pytest.raises(ValueError, match="20141102_0.txt.* changed"):
-        job(spark, deliver(zone, job, range(7, 10), as_text=True), output_dir=out)
-    assert StoredTable.open(spark, f"{out}/data/records").read().count() == 5
+    job(spark, deliver(zone, job, range(7, 10), as_text=True), output_dir=out)
+    loaded = spark.read.parquet(f"{out}/data/records")
+    assert sorted(loaded.groupBy("batch").count().collect()) == [(0, 2), (1, 3)]
+
+
+def test_a_pattern_that_never_matched_is_an_error_but_a_purged_zone_is_not(spark, zone, out):
+    job, strict = plans.data_ingest, TextLanding(text_landing(zone).pattern)
+    with pytest.raises(FileNotFoundError):
+        job(spark, strict, output_dir=out)
+    job(spark, deliver(zone, job, range(2), as_text=True), output_dir=out)
+    next(zone.iterdir()).unlink()
+    assert job(spark, strict, output_dir=out).count() == 2
 
 
 def test_line_ids_stay_unique_over_loads(spark, zone, out):
@@ -99,6 +112,7 @@ def test_line_ids_stay_unique_over_loads(spark, zone, out):
     for keys in (range(5, 8), range(5)):
         loaded = job(spark, deliver(zone, job, keys, as_text=True), output_dir=out)
     assert loaded.select("line_id").distinct().count() == 8
+    assert [int(row.msisdn[-1]) for row in sorted(loaded.collect())] == [5, 6, 7, 0, 1, 2, 3, 4]
 
 
 @pytest.mark.parametrize("junk_lines", [(0, 900), (900, 0), (400, 400)])
@@ -108,3 +122,5 @@ def test_the_last_line_of_the_last_file_wins_whatever_the_sizes(sliced_spark, zo
         lines = ["key|9|7|400", *["junk"] * junk, f"key|9|{3 - number}|400"]
         (zone / f"KL_arpu_20141205_{number}").write_text("\n".join(lines))
     assert plans.master_arpu_upsert(sliced_spark, text_landing(zone)).first().net_arpu == 1
+    in_order = sorted(plans.monthly_arpu_extract(sliced_spark, text_landing(zone)).collect())
+    assert [row.net_arpu for row in in_order] == [7, 2, 7, 1]

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from packlens import Feeds, Study, TextLanding
+from packlens import Feeds, Study
 from packlens.operators.combos import combo_sizes, top_combos
 from packlens.operators.joins import broadcast_if_small, join_per_key
 from packlens.operators.ranking import with_position
@@ -13,8 +13,6 @@ from packlens.plans.inputs import kpi_rows
 from packlens.plans.subscribers.series import weekly_series
 from packlens.plans.subscribers.upkeep import kpi_rows_among
 from packlens.session import materialize
-from packlens.sources.layouts import VOICE
-from tests.support import write_tables
 
 
 def plan_of(df):
@@ -59,23 +57,11 @@ def test_each_field_is_parsed_once(feeds):
 
 
 def test_unread_counters_and_other_deliveries_are_not_scanned(feeds):
-    arrived = feeds.only(dict.fromkeys(feeds.source.file_sizes(feeds.spark, VOICE), 0))
-    scan = plan_of(arrived.voice().where("file_date = '2014-11-02'")).partition("FileScan")[2]
+    scan = plan_of(feeds.voice().where("file_date = '2014-11-02'")).partition("FileScan")[2]
     assert "f13:string" in scan and "f7:string" not in scan
     assert "EqualTo(file_date" in scan.partition("PushedFilters")[2]
 
 
-def test_files_that_were_not_chosen_get_no_task(spark, tmp_path):
-    landing = TextLanding(f"{tmp_path}/{{circle}}_{{feed}}_*")
-    for number in range(4):
-        (tmp_path / f"KL_voice_{number}").write_text("a line")
-        write_tables(tmp_path, {})
-    for feeds in (Feeds(spark, landing), Feeds(spark, tmp_path)):
-        chosen = feeds.only({min(feeds.source.file_sizes(spark, VOICE)): 0})
-        assert feeds.raw(VOICE).rdd.getNumPartitions() > 1
-        assert chosen.raw(VOICE).rdd.getNumPartitions() == 1
-
-
 def test_weekly_sums_are_not_shuffled_once_they_are_rows(feeds):
     expansions = steps_above(weekly_series(feeds), "Generate inline(series")
     assert len(expansions) == 3

@@ -54,8 +54,9 @@ def test_deliveries_load_in_any_order_over_a_stop(spark, odd_tables, tmp_path, m
     assert_matches_statement(job(spark, source, output_dir=out), job, source)
 
     write_tables(source, rows_where(odd_tables, lambda row: not in_november(row)))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_at(patch, ".json")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        # An ingest stops between its two tables, an upsert before its first merge takes effect.
+        fail_on_call(patch, files, "publish_draft", lambda _, __, path: "quarantine" not in path)
         job(spark, source, output_dir=out)
     job(spark, source, output_dir=out)
 
@@ -98,7 +99,7 @@ def assert_quarantined(spark, source, root):
     """The table holds exactly the invalid recharge lines, unchanged, with their reason."""
     invalid = frame(source, "FROM checked_recharges WHERE status <> 'ok'")
     expected = invalid[["line_id", "line", "status"]]
-    quarantine = StoredTable.open(spark, root).read().select("line_id", "line", "reason")
+    quarantine = spark.read.parquet(root).select("line_id", "line", "reason")
     assert_same_rows(quarantine.collect(), expected.itertuples(index=False))
 
 
@@ -164,7 +165,7 @@ def test_streams_survive_disorder_and_a_stop(spark, odd_tables, tmp_path, monkey
     source = write_tables(tmp_path / "in", {**odd_tables, **parts[0]})
     job(spark, source, output_dir=out)
 
-    publish = files.publish_json
+    publish = files.publish_draft
 
     def publish_and_stop(*arguments):
         publish(*arguments)
@@ -172,13 +173,16 @@ def test_streams_survive_disorder_and_a_stop(spark, odd_tables, tmp_path, monkey
 
     write_tables(source, parts[1])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(files, "publish_json", publish_and_stop)
+        patch.setattr(files, "publish_draft", publish_and_stop)
         job(spark, source, output_dir=out)
 
     write_tables(source, parts[2])
     assert_matches_statement(job(spark, source, output_dir=out), job, source)
     if job is streaming.stream_daily_pack_sales:
         assert_quarantined(spark, source, f"{out}/quarantine")
+    if job is streaming.stream_activity_spells:
+        published = StoredTable.open(spark, f"{out}/spells").folders()
+        assert_matches_statement(spark.read.parquet(*published), job, source)
 
 
 def test_a_late_record_joins_two_spells_across_months(spark, tmp_path):

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from packlens import Feeds, StoredTable, TextLanding, plans, streaming
 from packlens.session import shared_folder, small_table
 from packlens.sources import delimited, files, layouts
+from packlens.sources.batches import BatchTable
 from packlens.sources.sinks import sink_delimited
-from packlens.sources.table import Fold
 from tests.support import FEEDS, assert_matches_statement, assert_same_rows, fail_on_call, lines_in
 
 SCHEMA = "month string, key string, amount bigint"
@@ -162,7 +162,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 @pytest.fixture
 def table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "a table"), SCHEMA, ["month"])
-    table.append(small_table(spark, [("10", "007", 1), ("11", "007", 2)], SCHEMA), {"batch": 1})
+    rows = small_table(spark, [("10", "007", 1), ("11", "007", 2)], SCHEMA)
+    table.replace(None, rows, {"batch": 1})
     return table
 
 
@@ -199,21 +200,25 @@ def test_a_replaced_partition_can_become_empty(spark, table):
     assert reopened(table).read().collect() == [("10", "007", 1)]
 
 
-def test_many_appends_are_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr("packlens.sources.table.WRITES_PER_COMPACTION", 3)
-    for amount in (3, 4):
-        table.append(small_table(spark, [("11", "8", amount)], SCHEMA))
-    november = reopened(table).read(["month=11"])
-    assert sorted(row.amount for row in november.collect()) == [2, 3, 4]
-    assert len({path.partition("/month=")[0] for path in november.inputFiles()}) == 1
+def test_rows_outside_the_replaced_partitions_are_refused(spark, table):
+    with pytest.raises(ValueError, match="month=10"):
+        table.replace(["month=11"], small_table(spark, [("10", "8", 1)], SCHEMA))
+    assert reopened(table).read().count() == 2
 
 
-def test_appended_changes_are_folded_for_every_reader(spark, tmp_path):
-    fold = Fold.of_sums(["amount"], keep="amount <> 0")
-    table = StoredTable(spark, str(tmp_path), SCHEMA, ["month"], fold)
-    for changes in ([("11", "a", 1), ("11", "b", 2)], [("11", "a", 4), ("11", "b", -2)]):
-        table.append(small_table(spark, changes, SCHEMA))
-    assert reopened(table).read().collect() == [("11", "a", 5)]
+def test_a_batch_appears_once_and_whole_to_any_reader(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, ["month"])
+    assert table.read().isEmpty() and table.last_batch() == -1
+    for batch_id, rows in (0, [("11", "a", 1)]), (0, [("11", "a", 1)]), (9, []):
+        table.append(small_table(spark, rows, SCHEMA), batch_id)
+    last = small_table(spark, [("12", "b", 2)], SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        fail_on_call(patch, files, "publish_draft", lambda *_: True)
+        table.append(last, 10)
+    assert spark.read.parquet(table.root).select("key").collect() == [("a",)]
+    table.append(last, 10)
+    assert sorted(table.read().collect()) == [("11", "a", 1), ("12", "b", 2)]
+    assert table.last_batch() == 10 and table.read([9, 10]).count() == 1
 
 
 def test_a_folder_with_another_table_is_refused(spark, table):
@@ -223,7 +228,7 @@ def test_a_folder_with_another_table_is_refused(spark, table):
 
 def test_a_writer_that_missed_a_change_is_refused(spark, table):
     rows = small_table(spark, [("12", "8", 1)], SCHEMA)
-    reopened(table).append(rows)
+    reopened(table).merge(rows, add_up)
     with pytest.raises(FileExistsError):
-        table.append(rows)
+        table.merge(rows, add_up)
     assert reopened(table).read().count() == 3

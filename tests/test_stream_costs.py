@@ -5,47 +5,57 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from packlens import StoredTable, TextLanding, streaming
-from packlens.sources import table
+from packlens import TextLanding, streaming
+from packlens.streaming import state
 from tests.support import assert_matches_statement, rows_where, write_tables
 
 LINES = {"recharge": ",2014-11-03,14", "voice": ",11-03-14" + ",1" * 12, "data": ",20141104,5"}
-TABLES = {
-    streaming.stream_activity_spells: "spells",
-    streaming.stream_monthly_voice: "totals",
-    streaming.stream_pack_data_use: "matches",
-    streaming.stream_recharge_dedup: "recharges",
-    streaming.stream_recharge_state: "state",
-}
+WITH_TOTALS = [
+    streaming.stream_daily_pack_sales,
+    streaming.stream_monthly_voice,
+    streaming.stream_pack_data_use,
+    streaming.stream_recharge_state,
+]
 
 
 def rows_written(folder):
     return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
 
 
-@pytest.mark.parametrize("job", TABLES)
-def test_one_record_among_100_000_subscribers_writes_a_few_rows(spark, tmp_path, job):
-    landing, out = TextLanding(f"{tmp_path}/{{circle}}_{{feed}}_*"), tmp_path / "out"
+def rows_written_for_one_record(spark, folder, job):
+    """Give a job one record per feed when it holds 100,000 subscribers already."""
+    landing, out = TextLanding(f"{folder}/{{circle}}_{{feed}}_*"), folder / "out"
     for feed, rest in LINES.items():
         lines = (f"0555{key:06d}{rest}" for key in range(100_000))
-        (tmp_path / f"KL_{feed}_1").write_text("\n".join(lines))
+        (folder / f"KL_{feed}_1").write_text("\n".join(lines))
     job(spark, landing, output_dir=out)
     before = rows_written(out)
 
     for feed, rest in LINES.items():
-        (tmp_path / f"KL_{feed}_2").write_text("0555000007" + rest.replace("03", "04"))
-    job(spark, landing, output_dir=out)
-    assert before >= 100_000 and 1 <= rows_written(out) - before <= 4
-    assert StoredTable.open(spark, f"{out}/{TABLES[job]}").read().count() in (100_000, 100_001)
+        (folder / f"KL_{feed}_2").write_text("0555000007" + rest.replace("03", "04"))
+    assert job(spark, landing, output_dir=out).count() in (100_000, 100_001)
+    assert before >= 100_000
+    return rows_written(out) - before
+
+
+@pytest.mark.parametrize("job", [*WITH_TOTALS[1:], streaming.stream_recharge_dedup])
+def test_one_record_among_100_000_subscribers_writes_a_few_rows(spark, tmp_path, job):
+    assert 1 <= rows_written_for_one_record(spark, tmp_path, job) <= 4
+
+
+def test_one_record_rewrites_one_bucket_of_spells(spark, tmp_path):
+    written = rows_written_for_one_record(spark, tmp_path, streaming.stream_activity_spells)
+    assert written == pytest.approx(100_000 / 16, rel=0.05)
 
 
-@pytest.mark.parametrize("job", TABLES)
-def test_compaction_changes_no_result(spark, odd_tables, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(table, "WRITES_PER_COMPACTION", 2)
+@pytest.mark.parametrize("job", WITH_TOTALS)
+def test_snapshots_change_no_result(spark, odd_tables, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(state, "BATCHES_PER_SNAPSHOT", 2)
     days = {date(2014, 10, 29) + timedelta(offset) for offset in range(11)}
     tables = rows_where(odd_tables, lambda row: row.get("file_date") in days)
-    for part in range(4):
-        source = write_tables(tmp_path / "in", {n: rows[part::4] for n, rows in tables.items()})
+    for part in range(5):
+        source = write_tables(tmp_path / "in", {n: rows[part::5] for n, rows in tables.items()})
         result = job(spark, source, output_dir=tmp_path / "out")
     assert_matches_statement(result, job, source)
-    assert any("write=2-" in path for path in result.inputFiles())
+    read = {"/".join(path.split("/")[-5:-3]) for path in result.inputFiles()}
+    assert read == {"snapshots/batch=000000003", "changes/batch=000000004"}

@@ -10,7 +10,7 @@ from math import log
 
 import pytest
 
-from packlens import StoredTable, TextLanding, plans
+from packlens import TextLanding, plans
 from tests.support import assert_same_rows
 
 
@@ -247,5 +247,5 @@ def test_pack_14_loses_its_monopoly_on_3_november(spark, landing):
 )
 def test_each_feed_has_one_line_in_quarantine(spark, landing, tmp_path, job, loaded, line, reason):
     assert job(spark, landing, output_dir=tmp_path).count() == loaded
-    quarantine = StoredTable.open(spark, str(next(tmp_path.glob("*/quarantine")))).read()
+    quarantine = spark.read.parquet(str(next(tmp_path.glob("*/quarantine"))))
     assert quarantine.select("circle", "line", "reason").collect() == [("MP", line, reason)]
