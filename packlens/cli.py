@@ -30,8 +30,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if "study_month" in options:
             settings = [options.pop(f"study_{name}") for name in ("month", "year", "min_aon")]
             options["study"] = Study(*settings)
+        if layouts := options.pop("layouts"):
+            prepared["layouts"] = _read_settings(layouts)
         if source.endswith(".json"):
-            source = TextLanding(json.loads(Path(source).read_text(encoding="utf-8")))
+            source = TextLanding(_read_settings(source))
         elif "{feed}" in source:
             source = TextLanding(source)
         if any(prepared.values()):
@@ -66,6 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
             metavar="CIRCLE=PRICES",
             help="a circle's own plain talk-time prices, such as KL=10,20,50",
         )
+        command.add_argument("--layouts", help=".json file with the senders' own field layouts")
         command.add_argument("--ingest-dir", help="output of the ingest jobs, to read events from")
         command.add_argument("--kpi-dir", help="output of subscriber_kpis, to read KPI rows from")
         command.add_argument("--result", help="new folder for the returned rows, as Parquet")
@@ -81,18 +84,26 @@ def price_list(text: str) -> tuple[str, list[int]]:
     return circle, [int(price) for price in prices.split(",") if price]
 
 
+def _read_settings(path: str) -> Any:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     if kind is Study:
         for field, value in vars(NOVEMBER).items():
             _add_option(command, f"study_{field}", int, value)
         return
+    flag = f"--{name.replace('_', '-')}"
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        return
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
     is_list = get_origin(kind) in (Iterable, Sequence)
     if is_list:
         (kind,) = get_args(kind)
     command.add_argument(
-        f"--{name.replace('_', '-')}",
+        flag,
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if is_list else None,
         choices=CIRCLES if name in ("circle", "circles") else None,

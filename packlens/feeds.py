@@ -1,17 +1,18 @@
 """The typed, valid rows of every feed: the starting point of all jobs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from copy import copy
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.config import CIRCLES, MINING_PLAIN, PLAIN, PriceLists, known_circles
+from packlens.config import CIRCLES, MINING_PLAIN, PLAIN, VOICE_MEASURES, PriceLists, known_circles
 from packlens.operators import cleaning
 from packlens.sources import layouts
 from packlens.sources.landing import Prepared, Source
 from packlens.sources.layouts import Feed
+from packlens.sources.own_layouts import counters_of
 
 
 def for_each_feed(feeds: Iterable[Feed], rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
@@ -48,6 +49,15 @@ class Feeds:
         chosen = {**self._standard_prices, **(self.source.plain or {})}
         return {circle: sorted(set(prices)) for circle, prices in chosen.items()}
 
+    @property
+    def counters(self) -> list[str]:
+        """The voice counters that the layouts of the chosen circles declare."""
+        return counters_of(self.as_sent(layouts.VOICE), self.circles)
+
+    def as_sent(self, feed: Feed) -> Feed:
+        """``feed`` with the source's own layouts, if it has any."""
+        return self.source.own_feeds.get(feed, feed)
+
     def for_mining(self) -> "Feeds":
         """The same feeds, with the standard price lists that basket mining goes by."""
         changed = copy(self)
@@ -72,7 +82,7 @@ class Feeds:
 
     def checked(self, feed: Feed) -> DataFrame:
         """All records of ``feed``, typed as far as possible, with their ``status``."""
-        return cleaning.check_feed(self.raw(feed), feed)
+        return cleaning.check_feed(self.raw(feed), self.as_sent(feed))
 
     def rejected(self, feed: Feed) -> DataFrame:
         """The invalid records of ``feed`` as they landed, with the ``reason``."""
@@ -83,8 +93,8 @@ class Feeds:
         months = self._months if feed.is_dated else ()
         if not self._streaming:
             if (typed := self.source.typed(self.spark, feed, months)) is not None:
-                return cleaning.typed_columns(self._in_circles(typed), feed)
-        return cleaning.clean_feed(self.raw(feed), feed, months)
+                return cleaning.typed_columns(self._in_circles(typed), self.as_sent(feed))
+        return cleaning.clean_feed(self.raw(feed), self.as_sent(feed), months)
 
     def recharges(self) -> DataFrame:
         """Recharges with their ``denomination`` and, by the ``plain`` lists, ``is_bonus``."""
@@ -94,9 +104,10 @@ class Feeds:
         """The recharges that bought a bonus pack."""
         return cleaning.bonus_recharges(self.recharges())
 
-    def voice(self) -> DataFrame:
-        """Outgoing voice minutes and SMS."""
-        return self.valid(layouts.VOICE)
+    def voice(self, counters: Sequence[str] = VOICE_MEASURES) -> DataFrame:
+        """Outgoing voice minutes and SMS. A counter that a circle does not declare is 0 there."""
+        present = [name for name in self.as_sent(layouts.VOICE).fields if name != "msisdn"]
+        return cleaning.with_counters(self.valid(layouts.VOICE), present, counters)
 
     def data(self) -> DataFrame:
         """Data records with their volume in ``data``, in the circle's own unit."""

@@ -1,6 +1,7 @@
 """Expressions that read raw feed text. None of them fails: unreadable text gives null."""
 
 import re
+from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import Column
@@ -21,6 +22,41 @@ class DateForm(Enum):
     COMPACT = r"\A(?!0000)\d{8}(?: |\z)"
 
 
+STANDARD_DATE_FORMS = {
+    "yyyy-MM-dd": DateForm.YEAR_FIRST,
+    "MM-dd-yy": DateForm.MONTH_FIRST,
+    "yyyyMMdd": DateForm.COMPACT,
+}
+DATE_PATTERN = re.compile(r"(yyyy|yy|MM|dd)([-/._]?)(yyyy|yy|MM|dd)\2(yyyy|yy|MM|dd)")
+
+
+@dataclass(frozen=True)
+class OwnDateForm:
+    """Any other form: the pattern of its whole text, and how its groups make an ``iso`` date."""
+
+    value: str
+    iso: str
+
+
+def date_form(pattern: str) -> DateForm | OwnDateForm:
+    """The form that a pattern such as ``dd/MM/yyyy`` describes.
+
+    It has a year, ``MM`` and ``dd`` in any order, with one of ``-/._`` or nothing between them. With
+    such a mark, months and days may have one digit. ``yy`` stands for 20yy.
+    """
+    if pattern in STANDARD_DATE_FORMS:
+        return STANDARD_DATE_FORMS[pattern]
+    match = DATE_PATTERN.fullmatch(pattern)
+    parts = match.group(1, 3, 4) if match else ()
+    groups = {part[0]: f"${number}" for number, part in enumerate(parts, 1)}
+    if len(groups) < 3:
+        raise ValueError(f"unknown date form {pattern!r}; expected one such as dd/MM/yyyy")
+    digits = {"yyyy": r"((?!0000)\d{4})", "yy": r"(\d\d)"}
+    fields = (digits.get(part, r"(\d\d?)" if match[2] else r"(\d\d)") for part in parts)
+    iso = ("20" if "yy" in parts else "") + "{y}-{M}-{d}".format(**groups)
+    return OwnDateForm(rf"(?s)\A{re.escape(match[2]).join(fields)}(?: .*)?\z", iso)
+
+
 def split_fields(line: Column, separator: str, wanted: int | None = None) -> Column:
     """Split at every literal ``separator``, keeping empty fields; quotes mean nothing.
 
@@ -77,9 +113,13 @@ def to_days(text: Column) -> Column:
     return to_number(text).cast("int")
 
 
-def may_be_in_month(text: Column, form: DateForm, month: int, is_line: bool = False) -> Column:
+def may_be_in_month(
+    text: Column, form: DateForm | OwnDateForm, month: int, is_line: bool = False
+) -> Column:
     """A cheap test that every date of ``month`` passes, or every line that holds such a date."""
     spellings = sorted({str(month), f"{month:02d}"})
+    if isinstance(form, OwnDateForm):
+        return text.contains(str(month))
     if form is DateForm.YEAR_FIRST:
         return any_of(text.contains(f"-{spelling}-") for spelling in spellings)
     if form is DateForm.COMPACT:
@@ -89,9 +129,11 @@ def may_be_in_month(text: Column, form: DateForm, month: int, is_line: bool = Fa
     return any_of(text.startswith(f"{spelling}-") for spelling in spellings)
 
 
-def to_day(text: Column, form: DateForm = DateForm.YEAR_FIRST) -> Column:
+def to_day(text: Column, form: DateForm | OwnDateForm = DateForm.YEAR_FIRST) -> Column:
     """Read the text before the first space as a real day written in ``form``."""
-    if form is DateForm.MONTH_FIRST:
+    if isinstance(form, OwnDateForm):
+        iso = F.regexp_replace(text, form.value, form.iso)
+    elif form is DateForm.MONTH_FIRST:
         year = F.substring(F.substring_index(text, " ", 1), -2, 2)
         iso = F.concat(F.lit("20"), year, F.lit("-"), F.substring_index(text, "-", 2))
     elif form is DateForm.COMPACT:

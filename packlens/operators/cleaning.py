@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import cache
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +29,7 @@ def conform_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     record = F.expr(f"struct({', '.join(columns)}) AS record")
     if "line" not in columns:
         return raw.select(*kept, record, *_picked_fields(feed, from_lines=False))
-    wanted = max(layout.min_fields for layout in feed.layouts.values())
-    fields = parsing.split_fields(F.col("line"), feed.separator, wanted)
-    return raw.withColumn("fields", fields).select(
+    return raw.withColumn("fields", _split_line(feed)).select(
         *kept, record, *_picked_fields(feed, from_lines=True)
     )
 
@@ -69,6 +67,16 @@ def typed_columns(records: DataFrame, feed: Feed) -> DataFrame:
     return records.selectExpr(*landing, *feed.field_names)
 
 
+def with_counters(df: DataFrame, present: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+    """Put the ``wanted`` voice counters in place of those ``present``; one that is lacking is 0."""
+    if list(present) == list(wanted):
+        return df
+    others = [name for name in df.columns if name not in present]
+    counters = [name if name in present else F.lit(0.0).alias(name) for name in wanted]
+    first = min(map(df.columns.index, present))
+    return df.select(*others[:first], *counters, *others[first:])
+
+
 def flag_bonus(recharges: DataFrame, plain: PriceLists = PLAIN) -> DataFrame:
     """Add ``is_bonus``: true unless the circle's plain list has the denomination."""
     is_plain = per_circle({circle: _has_price(tuple(prices)) for circle, prices in plain.items()})
@@ -132,41 +140,51 @@ def rescale_units(
 
 
 # These expressions take hundreds of calls into the JVM to build, so each is built only once.
-@cache
+@lru_cache
 def _has_price(prices: tuple[int, ...]) -> Column:
     return F.col("denomination").isin(list(prices))
 
 
-@cache
+@lru_cache
 def _may_be_in_months(feed: Feed, months: tuple[int, ...], from_lines: bool) -> Column:
     """A test of the raw text that Parquet can apply to whole row groups before any is decoded."""
 
     def in_circle(circle: str) -> Column:
         layout = feed.layouts[circle]
-        text = F.col("line" if from_lines else feed.split_columns[layout.positions["event_date"]])
+        text = F.col("line" if from_lines else feed.column_at(layout.positions["event_date"]))
         tests = (parsing.may_be_in_month(text, layout.date_form, m, from_lines) for m in months)
         return (F.col("circle") == circle) & any_of(tests)
 
     return any_of(map(in_circle, feed.layouts))
 
 
-@cache
+@lru_cache
+def _split_line(feed: Feed) -> Column:
+    line, choices = F.col("line"), {circle: feed.choice(circle) for circle in feed.layouts}
+    if len({choice.separator for choice in choices.values()}) == 1:
+        return max(choices.values(), key=lambda choice: choice.needed).split(line)
+    return per_circle({circle: choice.split(line) for circle, choice in choices.items()})
+
+
+@lru_cache
 def _picked_fields(feed: Feed, from_lines: bool) -> tuple[Column, ...]:
-    def text_at(position: int) -> Column:
-        return F.get("fields", position) if from_lines else F.col(feed.split_columns[position])
+    def text_at(position: int | None) -> Column:
+        if position is None:
+            return F.lit(None).cast("string")
+        return F.get("fields", position) if from_lines else F.col(feed.column_at(position))
 
     def field(name: str) -> Column:
-        positions = {circle: layout.positions[name] for circle, layout in feed.layouts.items()}
+        positions = {circle: layout.positions.get(name) for circle, layout in feed.layouts.items()}
         if len(set(positions.values())) == 1:
             return text_at(*set(positions.values()))
         return per_circle({circle: text_at(position) for circle, position in positions.items()})
 
-    needed = per_circle({circle: layout.min_fields for circle, layout in feed.layouts.items()})
+    needed = per_circle({circle: feed.choice(circle).needed for circle in feed.layouts})
     is_short = parsing.field_count(F.col("fields")) < needed if from_lines else F.lit(False)
     return is_short.alias("is_short"), *(field(n).alias(f"raw_{n}") for n in feed.field_names)
 
 
-@cache
+@lru_cache
 def _parsing_steps(feed: Feed) -> tuple[Column, ...]:
     steps = []
     status = F.when(F.col("is_short"), "short")

@@ -25,7 +25,6 @@ from packlens.operators.baskets import combo_keys
 from packlens.operators.cleaning import with_event_month
 from packlens.operators.cohort import in_study_month, subscriber_attributes
 
-KPI_COLUMNS = [*SUBSCRIBER, "rchg_p", *KPIS]
 SUBSCRIBER_DAY = [*SUBSCRIBER, "event_date"]
 SUBSCRIBER_MONTH = [*SUBSCRIBER, "event_month"]
 
@@ -40,9 +39,11 @@ def stack(*feeds: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds).fillna(0)
 
 
-def monthly_voice(voice: DataFrame, study: Study = NOVEMBER) -> DataFrame:
-    """Each subscriber's six voice and SMS totals for the study month."""
-    return totals(in_study_month(voice, study), SUBSCRIBER, VOICE_MEASURES)
+def monthly_voice(
+    voice: DataFrame, study: Study = NOVEMBER, counters: Sequence[str] = VOICE_MEASURES
+) -> DataFrame:
+    """Each subscriber's voice and SMS totals for the study month."""
+    return totals(in_study_month(voice, study), SUBSCRIBER, counters)
 
 
 def monthly_data(data: DataFrame, study: Study = NOVEMBER) -> DataFrame:
@@ -86,7 +87,7 @@ def buyer_kpis(recharges: DataFrame, keys: Sequence[str] = SUBSCRIBER) -> DataFr
 
 def join_voice(subscribers: DataFrame, voice_totals: DataFrame) -> DataFrame:
     """Add the voice and SMS totals; they are 0 for subscribers without a record."""
-    return subscribers.join(voice_totals, SUBSCRIBER, "left").fillna(0.0, VOICE_MEASURES)
+    return subscribers.join(voice_totals, SUBSCRIBER, "left").fillna(0.0, voice_totals.columns)
 
 
 def join_data(subscribers: DataFrame, data_totals: DataFrame, how: str = "inner") -> DataFrame:
@@ -105,11 +106,15 @@ def kpi_table(
     data: DataFrame,
     master: DataFrame,
     study: Study = NOVEMBER,
+    counters: Sequence[str] = VOICE_MEASURES,
 ) -> DataFrame:
     """The KPI rows: one per tenured master row of a pack buyer who has a data record."""
     buyers = buyer_kpis(in_study_month(recharges, study))
-    usage = join_voice(join_data(buyers, monthly_data(data, study)), monthly_voice(voice, study))
-    return subscriber_attributes(master, usage, study.min_aon).select(*KPI_COLUMNS)
+    with_data = join_data(buyers, monthly_data(data, study))
+    usage = join_voice(with_data, monthly_voice(voice, study, counters))
+    others = [name for name in KPIS if name not in VOICE_MEASURES]
+    rows = subscriber_attributes(master, usage, study.min_aon)
+    return rows.select(*SUBSCRIBER, "rchg_p", *counters, *others)
 
 
 def monthly_usage(voice: DataFrame, data_mb: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ loss of an executor, they can differ in the last digit and would then go elsewhe
 """
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.operators.joins import join_per_key
 from packlens.operators.ranking import value_ranks
+from packlens.operators.selection import select_percentiles
 from packlens.session import materialize, small_table
 
 SUMMARY_COLUMNS = ["min_value", "q1", "median", "mean", "q3", "max_value"]
@@ -26,7 +26,7 @@ def melt(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str =
     return df.selectExpr(*ids, *doubles).unpivot(list(ids), list(columns), name, "value")
 
 
-def percentile_of_ranks(pct: int | Column) -> Column:
+def percentile_of_ranks(pct: int) -> Column:
     """Aggregate the rows of ``value_ranks`` to the percentile at a whole ``pct`` from 0 to 100."""
     # Positions are kept in hundredths, so that all comparisons are between integers.
     position = (F.col("value_count") - 1) * pct
@@ -43,21 +43,13 @@ def mean_of_ranks() -> Column:
 
 def percentile_table(df: DataFrame, columns: Sequence[str], pcts: Sequence[int]) -> DataFrame:
     """One row per column (``kpi``) and whole ``pct``, with ``kpi_value`` and ``value_count``."""
-    ranks = value_ranks(melt(df, [], columns), ["kpi"]).where("copies > 0")
-    # A value bears only on the percentiles that fall between its two neighbours.
-    step = 100 / F.greatest(F.col("value_count") - 1, F.lit(1))
-    first = F.greatest(F.floor((F.col("smaller") - 1) * step), F.lit(0))
-    last = F.least(F.ceil((F.col("smaller") + F.col("copies")) * step), F.lit(100))
-    found = (
-        ranks.withColumn("pct", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
-        .where(f"pct IN ({', '.join(map(str, pcts))})")
-        .groupBy("kpi", "pct", "value_count")
-        .agg(percentile_of_ranks(F.col("pct")).alias("kpi_value"))
-    )
-    wanted = small_table(df.sparkSession, product(columns, pcts), "kpi string, pct int")
-    return wanted.join(found, ["kpi", "pct"], "left").select(
-        "kpi", "pct", "kpi_value", F.zeroifnull("value_count").alias("value_count")
-    )
+    rows = [
+        (name, pct, value, found.count)
+        for name, found in select_percentiles(df, columns, pcts).items()
+        for pct, value in zip(pcts, found.values)
+    ]
+    schema = "kpi string, pct int, kpi_value double, value_count bigint"
+    return small_table(df.sparkSession, rows, schema)
 
 
 def summarise(df: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.config import KPIS
-from packlens.operators.quantiles import percentile_table
+from packlens.operators.selection import select_percentiles
 
 # The low and high bound of each KPI; both are None for a KPI without values.
 Bounds = Mapping[str, Sequence[float | None]]
@@ -25,9 +25,7 @@ def clipping_bounds(
     pooled: DataFrame, columns: Sequence[str] = KPIS, pcts: tuple[int, int] = CLIP_PERCENTILES
 ) -> Bounds:
     """The two exact percentiles of each column, over all rows of a materialised table."""
-    table = percentile_table(pooled, columns, pcts).collect()
-    found = {(row.kpi, row.pct): row.kpi_value for row in table}
-    return {column: [found[column, pct] for pct in pcts] for column in columns}
+    return {name: found.values for name, found in select_percentiles(pooled, columns, pcts).items()}
 
 
 def winsorize(df: DataFrame, bounds: Bounds) -> DataFrame:

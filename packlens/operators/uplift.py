@@ -1,65 +1,80 @@
 """The effect of taking up a pack, as a difference in differences within strata of similar users."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.operators.joins import join_per_key
+from packlens.operators.quantiles import melt
+from packlens.operators.ranking import value_ranks
 
 CELL = ["circle", "stratum", "measure"]
 
 
+def with_bands(df: DataFrame, columns: Sequence[str], bands: int, decimals: int = 6) -> DataFrame:
+    """Replace each column of a materialised table by its band, from 0, among the circle's values.
+
+    The band is ``bands`` times the share of smaller values, rounded down. Values are rounded first,
+    so that sums that differ only by the order in which they were added up share a band.
+    """
+    values = melt(df, ["circle"], columns).withColumn("value", F.round("value", decimals))
+    band = F.expr(f"{bands} * smaller DIV value_count").alias("band")
+    floors = value_ranks(values, ["circle", "kpi"]).groupBy(band, "circle", "kpi").min("value")
+    chosen = dict.fromkeys(columns, F.lit(0))
+    for number, circle, name, least in sorted(floors.collect()):
+        reaches = (F.col("circle") == circle) & (F.round(name, decimals) >= least)
+        chosen[name] = F.when(reaches, number).otherwise(chosen[name])
+    return df.withColumns(chosen)
+
+
 def matched_uplift(changes: DataFrame) -> DataFrame:
     """Compare each pack's adopters with the subscribers of their stratum who never bought it.
 
     ``changes`` has a row per subscriber and ``measure`` with the ``circle``, the ``stratum``, the
     measure's ``change`` between two months, and the arrays ``packs_before`` and ``packs_after``.
     Adopters bought the pack in the second month only. Every stratum is weighted by its adopters;
-    those with fewer than two controls in their stratum count in ``adopters`` but are not matched.
+    those without a control in their stratum count in ``adopters`` but are not matched. A null
+    change counts nowhere.
 
     A pack's controls are its stratum's total less its buyers, so no subscriber is paired with
     another, nor with a pack that they didn't buy. ``changes`` is read twice.
     """
-    everyone = changes.groupBy(*CELL).agg(*_moments("all", F.lit(True)))
+    everyone = changes.groupBy(*CELL).agg(*_count_and_sum("all", F.lit(True)))
     is_adopter = ~F.array_contains("packs_before", F.col("denomination"))
     buyers = (
         changes.withColumn("denomination", F.explode(F.array_union("packs_before", "packs_after")))
         .groupBy(*CELL, "denomination")
-        .agg(*_moments("buyer", F.lit(True)), *_moments("adopter", is_adopter))
-        .where("adopter_count > 0")
+        .agg(
+            *_count_and_sum("buyer", F.lit(True)),
+            *_count_and_sum("adopter", is_adopter),
+            F.bool_or(is_adopter).alias("is_adopted"),
+        )
+        .where("is_adopted")
     )
     cells = join_per_key(buyers, everyone, CELL).selectExpr(
         "*",
         "all_count - buyer_count AS control_count",
         "try_divide(all_sum - buyer_sum, control_count) AS control_mean",
-        "try_divide(all_squares - buyer_squares - control_count * pow(control_mean, 2), "
-        "control_count - 1) AS control_variance",
     )
 
     def matched(expression: str) -> Column:
-        return F.expr(f"sum({expression}) FILTER (WHERE control_count > 1)")
+        return F.expr(f"sum({expression}) FILTER (WHERE adopter_count > 0 AND control_count > 0)")
 
     n = matched("adopter_count")
-    uplift = matched("adopter_sum - adopter_count * control_mean") / n
-    squared_gaps = matched(
-        "adopter_squares - 2 * adopter_sum * control_mean + adopter_count * pow(control_mean, 2)"
-    )
-    adopter_noise = F.try_divide(squared_gaps - n * uplift**2, n - 1) / n
-    control_noise = matched("pow(adopter_count, 2) * control_variance / control_count") / n**2
-    return cells.groupBy("circle", "denomination", "measure").agg(
-        F.sum("adopter_count").alias("adopters"),
-        F.zeroifnull(n).alias("matched_adopters"),
-        F.zeroifnull(matched("control_count")).alias("controls"),
-        (matched("adopter_sum") / n).alias("adopter_change"),
-        (matched("adopter_count * control_mean") / n).alias("control_change"),
-        uplift.alias("uplift"),
-        F.sqrt(F.abs(adopter_noise + control_noise)).alias("std_error"),
+    return (
+        cells.groupBy("circle", "denomination", "measure")
+        .agg(
+            F.sum("adopter_count").alias("adopters"),
+            F.zeroifnull(n).alias("matched_adopters"),
+            F.zeroifnull(matched("control_count")).alias("controls"),
+            (matched("adopter_sum") / n).alias("adopter_change"),
+            (matched("adopter_count * control_mean") / n).alias("control_change"),
+        )
+        .withColumn("uplift", F.col("adopter_change") - F.col("control_change"))
     )
 
 
-def _moments(name: str, condition: Column) -> list[Column]:
+def _count_and_sum(name: str, condition: Column) -> list[Column]:
     change = F.when(condition, F.col("change"))
-    return [
-        F.count(change).alias(f"{name}_count"),
-        F.sum(change).alias(f"{name}_sum"),
-        F.sum(change * change).alias(f"{name}_squares"),
-    ]
+    return [F.count(change).alias(f"{name}_count"), F.sum(change).alias(f"{name}_sum")]

@@ -29,6 +29,7 @@ from packlens.plans.feeds.ingest import (
     recharge_ingest,
     voice_ingest,
 )
+from packlens.plans.feeds.scans import delimited_file_fields
 from packlens.plans.models.lapse import pack_lapse_scores
 from packlens.plans.models.recommendations import pack_recommendations
 from packlens.plans.models.revenue import loss_risk_scores, net_arpu_drivers
@@ -61,6 +62,8 @@ from packlens.plans.packs.patterns import (
     repeat_pack_patterns,
 )
 from packlens.plans.packs.price_lists import denomination_audit, price_list_sensitivity
+from packlens.plans.packs.ranges import pack_range_selection
+from packlens.plans.reports.bridge import net_revenue_bridge
 from packlens.plans.reports.combos import (
     combo_circle_comparison,
     combo_kpi_summary,
@@ -147,6 +150,7 @@ __all__ = [
     "daily_subscriber_facts",
     "data_ingest",
     "decrement_ingest",
+    "delimited_file_fields",
     "delivery_completeness",
     "denomination_audit",
     "feed_control_totals",
@@ -165,6 +169,7 @@ __all__ = [
     "monthly_study_run",
     "monthly_usage_upsert",
     "net_arpu_drivers",
+    "net_revenue_bridge",
     "numbered_repeat_purchases",
     "pack_association_rules",
     "pack_buyer_contrast",
@@ -174,6 +179,7 @@ __all__ = [
     "pack_margin_statement",
     "pack_pair_affinity",
     "pack_patterns",
+    "pack_range_selection",
     "pack_recommendations",
     "pack_repurchase_gaps",
     "pack_sales_shifts",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from packlens.config import KEY_LENGTH, MIN_AON, SENTINEL, SUBSCRIBER
 from packlens.feeds import Feeds, for_each_feed
 from packlens.functions.measures import sums
-from packlens.functions.parsing import field_count, split_fields
+from packlens.functions.measures import per_circle
 from packlens.functions.periods import calendar_month
 from packlens.operators.cleaning import VALID, normalize_keys
 from packlens.operators.joins import for_every_circle
@@ -28,17 +28,15 @@ def recharge_line_flags(spark: SparkSession, source: Source) -> DataFrame:
     ``status`` is the first fault found, in the order ``short``, ``bad_date``, ``bad_number``, or
     else ``ok``. A missing phone number is no fault: such a line gets the sentinel key.
     """
-    fields = split_fields(F.col("record.line"), RECHARGE.separator)
-    return (
-        Feeds(spark, source)
-        .checked(RECHARGE)
-        .select(
-            "line_id",
-            "circle",
-            field_count(fields).alias("field_count"),
-            "status",
-            (F.col("status") == VALID).alias("is_valid"),
-        )
+    feeds, line = Feeds(spark, source), F.col("record.line")
+    sent = feeds.as_sent(RECHARGE)
+    field_count = per_circle({circle: sent.choice(circle).count(line) for circle in feeds.circles})
+    return feeds.checked(RECHARGE).select(
+        "line_id",
+        "circle",
+        field_count.alias("field_count"),
+        "status",
+        (F.col("status") == VALID).alias("is_valid"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.arrivals import process_arrivals
-from packlens.config import SUBSCRIBER, VOICE_MEASURES
+from packlens.config import SUBSCRIBER
 from packlens.feeds import Feeds
 from packlens.operators.cleaning import (
     check_feed,
@@ -47,8 +47,10 @@ def voice_ingest(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
     """Load both circles' positional voice and SMS records into one typed table."""
-    table = _ingest(Feeds(spark, source), VOICE, output_dir)
-    return table.select(*SUBSCRIBER, "event_date", "file_date", *VOICE_MEASURES)
+    feeds, output_dir = Feeds(spark, source), output_folder(spark, output_dir, "ingest")
+    pin_settings(spark, f"{output_dir}/{VOICE.name}", counters=feeds.counters)
+    table = _ingest(feeds, VOICE, output_dir)
+    return table.select(*SUBSCRIBER, "event_date", "file_date", *feeds.counters)
 
 
 def data_ingest(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
@@ -85,10 +87,10 @@ def _ingest(
     extend: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> DataFrame:
     def typed(raw: DataFrame) -> DataFrame:
-        return with_event_month(extend(clean_feed(raw, feed)))
+        return with_event_month(extend(clean_feed(raw, feeds.as_sent(feed))))
 
     def invalid(raw: DataFrame) -> DataFrame:
-        return rejected(check_feed(raw, feed))
+        return rejected(check_feed(raw, feeds.as_sent(feed)))
 
     spark = feeds.spark
     folder = f"{output_folder(spark, output_dir, 'ingest')}/{feed.name}"

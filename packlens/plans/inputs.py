@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packlens.config import NOVEMBER, Study
+from packlens.config import NOVEMBER, VOICE_MEASURES, Study
 from packlens.feeds import Feeds
 from packlens.functions.periods import month_number, shift_month
 from packlens.operators.baskets import baskets, combo_keys, purchase_counts
-from packlens.operators.cleaning import filter_months, rescale_units
+from packlens.operators.cleaning import filter_months, rescale_units, with_counters
 from packlens.operators.cohort import cohort, in_study_month, keep_tenured
 from packlens.operators.kpis import kpi_table
 from packlens.operators.scaling import Bounds, clipping_bounds
@@ -18,6 +18,9 @@ from packlens.sources import files
 from packlens.sources.delimited import scan_kpi_folders
 from packlens.sources.sinks import sink_delimited
 
+# Names the voice counters of headerless KPI files.
+COUNTERS_FILE = "_counters.json"
+
 
 def two_months_of_events(feeds: Feeds, month: str) -> list[DataFrame]:
     """The recharges, voice and data records of ``month`` and of the month before."""
@@ -58,10 +61,13 @@ def purchase_counts_of(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
 
 
 def kpi_rows(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
-    """The KPI rows, with data in each circle's own unit; from the source's KPI files, if any."""
+    """The KPI rows, with data in each circle's own unit; from the source's KPI files, if any.
+
+    They have the six standard voice counters, whichever the source's layouts declare.
+    """
     if feeds.source.kpi_dir:
-        return _read_kpi_files(feeds, study, str(feeds.source.kpi_dir))
-    return _build_kpi_rows(feeds, study)
+        return _read_kpi_files(feeds, study, str(feeds.source.kpi_dir), VOICE_MEASURES)
+    return _build_kpi_rows(feeds, study, VOICE_MEASURES)
 
 
 def pooled_rows(feeds: Feeds, study: Study = NOVEMBER) -> DataFrame:
@@ -77,14 +83,20 @@ def pooled_with_bounds(
     return pooled, clipping_bounds(pooled, columns)
 
 
-def store_kpi_files(feeds: Feeds, study: Study, output_dir: str | None = None) -> DataFrame:
+def store_kpi_files(
+    feeds: Feeds,
+    study: Study,
+    output_dir: str | None = None,
+    counters: Sequence[str] = VOICE_MEASURES,
+) -> DataFrame:
     """Build the KPI rows, write one folder of headerless files per circle, and read them back."""
     folder = output_folder(feeds.spark, output_dir, "subscriber_kpis")
-    sink_delimited(_build_kpi_rows(feeds, study), folder, partition_by=["circle"])
+    sink_delimited(_build_kpi_rows(feeds, study, counters), folder, partition_by=["circle"])
+    files.publish_json(feeds.spark, f"{folder}/{COUNTERS_FILE}", counters)
     for circle in feeds.circles:
         own_folder = f"{folder}/circle={circle}"
         files.pin_settings(feeds.spark, own_folder, study=study, plain=feeds.plain[circle])
-    return _read_kpi_files(feeds, study, folder)
+    return _read_kpi_files(feeds, study, folder, counters)
 
 
 def pooled_from_files(feeds: Feeds, study: Study) -> DataFrame:
@@ -93,16 +105,20 @@ def pooled_from_files(feeds: Feeds, study: Study) -> DataFrame:
     return rescale_units(stored)
 
 
-def _build_kpi_rows(feeds: Feeds, study: Study) -> DataFrame:
+def _build_kpi_rows(feeds: Feeds, study: Study, counters: Sequence[str]) -> DataFrame:
     feeds = feeds.during(study.month)
-    return kpi_table(feeds.recharges(), feeds.voice(), feeds.data(), feeds.master(), study)
+    inputs = feeds.recharges(), feeds.voice(counters), feeds.data(), feeds.master()
+    return kpi_table(*inputs, study, counters)
 
 
-def _read_kpi_files(feeds: Feeds, study: Study, folder: str) -> DataFrame:
+def _read_kpi_files(feeds: Feeds, study: Study, folder: str, counters: Sequence[str]) -> DataFrame:
     """Read the KPI files, refusing those of other settings and a folder that lacks a circle."""
     for circle in feeds.circles:
         own_folder = f"{folder}/circle={circle}"
         if not files.matches_anything(feeds.spark, own_folder):
             raise FileNotFoundError(f"{folder} has no KPI files of {circle}")
         files.check_settings(feeds.spark, own_folder, study=study, plain=feeds.plain[circle])
-    return scan_kpi_folders(feeds.spark, folder).where(F.col("circle").isin(*feeds.circles))
+    named = f"{folder}/{COUNTERS_FILE}"
+    stored = files.read_json(feeds.spark, named) if files.is_file(feeds.spark, named) else counters
+    rows = with_counters(scan_kpi_folders(feeds.spark, folder, stored), stored, counters)
+    return rows.where(F.col("circle").isin(*feeds.circles))

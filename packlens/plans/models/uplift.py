@@ -3,76 +3,73 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.config import MIN_AON, STUDY_MONTH, SUBSCRIBER
+from packlens.config import MIN_AON, STUDY_MONTH, SUBSCRIBER, USAGE_MEASURES
 from packlens.feeds import Feeds
 from packlens.functions.labels import pack_set
 from packlens.functions.periods import month_start, shift_month
-from packlens.operators.cohort import keep_tenured
+from packlens.operators.cohort import tenured_subscribers
 from packlens.operators.kpis import monthly_revenue, stack
 from packlens.operators.quantiles import melt
-from packlens.operators.scaling import clipping_bounds, winsorize
-from packlens.operators.uplift import matched_uplift
+from packlens.operators.uplift import matched_uplift, with_bands
 from packlens.plans.inputs import two_months_of_events
 from packlens.session import materialize
 from packlens.sources.landing import Source
 
-UPLIFT_USAGE = ["total_og", "sms", "data_mb"]
-# Subscribers are alike if each of their earlier figures lies within the same power of this base.
-STRATUM_BASE = 4.0
+BANDED = ["total_og", "data"]
 
 
 def pack_usage_uplift(
-    spark: SparkSession, source: Source, *, month: str = STUDY_MONTH, min_aon: int = MIN_AON
+    spark: SparkSession,
+    source: Source,
+    *,
+    month: str = STUDY_MONTH,
+    min_aon: int = MIN_AON,
+    bands: int = 4,
 ) -> DataFrame:
-    """Estimate how much taking up a pack changes minutes, SMS, data and net revenue.
-
-    A pack's adopters bought it in ``month`` but not the month before. Their change between the two
-    months is compared with that of tenured subscribers who bought it in neither, and who had
-    similar usage and spending in the first. One row per circle, pack and ``measure`` gives both
-    changes, their difference (``uplift``) and its ``std_error``. Changes are clipped at their 1st
-    and 99th percentile, so that a gateway doesn't decide the result. Net revenue comes from the
-    monthly revenue feeds. Subscribers choose their packs themselves, so the uplift is an estimate
-    from observation, not an experiment.
+    """Estimate how much taking up a pack changes each usage measure and net revenue.
+
+    A pack's adopters are the tenured subscribers who bought it in ``month`` but not the month
+    before, and its controls those who bought it in neither. They are compared within strata that
+    share, for the month before, whether any pack was bought and the circle's ``bands`` of minutes
+    and of data. One row per circle, adopted pack and ``measure`` gives the mean change of both
+    between the months, and the difference (``uplift``). Data is in MB, and the rows of net revenue
+    count only subscribers with a figure for both months.
+
+    Subscribers choose their packs themselves, so this is an estimate from observation.
     """
     feeds = Feeds(spark, source)
-    measures = [*UPLIFT_USAGE, "net_arpu"]
+    earlier = [f"earlier_{name}" for name in BANDED]
     subscribers = materialize(
-        keep_tenured(_usage_changes(feeds, month), feeds.master(), min_aon).join(
-            _revenue_changes(feeds, month), SUBSCRIBER, "left"
-        )
+        tenured_subscribers(feeds.master(), min_aon)
+        .join(_usage_changes(feeds, month), SUBSCRIBER, "left")
+        .fillna(0.0)
+        .join(_revenue_changes(feeds, month), SUBSCRIBER, "left")
     )
-    clipped = winsorize(subscribers, clipping_bounds(subscribers, measures))
+    had_pack = F.zeroifnull(F.array_size("packs_before")) > 0
+    stratum = F.struct(had_pack.alias("had_pack"), *earlier)
+    stratified = with_bands(subscribers, earlier, bands).withColumn("stratum", stratum)
     traits = ["circle", "stratum", "packs_before", "packs_after"]
-    changes = melt(clipped, traits, measures, "measure").dropna(subset="value")
+    changes = melt(stratified, traits, [*USAGE_MEASURES, "net_arpu"], "measure")
     return matched_uplift(changes.withColumnRenamed("value", "change"))
 
 
 def _usage_changes(feeds: Feeds, month: str) -> DataFrame:
-    """Per active subscriber: the packs of both months, the change in usage, and the stratum."""
+    """Per active subscriber: the packs of both months, the earlier usage, and the change in it."""
     is_after = F.col("event_date") >= month_start(month)
     recharges, voice, data = two_months_of_events(feeds, month)
 
-    def earlier_level(measure: str) -> Column:
-        total = F.greatest(F.sum(F.when(~is_after, F.col(measure))), F.lit(0))
-        return F.ceil(F.log(STRATUM_BASE, total + 1)).alias(f"{measure}_level")
+    def total(measure: str, in_month: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(in_month, F.col(measure))))
 
     def change(measure: str) -> Column:
-        return F.sum(F.when(is_after, F.col(measure)).otherwise(-F.col(measure))).alias(measure)
+        return (total(measure, is_after) - total(measure, ~is_after)).alias(measure)
 
-    usage = stack(voice, data).groupBy(*SUBSCRIBER)
-    purchases = recharges.groupBy(*SUBSCRIBER).agg(
-        earlier_level("denomination"),
-        pack_set(F.col("is_bonus") & ~is_after).alias("packs_before"),
-        pack_set(F.col("is_bonus") & is_after).alias("packs_after"),
-    )
-    levels = [f"{measure}_level" for measure in [*UPLIFT_USAGE, "denomination"]]
-    return (
-        usage.agg(*map(earlier_level, UPLIFT_USAGE), *map(change, UPLIFT_USAGE))
-        .join(purchases, SUBSCRIBER, "full")
-        .fillna(0)
-        .withColumn("stratum", F.concat_ws("/", *levels))
-        .drop(*levels)
-    )
+    records = stack(voice, data.withColumnRenamed("data_mb", "data"))
+    earlier = [total(name, ~is_after).alias(f"earlier_{name}") for name in BANDED]
+    usage = records.groupBy(*SUBSCRIBER).agg(*earlier, *map(change, USAGE_MEASURES))
+    packs = pack_set(~is_after).alias("packs_before"), pack_set(is_after).alias("packs_after")
+    purchases = recharges.where("is_bonus").groupBy(*SUBSCRIBER).agg(*packs)
+    return usage.join(purchases, SUBSCRIBER, "full")
 
 
 def _revenue_changes(feeds: Feeds, month: str) -> DataFrame:

@@ -31,8 +31,12 @@ def subscriber_kpis(
     There is a row for every tenured master row of a subscriber who bought a pack and has a data
     record. They are exported as one folder of headerless files per circle. As the ``kpi_dir`` of a
     ``Prepared`` source, that output spares all report and segment jobs the feeds.
+
+    The rows have a sum for every voice counter that the source's layouts declare, which is 0 in a
+    circle that lacks it.
     """
-    return store_kpi_files(Feeds(spark, source, circles), study, output_dir)
+    feeds = Feeds(spark, source, circles)
+    return store_kpi_files(feeds, study, output_dir, feeds.counters)
 
 
 def usage_decrement_kpis(

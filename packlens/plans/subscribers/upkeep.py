@@ -73,7 +73,7 @@ def master_arpu_upsert(
         table.merge(rows.to(table.schema), _current_rows, {"master": True})
 
     def merge(lines: DataFrame, batch_id: int) -> None:
-        valid = clean_feed(number_batch(lines, batch_id), layouts.ARPU)
+        valid = clean_feed(number_batch(lines, batch_id), feeds.as_sent(layouts.ARPU))
         added = "file_date AS as_of", "false AS in_master", "file_date AS delivery"
         _merge_deliveries(table, valid.selectExpr("*", *added), _current_rows, batch_id)
 

@@ -1,14 +1,18 @@
 """Scans of headerless delimited text files, and of the basket and KPI files that jobs store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from packlens.functions.parsing import split_fields
+from packlens.config import VOICE_MEASURES
+from packlens.functions.fields import FieldChoice
 from packlens.sources.sinks import CSV_DIALECT
 
 KPI_FILE_SCHEMA = """
     msisdn string, rchg_p string,
-    local_og double, std_og double, onnet_og double, isd_og double, total_og double, sms double,
+    {counters},
     data double,
     non_bonus_rchg_amt double, bonus_rchg_amt double,
     n_bonus_rchg_cnt bigint, bonus_rchg_cnt bigint,
@@ -18,10 +22,33 @@ KPI_FILE_SCHEMA = """
 
 def scan_delimited(spark: SparkSession, pattern: str, separator: str = ",") -> DataFrame:
     """Every line of the files that match ``pattern``, as ``line`` and split into ``fields``."""
-    line = F.col("value")
-    return spark.read.text(pattern).select(
-        line.alias("line"), split_fields(line, separator).alias("fields")
+    return _split_lines(spark, pattern, FieldChoice(separator))
+
+
+def scan_validated(
+    spark: SparkSession, pattern: str, choice: FieldChoice, keep_short: bool = False
+) -> DataFrame:
+    """The ``field_count`` and the chosen ``fields`` of each line that has enough of them.
+
+    With ``keep_short`` the other lines stay too, and ``is_valid`` is false for them. Otherwise they
+    are dropped before any line is split.
+    """
+    count = choice.count(F.col("line"))
+    lines = _split_lines(spark, pattern, choice).select(
+        count.alias("field_count"),
+        choice.kept(F.col("fields")).alias("fields"),
+        (count >= choice.needed).alias("is_valid"),
     )
+    return lines if keep_short else lines.where("is_valid").drop("is_valid")
+
+
+def with_typed_fields(lines: DataFrame, columns: str) -> DataFrame:
+    """Replace ``fields`` by the named and typed ``columns``; text that does not fit gives null."""
+    typed = [
+        F.get("fields", position).try_cast(column.dataType).alias(column.name)
+        for position, column in enumerate(StructType.fromDDL(columns))
+    ]
+    return lines.select(*typed, *lines.drop("fields").columns)
 
 
 def scan_baskets(spark: SparkSession, pattern: str) -> DataFrame:
@@ -32,15 +59,26 @@ def scan_baskets(spark: SparkSession, pattern: str) -> DataFrame:
 
 def scan_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
     """One circle's headerless KPI files as 15 named, typed columns. A damaged line is an error."""
-    return _scan_csv(spark, path, KPI_FILE_SCHEMA)
+    return _scan_csv(spark, path, _kpi_schema(VOICE_MEASURES))
 
 
-def scan_kpi_folders(spark: SparkSession, path: str) -> DataFrame:
+def scan_kpi_folders(
+    spark: SparkSession, path: str, counters: Sequence[str] = VOICE_MEASURES
+) -> DataFrame:
     """The KPI files in all ``circle=<name>`` folders under ``path``, with ``circle`` first."""
-    rows = _scan_csv(spark, path, f"{KPI_FILE_SCHEMA}, circle string")
+    rows = _scan_csv(spark, path, f"{_kpi_schema(counters)}, circle string")
     return rows.select("circle", *rows.columns[:-1])
 
 
+def _split_lines(spark: SparkSession, pattern: str, choice: FieldChoice) -> DataFrame:
+    line = F.col("value")
+    return spark.read.text(pattern).select(line.alias("line"), choice.split(line).alias("fields"))
+
+
+def _kpi_schema(counters: Sequence[str]) -> str:
+    return KPI_FILE_SCHEMA.format(counters=", ".join(f"`{name}` double" for name in counters))
+
+
 def _scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
     return reader.csv(path)

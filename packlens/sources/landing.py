@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from os import PathLike
 from typing import Protocol
 
@@ -16,6 +16,7 @@ from packlens.session import small_table
 from packlens.sources import files
 from packlens.sources.layouts import FEEDS, Feed
 from packlens.sources.line_ids import PLACE_IN_FILES, number_lines
+from packlens.sources.own_layouts import LayoutSettings, customised_feeds
 
 TEXT_SCHEMA = "circle string, file_date date, line string, file_path string, block_start bigint"
 # A yyyy-MM-dd, yyyyMMdd or yyyy-MM that is a word of its own, and not the start of a UUID.
@@ -127,10 +128,11 @@ class TextLanding:
 
 @dataclass(frozen=True)
 class Prepared:
-    """A landing zone, with a run's own price lists and what earlier jobs have stored of it.
+    """A landing zone, with a run's own settings and what earlier jobs have stored of it.
 
     ``plain`` gives some or all circles another list of plain talk-time prices, which then holds
-    for every job, basket mining included.
+    for every job, basket mining included. ``layouts`` gives some or all feeds of a circle their own
+    separator, field positions, date form and voice counters, as ``own_layouts`` describes.
 
     With ``ingest_dir``, the output of the ingest jobs, valid events come from the typed tables as
     of their last load: nothing is parsed, and other months and circles are not read at all. With
@@ -142,10 +144,17 @@ class Prepared:
     ingest_dir: str | None = None
     kpi_dir: str | None = None
     plain: PriceLists | None = None
+    layouts: LayoutSettings | None = None
 
     def __post_init__(self) -> None:
         if self.plain:
             known_circles(self.plain)
+        customised_feeds(self.layouts or {})
+
+    @cached_property
+    def own_feeds(self) -> Mapping[Feed, Feed]:
+        """The standard feeds that have other layouts here, each with the feed that replaces it."""
+        return customised_feeds(self.layouts or {})
 
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """All records of ``feed`` that have landed."""

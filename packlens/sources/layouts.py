@@ -7,7 +7,8 @@ from pyspark.sql import Column
 
 from packlens.config import VOICE_MEASURES
 from packlens.functions import parsing
-from packlens.functions.parsing import DateForm
+from packlens.functions.fields import FieldChoice
+from packlens.functions.parsing import DateForm, OwnDateForm
 
 
 @dataclass(frozen=True)
@@ -30,15 +31,16 @@ DAYS = FieldType(parsing.to_days, "bad_number")
 
 @dataclass(frozen=True)
 class Layout:
-    """One circle's field positions, counted from 0, and the form of its ``event_date``."""
+    """One circle's field positions, counted from 0, and the form of its ``event_date``.
 
-    positions: Mapping[str, int]
-    date_form: DateForm | None = None
+    Its lines need every position and ``min_fields`` fields; more are accepted. They have the feed's
+    separator unless one is given here.
+    """
 
-    @property
-    def min_fields(self) -> int:
-        """The number of fields that a line needs; more are accepted."""
-        return max(self.positions.values()) + 1
+    positions: Mapping[str, int]
+    date_form: DateForm | OwnDateForm | None = None
+    separator: str | None = None
+    min_fields: int = 1
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,6 +75,18 @@ class Feed:
         """All fields that are read, the date included."""
         return ["event_date", *self.fields] if self.is_dated else list(self.fields)
 
+    def choice(self, circle: str) -> FieldChoice:
+        """How a circle's lines are split, and which of their fields are read."""
+        layout = self.layouts[circle]
+        separator = self.separator if layout.separator is None else layout.separator
+        return FieldChoice(separator, layout.min_fields, tuple(layout.positions.values()))
+
+    def column_at(self, position: int) -> str:
+        """The column of a split table that holds a field."""
+        if position >= len(self.split_columns):
+            raise ValueError(f"{self.table} has no column for the field at position {position}")
+        return self.split_columns[position]
+
 
 RECHARGE = Feed(
     name="recharge",

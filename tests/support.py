@@ -14,7 +14,12 @@ from packlens.plans.statements import statement_of, with_terms
 from packlens.sources.layouts import FEEDS
 
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "date": pa.date32()}
-SPARK_TYPES = {"varchar": "string", "integer": "int", "bigint[]": "array<bigint>"}
+SPARK_TYPES = {
+    "varchar": "string",
+    "integer": "int",
+    "bigint[]": "array<bigint>",
+    "varchar[]": "array<string>",
+}
 
 
 def write_tables(folder, tables):

@@ -187,8 +187,7 @@ def test_uplift_finds_a_planted_effect_that_a_plain_comparison_misses(spark, tmp
     minutes = effects["total_og"]
     assert minutes.adopters == minutes.matched_adopters == len(tables["recharge_lines"])
     assert minutes.adopters + minutes.controls == 800
-    assert minutes.adopter_change > 150 and 0.1 < minutes.std_error < 0.6
-    assert minutes.uplift == pytest.approx(30, abs=3 * minutes.std_error)
+    assert minutes.adopter_change > 150 and minutes.uplift == pytest.approx(30, abs=0.9)
     assert (effects["net_arpu"].uplift, effects["sms"].uplift) == pytest.approx((-5, 0))
 
 

@@ -12,6 +12,7 @@ from packlens.operators.moments import moments
 from packlens.operators.quantiles import centred_ranks, percentile_table, summarise
 from packlens.operators.ranking import top_per_group, with_running_totals
 from packlens.operators.scaling import clip_and_scale, clipping_bounds, winsorize
+from packlens.operators.selection import bracketed, select_percentiles
 from packlens.session import materialize, small_table
 from tests.support import assert_same_rows
 
@@ -99,6 +100,28 @@ def test_bounds_of_long_columns_are_exact(spark):
         assert bounds[name] == pytest.approx(np.percentile(table[name], [1, 99]), rel=1e-12)
 
 
+def test_only_a_sliver_of_the_values_shares_a_cell_with_a_percentile(spark):
+    rows = spark.range(1_000_000, numPartitions=7).selectExpr("id * 7919 % 1000000 AS x")
+    cells = bracketed(rows, ["x"], [1, 50, 99]).groupBy("cell")
+    spans = cells.agg(F.min("value"), F.max("value"), F.count("*")).collect()
+    for value in (9_999, 10_000, 499_999, 500_000, 989_999, 990_000):
+        assert [size < 700 for _, low, high, size in spans if low <= value <= high] == [True]
+
+
+@pytest.mark.parametrize("accuracy", [1, 30])
+def test_a_poor_sketch_changes_no_percentile(sliced_spark, skewed, accuracy):
+    pcts = [0, 1, 37, 50, 99, 100]
+    found = select_percentiles(sliced_spark.createDataFrame(skewed), ["x", "id"], pcts, accuracy)
+    for name, (count, values) in found.items():
+        assert count == 3000 and values == pytest.approx(np.percentile(skewed[name], pcts))
+
+
+def test_nan_is_skipped_and_infinities_are_values(spark):
+    values = column(spark, [np.nan, -np.inf, -0.0, 0.0, 3.0, np.inf, None])
+    found = select_percentiles(values, ["x"], [0, 25, 50, 75, 100])
+    assert found == {"x": (5, [-np.inf, 0, 0, 3, np.inf])}
+
+
 @pytest.mark.parametrize("values, scaled", [([5, 5, None], [0, 0, None]), ([None], [None])])
 def test_a_constant_scales_to_zero_and_null_stays_null(spark, values, scaled):
     rows = column(spark, values)

@@ -5,12 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from packlens.cli import JOBS
-from packlens.plans import basket_file_patterns
 from packlens.plans.statements import statement_path
 from tests.support import assert_matches_statement
 
 STATED = [name for name, job in JOBS.items() if statement_path(job).exists()]
-UNSTATED = [name for name in JOBS if name not in [*STATED, basket_file_patterns.__name__]]
+READING_GLOBS = ["basket_file_patterns", "delimited_file_fields"]
+UNSTATED = [name for name in JOBS if name not in STATED + READING_GLOBS]
 ROWS_WITHOUT_INPUT = {"approx_kpi_percentiles": 65, "repeatable_segments": 8}
 
 

@@ -236,6 +236,31 @@ def test_pack_14_loses_its_monopoly_on_3_november(spark, landing):
     assert_same_rows(found, [("MP", 14, 7, date(2014, 11, 3), score, 1.0, 0.4)])
 
 
+def test_the_study_lists_frequent_sets_beside_leading_combos(spark, landing):
+    assert sorted(plans.study_pack_sets(spark, landing).collect()) == [
+        ("KL", "14", 2, None, None, None, None, None),
+        ("MP", "14", 3, 1, 20, 0.25, 1, 40),
+        ("MP", "14_25", 2, 2, (10 + 0) / 2, (2 + 0) / 2, (3 + 2) / 2, (100 - 20) / 2),
+        ("MP", "25", 2, None, None, None, None, None),
+        ("MP", "49", 1, 1, 0, 4, 1, 40),
+    ]
+
+
+def test_the_bridge_compares_only_months_that_both_have_figures(spark, landing):
+    assert sorted(plans.net_revenue_bridge(spark, landing).collect()) == [
+        ("KL", "2014-11", "left", 2, 0 + 7, 0, -7),
+        ("KL", "2014-11", "started", 1, 60, -20, -80),
+    ]
+
+
+def test_a_pack_whose_buyers_all_hold_another_is_never_picked(spark, landing):
+    assert sorted(mp_rows(plans.pack_range_selection(spark, landing))) == [
+        (14, 3, 1, 3, 50 - 78, 0.75),
+        (25, 2, None, 0, 0, None),
+        (49, 1, 2, 1, 0, 1),
+    ]
+
+
 @pytest.mark.parametrize(
     "job, loaded, line, reason",
     [
