@@ -9,11 +9,13 @@ MATCH = 2
 
 
 class Alignment(NamedTuple):
-    """The best local alignment: its score, and its first and last word in the passage."""
+    """The best local alignment: its score, and its first and last word in passage and item."""
 
     score: int
     first: int
     last: int
+    item_first: int
+    item_last: int
 
 
 def align(item: np.ndarray, passage: np.ndarray, min_score: float) -> Alignment | None:
@@ -23,13 +25,33 @@ def align(item: np.ndarray, passage: np.ndarray, min_score: float) -> Alignment
     """
     if score_ceiling(item, passage) < min_score:
         return None
-    score, end = _best_end(item, passage)
+    score, end, item_end = _best_end(item, passage)
     if score < max(min_score, 1):
         return None
     # An alignment with a positive score spans fewer words than its matches can pay for.
     reach = passage[max(0, end - (MATCH + 1) * len(item)) : end]
-    _, length = _best_end(item[::-1], reach[::-1])
-    return Alignment(score, end - length, end - 1)
+    _, length, item_rest = _best_end(item[::-1], reach[::-1])
+    return Alignment(score, end - length, end - 1, *sorted([len(item) - item_rest, item_end - 1]))
+
+
+def banded_scores(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """The best score of each row of ``items``, of under 64 words, with its row of ``passages``.
+
+    An item's word meets only the passage's words from its own place on, as many as the passage is
+    longer. All pairs advance together, so one takes well under a microsecond.
+    """
+    items, passages = np.ascontiguousarray(items.T), np.ascontiguousarray(passages.T)
+    diagonals = len(passages) - len(items) + 1
+    row, best = np.zeros((2, diagonals, items.shape[1]), np.int8)
+    for at, words in enumerate(items):
+        entering = row + (MATCH + 1) * (passages[at : at + diagonals] == words).view(np.int8)
+        np.maximum(entering[:-1], row[1:], out=entering[:-1])
+        row = np.maximum(entering - 1, 0)
+        for doubling in range((diagonals - 1).bit_length()):
+            gap = 1 << doubling
+            np.maximum(row[gap:], row[:-gap] - gap, out=row[gap:])
+        np.maximum(best, row, out=best)
+    return best.max(axis=0)
 
 
 def score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
@@ -42,14 +64,15 @@ def score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
     return int((totals - np.minimum.accumulate(np.minimum(totals, 0))).max(initial=0))
 
 
-def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
-    """The highest score, and the fewest leading words of the passage that reach it."""
+def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+    """The highest score, and the fewest leading words of the passage and item that reach it."""
     columns = np.arange(len(passage))
-    row, best = np.zeros((2, len(passage) + 1), np.int64)
-    for word in item:
+    row, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
+    for taken, word in enumerate(item, 1):
         diagonal = row[:-1] + np.where(passage == word, MATCH, -1)
         entering = np.maximum(np.maximum(diagonal, row[1:] - 1), 0)
         # Gaps within the row cost 1 per column, which a running maximum settles at once.
         row[1:] = np.maximum.accumulate(entering + columns) - columns
-        np.maximum(best, row, out=best)
-    return int(best.max()), int(best.argmax())
+        end = int(row.argmax())
+        best = min(best, (-int(row[end]), end, taken))
+    return -best[0], best[1], best[2]

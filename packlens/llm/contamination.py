@@ -1,107 +1,51 @@
 """Benchmark decontamination: finding copies of test items, also edited ones, in training texts.
 
-Word n-grams that are rare among the items are seeds. Only the passages around an item's seeds are
-aligned with it, word by word. Words are runs of letters and digits, in any case.
+Word patterns that are rare among the items are seeds. Only the passages around an item's promising
+seeds are aligned with it, word by word and in any case. The seeds are joined to the texts where
+those lie, by broadcasting the index in shards of bounded size, so no text is ever shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlens.llm.alignment import MATCH, Alignment, align
+from packlens.llm.benchmark_index import MIN_ITEM_WORDS, BenchmarkIndex, Threshold, index_benchmark
+from packlens.llm.seeds import ITEM_GAP, TEXT_GAP, SeedTable, spaced_out, split_words
 from packlens.llm.tasks import arrow_schema, map_batches
-from packlens.llm.texts import Words, identified_texts, map_texts, scramble, text_blocks, whole_text
-from packlens.operators.joins import broadcast_if_small, join_per_key
-from packlens.session import materialize
+from packlens.llm.texts import identified_texts, text_blocks, whole_text
+from packlens.operators.joins import join_per_key
+from packlens.session import materialize, small_table
 
-MATCHES = "doc_id long, item_id long, score long, similarity double, start long, end long"
-
-# Where in an n-gram's hash the filter finds the three bits that it sets, and their 64-bit cell.
-FILTER_BIT_SHIFTS, FILTER_CELL_SHIFT = (0, 6, 12), 18
-MAX_FILTER_CELLS = 1 << 22
-MAX_BROADCAST_BYTES = 16 << 20
-
-
-@dataclass(frozen=True)
-class Threshold:
-    """How many words' worth of alignment score make a copy.
-
-    It is the ``share`` of the item's words, but ``least`` words at the least; a shorter item must
-    occur whole. An ``excerpt`` of a long item counts too if it holds ``excerpt_seeds`` seeds,
-    which a stock phrase of the benchmark does not.
-    """
-
-    share: float = 0.5
-    least: int = 8
-    excerpt: int = 13
-    excerpt_seeds: int = 4
-
-    def score(self, item_words: int, seeds: int) -> float:
-        """The score that a passage with so many seeds must reach."""
-        words = min(max(self.share * item_words, self.least), item_words)
-        return MATCH * (min(words, self.excerpt) if seeds >= self.excerpt_seeds else words)
-
-
-@dataclass(frozen=True)
-class Rarity:
-    """Which of an item's n-grams are seeds, and which are stock phrases of the benchmark.
-
-    A seed stands in at most ``items`` items. That limit rises to twice the count of the item's
-    median n-gram, so no item is left without seeds.
-    """
-
-    items: int = 4
+MATCHES = """
+    doc_id long, item_id long, score long, similarity double, start long, end long,
+    item_first long, item_last long
+"""
 
 
-def benchmark_matches(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    *,
-    seed_words: int = 3,
-    rarity: Rarity = Rarity(),
-    threshold: Threshold = Threshold(),
-) -> DataFrame:
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame | BenchmarkIndex) -> DataFrame:
     """Find for each document the items (``item_id``, ``text``) of which it holds a copy.
 
     Returns ``doc_id``, ``item_id``, the best alignment's ``score``, that as a share of the item's
-    highest possible score (``similarity``), and its ``start`` and ``end`` in the document, in code
-    points. Of equally good places the first is given.
-
-    One seed is enough to have a document aligned with an item. Its result does not depend on the
-    other documents, so a leak is found however far it has spread.
-
-    Null texts and those with fewer than ``seed_words`` words match nothing. Items with equal text
-    are one item with the smallest id. Documents without an id are left out, and rows that share
-    one are each searched.
+    highest possible score (``similarity``), its ``start`` and ``end`` in the document, in code
+    points, and its first and last word in the item. Of equally good places the first is given. A
+    passage that many items share is reported under its holder; ``item_leaks`` names the others.
+
+    A document's result does not depend on the others, so a leak is found however far it has spread.
+    Texts of any length are searched whole, and a null or empty one matches nothing. Documents
+    without an id are left out, and rows that share one are each searched. Other columns are
+    ignored. If either table is empty, so is the result. The texts are read once for each shard.
     """
+    index = benchmark if isinstance(benchmark, BenchmarkIndex) else index_benchmark(benchmark)
     texts = identified_texts(documents)
-    items = materialize(
-        benchmark.groupBy(whole_text())
-        .agg(F.min("item_id").cast("long").alias("item_id"))
-        .withColumn("item", F.xxhash64("text"))
-    )
-    item_grams = materialize(_ngrams(items, "item", seed_words).select("item", "gram").distinct())
-    seeds = materialize(_seeds(item_grams, rarity))
-    shared = _ngrams(texts, "doc_id", seed_words, _bloom_filter(seeds))
-
-    item_words = map_texts(items, _word_hashes, "words binary", keep=["item", "item_id"])
-    item_bytes = items.agg(F.sum(4 * F.octet_length("text") + 64)).first()[0] or 0
-    candidates = materialize(
-        shared.join(broadcast_if_small(seeds), "gram")
-        .repartition("doc_id")
-        .groupBy("doc_id", "item")
-        .agg(F.sort_array(F.collect_set("place")).alias("places"))
-        .join(F.broadcast(item_words) if item_bytes <= MAX_BROADCAST_BYTES else item_words, "item")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_id", "words", "places")).alias("items"))
-    )
-    suspects = texts.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
-    return _aligned(suspects.join(candidates, "doc_id"), threshold)
+    searches = [_search_shard(texts, index, number) for number in index.shards]
+    return reduce(DataFrame.union, searches or [small_table(documents.sparkSession, [], MATCHES)])
 
 
 def flag_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:
@@ -131,91 +75,110 @@ def flag_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _word_hashes(texts: pa.Array) -> list[list[bytes]]:
-    words = Words(texts, str.isalnum)
-    return [[own.tobytes() for own in np.split(words.hashes(ignore_case=True), words.bounds[1:-1])]]
-
-
-def _ngrams(texts: DataFrame, key: str, length: int, only: Broadcast | None = None) -> DataFrame:
-    """The hash (``gram``) and ``place`` of each n-gram, or ``only`` of those in a Bloom filter."""
-    names = [key, "gram", "place"]
+def item_leaks(benchmark: DataFrame, index: BenchmarkIndex, matches: DataFrame) -> DataFrame:
+    """Say for every row of the benchmark whether it could be searched, and how far it has leaked.
 
-    def list_grams(batches):
-        for block in text_blocks(batches):
-            words = Words(block["text"], str.isalnum)
-            grams = hashes = words.hashes(ignore_case=True)
-            for step in range(1, length):
-                grams = scramble(grams[:-1]) + hashes[step:]
-            signed = grams.view(np.int64)
-            wanted = words.owners[: len(grams)] == words.owners[length - 1 :]
-            if only is not None:
-                cells = only.value[(grams >> FILTER_CELL_SHIFT) & (len(only.value) - 1)]
-                for shift in FILTER_BIT_SHIFTS:
-                    wanted &= cells >> (grams >> shift & 63) & 1 != 0
-            found = np.flatnonzero(wanted)
-            owners = words.owners[found]
-            places = found - words.bounds[owners]
-            columns = [block[key].take(owners), signed[found], places]
-            yield pa.record_batch(columns, names=names)
-
-    schema = ", ".join(f"{name} long" for name in names)
-    return map_batches(texts.select(key, "text"), list_grams, schema)
-
-
-def _bloom_filter(grams: DataFrame) -> Broadcast:
-    """A filter of at most 32 MB that passes all ``grams``; the join drops what else it passes."""
-    size = min(MAX_FILTER_CELLS, 4 << grams.count().bit_length())
-    bits = " | ".join(f"shiftleft(1L, int((gram >>> {shift}) & 63))" for shift in FILTER_BIT_SHIFTS)
-    cell = F.shiftrightunsigned("gram", FILTER_CELL_SHIFT).bitwiseAND(size - 1)
-    filled = grams.groupBy(cell.alias("cell")).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    cells = np.zeros(size, np.uint64)
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    return grams.sparkSession.sparkContext.broadcast(cells)
-
-
-def _seeds(item_grams: DataFrame, rarity: Rarity) -> DataFrame:
-    """Each ``item`` with every ``gram`` that is a seed of it."""
-    in_items = item_grams.groupBy("gram").agg(F.count("*").alias("items"))
-    usual = F.median("items").over(Window.partitionBy("item"))
-    return (
-        join_per_key(item_grams, in_items, ["gram"])
-        .withColumn("is_seed", F.col("items") <= F.greatest(2 * usual, F.lit(rarity.items)))
-        .where("is_seed")
-        .select("gram", "item")
+    ``n_documents`` were matched with the item itself. If it shares a passage that is indexed with
+    another item, ``holder_id`` is that item, and ``n_passage_documents`` of the holder's matches
+    cover some of the passage. Of several holders, the one with most such matches is given.
+    """
+    holder = F.struct(F.col("item_id").alias("id")).alias("key")
+    spans = materialize(matches.groupBy(holder, "item_first", "item_last").count())
+    direct = spans.groupBy("key").agg(F.sum("count").alias("n_documents"))
+    overlap = F.least("last", "item_last") - F.greatest("first", "item_first") + 1
+    covering = F.when(overlap >= index.threshold.least, F.col("count"))
+    indirect = (
+        index.members.withColumn("key", F.struct(F.col("holder_id").alias("id")))
+        .join(spans, "key", "left")
+        .groupBy("item", "holder_id")
+        .agg(F.zeroifnull(F.sum(covering)).alias("count"))
+        .groupBy("item")
+        .agg(F.max(F.struct("count", "holder_id")).alias("most"))
+    )
+    per_text = (
+        index.items.select("item", "n_words", holder)
+        .join(direct, "key", "left")
+        .join(indirect, "item", "left")
+    )
+    rows = benchmark.select(F.col("item_id").cast("long"), F.xxhash64(whole_text()).alias("item"))
+    return join_per_key(rows, per_text, ["item"]).select(
+        "item_id",
+        "n_words",
+        (F.col("n_words") >= MIN_ITEM_WORDS).alias("searchable"),
+        F.zeroifnull("n_documents").alias("n_documents"),
+        "most.holder_id",
+        F.zeroifnull("most.count").alias("n_passage_documents"),
     )
 
 
-def _aligned(candidates: DataFrame, threshold: Threshold) -> DataFrame:
+def _search_shard(texts: DataFrame, index: BenchmarkIndex, number: int) -> DataFrame:
+    entries = index.entries.where(F.col("shard") == number).toArrow()
+    shared = texts.sparkSession.sparkContext.broadcast(_Shard.of(entries, index.threshold))
     schema = arrow_schema(MATCHES)
 
-    def matches_in(block: pa.RecordBatch) -> Iterator[tuple]:
-        words = Words(block["text"], str.isalnum)
-        texts = np.split(words.hashes(ignore_case=True), words.bounds[1:-1])
-        rows = zip(block["doc_id"].to_pylist(), block["items"].to_pylist(), texts, words.bounds)
-        for doc_id, items, text, origin in rows:
-            for item in items:
-                wanted = np.frombuffer(item["words"], np.uint64)
-                if best := _best_around(wanted, text, item["places"], threshold):
-                    span = words.character_span(origin + best.first, origin + best.last)
-                    similarity = best.score / (MATCH * len(wanted))
-                    yield doc_id, item["item_id"], best.score, similarity, *span
-
-    def align_all(batches):
+    def search(batches):
         for block in text_blocks(batches):
-            records = [dict(zip(schema.names, match)) for match in matches_in(block)]
+            records = [dict(zip(schema.names, match)) for match in shared.value.matches_in(block)]
             yield pa.RecordBatch.from_pylist(records, schema)
 
-    return map_batches(candidates, align_all, MATCHES)
+    return map_batches(texts, search, MATCHES)
 
 
-def _best_around(
-    item: np.ndarray, text: np.ndarray, seeds: list[int], threshold: Threshold
-) -> Alignment | None:
-    """The best alignment in the passages that an alignment through one of the seeds could reach."""
-    reach, best = (MATCH + 1) * len(item), None
-    for near in np.split(seeds, np.flatnonzero(np.diff(seeds) > 2 * reach) + 1):
-        start = max(0, near[0] - reach)
-        min_score = best.score + 1 if best else threshold.score(len(item), len(near))
-        if found := align(item, text[start : near[-1] + reach], min_score):
-            best = Alignment(found.score, start + found.first, start + found.last)
-    return best
+@dataclass(frozen=True)
+class _Shard:
+    """Some items with their seeds. ``stock`` marks words as the table spaces them out."""
+
+    table: SeedTable
+    item_ids: list[int | None]
+    sizes: np.ndarray
+    per_word: np.ndarray
+    stock: np.ndarray
+    threshold: Threshold
+
+    @classmethod
+    def of(cls, entries: pa.Table, threshold: Threshold) -> "_Shard":
+        lists = entries.select(["words", "slots", "stock"]).columns
+        words, slots, stock = (column.combine_chunks() for column in lists)
+        sizes, per_word = words.value_lengths().to_numpy(), entries["per_word"].to_numpy()
+        table = SeedTable.of(words, slots, threshold.chain_scores(sizes, per_word))
+        is_stock, _ = spaced_out(np.asarray(stock.flatten()), sizes, False)
+        return cls(table, entries["item_id"].to_pylist(), sizes, per_word, is_stock, threshold)
+
+    def matches_in(self, block: pa.RecordBatch) -> Iterator[tuple]:
+        words = split_words(block["text"])
+        spaced, starts = spaced_out(words.hashes(ignore_case=True), words.counts, TEXT_GAP)
+        items, places = self.table.promising_places(spaced)
+        rows = starts.searchsorted(places, "right") - 1
+        pairs = np.flatnonzero(np.diff(items * len(block) + rows, prepend=-1, append=-1))
+        for first, end in pairwise(pairs):
+            item, row = items[first], rows[first]
+            text = spaced[starts[row] : starts[row] + words.counts[row]]
+            if best := self._best_around(item, text, places[first:end] - starts[row]):
+                origin, ids = words.bounds[row], (block["doc_id"][row].as_py(), self.item_ids[item])
+                span = words.character_span(origin + best.first, origin + best.last)
+                similarity = best.score / (MATCH * self.sizes[item])
+                yield *ids, best.score, similarity, *span, best.item_first, best.item_last
+
+    def _best_around(self, item: int, text: np.ndarray, places: np.ndarray) -> Alignment | None:
+        """The best copy in the passages that an alignment through one of the places could reach."""
+        reach, best = (MATCH + 1) * self.sizes[item], None
+        for near in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1):
+            start = max(0, near[0] - reach)
+            to_beat = best.score if best else 0
+            if found := self._copy_in(item, text[start : near[-1] + reach], to_beat + 1):
+                best = found._replace(first=start + found.first, last=start + found.last)
+        return best
+
+    def _copy_in(self, item: int, passage: np.ndarray, min_score: int) -> Alignment | None:
+        """The best alignment with ``min_score`` or more, if the threshold takes it for a copy."""
+        place = slice(self.table.starts[item], self.table.starts[item] + self.sizes[item])
+        words, is_stock, per_word = self.table.words[place], self.stock[place], self.per_word[item]
+        copy = self.threshold.copy_score(len(words), per_word)
+        excerpt = MATCH * self.threshold.excerpt * per_word
+        found = align(words, passage, max(min(copy, excerpt), min_score))
+        if not found or found.score >= copy or not is_stock.any():
+            return found
+        own = np.where(is_stock, ITEM_GAP, words)
+        if align(own, passage[found.first : found.last + 1], MATCH * self.threshold.own * per_word):
+            return found
+        return align(own, passage, max(excerpt, min_score))

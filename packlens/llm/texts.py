@@ -21,6 +21,8 @@ BLOCK_BYTES = 1 << 20
 ASCII_SPACE = " \t\n\v\f\r"
 
 CharacterRule = Callable[[str], int]
+# The class of the characters that are each a word of their own.
+ALONE = 255
 
 
 def whole_text() -> Column:
@@ -126,6 +128,8 @@ class Words:
         is_cut = np.ones(len(classes) + 1, bool)
         is_cut[1:-1] = classes[1:] != classes[:-1]
         is_cut[self._text_starts] = True
+        alone = np.flatnonzero(classes == ALONE)
+        is_cut[alone] = np.frombuffer(self._data, np.uint8)[alone] & 0xC0 != 0x80
         self._cuts = np.flatnonzero(is_cut)
         self._runs = np.flatnonzero(classes.take(self._cuts[:-1]) != 0)
         self.bounds = np.searchsorted(self._runs, np.searchsorted(self._cuts, self._text_starts))

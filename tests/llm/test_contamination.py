@@ -2,17 +2,27 @@
 
 import random
 import re
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from packlens.llm.alignment import align, score_ceiling
-from packlens.llm.contamination import benchmark_matches, flag_contaminated
-from packlens.llm.queries import contamination_report
+from packlens.llm.alignment import align, banded_scores, score_ceiling
+from packlens.llm.benchmark_index import index_benchmark
+from packlens.llm.contamination import benchmark_matches, flag_contaminated, item_leaks
+from packlens.llm.queries import benchmark_item_leaks, contamination_report
 from packlens.session import small_table
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    plan_of,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 
 ITEMS = "item_id long, text string"
 SEQUENCES = st.lists(st.integers(0, 3), max_size=14)
@@ -50,6 +60,13 @@ def test_the_ceiling_rules_out_no_passage_that_reaches_the_score(item, passage,
     assert (align(*words, min_score) is not None) == (best >= min_score)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(0, 3), min_size=1, max_size=7), SEQUENCES)
+def test_a_band_that_spans_the_table_gives_the_full_score(item, passage):
+    padded = np.pad(np.array(passage, int), len(item), constant_values=-1)
+    assert banded_scores(np.array([item]), padded[None]) == [textbook_score(item, passage)]
+
+
 def test_the_ceiling_is_low_where_an_items_words_lie_far_apart():
     assert score_ceiling(np.arange(0, 200, 4), np.arange(200)) == 2
 
@@ -131,6 +148,97 @@ def test_a_partial_leak_is_found_in_300_different_texts(sliced_spark, kept):
     assert sorted(row[:3] for row in found) == [(doc_id, 7, score) for doc_id in range(300)]
 
 
+def test_a_passage_that_many_items_share_is_indexed_once_and_found(sliced_spark):
+    passages = {5: prose(1, 40), 50: prose(2, 40), 6: prose(3, 15)}
+    items = [
+        (100 * count + n, f"{passage} q{n} {prose(100 * count + n, 5 + min(n, 4))}")
+        for count, passage in passages.items()
+        for n in range(count)
+    ]
+    texts = [f"{prose(n, 50)} {passage} end" for n, passage in passages.items()]
+    texts += [" ".join(passages[50].split()[10:23]), items[30][1]]
+    table, benchmark = documents(sliced_spark, texts), small_table(sliced_spark, items, ITEMS)
+    index = index_benchmark(benchmark)
+    matches = benchmark_matches(table, index)
+    best = sorted(flag_contaminated(table, matches).select("doc_id", "item_id").collect())
+    assert best == list(enumerate([500, 5000, 600, 5000, 5025]))
+
+    seeds = dict(index.entries.selectExpr("item_id", "size(slots)").collect())
+    assert seeds[5000] > 140 and max(seeds[5000 + n] for n in range(1, 50)) < 40
+    leaks = {row.item_id: row[3:] for row in item_leaks(benchmark, index, matches).collect()}
+    assert [leaks[n] for n in (5000, 5025, 5049, 504)] == [
+        (3, None, 0),
+        (1, 5000, 3),
+        (0, 5000, 3),
+        (0, 500, 1),
+    ]
+
+
+def test_scripts_without_spaces_are_aligned_by_character_and_short_items_reported(spark):
+    # Made-up questions in Chinese, Japanese and Thai, and three that are too short to search.
+    questions = ["下列哪一种动物在寒冷的冬天需要冬眠很长时间？", "次の文章の筆者が最も言いたいことは何ですか。"]
+    questions += ["เมืองหลวงของประเทศไทยคืออะไร", "你好吗？", "Two words", None]
+    texts = [f"前文{question}後文" for question in questions[:4]]
+    texts += ["问：下列哪一类动物在寒冷的冬天需要冬眠很长时间", "下列哪一种动物会飞", "言いたいことは何ですか"]
+    benchmark = small_table(spark, enumerate(questions), ITEMS)
+    index = index_benchmark(benchmark)
+    matches = benchmark_matches(documents(spark, texts), index)
+    found = sorted(matches.collect())
+    assert [row[:2] for row in found] == [(0, 0), (1, 1), (2, 2), (4, 0)]
+    assert texts[0][found[0].start : found[0].end] == questions[0][:-1]
+    leaks = sorted(item_leaks(benchmark, index, matches).collect())
+    assert [row[2:4] for row in leaks] == [(True, 2), (True, 1), (True, 1), *[(False, 0)] * 3]
+
+
+def test_items_of_few_different_words_are_found_in_any_number_of_shards(spark):
+    source = random.Random(2)
+    items = [" ".join(source.choices("abcd", k=60)) for _ in range(300)]
+    benchmark = small_table(spark, enumerate(items), ITEMS)
+    table = documents(spark, [f"{prose(n, 20)} {item}" for n, item in enumerate(items[:20])])
+    whole, split = (index_benchmark(benchmark, shard_words=words) for words in (10**6, 10**4))
+    matches = benchmark_matches(table, split)
+    found = sorted(matches.collect())
+    assert len(split.shards) == 3 and "Exchange" not in plan_of(matches)
+    assert found == sorted(benchmark_matches(table, whole).collect())
+    assert [row[:2] for row in found if row.similarity == 1] == [(n, n) for n in range(20)]
+
+
+def random_edits(rate):
+    def edit(at, word, source):
+        return [word] if source.random() > rate else source.choice([[], ["xx"], [word, "yy"]])
+
+    return edit
+
+
+EDITS = {
+    "a fifth edited": random_edits(0.2),
+    "half edited": random_edits(0.5),
+    "every third replaced": lambda at, word, _: ["xx" if at % 3 == 2 else word],
+    "every third dropped": lambda at, word, _: [word] * (at % 3 < 2),
+    "every third inserted": lambda at, word, _: [word, "yy"][: 1 + at % 2],
+    "every second replaced": lambda at, word, _: ["xx" if at % 2 else word],
+}
+
+
+def test_edited_english_is_found_nearly_whenever_aligning_directly_accepts_it(spark):
+    source, manual = random.Random(7), " ".join(sorted(topics.values())).lower()
+    paragraphs = (re.findall("[a-z0-9]+", text) for text in dict.fromkeys(manual.split("\n\n")))
+    items = [words[:60] for words in paragraphs if len(words) >= 15]
+    copies = [
+        (name, item, [new for at, word in enumerate(item) for new in edit(at, word, source)])
+        for name, edit in EDITS.items()
+        for item in source.sample(items, 150)
+    ]
+    texts = [" ".join([prose(n, 30), *words, "zz"]) for n, (*_, words) in enumerate(copies)]
+    benchmark = small_table(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = {row[:2] for row in benchmark_matches(documents(spark, texts), benchmark).collect()}
+    outcomes = {name: [] for name in EDITS}
+    for doc_id, (name, item, words) in enumerate(copies):
+        if align(np.array(item), np.array(words), min(max(len(item), 16), 26)):
+            outcomes[name].append((doc_id, items.index(item)) in found)
+    assert all(len(own) > 20 and np.mean(own) >= 0.95 for own in outcomes.values())
+
+
 def test_odd_items_and_rows_have_defined_results(spark):
     item = prose(7, 20)
     items = [(9, item), (4, item), (5, item + "!"), (1, None), (2, "Two words"), (None, "a b c d")]
@@ -155,3 +263,5 @@ def test_exactly_the_sample_documents_with_an_item_are_reported(spark, sample_di
     found = by_id(contamination_report(spark, sample_dir))
     expected = {row["doc_id"] for row in sample_rows(sample_dir) if runs(row["text"]) & leaked}
     assert expected and {doc_id for doc_id, row in found.items() if row.contaminated} == expected
+    leaks = benchmark_item_leaks(spark, sample_dir).collect()
+    assert sum(row.n_documents for row in leaks) == sum(row.n_items for row in found.values())
