@@ -1,24 +1,28 @@
 """The licence notices that a scan looks for."""
 
 import re
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 # After A-Z are lowered, every other ASCII character than a letter or digit separates words.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The one other character that would be lowered to an ASCII letter, and a stand-in that is not.
+KELVIN_SIGN, KAPPA = "\u212a", "\u03ba"
 
 
 @dataclass(frozen=True)
 class LicenceTemplate:
     """The wording of a notice, and the phrases of it that a copy must hold unchanged.
 
-    Without ``key_phrases``, the whole text is one.
+    Without ``key_phrases``, the whole text is one. A copy is looked for wherever the first of them
+    stands, and is ruled out if one of the phrases in ``unless`` stands near.
     """
 
     label: str
     text: str
     key_phrases: Sequence[str] = ()
+    unless: Sequence[str] = ()
 
     def __post_init__(self):
         spaced = f" {' '.join(self.words)} "
@@ -33,10 +37,26 @@ class LicenceTemplate:
     def phrases(self) -> list[list[str]]:
         return [_words(phrase) for phrase in self.key_phrases or [self.text]]
 
+    @property
+    def exclusions(self) -> list[list[str]]:
+        return [_words(phrase) for phrase in self.unless]
+
+    @property
+    def anchor(self) -> int:
+        """Where the first key phrase begins among the words."""
+        words, first = self.words, self.phrases[0]
+        return next(at for at in range(len(words)) if words[at : at + len(first)] == first)
+
+    @property
+    def slack(self) -> int:
+        """How many more words on either side are searched, for those that insertions push out."""
+        if self.key_phrases:
+            return max(6, len(self.words) // 2)
+        return max(map(len, self.exclusions), default=1) - 1
+
 
 def _words(text: str) -> list[str]:
-    lowering = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-    return re.findall(WORD, text.translate(lowering))
+    return re.findall(WORD, text.replace(KELVIN_SIGN, KAPPA).lower())
 
 
 # The bare names of the commonest licence families.
@@ -47,22 +67,57 @@ NAMES = (
     LicenceTemplate("mit", "MIT License"),
 )
 
+DENIALS = ("not licensed", "not released", "not distributed", "no longer licensed")
+
+# The restrictions that a Creative Commons licence adds to attribution, as its versions spell them.
+RESTRICTIONS = {
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "sa": ("ShareAlike", "Share Alike"),
+    "nd": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+}
+
+SPDX_TAG = "SPDX-License-Identifier:"
+# The labels of SPDX identifiers, or of the part that a family's identifiers begin with.
+SPDX_LABELS = (
+    "agpl", "apache-2.0", "bsd", "epl", "gpl-2.0", "gpl-3.0", "isc", "lgpl", "mit", "mpl-2.0",
+    "unlicense",
+)
+
+
+def _spellings(*codes: str) -> list[str]:
+    return ["-".join(names) for names in product(*map(RESTRICTIONS.get, codes))]
+
+
+def _restricted_commons(*codes: str) -> list[LicenceTemplate]:
+    """The short and the long names of a licence, unless a further restriction follows."""
+    further = [("nc", "sa"), ("nc", "nd")] if codes == ("nc",) else []
+    label, spelled = "-".join(["cc-by", *codes]), "Creative Commons Attribution-{}"
+    unless = [name for more in further for name in _spellings(*more)]
+    return [
+        LicenceTemplate(label, label, unless=["-".join(more) for more in further]),
+        *(LicenceTemplate(label, spelled.format(name), (), unless) for name in _spellings(*codes)),
+    ]
+
+
 # The sentences by which works commonly state their terms, from the licences' public texts.
 NOTICES = (
     LicenceTemplate(
         "apache-2.0",
         "Licensed under the Apache License, Version 2.0",
         ("Apache License", "2.0"),
+        DENIALS,
     ),
     LicenceTemplate(
         "gpl-2.0",
         "under the GNU General Public License, version 2",
         ("GNU General Public License", "version 2"),
+        DENIALS,
     ),
     LicenceTemplate(
         "gpl-3.0",
         "under the GNU General Public License, version 3",
         ("GNU General Public License", "version 3"),
+        DENIALS,
     ),
     LicenceTemplate(
         "gpl-2.0",
@@ -118,11 +173,14 @@ NOTICES = (
         "cc-by",
         "licensed under a Creative Commons Attribution 4.0 International License",
         ("Creative Commons Attribution",),
+        (*DENIALS, *(name for names in RESTRICTIONS.values() for name in names)),
     ),
-    LicenceTemplate("cc-by-nc", "CC BY-NC"),
-    LicenceTemplate("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    LicenceTemplate("cc-by-sa", "CC BY-SA"),
-    LicenceTemplate("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    *_restricted_commons("nc"),
+    *_restricted_commons("sa"),
+    *_restricted_commons("nd"),
+    *_restricted_commons("nc", "sa"),
+    *_restricted_commons("nc", "nd"),
     LicenceTemplate("cc0", "CC0 1.0"),
     LicenceTemplate("all-rights-reserved", "All rights reserved"),
+    *(LicenceTemplate(label, f"{SPDX_TAG} {label}", (SPDX_TAG, label)) for label in SPDX_LABELS),
 )

@@ -1,85 +1,107 @@
 """Licence scans through a positional index of rare words, in DataFrame operations only.
 
-Each template is indexed under its words with the highest inverse document frequency (IDF) in the
-corpus, with their positions. A text's word that is in the index says where the template would
-start. The words that agree on a start are one candidate place, whose passage is then scored and
-searched for the template's key phrases.
+Each template is indexed under those words of its first key phrase that have the highest inverse
+document frequency (IDF) in the corpus, with their positions. A text's word that is in the index
+says where the template would start. A start on which all of them agree is a candidate place, whose
+passage is then searched for the template's key phrases and scored.
 """
 
 import json
 import math
-import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.llm.licence_templates import NAMES, NOTICES, WORD, LicenceTemplate
+from packlens.llm.licence_templates import KAPPA, KELVIN_SIGN, NAMES, NOTICES, WORD, LicenceTemplate
 
 INDEXED_WORDS = 3
+# No word is empty, so this one stands for every text.
+ANY_WORD = ""
 
-POSTINGS = "word: string, template: int, offset: int, length: int, slack: int"
+POSTINGS = "word: string, template: int, bit: int, offset: int, length: int, slack: int"
 TEMPLATES = """
-    template: int, label: string, is_base: boolean, slack: int, min_postings: int,
-    wording: array<string>, weights: array<double>, phrases: array<string>
+    template: int, postings: int, label: string, is_base: boolean, slack: int, anchor: int,
+    wording: array<struct<word: string, weight: double>>,
+    phrases: array<string>, exclusions: array<string>
 """
 
 
+def licence_word_counts(
+    documents: DataFrame, templates: Sequence[LicenceTemplate] = (*NAMES, *NOTICES)
+) -> DataFrame:
+    """For each ``word`` of the templates, the ``documents`` that hold it; all hold the empty word.
+
+    Store this small table, and later scans of the same or a similar corpus read the texts once.
+    Tables of several corpora may be appended to each other.
+    """
+    spark, words = documents.sparkSession, sorted(_vocabulary(templates))
+    vocabulary = _literal_table(spark, [{"word": word} for word in words], "word: string")
+    held = F.array_append(F.array_intersect(_words(), F.lit(words)), ANY_WORD)
+    occurrences = documents.select(F.explode(held).alias("word"), F.lit(1).alias("documents"))
+    counted = occurrences.union(vocabulary.select("word", F.lit(0)))
+    return counted.groupBy("word").agg(F.sum("documents").alias("documents"))
+
+
 def scan_licences(
     documents: DataFrame,
     *,
     base: Sequence[LicenceTemplate] = NAMES,
     notices: Sequence[LicenceTemplate] = NOTICES,
     min_score: float = 0.5,
+    word_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Report for each ``doc_id`` the licences that its text names or states.
 
-    A template matches where all of its key phrases stand and its words in their right places
-    carry ``min_score`` of its IDF weight. ``n_base`` counts the matches of the ``base`` templates,
-    ``first_word`` and ``last_word`` are their smallest and largest start, counted from 0 among the
-    text's ``n_words``, and ``base_labels`` their labels. ``labels`` has those of the ``notices``
-    too; both are distinct, sorted and joined by commas. ``score`` is that of the best match.
+    A template is laid over the text wherever its first key phrase stands. It matches if that
+    passage, with some slack, has all key phrases, none that rules it out, and in the right order
+    words with ``min_score`` of its IDF weight, whatever stands between them. The weights come from
+    ``word_counts``, a result of ``licence_word_counts``; without it the texts are counted first.
+
+    ``n_base`` counts the matches of the ``base`` templates, ``first_word`` and ``last_word`` are
+    their smallest and largest start, counted from 0 among the text's ``n_words``, and
+    ``base_labels`` their labels. ``labels`` has those of the ``notices`` too; both are distinct,
+    sorted and joined by commas. ``score`` is that of the best match.
 
-    A text without a match, such as a null or empty one, has null places, empty labels and score 0.
-    Rows that are equal in id and text give one row, and a null id is an id like any other.
+    Texts of any length are scanned whole. One without a match, such as a null or empty one, has
+    null places, empty labels and score 0. Rows that are equal in id and text give one row, a null
+    id is an id like any other, other columns are ignored, and an empty table gives no rows.
     """
     spark, templates = documents.sparkSession, [*base, *notices]
-    texts = documents.select("doc_id", F.xxhash64("text").alias("version"), _words().alias("words"))
-    idf = _inverse_frequencies(texts, {word for template in templates for word in template.words})
+    if word_counts is None:
+        word_counts = licence_word_counts(documents, templates)
+    idf = _inverse_frequencies(word_counts, _vocabulary(templates))
     postings, details = [], []
     for number, template in enumerate(templates):
-        own, min_postings = _postings(template, idf)
-        shape = {"template": number, "slack": len(template.words) // 4 * bool(template.key_phrases)}
+        own, weight = _postings(template, idf), sum(idf[word] for word in template.words)
+        wording = [{"word": word, "weight": idf[word] / weight} for word in template.words]
+        shape = {"template": number, "slack": template.slack}
         postings += [shape | posting for posting in own]
-        weight = sum(idf[word] for word in template.words)
         details.append(
             shape
             | {
+                "postings": sum(posting["bit"] for posting in own),
                 "label": template.label,
                 "is_base": number < len(base),
-                "min_postings": min_postings,
-                "wording": template.words,
-                "weights": [idf[word] / weight for word in template.words],
+                "anchor": template.anchor,
+                "wording": wording,
                 "phrases": [f" {' '.join(phrase)} " for phrase in template.phrases],
+                "exclusions": [f" {' '.join(phrase)} " for phrase in template.exclusions],
             }
         )
 
-    places = _candidate_places(texts, _literal_table(spark, postings, POSTINGS))
-    scored = places.join(_literal_table(spark, details, TEMPLATES), "template", "left")
-    spaced = F.concat(F.lit(" "), "passage", F.lit(" "))
-    is_match = (
-        (F.col("postings") >= F.col("min_postings"))
-        & F.forall("phrases", lambda phrase: spaced.contains(phrase))
-        & (F.col("score") >= min_score)
-    )
+    texts = documents.select("doc_id", F.xxhash64("text").alias("version"), _words().alias("words"))
+    places = _candidate_places(texts, F.broadcast(_literal_table(spark, postings, POSTINGS)))
+    agreed = F.broadcast(_literal_table(spark, details, TEMPLATES))
+    scored = places.join(agreed, ["template", "postings"], "left")
     is_base = F.col("is_match") & F.col("is_base")
 
     def labels(condition: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(F.when(condition, F.col("label")))), ",")
 
     return (
-        scored.withColumn("score", _weight_in_place())
-        .withColumn("is_match", is_match)
+        scored.withColumn("score", F.when(_has_phrases(), _weight_in_order()))
+        .withColumn("is_match", F.col("score") >= min_score)
         .groupBy("doc_id", "version", "n_words")
         .agg(
             F.count_if(is_base).alias("n_base"),
@@ -95,48 +117,43 @@ def scan_licences(
 
 def _words() -> Column:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.lower(F.replace(text, F.lit(KELVIN_SIGN), F.lit(KAPPA)))
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
 def _literal_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
-    """Rows made from the templates, to broadcast: their number does not depend on the corpus."""
+    """Rows made from the templates, whose number does not depend on the corpus."""
     listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
-    return F.broadcast(spark.range(0, 1, 1, 1).select(F.inline(listed)))
+    return spark.range(0, 1, 1, 1).select(F.inline(listed))
 
 
-def _inverse_frequencies(texts: DataFrame, vocabulary: set[str]) -> dict[str, float]:
-    """The smoothed IDF of each licence word over all texts."""
-    listed = [{"word": word} for word in sorted(vocabulary)]
-    counts = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"))
-        .join(_literal_table(texts.sparkSession, listed, "word: string"), "word")
-        .groupBy("word")
-        .count()
-    )
-    found, total = dict(counts.collect()), texts.count()
-    return {word: 1 + math.log((1 + total) / (1 + found.get(word, 0))) for word in vocabulary}
+def _vocabulary(templates: Sequence[LicenceTemplate]) -> set[str]:
+    return {ANY_WORD, *(word for template in templates for word in template.words)}
 
 
-def _postings(template: LicenceTemplate, idf: Mapping[str, float]) -> tuple[list[dict], int]:
-    """Index a template under its rarest words; also say how many postings a match must meet.
+def _inverse_frequencies(word_counts: DataFrame, vocabulary: set[str]) -> dict[str, float]:
+    """The smoothed IDF of each licence word."""
+    wanted = word_counts.where(F.col("word").isin(sorted(vocabulary)))
+    found = dict(wanted.groupBy("word").sum("documents").collect())
+    if uncounted := vocabulary - found.keys():
+        raise ValueError(f"the word counts are for other templates: they lack {sorted(uncounted)}")
+    return {word: 1 + math.log((1 + found[ANY_WORD]) / (1 + found[word])) for word in vocabulary}
 
-    The rarest word of each key phrase is among them, so that no text with the phrases is missed.
-    """
-    words = template.words
-    by_rarity = sorted(set(words), key=lambda word: (-idf[word], word))
-    indexed = {min(phrase, key=by_rarity.index) for phrase in template.phrases}
-    indexed.update(by_rarity[: min(INDEXED_WORDS, len(words) // 2)])
-    postings = [
-        {"word": word, "offset": offset, "length": len(words)}
-        for offset, word in enumerate(words)
-        if word in indexed
+
+def _postings(template: LicenceTemplate, idf: Mapping[str, float]) -> list[dict]:
+    """Index a template under the rarer half of its first key phrase, which every match holds."""
+    words, length = template.words, len(template.phrases[0])
+    offsets = range(template.anchor, template.anchor + length)
+    by_rarity = sorted(offsets, key=lambda at: -idf[words[at]])
+    indexed = by_rarity[: min(INDEXED_WORDS, (length + 1) // 2)]
+    return [
+        {"word": words[at], "bit": 1 << number, "offset": at, "length": len(words)}
+        for number, at in enumerate(indexed)
     ]
-    return postings, min(2, len(postings)) if template.key_phrases else len(postings)
 
 
 def _candidate_places(texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """Per text, template and ``start``: how many ``postings`` agree on it, and the ``passage``.
+    """Per text, template and ``start``: the bits of the ``postings`` that agree, and the ``passage``.
 
     The passage has the template's length and ``slack`` more words on both sides. Every text also
     keeps a row for its first word, so that those without a candidate stay in the result.
@@ -153,20 +170,49 @@ def _candidate_places(texts: DataFrame, postings: DataFrame) -> DataFrame:
             "version",
             F.size("words").cast("long").alias("n_words"),
             "template",
+            "bit",
             start.alias("start"),
             F.array_join(passage, " ").alias("passage"),
         )
         .repartition("doc_id", "version")
         .groupBy("doc_id", "version", "n_words", "template", "start", "passage")
-        .agg(F.count("*").alias("postings"))
+        .agg(F.bit_or("bit").alias("postings"))
     )
 
 
-def _weight_in_place() -> Column:
-    """The share of a template's weight on the words that stand where its ``start`` puts them."""
-    said, shift = F.split("passage", " "), F.least("slack", "start")
-    weights = F.transform(
-        "weights",
-        lambda weight, at: F.when(F.get(said, at + shift) == F.get("wording", at), weight),
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), words, F.lit(" "))
+
+
+def _has_phrases() -> Column:
+    """Whether the first key phrase is in its place, the others near, and no exclusion is."""
+    said, spaced = F.split("passage", " "), _spaced(F.col("passage"))
+    first = F.least("slack", "start") + F.col("anchor") + 1
+    from_anchor = F.when(first > 0, F.array_join(F.slice(said, first, F.size(said)), " "))
+    return (
+        _spaced(from_anchor).startswith(F.get("phrases", 0))
+        & F.forall("phrases", lambda phrase: spaced.contains(phrase))
+        & ~F.exists("exclusions", lambda phrase: spaced.contains(phrase))
     )
-    return F.round(F.aggregate(F.array_compact(weights), F.lit(0.0), lambda a, b: a + b), 6)
+
+
+def _weight_in_order() -> Column:
+    """The greatest weight of the template's words that the passage has in the same order.
+
+    This is the usual table for a longest common subsequence, with a row per word of the passage.
+    """
+    wording = F.col("wording")
+
+    def next_row(row: Column, said: Column) -> Column:
+        def best_up_to(cells: Column, at: Column) -> Column:
+            gained = F.when(wording[at].word == said, row[at] + wording[at].weight)
+            return F.array_append(cells, F.greatest(row[at + 1], cells[at], gained))
+
+        places = F.sequence(F.lit(0), F.size(wording) - 1)
+        filled = F.aggregate(places, F.slice(row, 1, 1), best_up_to)
+        return F.when(F.array_contains(wording.word, said), filled).otherwise(row)
+
+    zeros = F.array_repeat(F.lit(0.0), F.size(wording) + 1).cast("array<double>")
+    last_row = F.aggregate(F.split("passage", " "), zeros, next_row)
+    is_verbatim = _spaced(F.col("passage")).contains(_spaced(F.array_join(wording.word, " ")))
+    return F.when(is_verbatim, 1.0).otherwise(F.round(F.array_max(last_row), 6))

@@ -6,14 +6,17 @@ between runs; the operators themselves return them whole.
 """
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.llm.contamination import benchmark_matches, flag_contaminated
+from packlens.llm.benchmark_index import index_benchmark
+from packlens.llm.contamination import benchmark_matches, flag_contaminated, item_leaks
 from packlens.llm.language import fit_language_model, identify_languages
-from packlens.llm.licences import scan_licences
+from packlens.llm.licence_templates import NAMES, NOTICES, LicenceTemplate
+from packlens.llm.licences import licence_word_counts, scan_licences
 from packlens.llm.manifest import build_manifest
 from packlens.llm.packing import pack_documents, sequence_pieces
 from packlens.llm.personal_data import find_personal_data, fit_tagger
@@ -25,6 +28,7 @@ from packlens.llm.repeats import remove_repeated_passages
 from packlens.llm.simhash import near_duplicate_groups
 from packlens.llm.token_files import read_token_files, write_token_files
 from packlens.session import output_folder
+from packlens.sources import files
 
 GOOD_QUALITY_SCORE = 0.7
 
@@ -101,9 +105,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(documents, model).select("doc_id", held_out(), "score", predicted)
 
 
-def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
-    """List every document's spans of personal data, and count those that fixed patterns found."""
-    tagger = fit_tagger(starter_examples(spark))
+def personal_data_report(
+    spark: SparkSession, folder: str, examples: DataFrame | None = None
+) -> DataFrame:
+    """List every document's spans of personal data, and count those that fixed patterns found.
+
+    The tagger learns from the labelled sentences in ``examples``, or else from the starter table.
+    """
+    tagger = fit_tagger(starter_examples(spark) if examples is None else examples)
     matched = F.filter("spans", lambda span: ~span.tagged)
 
     def count(kind: str) -> Column:
@@ -128,9 +137,29 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contaminated(documents, matches)
 
 
-def licence_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Label every document with the licences that it names or states."""
-    return scan_licences(read_table(spark, folder, "documents"))
+def benchmark_item_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Say for every benchmark item whether it can be searched, and how many documents hold it."""
+    benchmark = read_table(spark, folder, "benchmark")
+    index = index_benchmark(benchmark)
+    matches = benchmark_matches(read_table(spark, folder, "documents"), index)
+    return item_leaks(benchmark, index, matches)
+
+
+def licence_report(
+    spark: SparkSession,
+    folder: str,
+    notices: Sequence[LicenceTemplate] = NOTICES,
+    counts_dir: str | None = None,
+) -> DataFrame:
+    """Label every document with the licences that it names or states.
+
+    The licence words are counted into ``counts_dir``, unless an earlier scan has done that.
+    """
+    documents = read_table(spark, folder, "documents")
+    counts = output_folder(spark, counts_dir, "licence_word_counts")
+    if not files.matches_anything(spark, counts):
+        licence_word_counts(documents, [*NAMES, *notices]).write.parquet(counts)
+    return scan_licences(documents, notices=notices, word_counts=spark.read.parquet(counts))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Licence scans, against a plain search for the names and on edited notices."""
 
+import math
 import random
 import re
+from collections import Counter
+from functools import cache
 
 import pytest
 
-from packlens.llm.licence_templates import NOTICES, LicenceTemplate
-from packlens.llm.licences import scan_licences
+from packlens.llm.licence_templates import NAMES, NOTICES, LicenceTemplate
+from packlens.llm.licences import licence_word_counts, scan_licences
+from packlens.llm.queries import licence_report
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -37,6 +41,87 @@ def brute_force(text):
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
+def sliding_scan(texts):
+    """The labels and the best score of each text, from trying every template at every place."""
+    split = [re.findall(r"[a-z0-9\x80-\U0010FFFF]+", text.lower()) for text in texts]
+    counts = Counter(word for words in split for word in set(words))
+
+    def weight(word):
+        return 1 + math.log((1 + len(texts)) / (1 + counts[word]))
+
+    @cache
+    def in_order(wording, said):
+        if not wording or not said:
+            return 0
+        taken = weight(said[0]) + in_order(wording[1:], said[1:]) if wording[0] == said[0] else 0
+        return max(taken, in_order(wording[1:], said), in_order(wording, said[1:]))
+
+    def places(phrase, words):
+        return [at for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+
+    def scores(template, words):
+        for start in (at - template.anchor for at in places(template.phrases[0], words)):
+            end = start + len(template.words) + template.slack
+            near = words[max(0, start - template.slack) : end]
+            is_ruled_out = any(places(phrase, near) for phrase in template.exclusions)
+            if all(places(phrase, near) for phrase in template.phrases) and not is_ruled_out:
+                yield in_order((*template.words,), (*near,)) / sum(map(weight, template.words))
+
+    for words in split:
+        found = [(s, t.label) for t in (*NAMES, *NOTICES) for s in scores(t, words) if s >= 0.5]
+        yield ",".join(sorted({label for _, label in found})), max(found, default=[0])[0]
+
+
+def test_labels_and_scores_equal_a_sliding_scan(spark):
+    source = random.Random(9)
+
+    def edited(word):
+        return source.choice([*[word] * 20, "", "other", f"{word} more", f"not {word}"])
+
+    drawn = (" ".join(t.text for t in source.sample(NOTICES, 1 + n % 2)) for n in range(300))
+    sentences = [template.text for template in NOTICES if len(template.words) > 7] * 20
+    texts = [" ".join(map(edited, text.split())) for text in (*drawn, *sentences)]
+    found = sorted(scan_licences(documents(spark, texts)).collect())
+    labels, scores = zip(*sliding_scan(texts))
+    assert sum(0 < score < 0.999 for score in scores) > 40
+    assert [row.labels for row in found] == list(labels)
+    assert [row.score for row in found] == pytest.approx(scores, abs=1e-6)
+
+
+def test_the_more_specific_notice_displaces_the_general_one(spark):
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    expected = {
+        commons.format("Attribution"): "cc-by",
+        commons.format("Attribution-NoDerivatives"): "cc-by-nd",
+        commons.format("Attribution-NonCommercial"): "cc-by-nc",
+        commons.format("Attribution-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+        commons.format("Attribution-Non-Commercial-Share Alike"): "cc-by-nc-sa",
+        commons.format("Attribution").replace("is licensed", "is not licensed"): "",
+        "CC BY-NC-ND 4.0": "cc-by,cc-by-nc-nd",
+        "either CC BY-NC, CC BY-NC-SA": "cc-by,cc-by-nc,cc-by-nc-sa",
+        "// SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0",
+        "SPDX-License-Identifier: (LGPL-2.1-or-later OR BSD-3-Clause)": "bsd,lgpl",
+        "Permission is hereby granted by the authors, free of charge, to any natural or legal "
+        "person obtaining a full copy of this software and its associated documentation": "mit",
+    }
+    found = sorted(scan_licences(documents(spark, list(expected))).collect())
+    assert [row.labels for row in found] == list(expected.values())
+    assert found[-1].score > 0.9
+
+
+def test_stored_word_counts_spare_a_pass_over_the_texts(spark, sample_dir, tmp_path):
+    first = sorted(licence_report(spark, sample_dir, counts_dir=tmp_path / "counts").collect())
+    again = licence_report(spark, sample_dir, counts_dir=tmp_path / "counts")
+    assert plan_of(again).count("FileScan") == 1 and sorted(again.collect()) == first
+
+    counts = spark.read.parquet(f"{tmp_path}/counts")
+    assert counts.where("word = ''").first().documents == len(first)
+    unreadable = spark.range(1).selectExpr("id AS doc_id", "string(raise_error('read')) AS text")
+    assert "labels" in scan_licences(unreadable, word_counts=counts).columns
+    with pytest.raises(ValueError, match="other templates"):
+        scan_licences(unreadable, word_counts=licence_word_counts(documents(spark, []), NAMES))
+
+
 def test_names_are_found_wherever_their_words_stand_in_a_row(spark, sample_dir):
     source = random.Random(6)
     bits = ["GNU General ", "public ", "License", "licensé ", "MIT-", "cc_", "BY"]
@@ -60,7 +145,7 @@ def test_every_notice_is_recognised(spark):
 
 
 def test_a_notice_may_be_edited_but_not_in_its_key_phrases(spark):
-    (notice,) = (template.text for template in NOTICES if template.label == "bsd")
+    notice = next(template.text for template in NOTICES if template.label == "bsd")
     texts = [
         notice.replace("following", "listed").replace("Redistribution and use", "Use"),
         notice.replace("conditions are met", "three conditions hold"),
