@@ -1,9 +1,4 @@
-"""A learned quality score: random-indexing word vectors, pooled and fed to a small network.
-
-In random indexing every word has a fixed sparse random index vector, and its word vector is the
-sum of the index vectors of the words seen beside it. Words that keep similar company so get
-similar vectors, from one additive pass over the corpus and without labels.
-"""
+"""A learned quality score: random-indexing word vectors, pooled and fed to a small network."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -14,58 +9,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packlens.llm.texts import Words, map_texts, whole_text
-from packlens.llm.training import descend, labelled_sample, sum_over_texts
-
-# The entries of an index vector that are not 0. Each is placed by 8 bits of the word's hash.
-INDEX_ENTRIES = (1.0, -1.0, 1.0, -1.0)
+from packlens.llm.texts import map_texts
+from packlens.llm.training import descend, labelled_sample
+from packlens.llm.word_vectors import MAX_WORDS, WordVectors, learn_word_vectors, words_of
 
 WORDS_PER_STEP = 4096
 CALIBRATION_EVERY = 5
 WEIGHT_DECAY = 3e-3
 
 
-def learn_word_vectors(
-    documents: DataFrame, *, slots: int = 1 << 15, width: int = 64, reach: int = 2
-) -> np.ndarray:
-    """Learn vectors of ``width`` numbers from each word's neighbours within ``reach`` in all texts.
-
-    Words are runs of letters and digits, or of other visible characters, with their case. They
-    are hashed into ``slots`` rows, so the table has the same size for any corpus.
-    """
-    if width > 256:
-        raise ValueError("width must be 256 at the most")
-
-    def add_contexts(contexts: np.ndarray, block: pa.RecordBatch) -> None:
-        words = Words(block["text"], _character_class)
-        hashes = words.hashes()
-        rows = _slots_of(hashes, slots) * width
-        places = [(hashes >> 8 * entry & 0xFF) * width >> 8 for entry in range(len(INDEX_ENTRIES))]
-        for distance in range(1, reach + 1):
-            same_text = words.owners[distance:] == words.owners[:-distance]
-            for sign, place in zip(INDEX_ENTRIES, places):
-                columns, amounts = place.view(np.int64), sign * same_text
-                np.add.at(contexts.ravel(), rows[distance:] + columns[:-distance], amounts)
-                np.add.at(contexts.ravel(), rows[:-distance] + columns[distance:], amounts)
-
-    texts = documents.select(whole_text())
-    vectors = _unit_rows(sum_over_texts(texts, add_contexts, (slots, width)))
-    # All words stand beside the commonest words; what tells them apart is the rest.
-    seen = vectors.any(axis=1, keepdims=True)
-    return _unit_rows(vectors - seen * vectors.sum(axis=0) / max(seen.sum(), 1)).astype(np.float32)
-
-
-def pool_texts(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+def pool_texts(texts: pa.Array, vectors: WordVectors) -> np.ndarray:
     """Per text: the mean word vector, the mean product of neighbours' vectors, and the log length.
 
     The product shows what a mean cannot, such as a word that follows itself.
     """
-    words = Words(texts, _character_class)
-    slots = _slots_of(words.hashes(), len(vectors))
-    sums = np.zeros((len(texts), 2, vectors.shape[1]))
+    words = words_of(texts)
+    matrix, rows = vectors.for_words(words)
+    sums = np.zeros((len(texts), 2, vectors.width))
     for total, (start, end) in zip(sums, pairwise(words.bounds.tolist())):
         for at in range(start, end, WORDS_PER_STEP):
-            some = vectors.take(slots[at : min(end, at + WORDS_PER_STEP + 1)], axis=0)
+            some = matrix.take(rows[at : min(end, at + WORDS_PER_STEP + 1)], axis=0)
             total[0] += some[:WORDS_PER_STEP].sum(axis=0)
             total[1] += np.einsum("ij,ij->j", some[:-1], some[1:])
     means = sums.reshape(len(texts), -1) / np.maximum(words.counts, 1)[:, None]
@@ -134,7 +97,7 @@ class Network:
 class QualityModel:
     """The word vectors and the network that reads them."""
 
-    vectors: np.ndarray
+    vectors: WordVectors
     network: Network
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -148,6 +111,8 @@ def fit_quality_model(
     labels: DataFrame,
     *,
     max_examples: int = 20_000,
+    max_words: int = MAX_WORDS,
+    width: int = 64,
     hidden: int = 32,
     seed: int = 0,
 ) -> QualityModel:
@@ -155,8 +120,9 @@ def fit_quality_model(
 
     ``labels`` holds ``doc_id`` and ``quality``; a label other than 0 or 1, or without a document,
     is passed over. Every fifth example is kept from the fit and sets the temperature.
+    ``max_words`` and ``width`` bound the table of word vectors, as ``learn_word_vectors`` says.
     """
-    vectors = learn_word_vectors(documents)
+    vectors = learn_word_vectors(documents, max_words=max_words, width=width)
     shared = documents.sparkSession.sparkContext.broadcast(vectors)
     usable = labels.where(F.col("quality").isin(0, 1)).selectExpr("doc_id", "quality AS label")
 
@@ -167,7 +133,7 @@ def fit_quality_model(
     examples = map_texts(sample, pooled, "features array<float>", keep=order).toArrow()
     examples = examples.sort_by([(column, "ascending") for column in order])
     features = examples["features"].combine_chunks().flatten().to_numpy()
-    features = features.reshape(len(examples), 2 * vectors.shape[1] + 1)
+    features = features.reshape(len(examples), 2 * vectors.width + 1)
     targets = examples["label"].to_numpy().astype(float)
     spare = np.arange(1, len(targets) + 1) % CALIBRATION_EVERY == 0
     network = Network.fit(features[~spare], targets[~spare], hidden, seed)
@@ -180,23 +146,12 @@ def score_quality(
     """Give every row the probability of label 1 as ``score``, beside the columns to ``keep``.
 
     Only the text counts, so repeated rows get equal scores. A text that is null or has no word
-    scores 0. A model that saw no label gives every other text 0.5.
+    scores 0. A model that saw no label gives every other text 0.5. Texts of any length are pooled
+    whole, a kept column named ``score`` gives way, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return map_texts(documents, lambda texts: [shared.value.scores(texts)], "score double", keep)
 
 
-def _character_class(character: str) -> int:
-    return 0 if character.isspace() else 1 if character.isalnum() else 2
-
-
-def _slots_of(hashes: np.ndarray, slots: int) -> np.ndarray:
-    return ((hashes >> 32) * slots >> 32).view(np.int64)
-
-
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
-
-
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)

@@ -1,36 +1,87 @@
 """The quality model: its word vectors, its calibration and its accuracy on held-out labels."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from packlens.llm import quality_model
-from packlens.llm.quality_model import (
-    Network,
-    fit_quality_model,
-    learn_word_vectors,
-    pool_texts,
-    score_quality,
-)
-from packlens.llm.queries import quality_scores
+from packlens.llm.quality_model import Network, fit_quality_model, pool_texts, score_quality
+from packlens.llm.queries import held_out, quality_scores, read_table
+from packlens.llm.word_vectors import learn_word_vectors
 from packlens.session import small_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows, with_clashing_columns
 
 LABELS = "doc_id long, quality int"
 
 
+def plain_features(texts, min_texts, width=64):
+    """The table of word vectors and each text's pooled features, word by word."""
+    split = [re.findall(r"[^\W_]+|(?:[^\w\s]|_)+", text) for text in texts]
+
+    def unit(vector):
+        return vector / (np.linalg.norm(vector) or 1)
+
+    def direction(word, among):
+        total = np.zeros(width)
+        for words in among:
+            for at in (at for at, own in enumerate(words) if own == word):
+                for neighbour in words[max(0, at - 2) : at] + words[at + 1 : at + 3]:
+                    places = xxh64_intdigest(neighbour.encode()).to_bytes(8, "little")
+                    for place, sign in zip(places, (1, -1, 1, -1)):
+                        total[place * width // 256] += sign
+        return unit(total)
+
+    def vector(word, words):
+        own = table[word] if word in table else direction(word, [words])
+        return unit(own - centre) if own.any() else own
+
+    counts = Counter(word for words in split for word in set(words))
+    table = {word: direction(word, split) for word, count in counts.items() if count >= min_texts}
+    centre, features = np.mean([own for own in table.values() if own.any()], axis=0), []
+    for words in split:
+        vectors = np.array([vector(word, words) for word in words]).reshape(-1, width)
+        sums = np.concatenate([vectors.sum(axis=0), (vectors[1:] * vectors[:-1]).sum(axis=0)])
+        features.append([*sums / max(len(words), 1), np.log1p(len(words))])
+    return table, np.array(features)
+
+
+@pytest.mark.parametrize("max_words", [10_000, 100])
+def test_vectors_pooling_and_scores_equal_plain_loops(spark, max_words):
+    texts = [prose(n, 1 + 2 * n) + " !!," * (n % 2) for n in range(40)] + ["", "alone", "a a a"]
+    labels = small_table(spark, [(n, n % 2) for n in range(40)], LABELS)
+    corpus = documents(spark, texts).repartition(3)
+    model = fit_quality_model(corpus, labels, max_words=max_words)
+    table, features = plain_features(texts, model.vectors.min_texts)
+    assert len(model.vectors) == len(table) <= max_words
+    if model.vectors.min_texts > 2:
+        assert len(plain_features(texts, model.vectors.min_texts - 1)[0]) > max_words
+    assert pool_texts(pa.array(texts), model.vectors) == pytest.approx(features, abs=1e-3)
+
+    network, (first, first_bias, second, second_bias) = model.network, model.network.layers
+    for row in score_quality(corpus, model).collect():
+        scaled = (features[row.doc_id] - network.centre) / network.spread
+        hidden = [max(0, scaled @ weights + bias) for weights, bias in zip(first.T, first_bias)]
+        odds = np.exp((hidden @ second + second_bias[0]) / network.temperature)
+        assert row.score == pytest.approx(bool(texts[row.doc_id]) * odds / (1 + odds), abs=0.01)
+
+
 def test_words_in_the_same_company_get_the_same_vector(spark):
     texts = ["the old cat sleeps here", "the old dog sleeps here", "buy cheap pills now", None]
     table = documents(spark, texts * 5)
     vectors = learn_word_vectors(table)
-    cat, dog, pills = pool_texts(pa.array(["cat", "dog", "pills"]), vectors)[:, : vectors.shape[1]]
-    assert cat @ dog == pytest.approx(1) and abs(cat @ pills) < 0.5
-    assert np.array_equal(vectors, learn_word_vectors(table.repartition(3)))
+    cat, dog, pills = pool_texts(pa.array(["cat", "dog", "pills"]), vectors)[:, : vectors.width]
+    assert cat.any() and np.array_equal(cat, dog) and abs(cat @ pills) < 0.5
+    assert np.array_equal(vectors.vectors, learn_word_vectors(table.repartition(3)).vectors)
 
 
-def test_long_texts_are_pooled_in_steps_without_loss(monkeypatch):
-    vectors = np.random.default_rng(0).normal(size=(50, 4)).astype(np.float32)
+def test_long_texts_are_pooled_in_steps_without_loss(spark, monkeypatch):
     texts = pa.array([prose(seed, 7 * seed) for seed in range(5)])
+    vectors = learn_word_vectors(documents(spark, texts.to_pylist()), width=4)
     at_once = pool_texts(texts, vectors)
     monkeypatch.setattr(quality_model, "WORDS_PER_STEP", 3)
     assert pool_texts(texts, vectors) == pytest.approx(at_once, abs=1e-6)
@@ -46,13 +97,19 @@ def test_the_network_learns_a_curved_boundary_and_its_temperature_the_noise():
     assert network.calibrated(features[3000:], noisy).temperature == pytest.approx(4, rel=0.15)
 
 
-def test_held_out_labels_are_predicted_with_honest_probabilities(spark, sample_dir):
+def test_held_out_labels_are_predicted_honestly_and_never_read(spark, sample_dir, tmp_path):
     found = by_id(quality_scores(spark, sample_dir))
     pairs = [(found[row["doc_id"]], row["quality"]) for row in sample_rows(sample_dir, "labels")]
-    held_out = [(row, quality) for row, quality in pairs if row.held_out]
-    assert len(found) == 1000 and len(held_out) > 80
-    assert np.mean([row.predicted == quality for row, quality in held_out]) > 0.96
-    assert abs(np.mean([row.score - quality for row, quality in held_out])) < 0.04
+    unseen = [(row, quality) for row, quality in pairs if row.held_out]
+    assert len(found) == 1000 and len(unseen) > 80
+    assert np.mean([row.predicted == quality for row, quality in unseen]) > 0.96
+    assert abs(np.mean([row.score - quality for row, quality in unseen])) < 0.04
+
+    flipped = F.when(held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels = read_table(spark, sample_dir, "labels").withColumn("quality", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, sample_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    assert by_id(quality_scores(spark, tmp_path)) == found
 
 
 def test_odd_rows_and_labels_give_defined_scores(spark):
