@@ -95,7 +95,8 @@ def find_personal_data(
     and the like; spans that overlap become one, named after the first.
 
     A null or empty text has no spans and is redacted to the empty text. Only the text counts, so
-    repeated rows get equal results. The columns to ``keep`` are passed on.
+    repeated rows get equal results. Texts of any length are searched whole, and an empty table
+    gives no rows. The columns to ``keep`` are passed on, unless they have the name of a new one.
     """
 
     def find(texts: pa.Array) -> tuple[list, list]:
@@ -106,6 +107,35 @@ def find_personal_data(
     return map_texts(documents, find, FOUND, keep)
 
 
+def evaluate_tagger(examples: DataFrame, tagger: Tagger) -> DataFrame:
+    """Measure, per ``kind``, how well the patterns and a tagger find the ``spans`` of ``examples``.
+
+    ``recall`` is the share of the ``labelled`` spans that one span found covers whole, so that
+    redaction leaves nothing of them. ``precision`` is the share of the spans ``found`` that overlap
+    a labelled one of their kind. Either is null if there is no such span.
+    """
+    labelled = examples.select("text", F.coalesce("spans", F.array()).alias("labelled"))
+    outcomes = """inline(concat(
+        transform(labelled, wanted -> struct(wanted.kind, false AS is_found,
+            exists(spans, span -> span.start <= wanted.start AND wanted.end <= span.end) AS hit)),
+        transform(spans, span -> struct(span.kind, true AS is_found,
+            exists(labelled, wanted -> wanted.kind = span.kind
+                AND wanted.start < span.end AND span.start < wanted.end) AS hit))
+    ))"""
+    is_found, hit = F.col("is_found"), F.col("hit").cast("double")
+    return (
+        find_personal_data(labelled, tagger, keep=["labelled"])
+        .selectExpr(outcomes)
+        .groupBy("kind")
+        .agg(
+            F.count_if(~is_found).alias("labelled"),
+            F.count_if(is_found).alias("found"),
+            F.avg(F.when(is_found, hit)).alias("precision"),
+            F.avg(F.when(~is_found, hit)).alias("recall"),
+        )
+    )
+
+
 def redact(text: str, spans: Sequence[Span]) -> str:
     """Replace the spans of ``text`` by the names of their kinds."""
     parts, reached = [], 0

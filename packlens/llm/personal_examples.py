@@ -17,9 +17,10 @@ EXAMPLES = "text string, spans array<struct<kind: string, start: int, end: int>>
 # Words that announce personal data, or that show a number to be harmless.
 CUES = (
     *("mr", "mrs", "ms", "prof", "herr", "frau", "mme", "señor", "señora", "name", "name:"),
+    *("dr", "miss", "patient"),
     *("phone", "tel", "mobile", "fax", "call", "ssn", "iban"),
     *("token", "secret", "password", "api_key", "bearer"),
-    *("street", "avenue", "road", "lane", "boulevard"),
+    *("street", "avenue", "road", "lane", "boulevard", "st", "ave", "rd", "blvd"),
     *("version", "isbn", "order", "commit", "sha256"),
 )
 
@@ -46,18 +47,24 @@ FORMS = (
         ("(999) 999-9999", "999-999-9999", "999.999.9999"),
     ),
     ("phone", ("Tel. ", "phone: ", "mobile ", "Fax: "), ("9999 999999", "999/99999999", "9" * 10)),
+    ("phone", ("", "on ", "call "), ("999 9999 9999", "9-999-999-9999")),
+    ("phone", ("Tel. ", "phone: ", "Mobile "), ("999 99999999", "99999 999999", "9999 999 999")),
     ("national_id", ("", "SSN ", "ssn: ", "SSN is "), ("999-99-9999",)),
     ("bank_account", ("", "IBAN ", "IBAN is "), ("UU" + "9" * 20, "UU99 9999 9999 9999 9999 99")),
+    ("bank_account", ("", "IBAN "), ("UU99UUUU" + "9" * 14, "UU99 UUUU 9999 9999 9999 99")),
     ("secret", ('token = "', "secret: ", "api_key = '", "Bearer "), ("H" * 40, "H" * 32, "Z" * 24)),
     ("secret", ("password: ", "password = ", "password is "), ("W99", "w9w9", "ZZZZ9ZZZZZZZ")),
     ("secret", ("",), ("AKIA" + "V" * 16, "ghp_" + "Z" * 36, "sk-" + "Z" * 32)),
     ("name", ("Mr. ", "Mrs. ", "Ms ", "Prof. ", "name: ", "my name is "), ("W", "W W")),
+    ("name", ("Dr. ", "Dr ", "Miss ", "Mr ", "Mrs "), ("W", "W W", "W-W", "U'W", "W W-W")),
+    ("name", ("Patient ", "patient "), ("W W",)),
     ("name", ("Herr ", "Frau ", "Mme ", "señor ", "señora "), ("W", "W W")),
     (
         "address",
         ("",),
         ("99 W Street", "9 W Avenue", "999 W Road", "99 W Lane", "9999 W Boulevard"),
     ),
+    ("address", ("",), ("99 W St", "999 W Ave", "9 W Rd", "9999 W Blvd")),
     (None, ("", "version ", "Version "), ("9", "9.9", "9.99.9", "v9.9")),
     (None, ("", "ISBN ", "order "), ("999-9-99-999999-9", "9" * 8, "9" * 10, "#99999")),
     (None, ("", "commit ", "sha256 "), ("H" * 7, "H" * 40, "H" * 64)),
@@ -65,6 +72,7 @@ FORMS = (
     (None, ("",), ("9", "99", "999", "9999", "99%", "$99.99", "9,999,999", "999 999", "99 W 9999")),
     (None, ("",), ("W W", "W W W W", "UUU W W W", "UU UU-UU 9.9", "99 W W", "w = w", "w-w")),
     (None, ("",), ("W Street", "W Avenue", "W Road", "W Lane", "W Boulevard", "w street")),
+    (None, ("",), ("W St", "W st", "w st", "St. W", "W Ave", "W Rd", "W Blvd", "99 w st")),
 )
 
 # The forms of the words in harmless text: prose, headings, source code, junk, and rows of figures.

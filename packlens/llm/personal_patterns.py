@@ -28,7 +28,7 @@ def pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def is_valid(kind: str, value: str) -> bool:
-    """Whether ``value`` is possible for its kind; names, addresses and secrets have no check."""
+    """Whether ``value`` is possible for its kind; names and secrets have no check."""
     numbers = regex.findall("[0-9]+", value)
     digits = "".join(numbers)
     if kind == "ip":
@@ -37,6 +37,8 @@ def is_valid(kind: str, value: str) -> bool:
         return 16 <= len(digits) <= 19 and luhn_sum(digits) % 10 == 0
     if kind == "email":
         return "@" in value[1:] or "[at]" in value[1:]
+    if kind == "address":
+        return bool(numbers) and not value.islower()
     if kind == "bank_account":
         return _is_iban(value.replace(" ", ""))
     return kind != "phone" or 8 <= len(digits) <= 15

@@ -13,12 +13,13 @@ import pyarrow as pa
 import pytest
 
 from packlens.llm.crf import ChainModel, SparseMatrix
-from packlens.llm.personal_data import Span, find_personal_data, fit_tagger, redact
+from packlens.llm.personal_data import Span, evaluate_tagger, find_personal_data, fit_tagger, redact
 from packlens.llm.personal_examples import EXAMPLES, starter_examples
 from packlens.llm.personal_patterns import pattern_spans
 from packlens.llm.queries import personal_data_report
 from packlens.session import small_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows, with_clashing_columns
+from tests.llm.written_sentences import labelled_sentences
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -106,6 +107,25 @@ def test_new_sentences_of_the_same_forms_are_tagged_rightly(spark, tagger):
     assert np.mean([found == wanted for found, wanted in zip(kinds, truth)]) > 0.98
 
 
+def test_an_evaluation_counts_whole_covers_and_overlaps(spark, tagger):
+    examples = [
+        ("a@example.com or b@example.com", [("email", 0, 13)]),
+        ("see c@example.com!", [("email", 0, 17), ("name", 17, 18)]),
+        ("192.0.2.1", None),
+    ]
+    assert sorted(evaluate_tagger(small_table(spark, examples, EXAMPLES), tagger).collect()) == [
+        ("email", 2, 3, 2 / 3, 0.5),
+        ("ip", 0, 1, 0, None),
+        ("name", 1, 0, None, 0),
+    ]
+
+
+def test_precision_and_recall_on_written_sentences(spark, tagger):
+    rows = evaluate_tagger(small_table(spark, labelled_sentences(), EXAMPLES), tagger).collect()
+    assert len(rows) == 9 and min(row.precision for row in rows) > 0.9
+    assert all(row.recall > (0.4 if row.kind == "address" else 0.65) for row in rows)
+
+
 def test_harmless_and_odd_texts_stay_as_they_are(spark, tagger):
     texts = [
         *ODD_TEXTS,
