@@ -2,5 +2,6 @@
 
 They read ``doc_id`` (an integer) and ``text`` from their input and ignore its other columns, so
 those may have any names. A null text counts as empty, every text is processed whole, and an empty
-table gives an empty result. Nothing else in the library depends on this package.
+table gives an empty result. A text is never split over tasks, and one that works on it in Python
+needs up to some forty times its size. Nothing else in the library depends on this package.
 """

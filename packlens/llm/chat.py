@@ -88,6 +88,7 @@ def format_conversations(
 
     A null text or role is empty, turns without a number come last, and rows without a ``conv_id``
     form one conversation. Ties go by role and then text, and a repeated row is a turn each time.
+    Texts of any length are kept whole, other columns are ignored, and an empty table gives no rows.
     """
     turn, side = F.struct("unnumbered", "turn", "role", "text"), F.col("side")
     own_turns = F.sort_array(F.collect_list(F.when(side == 0, turn)))

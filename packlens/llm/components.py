@@ -61,5 +61,5 @@ def _leaders(links: DataFrame, shares: int, step: int) -> DataFrame:
         return pa.table({"node": nodes, "leader": nodes[leaders], "rank": ranks[leaders]})
 
     dealt = links.withColumn("group", F.pmod(F.xxhash64("one", "other"), F.lit(shares)))
-    offered = map_groups(dealt, lead_share, "node long, leader long, rank long")
+    offered = map_groups(dealt, lead_share, "node long, leader long, rank long", shares)
     return offered.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))

@@ -132,7 +132,8 @@ def identify_languages(
 
     Only the text counts, so repeated rows get equal answers. A text that is null or has no letter
     is ``und`` with score 0, as is every text if the model knows no language. Of languages that
-    tie, the first in alphabetical order wins.
+    tie, the first in alphabetical order wins. Texts of any length are judged whole, a kept column
+    with the name of a new one gives way to it, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     columns = "lang_pred string, score double"

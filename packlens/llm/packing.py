@@ -88,7 +88,9 @@ def pack_documents(
     Documents are dealt by a hash into pools with about ``pool_bytes`` of text, which mixes the
     sources and makes the result independent of the input's order and partitions. Each pool is
     packed with less than one sequence of padding; equal lengths go by ``doc_id``. A null or empty
-    text is ``end_id`` alone. Every row is packed, also one that is repeated or has no id.
+    text is ``end_id`` alone. Every row is packed, also one that is repeated or has no id. A very
+    long text is cut into as many pieces as it needs. Other columns are ignored, and an empty table
+    gives no sequences.
     """
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
@@ -125,7 +127,7 @@ def pack_documents(
         whole_text(),
         F.pmod(F.xxhash64(documents["doc_id"], documents["text"]), F.lit(pools)).alias("group"),
     )
-    return map_groups(rows, pack_pool, SEQUENCES)
+    return map_groups(rows, pack_pool, SEQUENCES, pools)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def build_ledger(documents: DataFrame, output_dir: str | None = None) -> DataFra
     - ``n_repeat_words``: the words in runs of eight that the text has twice or more.
     - ``n_letter_words``: the words with a letter; ``n_capital_words``: those in capitals only.
 
-    All are 0 for a null or empty text, which fails only as ``too_short``.
+    All are 0 for a null or empty text, which fails only as ``too_short``. Texts of any length are
+    measured whole, other columns are ignored, and an empty table gives an empty ledger.
     """
     measured = map_texts(documents, _measure, ", ".join(f"{name} long" for name in MEASUREMENTS))
     failures = sum(F.expr(fails).cast("long") * BITS[name] for name, fails in RULES.items())

@@ -53,6 +53,8 @@ def remove_repeated_passages(
 
     A null text is empty, and a text shorter than the window stays whole. Rows without an id are
     left out. Rows that share an id are one document, whose text is the largest once compressed.
+    Texts of any length are searched whole, other columns are ignored, and an empty table gives no
+    rows.
 
     ``suffixes_per_merge`` bounds a task's memory, and ``max_fan_out`` the number of pieces into
     which a run is dealt; a larger corpus is merged in several levels. Neither changes the result.
@@ -87,8 +89,8 @@ def remove_repeated_passages(
     # Sorted input makes a task that is run again deal out the very same runs.
     runs = map_batches(texts.sortWithinPartitions("doc_id"), sort_and_deal, RUNS)
     for _ in range(exchange.levels - 1):
-        runs = map_groups(runs, merge_and_deal, RUNS)
-    spans = map_groups(runs, merge_and_report, "doc_id long, span long")
+        runs = map_groups(runs, merge_and_deal, RUNS, exchange.groups)
+    spans = map_groups(runs, merge_and_report, "doc_id long, span long", exchange.groups)
     per_text = spans.repartition("doc_id").groupBy("doc_id").agg(F.array_agg("span").alias("spans"))
     return _cut_out(texts.join(per_text, "doc_id", "left"))
 
@@ -105,13 +107,17 @@ class _Exchange:
         levels = max(1, math.ceil(math.log(groups, max_fan_out)))
         return cls(math.ceil(groups ** (1 / levels)), levels)
 
+    @property
+    def groups(self) -> int:
+        return self.fan_out**self.levels
+
     def deal(self, suffixes: np.ndarray, shared: np.ndarray, origin: int) -> pa.RecordBatch:
         """Split sorted suffixes into one encoded run for each group that follows ``origin``.
 
         A suffix whose windows all repeat others here needs no further comparing. It drops its
         bytes and may go anywhere, so the copies of a text never pile up in one group.
         """
-        groups, windows = self.fan_out**self.levels, suffixes["farthest"] - suffixes["nearest"] + 1
+        groups, windows = self.groups, suffixes["farthest"] - suffixes["nearest"] + 1
         settled = np.count_nonzero(repeated_windows(suffixes, shared), axis=1) == windows
         routes = np.where(settled, _own_routes(suffixes, origin), suffixes["route"]) % groups
         suffixes["settled"] = settled

@@ -24,6 +24,8 @@ from packlens.session import materialize
 
 HASH_SEED = 42
 ROWS_PER_GROUP = 100_000
+# Bare ids, of which this many take some 64 MB in a broadcast.
+BROADCAST_IDS = 2_000_000
 
 # More bands are taken while a bucket would hold more fingerprints than this by chance alone.
 CHANCE_BUCKET_SIZE = 1024
@@ -50,7 +52,8 @@ def near_duplicate_groups(
     Fingerprints that differ in ``radius`` bits or fewer are linked, and a group is everything that
     links connect. Its id is its smallest ``doc_id``. Texts without words have equal fingerprints,
     as have repeated rows, and so share a group. Rows without an id are grouped like all others;
-    only a group without any id has a null ``component_id``.
+    only a group without any id has a null ``component_id``. Texts of any length are hashed whole,
+    other columns are ignored, and an empty table gives no rows.
 
     Equal fingerprints are merged before any comparing. A bucket with more than ``tile_size``
     distinct ones is compared tile by tile in many tasks, which does not change the result.
@@ -70,16 +73,21 @@ def keep_one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """Keep the document with the smallest id of each group, with all of its columns.
 
     Rows without an id go. Of rows that share a kept id, one with the greatest text stays.
+    ``groups`` must have a row for every row of the documents. Texts are shuffled only if they share
+    an id, or if more than ``BROADCAST_IDS`` ids lose their place.
     """
-    firsts = groups.where("doc_id = component_id").select("doc_id")
+    is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
+    fates = groups.dropna(subset="doc_id").groupBy("doc_id").agg(is_first, F.count("*").alias("n"))
+    exceptions = materialize(fates.where("NOT is_first OR n > 1"))
+    rows = documents.select("doc_id", F.struct("*").alias("row")).dropna(subset="doc_id")
+    excepted = broadcast_if_small(exceptions.select("doc_id"), BROADCAST_IDS)
+    kept = rows.join(excepted, "doc_id", "left_anti").select("row.*")
+    repeated = exceptions.where("is_first").select("doc_id")
+    if repeated.isEmpty():
+        return kept
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    return (
-        documents.select("doc_id", F.struct("*").alias("row"))
-        .join(firsts, "doc_id", "left_semi")
-        .withColumn("copy", copy)
-        .where("copy = 1")
-        .select("row.*")
-    )
+    copies = rows.join(broadcast_if_small(repeated, BROADCAST_IDS), "doc_id", "left_semi")
+    return kept.union(copies.withColumn("copy", copy).where("copy = 1").select("row.*"))
 
 
 def _simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -134,8 +142,9 @@ def _spanning_links(distinct: DataFrame, radius: int, tile_size: int) -> DataFra
     )
     repeats = crowded.agg(F.sum(F.col("slices") ** 2)).first()[0] or 0
     needed = math.ceil((count * len(masks) + repeats * tile_size) / ROWS_PER_GROUP)
-    dealt = tiled.withColumn("group", F.pmod("tile", F.lit(max(needed, shuffle_tasks(tiled)))))
-    return map_groups(dealt, lambda tiles: _link_tiles(tiles, radius), "one long, other long")
+    groups = max(needed, shuffle_tasks(tiled))
+    dealt = tiled.withColumn("group", F.pmod("tile", F.lit(groups)))
+    return map_groups(dealt, lambda tiles: _link_tiles(tiles, radius), "one long, other long", groups)
 
 
 def _link_tiles(tiles: pa.Table, radius: int) -> pa.Table:

@@ -1,5 +1,6 @@
 """Running Arrow functions in tasks, which can then import this package."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -12,6 +13,9 @@ from packlens.session import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
+# A lost task repeats no more than this, however large the input is.
+MAX_GROUPS_PER_TASK = 8
+
 
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a column list such as ``"doc_id long, score double"``."""
@@ -27,18 +31,18 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, function: Callable[[pa.Table], pa.Table], columns: str
+    rows: DataFrame, function: Callable[[pa.Table], pa.Table], columns: str, groups: int
 ) -> DataFrame:
     """Turn the rows of each ``group`` into a table of ``columns``.
 
-    The groups are numbered from 0, and each must fit in a task's memory. They are dealt to the
+    The ``groups`` are numbered from 0, and each must fit in a task's memory. They are dealt to the
     tasks in turn, because a hash would give some tasks several times their share.
     """
     ship_library(rows.sparkSession)
-    tasks = shuffle_tasks(rows)
+    tasks = max(shuffle_tasks(rows), math.ceil(groups / MAX_GROUPS_PER_TASK))
     dealt = rows.withColumn("task", (F.col("group") % tasks).cast("int"))
-    groups = dealt.repartitionById(tasks, "task").groupBy("task", "group")
-    return groups.applyInArrow(function, columns)
+    grouped = dealt.repartitionById(tasks, "task").groupBy("task", "group")
+    return grouped.applyInArrow(function, columns)
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 from hashlib import sha256
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from packlens.llm.chat import INSTRUCT, ChatTemplate, format_conversations, parse_turns
 from packlens.llm.chat_digests import conversation_digests
+from packlens.llm.queries import read_table
 from packlens.session import materialize, small_table
-from tests.llm.support import ODD_TEXTS, plan_of, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, plan_of, sample_rows, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -131,3 +133,12 @@ def test_no_turns_give_no_conversations(spark):
 def test_a_template_that_cannot_be_read_back_is_refused(markers):
     with pytest.raises(ValueError, match="told apart"):
         ChatTemplate("<s>", {"user": markers})
+
+
+def test_the_sample_conversations_read_back_as_their_rows(spark, sample_dir):
+    said = defaultdict(list)
+    for row in sorted(sample_rows(sample_dir, "conversations"), key=lambda row: row["turn"]):
+        said[row["conv_id"]].append((row["role"], row["text"]))
+    formatted = format_conversations(read_table(spark, sample_dir, "conversations"))
+    found = {row.conv_id: row[1:5] for row in conversation_digests(formatted).collect()}
+    assert found == {conv_id: digests(turns) for conv_id, turns in said.items()}

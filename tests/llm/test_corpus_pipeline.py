@@ -5,11 +5,15 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from packlens.llm.language import fit_language_model
 from packlens.llm.queries import default_tokenizer
 from packlens.session import small_table
 from tests.llm.support import by_id, documents, prose, with_clashing_columns
 
 ITEM = prose(500, 25)
+LONG = prose(26, 100_000)
+# Null, empty and very long texts, a repeated row, and a row without an id.
+EDGE_ROWS = [(1, None), (2, ""), (3, LONG), (4, "kalo mi"), (4, "kalo mi"), (None, "nesu zo")]
 
 
 def write_tables(spark, folder, table):
@@ -19,6 +23,62 @@ def write_tables(spark, folder, table):
     return str(folder)
 
 
+def staged(spark, stage, rows, folder=None):
+    """The rows that a stage leaves of ``doc_id`` and ``text``, beside columns that it must keep."""
+    table = small_table(spark, rows, "doc_id long, text string").selectExpr("*", "'aa' AS lang")
+    table = with_clashing_columns(table)
+    result = stage(spark, table, folder)
+    assert result.dtypes == table.dtypes
+    return sorted((row[:2] for row in result.collect()), key=lambda row: row[0] or np.inf)
+
+
+def test_the_language_stage_drops_only_texts_without_letters(spark):
+    assert staged(spark, corpus_pipeline.keep_known_languages, EDGE_ROWS) == EDGE_ROWS[2:]
+
+
+def test_the_duplicate_stage_keeps_one_empty_text_and_one_of_repeated_rows(spark):
+    kept = staged(spark, corpus_pipeline.drop_near_duplicates, EDGE_ROWS)
+    assert kept == [(1, None), (3, LONG), (4, "kalo mi")]
+
+
+def test_the_benchmark_stage_keeps_empty_texts_and_reads_long_ones_to_the_end(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, documents(spark, []))
+    rows = [*EDGE_ROWS, (5, f"{LONG} {ITEM}"), (6, ITEM), (6, "clean, but under the same id")]
+    assert staged(spark, corpus_pipeline.drop_contaminated, rows, folder) == EDGE_ROWS[:-1]
+
+
+def test_the_redaction_stage_keeps_every_row_and_the_type_of_the_length(spark):
+    rows = [(-1, f"{LONG} ann@example.com"), *EDGE_ROWS]
+    redact = corpus_pipeline.redact_personal_data
+    assert staged(spark, redact, rows) == [(-1, f"{LONG} [EMAIL]"), *EDGE_ROWS]
+    rows = [(1, "ann@example.com", 15), (2, "clean", None)]
+    table = small_table(spark, rows, "doc_id int, text string, n_chars smallint")
+    result = redact(spark, table, None)
+    assert result.dtypes == table.dtypes and result.collect() == [(1, "[EMAIL]", 7), rows[1]]
+
+
+def test_the_packing_stage_packs_every_row(spark):
+    table = small_table(spark, EDGE_ROWS, "doc_id long, text string")
+    pieces = corpus_pipeline.pack_sequences(spark, table, None).selectExpr("inline(pieces)")
+    tokens = dict(pieces.groupBy("doc_id").sum("length").collect())
+    assert tokens[1] == tokens[2] == 1 and tokens[3] > 100_000 and tokens[None] > 1
+    assert pieces.where("doc_id = 4 AND start = 0").count() == 2
+
+
+def test_a_corpus_without_labels_needs_a_fitted_model(spark, tmp_path):
+    texts = [prose(n, 30) for n in range(4)]
+    unlabelled = documents(spark, texts)
+    with pytest.raises(ValueError, match="fitted language model"):
+        corpus_pipeline.keep_known_languages(spark, unlabelled, None)
+    folder = write_tables(spark, tmp_path, unlabelled.select("doc_id", "text"))
+    with pytest.raises(ValueError, match="fitted language model"):
+        corpus_pipeline.run(spark, folder)
+
+    model = fit_language_model(documents(spark, texts, langs=["aa"] * 4))
+    pieces = corpus_pipeline.run(spark, folder, language_model=model).selectExpr("inline(pieces)")
+    assert sorted(row.doc_id for row in pieces.collect()) == [0, 1, 2, 3]
+
+
 def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     planted = {
         20: None,

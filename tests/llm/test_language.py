@@ -5,9 +5,10 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from packlens.llm.language import Spectrum, fit_language_model, identify_languages
-from packlens.llm.queries import document_languages
+from packlens.llm.queries import document_languages, held_out, read_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows, with_clashing_columns
 
 SYLLABLES = {"aa": ("ka", "lo", "mi"), "bb": ("shé", "ur", "ka"), "cc": ("да", "нет", "мы")}
@@ -70,3 +71,11 @@ def test_without_labels_every_text_is_undetermined(spark, model):
 def test_of_tied_languages_the_first_wins(spark):
     table = documents(spark, ["same"] * 2, langs=["yy", "xx"])
     assert identify_languages(table, fit_language_model(table)).first()[1:] == ("xx", 0.5)
+
+
+def test_held_out_labels_change_no_prediction(spark, sample_dir, tmp_path):
+    other = F.when(held_out(), "zz").otherwise(F.col("lang"))
+    relabelled = read_table(spark, sample_dir, "documents").withColumn("lang", other)
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    before, after = (by_id(document_languages(spark, folder)) for folder in (sample_dir, tmp_path))
+    assert after == before

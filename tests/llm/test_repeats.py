@@ -1,6 +1,7 @@
 """Removal of repeated passages, against a set of all windows."""
 
 import random
+from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from packlens.llm.queries import repeated_passage_report
 from packlens.llm.repeats import remove_repeated_passages
 from packlens.llm.suffix_runs import encode_run, merge_front_coded, merge_runs, sort_run
 from packlens.llm.suffixes import needless, spread_out, stretches
@@ -117,3 +119,11 @@ def test_rows_that_share_an_id_are_one_document_and_those_without_one_none(spark
     table = documents(spark, [text, text, None, text], ids=[5, 5, 5, None])
     assert remove_repeated_passages(table).collect() == [(5, len(text.encode()), [], text.encode())]
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def test_the_report_counts_and_digests_what_brute_force_leaves(spark, sample_dir):
+    texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_dir)}
+    assert sorted(repeated_passage_report(spark, sample_dir).collect()) == [
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, (size, spans, kept) in brute_force(texts, 100).items()
+    ]

@@ -12,7 +12,14 @@ from packlens.llm.components import connected_components
 from packlens.llm.queries import near_duplicate_report
 from packlens.llm.simhash import keep_one_per_group, near_duplicate_groups
 from packlens.session import small_table
-from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    plan_of,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 
 
 def fingerprint(text, shingle_words=3):
@@ -86,5 +93,11 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(row[:2] for row in kept.collect()) == [(3, "A  B"), (5, "c"), (8, "")]
 
 
+def test_dropping_copies_shuffles_no_text(sliced_spark):
+    table = documents(sliced_spark, [prose(n % 7, 9) for n in range(10)])
+    kept = keep_one_per_group(table, near_duplicate_groups(table))
+    assert "Exchange hashpartitioning" not in plan_of(kept) and kept.count() == 7
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()

@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from packlens.llm.tasks import MAX_GROUPS_PER_TASK, map_groups
 from packlens.llm.texts import Words, map_texts, slices_by_size
 from packlens.llm.training import labelled_sample, sum_over_texts
 from tests.llm.support import documents, with_clashing_columns
@@ -59,3 +60,9 @@ def test_matrices_are_summed_over_all_tasks(spark):
 
     total = sum_over_texts(documents(spark, [""] * 6000).repartition(5), add_block, (30, 100))
     assert (total == 2).all()
+
+
+def test_tasks_grow_with_the_number_of_groups(spark):
+    rows = spark.range(4000).selectExpr("id AS group")
+    mapped = map_groups(rows, lambda group: group.select(["group"]), "group long", 4000)
+    assert mapped.rdd.getNumPartitions() == 4000 // MAX_GROUPS_PER_TASK
