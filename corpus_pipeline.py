@@ -5,58 +5,87 @@ All but the last return the columns that they were given, whatever others there
 table passes through every stage as an empty one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.llm.contamination import benchmark_matches
-from packlens.llm.language import UNDETERMINED, fit_language_model, identify_languages
+from packlens.llm.language import (
+    UNDETERMINED,
+    LanguageModel,
+    fit_language_model,
+    identify_languages,
+)
 from packlens.llm.packing import pack_documents
 from packlens.llm.personal_data import find_personal_data, fit_tagger
 from packlens.llm.personal_examples import starter_examples
 from packlens.llm.queries import default_tokenizer, read_table
-from packlens.llm.simhash import keep_one_per_group, near_duplicate_groups
+from packlens.llm.simhash import BROADCAST_IDS, keep_one_per_group, near_duplicate_groups
 from packlens.operators.joins import broadcast_if_small
 from packlens.session import materialize, output_folder
 
 MIN_LANGUAGE_SCORE = 0.5
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are not clearly in a language that the ``lang`` labels teach.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the texts that are not clearly in a language that the model knows.
+
+    Without a fitted ``model``, one is learnt from the documents' own ``lang`` labels. It is an
+    error if there are texts to judge but no language to know, since all of them would go.
 
-    Null texts and those without a letter go, and without any label all do. A missing ``lang`` is
-    filled with the prediction.
+    Null and empty texts go, like all without a letter. Very long ones are judged whole, and
+    repeated rows alike. Where there is a column ``lang``, a null in it gets the prediction.
     """
-    judged = identify_languages(_boxed(docs), fit_language_model(docs), keep=["row"])
+    labelled = docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None))
+    model = model or fit_language_model(labelled)
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no document has a lang label to learn from; pass a fitted language model")
+    judged = identify_languages(_boxed(docs), model, keep=["row"])
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    row = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
-    return judged.where(is_known).withColumn("row", row).select("row.*")
+    return _unboxed(judged.where(is_known), lang=F.when(F.isnull("row.lang"), F.col("lang_pred")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group; repeated rows stay once."""
+    """Keep the document with the smallest id of each SimHash group; repeated rows stay once.
+
+    Null and empty texts form one group, and very long ones are hashed whole. Rows without an id go.
+    """
     return keep_one_per_group(docs, near_duplicate_groups(docs, shingle_words=3, radius=3))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of a benchmark item, and rows that have no id."""
+    """Drop the documents that hold a copy of a benchmark item, and rows that have no id.
+
+    Null and empty texts are clean, and very long ones are searched whole. Rows that share an id
+    stay or go together.
+    """
     matches = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    contaminated = broadcast_if_small(materialize(matches.select("doc_id")))
-    clean = _boxed(docs).where("doc_id IS NOT NULL").join(contaminated, "doc_id", "left_anti")
-    return clean.select("row.*")
+    contaminated = materialize(matches.select("doc_id").distinct())
+    identified = _boxed(docs).where("doc_id IS NOT NULL")
+    leaks = broadcast_if_small(contaminated, BROADCAST_IDS)
+    return _unboxed(identified.join(leaks, "doc_id", "left_anti"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind. Rows without any stay as they are."""
+    """Replace personal data by the name of its kind, and correct ``n_chars`` where there is one.
+
+    Rows without any stay as they are, also null and empty texts. Very long ones are searched whole.
+    No row is dropped, and repeated rows are redacted alike.
+    """
     found = find_personal_data(_boxed(docs), fit_tagger(starter_examples(spark)), keep=["row"])
-    row, length = F.col("row"), F.length("redacted").cast("long")
-    redacted = row.withField("text", F.col("redacted")).withField("n_chars", length)
-    chosen = F.when(F.size("spans") > 0, redacted).otherwise(row)
-    return found.withColumn("row", chosen).select("row.*")
+    redacted = F.when(F.size("spans") > 0, F.col("redacted"))
+    return _unboxed(found, text=redacted, n_chars=F.length(redacted))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and return them as sequences of 4096 ids, with their pieces."""
+    """Tokenise the documents and return them as sequences of 4096 ids, with their pieces.
+
+    A null or empty text is the end id alone, and a very long one fills several sequences. Every row
+    is packed, also one that is repeated or has no id.
+    """
     return pack_documents(docs, default_tokenizer())
 
 
@@ -69,11 +98,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result as Parquet for the next."""
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    language_model: LanguageModel | None = None,
+) -> DataFrame:
+    """Apply the stages to ``documents``, storing each one's result as Parquet for the next.
+
+    The documents need ``doc_id`` and ``text``, and some ``lang`` labels or a ``language_model``.
+    """
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    stages = dict(STAGES, language_id=partial(keep_known_languages, model=language_model))
+    for name, stage in stages.items():
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
@@ -82,3 +120,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 def _boxed(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, and each whole ``row`` in a struct where no new name can clash."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+def _unboxed(boxed: DataFrame, **updates: Column) -> DataFrame:
+    """The columns of ``row``. An update that is not null replaces the value, in the same type."""
+    row = F.col("row")
+    for field in boxed.schema["row"].dataType:
+        if field.name in updates:
+            value = F.coalesce(updates[field.name].cast(field.dataType), F.col("row")[field.name])
+            row = row.withField(field.name, value)
+    return boxed.select(row.alias("row")).select("row.*")
