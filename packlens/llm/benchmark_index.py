@@ -151,7 +151,7 @@ def _common_patterns(items: DataFrame, rarity: Rarity) -> DataFrame:
 
 
 def _with_seeds(items: DataFrame, rarity: Rarity, threshold: Threshold) -> DataFrame:
-    """Give each item its own seeds' ``slots``, its ``stock`` words and the patterns it ``shared``."""
+    """Give each item its own seeds' ``slots``, its ``stock`` words and ``shared`` patterns."""
     schema = arrow_schema(SEEDED_ITEMS)
 
     def choose(row: dict, words: np.ndarray) -> dict:

@@ -153,7 +153,7 @@ def _postings(template: LicenceTemplate, idf: Mapping[str, float]) -> list[dict]
 
 
 def _candidate_places(texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """Per text, template and ``start``: the bits of the ``postings`` that agree, and the ``passage``.
+    """Per text, template and ``start``: the bits of the agreeing ``postings``, and the ``passage``.
 
     The passage has the template's length and ``slack`` more words on both sides. Every text also
     keeps a row for its first word, so that those without a candidate stay in the result.

@@ -80,7 +80,7 @@ def build_angular_index(
     sample_rows: int = 4096,
     cell_rows: int = 256,
 ) -> AngularIndex:
-    """Index ``vec_id``, the integer ``label`` and ``embedding``, each component x as ⌊scale · x⌋.
+    """Index ``vec_id``, the integer ``label`` and ``embedding``, scaled up and rounded down.
 
     ``is_anchor`` says for which rows negatives are wanted. A row takes no part if its id, label or
     vector is null, if a component is null or not finite, or if its quantised norm exceeds

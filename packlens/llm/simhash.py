@@ -144,7 +144,8 @@ def _spanning_links(distinct: DataFrame, radius: int, tile_size: int) -> DataFra
     needed = math.ceil((count * len(masks) + repeats * tile_size) / ROWS_PER_GROUP)
     groups = max(needed, shuffle_tasks(tiled))
     dealt = tiled.withColumn("group", F.pmod("tile", F.lit(groups)))
-    return map_groups(dealt, lambda tiles: _link_tiles(tiles, radius), "one long, other long", groups)
+    links = "one long, other long"
+    return map_groups(dealt, lambda tiles: _link_tiles(tiles, radius), links, groups)
 
 
 def _link_tiles(tiles: pa.Table, radius: int) -> pa.Table:

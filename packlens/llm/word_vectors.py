@@ -41,7 +41,7 @@ def words_of(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class WordVectors:
-    """The ``vectors`` of the words with these ``hashes``: all that ``min_texts`` or more texts hold.
+    """The ``vectors`` of the words with these ``hashes``: all that stand in ``min_texts`` texts.
 
     All words stand beside the commonest words, and what tells them apart is the rest. So a vector
     is the direction of a word's sum less the ``centre`` of those directions, at length 1.
@@ -149,13 +149,14 @@ def _directions(texts: DataFrame, hashes: np.ndarray, width: int, reach: int) ->
         for number, sums in strips.items():
             yield pa.record_batch([[number], [_unit_rows(sums).astype("f2").tobytes()]], schema)
 
-    return map_batches(map_batches(texts, sum_task, STRIPS).repartition("strip"), sum_strips, STRIPS)
+    partial_sums = map_batches(texts, sum_task, STRIPS).repartition("strip")
+    return map_batches(partial_sums, sum_strips, STRIPS)
 
 
 def _add_neighbours(
     sums: np.ndarray, rows: np.ndarray, hashes: np.ndarray, owners: np.ndarray, reach: int
 ) -> None:
-    """Add to each word's row, unless that is -1, the index vectors of its neighbours in its text."""
+    """Add to each word's row, unless that is -1, the index vectors of its neighbours."""
     width, wanted = sums.shape[1], np.flatnonzero(rows >= 0)
     places = [(hashes >> 8 * entry & 0xFF) * width >> 8 for entry in range(len(INDEX_ENTRIES))]
     owners, starts = np.pad(owners, reach, constant_values=-1), rows[wanted] * width
@@ -167,7 +168,7 @@ def _add_neighbours(
 
 
 def _packed(sums: np.ndarray) -> bytes:
-    """Nearly all sums are 0 or small, so with the sign in the lowest bit their high bytes vanish."""
+    """Nearly all sums are small, so with the sign in the lowest bit their high bytes vanish."""
     folded = (sums << 1 ^ sums >> 31).ravel().view(np.uint8)
     return zstandard.compress(b"".join(folded[byte::4].tobytes() for byte in range(4)), 1)
 

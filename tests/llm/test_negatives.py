@@ -38,8 +38,10 @@ def every_pair(rows, every):
     for anchor, own, label in (row for row in usable if row[0] % every == 0):
         scored = [(sum(a * b for a, b in zip(own, vector)), i, kind) for i, vector, kind in usable]
         scored.sort(key=lambda row: (-row[0], row[1]))
-        for best, positive in [(s, i) for s, i, kind in scored if kind == label and i != anchor][:5]:
-            hard = [(s, i) for s, i, kind in scored if kind != label and 4 * best <= 5 * s <= 5 * best]
+        alike = [(score, i) for score, i, kind in scored if kind == label and i != anchor]
+        others = [(score, i) for score, i, kind in scored if kind != label]
+        for best, positive in alike[:5]:
+            hard = [(score, i) for score, i in others if 80 * best <= 100 * score <= 100 * best]
             triples += [(anchor, positive, n, i, best, s) for n, (s, i) in enumerate(hard[:5], 1)]
     return sorted(triples)
 
@@ -58,8 +60,8 @@ def clustered(count, seed=0):
 
 
 def as_points(vectors, references):
-    ids = np.arange(len(vectors))
-    return Points(ids, ids, vectors, np.linalg.norm(vectors, axis=1), angles_to(references, vectors))
+    ids, norms = np.arange(len(vectors)), np.linalg.norm(vectors, axis=1)
+    return Points(ids, ids, vectors, norms, angles_to(references, vectors))
 
 
 @settings(deadline=None, max_examples=500)
