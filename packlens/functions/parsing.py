@@ -41,8 +41,8 @@ class OwnDateForm:
 def date_form(pattern: str) -> DateForm | OwnDateForm:
     """The form that a pattern such as ``dd/MM/yyyy`` describes.
 
-    It has a year, ``MM`` and ``dd`` in any order, with one of ``-/._`` or nothing between them. With
-    such a mark, months and days may have one digit. ``yy`` stands for 20yy.
+    It has a year, ``MM`` and ``dd`` in any order, with one of ``-/._`` or nothing between them.
+    With such a mark, months and days may have one digit. ``yy`` stands for 20yy.
     """
     if pattern in STANDARD_DATE_FORMS:
         return STANDARD_DATE_FORMS[pattern]

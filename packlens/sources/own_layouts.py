@@ -61,8 +61,8 @@ def _layout(feed: Feed, circle: str, settings: Mapping[str, Any]) -> Layout:
     if feed is not VOICE:
         _refuse_unknown(f"fields of the {feed.name} feed", given, feed.field_names)
     elif counters := given.keys() - EVENT_FIELDS:
-        if unfit := sorted(n for n in counters if n in TAKEN_NAMES or not COUNTER_NAME.fullmatch(n)):
-            raise ValueError(f"{unfit} cannot name voice counters")
+        if unfit := counters - set(filter(COUNTER_NAME.fullmatch, counters - TAKEN_NAMES)):
+            raise ValueError(f"{sorted(unfit)} cannot name voice counters")
         inherited = {name: inherited[name] for name in EVENT_FIELDS}
     if not all(isinstance(position, int) and position >= 0 for position in given.values()):
         raise ValueError(f"positions are whole numbers from 0, unlike some of {dict(given)}")

@@ -107,7 +107,7 @@ class StoredTable:
     def replace(
         self, partitions: Iterable[str] | None, rows: DataFrame, marks: Marks | None = None
     ) -> None:
-        """In one step, swap ``partitions`` (None stands for all) for ``rows``, which lie in them."""
+        """In one step, swap ``partitions`` (None for all) for ``rows``, which may add new ones."""
         write = f"write={uuid.uuid4()}"
         conformed = rows.select(*self.schema.names).to(self.schema.toNullable())
         conformed.write.partitionBy(*self.partition_by).parquet(f"{self.root}/{write}")

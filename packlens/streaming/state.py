@@ -59,7 +59,7 @@ class Totals:
 
 
 def of_subscribers_in(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows of a materialised batch's subscribers; if those are few, without a shuffle."""
+    """Stored rows of a materialised batch's subscribers; without a shuffle if they are few."""
     return restrict_to_cohort(stored, broadcast_if_small(batch.select(*SUBSCRIBER).distinct()))
 
 
