@@ -17,7 +17,7 @@ from packlens.llm.alignment import MATCH
 from packlens.llm.seeds import GAP, LONG, SHAPES, SHORT, item_grams, lengths_in_words, split_words
 from packlens.llm.tasks import arrow_schema, map_batches
 from packlens.llm.texts import map_texts, slices_by_size, whole_text
-from packlens.operators.joins import join_per_key
+from packlens.operators.joins import broadcast_if_small, join_per_key
 from packlens.operators.ranking import with_running_totals
 from packlens.session import materialize
 
@@ -104,11 +104,15 @@ def index_benchmark(
     shortest = F.min(F.struct("size", "item_id", "item", "slot")).alias("holder")
     holders = shared.groupBy("gram").agg(shortest)
     held = holders.groupBy("holder.item").agg(F.collect_list("holder.slot").alias("held"))
-    slots = F.concat("slots", F.coalesce("held", F.array()))
-    entries = seeded.join(held, "item", "left").withColumn("slots", slots).drop("shared", "held")
-    placed = with_running_totals(entries, [], ["item"], room=F.size("words") + GAP)
-    shard = F.expr(f"(running_room - size(words) - {GAP}) DIV {shard_words}").alias("shard")
-    sharded = materialize(placed.select(*entries.columns, shard))
+    rooms = seeded.select("item", (F.size("words") + GAP).alias("room"))
+    placed = with_running_totals(rooms, [], ["item"], room=F.col("room"))
+    shard = f"(running_room - room) DIV {shard_words} AS shard"
+    sharded = materialize(
+        seeded.join(held, "item", "left")
+        .join(placed.selectExpr("item", shard), "item")
+        .withColumn("slots", F.concat("slots", F.coalesce("held", F.array())))
+        .drop("shared", "held")
+    )
     shards = sorted(number for (number,) in sharded.select("shard").distinct().collect())
 
     place = F.expr(f"holder.slot DIV {len(SHAPES)}")
@@ -143,11 +147,17 @@ def _common_patterns(items: DataFrame, rarity: Rarity) -> DataFrame:
             owners = some["item"].to_numpy().repeat(list(map(len, slots)))
             yield pa.record_batch([owners, np.concatenate(slots), np.concatenate(grams)], names)
 
+    def list_distinct(batches):
+        for _, words in _in_steps(batches):
+            distinct = [np.unique(item_grams(own)[1]) for own in words]
+            yield pa.record_batch({"gram": np.concatenate(distinct)})
+
     names = ["item", "slot", "gram"]
+    counts = map_batches(items, list_distinct, "gram long").groupBy("gram").count()
+    frequent = broadcast_if_small(materialize(counts.where(F.col("count") > rarity.items)))
     patterns = map_batches(items, list_patterns, "item long, slot long, gram long")
-    counts = patterns.groupBy("gram").agg(F.count_distinct("item").alias("items"))
-    common = join_per_key(patterns, counts.where(F.col("items") > rarity.items), ["gram"])
-    return common.groupBy("item").agg(F.collect_list(F.array("slot", "items")).alias("common"))
+    common = patterns.join(frequent, "gram")
+    return common.groupBy("item").agg(F.collect_list(F.array("slot", "count")).alias("common"))
 
 
 def _with_seeds(items: DataFrame, rarity: Rarity, threshold: Threshold) -> DataFrame:
