@@ -55,6 +55,8 @@ class ByteLevelEncoder(TextEncoder):
         is_cut = np.ones(len(raw) + 1, bool)
         pairs = raw[:-1].astype(np.intp) << 8 | raw[1:]
         is_cut[1:-1] = IS_CUT_BETWEEN.take(pairs)
+        # What follows the end of a text says nothing about it.
+        pairs[starts[(starts > 0) & (starts < len(raw))] - 1] = 0
         is_cut[:-2] |= IS_CUT_BEFORE.take(pairs)
         # The tokenizer looks for its special tokens before it cuts, so their texts stay whole.
         for token in self._tokenizer.get_added_tokens_decoder().values():

@@ -8,7 +8,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
@@ -65,6 +65,7 @@ def test_numbers_are_coded_as_one_at_a_time_and_come_back(numbers):
 
 @settings(deadline=None, max_examples=1500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)))
+@example(["\n\n", "", "next"])
 def test_pieces_give_the_ids_of_whole_texts(tokenizer, encoder, texts):
     found = encoder.encode(pa.array(texts, pa.string()))
     assert [ids.tolist() for ids in found] == [ids_of(tokenizer, text)[:-1] for text in texts]
