@@ -7,6 +7,7 @@ bytes alone: after a run of letters, and before the last white space ahead of a
 
 import json
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ IS_CUT_BETWEEN = np.outer(IS_LETTER, ENDS_LETTERS)
 IS_CUT_BEFORE = np.outer(IS_SPACE, BEGINS_VISIBLE)
 
 # The vocabulary spells the bytes that have no glyph in Latin-1 as the characters from U+0100 on.
-INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-SPELLING = {byte: 0x100 + number for number, byte in enumerate(INVISIBLE)}
+IS_INVISIBLE = (BYTES <= 0x20) | ((BYTES >= 0x7F) & (BYTES <= 0xA0)) | (BYTES == 0xAD)
+SPELLING = np.where(IS_INVISIBLE, 0xFF + IS_INVISIBLE.cumsum(), BYTES).astype("<u2")
 
 
 class ByteLevelEncoder(TextEncoder):
@@ -69,10 +70,14 @@ class ByteLevelEncoder(TextEncoder):
         return pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers), cuts.searchsorted(starts)
 
     def _encode_plain(self, words: pa.Array) -> pa.Array:
-        tokenize = self._tokenizer.model.tokenize
-        lines = b"\n".join(words.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
-        spelled = lines.decode("latin-1").translate(SPELLING).split("\n".translate(SPELLING))
-        return pa.array([[token.id for token in tokenize(word)] for word in spelled], ID_LISTS)
+        tokenize, (data, starts) = self._tokenizer.model.tokenize, text_bytes(words)
+        spelled = SPELLING.take(np.frombuffer(data, np.uint8)).tobytes().decode("utf-16-le")
+        tokens, offsets = [], [0]
+        for start, end in pairwise(starts.tolist()):
+            tokens += tokenize(spelled[start:end])
+            offsets.append(len(tokens))
+        ids = np.array([token.id for token in tokens], np.uint32)
+        return pa.LargeListArray.from_arrays(np.array(offsets), ids)
 
 
 @lru_cache(maxsize=1)

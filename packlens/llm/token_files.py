@@ -22,6 +22,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ HEADER = struct.Struct("<8sQQQQ")
 ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("has_id", "?")])
 CHECKSUM = struct.Struct("<I")
 
-TEXT_BYTES_PER_TASK = 256 << 20
+DOCUMENTS_PER_TASK = 50_000
 
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -56,7 +57,7 @@ class Block:
 
     def encode(self, rank_of_id: np.ndarray) -> bytes:
         """The block as it stands in a file, up to its line feed."""
-        control, data = encode_numbers(rank_of_id.take(self.ids))
+        control, data = encode_numbers(rank_of_id[self.ids])
         header = HEADER.pack(MAGIC, self.start, len(self.entries), len(self.ids), len(data))
         content = b"".join([header, self.entries.tobytes(), control, data])
         return content + CHECKSUM.pack(zlib.crc32(content))
@@ -74,7 +75,7 @@ def decode_blocks(content: bytes, id_of_rank: np.ndarray) -> Iterator[Block]:
         if rest[end : end + CHECKSUM.size] != CHECKSUM.pack(zlib.crc32(rest[:end])):
             raise ValueError(f"the block at token {start} is damaged")
         ranks = decode_numbers(rest[control:data], rest[data:end], tokens)
-        yield Block(start, np.frombuffer(rest[entries:control], ENTRY), id_of_rank.take(ranks))
+        yield Block(start, np.frombuffer(rest[entries:control], ENTRY), id_of_rank[ranks])
         rest = rest[end + CHECKSUM.size + 1 :]
 
 
@@ -90,9 +91,9 @@ def write_token_files(
     """Tokenise all documents, end each with ``end_id``, and write them to a new ``folder``.
 
     A block has about ``block_bytes`` of text, or one very long document. Ids that are equally
-    frequent rank in ascending order. A null or empty text is ``end_id`` alone. Every row is written:
-    those without an id come first, and those that share one in the order of their texts' hashes.
-    Other columns are ignored, and an empty table gives a folder without blocks.
+    frequent rank in ascending order. A null or empty text is ``end_id`` alone. Every row is
+    written: those without an id first, and those that share one in the order of their texts'
+    hashes. Other columns are ignored, and an empty table gives a folder without blocks.
     """
     spark = documents.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -109,7 +110,7 @@ def write_token_files(
     def encode(batches):
         rank_of_id, starts = shared.value
         for row in _rows(batches):
-            entries, ids = np.frombuffer(row["entries"], ENTRY), np.frombuffer(row["ids"], id_type)
+            entries, ids = np.frombuffer(row["entries"], ENTRY), _ids_of(row, id_type)
             block = Block(starts[row["task"]] + row["start"], entries, ids)
             yield pa.record_batch({"content": [block.encode(rank_of_id)]})
 
@@ -150,7 +151,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def _tokenised(
     documents: DataFrame, definition: str, end_id: np.integer, block_bytes: int
 ) -> DataFrame:
-    """Blocks with ids of ``end_id``'s type, in order of ``task`` and of their ``start`` in it."""
+    """Blocks of compressed ids of ``end_id``'s type, in order of ``task`` and ``start`` in it."""
     shared = documents.sparkSession.sparkContext.broadcast(definition)
     columns = "task long, start long, n_documents long, n_tokens long, entries binary, ids binary"
     schema = arrow_schema(columns)
@@ -159,17 +160,17 @@ def _tokenised(
         task, start = TaskContext.get().partitionId(), 0
         for block in _gathered(text_blocks(batches), block_bytes):
             encoded = fastest_encoder(shared.value).encode(block["text"])
-            ids = np.concatenate([np.append(own, end_id) for own in encoded]).astype(end_id.dtype)
+            ended = [part for own in encoded for part in (own, end_id[None])]
+            ids = np.concatenate(ended, dtype=end_id.dtype)
             entries = np.empty(len(block), ENTRY)
             entries["doc_id"] = block["doc_id"].fill_null(0)
             entries["n_tokens"] = [len(own) + 1 for own in encoded]
             entries["has_id"] = block["doc_id"].is_valid()
-            values = task, start, len(block), len(ids), entries.tobytes(), ids.tobytes()
+            values = task, start, len(block), len(ids), entries.tobytes(), zstandard.compress(ids)
             yield pa.record_batch([[value] for value in values], schema)
             start += len(ids)
 
-    size = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ENTRY.itemsize)).first()[0]
-    tasks = max(shuffle_tasks(documents), math.ceil((size or 0) / TEXT_BYTES_PER_TASK))
+    tasks = max(shuffle_tasks(documents), math.ceil(documents.count() / DOCUMENTS_PER_TASK))
     rows = documents.select(F.col("doc_id").cast("long"), whole_text())
     order = F.col("doc_id"), F.xxhash64("text")
     ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
@@ -182,7 +183,7 @@ def _frequencies(blocks: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray
     def count(batches):
         counts = np.zeros(n_ids, np.int64)
         for row in _rows(batches):
-            counts += np.bincount(np.frombuffer(row["ids"], id_type), minlength=n_ids)
+            counts += np.bincount(_ids_of(row, id_type), minlength=n_ids)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"id": seen, "count": counts[seen]})
 
@@ -193,6 +194,10 @@ def _frequencies(blocks: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray
     return frequencies
 
 
+def _ids_of(block: dict, id_type: np.dtype) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(block["ids"]), id_type)
+
+
 def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Join consecutive batches until they have ``size`` bytes."""
     waiting, held = [], 0

@@ -9,11 +9,14 @@ import numpy as np
 
 SHIFTS = np.arange(0, 8, 2, dtype=np.uint8)
 
-# For each control byte: the lengths of its four numbers, their places, and the bits that are theirs.
+# For each control byte: the lengths of its four numbers, their places, and the bits they have.
 LENGTHS = (np.arange(256)[:, None] >> SHIFTS & 3) + 1
 PLACES = LENGTHS.cumsum(axis=1) - LENGTHS
 MASKS = ((1 << 8 * LENGTHS) - 1).astype(np.uint32)
-GROUP_LENGTHS = LENGTHS.sum(axis=1)
+GROUP_LENGTHS = LENGTHS.sum(axis=1).astype(np.uint8)
+
+# Keeps the working arrays in the processor's cache.
+GROUPS_PER_STEP = 1 << 12
 
 
 def control_length(count: int) -> int:
@@ -23,14 +26,9 @@ def control_length(count: int) -> int:
 
 def encode_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """The control stream and the data stream of ``numbers``."""
-    numbers = np.ascontiguousarray(numbers, "<u4")
-    is_written = np.ones((len(numbers), 4), bool)
-    codes = np.zeros(4 * control_length(len(numbers)), np.uint8)
-    for byte in range(1, 4):
-        is_written[:, byte] = is_needed = numbers >= 1 << 8 * byte
-        codes[: len(numbers)] += is_needed
-    control = sum(codes[place::4] << shift for place, shift in enumerate(SHIFTS))
-    return control.tobytes(), numbers.view(np.uint8).compress(is_written.ravel()).tobytes()
+    steps = range(0, len(numbers), 4 * GROUPS_PER_STEP)
+    parts = [_encode_some(numbers[at : at + steps.step].astype("<u4")) for at in steps]
+    return b"".join(control for control, _ in parts), b"".join(data for _, data in parts)
 
 
 def decode_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
@@ -38,10 +36,25 @@ def decode_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
     codes = np.frombuffer(control, np.uint8)
     lengths = GROUP_LENGTHS.take(codes)
     unused = 4 * len(codes) - count
-    if len(codes) != control_length(count) or lengths.sum() - unused != len(data):
+    if len(codes) != control_length(count) or lengths.sum() != len(data) + unused:
         raise ValueError(f"the streams do not hold {count} numbers")
     padded = bytes(data) + bytes(unused + 3)
     # The four bytes from every place on, without a copy.
     windows = np.ndarray(len(data) + unused, "<u4", padded, strides=1)
-    places = (lengths.cumsum() - lengths)[:, None] + PLACES.take(codes, axis=0)
-    return (windows[places] & MASKS.take(codes, axis=0)).ravel()[:count]
+    numbers, start = np.empty((len(codes), 4), np.uint32), 0
+    for at in range(0, len(codes), GROUPS_PER_STEP):
+        some = slice(at, at + GROUPS_PER_STEP)
+        ends = start + lengths[some].cumsum(dtype=np.intp)
+        places = (ends - lengths[some])[:, None] + PLACES.take(codes[some], axis=0)
+        numbers[some], start = windows[places] & MASKS.take(codes[some], axis=0), ends[-1]
+    return numbers.ravel()[:count]
+
+
+def _encode_some(numbers: np.ndarray) -> tuple[bytes, bytes]:
+    is_written = np.ones((len(numbers), 4), bool)
+    codes = np.zeros(4 * control_length(len(numbers)), np.uint8)
+    for byte in range(1, 4):
+        is_written[:, byte] = is_needed = numbers >= 1 << 8 * byte
+        codes[: len(numbers)] += is_needed
+    control = sum(codes[place::4] << shift for place, shift in enumerate(SHIFTS))
+    return control.tobytes(), numbers.view(np.uint8).compress(is_written.ravel()).tobytes()
