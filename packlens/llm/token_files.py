@@ -3,7 +3,7 @@
 Ids are replaced by their rank in the corpus's frequencies and written by ``variable_bytes``, so the
 256 commonest tokens take one data byte each. A folder holds
 
-- ``_ranks.json``: the id of each rank, and the numbers of documents and tokens. It is written last.
+- ``_ranks.json``, written last: each rank's id, and the numbers of documents, tokens and bytes.
 - ``part-*``: blocks of whole documents, in ascending order of ``doc_id``.
 
 A block is a ``HEADER``, an ``ENTRY`` per document, the control bytes, the data bytes, the CRC-32 of
@@ -119,6 +119,7 @@ def write_token_files(
     summary = {
         "n_documents": sum(count for _, count, _ in totals),
         "n_tokens": before[-1],
+        "n_bytes": _total_bytes(_part_files(spark, folder)),
         "end_id": end_id,
         "id_of_rank": id_of_rank.tolist(),
     }
@@ -129,10 +130,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document in the files: ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
 
     ``start`` counts the tokens of all documents before it. The ids are the tokenizer's own, with
-    the end id, as little-endian unsigned 32-bit numbers.
+    the end id, as little-endian unsigned 32-bit numbers. A block's checksum cannot show that whole
+    blocks or files were lost or added, so it is an error if the files' total size has changed.
     """
-    id_of_rank = files.read_json(spark, f"{folder}/{RANKS_FILE}")["id_of_rank"]
-    shared = spark.sparkContext.broadcast(np.array(id_of_rank, "<u4"))
+    summary, parts = files.read_json(spark, f"{folder}/{RANKS_FILE}"), _part_files(spark, folder)
+    if (found := _total_bytes(parts)) != summary["n_bytes"]:
+        raise ValueError(f"{folder} holds {found} bytes, but {summary['n_bytes']} were written")
+    shared = spark.sparkContext.broadcast(np.array(summary["id_of_rank"], "<u4"))
     schema = arrow_schema(DOCUMENTS)
 
     def decode(batches):
@@ -144,8 +148,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 ids = [own.tobytes() for own in np.split(block.ids, starts[1:])]
                 yield pa.record_batch([doc_ids, block.start + starts, counts, ids], schema)
 
-    contents = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    return map_batches(contents.select("content"), decode, DOCUMENTS)
+    return map_batches(parts.select("content"), decode, DOCUMENTS)
+
+
+def _part_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+
+
+def _total_bytes(parts: DataFrame) -> int:
+    """The size of all files, from their listing; none is opened."""
+    return parts.agg(F.zeroifnull(F.sum("length"))).first()[0]
 
 
 def _tokenised(

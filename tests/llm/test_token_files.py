@@ -129,6 +129,15 @@ def test_an_empty_table_reads_back_empty_and_no_folder_is_overwritten(spark, tmp
         write_token_files(documents(spark, ["text"]), VOCABULARY, f"{tmp_path}/ids")
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_lost_or_doubled_blocks_are_noticed(spark, tmp_path, copies):
+    write_token_files(documents(spark, ["one", "two", "three"]), VOCABULARY, f"{tmp_path}/ids")
+    part = max((tmp_path / "ids").glob("part-*"), key=lambda path: path.stat().st_size)
+    part.write_bytes(part.read_bytes() * copies)
+    with pytest.raises(ValueError, match="were written"):
+        read_token_files(spark, f"{tmp_path}/ids")
+
+
 def test_any_changed_or_missing_byte_is_noticed():
     ranks = np.arange(1000, dtype=np.uint32)
     content = Block(5, np.array([(1, 3, True)], ENTRY), np.array([7, 999, 0])).encode(ranks)
