@@ -1,8 +1,10 @@
 """Reading delimited files that belong to no declared feed."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from packlens.functions.fields import FieldChoice
 from packlens.sources.delimited import scan_validated, with_typed_fields
@@ -24,10 +26,18 @@ def delimited_file_fields(
     A line gives its ``field_count`` and, unchanged, its ``fields``: all, the ``first`` so many, or
     those at ``positions``. It is short if it lacks one of these or has fewer than ``min_fields``;
     longer lines are accepted. With ``keep_short`` no line is dropped, and ``is_valid`` tells them
-    apart. With ``columns``, such as ``key string, amount double``, the fields become typed columns.
+    apart.
+
+    With ``columns``, such as ``key string, amount double``, the fields become typed columns. There
+    must be one for each chosen field; if none are chosen, they stand for a line's first fields.
     """
     if first is not None and positions is not None:
         raise ValueError("keep either the first fields or listed positions")
     choice = FieldChoice(separator, min_fields, positions if first is None else first)
-    lines = scan_validated(spark, str(source), choice, keep_short)
-    return with_typed_fields(lines, columns) if columns else lines
+    if not columns:
+        return scan_validated(spark, str(source), choice, keep_short)
+    schema = StructType.fromDDL(columns)
+    choice = replace(choice, keep=choice.keep or len(schema))
+    if len(schema) != len(choice.positions):
+        raise ValueError(f"{len(schema)} columns do not fit {len(choice.positions)} kept fields")
+    return with_typed_fields(scan_validated(spark, str(source), choice, keep_short), schema)

@@ -42,11 +42,11 @@ def scan_validated(
     return lines if keep_short else lines.where("is_valid").drop("is_valid")
 
 
-def with_typed_fields(lines: DataFrame, columns: str) -> DataFrame:
+def with_typed_fields(lines: DataFrame, columns: StructType) -> DataFrame:
     """Replace ``fields`` by the named and typed ``columns``; text that does not fit gives null."""
     typed = [
         F.get("fields", position).try_cast(column.dataType).alias(column.name)
-        for position, column in enumerate(StructType.fromDDL(columns))
+        for position, column in enumerate(columns)
     ]
     return lines.select(*typed, *lines.drop("fields").columns)
 

@@ -67,6 +67,18 @@ def test_the_command_line_types_the_listed_fields(spark, tmp_path):
     ]
 
 
+def test_typed_columns_alone_drop_the_lines_that_lack_one(spark, pattern):
+    columns = "a string, b string, c string"
+    rows = plans.delimited_file_fields(spark, pattern, separator="|", columns=columns)
+    assert sorted(rows.collect()) == [(" a", '"b', "", 3), *[("a", "b", "c", 6)] * 2]
+
+
+@pytest.mark.parametrize("options", [{"first": 1}, {"positions": [0, 1, 2]}])
+def test_columns_that_do_not_fit_the_kept_fields_are_refused(spark, pattern, options):
+    with pytest.raises(ValueError, match="do not fit"):
+        plans.delimited_file_fields(spark, pattern, columns="a string, b int", **options)
+
+
 @pytest.mark.parametrize("keep", [0, -1, [], [1, -1]])
 def test_a_choice_of_no_or_impossible_fields_is_refused(keep):
     with pytest.raises(ValueError, match="cannot keep"):
