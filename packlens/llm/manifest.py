@@ -42,12 +42,29 @@ def build_manifest(
 
     A task takes ``arity ** block_height`` leaves at a time, which does not change the result.
     """
-    leaf = leaf_digest(fields).alias("digest")
-    leaves = materialize(documents.select(F.col(subset_by).alias("tree"), "doc_id", leaf))
-    entry = F.struct("doc_id", F.col("tree").alias("subset"))
-    placed = with_position(leaves, ["tree"], ["doc_id", "digest"]).withColumn("entry", entry)
-    witnessed = witness_forest(placed, arity, block_height)
-    return witnessed.selectExpr("entry.*", "digest AS leaf", "subroot", "root", "witness")
+    return _manifest_of(_leaves(documents, fields, subset_by), arity, block_height)
+
+
+def extend_manifest(
+    manifest: DataFrame,
+    added: DataFrame,
+    *,
+    fields: Sequence[str] = FIELDS,
+    subset_by: str = "lang",
+    arity: int = 8,
+    block_height: int = 4,
+) -> DataFrame:
+    """What ``build_manifest`` gives for a manifest's rows and the ``added`` ones together.
+
+    The earlier documents are not needed, since their stored leaves are appended with the new ones.
+    ``fields`` and ``subset_by`` must be those of the manifest. Added rows may have any id and
+    subset, and one that is listed already becomes a further leaf. Either table may be empty. It is
+    an error if a stored leaf does not fold to its root, because the new root would vouch for it.
+    """
+    is_sound = fold_witness(F.col("leaf"), F.col("witness")) == F.col("root")
+    damaged = F.raise_error(F.format_string("the entry of document %s is damaged", "doc_id"))
+    listed = manifest.select("subset", "doc_id", F.when(is_sound, F.col("leaf")).otherwise(damaged))
+    return _manifest_of(_leaves(added, fields, subset_by).union(listed), arity, block_height)
 
 
 def proof_digest(witness: Column) -> Column:
@@ -91,3 +108,15 @@ def audit_documents(
     unlisted = strangers.join(gone, "id", "left_anti").selectExpr("id.*", "'unlisted' AS status")
     verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))
     return checked.unionByName(unlisted, allowMissingColumns=True).withColumn("verified", verified)
+
+
+def _leaves(documents: DataFrame, fields: Sequence[str], subset_by: str) -> DataFrame:
+    leaf = leaf_digest(fields).alias("digest")
+    return documents.select(F.col(subset_by).alias("tree"), "doc_id", leaf)
+
+
+def _manifest_of(leaves: DataFrame, arity: int, block_height: int) -> DataFrame:
+    entry = F.struct("doc_id", F.col("tree").alias("subset"))
+    placed = with_position(materialize(leaves), ["tree"], ["doc_id", "digest"])
+    witnessed = witness_forest(placed.withColumn("entry", entry), arity, block_height)
+    return witnessed.selectExpr("entry.*", "digest AS leaf", "subroot", "root", "witness")

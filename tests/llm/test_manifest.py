@@ -8,7 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from packlens.llm.manifest import FIELDS, audit_documents, build_manifest, proof_digest
+from packlens.llm.manifest import (
+    FIELDS,
+    audit_documents,
+    build_manifest,
+    extend_manifest,
+    proof_digest,
+)
 from packlens.llm.witnesses import GrowingTree
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -110,6 +116,22 @@ def test_a_forged_leaf_does_not_fold_to_the_root(spark):
     assert sorted(audit.select("doc_id", "verified").collect()) == [(0, True), (1, False)]
 
 
+def test_extending_a_manifest_equals_building_it_from_all_rows(spark):
+    earlier = documents(spark, ODD_TEXTS, range(0, 20, 2), ["en"] * 9 + [None])
+    added = documents(spark, [None, "among", "new", ""], [0, 5, 99, None], ["en", "en", "de", None])
+    extended = extend_manifest(build_manifest(earlier), with_clashing_columns(added))
+    assert_is_plain(extended, earlier.union(added))
+
+
+def test_a_manifest_with_a_forged_leaf_is_not_extended(spark):
+    table, nothing = documents(spark, ["a", "b"]), documents(spark, [])
+    manifest = build_manifest(table)
+    assert_is_plain(extend_manifest(manifest, nothing), table)
+    forged = manifest.replace(leaf_of(table.first()), digest("forged"), subset="leaf")
+    with pytest.raises(Exception, match="document 0 is damaged"):
+        extend_manifest(forged, nothing)
+
+
 def test_a_tree_that_never_narrows_is_refused(spark):
     with pytest.raises(ValueError, match="arity"):
         build_manifest(documents(spark, ["a"]), arity=1)
