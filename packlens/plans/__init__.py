@@ -29,6 +29,8 @@ from packlens.plans.feeds.ingest import (
     recharge_ingest,
     voice_ingest,
 )
+from packlens.plans.feeds.profiles import delimited_file_profile, feed_field_profile
+from packlens.plans.feeds.reconciliation import load_reconciliation
 from packlens.plans.feeds.scans import delimited_file_fields
 from packlens.plans.models.lapse import pack_lapse_scores
 from packlens.plans.models.recommendations import pack_recommendations
@@ -151,15 +153,18 @@ __all__ = [
     "data_ingest",
     "decrement_ingest",
     "delimited_file_fields",
+    "delimited_file_profile",
     "delivery_completeness",
     "denomination_audit",
     "feed_control_totals",
+    "feed_field_profile",
     "feed_quality_report",
     "key_match_audit",
     "keyed_recharge_lists",
     "kpi_correlations",
     "kpi_percentiles",
     "late_data_restatement",
+    "load_reconciliation",
     "loss_making_combos",
     "loss_risk_scores",
     "master_arpu_upsert",

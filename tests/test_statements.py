@@ -9,7 +9,7 @@ from packlens.plans.statements import statement_path
 from tests.support import assert_matches_statement
 
 STATED = [name for name, job in JOBS.items() if statement_path(job).exists()]
-READING_GLOBS = ["basket_file_patterns", "delimited_file_fields"]
+READING_GLOBS = ["basket_file_patterns", "delimited_file_fields", "delimited_file_profile"]
 UNSTATED = [name for name in JOBS if name not in STATED + READING_GLOBS]
 ROWS_WITHOUT_INPUT = {"approx_kpi_percentiles": 65, "repeatable_segments": 8}
 
