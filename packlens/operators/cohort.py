@@ -29,8 +29,13 @@ def tenured_subscribers(master: DataFrame, min_aon: int = MIN_AON) -> DataFrame:
 
 
 def keep_tenured(summary: DataFrame, master: DataFrame, min_aon: int = MIN_AON) -> DataFrame:
-    """Keep the tenured subscribers' rows of a table already aggregated per subscriber."""
-    kept = summary.join(tenured_subscribers(master, min_aon), SUBSCRIBER, "left_semi")
+    """Keep the tenured subscribers' rows of a table already aggregated per subscriber.
+
+    The tenured keys are distinct, so an inner join keeps the same rows as a semi join. Catalyst
+    moves a semi join below the aggregation if the master looks small, and may then still not
+    broadcast it: every single record is shuffled, and one task sorts all those of a gateway number.
+    """
+    kept = summary.join(tenured_subscribers(master, min_aon), SUBSCRIBER)
     return kept.select(*summary.columns)
 
 

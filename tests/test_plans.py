@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from packlens import Feeds, Study
+from packlens.operators.cohort import keep_tenured
 from packlens.operators.combos import combo_sizes, top_combos
 from packlens.operators.joins import broadcast_if_small, join_per_key
 from packlens.operators.ranking import with_position
-from packlens.plans.inputs import kpi_rows
+from packlens.plans.inputs import baskets_of, kpi_rows, members_of, purchase_counts_of
+from packlens.plans.packs.lifecycles import pack_buyer_survival
 from packlens.plans.subscribers.series import weekly_series
 from packlens.plans.subscribers.upkeep import kpi_rows_among
 from packlens.session import materialize
+from tests.support import assert_same_rows
 
 
 def plan_of(df):
@@ -31,12 +34,28 @@ def steps_above(df, name):
     return found
 
 
+def first_keyed_steps(df):
+    """For each scan of an event feed, the kind of step that first brings rows together by key."""
+    tables = "recharge_lines", "voice_records", "data_records"
+    scans = [steps for table in tables for steps in steps_above(df, table)]
+    return [re.findall("Aggregate|Exchange|Join", str(steps))[-1] for steps in scans]
+
+
 @pytest.fixture
 def feeds(sliced_spark, sample_dir):
     sliced_spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     return Feeds(sliced_spark, sample_dir)
 
 
+@pytest.fixture
+def broadcasting_spark(spark):
+    """A session in which the master looks small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    return session
+
+
 def test_kpi_rows_scan_each_feed_once_and_stay_in_the_jvm(feeds):
     plan = plan_of(kpi_rows(feeds))
     assert plan.count("FileScan parquet") == 4
@@ -51,6 +70,26 @@ def test_feeds_are_summed_before_they_are_shuffled(feeds):
             assert "partial_sum" in child
 
 
+def test_survival_aggregates_each_feed_before_any_join_or_shuffle(broadcasting_spark, odd_dir):
+    assert first_keyed_steps(pack_buyer_survival(broadcasting_spark, odd_dir)) == ["Aggregate"] * 3
+
+
+@pytest.mark.parametrize("summary", [members_of, baskets_of, purchase_counts_of])
+def test_purchases_are_aggregated_before_they_meet_the_master(broadcasting_spark, odd_dir, summary):
+    assert first_keyed_steps(summary(Feeds(broadcasting_spark, odd_dir))) == ["Aggregate"]
+
+
+def test_the_tenured_keep_their_rows_however_often_the_master_lists_them(spark):
+    # The subscribers are made up for the test.
+    tenures = [("KL", "a", 120), ("KL", "a", 120), ("KL", "a", 500), ("KL", "a", 3)]
+    tenures += [("KL", "b", 119), ("KL", "c", None), ("KL", None, 500)]
+    master = spark.createDataFrame(tenures, "circle string, msisdn string, aon int")
+    kept = [(14, "KL", "a"), (14, "KL", "a"), (None, "KL", "a")]
+    others = [(14, "MP", "a"), (14, "KL", "b"), (14, "KL", "c"), (14, "KL", None)]
+    summary = spark.createDataFrame(kept + others, "pack int, circle string, msisdn string")
+    assert_same_rows(keep_tenured(summary, master).collect(), kept)
+
+
 def test_each_field_is_parsed_once(feeds):
     plan = plan_of(feeds.packs().where("month(event_date) = 11 AND msisdn <> '0'"))
     assert (plan.count("split("), plan.count("RLIKE")) == (1, 2)
